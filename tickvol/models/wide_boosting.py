@@ -1,0 +1,105 @@
+"""Gradient boosting on many features, where no grid of bounded size exists, with MLlib's distributed trees.
+
+MLlib has no patience and cannot stop on RMSPE. So trees are grown in stretches: each stretch fits the
+residuals of those before it, and is just long enough to reach the point where patience would run out.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickvol.models.grid_boosting import N_BINS
+from tickvol.models.params import DEEPEST_TREE, BoostedFit, BoostingParams
+from tickvol.models.scoring import error_curve, predict
+from tickvol.models.trees import Node, Tree, TreeModel, rescale
+from tickvol.sources import files
+from tickvol.workspace import materialize, scratch_path, shared_folder
+
+# MLlib rejects missing values. This stand-in is below every threshold, so they go left, as in scoring.
+_MISSING = -1e300
+
+_ROWS_PER_TASK = 100_000
+
+_SUPPORTED = {"max_depth", "num_leaves", "n_estimators", "patience", "learning_rate", "colsample_bytree"}
+_SUPPORTED |= {"min_data_in_leaf", "min_child_samples"}
+
+
+def fit_wide(train: DataFrame, test: DataFrame, features: Sequence[str], params: BoostingParams, seed: int) -> BoostedFit:
+    """Boost on ``train`` until the RMSPE on ``test`` stalls, and keep the trees through the best round.
+
+    Both are stored tables with the ``features``, ``target`` and ``weight``. MLlib grows trees level by
+    level, so ``num_leaves`` acts as a limit on depth, and features are sampled per node.
+    """
+    changed = {name for name, value in dataclasses.asdict(params).items() if value != getattr(BoostingParams, name)}
+    if changed - _SUPPORTED:
+        raise ValueError(f"boosting on many features does not support {', '.join(sorted(changed - _SUPPORTED))}")
+    spark, features = train.sparkSession, tuple(features)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+    n_rows, total_weight, start = train.selectExpr("count(*)", "sum(weight)", "sum(weight * target) / sum(weight)").first()
+    columns = [*features, "target", "weight"]
+    train, test = train.select(*columns), materialize(test.select(*columns), "validation")
+    # MLlib samples its bin edges partition by partition, so a repeatable fit needs a fixed layout.
+    laid_out = train.repartition(1 + n_rows // _ROWS_PER_TASK, *columns).sortWithinPartitions(*columns)
+    vector = array_to_vector(F.array(*(F.expr(f"coalesce(nanvl(double({name}), NULL), {_MISSING}D)") for name in features)))
+    can_split = 2 * params.min_data_in_leaf < total_weight
+    estimator = GBTRegressor(
+        weightCol="weight",
+        maxDepth=min(params.max_depth, params.num_leaves.bit_length() - 1, DEEPEST_TREE) if can_split else 0,
+        maxBins=N_BINS,
+        minInstancesPerNode=params.min_child_samples,
+        minWeightFractionPerNode=(params.min_data_in_leaf - 0.5) / total_weight if can_split else 0.0,
+        featureSubsetStrategy="all" if params.colsample_bytree == 1 else str(params.colsample_bytree),
+        # MLlib's squared-error gradient is twice the residual, so a step of one half corrects it fully.
+        stepSize=0.5,
+        checkpointInterval=25,
+        seed=seed,
+    )
+
+    trees: list[Tree] = []
+    best_round = 0
+    while (n_more := min(params.n_estimators, max(best_round, 1) + params.patience) - len(trees)) > 0:
+        fitted = predict(_model(features, trees)) if trees else F.lit(start)
+        residuals = laid_out.select(vector.alias("features"), (F.col("target") - fitted).alias("label"), "weight")
+        # MLlib never shrinks the first tree of a fit, so a smaller rate is applied here, one tree at a time.
+        stretch = estimator.fit(residuals, {estimator.maxIter: n_more if params.learning_rate == 1 else 1})
+        for tree in _read_trees(spark, stretch, features):
+            trees.append(rescale(tree, params.learning_rate, 0.0 if trees else start))
+        _, test_rmse, test_rmspe = _curve(test, _model(features, trees))
+        best_round = test_rmspe.index(min(test_rmspe)) + 1
+        if len(trees[-1]) == 1 and params.colsample_bytree == 1:
+            break
+
+    _, train_rmse, _ = _curve(train, _model(features, trees))
+    return BoostedFit(n_rows, test.count(), start, train_rmse, test_rmse, test_rmspe, _model(features, trees[:best_round]))
+
+
+def _model(features: tuple[str, ...], trees: list[Tree]) -> TreeModel:
+    return TreeModel(features, dict(enumerate(trees, 1)))
+
+
+def _curve(rows: DataFrame, model: TreeModel) -> list[list]:
+    return [list(column) for column in zip(*sorted(error_curve(rows, model).collect()))]
+
+
+def _read_trees(spark: SparkSession, fitted: GBTRegressionModel, features: tuple[str, ...]) -> list[Tree]:
+    """Convert an MLlib model by way of its saved node table, the only view of its trees that Python has."""
+    path = scratch_path(spark, "stretch")
+    fitted.save(path)
+    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(files.join(path, "data")).collect()}
+
+    def subtree(tree_id: int, node_id: int, number: int) -> Tree:
+        node = saved[tree_id, node_id]
+        if node.leftChild < 0:
+            return {number: Node(leaf_value=node.prediction)}
+        inner = {number: Node(features[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0])}
+        return inner | subtree(tree_id, node.leftChild, 2 * number) | subtree(tree_id, node.rightChild, 2 * number + 1)
+
+    return [rescale(subtree(tree_id, 0, 1), weight) for tree_id, weight in enumerate(fitted.treeWeights)]
