@@ -1,0 +1,16 @@
+"""Every query that plain SQL can state returns what DuckDB makes of that statement."""
+
+import pytest
+
+from tests.support import assert_matches_sql
+from tickvol.plans import sql
+from tickvol.plans.catalog import all_queries
+
+STATED = [name for name in all_queries() if name in sql.names()]
+
+
+@pytest.mark.parametrize("data", ["small", "messy"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, request, name, data):
+    folder = request.getfixturevalue(data)
+    assert_matches_sql(all_queries()[name](spark, folder), folder, sql.statement(name))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvol.functions.prices import stock_id_from_path
 from tickvol.jobs.runs import TrainingInputs
 from tickvol.operators import compaction, labels, quality
 from tickvol.operators.features import book_features
@@ -29,12 +28,9 @@ def load_book(spark: SparkSession, book: str, table: str) -> DataFrame:
     stored.replace(ranged.drop("_origin").sortWithinPartitions(*layout[:-1]), partition_by=["stock_id"])
 
     folder = F.expr("element_at(split(_metadata.file_path, '/'), -2) AS folder")
-    report = stored.read().groupBy(folder).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(DISTINCT time_id) AS n_times"),
-        *(F.expr(f"{end}({name}) AS {end}_{name}") for name in ("time_id", "tick_id") for end in ("min", "max")),
-    )
-    return report.select("folder", stock_id_from_path("folder").alias("stock_id"), *report.columns[1:])
+    extremes = [F.expr(f"{end}({name}) AS {end}_{name}") for name in ("time_id", "tick_id") for end in ("min", "max")]
+    counts = [F.count("*").alias("n_rows"), F.count_distinct("time_id").alias("n_times")]
+    return stored.read().groupBy(folder, "stock_id").agg(*counts, *extremes)
 
 
 def check_book(spark: SparkSession, book: str, output: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tickvol.functions.numeric import stable_sum
 
-# A fit is not unique if the features before one of them explain all but this share of its squares.
-_RANK_TOLERANCE = 1e-13
+# What is left of a sum of squares counts as zero below this share of the numbers it was computed from.
+_RANK_TOLERANCE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -81,22 +81,21 @@ def solve(summed: DataFrame, features: Sequence[str], min_independence: float =
     ``min_independence`` of its variance unexplained.
     """
     target = len(features) + 1
-    checks = {f"_least_{k}": F.expr(f"{_RANK_TOLERANCE}D * m_{k}_{k}") for k in range(1, target)}
-    reduced = summed.withColumns(checks)
-    # Gaussian elimination. The first step centres the moments; each later one removes a feature.
+    reduced = summed.withColumns({f"_size_{k}": F.sqrt(f"m_{k}_{k}") for k in range(target)})
+    # Gaussian elimination: the first step centres the moments, and each later one removes a feature.
+    # ``_size`` follows how large the numbers are that cancel on the way, and with them the rounding noise.
     for pivot in range(target - 1):
-        reduced = reduced.withColumns(
-            {
-                f"m_{i}_{j}": F.expr(f"m_{i}_{j} - try_divide(m_{pivot}_{i}, m_{pivot}_{pivot}) * m_{pivot}_{j}")
-                for i, j in _upper_triangle(pivot + 1, target)
-            }
-        )
+        factor = {k: f"try_divide(m_{pivot}_{k}, m_{pivot}_{pivot})" for k in range(pivot + 1, target + 1)}
+        step = {f"m_{i}_{j}": f"m_{i}_{j} - {factor[i]} * m_{pivot}_{j}" for i, j in _upper_triangle(pivot + 1, target)}
+        step |= {f"_size_{k}": f"_size_{k} + abs({factor[k]}) * _size_{pivot}" for k in range(pivot + 1, target)}
         if pivot == 0:
-            reduced = reduced.withColumns(
-                {f"_least_{k}": F.expr(f"greatest(_least_{k}, {min_independence}D * m_{k}_{k})") for k in range(1, target)}
-            )
+            step |= {f"_scatter_{k}": step[f"m_{k}_{k}"] for k in range(1, target)}
+        reduced = reduced.withColumns({name: F.expr(text) for name, text in step.items()})
 
-    is_unique = " AND ".join(f"m_{k}_{k} > _least_{k}" for k in range(1, target))
+    is_unique = " AND ".join(
+        f"m_{k}_{k} > greatest({_RANK_TOLERANCE}D * pow(_size_{k}, 2), {min_independence}D * _scatter_{k})"
+        for k in range(1, target)
+    )
     names = ["intercept", *(f"w_{name}" for name in features)]
     for k in reversed(range(target)):
         explained = "".join(f" - m_{k}_{j} * {names[j]}" for j in range(k + 1, target))

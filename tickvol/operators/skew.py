@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.operators.slicing import Slicing
+from tickvol.workspace import small_table
 
 _SHORTEST_RUN = 1024
 
@@ -28,12 +29,16 @@ def salted_join(
     if not slicing.crowded:
         return rows.join(other, list(keys), how)
 
+    # A key gets as many salts as it has sampled rows. There is at most one crowded key per slice.
+    crowds = F.broadcast(small_table(rows.sparkSession, slicing.crowded.items(), "_hash bigint, _n_salts int"))
+
+    def with_salt_count(side: DataFrame) -> DataFrame:
+        return side.join(crowds, F.expr(f"{slicing.key_hash} = _hash"), "left").fillna(1, "_n_salts")
+
     # The partition id tells identical rows apart, and unlike a random number it is the same on a retry.
-    scatter = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(slicing.n_tasks))
-    crowded = slicing.is_crowded()
-    salted = rows.withColumn("_salt", F.when(crowded, scatter).otherwise(0))
-    last_salt = F.when(crowded, slicing.n_tasks - 1).otherwise(0)
-    replicated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_n_salts").alias("_salt")
+    salted = with_salt_count(rows).select(*rows.columns, salt)
+    replicated = with_salt_count(other).select(*other.columns, F.expr("explode(sequence(0, _n_salts - 1)) AS _salt"))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -61,14 +61,15 @@ class Slicing:
         n_rows: the table's row count.
         n_tasks: how many tasks a table of this size calls for.
         cuts: distinct keys of actual rows. Each is the last key of its slice.
-        crowded: hashes of the keys that fill a slice all by themselves. No cut can divide those.
+        crowded: the keys that fill a slice all by themselves, which no cut can divide. It maps the hash
+            of each to its number of sampled rows.
     """
 
     key_type: StructType
     n_rows: int
     n_tasks: int
     cuts: list[dict]
-    crowded: list[int]
+    crowded: dict[int, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Slicing:
@@ -79,22 +80,28 @@ class Slicing:
         fraction = min(1.0, n_tasks * SAMPLES_PER_SLICE / max(n_rows, 1))
         sample = keyed.sample(fraction, seed=0).withColumn("_hash", F.xxhash64(*keys)).toArrow()
         if not sample.num_rows:
-            return cls(keyed.schema, n_rows, n_tasks, [], [])
+            return cls(keyed.schema, n_rows, n_tasks, [], {})
 
         ordered = sample.select(keys).sort_by([(key, "ascending") for key in keys], null_placement="at_start")
         picked = ordered.take(np.arange(1, n_tasks) * sample.num_rows // n_tasks).to_pylist()
         cuts = list({tuple(cut.values()): cut for cut in picked}.values())
         hashes, counts = np.unique(sample["_hash"].to_numpy(), return_counts=True)
-        return cls(keyed.schema, n_rows, n_tasks, cuts, hashes[counts >= SAMPLES_PER_SLICE].tolist())
+        heavy = counts >= SAMPLES_PER_SLICE
+        return cls(keyed.schema, n_rows, n_tasks, cuts, dict(zip(hashes[heavy].tolist(), counts[heavy].tolist())))
 
     @property
     def n_slices(self) -> int:
         return len(self.cuts) + 1
 
+    @property
+    def key_hash(self) -> str:
+        """SQL for the hash of a row's key. It is the same in any table that holds such keys."""
+        typed_keys = (f"cast({key.name} AS {key.dataType.simpleString()})" for key in self.key_type)
+        return f"xxhash64({', '.join(typed_keys)})"
+
     def is_crowded(self) -> Column:
         """Whether a row has a crowded key. Only for a slicing that has some."""
-        typed_keys = ", ".join(f"cast({key.name} AS {key.dataType.simpleString()})" for key in self.key_type)
-        return F.expr(f"xxhash64({typed_keys}) IN ({', '.join(f'{value}L' for value in self.crowded)})")
+        return F.expr(f"{self.key_hash} IN ({', '.join(f'{value}L' for value in self.crowded)})")
 
     def is_cut(self) -> Column:
         """Whether a labelled row ends its slice, with another slice to follow."""
