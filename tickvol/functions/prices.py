@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickvol.functions.numeric import ColumnOrName, as_column, is_positive, stable_sum
 
 # The text after a folder path's last '=' names a stock if it is digits that fit a 64-bit integer.
-STOCK_FOLDER_PATTERN = r"=([0-9]{1,18})(?![\s\S])"
+_STOCK_FOLDER = r"=([0-9]{1,18})\z"
 
 
 def wap(bid_price: ColumnOrName, ask_price: ColumnOrName, bid_size: ColumnOrName, ask_size: ColumnOrName) -> Column:
@@ -44,4 +44,4 @@ def row_id(stock_id: ColumnOrName = "stock_id", time_id: ColumnOrName = "time_id
 
 def stock_id_from_path(path: ColumnOrName) -> Column:
     """The stock that a folder path like ``book/stock_id=7`` names; null if it names none."""
-    return F.regexp_extract(path, STOCK_FOLDER_PATTERN, 1).try_cast("bigint")
+    return F.regexp_extract(path, _STOCK_FOLDER, 1).try_cast("bigint")

@@ -15,7 +15,7 @@ from tickvol.sources import files, schemas
 from tickvol.sources.readers import read_book, read_stock_folders, read_table, read_targets
 from tickvol.sources.stored_table import StoredTable
 from tickvol.sources.writers import write_table
-from tickvol.workspace import small_table
+from tickvol.workspace import materialize, small_table
 
 
 def load_book(spark: SparkSession, book: str, table: str) -> DataFrame:
@@ -58,10 +58,11 @@ def compact_table(spark: SparkSession, table: str, output: str) -> DataFrame:
 
 def load_labels(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Parse delivered label lines into a typed table, and quarantine the bad ones with their reason."""
+    is_bad, values = "startswith(status, 'bad_')", schemas.TARGETS.names
     parsed = labels.parse_target_lines(read_table(spark, lines, schemas.TARGET_LINES))
-    values = schemas.TARGETS.names
+    parsed = materialize(parsed.withColumn("line_text", F.expr(f"if({is_bad}, line_text, NULL)")), "parsed-lines")
     write_table(parsed.where("status = 'ok'").select(*values, "line_id", "file_name"), files.join(output, "labels"))
-    write_table(parsed.where("startswith(status, 'bad_')").drop(*values), files.join(output, "quarantine"))
+    write_table(parsed.where(is_bad).drop(*values), files.join(output, "quarantine"))
     return parsed.drop("line_text")
 
 

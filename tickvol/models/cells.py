@@ -37,7 +37,7 @@ class Cells:
             frame[name].to_numpy(float) for name in ("buckets", "weight", "mean", "relative_weight", "relative_mean")
         )
         self.scatter, self.relative_scatter = frame["scatter"].sum(), frame["relative_scatter"].sum()
-        self.total_weight = self.weight.sum()
+        self.n_buckets, self.total_weight = int(self.buckets.sum()), self.weight.sum()
 
     def rmse(self, prediction: np.ndarray) -> float:
         return math.sqrt((self.scatter + (self.weight * (prediction - self.mean) ** 2).sum()) / self.total_weight)
@@ -51,6 +51,8 @@ class _Split(NamedTuple):
     gain: float
     feature: str
     threshold: float
+    left_totals: np.ndarray
+    right_totals: np.ndarray
 
 
 def boost(train: Cells, test: Cells, params: BoostingParams, rng: np.random.Generator, keep_all: bool) -> BoostedFit:
@@ -62,14 +64,15 @@ def boost(train: Cells, test: Cells, params: BoostingParams, rng: np.random.Gene
     least_gain = max(params.min_split_gain, GAIN_FLOOR * starting_error)
     n_offered = max(1, math.floor(params.colsample_bytree * len(features) + 0.5))
 
-    trees, kept, curves = [], [], ([], [], [])
+    trees, kept, train_rmse, test_rmse, test_rmspe = [], [], [], [], []
     while len(trees) < min(params.n_estimators, len(kept) + params.patience):
         hidden = _hidden_trees(len(trees), rng) if params.boosting == "dart" else []
         residual = train.mean - fitted + sum(walk(trees[number], train.columns) for number in hidden)
         offered = [features[number] for number in sorted(rng.choice(len(features), n_offered, replace=False))]
         emphasis = _sample_cells(residual, params, rng)
-        tree = _grow(train, residual, emphasis, offered, params, least_gain)
-        if trees and len(tree) == 1 and params.boosting == "gbdt" and n_offered == len(features) and emphasis.all():
+        tree = _TreeGrower(train, residual, emphasis, params).grow(offered, least_gain)
+        saw_everything = params.boosting == "gbdt" and n_offered == len(features) and emphasis.all()
+        if trees and len(tree) == 1 and saw_everything:
             break
 
         # The new tree and the k hidden ones were fitted to the same gap, so they share it 1 : k.
@@ -80,14 +83,15 @@ def boost(train: Cells, test: Cells, params: BoostingParams, rng: np.random.Gene
         for number in hidden:
             trees[number] = rescale(trees[number], 1 - share)
 
-        for curve, error in zip(curves, (train.rmse(fitted), test.rmse(tested), test.rmspe(tested))):
-            curve.append(error)
-        if not kept or curves[2][-1] < curves[2][len(kept) - 1]:
+        train_rmse.append(train.rmse(fitted))
+        test_rmse.append(test.rmse(tested))
+        test_rmspe.append(test.rmspe(tested))
+        if not kept or test_rmspe[-1] < test_rmspe[len(kept) - 1]:
             kept = list(trees)
 
     first, *others = trees if keep_all else kept
     model = TreeModel(features, dict(enumerate([rescale(first, 1, start), *others], 1)))
-    return BoostedFit(int(train.buckets.sum()), int(test.buckets.sum()), start, *curves, model)
+    return BoostedFit(train.n_buckets, test.n_buckets, start, train_rmse, test_rmse, test_rmspe, model)
 
 
 def _hidden_trees(n_trees: int, rng: np.random.Generator) -> list[int]:
@@ -108,50 +112,63 @@ def _sample_cells(residual: np.ndarray, params: BoostingParams, rng: np.random.G
     return (rng.random(len(residual)) < chance) / chance
 
 
-def _grow(
-    cells: Cells, residual: np.ndarray, emphasis: np.ndarray, offered: list[str], params: BoostingParams, least_gain: float
-) -> Tree:
-    """Grow one tree leaf by leaf."""
-    weight = cells.weight * emphasis
-    sums = np.stack([weight * residual, weight, cells.weight, cells.buckets])
-    minimums = np.array([[params.min_child_weight], [params.min_data_in_leaf], [params.min_child_samples]], float)
-
-    def leaf_value(totals: np.ndarray) -> np.ndarray:
-        pull = np.sign(totals[0]) * np.maximum(np.abs(totals[0]) - params.reg_alpha, 0)
-        return pull / np.where(totals[3] > 0, totals[1] + params.reg_lambda, np.inf)
-
-    def merit(totals: np.ndarray) -> np.ndarray:
-        return leaf_value(totals) ** 2 * (totals[1] + params.reg_lambda)
-
-    def best_split(members: np.ndarray, member_sums: np.ndarray) -> _Split | None:
-        gains = {}
-        for name in offered:
-            edges, bins = cells.bins[name]
+class _TreeGrower:
+    """Grows one tree on the residuals, always splitting the leaf that gains most.
+
+    It works on sums per cell: the weighted residual, the weight, and whatever else has a minimum per leaf.
+    """
+
+    def __init__(self, cells: Cells, residual: np.ndarray, emphasis: np.ndarray, params: BoostingParams):
+        self.cells, self.params, self.seen = cells, params, np.flatnonzero(emphasis)
+        weight = cells.weight * emphasis
+        limits = [(cells.weight, params.min_data_in_leaf), (cells.buckets, params.min_child_samples)]
+        limited = [(weight, params.min_child_weight), *(limit for limit in limits if limit[1] > 1)]
+        self.sums = np.stack([weight * residual, *(values for values, _ in limited)])
+        self.minimums = np.array([[minimum] for _, minimum in limited], float)
+
+    def grow(self, features: list[str], least_gain: float) -> Tree:
+        tree = {1: Node(leaf_value=float(self._leaf_value(self.sums.sum(axis=1))))}
+        unexamined, splittable = {1: self.seen}, {}
+        while (len(tree) + 1) // 2 < self.params.num_leaves:
+            for number, members in unexamined.items():
+                if split := self._best_split(members, features, least_gain):
+                    splittable[number] = (split, members)
+            if not splittable:
+                break
+            number = max(splittable, key=lambda leaf: splittable[leaf][0].gain)
+            split, members = splittable.pop(number)
+            tree[number] = Node(split.feature, split.threshold)
+            tree[2 * number] = Node(leaf_value=float(self._leaf_value(split.left_totals)))
+            tree[2 * number + 1] = Node(leaf_value=float(self._leaf_value(split.right_totals)))
+            unexamined = {}
+            if number.bit_length() < min(self.params.max_depth, DEEPEST_TREE):
+                goes_right = self.cells.columns[split.feature][members] > split.threshold
+                unexamined = {2 * number: members[~goes_right], 2 * number + 1: members[goes_right]}
+        return tree
+
+    def _best_split(self, members: np.ndarray, features: list[str], least_gain: float) -> _Split | None:
+        member_sums, candidates = self.sums.take(members, axis=1), {}
+        for name in features:
+            edges, bins = self.cells.bins[name]
             member_bins = bins[members]
             left = np.cumsum([np.bincount(member_bins, values, len(edges)) for values in member_sums], axis=1)
             right = left[:, -1:] - left
-            allowed = (left[1:] >= minimums).all(axis=0) & (right[1:] >= minimums).all(axis=0)
-            gains[name] = np.where(allowed, merit(left) + merit(right) - merit(left[:, -1]), 0)
-        best = max(values.max() for values in gains.values())
-        if best <= least_gain:
-            return None
-        ties = ((name, np.flatnonzero(values >= best * (1 - GAIN_TIE))) for name, values in gains.items())
-        return next(_Split(best, name, float(cells.bins[name][0][tied[0]])) for name, tied in ties if len(tied))
-
-    tree, splittable = {}, {}
-
-    def add_leaf(number: int, members: np.ndarray) -> None:
-        member_sums = sums.take(members, axis=1)
-        tree[number] = Node(leaf_value=float(leaf_value(member_sums.sum(axis=1))))
-        if number.bit_length() <= min(params.max_depth, DEEPEST_TREE) and (split := best_split(members, member_sums)):
-            splittable[number] = (split, members)
-
-    add_leaf(1, np.flatnonzero(emphasis))
-    while splittable and (len(tree) + 1) // 2 < params.num_leaves:
-        number = max(splittable, key=lambda leaf: splittable[leaf][0].gain)
-        split, members = splittable.pop(number)
-        tree[number] = Node(split.feature, split.threshold)
-        goes_right = cells.columns[split.feature][members] > split.threshold
-        add_leaf(2 * number, members[~goes_right])
-        add_leaf(2 * number + 1, members[goes_right])
-    return tree
+            smaller = np.minimum(left[1:], right[1:])
+            allowed = (smaller[0] > 0) & (smaller >= self.minimums).all(axis=0)
+            gains = np.where(allowed, self._merit(left) + self._merit(right) - self._merit(left[:, -1]), 0)
+            candidates[name] = (gains, edges, left, right)
+
+        best = max(gains.max() for gains, *_ in candidates.values())
+        for name, (gains, edges, left, right) in candidates.items():
+            tied = np.flatnonzero(gains >= best * (1 - GAIN_TIE))
+            if best > least_gain and len(tied):
+                return _Split(best, name, float(edges[tied[0]]), left[:, tied[0]], right[:, tied[0]])
+        return None
+
+    def _leaf_value(self, totals: np.ndarray) -> np.ndarray:
+        pull = np.sign(totals[0]) * np.maximum(np.abs(totals[0]) - self.params.reg_alpha, 0)
+        return pull / np.where(totals[1] > 0, totals[1] + self.params.reg_lambda, np.inf)
+
+    def _merit(self, totals: np.ndarray) -> np.ndarray:
+        """How far a leaf with these totals lowers the penalized squared error."""
+        return self._leaf_value(totals) ** 2 * (totals[1] + self.params.reg_lambda)

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvol.functions.metrics import weighted_mean
 from tickvol.models.grid_boosting import N_BINS
 from tickvol.models.params import DEEPEST_TREE, BoostedFit, BoostingParams
 from tickvol.models.scoring import error_curve, predict
@@ -24,13 +25,24 @@ from tickvol.workspace import materialize, scratch_path, shared_folder
 # MLlib rejects missing values. This stand-in is below every threshold, so they go left, as in scoring.
 _MISSING = -1e300
 
-_ROWS_PER_TASK = 100_000
+_LEAST_TASKS = 8
+_ROWS_PER_TASK = 500_000
 
-_SUPPORTED = {"max_depth", "num_leaves", "n_estimators", "patience", "learning_rate", "colsample_bytree"}
-_SUPPORTED |= {"min_data_in_leaf", "min_child_samples"}
+_SUPPORTED = {
+    "max_depth",
+    "num_leaves",
+    "n_estimators",
+    "patience",
+    "learning_rate",
+    "colsample_bytree",
+    "min_data_in_leaf",
+    "min_child_samples",
+}
 
 
-def fit_wide(train: DataFrame, test: DataFrame, features: Sequence[str], params: BoostingParams, seed: int) -> BoostedFit:
+def fit_wide(
+    train: DataFrame, test: DataFrame, features: Sequence[str], params: BoostingParams, seed: int
+) -> BoostedFit:
     """Boost on ``train`` until the RMSPE on ``test`` stalls, and keep the trees through the best round.
 
     Both are stored tables with the ``features``, ``target`` and ``weight``. MLlib grows trees level by
@@ -42,15 +54,31 @@ def fit_wide(train: DataFrame, test: DataFrame, features: Sequence[str], params:
     spark, features = train.sparkSession, tuple(features)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    n_rows, total_weight, start = train.agg(F.count("*"), F.sum("weight"), weighted_mean("target", "weight")).first()
+    estimator = _estimator(params, total_weight, seed)
 
-    n_rows, total_weight, start = train.selectExpr("count(*)", "sum(weight)", "sum(weight * target) / sum(weight)").first()
-    columns = [*features, "target", "weight"]
-    train, test = train.select(*columns), materialize(test.select(*columns), "validation")
-    # MLlib samples its bin edges partition by partition, so a repeatable fit needs a fixed layout.
-    laid_out = train.repartition(1 + n_rows // _ROWS_PER_TASK, *columns).sortWithinPartitions(*columns)
-    vector = array_to_vector(F.array(*(F.expr(f"coalesce(nanvl(double({name}), NULL), {_MISSING}D)") for name in features)))
-    can_split = 2 * params.min_data_in_leaf < total_weight
-    estimator = GBTRegressor(
+    trees: list[Tree] = []
+    last_round = min(params.n_estimators, 1 + params.patience)
+    while len(trees) < last_round:
+        # MLlib never shrinks the first tree of a fit, so a smaller rate is applied here, one tree at a time.
+        n_more = last_round - len(trees) if params.learning_rate == 1 else 1
+        fitted = predict(_model(features, trees)) if trees else F.lit(start)
+        stretch = estimator.fit(_residuals(train, n_rows, features, fitted), {estimator.maxIter: n_more})
+        for tree in _read_trees(spark, stretch, features):
+            trees.append(rescale(tree, params.learning_rate, 0.0 if trees else start))
+        test_rmse, test_rmspe = _curves(test, _model(features, trees))
+        best_round = test_rmspe.index(min(test_rmspe)) + 1
+        exhausted = len(trees[-1]) == 1 and params.colsample_bytree == 1
+        last_round = len(trees) if exhausted else min(params.n_estimators, best_round + params.patience)
+
+    train_rmse, _ = _curves(train, _model(features, trees))
+    kept = _model(features, trees[:best_round])
+    return BoostedFit(n_rows, test.count(), start, train_rmse, test_rmse, test_rmspe, kept)
+
+
+def _estimator(params: BoostingParams, total_weight: int, seed: int) -> GBTRegressor:
+    can_split = 2 * params.min_data_in_leaf <= total_weight
+    return GBTRegressor(
         weightCol="weight",
         maxDepth=min(params.max_depth, params.num_leaves.bit_length() - 1, DEEPEST_TREE) if can_split else 0,
         maxBins=N_BINS,
@@ -63,37 +91,31 @@ def fit_wide(train: DataFrame, test: DataFrame, features: Sequence[str], params:
         seed=seed,
     )
 
-    trees: list[Tree] = []
-    best_round = 0
-    while (n_more := min(params.n_estimators, max(best_round, 1) + params.patience) - len(trees)) > 0:
-        fitted = predict(_model(features, trees)) if trees else F.lit(start)
-        residuals = laid_out.select(vector.alias("features"), (F.col("target") - fitted).alias("label"), "weight")
-        # MLlib never shrinks the first tree of a fit, so a smaller rate is applied here, one tree at a time.
-        stretch = estimator.fit(residuals, {estimator.maxIter: n_more if params.learning_rate == 1 else 1})
-        for tree in _read_trees(spark, stretch, features):
-            trees.append(rescale(tree, params.learning_rate, 0.0 if trees else start))
-        _, test_rmse, test_rmspe = _curve(test, _model(features, trees))
-        best_round = test_rmspe.index(min(test_rmspe)) + 1
-        if len(trees[-1]) == 1 and params.colsample_bytree == 1:
-            break
 
-    _, train_rmse, _ = _curve(train, _model(features, trees))
-    return BoostedFit(n_rows, test.count(), start, train_rmse, test_rmse, test_rmspe, _model(features, trees[:best_round]))
+def _residuals(train: DataFrame, n_rows: int, features: tuple[str, ...], fitted: Column) -> DataFrame:
+    """MLlib's input. It samples bin edges partition by partition, so a repeatable fit needs a fixed layout."""
+    filled = [F.expr(f"coalesce(nanvl(double({name}), NULL), {_MISSING}D) AS {name}") for name in features]
+    place = F.xxhash64(*train.columns).alias("place")
+    rows = train.select(place, *filled, "weight", (F.col("target") - fitted).alias("label"))
+    laid_out = rows.repartition(max(_LEAST_TASKS, n_rows // _ROWS_PER_TASK), "place").sortWithinPartitions("place")
+    return laid_out.select(array_to_vector(F.array(*features)).alias("features"), "label", "weight")
 
 
 def _model(features: tuple[str, ...], trees: list[Tree]) -> TreeModel:
     return TreeModel(features, dict(enumerate(trees, 1)))
 
 
-def _curve(rows: DataFrame, model: TreeModel) -> list[list]:
-    return [list(column) for column in zip(*sorted(error_curve(rows, model).collect()))]
+def _curves(rows: DataFrame, model: TreeModel) -> tuple[list[float], list[float]]:
+    points = sorted(error_curve(rows, model).collect())
+    return [point.rmse for point in points], [point.rmspe for point in points]
 
 
 def _read_trees(spark: SparkSession, fitted: GBTRegressionModel, features: tuple[str, ...]) -> list[Tree]:
     """Convert an MLlib model by way of its saved node table, the only view of its trees that Python has."""
     path = scratch_path(spark, "stretch")
     fitted.save(path)
-    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(files.join(path, "data")).collect()}
+    nodes = spark.read.parquet(files.join(path, "data")).collect()
+    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in nodes}
 
     def subtree(tree_id: int, node_id: int, number: int) -> Tree:
         node = saved[tree_id, node_id]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.operators.ordered import max_of, sum_of, with_running, with_totals
+from tickvol.operators.ordered import max_of, sum_of, with_mean_rank, with_running
 from tickvol.operators.slicing import COPIES
 from tickvol.sources.schemas import BUCKET
 from tickvol.workspace import materialize
@@ -46,9 +46,9 @@ def feature_screening(training: DataFrame, features: Sequence[str]) -> DataFrame
     ``training`` is a stored table with one row per bucket. Ranks are exact.
     """
     values = _one_row_per_feature(training, [*BUCKET, "target"], features)
-    half_ranked = materialize(_with_mean_rank(values.dropna(subset="value"), "value"), "feature-ranks")
+    half_ranked = with_mean_rank(values.dropna(subset="value"), ["feature"], "value", BUCKET, "value_rank")
     correlations = (
-        _with_mean_rank(half_ranked, "target")
+        with_mean_rank(materialize(half_ranked, "feature-ranks"), ["feature"], "target", BUCKET, "target_rank")
         .groupBy("feature")
         .agg(_pearson("value", "target").alias("pearson"), _pearson("value_rank", "target_rank").alias("spearman"))
     )
@@ -83,14 +83,6 @@ def _one_row_per_feature(rows: DataFrame, kept: Sequence[str], features: Sequenc
     return doubles.unpivot(list(kept), list(features), "feature", "value")
 
 
-def _with_mean_rank(values: DataFrame, column: str) -> DataFrame:
-    """Add ``<column>_rank`` within each feature. Tied rows share the mean of their positions."""
-    numbered = with_running(values, ["feature"], [column, *BUCKET], {"_position": sum_of(COPIES)})
-    ties = {"_positions": sum_of(F.expr("double(_position)")), "_n_tied": sum_of(COPIES)}
-    tied = with_totals(numbered, ["feature", column], ties)
-    return tied.selectExpr(*values.columns, f"_positions / _n_tied + 1 AS {column}_rank")
-
-
 def _pearson(x: str, y: str) -> Column:
     varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
     return F.expr(f"if({varies}, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)")

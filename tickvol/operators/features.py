@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickvol.functions.prices import realized_volatility, row_id, stock_id_from_path
 from tickvol.operators.skew import repeat_rows, salted_join
-from tickvol.operators.slicing import COPIES
+from tickvol.operators.slicing import COPIES, is_among
 from tickvol.operators.ticks import IS_PLACED, VOLATILITY_OF_LEVEL, Scope, tick_prices, with_log_returns
 from tickvol.sources.schemas import BUCKET, QUOTE_COLUMNS
 from tickvol.workspace import materialize
@@ -84,4 +84,4 @@ def prune_to_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     ids = [row[0] for row in wanted.select(column).distinct().limit(MAX_PUSHED_IDS + 1).collect()]
     if len(ids) > MAX_PUSHED_IDS:
         return rows.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))
-    return rows.where(f"{column} IN ({', '.join(f'{value}L' for value in sorted(ids)) or 'NULL'})")
+    return rows.where(is_among(column, ids))

@@ -66,10 +66,11 @@ def label_changes(stored: DataFrame, parsed_lines: DataFrame) -> DataFrame:
 
     The table remembers the line that set each value, so deliveries can come in any order, or twice.
     """
+    # Only good lines have a target. Filtering on it after the aggregation keeps the parser from running twice.
     newest = (
-        parsed_lines.where("status = 'ok'")
-        .groupBy(*BUCKET)
+        parsed_lines.groupBy(*BUCKET)
         .agg(F.expr("max_by(target, line_id) AS target"), F.expr("max(line_id) AS line_id"))
+        .dropna(subset="target")
     )
     known = stored.selectExpr(*BUCKET, "old_target", "line_id AS stored_line_id")
     newer = newest.join(known, BUCKET, "left").where("stored_line_id IS NULL OR line_id > stored_line_id")

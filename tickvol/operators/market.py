@@ -72,7 +72,7 @@ def stock_correlations(targets: DataFrame) -> DataFrame:
 
 
 def stock_clusters(
-    correlations: DataFrame, n_clusters: int = 5, n_starts: int = 6, seed: int = DEFAULT_SEED
+    correlations: DataFrame, n_clusters: int = 5, n_starts: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Group the stocks by their rows of the correlation matrix, with the best of several k-means runs.
 

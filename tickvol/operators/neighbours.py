@@ -7,7 +7,6 @@ cannot rule out. A visit yields the best few points, so pairs never become rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +18,16 @@ from pyspark.sql.types import IntegerType
 from tickvol.operators.slicing import array_literal, task_count
 from tickvol.workspace import materialize, ship_with_tasks
 
-# A task handles at most about this many points, and as many queries, at a time.
+# A tile holds about this many points at most, and as many queries.
 TILE_ROWS = 4096
 
 # Bounds the pivot matrix, which is collected and shipped with the tasks.
 MAX_PIVOT_NUMBERS = 8_000_000
 
-_MAX_SAMPLED = 64
+_LEAST_PIVOTS = 16
 _DISTANCES_AT_A_TIME = 2_000_000
+# Sizes the tasks: this many distances cost about as much as one row of an ordinary shuffle.
+_DISTANCES_PER_ROW = 50
 
 # Widens every pruning test by more than the rounding error of the distances in it.
 _SLACK = 1e-6
@@ -48,62 +49,54 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, count: int, tile_r
         return pd.DataFrame({"cell": cells, "reach": np.linalg.norm(matrix - pivots[cells], axis=1)})
 
     def located(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("place", locate("vector")).select("id", "vector", "place.*")
+        return materialize(rows.withColumn("place", locate("vector")).select("id", "vector", "place.*"), "located")
 
-    points = materialize(located(points), "points")
+    queries, points = located(queries), located(points)
     sizes, reaches = np.zeros(len(pivots), int), np.full(len(pivots), -np.inf)
     for cell, size, reach in points.groupBy("cell").agg(F.count("*"), F.max("reach")).collect():
         sizes[cell], reaches[cell] = size, reach
-    search = _CellSearch(points, sizes, queries.count(), count, tile_rows)
 
     @F.pandas_udf("array<int>")
     def cells_in_range(vectors: pd.Series, homes: pd.Series, radii: pd.Series) -> pd.Series:
-        cells = _cells_in_range(np.stack(vectors), homes.to_numpy(), radii.to_numpy(), pivots, reaches)
+        cells = _cells_in_range(np.stack(vectors), homes.to_numpy(), radii.fillna(np.inf).to_numpy(), pivots, reaches)
         return pd.Series(list(cells), dtype=object)
 
-    queries = located(queries)
-    near = materialize(_best(search.visit(queries), count), "first-neighbours")
+    near = materialize(_best(_visit(queries, points, sizes, count, tile_rows), count), "first-neighbours")
     radii = near.where(F.col("rank_no") == count).selectExpr("query_id AS id", "distance AS radius")
-    further = queries.join(radii, "id", "left").select(
-        "id", "vector", F.explode(cells_in_range("vector", "cell", F.coalesce("radius", F.lit(math.inf)))).alias("cell")
-    )
-    return _best(search.visit(further).unionByName(near.drop("rank_no")), count)
-
-
-class _CellSearch:
-    """Brings queries to the cells they visit, in tiles of bounded size on both sides."""
-
-    def __init__(self, points: DataFrame, cell_sizes: np.ndarray, n_queries: int, count: int, tile_rows: int):
-        self.count = count
-        self.n_lanes = max(1, math.ceil(n_queries / (tile_rows * _MAX_SAMPLED)))
-        self.n_tasks = task_count(points.sparkSession, (int(cell_sizes.sum()) * self.n_lanes + n_queries) * 100)
-        self.n_shards = F.get(array_literal((cell_sizes // tile_rows + 1).tolist(), IntegerType()), "cell")
-        self.points = points.withColumn("shard", F.pmod(F.hash("id"), self.n_shards)).withColumn(
-            "lane", F.expr(f"explode(sequence(0, {self.n_lanes - 1}))")
-        )
-
-    def visit(self, visits: DataFrame) -> DataFrame:
-        """For rows of ``id``, ``vector`` and ``cell``: the query's best points in each shard of that cell."""
-        sent = visits.withColumn("lane", F.pmod(F.hash("id"), F.lit(self.n_lanes))).withColumn(
-            "shard", F.explode(F.sequence(F.lit(0), self.n_shards - 1))
-        )
-        tile, count = ["cell", "shard", "lane"], self.count
-        left, right = (
-            side.select(*tile, "id", "vector").repartition(self.n_tasks, *tile).groupBy(*tile)
-            for side in (sent, self.points)
-        )
-        schema = "query_id bigint, id bigint, distance double"
-        return left.cogroup(right).applyInPandas(lambda queries, points: _search_tile(queries, points, count), schema)
+    routes = queries.join(radii, "id", "left").withColumn("cells", cells_in_range("vector", "cell", "radius"))
+    visits = materialize(routes, "routes").select("id", "vector", F.explode("cells").alias("cell"))
+    return _best(_visit(visits, points, sizes, count, tile_rows).unionByName(near.drop("rank_no")), count)
+
+
+def _visit(visits: DataFrame, points: DataFrame, cell_sizes: np.ndarray, count: int, tile_rows: int) -> DataFrame:
+    """Each visiting query's best points in a cell. A cell with many points or visitors is cut into tiles."""
+    n_visitors = np.zeros_like(cell_sizes)
+    for cell, size in visits.groupBy("cell").count().collect():
+        n_visitors[cell] = size
+    n_pieces = {"query_piece": n_visitors // tile_rows + 1, "point_piece": cell_sizes // tile_rows + 1}
+    in_cell = {name: F.get(array_literal(pieces.tolist(), IntegerType()), "cell") for name, pieces in n_pieces.items()}
+    n_tasks = task_count(points.sparkSession, int(n_visitors @ cell_sizes) // _DISTANCES_PER_ROW)
+
+    def tiles(rows: DataFrame, own: str, other: str):
+        """A row falls into one piece of its own side, and meets every piece of the other side."""
+        tile = ["cell", *n_pieces]
+        placed = rows.select("cell", "id", "vector", F.pmod(F.hash("id"), in_cell[own]).alias(own))
+        sent = placed.withColumn(other, F.explode(F.sequence(F.lit(0), in_cell[other] - 1)))
+        return sent.repartition(n_tasks, *tile).groupBy(*tile)
+
+    met = tiles(visits, "query_piece", "point_piece").cogroup(tiles(points, "point_piece", "query_piece"))
+    schema = "query_id bigint, id bigint, distance double"
+    return met.applyInPandas(lambda asking, known: _search_tile(asking, known, count), schema)
 
 
 def _choose_pivots(points: DataFrame, tile_rows: int) -> np.ndarray:
+    """Random points, enough for a typical cell to fill a quarter of a tile."""
     n_points, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_points:
         raise ValueError("there are no points to search")
-    wanted = max(min(math.isqrt(n_points), _MAX_SAMPLED), 4 * n_points // tile_rows)
-    n_pivots = max(1, min(wanted, MAX_PIVOT_NUMBERS // width))
+    n_pivots = max(1, min(max(_LEAST_PIVOTS, 4 * n_points // tile_rows), MAX_PIVOT_NUMBERS // width))
     hashed = points.withColumn("draw", F.expr(f"shiftrightunsigned(xxhash64(id), 1) / {2**63}D"))
-    likely = hashed.where(F.col("draw") <= (2 * n_pivots + _MAX_SAMPLED) / n_points)
+    likely = hashed.where(F.col("draw") <= 2 * (n_pivots + _LEAST_PIVOTS) / n_points)
     return np.unique(np.array([row.vector for row in likely.orderBy("draw").limit(n_pivots).collect()]), axis=0)
 
 

@@ -85,7 +85,8 @@ def with_running(
     """
     slicing = Slicing.measure(rows, [*group, *order])
     labelled = slicing.label(slicing.fold_crowds(rows))
-    return _across_slices(labelled, slicing.distribute(labelled), group, order, before, total or {})
+    at_seams = slicing.near_cuts(labelled, group)
+    return _across_slices(at_seams, slicing.distribute(labelled), group, order, before, total or {})
 
 
 def with_totals(sliced: DataFrame, group: Sequence[str], total: Mapping[str, Reduction]) -> DataFrame:
@@ -96,6 +97,19 @@ def with_totals(sliced: DataFrame, group: Sequence[str], total: Mapping[str, Red
     return _across_slices(sliced, sliced, group, [], {}, total)
 
 
+def with_mean_rank(rows: DataFrame, group: Sequence[str], value: str, ids: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the rank of ``value`` in its group, from 1. Tied rows share the mean of their ranks.
+
+    ``ids`` tell the rows of a group apart, so that a crowd of ties can be cut as well.
+    """
+    slicing = Slicing.measure(rows, [*group, value, *ids])
+    labelled, count = slicing.label(rows), sum_of(F.lit(1))
+    ranked = _across_slices(labelled, slicing.distribute(labelled), group, [value, *ids], {"_before": count}, {})
+    at_seams = labelled.where(F.col(value).isin({cut[value] for cut in slicing.cuts}))
+    tied = _across_slices(at_seams, ranked, [*group, value], ids, {"_ties_before": count}, {"_ties": count})
+    return tied.selectExpr(*rows.columns, f"_before - _ties_before + (_ties + 1) / 2 AS {name}")
+
+
 def with_offsets(rows: DataFrame, order: Sequence[str], size: ColumnOrName) -> tuple[DataFrame, int]:
     """Add ``offset``, the summed ``size`` of all earlier rows of the table. Also return the grand total.
 
@@ -119,7 +133,7 @@ def _folded_copies(rows: DataFrame, slicing: Slicing, values: Sequence[str]) ->
 
 
 def _across_slices(
-    labelled: DataFrame,
+    at_seams: DataFrame,
     distributed: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
@@ -128,8 +142,8 @@ def _across_slices(
 ) -> DataFrame:
     """Aggregate within each slice, then add what the group's other slices contribute.
 
-    Only groups that straddle a cut have other slices. That leaves at most two rows per slice to
-    broadcast, however many groups there are.
+    Only groups that straddle a cut have other slices, and ``at_seams`` holds at least their rows. That
+    leaves at most two rows per slice to broadcast, however many groups there are.
     """
     reductions = {**before, **total}
 
@@ -137,7 +151,7 @@ def _across_slices(
         whole = Window.partitionBy(*partition)
         return whole.orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1) if name in before else whole
 
-    partials = labelled.groupBy(SLICE, *group).agg(
+    partials = at_seams.groupBy(SLICE, *group).agg(
         *(reduction.aggregate(reduction.value).alias(name) for name, reduction in reductions.items())
     )
     seams = partials.select(

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType
 
 SLICE = "_slice"
 COPIES = "copies"
@@ -41,6 +41,12 @@ def array_literal(values: Sequence, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type).simpleString())
 
 
+def is_among(expression: str, integers: Iterable[int]) -> Column:
+    """Whether a SQL expression is one of these integers. As one string, a long list is cheap to build."""
+    listed = ", ".join(f"{value}L" for value in sorted(set(integers)))
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")
+
+
 def with_count_below(rows: DataFrame, name: str, value: Column, bounds: Column, n_bounds: int) -> DataFrame:
     """Add ``name``: how many elements of the sorted array ``bounds`` are below ``value``; 0 for null.
 
@@ -100,13 +106,20 @@ class Slicing:
         return f"xxhash64({', '.join(typed_keys)})"
 
     def is_crowded(self) -> Column:
-        """Whether a row has a crowded key. Only for a slicing that has some."""
-        return F.expr(f"{self.key_hash} IN ({', '.join(f'{value}L' for value in self.crowded)})")
+        """Whether a row has a crowded key."""
+        return is_among(self.key_hash, self.crowded)
 
     def is_cut(self) -> Column:
         """Whether a labelled row ends its slice, with another slice to follow."""
         return F.equal_null(F.get(self._cut_array(), SLICE), F.struct(*self.key_type.names))
 
+    def near_cuts(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """At least the rows of the groups that straddle a cut, by filters that reach the scan."""
+        for name in group:
+            if isinstance(self.key_type[name].dataType, IntegralType):
+                rows = rows.where(is_among(name, (cut[name] for cut in self.cuts)))
+        return rows
+
     def crowds(self, rows: DataFrame) -> DataFrame:
         """The distinct rows with a crowded key, each with its number of ``COPIES``."""
         return rows.where(self.is_crowded()).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))

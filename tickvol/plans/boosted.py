@@ -48,6 +48,11 @@ def tune_kfold_score_job(spark: SparkSession, folder: str) -> DataFrame:
     return predict.tune_train_and_score(spark, data.inputs, data.path("book_test"), scratch_path(spark, "run"))
 
 
+def boosted_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The unseen book, scored by a single model after it was trained, saved and loaded again."""
+    return Dataset(spark, folder).train_and_score(jobs.train_boosted)
+
+
 def score_job(spark: SparkSession, folder: str) -> DataFrame:
     """The unseen book, scored by the latest saved single model."""
     return _score_unseen(spark, folder, "single").select("row_id", "target")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvol.jobs.predict import ModelSource
+from tickvol.jobs.predict import ModelSource, score
 from tickvol.jobs.runs import TrainingInputs
 from tickvol.operators.features import book_features
 from tickvol.sources import files, schemas
 from tickvol.sources.readers import read_book, read_table, read_targets, read_trades
-from tickvol.workspace import materialize
+from tickvol.workspace import materialize, scratch_path, small_table
 
 _READERS = {"book_train": read_book, "book_test": read_book, "trade_train": read_trades, "train_targets": read_targets}
 _SCHEMAS = {
@@ -48,3 +49,13 @@ class Dataset:
 
     def latest_models(self, kind: str) -> ModelSource:
         return ModelSource(runs=self.path("model_runs"), nodes=self.path("model_nodes"), kind=kind)
+
+    def train_and_score(self, train: Callable[[SparkSession, TrainingInputs, str], DataFrame]) -> DataFrame:
+        """Run a training job, then score the unseen book with the model file that it left, if any."""
+        run = scratch_path(self.spark, "run")
+        train(self.spark, self.inputs, run)
+        model = files.join(run, "model.json")
+        if not files.exists(self.spark, model):
+            return small_table(self.spark, [], "row_id string, target double")
+        scores = score(self.spark, self.path("book_test"), ModelSource(model), files.join(run, "scoring"))
+        return scores.select("row_id", "target")

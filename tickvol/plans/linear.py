@@ -35,6 +35,11 @@ def fit_linear_rmspe(spark: SparkSession, folder: str) -> DataFrame:
     return linear_validation.compare_objectives(Dataset(spark, folder).training(), BOOK_FEATURES)
 
 
+def linear_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The unseen book, scored by the linear model after it was fitted, saved and loaded again."""
+    return Dataset(spark, folder).train_and_score(jobs.fit_on_all)
+
+
 def per_stock_linear_score(spark: SparkSession, folder: str) -> DataFrame:
     """The unseen book, scored with each stock's own fit where it has enough data."""
     data = Dataset(spark, folder)
@@ -48,6 +53,11 @@ def linear_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     return validated.select("split_no", *BUCKET, "target", "weight", "is_test", "prediction", "split_rmspe")
 
 
+def linear_kfold(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold predictions on the folds that the boosted models use, so that the two can be compared or blended."""
+    return _out_of_fold(splits.kfold_split(Dataset(spark, folder).training(), N_FOLDS))
+
+
 def time_grouped_kfold(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold predictions with whole time ids held out, so that no market moment is on both sides."""
     folds = materialize(splits.grouped_kfold_split(Dataset(spark, folder).training(), "time_id", N_FOLDS), "folds")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, LongType, StructField, StructType
 
-from tickvol.functions.prices import STOCK_FOLDER_PATTERN
 from tickvol.sources import files, schemas
 from tickvol.sources.stored_table import StoredTable
 
-_CSV_NAME = re.compile(r"\.csv(\.gz|\.bz2|\.zst)?/?$", re.IGNORECASE)
+_STOCK_FOLDER = re.compile(r"/stock_id=-?[0-9]+\Z")
+_CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2", ".csv.zst")
 
 # A row's place in its file. The high bits, taken from the file's path, keep different files apart.
 _ROW_POSITION = "shiftleft(pmod(xxhash64(_metadata.file_path), 134217728), 36) + _metadata.row_index"
@@ -42,7 +42,7 @@ def read_book(spark: SparkSession, path: str) -> DataFrame:
 
 def read_stock_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The books in a chosen list of ``stock_id=N`` folders. A folder that is listed twice is read twice."""
-    strays = [folder for folder in folders if not re.search(f"/stock_id{STOCK_FOLDER_PATTERN}", folder)]
+    strays = [folder for folder in folders if not _STOCK_FOLDER.search(folder)]
     if strays or not folders:
         raise ValueError(f"expected folders that end in stock_id=N, got {strays or 'none'}")
     scans, seen = defaultdict(list), Counter()
@@ -67,7 +67,7 @@ def read_trade_keys(spark: SparkSession, path: str) -> DataFrame:
 
 def read_targets(spark: SparkSession, path: str) -> DataFrame:
     """Labels, from Parquet, a stored table, a ``.csv`` file or a folder of such files."""
-    if _CSV_NAME.search(path) or any(_CSV_NAME.search(name) for name in files.list_names(spark, path)):
+    if path.endswith(_CSV_ENDINGS) or files.any_match(spark, files.join(path, f"*{{{','.join(_CSV_ENDINGS)}}}")):
         return read_targets_csv(spark, path)
     return read_table(spark, path, schemas.TARGETS)
 

@@ -12,67 +12,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvol.operators.features import bucket_volatility
-from tickvol.operators.ordered import max_of, with_running
+from tickvol.operators.ordered import min_of, with_running
 from tickvol.operators.skew import salted_join
-from tickvol.operators.slicing import COPIES
-from tickvol.operators.ticks import IS_PLACED, TICK_KEY, with_wap
+from tickvol.operators.ticks import IS_PLACED, tick_prices
 from tickvol.sources import files, schemas
 from tickvol.sources.schemas import BUCKET
 from tickvol.sources.stored_table import StoredTable
 from tickvol.streaming.runner import Pace, read_stream, start_stream
 from tickvol.workspace import materialize
 
-_PRICED = [*TICK_KEY, "wap1", "wap2"]
-
-# Where a tick comes from, in order of arrival: a bucket that was emitted, the open bucket, or this batch.
-_EMITTED, _OPEN, _NEW = 0, 1, 2
+# Ticks that are carried over from earlier batches count as having arrived before any tick id.
+_EARLIER_BATCH = -(2**63)
 
 
 class BucketCloser:
     """The tables ``closed``, ``late`` and ``open`` in one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.closed, self.late, self.open = (StoredTable(spark, files.join(path, name)) for name in ("closed", "late", "open"))
+        self.closed = StoredTable(spark, files.join(path, "closed"))
+        self.late = StoredTable(spark, files.join(path, "late"))
+        self.open = StoredTable(spark, files.join(path, "open"))
 
     def take_batch(self, book: DataFrame, batch_id: int) -> None:
         """The state is committed last. If the job stops before, the batch gives the same rows again."""
         if batch_id <= self.open.position:
             return
-        ticks = with_wap(book.where(IS_PLACED)).withColumn("origin", F.lit(_NEW))
+        ticks = tick_prices(book).withColumn("arrival", F.col("tick_id"))
         if self.open.exists:
-            ticks = ticks.unionByName(self.open.read(), allowMissingColumns=True)
-        arrivals = with_running(ticks, ["stock_id"], ["origin", "tick_id"], {"reached": max_of("time_id")})
-        judged = materialize(arrivals, "arrivals")
-        accepted = judged.where("reached IS NULL OR time_id >= reached")
+            ticks = ticks.unionByName(self.open.read().withColumn("arrival", F.lit(_EARLIER_BATCH)))
+        closings = _closings(ticks)
+        in_time = "closed_by IS NULL OR arrival <= closed_by"
+        accepted = materialize(salted_join(ticks, closings, BUCKET).where(in_time).drop("arrival"), "accepted")
 
         if batch_id > self.late.position:
-            self.late.append(judged.where("time_id < reached").select(*schemas.BOOK.names, COPIES), batch_id)
+            late = salted_join(book.where(IS_PLACED), closings.where("last_arrival > closed_by"), BUCKET)
+            self.late.append(late.where("tick_id > closed_by").select(*book.columns), batch_id)
         if batch_id > self.closed.position:
-            self.closed.append(_closed_buckets(accepted), batch_id)
+            just_closed = closings.where(F.col("closed_by") > _EARLIER_BATCH).select(*BUCKET, "closed_by")
+            volatility = bucket_volatility(accepted.drop("closed_by", "last_arrival")).drop("row_id")
+            self.closed.append(volatility.join(just_closed, BUCKET), batch_id)
         self.open.replace(_ticks_to_keep(accepted), batch_id)
 
 
 def stream_closed_buckets(spark: SparkSession, inbox: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append each bucket to the table ``closed`` once it is over, and ticks that come after that to ``late``."""
-    return start_stream(read_stream(spark, inbox, schemas.BOOK, pace), output, BucketCloser(spark, output).take_batch, pace)
+    closer = BucketCloser(spark, output)
+    return start_stream(read_stream(spark, inbox, schemas.BOOK, pace), output, closer.take_batch, pace)
 
 
-def _closed_buckets(accepted: DataFrame) -> DataFrame:
-    """The tick that first passes the time id that its stock has ``reached`` closes that bucket."""
-    closings = accepted.where(f"origin = {_NEW} AND time_id > reached").selectExpr(
-        "stock_id", "reached AS time_id", "tick_id AS closed_by"
-    )
-    return bucket_volatility(accepted.select(*_PRICED)).drop("row_id").join(closings, BUCKET)
+def _closings(ticks: DataFrame) -> DataFrame:
+    """Per bucket: its ``last_arrival``, and in ``closed_by`` the first arrival in any later bucket of its stock."""
+    buckets = ticks.groupBy(*BUCKET).agg(F.expr("min(arrival) AS opened"), F.expr("max(arrival) AS last_arrival"))
+    latest_first = materialize(buckets, "buckets").withColumn("backwards", F.bitwise_not("time_id"))
+    closings = with_running(latest_first, ["stock_id"], ["backwards"], {"closed_by": min_of("opened")})
+    return materialize(closings.select(*BUCKET, "last_arrival", "closed_by"), "closings")
 
 
 def _ticks_to_keep(accepted: DataFrame) -> DataFrame:
-    newest = accepted.groupBy("stock_id").agg(F.max("time_id").alias("open_time_id"))
-    ticks = salted_join(accepted.select(*_PRICED), newest, ["stock_id"])
     last_closed = (
-        ticks.where("time_id < open_time_id")
+        accepted.where("closed_by IS NOT NULL")
         .groupBy("stock_id")
         .agg(F.expr("max(struct(time_id, seconds_in_bucket, tick_id, wap1, wap2)) AS tick"))
-        .select("stock_id", "tick.*", F.lit(_EMITTED).alias("origin"))
+        .select("stock_id", "tick.*")
     )
-    still_open = ticks.where("time_id = open_time_id").select(*_PRICED, F.lit(_OPEN).alias("origin"))
-    return still_open.unionByName(last_closed)
+    return accepted.where("closed_by IS NULL").select(*last_closed.columns).unionByName(last_closed)
