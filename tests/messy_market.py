@@ -128,19 +128,23 @@ def _targets(rng: random.Random, buckets: list[tuple]) -> list[tuple]:
         (_spoil(rng, stock, [None]), _spoil(rng, time, [None]), _level((stock, time)) * rng.uniform(0.7, 1.3))
         for stock, time in buckets + rng.sample(buckets, 10)
     ]
-    rows = [(stock, time, 0.003 if stock == 11 else _spoil(rng, target, ODD_NUMBERS, 0.1)) for stock, time, target in rows]
-    return _with_copies(rng, [*rows, (600, 10, 0.002), (600, 20, 0.004), (601, 1, 0.0), (601, 2, 0.0)], (*HOT_BUCKET, 0.0031))
+    rows = [(*key, 0.003 if key[0] == 11 else _spoil(rng, target, ODD_NUMBERS, 0.1)) for *key, target in rows]
+    rows += [(600, 10, 0.002), (600, 20, 0.004), (601, 1, 0.0), (601, 2, 0.0)]
+    return _with_copies(rng, rows, (*HOT_BUCKET, 0.0031))
 
 
 def _target_lines() -> list[tuple]:
     # Deliberately corrupted CSV lines, made up for the tests.
     lines = [
-        "﻿stock_id,time_id,target", '"stock_id", time_id ,target\r', "Stock_id,time_id,target", "﻿﻿1,10,0.1",
+        "\ufeffstock_id,time_id,target", '"stock_id", time_id ,target\r',
+        "Stock_id,time_id,target", "\ufeff\ufeff1,10,0.1",
         None, "", " \t\r", '""', ",,", '"', "1,10", "1,10,0.1,", "1;10;0.1", "1,10,0.5," * 5000,
-        "1,10,0.002", "1,10,0.003\r", ' "2" ,\t020\t,"3e-3"', '" 2",20,0.1', "7,50,.5", "7,60,5.", "900,1,-1E+2", "900,2,+0",
-        "-1,10,0.1", "1.0,10,0.1", "١,10,0.1", "1" * 19 + ",10,0.1", "9" * 18 + ",10,0.1", "1\n,10,0.1",
-        "1,10,NaN", "1,10,Infinity", "1,10,1e999", "1,10,1e-999", "1,10,0.1d", "1,10,0x1p3", "1,10,.", "1,10,1e", "1,10,",
-        "1,10,0.1\n", "1,10, 0.1", '1,10,""0.1""', "1,10," + "1" * 70_000 + "x", "1,20,0." + "3" * 400,
+        "1,10,0.002", "1,10,0.003\r", ' "2" ,\t020\t,"3e-3"', '" 2",20,0.1',
+        "7,50,.5", "7,60,5.", "900,1,-1E+2", "900,2,+0",
+        "-1,10,0.1", "1.0,10,0.1", "\u0661,10,0.1", "1" * 19 + ",10,0.1", "9" * 18 + ",10,0.1", "1\n,10,0.1",
+        "1,10,NaN", "1,10,Infinity", "1,10,1e999", "1,10,1e-999",
+        "1,10,0.1d", "1,10,0x1p3", "1,10,.", "1,10,1e", "1,10,",
+        "1,10,0.1\n", "1,10,\u00a00.1", '1,10,""0.1""', "1,10," + "1" * 70_000 + "x", "1,20,0." + "3" * 400,
     ]
     return [(5 * number, f"delivery-{number % 3}.csv", line) for number, line in enumerate(lines)]
 
@@ -197,11 +201,12 @@ def _model_nodes(rng: random.Random) -> list[tuple]:
             for node_no in (number for number in range(1, 8) if rng.random() < 0.95):
                 feature = _spoil(rng, rng.choice(["vol", "vol2"]), [None, "VOL"], 0.15) if node_no < 4 else None
                 threshold = _spoil(rng, rng.uniform(0.001, 0.005), ODD_NUMBERS, 0.1)
-                rows.append((run_id, fold, tree_no, node_no, feature, threshold, _spoil(rng, rng.gauss(4e-4, 3e-4), ODD_NUMBERS[:4], 0.1)))
+                leaf_value = _spoil(rng, rng.gauss(4e-4, 3e-4), ODD_NUMBERS[:4], 0.1)
+                rows.append((run_id, fold, tree_no, node_no, feature, threshold, leaf_value))
     return rows
 
 
 def _listing() -> list[tuple]:
-    paths = ["book/stock_id=7", "book/stock_id=7", "a=1/stock_id=002", "=40", "stock_id=1/", "stock_id=1 ", "stock_id=1\n"]
-    paths += ["stock_id=-3", "stock_id=١", "7", "", "stock_id=", "stock_id=" + "0" * 19, "stock_id=12345", f"x={10**12}"]
+    paths = ["book/stock_id=7", "book/stock_id=7", "a=1/stock_id=002", "=40", "stock_id=12345", f"x={10**12}", "7", ""]
+    paths += [f"stock_id={ending}" for ending in ("1/", "1 ", "1\n", "-3", "\u0661", "", "0" * 19)]
     return [("watch", path) for path in paths] + [("Watch", "stock_id=0"), ("Watch", "stock_id=7")]

@@ -86,5 +86,6 @@ def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, (tuple, list)) and isinstance(wanted, (tuple, list)):
         return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, (int, float)):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance * 1e-5) or (math.isnan(got) and math.isnan(wanted))
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance * 1e-5)
     return got == wanted

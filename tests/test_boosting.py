@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import mse, rmspe, stated
 from tickvol.models import scoring, store
-from tickvol.models.grid_boosting import GridBooster
+from tickvol.models.grid_boosting import GridBooster, fit_on_grid
 from tickvol.models.params import BoostingParams
 from tickvol.models.trees import Node, TreeModel, walk
 from tickvol.models.wide_boosting import fit_wide
@@ -27,9 +27,10 @@ def columns(rows: pd.DataFrame) -> dict:
     return {name: rows[name].to_numpy() for name in FEATURES}
 
 
-def fit_all(rows, params):
-    whole = rows.withColumns({"split_no": F.lit(0), "is_test": F.lit(False)})
-    return GridBooster(whole, FEATURES, 1, seed=0).fit([params])[0][0]
+def fit_all(rows, params, fit=fit_on_grid):
+    """Fit and test on the same rows."""
+    both_sides = rows.withColumn("is_test", F.explode(F.lit([False, True])))
+    return fit(both_sides, F.col("is_test"), FEATURES, params, seed=0)
 
 
 def brute_force_stumps(rows: pd.DataFrame) -> list[tuple]:
@@ -76,7 +77,7 @@ def test_stumps_on_the_grid_equal_stumps_on_the_rows(spark, request, data):
     assert np.allclose([row[2:] for row in actual], [row[2:] for row in expected], rtol=1e-7, atol=1e-15)
 
 
-@pytest.mark.parametrize("fit", [fit_all, lambda rows, params: fit_wide(rows, rows, FEATURES, params, seed=0)], ids=["grid", "wide"])
+@pytest.mark.parametrize("fit", [fit_on_grid, fit_wide])
 @pytest.mark.parametrize(
     ("params", "expected"),
     [
@@ -90,7 +91,8 @@ def test_stumps_on_the_grid_equal_stumps_on_the_rows(spark, request, data):
 )
 def test_four_corners(spark, fit, params, expected):
     rows = small_table(spark, CORNERS, ROWS)
-    assert [row[0] for row in rows.select(scoring.predict(fit(rows, params).model)).collect()] == pytest.approx(expected)
+    predictions = rows.select(scoring.predict(fit_all(rows, params, fit).model))
+    assert [row[0] for row in predictions.collect()] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -119,7 +121,8 @@ def test_the_reported_errors_are_those_of_the_kept_model(split, booster, setting
 
     assert len(fit.model.trees) == fit.best_round == len(fit.test_rmspe) - 20
     assert fit.best_rmspe == pytest.approx(rmspe(test, fit.model.predict(columns(test))), rel=1e-9)
-    assert fit.train_rmse[fit.best_round - 1] ** 2 == pytest.approx(mse(train, fit.model.predict(columns(train))), rel=1e-9)
+    train_rmse = math.sqrt(mse(train, fit.model.predict(columns(train))))
+    assert fit.train_rmse[fit.best_round - 1] == pytest.approx(train_rmse, rel=1e-9)
     assert fit.best_rmspe < 0.6 * rmspe(test, np.average(train.target, weights=train.weight))
     for tree in fit.model.trees.values():
         leaf_weights = train.weight.groupby(walk(tree, columns(train)) + np.zeros(len(train))).sum()
@@ -127,15 +130,14 @@ def test_the_reported_errors_are_those_of_the_kept_model(split, booster, setting
 
 
 def test_trials_side_by_side_equal_trials_alone(booster):
-    trials = [BoostingParams(max_depth=1 + number % 3, colsample_bytree=0.5, n_estimators=5 + number) for number in range(20)]
+    trials = [BoostingParams(max_depth=1 + n % 3, colsample_bytree=0.5, n_estimators=5 + n) for n in range(20)]
     assert booster.fit(trials)[17] == booster.fit([trials[17]])[0]
 
 
 def test_wide_boosting_waits_out_its_patience(split):
     gappy = split.withColumn("vol2", F.when(F.col("weight") > 1, F.col("vol2")))
-    train, test = gappy.where("NOT is_test"), gappy.where("is_test")
-    fit = fit_wide(train, test, FEATURES, BoostingParams(max_depth=2, patience=4), seed=0)
-    rows = test.toPandas()
+    fit = fit_wide(gappy, F.col("is_test"), FEATURES, BoostingParams(max_depth=2, patience=4), seed=0)
+    rows = gappy.where("is_test").toPandas()
     assert len(fit.model.trees) == fit.best_round == len(fit.test_rmspe) - 4
     assert fit.best_rmspe == pytest.approx(rmspe(rows, fit.model.predict(columns(rows))))
     assert (np.diff(fit.train_rmse) < 0).all()
@@ -143,17 +145,19 @@ def test_wide_boosting_waits_out_its_patience(split):
 
 def test_settings_that_cannot_work_are_refused(split):
     with pytest.raises(ValueError, match="reg_lambda"):
-        fit_wide(split, split, FEATURES, BoostingParams(reg_lambda=1.0), seed=0)
+        fit_wide(split, F.col("is_test"), FEATURES, BoostingParams(reg_lambda=1.0), seed=0)
     with pytest.raises(ValueError, match="cells"):
         GridBooster(split, ["a", "b", "c"], 1, seed=0)
-    for name, value in {"max_depth": 0, "num_leaves": 2.5, "learning_rate": 2, "boosting": "rf", "reg_alpha": -1}.items():
+    invalid = {"max_depth": 0, "num_leaves": 2.5, "learning_rate": 2, "boosting": "rf", "reg_alpha": -1}
+    for name, value in invalid.items():
         with pytest.raises(ValueError, match=name):
             dataclasses.replace(BoostingParams(), **{name: value})
 
 
 def test_bin_edges_are_exact_even_with_a_crowd_of_equal_values(spark):
     values = np.concatenate([np.random.default_rng(0).normal(size=2000), np.zeros(1500)])
-    edges = quantile_edges(small_table(spark, [(value,) for value in [*values, None, math.nan]], "x double"), ["x"], 255)
+    rows = small_table(spark, [(value,) for value in [*values, None, math.nan]], "x double")
+    edges = quantile_edges(rows, ["x"], 255)
     assert edges["x"] == sorted({np.sort(values)[-(-j * len(values) // 255) - 1] for j in range(1, 255)})
 
 
@@ -164,7 +168,8 @@ def test_a_damaged_tree_yields_zero_and_a_missing_value_goes_left():
 
 
 def test_a_model_survives_saving_exactly(spark, tmp_path):
-    model = TreeModel(FEATURES, {3: {1: Node("vol", 0.1 + 0.2), 2: Node(leaf_value=math.inf), 3: Node(leaf_value=1e-320)}})
+    tree = {1: Node("vol", 0.1 + 0.2), 2: Node(leaf_value=math.inf), 3: Node(leaf_value=1e-320)}
+    model = TreeModel(FEATURES, {3: tree})
     store.save_model(spark, model, str(tmp_path / "model.json"))
     assert store.load_models(spark, str(tmp_path)) == [model]
 

@@ -19,15 +19,17 @@ def test_from_stock_folders_and_csv_labels_to_a_predictions_file(spark, small, t
     for table in ("book_train", "trade_train"):
         duck(small).sql(f"COPY {table} TO '{tmp_path / table}' (FORMAT parquet, PARTITION_BY stock_id)")
     duck(small).sql(f"COPY train_targets TO '{tmp_path}/train.csv' (HEADER)")
-    (tmp_path / "inputs").write_text(f"--book={tmp_path}/book_train\n--trades={tmp_path}/trade_train\n--targets={tmp_path}/train.csv")
+    inputs = {"book": "book_train", "trades": "trade_train", "targets": "train.csv"}
+    (tmp_path / "inputs").write_text("\n".join(f"--{option}={tmp_path / name}" for option, name in inputs.items()))
 
     main(["training-set", f"@{tmp_path}/inputs", f"--output={tmp_path}/rows"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/rows"), small, sql.statement("training_set"))
 
     for job, options in {"train-linear": [], "train-boosted": ["--max-depth=2", "--seed=7"]}.items():
-        main([job, f"@{tmp_path}/inputs", f"--output={tmp_path}/{job}", *options])
-        main(["score", f"--book={small}/book_test.parquet", f"--model={tmp_path}/{job}/model.json", f"--output={tmp_path}/{job}/unseen"])
-        written = pd.concat(map(pd.read_csv, (tmp_path / job / "unseen/predictions").glob("*.csv")))
+        run = tmp_path / job
+        main([job, f"@{tmp_path}/inputs", f"--output={run}", *options])
+        main(["score", f"--book={small}/book_test.parquet", f"--model={run}/model.json", f"--output={run}/unseen"])
+        written = pd.concat(map(pd.read_csv, (run / "unseen/predictions").glob("*.csv")))
         assert sorted(written.row_id) == sorted(duck(small).sql(sql.statement("score_job")).df().row_id)
     settings = json.loads((tmp_path / "train-boosted/settings.json").read_text())
     assert (settings["params"]["max_depth"], settings["params"]["patience"], settings["seed"]) == (2, 100, 7)

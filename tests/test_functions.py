@@ -27,7 +27,8 @@ def test_wap_weights_each_price_by_the_opposite_size(spark):
 
 
 def test_wap_is_missing_unless_finite_and_positive(spark):
-    quotes = [(1, 1, 0, 0), (1, 2, 1, -1), (None, 1, 1, 1), (1, 1, None, 1), (math.nan, 1, 1, 1), (math.inf, 1, 1, 1), (0, 0, 1, 1)]
+    quotes = [(1, 1, 0, 0), (1, 2, 1, -1), (None, 1, 1, 1), (1, 1, None, 1)]
+    quotes += [(math.nan, 1, 1, 1), (math.inf, 1, 1, 1), (0, 0, 1, 1)]
     assert waps(spark, quotes) == [None] * len(quotes)
 
 
@@ -38,7 +39,7 @@ def test_wap_lies_between_bid_and_ask(spark):
 
 
 def test_stock_id_is_the_digits_after_the_last_equals_sign(spark):
-    paths = {"b/stock_id=7": 7, "a=1/b=007": 7, "s=7/": None, "s=7\n": None, "s=-7": None, "7": None, "s=" + "1" * 19: None}
+    paths = {"b/stock_id=7": 7, "a=1/b=007": 7, **dict.fromkeys(["s=7/", "s=7\n", "s=-7", "7", "s=" + "1" * 19])}
     rows = small_table(spark, [(path,) for path in paths], "path string")
     assert dict(rows.select("path", stock_id_from_path("path")).collect()) == paths
 
@@ -53,7 +54,7 @@ def test_stable_sum_is_the_same_in_any_order(spark):
 
 
 def test_stable_sum_treats_extremes_like_a_plain_sum(spark):
-    groups = {"inf": [math.inf, 1.0], "nan": [math.nan, 1.0], "huge": [1e300, 1e300], "tiny": [1e-200, 1e-200], "null": [None]}
+    groups = {"inf": [math.inf, 1], "nan": [math.nan, 1], "huge": [1e300] * 2, "tiny": [1e-200] * 2, "null": [None]}
     rows = small_table(spark, [(name, x) for name, values in groups.items() for x in values], "name string, x double")
     sums = dict(rows.groupBy("name").agg(stable_sum("x")).collect())
     assert math.isnan(sums.pop("nan"))
@@ -75,7 +76,9 @@ def test_a_weight_counts_like_repeated_rows(spark):
     assert measured(spark, weighted) == pytest.approx(measured(spark, repeated))
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([(0, 0), (1, 2)], 1.0), ([(0, 1), (1, 2)], math.inf), ([(0, 0)], None)])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([(0, 0), (1, 2)], 1.0), ([(0, 1), (1, 2)], math.inf), ([(0, 0)], None)]
+)
 def test_rmspe_with_zero_labels(spark, rows, expected):
     assert measured(spark, rows)["rmspe"] == expected
 

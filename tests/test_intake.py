@@ -54,6 +54,11 @@ def test_filling_names_the_columns_that_it_filled(table):
     assert_same_rows(filled, expected)
 
 
+def test_both_zeros_are_one_value_and_nan_is_none(spark):
+    values = small_table(spark, [(0.0,), (-0.0,), (math.nan,), (None,), (math.inf,)], "x double")
+    assert_same_rows(compaction.distinct_value_profile(values), [("x", 3, 2)])
+
+
 def test_a_second_load_replaces_the_first(spark, small, messy, tmp_path):
     prepare.load_book(spark, f"{small}/book_train.parquet", str(tmp_path))
     prepare.load_book(spark, f"{messy}/book_train.parquet", str(tmp_path))
@@ -70,7 +75,7 @@ def test_unplaced_rows_are_quarantined(spark, messy, tmp_path):
 def test_bad_label_lines_are_quarantined_with_their_text(spark, messy, tmp_path):
     parsed = prepare.load_labels(spark, f"{messy}/target_lines.parquet", str(tmp_path))
     quarantined = dict(spark.read.parquet(str(tmp_path / "quarantine")).select("line_text", "status").collect())
-    assert [quarantined[line] for line in ("1;10;0.1", "-1,10,0.1", "1,10,1e999")] == ["bad_shape", "bad_key", "bad_target"]
+    assert quarantined.items() >= {"1;10;0.1": "bad_shape", "-1,10,0.1": "bad_key", "1,10,1e999": "bad_target"}.items()
     assert spark.read.parquet(str(tmp_path / "labels")).count() == parsed.where("status = 'ok'").count() == 10
 
 

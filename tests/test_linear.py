@@ -16,7 +16,8 @@ FEATURES = ["vol", "vol2"]
 
 
 def fit(spark, rows):
-    return linear.fit_linear(small_table(spark, rows, "vol double, vol2 double, target double, weight bigint"), FEATURES)
+    table = small_table(spark, rows, "vol double, vol2 double, target double, weight bigint")
+    return linear.fit_linear(table, FEATURES)
 
 
 def test_an_exact_plane_is_recovered(spark):
@@ -75,10 +76,11 @@ def test_cross_validation_fits_each_training_side(spark, messy):
         assert split.split_rmspe.to_numpy() == pytest.approx(rmspe(tested, tested.prediction))
 
 
-def test_out_of_fold_predictions_come_from_the_other_time_ids(spark, messy):
+@pytest.mark.parametrize(("query", "unit"), [(queries.time_grouped_kfold, ["time_id"]), (queries.linear_kfold, KEY)])
+def test_out_of_fold_predictions_come_from_the_other_folds(spark, messy, query, unit):
     features = stated(messy, "weighted_training_set")[[*KEY, *FEATURES]]
-    result = queries.time_grouped_kfold(spark, messy).toPandas().merge(features, on=KEY)
-    assert len(result) == len(features) and (result.groupby("time_id").fold.nunique() == 1).all()
+    result = query(spark, messy).toPandas().merge(features, on=KEY)
+    assert len(result) == len(features) and (result.groupby(unit).fold.nunique() == 1).all()
     for fold, tested in result.groupby("fold"):
         assert tested.prediction.to_numpy() == pytest.approx(design(tested) @ weighted_fit(result[result.fold != fold]))
         assert tested.fold_rmspe.to_numpy() == pytest.approx(rmspe(tested, tested.prediction))

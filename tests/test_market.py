@@ -17,15 +17,17 @@ def test_pair_statistics_do_not_depend_on_the_tiling(spark):
     rng = np.random.default_rng(0)
     matrix = pd.DataFrame(np.where(rng.random((60, 11)) < 0.6, 1000 + rng.normal(size=(60, 11)), np.nan))
     matrix[4] = 1000.1
-    rows = small_table(spark, [(*key, value) for key, value in matrix.stack().items()], "time bigint, stock bigint, x double")
+    cells = [(*key, value) for key, value in matrix.stack().items()]
+    rows = small_table(spark, cells, "time bigint, stock bigint, x double")
     expected = []
     for a, b in itertools.combinations_with_replacement(matrix.columns, 2):
         x, y = (matrix[side][matrix[a].notna() & matrix[b].notna()] for side in (a, b))
         correlation = None if 4 in (a, b) else float(x.corr(y))
-        expected.append((a, b, len(x), correlation, float((x * y).mean()), float((y * y).mean()), int((y - x > 0.5).sum())))
+        expected.append((a, b, len(x), correlation, (x * y).mean(), (y * y).mean(), int((y - x > 0.5).sum())))
     for series_per_block in (3, 256):
         result = pair_statistics(rows, "stock", ["time"], "x", 0.5, series_per_block)
-        assert_same_rows(result.select("id_a", "id_b", "n", "correlation", "mean_product", "mean_square_b", "nearer_a"), expected)
+        chosen = result.select("id_a", "id_b", "n", "correlation", "mean_product", "mean_square_b", "nearer_a")
+        assert_same_rows(chosen, expected)
 
 
 @pytest.mark.parametrize(("n_points", "width"), [(3, 2), (900, 1), (900, 6)])
@@ -38,7 +40,8 @@ def test_nearest_neighbours_are_exact_despite_a_crowd_of_equal_points(spark, n_p
         distances = np.linalg.norm(points - query, axis=1)
         nearest = np.argsort(distances, kind="stable")[:5].tolist()
         expected += [(query_id, rank, point, float(distances[point])) for rank, point in enumerate(nearest, 1)]
-    tables = [small_table(spark, enumerate(side.tolist()), "id bigint, vector array<double>") for side in (queries, points)]
+    schema = "id bigint, vector array<double>"
+    tables = [small_table(spark, enumerate(side.tolist()), schema) for side in (queries, points)]
     found = nearest_neighbours(*tables, count=5, tile_rows=40)
     assert_same_rows(found.select("query_id", "rank_no", "id", "distance"), expected)
 
@@ -56,7 +59,8 @@ def test_the_market_factor_is_the_leading_eigenvector(spark, request, data):
 
 
 def test_a_single_stock_is_its_own_factor(spark):
-    features = small_table(spark, [(1, 1, 0.1), (1, 2, 0.3), (2, 1, 0.2)], "stock_id bigint, time_id bigint, vol double")
+    rows = [(1, 1, 0.1), (1, 2, 0.3), (2, 1, 0.2)]
+    features = small_table(spark, rows, "stock_id bigint, time_id bigint, vol double")
     assert_same_rows(market_factor(features), [(1, 2, 1.0, 1.0)])
 
 
@@ -96,7 +100,8 @@ def test_few_stocks_get_a_cluster_per_profile(spark):
 def test_no_shift_of_weight_improves_a_blend(seed):
     rng = np.random.default_rng(seed)
     n_runs = rng.integers(1, 12)
-    errors = (rng.normal(size=(rng.integers(1, 30), n_runs)) + rng.normal(size=n_runs)) * 10.0 ** rng.integers(-2, 4, n_runs)
+    errors = rng.normal(size=(rng.integers(1, 30), n_runs)) + rng.normal(size=n_runs)
+    errors *= 10.0 ** rng.integers(-2, 4, n_runs)
     errors = np.column_stack([errors, errors[:, 0]])
     gram = errors.T @ errors
     weights = minimize_on_simplex(gram)
@@ -124,4 +129,5 @@ def test_the_standard_error_agrees_with_a_classic_bootstrap(spark, medium):
         sums, counts = rows.groupby("time_id").square.agg(["sum", "count"]).to_numpy().T
         draws = np.random.default_rng(0).integers(len(sums), size=(5000, len(sums)))
         assert estimate[:3] == pytest.approx((run_id, len(sums), np.sqrt(rows.square.mean())))
-        assert estimate.std_error == pytest.approx(np.sqrt(sums[draws].sum(axis=1) / counts[draws].sum(axis=1)).std(), rel=0.15)
+        resampled = np.sqrt(sums[draws].sum(axis=1) / counts[draws].sum(axis=1))
+        assert estimate.std_error == pytest.approx(resampled.std(), rel=0.15)

@@ -9,8 +9,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, largest_task_share
-from tickvol.operators.ordered import max_of, min_of, sum_of, with_offsets, with_previous, with_running, with_totals
-from tickvol.operators.skew import repeat_rows, salted_join
+from tickvol.operators.ordered import (
+    max_of,
+    min_of,
+    sum_of,
+    with_mean_rank,
+    with_offsets,
+    with_previous,
+    with_running,
+    with_totals,
+)
+from tickvol.operators.skew import many_to_many_join, repeat_rows, salted_join
 from tickvol.operators.slicing import COPIES, ROWS_PER_SLICE_SETTING, SLICE, Slicing
 from tickvol.workspace import small_table
 
@@ -32,7 +41,7 @@ def many_slices(spark):
 def distinct_rows(spark):
     """Half of the rows are in one group."""
     rng = random.Random(3)
-    rows = [(rng.choice(["hot", f"g{rng.randrange(50)}"]), number, rng.choice([None, rng.random()])) for number in range(4000)]
+    rows = [(rng.choice(["hot", f"g{rng.randrange(50)}"]), n, rng.choice([None, rng.random()])) for n in range(4000)]
     return small_table(spark, rng.sample(rows, len(rows)), SCHEMA)
 
 
@@ -90,6 +99,12 @@ def test_totals_follow_on_from_previous_values(with_copies):
     assert_same_rows(with_totals(linked, ["name"], {"all": sum_of("value")}).drop(SLICE), expected)
 
 
+def test_tied_rows_share_their_mean_rank_across_slices(distinct_rows):
+    rows = distinct_rows.withColumn("value", F.zeroifnull(F.round("value", 2)))
+    ranked = with_mean_rank(rows, ["name"], "value", ["id"], "rank").toPandas()
+    assert ranked["rank"].tolist() == ranked.groupby("name")["value"].rank().tolist()
+
+
 def test_offsets_run_over_the_whole_table(distinct_rows):
     placed, total = with_offsets(distinct_rows, ["id"], "id")
     assert total == sum(range(4000))
@@ -116,8 +131,16 @@ def test_a_salted_join_spreads_its_hot_key(spark, with_copies):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_a_key_can_be_crowded_on_both_sides_of_a_join(spark):
+    left = spark.range(400).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id AS a")
+    right = spark.range(400).selectExpr("int(if(id % 2 = 0, id % 4, id % 70)) AS key", "id % 7 AS b")
+    assert Slicing.measure(left, ["key"]).crowded and Slicing.measure(right, ["key"]).crowded
+    assert_same_rows(many_to_many_join(left, right, ["key"]), left.join(right, "key"))
+
+
 def test_repeats_are_complete_and_come_from_many_tasks(spark):
-    repeated = repeat_rows(small_table(spark, [("none", 0), ("few", 3), ("many", 70_001)], "name string, n bigint"), "n")
+    counts = small_table(spark, [("none", 0), ("few", 3), ("many", 70_001)], "name string, n bigint")
+    repeated = repeat_rows(counts, "n")
     summary = repeated.groupBy("name").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
     assert_same_rows(summary, [("few", 3, 3, 2), ("many", 70_001, 70_001, 70_000)])
     assert largest_task_share(repeated) < 0.3

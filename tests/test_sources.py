@@ -60,7 +60,7 @@ def test_an_unfit_book_is_refused(spark, small, tmp_path, damage, complaint):
 
 
 def test_csv_labels_are_matched_by_column_name(spark, tmp_path):
-    (tmp_path / "labels.csv").write_text('﻿target,note,time_id,stock_id\n3e-4,a,5,1\n,b,6.0,"2"\n0.5,c,,3\n')
+    (tmp_path / "labels.csv").write_text('\ufefftarget,note,time_id,stock_id\n3e-4,a,5,1\n,b,6.0,"2"\n0.5,c,,3\n')
     expected = [(1, 5, 0.0003), (2, 6, None), (3, None, 0.5)]
     assert_same_rows(read_targets(spark, str(tmp_path / "labels.csv")), expected)
     assert_same_rows(read_targets(spark, str(tmp_path)), expected)
@@ -118,6 +118,14 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    outside = workspace.materialize(spark.range(3), "outside")
+    with workspace.scratch_scope(spark):
+        inside = workspace.materialize(outside, "inside").inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -61,19 +61,19 @@ def test_grouped_folds_keep_a_group_together(spark):
 
 
 def test_the_tail_cut_can_fall_inside_a_bucket(spark):
-    rows = small_table(
-        spark, [(2, 1, 0.5, 1), (1, 9, 0.2, 5), (1, 9, 0.1, 4)], "stock_id bigint, time_id bigint, target double, weight bigint"
-    )
+    weighted = [(2, 1, 0.5, 1), (1, 9, 0.2, 5), (1, 9, 0.1, 4)]
+    rows = small_table(spark, weighted, "stock_id bigint, time_id bigint, target double, weight bigint")
     expected = [(0.1, 4, False), (0.2, 3, False), (0.2, 2, True), (0.5, 1, True)]
     assert_same_rows(splits.weighted_tail_split(rows).select("target", "weight", "is_validation"), expected)
     repeated = splits.tail_split(rows).groupBy("target", "is_validation").count()
     assert_same_rows(repeated.select("target", "count", "is_validation"), expected)
 
 
-@pytest.mark.parametrize("split", [lambda rows: splits.holdout_split(rows, 1.0), lambda rows: splits.kfold_split(rows, 1)])
-def test_impossible_splits_are_refused(spark, split):
-    with pytest.raises(ValueError):
-        split(buckets(spark, 10))
+def test_impossible_splits_are_refused(spark):
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        splits.holdout_split(buckets(spark, 10), test_share=1.0)
+    with pytest.raises(ValueError, match="two folds"):
+        splits.kfold_split(buckets(spark, 10), n_folds=1)
 
 
 def test_splitting_single_rows_leaks_buckets(spark, messy):
@@ -86,7 +86,8 @@ def test_splitting_single_rows_leaks_buckets(spark, messy):
 
 
 @pytest.mark.parametrize(
-    ("query", "n_splits"), [(training_sets.holdout_split, 1), (training_sets.kfold_split, 1), (training_sets.shuffle_split, 5)]
+    ("query", "n_splits"),
+    [(training_sets.holdout_split, 1), (training_sets.kfold_split, 1), (training_sets.shuffle_split, 5)],
 )
 def test_split_queries_cover_the_weighted_training_set(spark, messy, query, n_splits):
     expected = stated(messy, "weighted_training_set")[[*KEY, "weight"]].to_numpy().tolist()

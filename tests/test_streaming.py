@@ -1,5 +1,7 @@
 """The streaming jobs give the batch results however the rows are cut, and wherever a job is stopped."""
 
+import math
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -71,7 +73,7 @@ def test_a_bucket_is_emitted_when_its_stock_moves_on_and_never_revised(spark, tm
 
     assert_same_rows(deliver((1, 7, 10, 5, 1.0), (2, 7, 10, 3, 1.0)), [])
     assert_same_rows(deliver((2, 7, 10, 3, 1.0), (3, 7, 20, 0, 2.0)), [(10, 0.0, 2, 3)])
-    assert_same_rows(deliver((4, 7, 10, 9, 50.0), (5, 7, 30, 0, 2.0)), [(10, 0.0, 2, 3), (20, 0.6931471805599453, 1, 5)])
+    assert_same_rows(deliver((4, 7, 10, 9, 50.0), (5, 7, 30, 0, 2.0)), [(10, 0.0, 2, 3), (20, math.log(2), 1, 5)])
     assert_same_rows(StoredTable(spark, f"{output}/late").read().select("tick_id", "bid_price1"), [(4, 50.0)])
 
 

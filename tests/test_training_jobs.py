@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, design, mse, r2, rmspe, stated, weighted_fit
-from tickvol.jobs import boosted, predict
+from tickvol.jobs import boosted, folds, predict, search
 from tickvol.jobs.predict import ModelSource
 from tickvol.jobs.runs import TrainingInputs
 from tickvol.models import store, tuning
@@ -54,7 +54,8 @@ def test_a_single_model_is_accurate_and_can_be_loaded_for_scoring(spark, request
     curve = read_json(tmp_path / "run/curve.json")["validation_rmspe"]
     assert rows.rounds[0] == np.argmin(curve) + 1 == len(curve) - 100
 
-    predict.score(spark, inputs.book, ModelSource(str(tmp_path / "run/model.json")), str(tmp_path / "scored"), inputs.trades)
+    saved = ModelSource(str(tmp_path / "run/model.json"))
+    predict.score(spark, inputs.book, saved, str(tmp_path / "scored"), inputs.trades)
     written = read_csv(tmp_path / "scored/predictions")
     assert list(written.columns) == ["row_id", "target"]
     row_ids = rows.stock_id.astype(str) + "-" + rows.time_id.astype(str)
@@ -65,7 +66,8 @@ def test_test_targets_never_reach_the_model(spark, small, tmp_path):
     predictions = []
     for factor in (1, 50):
         table = str(tmp_path / f"table-{factor}")
-        holdout_split(spark, small).withColumn("target", F.expr(f"target * if(is_test, {factor}, 1)")).write.parquet(table)
+        altered = F.expr(f"target * if(is_test, {factor}, 1)")
+        holdout_split(spark, small).withColumn("target", altered).write.parquet(table)
         trained = boosted.train_boosted(spark, TrainingInputs(weighted_table=table), str(tmp_path / f"run-{factor}"))
         predictions.append(sorted(trained.select(*KEY, "prediction").collect()))
     assert predictions[0] == predictions[1]
@@ -84,7 +86,7 @@ def test_cross_validation_curves(spark, medium):
 
 
 def test_tuning_saves_its_winner_for_the_fold_models(spark, medium, tmp_path):
-    trials = boosted.tune(spark, Dataset(spark, medium).inputs, str(tmp_path)).collect()
+    trials = search.tune(spark, Dataset(spark, medium).inputs, str(tmp_path)).collect()
     [winner] = [trial for trial in trials if trial.is_best]
     rows = stated(medium, "weighted_training_set")
 
@@ -113,7 +115,8 @@ def test_steering_beats_random_search_on_a_known_bowl():
             return [[BoostedFit(1, 1, 0.0, [], [], [loss], None)] for loss in losses]
 
     def mean_best(waves):
-        searches = [tuning.search(Bowl(), tuning.full_space(2, 1.0), BoostingParams(), waves, seed) for seed in range(20)]
+        space = tuning.full_space(n_features=2, target_variance=1.0)
+        searches = [tuning.search(Bowl(), space, BoostingParams(), waves, seed) for seed in range(20)]
         return np.mean([min(trial.loss for trial in trials) for trials in searches])
 
     assert mean_best([20, 10, 10, 10, 10]) < 0.5 * mean_best([60])
@@ -121,26 +124,34 @@ def test_steering_beats_random_search_on_a_known_bowl():
 
 def test_fold_models_predict_the_folds_they_left_out(spark, medium, tmp_path):
     data = Dataset(spark, medium)
-    result = boosted.train_folds(spark, data.inputs, str(tmp_path), runs=data.path("model_runs"))
-    rows, models = with_features(result, medium), store.load_models(spark, str(tmp_path / "models"))
+    result = folds.train_folds(spark, data.inputs, str(tmp_path), runs=data.path("model_runs"))
+    rows = result.join(data.training().select(*KEY, "vol", "vol2"), KEY).toPandas()
+    models, scores = store.load_models(spark, str(tmp_path / "models")), read_json(tmp_path / "metrics.json")["all"]
 
     assert_same_rows(result.select(*KEY, "weight", "fold"), kfold_split(spark, medium))
     assert r2(rows, rows.prediction) > r2(rows, design(rows) @ weighted_fit(rows)) - 0.2
-    for (_, fold), model, score in zip(rows.groupby("fold"), models, read_json(tmp_path / "metrics.json")["all"], strict=True):
-        assert fold.prediction.to_numpy() == pytest.approx(model.predict({n: fold[n].to_numpy() * (1 - 1e-14) for n in model.features}))
-        assert fold.fold_rmspe.to_numpy() == pytest.approx(score) and score == pytest.approx(rmspe(fold, fold.prediction))
+    for (_, fold), model, score in zip(rows.groupby("fold"), models, scores, strict=True):
+        assert (fold.prediction == model.predict({name: fold[name].to_numpy() for name in model.features})).all()
+        assert (fold.fold_rmspe == score).all() and score == pytest.approx(rmspe(fold, fold.prediction))
+
+
+def test_both_kinds_of_model_rank_the_unseen_book_alike(spark, medium):
+    by_trees = queries.boosted_score_job(spark, medium).toPandas()
+    scores = by_trees.merge(stated(medium, "linear_score_job"), "outer", "row_id")
+    assert scores.notna().all(axis=None) and scores.target_x.rank().corr(scores.target_y.rank()) > 0.8
 
 
 def test_broken_parameter_files_are_passed_over(spark, messy):
     assert {row.params_run_id for row in queries.kfold_job(spark, messy).collect()} == {21}
 
 
-@pytest.mark.parametrize("job", [boosted.train_boosted, boosted.tune])
+@pytest.mark.parametrize("job", [boosted.train_boosted, search.tune])
 def test_ten_buckets_are_the_least_to_train_on(spark, small, tmp_path, job):
     training = Dataset(spark, small).training()
     for count in (9, 10):
-        training.limit(count).write.parquet(str(tmp_path / f"table-{count}"))
-        result = job(spark, TrainingInputs(weighted_table=str(tmp_path / f"table-{count}")), str(tmp_path / f"run-{count}"))
+        table = str(tmp_path / f"table-{count}")
+        training.limit(count).write.parquet(table)
+        result = job(spark, TrainingInputs(weighted_table=table), str(tmp_path / f"run-{count}"))
         assert result.count() == (10 if count == 10 else 0)
 
 
@@ -154,10 +165,10 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, large, tmp_p
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(boosted, "write_table", stop)
+        patch.setattr(folds, "write_table", stop)
         run()
     with monkeypatch.context() as patch:
-        patch.setattr(boosted, "tune", stop)
+        patch.setattr(predict, "tune", stop)
         resumed = run()
     with pytest.raises(ValueError, match="other settings"):
         run(seed=1)

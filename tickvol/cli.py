@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tickvol.jobs import boosted, evaluate, linear, predict, prepare, refresh
+from tickvol.jobs import boosted, evaluate, folds, linear, predict, prepare, refresh, search
 from tickvol.plans.catalog import run_query
 from tickvol.session import get_session
 from tickvol.streaming import book, closing, totals
@@ -39,9 +39,11 @@ JOBS = {
     "train-linear-epochs": linear.train_linear_by_epochs,
     "train-boosted": boosted.train_boosted,
     "train-wide": boosted.train_wide_boosted,
-    "tune": boosted.tune,
-    "tune-adaptive": boosted.tune_adaptively,
-    "kfold": boosted.train_folds,
+    "fit-stumps": boosted.fit_stumps,
+    "cross-validate": search.cross_validate,
+    "tune": search.tune,
+    "tune-adaptive": search.tune_adaptively,
+    "kfold": folds.train_folds,
     "score": predict.score,
     "tune-kfold-score": predict.tune_train_and_score,
     "forecast-metrics": evaluate.measure_forecasts,

@@ -24,6 +24,12 @@ def weighted_mean(value: ColumnOrName, weight: ColumnOrName | None = None) -> Co
     return F.try_divide(stable_sum(terms), _total_weight(value, weight))
 
 
+def weighted_variance(value: ColumnOrName, weight: ColumnOrName | None = None) -> Column:
+    """The population variance; exactly 0 unless there are two different values."""
+    moments = weighted_mean(F.pow(value, 2), weight) - F.pow(weighted_mean(value, weight), 2)
+    return F.when(F.min(value) < F.max(value), F.greatest(moments, F.lit(0.0))).otherwise(0.0)
+
+
 def mae(label: ColumnOrName, prediction: ColumnOrName, weight: ColumnOrName | None = None) -> Column:
     """Mean absolute error."""
     return weighted_mean(F.abs(_error(label, prediction)), weight)
@@ -61,12 +67,11 @@ def r2(
 
     ``smoothing`` is added to the labels' summed squared deviations. Without it, equal labels give null.
     """
-    error = _error(label, prediction)
     paired = F.when(F.isnotnull(prediction), as_column(label))
-    moments = weighted_mean(F.pow(paired, 2), weight) - F.pow(weighted_mean(paired, weight), 2)
-    variance = F.when(F.min(paired) < F.max(paired), F.greatest(moments, F.lit(0.0))).otherwise(0.0)
-    smoothed = variance + F.try_divide(F.lit(smoothing), _total_weight(error, weight))
-    return 1 - F.try_divide(mse(label, prediction, weight), smoothed)
+    variance = weighted_variance(paired, weight)
+    if smoothing:
+        variance += F.try_divide(F.lit(smoothing), _total_weight(paired, weight))
+    return 1 - F.try_divide(mse(label, prediction, weight), variance)
 
 
 MEASURES = {"mae": mae, "mse": mse, "rmse": rmse, "r2": r2, "mape": mape, "rmspe": rmspe}

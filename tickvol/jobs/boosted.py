@@ -1,8 +1,7 @@
-"""Jobs that train, tune and cross-validate boosted trees."""
+"""Jobs that train one boosted model. Each leaves ``settings.json`` and ``model.json``."""
 
 from __future__ import annotations
 
-import dataclasses
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,34 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.functions import metrics
-from tickvol.jobs.runs import RunFolder, TrainingInputs
-from tickvol.models import scoring, store, tuning
-from tickvol.models.grid_boosting import GridBooster, grid_fits
-from tickvol.models.params import BoostingParams, default_depth
+from tickvol.jobs.runs import RunFolder, TrainingInputs, has_enough_buckets
+from tickvol.models.grid_boosting import fit_on_grid, grid_fits
+from tickvol.models.params import BoostedFit, BoostingParams, default_depth
+from tickvol.models.scoring import predict
+from tickvol.models.store import save_model
 from tickvol.models.wide_boosting import fit_wide
 from tickvol.operators.features import BOOK_FEATURES
-from tickvol.operators.splits import DEFAULT_SEED, folds_as_splits, kfold_split, nested_holdout_split, shuffle_split
+from tickvol.operators.splits import DEFAULT_SEED, nested_holdout_split
 from tickvol.operators.training import WIDE_FEATURES
-from tickvol.sources import files, schemas
-from tickvol.sources.readers import read_table
 from tickvol.sources.schemas import BUCKET
 from tickvol.sources.writers import write_table
 from tickvol.workspace import small_table
 
 logger = logging.getLogger(__name__)
 
-# Fewer buckets than this cannot be split into sides that mean anything.
-MIN_BUCKETS = 10
-
 SINGLE_FIT = BoostingParams(max_depth=default_depth(len(BOOK_FEATURES)), patience=100)
 WIDE_FIT = BoostingParams(max_depth=default_depth(len(WIDE_FEATURES)), patience=100)
 
-_HOLDOUT_MEASURES = ["mae", "mse", "r2", "rmspe"]
 _HOLDOUT_SCHEMA = """stock_id bigint, time_id bigint, target double, weight bigint, is_test boolean,
     prediction double, rounds int, mae double, mse double, r2 double, rmspe double"""
-_KFOLD_SCHEMA = """stock_id bigint, time_id bigint, params_run_id bigint, fold int, target double, weight bigint,
-    prediction double, fold_rmspe double"""
-_SQL_TYPES = {int: "int", float: "double", str: "string"}
+_STUMPS_SCHEMA = """round_no int, feature string, threshold double, left_value double, right_value double,
+    rmse double, rmspe double"""
 
 
 @dataclass(frozen=True)
@@ -54,29 +47,6 @@ class Holdout:
     validation_share: float = 0.2
 
 
-@dataclass(frozen=True)
-class CrossValidation:
-    """The random splits that all trials of a search share.
-
-    Attributes:
-        n_splits: the number of independent splits.
-        test_share: the share of the buckets that each one tests.
-    """
-
-    n_splits: int = 5
-    test_share: float = 0.2
-
-    def booster(self, training: DataFrame, seed: int) -> GridBooster:
-        return GridBooster(shuffle_split(training, self.n_splits, self.test_share, seed), BOOK_FEATURES, self.n_splits, seed)
-
-
-def has_enough_buckets(training: DataFrame) -> bool:
-    n_buckets = training.count()
-    if n_buckets < MIN_BUCKETS:
-        logger.warning("Only %d labelled buckets; at least %d are needed to train", n_buckets, MIN_BUCKETS)
-    return n_buckets >= MIN_BUCKETS
-
-
 def train_boosted(
     spark: SparkSession,
     inputs: TrainingInputs,
@@ -100,108 +70,43 @@ def train_wide_boosted(
 ) -> DataFrame:
     """Train one boosted model on book, trade, liquidity and market features, measure it and save it."""
     run = RunFolder(spark, output, "train-wide", inputs=inputs, params=params, holdout=holdout, seed=seed)
-    training = write_table(inputs.wide(spark), run / "training_set")
-    return _train_on_holdout(run, training, WIDE_FEATURES, params, holdout, seed)
+    return _train_on_holdout(run, inputs.stored_wide(spark), WIDE_FEATURES, params, holdout, seed)
 
 
-def tune(
+def fit_stumps(
     spark: SparkSession,
     inputs: TrainingInputs,
     output: str,
-    n_trials: int = 10,
-    validation: CrossValidation = CrossValidation(),
-    learning_rate: float = 1.0,
-    seed: int = DEFAULT_SEED,
+    n_estimators: int = SINGLE_FIT.n_estimators,
+    patience: int = SINGLE_FIT.patience,
 ) -> DataFrame:
-    """Search tree shapes at random by cross-validated RMSPE, and save the winner's parameters and scores."""
-    fixed = BoostingParams(learning_rate=learning_rate)
-    run = RunFolder(spark, output, "tune", inputs=inputs, n_trials=n_trials, validation=validation, fixed=fixed, seed=seed)
-    space = tuning.tree_shape_space(len(BOOK_FEATURES))
-    return _search(run, inputs.stored_weighted(spark), space, fixed, [n_trials], validation, seed)
-
-
-def tune_adaptively(
-    spark: SparkSession,
-    inputs: TrainingInputs,
-    output: str,
-    n_random_trials: int = 20,
-    n_waves: int = 4,
-    trials_per_wave: int = 10,
-    validation: CrossValidation = CrossValidation(),
-    learning_rate: float = 1.0,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Search all thirteen boosting parameters in waves, each steered by the trials before it."""
-    fixed, waves = BoostingParams(learning_rate=learning_rate), [n_random_trials, *[trials_per_wave] * n_waves]
-    run = RunFolder(spark, output, "tune-adaptive", inputs=inputs, waves=waves, validation=validation, fixed=fixed, seed=seed)
-    training = inputs.stored_weighted(spark)
-    mean, mean_square = training.agg(*(metrics.weighted_mean(F.pow("target", k), "weight") for k in (1, 2))).first()
-    space = tuning.full_space(len(BOOK_FEATURES), 0.0 if mean is None else max(mean_square - mean**2, 0.0))
-    wave_no = f"if(trial_no < {n_random_trials}, 0, int((trial_no - {n_random_trials}) div {trials_per_wave}) + 1)"
-    return _search(run, training, space, fixed, waves, validation, seed).withColumn("wave_no", F.expr(wave_no))
-
-
-def train_folds(
-    spark: SparkSession,
-    inputs: TrainingInputs,
-    output: str,
-    params_file: str | None = None,
-    runs: str | None = None,
-    n_folds: int = 5,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Train one model per fold with tuned parameters; save the models and their out-of-fold predictions.
-
-    The parameters come from ``params_file``, as the tuning jobs write it, or from the latest intact
-    tuning run in the table ``runs``.
-    """
-    tuned = _tuned_params(spark, params_file, runs)
-    if tuned is None:
-        logger.warning("%s has no tuning run with intact parameters", runs)
-        return small_table(spark, [], _KFOLD_SCHEMA)
-    run_id, params = tuned
-    run = RunFolder(spark, output, "kfold", inputs=inputs, params=params, params_run_id=run_id, n_folds=n_folds, seed=seed)
+    """Boost depth-1 trees on all labelled data, and list each one with the training errors after it."""
+    params = BoostingParams(max_depth=1, n_estimators=n_estimators, patience=patience)
+    run = RunFolder(spark, output, "fit-stumps", inputs=inputs, params=params)
     training = inputs.stored_weighted(spark)
-    if not has_enough_buckets(training):
-        return small_table(spark, [], _KFOLD_SCHEMA)
-
-    folds = kfold_split(training, n_folds, seed)
-    [fits] = GridBooster(folds_as_splits(folds, n_folds), BOOK_FEATURES, n_folds, seed).fit([params])
-    for fold, fit in enumerate(fits):
-        store.save_model(spark, fit.model, run / f"models/fold_{fold:03d}.json")
-    scores = [fit.best_rmspe for fit in fits]
-    run.write_json("metrics.json", tuning.score_summary(scores))
-    out_of_fold = folds.select(
-        *BUCKET,
-        F.lit(run_id).cast("bigint").alias("params_run_id"),
-        "fold",
-        "target",
-        "weight",
-        scoring.predict_with_chosen([fit.model for fit in fits], "fold").alias("prediction"),
-        F.get(F.lit(scores), "fold").alias("fold_rmspe"),
-    )
-    return write_table(out_of_fold, run / "predictions")
+    if training.isEmpty():
+        return small_table(spark, [], _STUMPS_SCHEMA)
+    fit = fit_on_grid(training, F.lit(False), BOOK_FEATURES, params, DEFAULT_SEED, keep="all")
+    save_model(spark, fit.model, run / "model.json")
+    return small_table(spark, _stump_rows(fit), _STUMPS_SCHEMA)
 
 
 def _train_on_holdout(
     run: RunFolder, training: DataFrame, features: Sequence[str], params: BoostingParams, holdout: Holdout, seed: int
 ) -> DataFrame:
+    """Also writes ``curve.json``, ``metrics.json`` and every bucket's ``predictions``."""
     if not has_enough_buckets(training):
         return small_table(run.spark, [], _HOLDOUT_SCHEMA)
     split = nested_holdout_split(training, holdout.test_share, holdout.validation_share, seed)
-    seen = split.where("NOT is_test")
-    if grid_fits(len(features)):
-        inner_split = seen.withColumns({"split_no": F.lit(0), "is_test": F.col("is_validation")})
-        [[fit]] = GridBooster(inner_split, features, 1, seed).fit([params])
-    else:
-        fit = fit_wide(seen.where("NOT is_validation"), seen.where("is_validation"), features, params, seed)
-    store.save_model(run.spark, fit.model, run / "model.json")
+    fit_trees = fit_on_grid if grid_fits(len(features)) else fit_wide
+    fit = fit_trees(split.where("NOT is_test"), F.col("is_validation"), features, params, seed)
+    save_model(run.spark, fit.model, run / "model.json")
     curve = {"train_rmse": fit.train_rmse, "validation_rmse": fit.test_rmse, "validation_rmspe": fit.test_rmspe}
     run.write_json("curve.json", {"best_round": fit.best_round, **curve})
 
-    scored = split.select(*BUCKET, "target", "weight", "is_test", scoring.predict(fit.model).alias("prediction"))
+    scored = split.select(*BUCKET, "target", "weight", "is_test", predict(fit.model).alias("prediction"))
     predictions = write_table(scored, run / "predictions")
-    measures = metrics.measures(_HOLDOUT_MEASURES, "target", "prediction", "weight")
+    measures = metrics.measures(["mae", "mse", "r2", "rmspe"], "target", "prediction", "weight")
     errors = predictions.where("is_test").agg(*measures).first().asDict()
     run.write_json("metrics.json", errors)
     logger.info("Kept %d trees; test errors: %s", fit.best_round, errors)
@@ -209,44 +114,12 @@ def _train_on_holdout(
     return predictions.withColumns({"rounds": F.lit(fit.best_round), **repeated})
 
 
-def _search(
-    run: RunFolder,
-    training: DataFrame,
-    space: tuning.Space,
-    fixed: BoostingParams,
-    waves: Sequence[int],
-    validation: CrossValidation,
-    seed: int,
-) -> DataFrame:
-    """Run a search, write ``params.json``, ``metrics.json`` and ``trials.json``, and return one row per trial."""
-    columns = {
-        "trial_no": "int",
-        **{name: _SQL_TYPES[type(getattr(BoostingParams, name))] for name in space},
-        "scores": "array<double>",
-        **dict.fromkeys(["mean_rmspe", "median_rmspe", "std_rmspe"], "double"),
-        "is_best": "boolean",
-    }
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    if not has_enough_buckets(training):
-        return small_table(run.spark, [], schema)
-
-    trials = tuning.search(validation.booster(training, seed), space, fixed, waves, seed)
-    winner = tuning.best_trial_no(trials)
+def _stump_rows(fit: BoostedFit) -> list[tuple]:
+    """Each stump's split and its two corrections, which leave out the starting constant."""
     rows = []
-    for number, trial in enumerate(trials):
-        summary = tuning.score_summary(trial.scores)
-        values = (getattr(trial.params, name) for name in space)
-        rows.append((number, *values, trial.scores, summary["mean"], summary["median"], summary["std"], number == winner))
-    run.write_json("trials.json", [dict(zip(columns, row)) for row in rows])
-    run.write_json("metrics.json", tuning.score_summary(trials[winner].scores))
-    run.write_json("params.json", {**dataclasses.asdict(trials[winner].params), "objective": "rmse", "random_state": seed})
-    logger.info("Trial %d won with a median RMSPE of %.6f", winner, trials[winner].loss)
-    return small_table(run.spark, rows, schema)
-
-
-def _tuned_params(spark: SparkSession, params_file: str | None, runs: str | None) -> tuple[int | None, BoostingParams] | None:
-    if (params_file is None) == (runs is None):
-        raise ValueError("give either a parameter file or a table of runs")
-    if params_file:
-        return None, store.parse_tuned_params(files.read_text(spark, params_file))
-    return store.latest_tuned_params(read_table(spark, runs, schemas.MODEL_RUNS))
+    for (round_no, stump), rmse, rmspe in zip(fit.model.trees.items(), fit.test_rmse, fit.test_rmspe, strict=True):
+        if stump[1].feature:
+            start = fit.start if round_no == 1 else 0.0
+            left, right = stump[2].leaf_value - start, stump[3].leaf_value - start
+            rows.append((round_no, stump[1].feature, stump[1].threshold, left, right, rmse, rmspe))
+    return rows

@@ -94,7 +94,7 @@ def train_linear_by_epochs(
         return small_table(spark, [], schema)
 
     history = linear.train_by_epochs(*sides, BOOK_FEATURES, **descent)
-    course = {"train_mse": history.train_mse, "validation_mse": history.validation_mse, "best_epoch": history.best_epoch}
+    course = {name: getattr(history, name) for name in ("train_mse", "validation_mse", "best_epoch")}
     save_model(spark, history.model, run / "model.json")
     run.write_json("metrics.json", course)
     row = (*(side.n_rows for side in sides), *course.values(), *history.model.coefficients().values())

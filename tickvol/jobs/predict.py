@@ -8,14 +8,16 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvol.jobs import boosted, prepare
-from tickvol.jobs.runs import RunFolder, TrainingInputs
+from tickvol.functions.prices import row_id
+from tickvol.jobs.folds import train_folds
+from tickvol.jobs.prepare import build_weighted_training_set
+from tickvol.jobs.runs import RunFolder, TrainingInputs, has_enough_buckets
+from tickvol.jobs.search import CrossValidation, tune
 from tickvol.models import store
 from tickvol.models.scoring import Model, ensemble_predictions
 from tickvol.operators.features import BOOK_FEATURES, book_features
 from tickvol.operators.splits import DEFAULT_SEED
 from tickvol.operators.training import wide_features
-from tickvol.functions.prices import row_id
 from tickvol.sources import files, schemas
 from tickvol.sources.readers import read_book, read_table, read_trades
 from tickvol.sources.writers import write_predictions_csv, write_table
@@ -47,8 +49,8 @@ class ModelSource:
             return store.load_models(spark, self.model)
         if not (self.runs and self.nodes):
             raise ValueError("give either a model path, or the tables of runs and nodes")
-        runs, nodes = read_table(spark, self.runs, schemas.MODEL_RUNS), read_table(spark, self.nodes, schemas.MODEL_NODES)
-        return store.latest_models(runs, nodes, self.kind)
+        runs = read_table(spark, self.runs, schemas.MODEL_RUNS)
+        return store.latest_models(runs, read_table(spark, self.nodes, schemas.MODEL_NODES), self.kind)
 
 
 def score(spark: SparkSession, book: str, models: ModelSource, output: str, trades: str | None = None) -> DataFrame:
@@ -81,22 +83,22 @@ def tune_train_and_score(
     unseen_book: str,
     output: str,
     n_trials: int = 10,
-    validation: boosted.CrossValidation = boosted.CrossValidation(),
+    splits: CrossValidation = CrossValidation(),
     n_folds: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune, train fold models with the winner and score an unseen book. Run it again to resume after a stop."""
-    settings = {"unseen_book": unseen_book, "n_trials": n_trials, "validation": validation, "n_folds": n_folds, "seed": seed}
-    run = RunFolder(spark, output, "tune-kfold-score", resume=True, inputs=inputs, **settings)
+    settings = {"n_trials": n_trials, "splits": splits, "n_folds": n_folds, "seed": seed}
+    run = RunFolder(spark, output, "tune-kfold-score", resume=True, inputs=inputs, unseen_book=unseen_book, **settings)
 
-    table = run.stage("training_set", lambda folder: prepare.build_weighted_training_set(spark, inputs, folder))
+    table = run.stage("training_set", lambda folder: build_weighted_training_set(spark, inputs, folder))
     shared = TrainingInputs(weighted_table=table)
-    if not boosted.has_enough_buckets(shared.weighted(spark)):
+    if not has_enough_buckets(shared.weighted(spark), n_folds):
         return small_table(spark, [], _SCORES_SCHEMA)
 
-    tuned = run.stage("tuning", lambda folder: boosted.tune(spark, shared, folder, n_trials, validation, seed=seed))
+    tuned = run.stage("tuning", lambda folder: tune(spark, shared, folder, n_trials, splits, seed=seed))
     winner = files.join(tuned, "params.json")
-    folds = run.stage("kfold", lambda folder: boosted.train_folds(spark, shared, folder, winner, None, n_folds, seed))
-    models = ModelSource(files.join(folds, "models"))
+    trained = run.stage("kfold", lambda folder: train_folds(spark, shared, folder, winner, n_folds=n_folds, seed=seed))
+    models = ModelSource(files.join(trained, "models"))
     scored = run.stage("scoring", lambda folder: score(spark, unseen_book, models, folder))
     return spark.read.schema(_SCORES_SCHEMA).parquet(files.join(scored, "scores"))

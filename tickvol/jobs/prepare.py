@@ -21,11 +21,11 @@ from tickvol.workspace import materialize, small_table
 def load_book(spark: SparkSession, book: str, table: str) -> DataFrame:
     """Store a book as one folder per stock, in place of an earlier load, and report each folder."""
     rows = read_book(spark, book)
-    # Ranges give a small stock one file and a large stock many. The last key parts even identical rows.
-    layout = ["stock_id", "time_id", "tick_id", "_origin"]
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(task_count(spark, rows.count()), *layout)
+    # Ranges give a small stock one file and a large stock many. The origin parts even identical rows.
+    layout, n_tasks = ["stock_id", "time_id", "tick_id"], task_count(spark, rows.count())
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(n_tasks, *layout, "_origin")
     stored = StoredTable(spark, table)
-    stored.replace(ranged.drop("_origin").sortWithinPartitions(*layout[:-1]), partition_by=["stock_id"])
+    stored.replace(ranged.drop("_origin").sortWithinPartitions(*layout), partition_by=["stock_id"])
 
     folder = F.expr("element_at(split(_metadata.file_path, '/'), -2) AS folder")
     extremes = [F.expr(f"{end}({name}) AS {end}_{name}") for name in ("time_id", "tick_id") for end in ("min", "max")]

@@ -56,15 +56,31 @@ def refresh_features(spark: SparkSession, book: str, store: str) -> DataFrame:
 
 def _buckets_to_read(new_ticks: DataFrame, features: DataFrame) -> DataFrame:
     """The buckets that new ticks can affect, and the bucket before each, which supplies an opening price."""
-    touched = new_ticks.select(*BUCKET).withColumn("is_touched", F.lit(True))
-    stored = features.select(*BUCKET).withColumn("is_touched", F.lit(False))
-    buckets = touched.unionByName(stored).groupBy(*BUCKET).agg(F.expr("max(is_touched) AS is_touched"))
-    chained = with_previous(materialize(buckets, "buckets"), ["stock_id"], ["time_id"], ["time_id", "is_touched"])
+    buckets = materialize(_buckets_around(new_ticks, features), "buckets")
     needed = (
-        chained.where("is_touched OR prev_is_touched")
+        with_previous(buckets, ["stock_id"], ["time_id"], ["time_id", "is_touched"])
+        .where("is_touched OR prev_is_touched")
         .selectExpr("stock_id", "stack(2, time_id, true, prev_time_id, false) AS (time_id, is_affected)")
         .dropna()
         .groupBy(*BUCKET)
         .agg(F.expr("max(is_affected) AS is_affected"))
     )
     return materialize(needed, "needed-buckets")
+
+
+def _buckets_around(new_ticks: DataFrame, features: DataFrame) -> DataFrame:
+    """The buckets in the time span of the new ticks, and each stock's nearest one on either side of it.
+
+    The rest of the history collapses into those two before the shuffle.
+    """
+    first, last = new_ticks.agg(F.min("time_id"), F.max("time_id")).first()
+    touched = new_ticks.select(*BUCKET).withColumn("is_touched", F.lit(True))
+    stored = features.select(*BUCKET).withColumn("is_touched", F.lit(False))
+    time_id = F.col("time_id")
+    return (
+        touched.unionByName(stored)
+        .withColumns({"is_before": time_id < first, "inside": F.when(time_id.between(first, last), time_id)})
+        .groupBy("stock_id", "is_before", "inside")
+        .agg(F.expr("if(is_before, max(time_id), min(time_id)) AS time_id"), F.expr("max(is_touched) AS is_touched"))
+        .select(*BUCKET, "is_touched")
+    )

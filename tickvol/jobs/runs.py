@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvol import __version__
 from tickvol.operators import training
-from tickvol.operators.features import book_features
+from tickvol.operators.features import BOOK_FEATURES, book_features
 from tickvol.sources import files, schemas
 from tickvol.sources.readers import read_book, read_table, read_targets, read_trade_keys, read_trades
 from tickvol.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+# Fewer buckets than this cannot be split into sides that mean anything.
+MIN_BUCKETS = 10
+
 
 @dataclass(frozen=True)
 class TrainingInputs:
@@ -30,7 +33,7 @@ class TrainingInputs:
         book: the order book, as one Parquet table or one folder per stock.
         trades: the executed trades, likewise.
         targets: the labels, as Parquet or as CSV with a header.
-        weighted_table: a weighted training set that was written earlier, to use in place of the three.
+        weighted_table: a weighted or wide training set that was written earlier, to use in place of the three.
     """
 
     book: str | None = None
@@ -47,7 +50,7 @@ class TrainingInputs:
     def weighted(self, spark: SparkSession) -> DataFrame:
         """The weighted training set."""
         if self.weighted_table:
-            return read_table(spark, self.weighted_table, schemas.WEIGHTED_TRAINING_SET)
+            return read_table(spark, self.weighted_table, schemas.weighted_training_set(BOOK_FEATURES))
         return training.weighted_training_set(*self.read(spark))
 
     def stored_weighted(self, spark: SparkSession) -> DataFrame:
@@ -62,16 +65,30 @@ class TrainingInputs:
 
     def wide(self, spark: SparkSession) -> DataFrame:
         """The weighted training set with all ten features."""
+        if self.weighted_table:
+            return read_table(spark, self.weighted_table, schemas.weighted_training_set(training.WIDE_FEATURES))
         book, trades, targets = self._raw_paths()
         traded, labels = read_trades(spark, trades), read_targets(spark, targets)
         return training.weighted_training_set(training.wide_features(read_book(spark, book), traded), traded, labels)
 
+    def stored_wide(self, spark: SparkSession) -> DataFrame:
+        rows = self.wide(spark)
+        return rows if self.weighted_table else materialize(rows, "wide-training-set")
+
     def _raw_paths(self) -> tuple[str, str, str]:
         if not (self.book and self.trades and self.targets):
             raise ValueError("this job needs the paths of the book, the trades and the targets")
         return self.book, self.trades, self.targets
 
 
+def has_enough_buckets(training_set: DataFrame, n_folds: int = 0) -> bool:
+    """Whether a training set can be split; logs a warning if not."""
+    n_buckets, needed = training_set.count(), max(MIN_BUCKETS, n_folds)
+    if n_buckets < needed:
+        logger.warning("Only %d labelled buckets; at least %d are needed to train", n_buckets, needed)
+    return n_buckets >= needed
+
+
 class RunFolder:
     """The output folder of one run. Opening it records the run's settings in ``settings.json``.
 

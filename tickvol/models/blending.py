@@ -30,7 +30,8 @@ def blend_weights(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
         raise ValueError(f"cannot blend {n_runs} runs; the limit is {MAX_BLENDED_RUNS}")
     counted = run_errors(forecasts, targets).withColumn("n_runs", F.count("*").over(Window.partitionBy(*BUCKET)))
     complete = materialize(counted.where(F.col("n_runs") == n_runs), "run-errors")
-    products = pair_statistics(complete, "run_id", BUCKET, "error").select("id_a", "id_b", "n", "mean_product").toArrow()
+    pairs = pair_statistics(complete, "run_id", BUCKET, "error")
+    products = pairs.select("id_a", "id_b", "n", "mean_product").toArrow()
     if not products.num_rows:
         return small_table(spark, [], _SCHEMA)
 
@@ -40,8 +41,8 @@ def blend_weights(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
     gram[a, b] = gram[b, a] = products["mean_product"]
     weights = minimize_on_simplex(gram)
     n_buckets, blended = products["n"][0].as_py(), np.sqrt(max(weights @ gram @ weights, 0))
-    own = np.sqrt(gram.diagonal())
-    return small_table(spark, [(run, n_buckets, *figures, blended) for run, *figures in zip(run_ids, own, weights)], _SCHEMA)
+    runs = zip(run_ids, np.sqrt(gram.diagonal()), weights, strict=True)
+    return small_table(spark, [(run_id, n_buckets, own, weight, blended) for run_id, own, weight in runs], _SCHEMA)
 
 
 def minimize_on_simplex(gram: np.ndarray) -> np.ndarray:

@@ -14,18 +14,21 @@ from typing import Literal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tickvol.functions.numeric import stable_sum
-from tickvol.models import cells, params, trees
+from tickvol.models import cells
 from tickvol.models.params import BoostedFit, BoostingParams
 from tickvol.models.trees import TreeModel
 from tickvol.operators.distributions import quantile_edges
 from tickvol.operators.slicing import array_literal, with_count_below
 from tickvol.workspace import materialize, ship_with_tasks
 
+# Which trees a fit returns: those through its best round, all of them, or none where only scores matter.
+Keep = Literal["best", "all", "none"]
+
 N_BINS = 255
 
 # The largest grid that a task may be handed. It is known from the settings before any data is read.
@@ -54,40 +57,47 @@ class GridBooster:
         edges = quantile_edges(splits.where("split_no = 0"), features, n_bins)
         self.grid = materialize(_aggregate(_snap_to_edges(splits, edges), self.features), "grid")
 
-    def fit(
-        self, trials: Sequence[BoostingParams], keep: Literal["best", "all", "none"] = "best"
-    ) -> list[list[BoostedFit]]:
-        """Fit every trial on every split; ``result[trial][split]``. ``keep`` says which trees come back."""
-        features, seed = self.features, self.seed
-        parallelism = self.grid.sparkSession.sparkContext.defaultParallelism
-        n_lanes = min(len(trials), math.ceil(2 * parallelism / self.n_splits))
+    def fit(self, trials: Sequence[BoostingParams], keep: Keep = "best") -> list[list[BoostedFit]]:
+        """Fit every trial on every split, as ``result[trial_no][split_no]``."""
+        features, seed, n_splits = self.features, self.seed, self.n_splits
+        # A split's grid is sent to just enough tasks to keep the cores busy. They share out the trials.
+        n_lanes = min(len(trials), math.ceil(2 * self.grid.sparkSession.sparkContext.defaultParallelism / n_splits))
 
-        def fit_lane(key, grid):
-            split_no, lane = map(int, key)
+        def fit_lane(key: tuple, grid: pd.DataFrame) -> pd.DataFrame:
+            lane, split_no = divmod(int(key[0]), n_splits)
             is_test = grid["is_test"].to_numpy()
             train = cells.Cells(grid[~is_test], features)
             test = cells.Cells(grid[is_test], features) if is_test.any() else train
             rows = []
             for trial_no in range(lane, len(trials), n_lanes):
-                fit = cells.boost(train, test, trials[trial_no], np.random.default_rng([seed, split_no]), keep == "all")
+                rng = np.random.default_rng([seed, split_no])
+                fit = cells.boost(train, test, trials[trial_no], rng, keep_all=keep == "all")
                 nodes = [] if keep == "none" else fit.model.nodes()
                 curves = (fit.train_rmse, fit.test_rmse, fit.test_rmspe)
                 rows.append((trial_no, split_no, fit.n_train, fit.n_test, fit.start, *curves, nodes))
             return pd.DataFrame(rows)
 
-        ship_with_tasks(cells.__name__, params.__name__, trees.__name__)
+        ship_with_tasks(cells.__name__, BoostingParams.__module__, TreeModel.__module__)
         results = (
             self.grid.withColumn("lane", F.expr(f"explode(sequence(0, {n_lanes - 1}))"))
-            .withColumn("task_no", F.expr(f"lane * {self.n_splits} + split_no"))
-            .repartitionById(n_lanes * self.n_splits, "task_no")
-            .groupBy("task_no", "split_no", "lane")
-            .applyInPandas(lambda key, grid: fit_lane(key[1:], grid), _FIT_SCHEMA)
+            .withColumn("task_no", F.expr(f"lane * {n_splits} + split_no"))
+            .repartitionById(n_lanes * n_splits, "task_no")
+            .groupBy("task_no")
+            .applyInPandas(fit_lane, _FIT_SCHEMA)
         )
         fits = {
             (trial_no, split_no): BoostedFit(*figures, TreeModel.from_nodes(features, nodes))
             for trial_no, split_no, *figures, nodes in results.collect()
         }
-        return [[fits[trial_no, split_no] for split_no in range(self.n_splits)] for trial_no in range(len(trials))]
+        return [[fits[trial_no, split_no] for split_no in range(n_splits)] for trial_no in range(len(trials))]
+
+
+def fit_on_grid(
+    rows: DataFrame, is_test: Column, features: Sequence[str], params: BoostingParams, seed: int, keep: Keep = "best"
+) -> BoostedFit:
+    """One fit on the rows that are not ``is_test``, until the RMSPE of those that are stalls."""
+    split = rows.withColumns({"split_no": F.lit(0), "is_test": is_test})
+    return GridBooster(split, features, 1, seed).fit([params], keep)[0][0]
 
 
 def _snap_to_edges(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:

@@ -99,7 +99,8 @@ def solve(summed: DataFrame, features: Sequence[str], min_independence: float =
     names = ["intercept", *(f"w_{name}" for name in features)]
     for k in reversed(range(target)):
         explained = "".join(f" - m_{k}_{j} * {names[j]}" for j in range(k + 1, target))
-        reduced = reduced.withColumn(names[k], F.expr(f"if({is_unique}, (m_{k}_{target}{explained}) / m_{k}_{k}, NULL)"))
+        coefficient = f"if({is_unique}, (m_{k}_{target}{explained}) / m_{k}_{k}, NULL)"
+        reduced = reduced.withColumn(names[k], F.expr(coefficient))
     return reduced.select(*summed.drop(*moment_names(features)).columns, *coefficient_names(features))
 
 

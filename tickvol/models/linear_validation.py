@@ -23,7 +23,8 @@ def cross_validate(splits: DataFrame, features: Sequence[str]) -> DataFrame:
     Both are null where a fit is not unique. All splits share one pass for the fits and one for the scores.
     """
     fits = _per_split(fit_by_group(splits.where("NOT is_test"), ["split_no"], features))
-    predicted = splits.join(fits, "split_no", "left").select(*splits.columns, fitted_value(features).alias("prediction"))
+    prediction = fitted_value(features).alias("prediction")
+    predicted = splits.join(fits, "split_no", "left").select(*splits.columns, prediction)
     score = metrics.rmspe("target", "prediction", "weight").alias("split_rmspe")
     return predicted.join(_per_split(predicted.where("is_test").groupBy("split_no").agg(score)), "split_no", "left")
 

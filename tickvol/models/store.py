@@ -16,6 +16,9 @@ from tickvol.models.trees import TreeModel
 from tickvol.operators.features import BOOK_FEATURES
 from tickvol.sources import files
 
+# A model's run_id and fold.
+ModelKey = tuple[int, int]
+
 # Models travel with the tasks that apply them. No more nodes than this are loaded at a time.
 MAX_LOADED_NODES = 5_000_000
 
@@ -38,7 +41,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
     if saved.get("kind") == "linear":
         return LinearModel(tuple(saved["features"]), tuple(saved["weights"]), saved["intercept"])
     if saved.get("kind") == "trees":
-        nodes = ([*node[:3], *(None if value is None else float(value) for value in node[3:])] for node in saved["nodes"])
+        nodes = ((*place, _number(threshold), _number(value)) for *place, threshold, value in saved["nodes"])
         return TreeModel.from_nodes(saved["features"], nodes)
     raise ValueError(f"{path} is not a saved model")
 
@@ -64,8 +67,8 @@ def latest_models(runs: DataFrame, nodes: DataFrame, kind: str) -> list[TreeMode
     return [] if latest is None else list(_load(nodes.where(F.col("run_id") == latest.run_id)).values())
 
 
-def models_in_batches(nodes: DataFrame, max_nodes: int = MAX_LOADED_NODES) -> Iterator[dict[tuple[int, int], TreeModel]]:
-    """All models of a node table by ``(run_id, fold)``, in batches of at most ``max_nodes`` nodes."""
+def models_in_batches(nodes: DataFrame, max_nodes: int = MAX_LOADED_NODES) -> Iterator[dict[ModelKey, TreeModel]]:
+    """All models of a node table, in batches of at most ``max_nodes`` nodes."""
     sizes = nodes.groupBy("run_id", "fold").count().orderBy("run_id", "fold").toLocalIterator()
     batch, n_nodes = [], 0
     for run_id, fold, size in sizes:
@@ -98,16 +101,21 @@ def latest_tuned_params(runs: DataFrame) -> tuple[int, BoostingParams] | None:
     return None
 
 
+def _number(saved: float | str | None) -> float | None:
+    """JSON files hold infinite numbers and NaN as strings."""
+    return None if saved is None else float(saved)
+
+
 def _reject_constant(name: str):
     raise ValueError(f"{name} is not valid JSON")
 
 
-def _between(nodes: DataFrame, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
+def _between(nodes: DataFrame, first: ModelKey, last: ModelKey) -> DataFrame:
     after_first = f"run_id > {first[0]}L OR (run_id = {first[0]}L AND fold >= {first[1]})"
     return nodes.where(after_first).where(f"run_id < {last[0]}L OR (run_id = {last[0]}L AND fold <= {last[1]})")
 
 
-def _load(nodes: DataFrame) -> dict[tuple[int, int], TreeModel]:
+def _load(nodes: DataFrame) -> dict[ModelKey, TreeModel]:
     table = nodes.select("run_id", "fold", *_NODE_FIELDS).limit(MAX_LOADED_NODES + 1).toArrow()
     if table.num_rows > MAX_LOADED_NODES:
         raise ValueError(f"the models have more than {MAX_LOADED_NODES} nodes")

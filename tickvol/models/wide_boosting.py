@@ -20,7 +20,7 @@ from tickvol.models.params import DEEPEST_TREE, BoostedFit, BoostingParams
 from tickvol.models.scoring import error_curve, predict
 from tickvol.models.trees import Node, Tree, TreeModel, rescale
 from tickvol.sources import files
-from tickvol.workspace import materialize, scratch_path, shared_folder
+from tickvol.workspace import scratch_path, shared_folder
 
 # MLlib rejects missing values. This stand-in is below every threshold, so they go left, as in scoring.
 _MISSING = -1e300
@@ -41,17 +41,18 @@ _SUPPORTED = {
 
 
 def fit_wide(
-    train: DataFrame, test: DataFrame, features: Sequence[str], params: BoostingParams, seed: int
+    rows: DataFrame, is_test: Column, features: Sequence[str], params: BoostingParams, seed: int
 ) -> BoostedFit:
-    """Boost on ``train`` until the RMSPE on ``test`` stalls, and keep the trees through the best round.
+    """Boost on the rows that are not ``is_test`` until the RMSPE of those that are stalls; keep the best round.
 
-    Both are stored tables with the ``features``, ``target`` and ``weight``. MLlib grows trees level by
+    ``rows`` is a stored table with the ``features``, ``target`` and ``weight``. MLlib grows trees level by
     level, so ``num_leaves`` acts as a limit on depth, and features are sampled per node.
     """
     changed = {name for name, value in dataclasses.asdict(params).items() if value != getattr(BoostingParams, name)}
     if changed - _SUPPORTED:
         raise ValueError(f"boosting on many features does not support {', '.join(sorted(changed - _SUPPORTED))}")
-    spark, features = train.sparkSession, tuple(features)
+    spark, features = rows.sparkSession, tuple(features)
+    train, test = rows.where(~is_test), rows.where(is_test)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     n_rows, total_weight, start = train.agg(F.count("*"), F.sum("weight"), weighted_mean("target", "weight")).first()

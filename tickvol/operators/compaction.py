@@ -7,13 +7,15 @@ narrowing are then plain projections. Columns of other types, such as strings, a
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.functions.numeric import is_finite
+from tickvol.workspace import small_table
 
 # Bytes per value. The integer types are listed from narrow to wide.
 INTEGER_WIDTHS = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
@@ -98,11 +100,29 @@ def narrow(table: DataFrame, profiles: list[ColumnProfile] | None = None) -> Dat
     return table.withColumns({profile.name: _converted(profile, choose_narrowing(profile)) for profile in profiles})
 
 
-def footprint(profiles: list[ColumnProfile]) -> tuple[float, float]:
-    """The logical megabytes of the profiled columns, before and after narrowing."""
-    before = sum(profile.n_rows * TYPE_WIDTHS[profile.type_name] for profile in profiles)
-    after = sum(profile.n_rows * TYPE_WIDTHS[choose_narrowing(profile).type_name] for profile in profiles)
-    return before / BYTES_PER_MB, after / BYTES_PER_MB
+def numeric_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The range, the gaps and the wholeness of every numeric column of the named tables."""
+    schema = """table_name string, column_name string, n_rows bigint, n_missing bigint, n_infinite bigint,
+        has_non_finite boolean, min_value double, max_value double, is_integral boolean"""
+    rows = []
+    for table_name, table in tables.items():
+        for column in profile_columns(table):
+            counts = (column.n_rows, column.n_missing, column.n_infinite, column.n_missing + column.n_infinite > 0)
+            rows.append((table_name, column.name, *counts, column.minimum, column.maximum, column.is_integral))
+    return small_table(spark, rows, schema)
+
+
+def footprint_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The logical megabytes of each named table's numeric columns, before and after narrowing."""
+    schema = "table_name string, n_rows bigint, mb_before double, mb_after double, percent_of_initial double"
+    rows = []
+    for table_name, table in tables.items():
+        profiles = profile_columns(table)
+        n_rows = profiles[0].n_rows if profiles else table.count()
+        before = n_rows * sum(TYPE_WIDTHS[column.type_name] for column in profiles) / BYTES_PER_MB
+        after = n_rows * sum(TYPE_WIDTHS[choose_narrowing(column).type_name] for column in profiles) / BYTES_PER_MB
+        rows.append((table_name, n_rows, before, after, 100 * after / before if before else None))
+    return small_table(spark, rows, schema)
 
 
 def distinct_value_profile(table: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -91,7 +92,9 @@ def stock_clusters(
         .selectExpr("stock_id", f"transform(centres, centre -> sqrt({squared})) AS distances")
         .selectExpr("stock_id", "array_min(distances) AS distance", "array_position(distances, distance) AS centre_no")
     )
-    clusters = assigned.groupBy("centre_no").agg(F.expr("min(stock_id) AS cluster_id"), F.expr("count(*) AS cluster_size"))
+    clusters = assigned.groupBy("centre_no").agg(
+        F.expr("min(stock_id) AS cluster_id"), F.expr("count(*) AS cluster_size")
+    )
     return assigned.join(clusters, "centre_no").select("stock_id", "cluster_id", "cluster_size", "distance")
 
 
@@ -112,7 +115,7 @@ def market_factor(features: DataFrame) -> DataFrame:
     if stocks.empty:
         return small_table(spark, [], schema)
 
-    standardized = _with_positions(features, stocks).selectExpr("time_id", "position", "(vol - mean) / deviation AS value")
+    standardized = _with_positions(features, stocks).withColumn("value", F.expr("(vol - mean) / deviation"))
     vectors = _stock_vectors(standardized, "time_id", np.zeros(len(stocks)))
     rows = materialize(vectors, "standardized").select(array_to_vector("vector").alias("vector"))
     leading = RowMatrix(MLUtils.convertVectorColumnsFromML(rows), numCols=len(stocks)).computeSVD(1)
@@ -155,7 +158,8 @@ def _collect_stocks(per_stock: DataFrame) -> pd.DataFrame:
 
 def _with_positions(rows: DataFrame, stocks: pd.DataFrame, how: str = "inner") -> DataFrame:
     schema = ", ".join(f"{name} {'double' if kind == float else 'bigint'}" for name, kind in stocks.dtypes.items())
-    return rows.join(F.broadcast(small_table(rows.sparkSession, stocks.itertuples(index=False), schema)), "stock_id", how)
+    listed = small_table(rows.sparkSession, stocks.itertuples(index=False), schema)
+    return rows.join(F.broadcast(listed), "stock_id", how)
 
 
 def _stock_vectors(entries: DataFrame, key: str, default: np.ndarray) -> DataFrame:
@@ -182,18 +186,24 @@ def _correlation_profiles(correlations: DataFrame) -> tuple[DataFrame, int]:
     )
     ids = both_ways.select("stock_id").distinct()
     stocks = _collect_stocks(ids)
-    entries = _with_positions(both_ways.unionByName(ids.selectExpr("stock_id AS owner", "stock_id", "1D AS value")), stocks)
+    diagonal = ids.selectExpr("stock_id AS owner", "stock_id", "1D AS value")
+    entries = _with_positions(both_ways.unionByName(diagonal), stocks)
     profiles = _stock_vectors(entries, "owner", np.zeros(len(stocks))).withColumnRenamed("owner", "stock_id")
     return materialize(profiles, "profiles"), len(stocks)
 
 
 def _kmeans_centres(profiles: DataFrame, n_stocks: int, n_clusters: int, seeds: range) -> list[list[float]]:
     # MLlib draws its starting centres partition by partition, so a repeatable run needs a fixed layout.
-    laid_out = profiles.repartition(1 + n_stocks**2 // _PROFILE_CELLS_PER_TASK, "stock_id").sortWithinPartitions("stock_id")
-    points = laid_out.select(array_to_vector("vector").alias("features")).persist()
+    laid_out = profiles.repartition(1 + n_stocks**2 // _PROFILE_CELLS_PER_TASK, "stock_id")
+    points = laid_out.sortWithinPartitions("stock_id").select(array_to_vector("vector").alias("features")).persist()
+
+    def fit_from(seed: int) -> KMeansModel:
+        return KMeans(k=n_clusters, seed=seed, tol=0, maxIter=1000).fit(points)
+
     try:
         with ThreadPoolExecutor(len(seeds)) as pool:
-            fits = list(pool.map(lambda seed: KMeans(k=n_clusters, seed=seed, tol=0, maxIter=1000).fit(points), seeds))
+            running = [pool.submit(inheritable_thread_target(points.sparkSession)(fit_from), seed) for seed in seeds]
+        fits = [fit.result() for fit in running]
         fits.sort(key=lambda fit: fit.summary.trainingCost)
         best = next((fit for fit in fits if np.count_nonzero(fit.summary.clusterSizes) == n_clusters), fits[0])
     finally:

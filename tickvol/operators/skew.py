@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tickvol.operators.slicing import Slicing
 from tickvol.workspace import small_table
 
+# Salts are hashed to tasks and can collide there; several per slice even that out.
+_SALTS_PER_SLICE = 16
 _SHORTEST_RUN = 1024
 
 
@@ -20,26 +22,24 @@ def salted_join(
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
 ) -> DataFrame:
-    """An equi-join in which the crowded keys of ``rows`` are spread over all tasks.
+    """An equi-join in which the crowded keys of ``rows`` are spread over many tasks.
 
     Only the partners of crowded keys are replicated; without such keys this is a plain join. ``rows``
     is sampled to find them, so it should be a stored table.
     """
-    slicing = Slicing.measure(rows, keys)
-    if not slicing.crowded:
-        return rows.join(other, list(keys), how)
+    rows, other, salt = _with_salt(rows, other, Slicing.measure(rows, keys), "_salt")
+    return rows.join(other, [*keys, *salt], how).drop("_salt")
 
-    # A key gets as many salts as it has sampled rows. There is at most one crowded key per slice.
-    crowds = F.broadcast(small_table(rows.sparkSession, slicing.crowded.items(), "_hash bigint, _n_salts int"))
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.join(crowds, F.expr(f"{slicing.key_hash} = _hash"), "left").fillna(1, "_n_salts")
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``salted_join`` of two stored tables that can both have crowded keys.
 
-    # The partition id tells identical rows apart, and unlike a random number it is the same on a retry.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_n_salts").alias("_salt")
-    salted = with_salt_count(rows).select(*rows.columns, salt)
-    replicated = with_salt_count(other).select(*other.columns, F.expr("explode(sequence(0, _n_salts - 1)) AS _salt"))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    A key that is crowded on both sides is joined in a grid of tasks, each with a piece of either side.
+    """
+    left_slicing, right_slicing = Slicing.measure(left, keys), Slicing.measure(right, keys)
+    left, right, left_salt = _with_salt(left, right, left_slicing, "_left_salt")
+    right, left, right_salt = _with_salt(right, left, right_slicing, "_right_salt")
+    return left.join(right, [*keys, *left_salt, *right_salt]).drop("_left_salt", "_right_salt")
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,3 +65,23 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
     copies = F.expr(f"explode(sequence(_start, least(_start + _length, {times}) - 1))")
     return spread(runs, runs.columns).withColumn("copy_no", copies).drop("_length", "_start")
+
+
+def _with_salt(
+    rows: DataFrame, partners: DataFrame, slicing: Slicing, name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Give each of ``rows`` one salt and their partners all of them. Also return the extra join key, if any."""
+    if not slicing.crowded:
+        return rows, partners, []
+    # There is at most one crowded key per slice, which bounds this table.
+    salt_counts = [(key, round(n_slices * _SALTS_PER_SLICE)) for key, n_slices in slicing.crowded.items()]
+    crowds = F.broadcast(small_table(rows.sparkSession, salt_counts, "_hash bigint, _n_salts int"))
+
+    def with_salt_count(side: DataFrame) -> DataFrame:
+        return side.join(crowds, F.expr(f"{slicing.key_hash} = _hash"), "left").fillna(1, "_n_salts")
+
+    # The partition id tells identical rows apart, and unlike a random number it is the same on a retry.
+    one_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_n_salts")
+    every_salt = F.expr("explode(sequence(0, _n_salts - 1))")
+    salted = with_salt_count(rows).select(*rows.columns, one_salt.alias(name))
+    return salted, with_salt_count(partners).select(*partners.columns, every_salt.alias(name)), [name]

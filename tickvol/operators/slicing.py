@@ -68,14 +68,14 @@ class Slicing:
         n_tasks: how many tasks a table of this size calls for.
         cuts: distinct keys of actual rows. Each is the last key of its slice.
         crowded: the keys that fill a slice all by themselves, which no cut can divide. It maps the hash
-            of each to its number of sampled rows.
+            of each to the number of slices that it would fill.
     """
 
     key_type: StructType
     n_rows: int
     n_tasks: int
     cuts: list[dict]
-    crowded: dict[int, int]
+    crowded: dict[int, float]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Slicing:
@@ -93,7 +93,8 @@ class Slicing:
         cuts = list({tuple(cut.values()): cut for cut in picked}.values())
         hashes, counts = np.unique(sample["_hash"].to_numpy(), return_counts=True)
         heavy = counts >= SAMPLES_PER_SLICE
-        return cls(keyed.schema, n_rows, n_tasks, cuts, dict(zip(hashes[heavy].tolist(), counts[heavy].tolist())))
+        crowded = dict(zip(hashes[heavy].tolist(), (counts[heavy] / SAMPLES_PER_SLICE).tolist()))
+        return cls(keyed.schema, n_rows, n_tasks, cuts, crowded)
 
     @property
     def n_slices(self) -> int:

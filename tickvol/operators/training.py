@@ -14,7 +14,7 @@ from tickvol.functions.numeric import is_finite, stable_mean
 from tickvol.operators.features import volatility_breakdown
 from tickvol.operators.labels import usable_targets
 from tickvol.operators.microstructure import liquidity_features, trade_features
-from tickvol.operators.skew import repeat_rows, salted_join
+from tickvol.operators.skew import many_to_many_join, repeat_rows, salted_join
 from tickvol.operators.ticks import IS_PLACED
 from tickvol.sources.schemas import BUCKET
 from tickvol.workspace import materialize
@@ -35,8 +35,8 @@ WIDE_FEATURES = (
 
 def labelled_trades(trades: DataFrame, targets: DataFrame) -> DataFrame:
     """Every trade with the ``target`` of its bucket, once for each label row that the bucket has."""
-    labelled = salted_join(trades.dropna(subset=BUCKET), targets.select(*BUCKET, "target"), BUCKET)
-    return labelled.select(*trades.columns, "target")
+    labels = targets.select(*BUCKET, "target").dropna(subset=BUCKET)
+    return many_to_many_join(trades.dropna(subset=BUCKET), labels, BUCKET).select(*trades.columns, "target")
 
 
 def book_buckets(book: DataFrame) -> DataFrame:

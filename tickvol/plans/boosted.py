@@ -3,43 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tickvol.jobs import boosted as jobs
-from tickvol.jobs import predict
-from tickvol.models.grid_boosting import GridBooster
-from tickvol.models.params import BoostingParams
-from tickvol.operators.features import BOOK_FEATURES
-from tickvol.operators.splits import DEFAULT_SEED
+
+from tickvol.jobs import boosted, folds, predict, search
 from tickvol.plans.dataset import Dataset
-from tickvol.workspace import scratch_path, small_table
+from tickvol.workspace import scratch_path
 
 
 def train_boosted_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every bucket's prediction from boosted stumps trained on 70% of them, with the test errors."""
-    return jobs.train_boosted(spark, Dataset(spark, folder).inputs, scratch_path(spark, "boosted"))
+    return boosted.train_boosted(spark, Dataset(spark, folder).inputs, scratch_path(spark, "boosted"))
 
 
 def train_wide_boosted(spark: SparkSession, folder: str) -> DataFrame:
     """The same with ten features and deeper trees."""
-    trained = jobs.train_wide_boosted(spark, Dataset(spark, folder).inputs, scratch_path(spark, "wide"))
+    trained = boosted.train_wide_boosted(spark, Dataset(spark, folder).inputs, scratch_path(spark, "wide"))
     return trained.drop("rounds", "mae", "mse")
 
 
 def tune_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ten random tree shapes and their cross-validated scores."""
-    return jobs.tune(spark, Dataset(spark, folder).inputs, scratch_path(spark, "tuning"))
+    return search.tune(spark, Dataset(spark, folder).inputs, scratch_path(spark, "tuning"))
 
 
 def adaptive_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Sixty trials over all boosting parameters, the last forty steered by the scores before them."""
-    return jobs.tune_adaptively(spark, Dataset(spark, folder).inputs, scratch_path(spark, "tuning"))
+    return search.tune_adaptively(spark, Dataset(spark, folder).inputs, scratch_path(spark, "tuning"))
 
 
 def kfold_job(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold predictions of five models with the latest tuned parameters."""
     data = Dataset(spark, folder)
-    return jobs.train_folds(spark, data.inputs, scratch_path(spark, "kfold"), runs=data.path("model_runs"))
+    return folds.train_folds(spark, data.inputs, scratch_path(spark, "kfold"), runs=data.path("model_runs"))
 
 
 def tune_kfold_score_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +44,7 @@ def tune_kfold_score_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosted_score_job(spark: SparkSession, folder: str) -> DataFrame:
     """The unseen book, scored by a single model after it was trained, saved and loaded again."""
-    return Dataset(spark, folder).train_and_score(jobs.train_boosted)
+    return Dataset(spark, folder).train_and_score(boosted.train_boosted)
 
 
 def score_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,32 +65,12 @@ def fold_ensemble_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_boosted_stumps(spark: SparkSession, folder: str) -> DataFrame:
     """Stumps boosted on all labelled data: each one's split and corrections, and the errors after it."""
-    training, rows = Dataset(spark, folder).training(), []
-    if not training.isEmpty():
-        everything = training.withColumns({"split_no": F.lit(0), "is_test": F.lit(False)})
-        [[fit]] = GridBooster(everything, BOOK_FEATURES, 1, DEFAULT_SEED).fit([jobs.SINGLE_FIT], keep="all")
-        for (round_no, stump), *errors in zip(fit.model.trees.items(), fit.test_rmse, fit.test_rmspe):
-            root, *leaves = (stump[number] for number in sorted(stump))
-            corrections = [leaf.leaf_value - (fit.start if round_no == 1 else 0) for leaf in leaves]
-            if leaves:
-                rows.append((round_no, root.feature, root.threshold, *corrections, *errors))
-    schema = "round_no int, feature string, threshold double, left_value double, right_value double, rmse double, rmspe double"
-    return small_table(spark, rows, schema)
+    return boosted.fit_stumps(spark, Dataset(spark, folder).inputs, scratch_path(spark, "stumps"))
 
 
 def boosted_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """The learning curves of depth-2 boosting on five random 80/20 splits."""
-    training, rows = Dataset(spark, folder).training(), []
-    if jobs.has_enough_buckets(training):
-        booster = jobs.CrossValidation().booster(training, DEFAULT_SEED)
-        [fits] = booster.fit([BoostingParams(max_depth=2)], keep="none")
-        rows = [
-            (split_no, fit.n_train, fit.n_test, fit.train_rmse, fit.test_rmse, fit.test_rmspe, fit.best_round, fit.best_rmspe)
-            for split_no, fit in enumerate(fits)
-        ]
-    schema = """split_no int, n_train bigint, n_test bigint, train_rmse array<double>, test_rmse array<double>,
-        test_rmspe array<double>, best_round int, best_rmspe double"""
-    return small_table(spark, rows, schema)
+    return search.cross_validate(spark, Dataset(spark, folder).inputs, scratch_path(spark, "validation"))
 
 
 def _score_unseen(spark: SparkSession, folder: str, kind: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickvol.jobs import prepare
 from tickvol.operators import compaction
 from tickvol.plans.dataset import Dataset
-from tickvol.workspace import scratch_path, small_table
+from tickvol.workspace import scratch_path
 
 
 def book_folder_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,20 +27,14 @@ def target_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The label table after all later deliveries are merged into it."""
-    data = Dataset(spark, folder)
-    return prepare.upsert_labels(spark, data.path("target_lines"), scratch_path(spark, "labels"), data.path("train_targets"))
+    data, table = Dataset(spark, folder), scratch_path(spark, "labels")
+    return prepare.upsert_labels(spark, data.path("target_lines"), table, data.path("train_targets"))
 
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The range, the gaps and the wholeness of every column of the training inputs."""
-    data, rows = Dataset(spark, folder), []
-    for table in ("book_train", "trade_train", "train_targets"):
-        for column in compaction.profile_columns(data.read(table)):
-            counts = (column.n_rows, column.n_missing, column.n_infinite, column.n_missing + column.n_infinite > 0)
-            rows.append((table, column.name, *counts, column.minimum, column.maximum, column.is_integral))
-    schema = """table_name string, column_name string, n_rows bigint, n_missing bigint, n_infinite bigint,
-        has_non_finite boolean, min_value double, max_value double, is_integral boolean"""
-    return small_table(spark, rows, schema)
+    data, names = Dataset(spark, folder), ("book_train", "trade_train", "train_targets")
+    return compaction.numeric_profile(spark, {name: data.read(name) for name in names})
 
 
 def distinct_value_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +54,5 @@ def downcast_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def footprint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each input table's logical size before and after narrowing."""
-    data, rows = Dataset(spark, folder), []
-    for table in ("book_train", "book_test", "trade_train", "train_targets"):
-        profiles = compaction.profile_columns(data.read(table))
-        before, after = compaction.footprint(profiles)
-        rows.append((table, profiles[0].n_rows, before, after, 100 * after / before if before else None))
-    schema = "table_name string, n_rows bigint, mb_before double, mb_after double, percent_of_initial double"
-    return small_table(spark, rows, schema)
+    data, names = Dataset(spark, folder), ("book_train", "book_test", "trade_train", "train_targets")
+    return compaction.footprint_report(spark, {name: data.read(name) for name in names})

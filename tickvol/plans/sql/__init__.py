@@ -10,7 +10,8 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    return sorted(file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+    file_names = (file.name for file in resources.files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in file_names if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:

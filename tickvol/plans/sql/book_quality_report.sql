@@ -1,5 +1,5 @@
 WITH placed AS (
-    SELECT *, CASE WHEN time_id IS NOT NULL AND seconds_in_bucket IS NOT NULL THEN [time_id, seconds_in_bucket] END AS moment
+    SELECT *, if(time_id IS NULL OR seconds_in_bucket IS NULL, NULL, [time_id, seconds_in_bucket]) AS moment
     FROM priced_rows WHERE book = 'train'
 ), arrived AS (
     SELECT *, max(moment) OVER (PARTITION BY stock_id ORDER BY tick_id) AS latest FROM placed

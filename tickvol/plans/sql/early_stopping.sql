@@ -11,7 +11,8 @@ WITH judged AS (
               OVER (PARTITION BY search_id, trial_no, split_no ORDER BY round_no) AS idle
     FROM judged
 ), stopped AS (
-    SELECT *, min(if(idle >= 20, round_no, NULL)) OVER (PARTITION BY search_id, trial_no, split_no) AS stop_at FROM waited
+    SELECT *, min(if(idle >= 20, round_no, NULL)) OVER (PARTITION BY search_id, trial_no, split_no) AS stop_at
+    FROM waited
 )
 SELECT search_id, trial_no, split_no, max(round_no) FILTER (improves) AS best_round,
        min(rmspe) FILTER (improves) AS best_rmspe, arg_max_null(rmse, round_no) FILTER (improves) AS rmse,

@@ -1,7 +1,9 @@
 WITH shares AS (
     SELECT *,
-           count(*) FILTER (book = 'train') OVER so_far / nullif(count(*) FILTER (book = 'train') OVER whole, 0) AS in_train,
-           count(*) FILTER (book = 'test') OVER so_far / nullif(count(*) FILTER (book = 'test') OVER whole, 0) AS in_test
+           count(*) FILTER (book = 'train') OVER so_far
+               / nullif(count(*) FILTER (book = 'train') OVER whole, 0) AS in_train,
+           count(*) FILTER (book = 'test') OVER so_far
+               / nullif(count(*) FILTER (book = 'test') OVER whole, 0) AS in_test
     FROM bucket_volatility UNPIVOT (value FOR feature IN (vol, vol2))
     WINDOW whole AS (PARTITION BY stock_id, feature), so_far AS (PARTITION BY stock_id, feature ORDER BY value)
 )

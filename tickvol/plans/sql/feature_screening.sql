@@ -4,8 +4,10 @@ WITH candidates AS (
     UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (target))))
 ), ranked AS (
     SELECT *,
-           rank() OVER (PARTITION BY feature ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS x,
-           rank() OVER (PARTITION BY feature ORDER BY target) + (count(*) OVER (PARTITION BY feature, target) - 1) / 2 AS y
+           rank() OVER (PARTITION BY feature ORDER BY value)
+               + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS x,
+           rank() OVER (PARTITION BY feature ORDER BY target)
+               + (count(*) OVER (PARTITION BY feature, target) - 1) / 2 AS y
     FROM candidates WHERE value IS NOT NULL
 ), correlated AS (
     SELECT feature, corr(value, target) AS pearson, corr(x, y) AS spearman

@@ -6,7 +6,8 @@ WITH stocks AS (
     FROM (SELECT DISTINCT book, time_id FROM bucket_volatility) JOIN stocks ON true
     LEFT JOIN bucket_volatility USING (book, time_id, stock_id)
 ), distances AS (
-    SELECT a.time_id AS test_time_id, b.time_id AS train_time_id, sqrt(sum((a.value - b.value) ** 2 ORDER BY stock_id)) AS distance
+    SELECT a.time_id AS test_time_id, b.time_id AS train_time_id,
+           sqrt(sum((a.value - b.value) ** 2 ORDER BY stock_id)) AS distance
     FROM vectors a JOIN vectors b USING (stock_id) WHERE a.book = 'test' AND b.book = 'train' GROUP BY ALL
 )
 SELECT test_time_id, row_number() OVER (PARTITION BY test_time_id ORDER BY distance, train_time_id)::INT AS rank_no,

@@ -1,5 +1,6 @@
 WITH scored AS (
-    SELECT *, w_vol * vol + w_vol2 * vol2 + intercept - target AS e FROM tail_split JOIN least_squares_fits ON problem = 'head'
+    SELECT *, w_vol * vol + w_vol2 * vol2 + intercept - target AS e
+    FROM tail_split JOIN least_squares_fits ON problem = 'head'
 )
 SELECT if(is_validation, 'validation', 'train') AS side, count(*) AS n_rows, w_vol, w_vol2, intercept,
        avg(e * e) AS mse, avg(abs(e)) AS mae, 100 * avg(abs(e) / greatest(abs(target), 1e-7)) AS mape,

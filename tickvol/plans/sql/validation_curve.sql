@@ -1,5 +1,6 @@
 WITH staged AS (
-    SELECT stock_id, time_id, tree_no AS round_no, sum(output) OVER (PARTITION BY stock_id, time_id ORDER BY tree_no) AS p
+    SELECT stock_id, time_id, tree_no AS round_no,
+           sum(output) OVER (PARTITION BY stock_id, time_id ORDER BY tree_no) AS p
     FROM tree_outputs JOIN latest_runs USING (run_id) WHERE book = 'train' AND kind = 'single' AND fold = 0
 ), errors AS (
     SELECT round_no, sqrt(weighted_avg((p - target) ** 2, weight)) AS rmse,

@@ -20,17 +20,17 @@ def labelled_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled features, once per trade."""
-    return prepare.build_training_set(spark, Dataset(spark, folder).inputs, scratch_path(spark, "training-set"))
+    return prepare.build_training_set(spark, Dataset(spark, folder).inputs, scratch_path(spark, "training"))
 
 
 def weighted_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled features, once per bucket and with a weight."""
-    return prepare.build_weighted_training_set(spark, Dataset(spark, folder).inputs, scratch_path(spark, "training-set"))
+    return prepare.build_weighted_training_set(spark, Dataset(spark, folder).inputs, scratch_path(spark, "training"))
 
 
 def wide_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The weighted training set with book, trade, liquidity and market features."""
-    return prepare.build_wide_training_set(spark, Dataset(spark, folder).inputs, scratch_path(spark, "training-set"))
+    return prepare.build_wide_training_set(spark, Dataset(spark, folder).inputs, scratch_path(spark, "training"))
 
 
 def bucket_coverage(spark: SparkSession, folder: str) -> DataFrame:

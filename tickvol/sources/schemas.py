@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -44,7 +46,6 @@ TRADES = _table(
 )
 TRADE_KEYS = _table(stock_id=_LONG, time_id=_LONG)
 TARGETS = _table(stock_id=_LONG, time_id=_LONG, target=_DOUBLE)
-WEIGHTED_TRAINING_SET = _table(stock_id=_LONG, time_id=_LONG, vol=_DOUBLE, vol2=_DOUBLE, target=_DOUBLE, weight=_LONG)
 TARGET_LINES = _table(line_id=_LONG, file_name=_STRING, line_text=_STRING)
 FORECASTS = _table(run_id=_LONG, fold=_INT, stock_id=_LONG, time_id=_LONG, prediction=_DOUBLE)
 ROUND_LOGS = _table(search_id=_LONG, trial_no=_INT, split_no=_INT, round_no=_INT, rmse=_DOUBLE, rmspe=_DOUBLE)
@@ -55,6 +56,10 @@ MODEL_NODES = _table(
 BOOK_LISTING = _table(list_name=_STRING, folder_path=_STRING)
 
 
+def weighted_training_set(features: Sequence[str]) -> StructType:
+    return _table(stock_id=_LONG, time_id=_LONG, **dict.fromkeys(features, _DOUBLE), target=_DOUBLE, weight=_LONG)
+
+
 class SchemaError(ValueError):
     """An input lacks a required column, or holds it in a type that cannot serve."""
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tickvol.sources import files
 from tickvol.sources.stored_table import StoredTable
+from tickvol.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -43,9 +44,14 @@ def start_stream(
     stream: DataFrame, output: str, take_batch: Callable[[DataFrame, int], None], pace: Pace
 ) -> StreamingQuery:
     """Call ``take_batch`` with the new or changed rows of every batch, and the batch's id."""
+
+    def take_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            take_batch(batch, batch_id)
+
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", files.join(output, "checkpoint"))
-    return writer.foreachBatch(take_batch).trigger(**trigger).start()
+    return writer.foreachBatch(take_and_tidy_up).trigger(**trigger).start()
 
 
 def static_side(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

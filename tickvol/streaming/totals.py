@@ -48,7 +48,9 @@ def stream_labelled_buckets(
     return start_stream(labelled, output, StoredTable(spark, files.join(output, "buckets"), BUCKET).upsert, pace)
 
 
-def stream_forecast_errors(spark: SparkSession, inbox: str, targets: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def stream_forecast_errors(
+    spark: SparkSession, inbox: str, targets: str, output: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep each run's bias, MAE and RMSPE per stock current in the table ``errors`` as forecasts arrive."""
     key = ["run_id", "stock_id"]
     table = StoredTable(spark, files.join(output, "errors"), key)
@@ -71,8 +73,13 @@ def stream_forecast_errors(spark: SparkSession, inbox: str, targets: str, output
                 F.expr("sum(pow(error / target, 2)) AS relative_squares"),
             )
         )
-        measures = ["error_sum / n_scored AS bias", "absolute_sum / n_scored AS mae", "sqrt(relative_squares / n_scored) AS rmspe"]
-        table.upsert(_added_to_stored(sums, table, key).selectExpr("*", *measures), batch_id)
+        measured = _added_to_stored(sums, table, key).selectExpr(
+            "*",
+            "try_divide(error_sum, n_scored) AS bias",
+            "try_divide(absolute_sum, n_scored) AS mae",
+            "sqrt(try_divide(relative_squares, n_scored)) AS rmspe",
+        )
+        table.upsert(measured, batch_id)
 
     return start_stream(read_stream(spark, inbox, schemas.FORECASTS, pace), output, take_batch, pace)
 
@@ -100,7 +107,8 @@ def stream_linear_fit(
         solved = linear.solve(totals.withColumn("sums", F.struct(*linear.moment_names(BOOK_FEATURES))), BOOK_FEATURES)
         current = solved.select("*", "sums.*").drop("sums")
         fit = current.first()
-        model, path = linear.LinearModel.from_row(fit, BOOK_FEATURES), files.join(output, "models", f"{batch_id:010d}.json")
+        model = linear.LinearModel.from_row(fit, BOOK_FEATURES)
+        path = files.join(output, "models", f"{batch_id:010d}.json")
         if model and not files.exists(spark, path):
             save_model(spark, model, path)
         table.replace(small_table(spark, [fit], current.schema), batch_id)
@@ -112,6 +120,7 @@ def _added_to_stored(sums: DataFrame, table: StoredTable, key: Sequence[str]) ->
     """A batch's sums plus the stored ones, for the keys that the batch has."""
     if not table.exists:
         return sums
-    both = sums.withColumn("_is_new", F.lit(True)).unionByName(table.read().select(*sums.columns), allowMissingColumns=True)
+    stored = table.read().select(*sums.columns).withColumn("_is_new", F.lit(False))
+    both = sums.withColumn("_is_new", F.lit(True)).unionByName(stored)
     totals = [F.sum(name).alias(name) for name in sums.columns if name not in key]
     return both.groupBy(*key).agg(*totals, F.expr("max(_is_new) AS _is_new")).where("_is_new").drop("_is_new")

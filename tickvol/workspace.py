@@ -5,7 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,7 +19,8 @@ from tickvol.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], files.TemporaryFolder] = {}
+_scoped_folder: ContextVar[files.TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,12 +36,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own scratch folder, which goes away when the application ends."""
-    parent = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, parent)
-    if owner not in _application_folders:
-        _application_folders[owner] = files.make_temporary_folder(spark, parent, "tickvol")
-    return files.join(_application_folders[owner], f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """An unused path that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    folder = _scoped_folder.get()
+    if folder is None:
+        parent = shared_folder(spark)
+        owner = (spark.sparkContext.applicationId, parent)
+        if owner not in _application_folders:
+            _application_folders[owner] = files.TemporaryFolder(spark, parent, "tickvol")
+        folder = _application_folders[owner]
+    return files.join(folder.path, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in this block when it ends. DataFrames that read them end with it."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark), "tickvol")
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
