@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,9 @@ from tickvol.session import get_session
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # The tests are many short jobs, for which the optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -53,3 +56,22 @@ def messy(tmp_path_factory) -> str:
 def empty(tmp_path_factory) -> str:
     """All tables, without rows."""
     return write_market(tmp_path_factory.mktemp("empty"), with_rows=False)
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Run ``check(**parameters)`` for all selected cases of a test at once; small Spark jobs mostly wait.
+
+    The returned function gives the outcome of one case.
+    """
+    outcomes = {}
+
+    def outcome(test, check):
+        for item in request.session.items:
+            if item.function is test.function and item.nodeid not in outcomes:
+                outcomes[item.nodeid] = pool.submit(check, **item.callspec.params)
+        return outcomes[test.nodeid].result()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield outcome
+        pool.shutdown(cancel_futures=True)

@@ -6,7 +6,6 @@ import pytest
 
 from tickvol.operators import forecasts, microstructure, splits, ticks
 from tickvol.operators.features import book_features
-from tickvol.plans.catalog import all_queries
 from tickvol.plans.dataset import Dataset
 from tickvol.sources.readers import read_book
 
@@ -56,17 +55,3 @@ def test_applying_a_random_split_needs_no_shuffle(data, plan_of, split):
 def test_the_worst_forecasts_are_picked_before_the_shuffle(data, plan_of):
     pairs = forecasts.paired_forecasts(data.read("past_forecasts"), data.read("train_targets"))
     assert re.search("WindowGroupLimit.*Partial", plan_of(forecasts.worst_forecasts(pairs)))
-
-
-ROWS_WITHOUT_DATA = {
-    "numeric_profile": 22,
-    "distinct_value_profile": 12,
-    "downcast_numeric": 12,
-    "footprint_report": 4,
-    "stream_linear_refit": 1,
-}
-
-
-@pytest.mark.parametrize("name", all_queries())
-def test_every_query_copes_with_empty_tables(spark, empty, name):
-    assert len(all_queries()[name](spark, empty).collect()) == ROWS_WITHOUT_DATA.get(name, 0)

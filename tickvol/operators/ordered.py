@@ -90,7 +90,7 @@ def with_running(
 
 
 def with_totals(sliced: DataFrame, group: Sequence[str], total: Mapping[str, Reduction]) -> DataFrame:
-    """Add aggregates over the whole group to a result of this module, without shuffling it again.
+    """Add aggregates over the whole group to a result of this module, in the slices it already has.
 
     ``group`` must be leading columns of the order that the rows were sliced in.
     """

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType
@@ -85,15 +86,15 @@ class Slicing:
         n_tasks = task_count(rows.sparkSession, n_rows)
         fraction = min(1.0, n_tasks * SAMPLES_PER_SLICE / max(n_rows, 1))
         sample = keyed.sample(fraction, seed=0).withColumn("_hash", F.xxhash64(*keys)).toArrow()
-        if not sample.num_rows:
-            return cls(keyed.schema, n_rows, n_tasks, [], {})
 
-        ordered = sample.select(keys).sort_by([(key, "ascending") for key in keys], null_placement="at_start")
-        picked = ordered.take(np.arange(1, n_tasks) * sample.num_rows // n_tasks).to_pylist()
-        cuts = list({tuple(cut.values()): cut for cut in picked}.values())
         hashes, counts = np.unique(sample["_hash"].to_numpy(), return_counts=True)
         heavy = counts >= SAMPLES_PER_SLICE
         crowded = dict(zip(hashes[heavy].tolist(), (counts[heavy] / SAMPLES_PER_SLICE).tolist()))
+        # Crowds are folded before they are sliced, so the cuts share out the other rows.
+        others = sample.filter(pa.array(~np.isin(sample["_hash"], hashes[heavy]))).select(keys)
+        ordered = others.sort_by([(key, "ascending") for key in keys], null_placement="at_start")
+        picked = ordered.take(np.arange(1, n_tasks) * len(ordered) // n_tasks).to_pylist() if len(ordered) else []
+        cuts = list({tuple(cut.values()): cut for cut in picked}.values())
         return cls(keyed.schema, n_rows, n_tasks, cuts, crowded)
 
     @property

@@ -14,13 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvol.operators.features import bucket_volatility
 from tickvol.operators.ordered import min_of, with_running
 from tickvol.operators.skew import salted_join
-from tickvol.operators.ticks import IS_PLACED, tick_prices
+from tickvol.operators.ticks import IS_PLACED, TICK_KEY, with_wap
 from tickvol.sources import files, schemas
 from tickvol.sources.schemas import BUCKET
 from tickvol.sources.stored_table import StoredTable
 from tickvol.streaming.runner import Pace, read_stream, start_stream
 from tickvol.workspace import materialize
 
+_PRICED = [*TICK_KEY, "wap1", "wap2"]
+
 # Ticks that are carried over from earlier batches count as having arrived before any tick id.
 _EARLIER_BATCH = -(2**63)
 
@@ -37,20 +39,22 @@ class BucketCloser:
         """The state is committed last. If the job stops before, the batch gives the same rows again."""
         if batch_id <= self.open.position:
             return
-        ticks = tick_prices(book).withColumn("arrival", F.col("tick_id"))
+        ticks = with_wap(book.where(IS_PLACED)).withColumn("arrival", F.col("tick_id"))
         if self.open.exists:
-            ticks = ticks.unionByName(self.open.read().withColumn("arrival", F.lit(_EARLIER_BATCH)))
+            carried = self.open.read().withColumn("arrival", F.lit(_EARLIER_BATCH))
+            ticks = ticks.unionByName(carried, allowMissingColumns=True)
         closings = _closings(ticks)
-        in_time = "closed_by IS NULL OR arrival <= closed_by"
-        accepted = materialize(salted_join(ticks, closings, BUCKET).where(in_time).drop("arrival"), "accepted")
+        judged = salted_join(ticks, closings, BUCKET).withColumn("is_late", F.expr("(arrival > closed_by) IS TRUE"))
+        # Only the side output needs a tick's quotes, so the others are stored without them.
+        quotes = F.when(F.col("is_late"), F.struct(*schemas.QUOTE_COLUMNS)).alias("quotes")
+        judged = materialize(judged.select(*_PRICED, "closed_by", "is_late", quotes), "ticks")
+        accepted = judged.where("NOT is_late")
 
         if batch_id > self.late.position:
-            late = salted_join(book.where(IS_PLACED), closings.where("last_arrival > closed_by"), BUCKET)
-            self.late.append(late.where("tick_id > closed_by").select(*book.columns), batch_id)
+            self.late.append(judged.where("is_late").select(*TICK_KEY, "quotes.*"), batch_id)
         if batch_id > self.closed.position:
-            just_closed = closings.where(F.col("closed_by") > _EARLIER_BATCH).select(*BUCKET, "closed_by")
-            volatility = bucket_volatility(accepted.drop("closed_by", "last_arrival")).drop("row_id")
-            self.closed.append(volatility.join(just_closed, BUCKET), batch_id)
+            volatility = bucket_volatility(accepted.select(*_PRICED)).drop("row_id")
+            self.closed.append(volatility.join(closings.where(F.col("closed_by") > _EARLIER_BATCH), BUCKET), batch_id)
         self.open.replace(_ticks_to_keep(accepted), batch_id)
 
 
@@ -61,11 +65,11 @@ def stream_closed_buckets(spark: SparkSession, inbox: str, output: str, pace: Pa
 
 
 def _closings(ticks: DataFrame) -> DataFrame:
-    """Per bucket: its ``last_arrival``, and in ``closed_by`` the first arrival in any later bucket of its stock."""
-    buckets = ticks.groupBy(*BUCKET).agg(F.expr("min(arrival) AS opened"), F.expr("max(arrival) AS last_arrival"))
+    """Every bucket with ``closed_by``, the first arrival in a later bucket of its stock; null while it is open."""
+    buckets = ticks.groupBy(*BUCKET).agg(F.min("arrival").alias("opened"))
     latest_first = materialize(buckets, "buckets").withColumn("backwards", F.bitwise_not("time_id"))
     closings = with_running(latest_first, ["stock_id"], ["backwards"], {"closed_by": min_of("opened")})
-    return materialize(closings.select(*BUCKET, "last_arrival", "closed_by"), "closings")
+    return materialize(closings.select(*BUCKET, "closed_by"), "closings")
 
 
 def _ticks_to_keep(accepted: DataFrame) -> DataFrame:
