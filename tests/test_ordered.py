@@ -1,5 +1,6 @@
 """The sliced windows and skew-proof joins give what their plain counterparts give, and stay balanced."""
 
+import bisect
 import random
 
 import pytest
@@ -20,7 +21,7 @@ from tickvol.operators.ordered import (
     with_totals,
 )
 from tickvol.operators.skew import many_to_many_join, repeat_rows, salted_join
-from tickvol.operators.slicing import COPIES, ROWS_PER_SLICE_SETTING, SLICE, Slicing
+from tickvol.operators.slicing import COPIES, ROWS_PER_SLICE_SETTING, SLICE, Slicing, with_count_below
 from tickvol.workspace import small_table
 
 SCHEMA = "name string, id bigint, value double"
@@ -111,6 +112,13 @@ def test_offsets_run_over_the_whole_table(distinct_rows):
     assert dict(placed.select("id", "offset").collect()) == {n: n * (n - 1) // 2 for n in range(4000)}
 
 
+@pytest.mark.parametrize("n_bounds", [0, 1, 7, 8, 1000])
+def test_counting_bounds_is_a_binary_search(spark, n_bounds):
+    bounds = sorted(random.Random(n_bounds).choices(range(500), k=n_bounds))
+    counted = with_count_below(spark.range(-1, 502), "n", F.col("id"), bounds)
+    assert dict(counted.collect()) == {value: bisect.bisect_left(bounds, value) for value in range(-1, 502)}
+
+
 def test_the_number_of_slices_grows_with_the_table(spark):
     assert Slicing.measure(spark.range(300_000), ["id"]).n_slices == 1000
 

@@ -103,9 +103,8 @@ def fit_on_grid(
 def _snap_to_edges(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
     """Replace each feature value by the upper edge of its bin. No tree can tell the difference."""
     for name, values in edges.items():
-        bounds = array_literal([*values, math.inf], DoubleType())
-        binned = with_count_below(rows, "_bin", F.expr(f"nanvl(double({name}), NULL)"), bounds, len(values))
-        rows = binned.withColumn(name, F.get(bounds, "_bin"))
+        binned = with_count_below(rows, "_bin", F.expr(f"nanvl(double({name}), NULL)"), values)
+        rows = binned.withColumn(name, F.get(array_literal([*values, math.inf], DoubleType()), "_bin"))
     return rows
 
 

@@ -48,15 +48,19 @@ def is_among(expression: str, integers: Iterable[int]) -> Column:
     return F.expr(f"{expression} IN ({listed})" if listed else "false")
 
 
-def with_count_below(rows: DataFrame, name: str, value: Column, bounds: Column, n_bounds: int) -> DataFrame:
-    """Add ``name``: how many elements of the sorted array ``bounds`` are below ``value``; 0 for null.
+def with_count_below(rows: DataFrame, name: str, value: Column, bounds: Sequence) -> DataFrame:
+    """Add ``name``: how many of the sorted ``bounds`` are below ``value``; 0 for null.
 
-    It is a binary search with one projection per step, which stays inside generated code.
+    It is a binary search that finds one bit of the answer per projection, and so stays inside generated
+    code. Each step carries only the bounds that it can reach, which puts every bound into the plan once.
     """
-    found = rows.withColumns({"_sought": value, "_bounds": bounds, name: F.lit(0)})
-    for step in (1 << bit for bit in reversed(range(n_bounds.bit_length()))):
-        found = found.withColumn(name, F.expr(f"{name} + if(get(_bounds, {name} + {step - 1}) < _sought, {step}, 0)"))
-    return found.drop("_sought", "_bounds")
+    found = rows.withColumns({"_sought": value, name: F.lit(0)})
+    value_type = found.schema["_sought"].dataType
+    for bit in reversed(range(len(bounds).bit_length())):
+        reachable = array_literal(bounds[2**bit - 1 :: 2 ** (bit + 1)], value_type)
+        next_bit = F.when(F.get(reachable, name) < F.expr("_sought"), 1).otherwise(0)
+        found = found.withColumn(name, F.shiftleft(name, 1) + next_bit)
+    return found.drop("_sought")
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,7 @@ class Slicing:
         key_type: the numeric or string columns that define the order.
         n_rows: the table's row count.
         n_tasks: how many tasks a table of this size calls for.
-        cuts: distinct keys of actual rows. Each is the last key of its slice.
+        cuts: distinct keys of actual rows, in order. Each is the last key of its slice.
         crowded: the keys that fill a slice all by themselves, which no cut can divide. It maps the hash
             of each to the number of slices that it would fill.
     """
@@ -92,7 +96,7 @@ class Slicing:
         crowded = dict(zip(hashes[heavy].tolist(), (counts[heavy] / SAMPLES_PER_SLICE).tolist()))
         # Crowds are folded before they are sliced, so the cuts share out the other rows.
         others = sample.filter(pa.array(~np.isin(sample["_hash"], hashes[heavy]))).select(keys)
-        ordered = others.sort_by([(key, "ascending") for key in keys], null_placement="at_start")
+        ordered = others.sort_by([(key, "ascending") for key in keys])
         picked = ordered.take(np.arange(1, n_tasks) * len(ordered) // n_tasks).to_pylist() if len(ordered) else []
         cuts = list({tuple(cut.values()): cut for cut in picked}.values())
         return cls(keyed.schema, n_rows, n_tasks, cuts, crowded)
@@ -113,7 +117,7 @@ class Slicing:
 
     def is_cut(self) -> Column:
         """Whether a labelled row ends its slice, with another slice to follow."""
-        return F.equal_null(F.get(self._cut_array(), SLICE), F.struct(*self.key_type.names))
+        return F.equal_null(F.get(array_literal(self.cuts, self.key_type), SLICE), F.struct(*self.key_type.names))
 
     def near_cuts(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         """At least the rows of the groups that straddle a cut, by filters that reach the scan."""
@@ -133,11 +137,8 @@ class Slicing:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``. It depends on a row's key alone, so a retried task gives the same answer."""
-        return with_count_below(rows, SLICE, F.struct(*self.key_type.names), self._cut_array(), len(self.cuts))
+        return with_count_below(rows, SLICE, F.struct(*self.key_type.names), self.cuts)
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Shuffle every slice to a task of its own."""
         return labelled.repartitionById(self.n_slices, SLICE)
-
-    def _cut_array(self) -> Column:
-        return F.sort_array(array_literal(self.cuts, self.key_type))

@@ -9,27 +9,26 @@ The input is read a few times and should be a stored table. Keys must be unique
 
 from __future__ import annotations
 
+import bisect
 import itertools
 import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tickvol.operators.ordered import with_offsets
 from tickvol.operators.skew import repeat_rows, salted_join
-from tickvol.operators.slicing import array_literal, task_count, with_count_below
+from tickvol.operators.slicing import task_count, with_count_below
 from tickvol.sources.schemas import BUCKET
 from tickvol.workspace import materialize
 
 DEFAULT_SEED = 42
 TAIL_ORDER = (*BUCKET, "target")
 
-# A hash range holds about 1/16 of a slice, so the few ranges that contain a cut sort quickly.
-_EXTRA_RANGE_BITS = 4
+# A hash range holds about a quarter of a slice, so the few ranges that contain a cut sort quickly.
+_EXTRA_RANGE_BITS = 2
 
 
 def deal(
@@ -40,15 +39,15 @@ def deal(
     ``sizes`` maps the row count to the exact sizes of parts 0, 1, ...; one more part takes the rest.
     """
     n_rows = rows.count()
-    ticket = F.struct(F.xxhash64(F.lit(seed), "split_no", *keys).alias("hash"), *keys)
+    ticket = F.struct("split_no", F.xxhash64(F.lit(seed), "split_no", *keys).alias("hash"), *keys)
     drawn = rows.withColumn("split_no", _numbers(n_splits)).withColumn("_ticket", ticket)
 
     ends = list(itertools.accumulate(sizes(n_rows)))
     positions = [end for end in ends if end > 0]
-    last_tickets = _tickets_at(drawn, positions, n_rows, n_splits)
-    bounds = F.get(array_literal(last_tickets, ArrayType(drawn.schema["_ticket"].dataType)), "split_no")
-    dealt = with_count_below(drawn, "part", F.col("_ticket"), bounds, len(positions))
-    return dealt.withColumn("part", F.col("part") + ends.count(0)).drop("_ticket")
+    dealt = with_count_below(drawn, "part", F.col("_ticket"), _tickets_at(drawn, positions, n_rows))
+    # That counted the cuts of all earlier splits too, and left out the empty parts at the front.
+    part = F.expr(f"part - split_no * {len(positions)} + {ends.count(0)}")
+    return dealt.withColumn("part", part).drop("_ticket")
 
 
 def share_of(n_rows: int, share: float) -> int:
@@ -144,37 +143,34 @@ def weighted_tail_split(rows: DataFrame, validation_share: float = 0.3, order: S
     )
 
 
-def _numbers(count: int):
+def _numbers(count: int) -> Column:
     if count < 1:
         raise ValueError(f"at least one split is needed, got {count}")
     return F.expr(f"explode(sequence(0, {count - 1}))")
 
 
-def _tickets_at(drawn: DataFrame, positions: Sequence[int], n_rows: int, n_splits: int) -> list[list[dict]]:
-    """Per split, the tickets at these positions (from 1) of its order.
+def _tickets_at(drawn: DataFrame, positions: Sequence[int], n_rows: int) -> list[dict]:
+    """Split after split, the tickets at these positions (from 1) of its order.
 
     One pass counts the tickets in equal ranges of the hash, which tells the range of each position. A
     second pass sorts just those ranges. Hashes are uniform, so no range is large.
     """
     if not positions:
-        return [[] for _ in range(n_splits)]
+        return []
     bits = task_count(drawn.sparkSession, n_rows).bit_length() + _EXTRA_RANGE_BITS
     ranged = drawn.selectExpr("split_no", f"shiftright(_ticket.hash, {64 - bits}) AS range_no", "_ticket")
     counts = ranged.groupBy("split_no", "range_no").count().toArrow().to_pandas().sort_values("range_no")
 
     places = []
     for split_no, ranges in counts.groupby("split_no"):
-        starts = (ranges["count"].cumsum() - ranges["count"]).to_numpy()
-        found = np.searchsorted(starts, positions) - 1
-        ranks = np.subtract(positions, starts[found])
-        places.append([(int(split_no), int(r), int(rank)) for r, rank in zip(ranges["range_no"].iloc[found], ranks)])
+        rows_before = (ranges["count"].cumsum() - ranges["count"]).tolist()
+        for position in positions:
+            found = bisect.bisect_left(rows_before, position) - 1
+            places.append((split_no, ranges["range_no"].iat[found], position - rows_before[found]))
 
-    wanted = [place for split in places for place in split]
+    in_range = [f"split_no = {split_no} AND range_no = {range_no}" for split_no, range_no, _ in places]
+    at_place = [f"{condition} AND rank = {rank}" for condition, (_, _, rank) in zip(in_range, places, strict=True)]
     rank = F.row_number().over(Window.partitionBy("split_no", "range_no").orderBy("_ticket"))
-    picked = (
-        ranged.where(" OR ".join(f"(split_no = {s} AND range_no = {r})" for s, r, _ in wanted))
-        .withColumn("rank", rank)
-        .where(" OR ".join(f"(split_no = {s} AND range_no = {r} AND rank = {rank})" for s, r, rank in wanted))
-    )
+    picked = ranged.where(" OR ".join(in_range)).withColumn("rank", rank).where(" OR ".join(at_place))
     tickets = {(row.split_no, row.range_no, row.rank): row["_ticket"].asDict() for row in picked.collect()}
-    return [[tickets[place] for place in split] for split in places]
+    return [tickets[place] for place in places]

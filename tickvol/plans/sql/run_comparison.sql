@@ -1,5 +1,6 @@
 WITH errors AS (
-    SELECT run_id, stock_id, time_id, (avg(prediction) - target) / target AS e
+    SELECT run_id, stock_id, time_id,
+           (if(min(prediction) = max(prediction), min(prediction), avg(prediction)) - target) / target AS e
     FROM paired_forecasts WHERE target > 0 GROUP BY run_id, stock_id, time_id, target
 )
 SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS n_buckets,
