@@ -45,3 +45,9 @@ def test_an_output_that_exists_is_left_alone(spark, small, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["features", f"--book={small}/book_train.parquet", f"--output={tmp_path}"])
     assert "already exists" in capsys.readouterr().err and (tmp_path / "keep.txt").exists()
+
+
+def test_a_mistyped_input_does_not_use_up_the_output_folder(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["tune", f"--weighted-table={tmp_path}/absent", f"--output={tmp_path}/run"])
+    assert "absent does not exist" in capsys.readouterr().err and not (tmp_path / "run").exists()

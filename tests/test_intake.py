@@ -101,6 +101,17 @@ def test_a_late_tick_rewrites_only_its_bucket_and_the_next(spark, tmp_path):
         assert_same_rows(store.features.read().drop("n_ticks"), book_features(flat_book(spark, [*HISTORY, LATE_TICK])))
 
 
+def test_merges_stay_small_after_compaction(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.merge(flat_book(spark, HISTORY * 2))
+    store.compact()
+    compacted = store.features.version
+    store.merge(flat_book(spark, [LATE_TICK]))
+    assert store.ticks.read().count() == len(HISTORY) + 1
+    assert store.features.read(since_version=compacted).count() == 2
+    assert_same_rows(store.features.read().drop("n_ticks"), book_features(flat_book(spark, [*HISTORY, LATE_TICK])))
+
+
 def test_a_stopped_merge_is_made_up_for(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -2,9 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, stated
-from tickvol.operators import splits
+from tickvol.operators import leakage, splits
 from tickvol.plans import training_sets
 from tickvol.workspace import small_table
 
@@ -85,6 +86,24 @@ def test_splitting_single_rows_leaks_buckets(spark, messy):
     assert drawn.leaked.any() and (drawn.leaked == (drawn.n_train * drawn.n_test > 0)).all()
 
 
+def test_a_bucket_of_a_trillion_rows_is_split_without_listing_them(spark):
+    def drawn(partitions):
+        sizes = buckets(spark, 200, partitions).withColumn("n_rows", F.expr(f"if(stock_id + time_id = 0, {10**12}, 3)"))
+        return sorted(leakage.row_holdout_leakage(sizes).collect())
+
+    rows = drawn(1)
+    assert rows == drawn(5)
+    assert sum(row.n_test for row in rows) == -(-3 * (10**12 + 199 * 3) // 10)
+
+
+def test_drawn_counts_follow_the_hypergeometric_law():
+    rng, sizes = np.random.default_rng(0), np.array([1, 0, 4, 5])
+    draws = np.array([leakage.draw_counts(sizes, 3, rng) for _ in range(10_000)])
+    expected = [math.comb(4, k) * math.comb(6, 3 - k) / math.comb(10, 3) for k in range(4)]
+    assert (draws.sum(axis=1) == 3).all() and draws.mean(axis=0) == pytest.approx(0.3 * sizes, abs=0.03)
+    assert np.bincount(draws[:, 2]) / len(draws) == pytest.approx(expected, abs=0.02)
+
+
 @pytest.mark.parametrize(
     ("query", "n_splits"),
     [(training_sets.holdout_split, 1), (training_sets.kfold_split, 1), (training_sets.shuffle_split, 5)],

@@ -10,6 +10,7 @@ from tickvol.models.linear import LinearModel
 from tickvol.models.store import load_models
 from tickvol.plans import sql, streams
 from tickvol.plans.dataset import Dataset
+from tickvol.sources.schemas import SchemaError
 from tickvol.sources.stored_table import StoredTable
 from tickvol.streaming import book, closing, totals
 from tickvol.streaming.replay import deliveries_by_hash, replay
@@ -77,6 +78,24 @@ def test_a_bucket_is_emitted_when_its_stock_moves_on_and_never_revised(spark, tm
     assert_same_rows(StoredTable(spark, f"{output}/late").read().select("tick_id", "bid_price1"), [(4, 50.0)])
 
 
+def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    running = book.stream_features(spark, str(inbox), output, Pace(every_seconds=1))
+    try:
+        flat_book(spark, [(1, 7, 10, 0, 1.0), (2, 7, 10, 1, 2.0)]).write.mode("append").parquet(str(inbox))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(StoredTable(spark, f"{output}/features").read().select("row_id", "vol"), [("7-10", math.log(2))])
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    flat_book(spark, [(1, 7, 10, 0, 1.0)]).drop("tick_id").write.parquet(str(tmp_path / "inbox"))
+    with pytest.raises(SchemaError, match="tick_id"):
+        book.stream_features(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
+
+
 def test_every_batch_of_labels_leaves_a_loadable_model(spark, small, tmp_path):
     data, inbox, output = Dataset(spark, small), str(tmp_path / "inbox"), str(tmp_path / "output")
     deliveries = {inbox: deliveries_by_hash(data.read("train_targets"), 2)}

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tickvol.jobs import boosted, evaluate, folds, linear, predict, prepare, refresh, search
-from tickvol.plans.catalog import run_query
+from tickvol.plans.catalog import describe_queries, run_query
 from tickvol.session import get_session
 from tickvol.streaming import book, closing, totals
 
@@ -31,6 +31,7 @@ JOBS = {
     "features": prepare.build_features,
     "folder-features": prepare.build_folder_features,
     "refresh-features": refresh.refresh_features,
+    "compact-store": refresh.compact_store,
     "training-set": prepare.build_training_set,
     "weighted-training-set": prepare.build_weighted_training_set,
     "wide-training-set": prepare.build_wide_training_set,
@@ -69,7 +70,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=f"queries:\n{describe_queries()}" if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter, kind, default in _parameters(job):
             if not dataclasses.is_dataclass(kind):
                 _add_option(command, parameter, kind, default)

@@ -56,7 +56,7 @@ def train_boosted(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train one boosted model on the book's volatility, measure it on held-out buckets and save it."""
-    run = RunFolder(spark, output, "train-boosted", inputs=inputs, params=params, holdout=holdout, seed=seed)
+    run = RunFolder(spark, output, "train-boosted", inputs, params=params, holdout=holdout, seed=seed)
     return _train_on_holdout(run, inputs.stored_weighted(spark), BOOK_FEATURES, params, holdout, seed)
 
 
@@ -69,7 +69,7 @@ def train_wide_boosted(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train one boosted model on book, trade, liquidity and market features, measure it and save it."""
-    run = RunFolder(spark, output, "train-wide", inputs=inputs, params=params, holdout=holdout, seed=seed)
+    run = RunFolder(spark, output, "train-wide", inputs, params=params, holdout=holdout, seed=seed)
     return _train_on_holdout(run, inputs.stored_wide(spark), WIDE_FEATURES, params, holdout, seed)
 
 
@@ -82,7 +82,7 @@ def fit_stumps(
 ) -> DataFrame:
     """Boost depth-1 trees on all labelled data, and list each one with the training errors after it."""
     params = BoostingParams(max_depth=1, n_estimators=n_estimators, patience=patience)
-    run = RunFolder(spark, output, "fit-stumps", inputs=inputs, params=params)
+    run = RunFolder(spark, output, "fit-stumps", inputs, params=params)
     training = inputs.stored_weighted(spark)
     if training.isEmpty():
         return small_table(spark, [], _STUMPS_SCHEMA)

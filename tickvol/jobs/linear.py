@@ -30,7 +30,7 @@ def labelled_rows(spark: SparkSession, inputs: TrainingInputs) -> DataFrame:
 def fit_on_all(spark: SparkSession, inputs: TrainingInputs, output: str) -> DataFrame:
     """Fit the linear model to all labelled data and save it."""
     schema = f"n_buckets bigint, total_weight bigint, {_COEFFICIENTS}, mse double, r2 double, rmspe double"
-    run = RunFolder(spark, output, "fit-linear", inputs=inputs)
+    run = RunFolder(spark, output, "fit-linear", inputs)
     training = inputs.stored_weighted(spark)
     model = linear.fit_linear(training, BOOK_FEATURES)
     if model is None:
@@ -50,7 +50,7 @@ def fit_on_all(spark: SparkSession, inputs: TrainingInputs, output: str) -> Data
 def train_linear(spark: SparkSession, inputs: TrainingInputs, output: str, validation_share: float = 0.3) -> DataFrame:
     """Train the linear model with the last rows held out, report both sides' errors and save it."""
     schema = f"side string, n_rows bigint, {_COEFFICIENTS}, mse double, mae double, mape double, r2 double"
-    run = RunFolder(spark, output, "train-linear", inputs=inputs, validation_share=validation_share)
+    run = RunFolder(spark, output, "train-linear", inputs, validation_share=validation_share)
     sides = materialize(weighted_tail_split(labelled_rows(spark, inputs), validation_share), "sides")
     model = linear.fit_linear(sides.where("NOT is_validation"), BOOK_FEATURES)
     if model is None:
@@ -85,7 +85,7 @@ def train_linear_by_epochs(
     schema = f"""n_train bigint, n_validation bigint, train_mse array<double>, validation_mse array<double>,
         best_epoch int, {_COEFFICIENTS}"""
     descent = {"max_epochs": max_epochs, "patience": patience, "learning_rate": learning_rate}
-    run = RunFolder(spark, output, "train-linear-epochs", inputs=inputs, validation_share=validation_share, **descent)
+    run = RunFolder(spark, output, "train-linear-epochs", inputs, validation_share=validation_share, **descent)
     split = weighted_tail_split(labelled_rows(spark, inputs), validation_share)
     summed = split.groupBy("is_validation").agg(F.sum("weight").alias("n_rows"), *linear.moments(BOOK_FEATURES))
     sides = sorted(summed.collect())

@@ -88,8 +88,10 @@ def tune_train_and_score(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune, train fold models with the winner and score an unseen book. Run it again to resume after a stop."""
+    # An unfit book should stop the run now, not after the tuning.
+    read_book(spark, unseen_book)
     settings = {"n_trials": n_trials, "splits": splits, "n_folds": n_folds, "seed": seed}
-    run = RunFolder(spark, output, "tune-kfold-score", resume=True, inputs=inputs, unseen_book=unseen_book, **settings)
+    run = RunFolder(spark, output, "tune-kfold-score", inputs, resume=True, unseen_book=unseen_book, **settings)
 
     table = run.stage("training_set", lambda folder: build_weighted_training_set(spark, inputs, folder))
     shared = TrainingInputs(weighted_table=table)

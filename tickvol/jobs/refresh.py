@@ -28,12 +28,20 @@ class FeatureStore:
         self.features = StoredTable(spark, files.join(path, "features"), BUCKET)
 
     def merge(self, delivery: DataFrame, batch_id: int | None = None) -> None:
-        """Take in book rows. Repeating a delivery changes no feature, and a stopped merge is made up for.
-
-        The feature table records which version of the ticks it reflects, and catches up from there.
-        """
+        """Take in book rows. Repeating a delivery changes no feature, and a stopped merge is made up for."""
         if batch_id is None or batch_id > self.ticks.position:
             self.ticks.append(tick_prices(delivery).sortWithinPartitions("time_id"), batch_id)
+        self._catch_up()
+
+    def compact(self) -> None:
+        """Rewrite both tables as one part each, with the ticks laid out by time so that merges read little."""
+        self._catch_up()
+        ticks = self.ticks.read().distinct().repartitionByRange("time_id", "stock_id", "tick_id")
+        self.ticks.replace(ticks.sortWithinPartitions("time_id"))
+        self.features.replace(self.features.read(), self.ticks.version)
+
+    def _catch_up(self) -> None:
+        """The feature table records which version of the ticks it reflects, and goes on from there."""
         if self.features.position == self.ticks.version:
             return
         if not self.features.exists:
@@ -54,6 +62,13 @@ def refresh_features(spark: SparkSession, book: str, store: str) -> DataFrame:
     return feature_store.features.read()
 
 
+def compact_store(spark: SparkSession, store: str) -> DataFrame:
+    """Fold the many small parts that deliveries leave in a feature store. Stop its stream first."""
+    feature_store = FeatureStore(spark, store)
+    feature_store.compact()
+    return feature_store.features.read()
+
+
 def _buckets_to_read(new_ticks: DataFrame, features: DataFrame) -> DataFrame:
     """The buckets that new ticks can affect, and the bucket before each, which supplies an opening price."""
     buckets = materialize(_buckets_around(new_ticks, features), "buckets")

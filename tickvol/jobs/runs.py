@@ -41,6 +41,10 @@ class TrainingInputs:
     targets: str | None = None
     weighted_table: str | None = None
 
+    def require_present(self, spark: SparkSession) -> None:
+        for path in [self.weighted_table] if self.weighted_table else self._raw_paths():
+            files.require_present(spark, path)
+
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The book's features, the trades' keys and the targets."""
         book, trades, targets = self._raw_paths()
@@ -72,6 +76,7 @@ class TrainingInputs:
         return training.weighted_training_set(training.wide_features(read_book(spark, book), traded), traded, labels)
 
     def stored_wide(self, spark: SparkSession) -> DataFrame:
+        """The wide training set, computed once."""
         rows = self.wide(spark)
         return rows if self.weighted_table else materialize(rows, "wide-training-set")
 
@@ -95,9 +100,14 @@ class RunFolder:
     A folder belongs to one run. With ``resume``, a run with the very same settings may carry on in it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, job: str, *, resume: bool = False, **settings: Any):
+    def __init__(
+        self, spark: SparkSession, path: str, job: str, inputs: TrainingInputs, *, resume: bool = False, **settings: Any
+    ):
+        # A mistyped input path must not use up the output folder.
+        inputs.require_present(spark)
         self.spark, self.path = spark, path
-        recorded = json.loads(json.dumps({"job": job, "version": __version__, **settings}, default=dataclasses.asdict))
+        settings = {"job": job, "version": __version__, "inputs": inputs, **settings}
+        recorded = json.loads(json.dumps(settings, default=dataclasses.asdict))
         if resume and files.exists(spark, self / "settings.json"):
             if self.read_json("settings.json") != recorded:
                 raise ValueError(f"{path} holds a run with other settings; choose a new output folder")

@@ -110,18 +110,6 @@ def folds_as_splits(rows: DataFrame, n_folds: int) -> DataFrame:
     return rows.withColumn("split_no", _numbers(n_folds)).withColumn("is_test", F.expr("fold = split_no"))
 
 
-def row_holdout_leakage(bucket_sizes: DataFrame, test_share: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split the single training rows, ``n_rows`` per bucket, and count each bucket's rows on either side.
-
-    A bucket on both sides has ``leaked``: the model is tested on a copy of a row it has learnt.
-    """
-    drawn = holdout_split(repeat_rows(bucket_sizes, "n_rows"), test_share, seed, [*BUCKET, "copy_no"])
-    counts = drawn.groupBy(*BUCKET).agg(
-        F.expr("count(*) AS n_rows"), F.expr("count_if(NOT is_test) AS n_train"), F.expr("count_if(is_test) AS n_test")
-    )
-    return counts.withColumn("leaked", F.expr("n_train > 0 AND n_test > 0"))
-
-
 def tail_split(rows: DataFrame, validation_share: float = 0.3, order: Sequence[str] = TAIL_ORDER) -> DataFrame:
     """Repeat each row ``weight`` times, number all from 1 in ``row_no`` and mark the last as ``is_validation``."""
     placed, n_rows = with_offsets(rows, order, "weight")

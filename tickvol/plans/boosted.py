@@ -15,7 +15,7 @@ def train_boosted_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_wide_boosted(spark: SparkSession, folder: str) -> DataFrame:
-    """The same with ten features and deeper trees."""
+    """Every bucket's prediction from depth-3 trees on ten features, with the test errors."""
     trained = boosted.train_wide_boosted(spark, Dataset(spark, folder).inputs, scratch_path(spark, "wide"))
     return trained.drop("rounds", "mae", "mse")
 

@@ -24,6 +24,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def describe_queries() -> str:
+    """One line per query, with its purpose."""
+    return "\n".join(f"  {name:<27}{inspect.getdoc(query)}" for name, query in sorted(all_queries().items()))
+
+
 def run_query(spark: SparkSession, name: str, folder: str, output: str) -> DataFrame:
     """Run a ready-made query on a data folder and write its result as Parquet."""
     queries = all_queries()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvol.jobs import prepare
 from tickvol.jobs.linear import labelled_rows
-from tickvol.operators import splits, training
+from tickvol.operators import leakage, splits, training
 from tickvol.plans.dataset import Dataset
 from tickvol.sources.schemas import BUCKET
 from tickvol.workspace import materialize, scratch_path
@@ -47,7 +47,7 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 def row_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """The buckets that end up on both sides when the per-trade rows are split 70/30."""
     sizes = bucket_coverage(spark, folder).selectExpr(*BUCKET, "n_training_rows AS n_rows").where("n_rows > 0")
-    return splits.row_holdout_leakage(materialize(sizes, "bucket-sizes"))
+    return leakage.row_holdout_leakage(materialize(sizes, "bucket-sizes"))
 
 
 def shuffle_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,11 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def require_present(spark: SparkSession, pattern: str) -> None:
+    if not any_match(spark, pattern):
+        raise FileNotFoundError(f"{pattern} does not exist")
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output path that is taken, before any work is done for it."""
     if exists(spark, path):

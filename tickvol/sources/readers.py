@@ -27,6 +27,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, id_column: st
 
     If the files lack ``id_column``, the order of the rows in each file stands in for it.
     """
+    files.require_present(spark, path)
     stored = StoredTable(spark, path)
     if not stored.exists:
         return _read_parquet(spark, [path], schema, id_column)

@@ -25,7 +25,7 @@ def stream_predictions(
     """Keep one current prediction per bucket in the table ``predictions`` as ticks arrive."""
     loaded = models.load(spark)
     if not loaded:
-        raise LookupError(f"no run of kind {models.kind} has left a model")
+        raise ValueError(f"no run of kind {models.kind} has left a model")
     store = FeatureStore(spark, output)
     predictions = StoredTable(spark, files.join(output, "predictions"), ["row_id"])
 
