@@ -29,7 +29,7 @@ def columns(rows: pd.DataFrame) -> dict:
 
 def fit_all(rows, params, fit=fit_on_grid):
     """Fit and test on the same rows."""
-    both_sides = rows.withColumn("is_test", F.explode(F.lit([False, True])))
+    both_sides = rows.selectExpr("*", "0 AS stock_id", "0 AS time_id", "explode(array(false, true)) AS is_test")
     return fit(both_sides, F.col("is_test"), FEATURES, params, seed=0)
 
 
@@ -103,6 +103,14 @@ def test_penalties_shrink_or_prevent_a_split(spark, penalty, step):
     assert model.predict({"vol": np.array([0, 1]), "vol2": np.zeros(2)}) == pytest.approx([4 - step, 4 + step])
 
 
+@pytest.mark.parametrize("fit", [fit_on_grid, fit_wide])
+@pytest.mark.parametrize(("keep", "expected"), [("best", [1, 5]), ("refit", [2, 6])])
+def test_a_refit_learns_from_the_validation_side_too(spark, fit, keep, expected):
+    rows = small_table(spark, CORNERS, ROWS).selectExpr("*", "int(vol) AS stock_id", "int(vol2) AS time_id")
+    model = fit(rows, F.col("vol2") == 1, FEATURES, BoostingParams(n_estimators=1), 0, keep).model
+    assert model.predict({"vol": np.array([0, 1]), "vol2": np.zeros(2)}) == pytest.approx(expected)
+
+
 def test_equal_targets_give_a_constant_model(spark):
     fit = fit_all(small_table(spark, [(n, n % 3, 0.1, n + 1) for n in range(30)], ROWS), BoostingParams())
     assert [len(tree) for tree in fit.model.trees.values()] == [1] and len(fit.test_rmspe) == 1

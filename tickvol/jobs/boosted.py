@@ -40,7 +40,8 @@ class Holdout:
 
     Attributes:
         test_share: the share of the buckets that only measures the finished model.
-        validation_share: the share of the other buckets that decides when to stop.
+        validation_share: the share of the other buckets that decides the number of trees. The model
+            is then fitted again, with that many, on all buckets outside the test side.
     """
 
     test_share: float = 0.3
@@ -99,7 +100,7 @@ def _train_on_holdout(
         return small_table(run.spark, [], _HOLDOUT_SCHEMA)
     split = nested_holdout_split(training, holdout.test_share, holdout.validation_share, seed)
     fit_trees = fit_on_grid if grid_fits(len(features)) else fit_wide
-    fit = fit_trees(split.where("NOT is_test"), F.col("is_validation"), features, params, seed)
+    fit = fit_trees(split.where("NOT is_test"), F.col("is_validation"), features, params, seed, keep="refit")
     save_model(run.spark, fit.model, run / "model.json")
     curve = {"train_rmse": fit.train_rmse, "validation_rmse": fit.test_rmse, "validation_rmspe": fit.test_rmspe}
     run.write_json("curve.json", {"best_round": fit.best_round, **curve})

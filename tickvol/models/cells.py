@@ -7,6 +7,7 @@ and scatter therefore yield the same splits, leaf values and errors as its rows
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ class Cells:
     """One side of a split, from the rows that ``GridBooster`` aggregates."""
 
     def __init__(self, frame: pd.DataFrame, features: tuple[str, ...]):
-        frame = frame.sort_values(list(features))
+        frame = frame.sort_values([*features, "is_test"])
         self.columns = {name: frame[name].to_numpy() for name in features}
         self.bins = {name: np.unique(values, return_inverse=True) for name, values in self.columns.items()}
         self.buckets, self.weight, self.mean, self.relative_weight, self.relative_mean = (
@@ -94,6 +95,13 @@ def boost(train: Cells, test: Cells, params: BoostingParams, rng: np.random.Gene
     return BoostedFit(train.n_buckets, test.n_buckets, start, train_rmse, test_rmse, test_rmspe, model)
 
 
+def refit(stopped: BoostedFit, both_sides: Cells, params: BoostingParams, rng: np.random.Generator) -> BoostedFit:
+    """The same curves, with a model of the best number of rounds that has learnt from both sides."""
+    fixed_length = replace(params, n_estimators=stopped.best_round, patience=stopped.best_round)
+    again = boost(both_sides, both_sides, fixed_length, rng, keep_all=True)
+    return replace(stopped, start=again.start, model=again.model)
+
+
 def _hidden_trees(n_trees: int, rng: np.random.Generator) -> list[int]:
     if rng.random() < DART_SKIP:
         return []

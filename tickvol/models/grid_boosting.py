@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from typing import Literal
 
 import numpy as np
 import pandas as pd
@@ -20,15 +19,12 @@ from pyspark.sql.types import DoubleType
 
 from tickvol.functions.numeric import stable_sum
 from tickvol.models import cells
-from tickvol.models.params import BoostedFit, BoostingParams
+from tickvol.models.params import BoostedFit, BoostingParams, Keep
 from tickvol.models.trees import TreeModel
 from tickvol.operators.distributions import quantile_edges
 from tickvol.operators.slicing import array_literal, with_count_below
 from tickvol.workspace import materialize, ship_with_tasks
 
-# Which trees a fit returns: those through its best round, all of them, or none where only scores matter.
-Keep = Literal["best", "all", "none"]
-
 N_BINS = 255
 
 # The largest grid that a task may be handed. It is known from the settings before any data is read.
@@ -72,6 +68,8 @@ class GridBooster:
             for trial_no in range(lane, len(trials), n_lanes):
                 rng = np.random.default_rng([seed, split_no])
                 fit = cells.boost(train, test, trials[trial_no], rng, keep_all=keep == "all")
+                if keep == "refit":
+                    fit = cells.refit(fit, cells.Cells(grid, features), trials[trial_no], rng)
                 nodes = [] if keep == "none" else fit.model.nodes()
                 curves = (fit.train_rmse, fit.test_rmse, fit.test_rmspe)
                 rows.append((trial_no, split_no, fit.n_train, fit.n_test, fit.start, *curves, nodes))

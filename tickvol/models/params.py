@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import Literal
 
 from tickvol.models.trees import TreeModel
 
+# Which trees a fit returns: "best", those through its best round; "refit", as many fitted anew on both
+# sides, so that no data is spent on stopping alone; "all" that were grown; or "none", where only scores matter.
+Keep = Literal["best", "refit", "all", "none"]
+
 BOOSTING_MODES = ("gbdt", "dart", "goss")
 
 # Node numbers are 32-bit integers, which limits how deep a tree can grow.

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tickvol.functions.metrics import weighted_mean
 from tickvol.models.grid_boosting import N_BINS
-from tickvol.models.params import DEEPEST_TREE, BoostedFit, BoostingParams
+from tickvol.models.params import DEEPEST_TREE, BoostedFit, BoostingParams, Keep
 from tickvol.models.scoring import error_curve, predict
 from tickvol.models.trees import Node, Tree, TreeModel, rescale
 from tickvol.sources import files
+from tickvol.sources.schemas import BUCKET
 from tickvol.workspace import scratch_path, shared_folder
 
 # MLlib rejects missing values. This stand-in is below every threshold, so they go left, as in scoring.
@@ -41,40 +42,72 @@ _SUPPORTED = {
 
 
 def fit_wide(
-    rows: DataFrame, is_test: Column, features: Sequence[str], params: BoostingParams, seed: int
+    rows: DataFrame, is_test: Column, features: Sequence[str], params: BoostingParams, seed: int, keep: Keep = "best"
 ) -> BoostedFit:
-    """Boost on the rows that are not ``is_test`` until the RMSPE of those that are stalls; keep the best round.
+    """One fit on the rows that are not ``is_test``, until the RMSPE of those that are stalls.
 
-    ``rows`` is a stored table with the ``features``, ``target`` and ``weight``. MLlib grows trees level by
-    level, so ``num_leaves`` acts as a limit on depth, and features are sampled per node.
+    ``rows`` is a stored table of buckets with the ``features``, ``target`` and ``weight``. MLlib grows trees
+    level by level, so ``num_leaves`` acts as a limit on depth, and features are sampled per node.
     """
     changed = {name for name, value in dataclasses.asdict(params).items() if value != getattr(BoostingParams, name)}
     if changed - _SUPPORTED:
         raise ValueError(f"boosting on many features does not support {', '.join(sorted(changed - _SUPPORTED))}")
-    spark, features = rows.sparkSession, tuple(features)
     train, test = rows.where(~is_test), rows.where(is_test)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    n_rows, total_weight, start = train.agg(F.count("*"), F.sum("weight"), weighted_mean("target", "weight")).first()
-    estimator = _estimator(params, total_weight, seed)
-
-    trees: list[Tree] = []
-    last_round = min(params.n_estimators, 1 + params.patience)
-    while len(trees) < last_round:
-        # MLlib never shrinks the first tree of a fit, so a smaller rate is applied here, one tree at a time.
-        n_more = last_round - len(trees) if params.learning_rate == 1 else 1
-        fitted = predict(_model(features, trees)) if trees else F.lit(start)
-        stretch = estimator.fit(_residuals(train, n_rows, features, fitted), {estimator.maxIter: n_more})
-        for tree in _read_trees(spark, stretch, features):
-            trees.append(rescale(tree, params.learning_rate, 0.0 if trees else start))
-        test_rmse, test_rmspe = _curves(test, _model(features, trees))
+    ensemble = _Ensemble(train, tuple(features), params, seed)
+    n_train, best_round = ensemble.n_rows, 1
+    while ensemble.grow_to(min(params.n_estimators, best_round + params.patience)):
+        test_rmse, test_rmspe = _curves(test, ensemble.model())
         best_round = test_rmspe.index(min(test_rmspe)) + 1
-        exhausted = len(trees[-1]) == 1 and params.colsample_bytree == 1
-        last_round = len(trees) if exhausted else min(params.n_estimators, best_round + params.patience)
-
-    train_rmse, _ = _curves(train, _model(features, trees))
-    kept = _model(features, trees[:best_round])
-    return BoostedFit(n_rows, test.count(), start, train_rmse, test_rmse, test_rmspe, kept)
+    train_rmse, _ = _curves(train, ensemble.model())
+
+    if keep == "refit":
+        ensemble = _Ensemble(rows, tuple(features), params, seed)
+        ensemble.grow_to(best_round)
+    kept = ensemble.model({"all": None, "none": 0}.get(keep, best_round))
+    return BoostedFit(n_train, test.count(), ensemble.start, train_rmse, test_rmse, test_rmspe, kept)
+
+
+class _Ensemble:
+    """The trees boosted on ``rows`` so far."""
+
+    def __init__(self, rows: DataFrame, features: tuple[str, ...], params: BoostingParams, seed: int):
+        context = rows.sparkSession.sparkContext
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(shared_folder(rows.sparkSession))
+        totals = rows.agg(F.count("*"), F.sum("weight"), weighted_mean("target", "weight"))
+        self.n_rows, total_weight, self.start = totals.first()
+        self.rows, self.features, self.params = rows, features, params
+        self.estimator = _estimator(params, total_weight, seed)
+        self.trees: list[Tree] = []
+
+    def model(self, n_trees: int | None = None) -> TreeModel:
+        return TreeModel(self.features, dict(enumerate(self.trees[:n_trees], 1)))
+
+    def grow_to(self, n_trees: int) -> bool:
+        """Add trees up to this number, or until no split helps. Tell whether any were added."""
+        n_before, rate = len(self.trees), self.params.learning_rate
+        while len(self.trees) < n_trees and not self._is_exhausted():
+            # MLlib never shrinks the first tree of a fit, so a smaller rate is applied here, one tree at a time.
+            n_more = n_trees - len(self.trees) if rate == 1 else 1
+            stretch = self.estimator.fit(self._residuals(), {self.estimator.maxIter: n_more})
+            for tree in _read_trees(self.rows.sparkSession, stretch, self.features):
+                self.trees.append(rescale(tree, rate, 0.0 if self.trees else self.start))
+        return len(self.trees) > n_before
+
+    def _is_exhausted(self) -> bool:
+        return bool(self.trees) and len(self.trees[-1]) == 1 and self.params.colsample_bytree == 1
+
+    def _residuals(self) -> DataFrame:
+        """MLlib's input. It samples bin edges partition by partition, so a repeatable fit needs a fixed layout."""
+        fitted = predict(self.model()) if self.trees else F.lit(self.start)
+        filled = [F.expr(f"coalesce(nanvl(double({name}), NULL), {_MISSING}D) AS {name}") for name in self.features]
+        place = F.xxhash64(*BUCKET).alias("place")
+        return (
+            self.rows.select(place, *filled, "weight", (F.col("target") - fitted).alias("label"))
+            .repartition(max(_LEAST_TASKS, self.n_rows // _ROWS_PER_TASK), "place")
+            .sortWithinPartitions("place")
+            .select(array_to_vector(F.array(*self.features)).alias("features"), "label", "weight")
+        )
 
 
 def _estimator(params: BoostingParams, total_weight: int, seed: int) -> GBTRegressor:
@@ -93,19 +126,6 @@ def _estimator(params: BoostingParams, total_weight: int, seed: int) -> GBTRegre
     )
 
 
-def _residuals(train: DataFrame, n_rows: int, features: tuple[str, ...], fitted: Column) -> DataFrame:
-    """MLlib's input. It samples bin edges partition by partition, so a repeatable fit needs a fixed layout."""
-    filled = [F.expr(f"coalesce(nanvl(double({name}), NULL), {_MISSING}D) AS {name}") for name in features]
-    place = F.xxhash64(*train.columns).alias("place")
-    rows = train.select(place, *filled, "weight", (F.col("target") - fitted).alias("label"))
-    laid_out = rows.repartition(max(_LEAST_TASKS, n_rows // _ROWS_PER_TASK), "place").sortWithinPartitions("place")
-    return laid_out.select(array_to_vector(F.array(*features)).alias("features"), "label", "weight")
-
-
-def _model(features: tuple[str, ...], trees: list[Tree]) -> TreeModel:
-    return TreeModel(features, dict(enumerate(trees, 1)))
-
-
 def _curves(rows: DataFrame, model: TreeModel) -> tuple[list[float], list[float]]:
     points = sorted(error_curve(rows, model).collect())
     return [point.rmse for point in points], [point.rmspe for point in points]
