@@ -46,16 +46,33 @@ def test_nearest_neighbours_are_exact_despite_a_crowd_of_equal_points(spark, n_p
     assert_same_rows(found.select("query_id", "rank_no", "id", "distance"), expected)
 
 
-@pytest.mark.parametrize("data", ["medium", "messy"])
-def test_the_market_factor_is_the_leading_eigenvector(spark, request, data):
-    folder = request.getfixturevalue(data)
-    vol = stated(folder, "book_features").pivot(index="time_id", columns="stock_id", values="vol")
+def leading_factor(features: pd.DataFrame) -> list[tuple]:
+    vol = features.pivot(index="time_id", columns="stock_id", values="vol")
     vol = vol.loc[:, vol.nunique() > 1]
     standardized = ((vol - vol.mean()) / vol.std(ddof=0)).fillna(0).to_numpy()
     values, vectors = np.linalg.eigh(standardized.T @ standardized)
     loadings = vectors[:, -1] * np.sign(vectors[:, -1].sum())
-    expected = zip(vol.columns, vol.count(), loadings.tolist(), itertools.repeat(float(values[-1] / values.sum())))
-    assert_same_rows(market.market_factor(spark, folder), expected, tolerance=1e-7)
+    return list(zip(vol.columns, vol.count(), loadings.tolist(), itertools.repeat(float(values[-1] / values.sum()))))
+
+
+@pytest.mark.parametrize("data", ["medium", "messy"])
+def test_the_market_factor_is_the_leading_eigenvector(spark, request, data):
+    folder = request.getfixturevalue(data)
+    assert_same_rows(market.market_factor(spark, folder), leading_factor(stated(folder, "book_features")), 1e-7)
+
+
+@pytest.mark.parametrize(("n_stocks", "n_times"), [(12, 3000), (150, 600), (150, 3)])
+def test_a_factor_that_barely_stands_out_is_still_found(spark, n_stocks, n_times):
+    noise = spark.range(n_stocks * n_times).selectExpr(
+        f"id % {n_stocks} AS stock_id", f"id div {n_stocks} AS time_id", "abs(xxhash64(id) / 1e21) AS vol"
+    )
+    assert_same_rows(market_factor(noise), leading_factor(noise.toPandas()), 1e-5)
+
+
+def test_stocks_that_never_meet_share_no_factor(spark):
+    apart = spark.range(240).selectExpr("id div 2 AS stock_id", "id AS time_id", "double(id % 2) AS vol")
+    factor = market_factor(apart).toPandas()
+    assert (factor.loading**2).sum() == pytest.approx(1) and factor.explained_share.max() == pytest.approx(1 / 120)
 
 
 def test_a_single_stock_is_its_own_factor(spark):
@@ -72,7 +89,7 @@ def lloyd_cost(points: np.ndarray, rng: np.random.Generator) -> float:
     return squares.min(axis=1).sum()
 
 
-@pytest.mark.parametrize("data", ["medium", "messy"])
+@pytest.mark.parametrize("data", ["small", "medium", "messy"])
 def test_clusters_are_settled_and_nearly_optimal(spark, request, data):
     folder = request.getfixturevalue(data)
     half = stated(folder, "stock_correlations").pivot(index="stock_a", columns="stock_b", values="correlation")

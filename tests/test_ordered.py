@@ -148,7 +148,7 @@ def test_a_key_can_be_crowded_on_both_sides_of_a_join(spark):
 
 def test_repeats_are_complete_and_come_from_many_tasks(spark):
     counts = small_table(spark, [("none", 0), ("few", 3), ("many", 70_001)], "name string, n bigint")
-    repeated = repeat_rows(counts, "n")
+    repeated = repeat_rows(counts, "n", ["name"])
     summary = repeated.groupBy("name").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
     assert_same_rows(summary, [("few", 3, 3, 2), ("many", 70_001, 70_001, 70_000)])
     assert largest_task_share(repeated) < 0.3

@@ -45,6 +45,7 @@ class ModelSource:
     kind: Literal["single", "kfold"] = "single"
 
     def load(self, spark: SparkSession) -> list[Model]:
+        """The models; none if no run of the wanted kind has left one."""
         if self.model:
             return store.load_models(spark, self.model)
         if not (self.runs and self.nodes):

@@ -36,6 +36,7 @@ _FIT_SCHEMA = """trial_no int, split_no int, n_train bigint, n_test bigint, star
 
 
 def grid_fits(n_features: int, n_bins: int = N_BINS) -> bool:
+    """Whether this many features can be boosted on a grid."""
     return n_bins**n_features <= MAX_CELLS
 
 

@@ -23,6 +23,8 @@ _RANK_TOLERANCE = 1e-14
 
 @dataclass(frozen=True)
 class LinearModel:
+    """One weight per feature, and an intercept."""
+
     features: tuple[str, ...]
     weights: tuple[float, ...]
     intercept: float

@@ -37,6 +37,7 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
+    """Read a file that ``save_model`` wrote."""
     saved = files.read_json(spark, path)
     if saved.get("kind") == "linear":
         return LinearModel(tuple(saved["features"]), tuple(saved["weights"]), saved["intercept"])
@@ -96,7 +97,7 @@ def latest_tuned_params(runs: DataFrame) -> tuple[int, BoostingParams] | None:
     for run_id, text in tunings.select("run_id", "params_json").toLocalIterator():
         try:
             return run_id, parse_tuned_params(text, REQUIRED_TUNED_PARAMS)
-        except ValueError:
+        except (ValueError, RecursionError):
             continue
     return None
 

@@ -75,7 +75,7 @@ def listed_stock_features(listing: DataFrame, book: DataFrame) -> DataFrame:
     named = listing.select("list_name", stock_id_from_path("folder_path").alias("stock_id")).dropna(subset="stock_id")
     features = materialize(book_features(prune_to_ids(book, named, "stock_id")), "listed-features")
     mentions = named.groupBy("list_name", "stock_id").agg(F.count("*").alias(COPIES))
-    listed = repeat_rows(salted_join(features, mentions, ["stock_id"]), COPIES)
+    listed = repeat_rows(salted_join(features, mentions, ["stock_id"]), COPIES, ["list_name", *BUCKET])
     return listed.select("list_name", *features.columns)
 
 

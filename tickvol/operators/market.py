@@ -32,6 +32,10 @@ MAX_STOCKS = 1_000_000
 
 MIN_SHARED_TIMES = 3
 
+# MLlib's eigensolver searches twice as many directions as it is asked for. Asked for the first component
+# alone, it fails to converge when the second is close behind.
+_COMPONENTS = 10
+
 # Correlations that agree to this many digits are the same for clustering.
 _PROFILE_DIGITS = 12
 _PROFILE_CELLS_PER_TASK = 4_000_000
@@ -118,7 +122,8 @@ def market_factor(features: DataFrame) -> DataFrame:
     standardized = _with_positions(features, stocks).withColumn("value", F.expr("(vol - mean) / deviation"))
     vectors = _stock_vectors(standardized, "time_id", np.zeros(len(stocks)))
     rows = materialize(vectors, "standardized").select(array_to_vector("vector").alias("vector"))
-    leading = RowMatrix(MLUtils.convertVectorColumnsFromML(rows), numCols=len(stocks)).computeSVD(1)
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows), numCols=len(stocks))
+    leading = matrix.computeSVD(min(len(stocks), _COMPONENTS))
 
     loadings = leading.V.toArray()[:, 0]
     loadings = loadings if loadings.sum() >= 0 else -loadings

@@ -126,7 +126,8 @@ def with_offsets(rows: DataFrame, order: Sequence[str], size: ColumnOrName) -> t
 
 def _folded_copies(rows: DataFrame, slicing: Slicing, values: Sequence[str]) -> DataFrame:
     """The copies that ``fold_crowds`` took out, in slices of their own. Each follows a row just like it."""
-    surplus = repeat_rows(slicing.crowds(rows).withColumn(COPIES, F.col(COPIES) - 1), COPIES)
+    folded_away = slicing.crowds(rows).withColumn(COPIES, F.col(COPIES) - 1)
+    surplus = repeat_rows(folded_away, COPIES, slicing.key_type.names)
     own_slice = F.expr(f"cast(-1 - copy_no div {math.ceil(slicing.n_rows / slicing.n_tasks)} AS int)")
     previous = {f"prev_{name}": F.col(name) for name in values}
     return surplus.withColumns({**previous, SLICE: own_slice}).drop(COPIES, "copy_no")

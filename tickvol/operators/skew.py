@@ -52,11 +52,12 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(n_tasks, *keys)
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, keys: Sequence[str]) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies from 0 in ``copy_no``.
 
     A row is first dealt out in runs of copies, so that a billion repeats come from many tasks. The
-    copies themselves are never shuffled.
+    copies themselves are never shuffled. ``keys`` identify a row. Computed values must not decide where
+    a run goes, because a retried task could round them differently and send it elsewhere.
     """
     runs = (
         rows.where(f"{times} > 0")
@@ -64,7 +65,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
         .withColumn("_start", F.expr(f"explode(sequence(0L, {times} - 1, _length))"))
     )
     copies = F.expr(f"explode(sequence(_start, least(_start + _length, {times}) - 1))")
-    return spread(runs, runs.columns).withColumn("copy_no", copies).drop("_length", "_start")
+    return spread(runs, [*keys, "_start"]).withColumn("copy_no", copies).drop("_length", "_start")
 
 
 def _with_salt(

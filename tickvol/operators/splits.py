@@ -113,7 +113,7 @@ def folds_as_splits(rows: DataFrame, n_folds: int) -> DataFrame:
 def tail_split(rows: DataFrame, validation_share: float = 0.3, order: Sequence[str] = TAIL_ORDER) -> DataFrame:
     """Repeat each row ``weight`` times, number all from 1 in ``row_no`` and mark the last as ``is_validation``."""
     placed, n_rows = with_offsets(rows, order, "weight")
-    numbered = repeat_rows(placed, "weight").withColumn("row_no", F.expr("offset + copy_no + 1"))
+    numbered = repeat_rows(placed, "weight", order).withColumn("row_no", F.expr("offset + copy_no + 1"))
     is_validation = F.col("row_no") > n_rows - share_of(n_rows, validation_share)
     return numbered.withColumn("is_validation", is_validation).drop("weight", "offset", "copy_no")
 

@@ -58,7 +58,7 @@ def distinct_training_rows(traded: DataFrame, targets: DataFrame) -> DataFrame:
 def training_set(features: DataFrame, trades: DataFrame, targets: DataFrame) -> DataFrame:
     """The feature rows with their ``target``, repeated once per trade and label row. Targets pass unchanged."""
     distinct = distinct_training_rows(traded_buckets(features, trades), targets)
-    return repeat_rows(distinct, "weight").select(*features.columns, "target")
+    return repeat_rows(distinct, "weight", [*BUCKET, "target"]).select(*features.columns, "target")
 
 
 def with_label_and_weight(traded: DataFrame, targets: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """Paths and readers for the tables in ``folder``."""
+
     spark: SparkSession
     folder: str
 
