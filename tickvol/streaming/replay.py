@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+# A delivery can come out of just a few tasks. Small row groups let many more share the reading of it.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 def deliveries_by_arrival(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Cut a table into ``count`` deliveries that cover equal ranges of the integer column ``arrival``."""
@@ -27,5 +30,5 @@ def replay(deliveries: Mapping[str, Sequence[DataFrame]], start: Callable[[], St
     """Put the next delivery into each inbox folder and run the job until it has caught up; repeat."""
     for arriving in zip(*deliveries.values(), strict=True):
         for inbox, rows in zip(deliveries, arriving):
-            rows.write.mode("append").parquet(inbox)
+            rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
         start().awaitTermination()
