@@ -38,7 +38,10 @@ def early_stopping(round_logs: DataFrame, patience: int = 20) -> DataFrame:
 
 
 def best_trial(stopped_curves: DataFrame) -> DataFrame:
-    """Per search: the trial with the lowest median ``best_rmspe`` over its splits; ties go to the earlier one."""
+    """Per search: the trial with the lowest median ``best_rmspe`` over its splits; ties go to the earlier one.
+
+    The exact median holds one number per split of a trial, however long the curves were.
+    """
     trials = (
         stopped_curves.dropna(subset="best_rmspe")
         .groupBy("search_id", "trial_no")
