@@ -76,16 +76,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Create a JSON file. It appears whole or not at all, and an existing file is never replaced.
+    """Create a JSON file. Infinite numbers and NaN are written as strings, as Spark's own writer does."""
+    write_bytes(spark, path, (json.dumps(_strict(document), indent=2) + "\n").encode("utf-8"))
 
-    JSON has no infinite numbers or NaN, so they are written as strings, as Spark's own writer does.
-    """
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. It appears whole or not at all, and an existing file is never replaced."""
     require_absent(spark, path)
     file_system, location = _resolve(spark, path)
     _, draft = _resolve(spark, join(location.getParent().toString(), f"_draft-{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write((json.dumps(_strict(document), indent=2) + "\n").encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):

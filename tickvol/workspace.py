@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import sys
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from importlib import resources
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,6 +25,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], files.TemporaryFolder] = {}
 _scoped_folder: ContextVar[files.TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,3 +91,27 @@ def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with the tasks that use it, so executors need not install the library."""
     for name in module_names:
         cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable in tasks, so that executors need not install it. It is sent once."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId not in _shipped_to:
+            folder = files.TemporaryFolder(spark, shared_folder(spark), "tickvol")
+            archive = files.join(folder.path, f"tickvol-{uuid.uuid4().hex[:12]}.zip")
+            files.write_bytes(spark, archive, _zipped_sources())
+            context.addPyFile(archive)
+            _shipped_to.add(context.applicationId)
+
+
+def _zipped_sources() -> bytes:
+    content, pending = io.BytesIO(), [(__package__, resources.files(__package__))]
+    with zipfile.ZipFile(content, "w") as archive:
+        while pending:
+            name, entry = pending.pop()
+            if entry.is_dir():
+                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    return content.getvalue()
