@@ -60,17 +60,21 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode("utf-8")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
