@@ -11,21 +11,44 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvol.llm.embedding_dedup import near_duplicate_vectors
+from tickvol.llm.html_extraction import extract_main_text
+from tickvol.llm.jaccard_join import near_duplicate_classes
 from tickvol.llm.language_id import identify_language, train_language_id
 from tickvol.llm.packing import document_pieces, pack_pieces
+from tickvol.llm.piece_coding import decode_pieces, encode_pieces
+from tickvol.llm.piece_lattice import PieceModel
 from tickvol.llm.quality import assess_quality
+from tickvol.llm.substring_dedup import find_repeats
 from tickvol.llm.token_store import read_token_store, write_token_store
 from tickvol.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tickvol.sources import files
 from tickvol.workspace import scratch_path
 
 
+def sentence_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model, and decode the ids again."""
+    model = PieceModel.load(spark, _tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    encoded = encode_pieces(read(spark, folder, "documents"), model)
+    return encoded.withColumns({"n_pieces": F.size("ids").cast("bigint"), "decoded": decode_pieces("ids", model)})
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, with a fifth of the labels held out for judging the scores."""
     scored = score_toxicity(read(spark, folder, "documents"), toxicity_model(spark, folder))
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", "predicted")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class the documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return near_duplicate_classes(read(spark, folder, "documents"), shingle_words=3, threshold=0.9)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article from every web page."""
+    return extract_main_text(read(spark, folder, "pages"))
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and tell where each piece went."""
     return packing_layout(read(spark, folder, "documents"), tokenizer_dir)
@@ -52,6 +75,22 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every 50-byte string that an earlier document has too, and report what each document loses."""
+    return find_repeats(read(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Class the vectors of one label that have a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read(spark, folder, "embeddings"), min_cosine=0.93)
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{table}.parquet"))
 
