@@ -85,6 +85,16 @@ def test_list_decoding_finds_every_filter_that_is_passed():
         assert code.best(unit[None])[0] == scores.argmax()
 
 
+@pytest.mark.parametrize("n_vectors", [100, 100_000])
+def test_filters_join_close_pairs_and_few_others(n_vectors):
+    code = design_code(64, n_vectors, 0.93, 0.995, seed=1)
+    first, aside = unit_rows(np.random.default_rng(1).standard_normal((1000, 64))).reshape(2, 500, 64)
+    aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
+    (rows, filters), (other_rows, others) = code.decode(first), code.decode(0.93 * first + (1 - 0.93**2) ** 0.5 * aside)
+    assert len(set(np.intersect1d(filters * 500 + rows, others * 500 + other_rows) % 500)) > 485
+    assert n_vectors * (len(filters) / 500) ** 2 / code.books.shape[1] ** len(code.books) < 100
+
+
 @pytest.mark.parametrize("dimension, tile_vectors", [(64, 512), (3, 8)])
 def test_vector_links_against_brute_force(spark, dimension, tile_vectors):
     chance = np.random.default_rng(1)

@@ -16,11 +16,14 @@ import numpy as np
 from tickvol.llm.arrays import places_in_runs
 
 # The codes to choose from, as the number of books and of words in each; every one is more selective than the last.
-_SHAPES = ((1, 1), (2, 8), (2, 32), (2, 128), (2, 512), (2, 2048), (3, 512), (3, 2048), (4, 1024), (4, 4096))
-_TRIAL_PAIRS = 512
+_SHAPES = ((2, 8), (2, 32), (2, 128), (2, 512), (2, 2048), (2, 8192), (2, 32768), (3, 2048), (3, 8192))
+# The code is broadcast, which limits the numbers in its books.
+MAX_CODE_NUMBERS = 1 << 23
+_TRIAL_PAIRS = 2048
 _VECTORS_PER_STEP = 64
-# What checking a chance candidate costs, counted in listed filters.
-_CANDIDATE_COST = 5
+# What checking a chance candidate and scoring a word cost, counted in listed filters.
+_CANDIDATE_COST, _WORD_COST = 5, 0.005
+_MOST_LISTED = 2000
 
 
 @dataclass(frozen=True)
@@ -44,19 +47,20 @@ class ProductCode:
 
     def _decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Extend partial filters book by book, with just the words whose loss against the best they can afford."""
-        n_words, lanes = self.books.shape[1], 4.0 * np.arange(len(vectors))
         scores = [vectors @ book.T for book in self.books]
+        tops = [score.max(axis=1) for score in scores]
+        slack = all_slack = np.maximum(sum(tops) - self.level, 0)
         row, filters = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-        slack = sum(score.max(axis=1) for score in scores) - self.level
-        for score in scores:
-            ranked = np.argsort(-score, axis=1)
-            loss = score.max(axis=1, keepdims=True) - np.take_along_axis(score, ranked, axis=1)
+        for score, top in zip(scores, tops):
+            owner, word = np.divmod(np.flatnonzero(score >= (top - all_slack)[:, None]), score.shape[1])
+            loss = top[owner] - score[owner, word]
             # Losses are below 4, so one search serves all vectors if each has a lane of that width.
-            affordable = np.searchsorted((loss + lanes[:, None]).ravel(), slack.clip(0) + lanes[row], side="right")
-            affordable -= row * n_words
-            row, filters, slack = (np.repeat(column, affordable) for column in (row, filters, slack))
-            choice = places_in_runs(affordable)
-            filters, slack = filters * n_words + ranked[row, choice], slack - loss[row, choice]
+            order = np.argsort(lanes := 4 * owner + loss)
+            first = np.searchsorted(lanes[order], 4 * row)
+            affordable = np.searchsorted(lanes[order], 4 * row + slack.clip(0), side="right") - first
+            row, filters, slack, first = (np.repeat(column, affordable) for column in (row, filters, slack, first))
+            chosen = order[first + places_in_runs(affordable)]
+            filters, slack = filters * score.shape[1] + word[chosen], slack - loss[chosen]
         return row, filters
 
 
@@ -72,13 +76,16 @@ def design_code(dimension: int, n_vectors: int, min_cosine: float, recall: float
     second = unit_rows(min_cosine * first + math.sqrt(1 - min_cosine**2) * aside)
 
     cheapest, least_cost = None, math.inf
-    for n_books, n_words in (shape for shape in _SHAPES if shape[0] <= dimension):
+    shapes = [shape for shape in _SHAPES if 2 * shape[0] <= dimension <= MAX_CODE_NUMBERS // math.prod(shape)]
+    for n_books, n_words in shapes or [(1, 32)]:
         code = _calibrated(_random_books(random, dimension, n_books, n_words), first, second, recall)
         listed = len(code.decode(first[:_VECTORS_PER_STEP])[0]) / _VECTORS_PER_STEP
-        cost = listed + _CANDIDATE_COST * n_vectors * listed**2 / n_words**n_books
-        if cost >= least_cost:
+        own_cost = listed + _WORD_COST * n_books * n_words
+        cost = own_cost + _CANDIDATE_COST * n_vectors * listed**2 / n_words**n_books
+        if cost < least_cost:
+            cheapest, least_cost = code, cost
+        if 1.5 * own_cost > least_cost or listed > _MOST_LISTED:
             break
-        cheapest, least_cost = code, cost
     return cheapest
 
 

@@ -40,7 +40,7 @@ _USABLE = (
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.93,
-    recall: float = 0.99,
+    recall: float = 0.995,
     seed: int = 0,
     tile_vectors: int = TILE_VECTORS,
 ) -> DataFrame:
