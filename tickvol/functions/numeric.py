@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-_FINE_GRID = 2.0**40
+_DIGIT = 2.0**20
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -31,15 +31,16 @@ def stable_sum(value: ColumnOrName) -> Column:
     """Aggregate: a sum of doubles that comes out the same however the rows are ordered or partitioned.
 
     A plain sum varies in its last bits with the order of addition. That is enough to flip ties and tree
-    splits between two runs. Here every term is cut into a whole number, a multiple of 2**-40 and a rest.
-    The first two add up without rounding while their totals stay below 2**53 and 2**13, and the rounding
-    of the rests lies far below the last bit of the result. Beyond those totals it is an ordinary sum.
+    splits between two runs. Here every term is cut into a whole number, two digits of 20 bits after the
+    point, and a rest. The digits are added as 64-bit integers, which have room for 2**44 rows. The whole
+    numbers add up exactly to 2**53, and the rounding of the rests lies far below the result's last bit.
     """
     value = as_column(value)
-    coarse = F.rint(value)
-    fine = F.rint(value * _FINE_GRID) / _FINE_GRID
-    fractions = F.sum(fine - coarse) + F.sum(value - fine)
-    return F.sum(coarse) + F.nanvl(fractions, F.lit(0.0))
+    whole = F.rint(value)
+    fraction = F.nanvl(value - whole, F.lit(0.0))
+    high, both = F.rint(fraction * _DIGIT), F.rint(fraction * _DIGIT**2)
+    digits = F.sum(high.cast("bigint")) / _DIGIT + F.sum((both - high * _DIGIT).cast("bigint")) / _DIGIT**2
+    return F.sum(whole) + (digits + F.sum(fraction - both / _DIGIT**2))
 
 
 def stable_mean(value: ColumnOrName) -> Column:

@@ -119,7 +119,7 @@ def fit_linear(rows: DataFrame, features: Sequence[str], weight: str = "weight")
 def train_by_epochs(
     train: Row, validation: Row, features: Sequence[str], max_epochs: int, patience: int, learning_rate: float
 ) -> EpochHistory:
-    """Full-batch gradient descent from zero, with early stopping, on the ``moments`` of the two sides.
+    """Full-batch gradient descent from the mean target, with early stopping, on the ``moments`` of the two sides.
 
     The gradient and the errors of an epoch follow exactly from the moments, so no epoch reads the data
     again. Steps are taken in whitened features, where correlated features don't slow the descent.
@@ -131,7 +131,7 @@ def train_by_epochs(
     scale = np.sqrt(np.where(inputs.diagonal() > 0, inputs.diagonal(), 1))
     whitening = np.linalg.pinv(inputs / np.outer(scale, scale), _RANK_TOLERANCE) / np.outer(scale, scale)
 
-    coefficients = best = np.zeros(len(inputs))
+    coefficients = best = np.append(with_target[0], np.zeros(len(features)))
     errors, best_epoch = ([], []), 0
     while len(errors[0]) < min(max_epochs, best_epoch + patience):
         coefficients = coefficients - learning_rate * whitening @ (inputs @ coefficients - with_target)
