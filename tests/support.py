@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from types import SimpleNamespace
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -55,6 +57,19 @@ def largest_task_share(rows: DataFrame) -> float:
     return rows.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts(normalize=True).max()
 
 
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> SimpleNamespace:
+    """How many rows the Spark jobs of ``action`` have ``read`` from files, ``shuffled`` and ``written``."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    stages = [*map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})]
+    counters = {"read": "inputRecords", "shuffled": "shuffleWriteRecords", "written": "outputRecords"}
+    return SimpleNamespace(**{name: sum(getattr(stage, of)() for stage in stages) for name, of in counters.items()})
+
+
 def weighted_fit(rows: pd.DataFrame) -> np.ndarray:
     """``w_vol, w_vol2, intercept`` by NumPy's least squares."""
     root = np.sqrt(rows["weight"].to_numpy(float))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import rows_moved
 from tickvol.operators import forecasts, microstructure, splits, ticks
 from tickvol.operators.features import book_features
 from tickvol.plans.dataset import Dataset
@@ -36,6 +37,17 @@ def test_ticks_are_scanned_and_shuffled_once_and_stay_in_the_jvm(data, plan_of,
     assert not re.search("Python|Pandas|SinglePartition|NestedLoop|Cartesian", plan)
 
 
+def test_the_book_is_read_twice_at_most(spark, large):
+    book = Dataset(spark, large).read("book_train")
+    assert rows_moved(spark, lambda: book_features(book).collect()).read <= 2 * book.count()
+
+
+def test_ticks_get_their_volatility_in_one_shuffle(spark, large):
+    book = Dataset(spark, large).read("book_train")
+    moved = rows_moved(spark, lambda: ticks.ticks_with_volatility(book).write.format("noop").mode("append").save())
+    assert moved.shuffled < 1.1 * book.count()
+
+
 def test_unused_levels_are_not_read(data, plan_of):
     plan = plan_of(book_features(data.read("book_train")).select("row_id", "vol"))
     assert "bid_price1" in plan and "bid_price2" not in plan

@@ -46,16 +46,23 @@ def max_of(value: ColumnOrName) -> Reduction:
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str], *, keep_copies: bool = False
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    *,
+    keep_copies: bool = False,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Add ``prev_<name>`` for each of ``values``: its value in the group's row just before.
 
     The last order column must identify a row within its group: rows that agree in it are copies.
-    Copies are returned once, or with ``keep_copies`` one after the other. The result keeps ``SLICE``.
+    Copies are returned once, or with ``keep_copies`` one after the other. The result keeps ``SLICE``. Pass
+    ``slicing`` to use cuts that were measured before.
 
     The row at each cut is also sent to the next slice, where it serves as predecessor and is dropped.
     """
-    slicing = Slicing.measure(rows, [*group, *order])
+    slicing = slicing or Slicing.measure(rows, [*group, *order])
     labelled = slicing.label(slicing.fold_crowds(rows).drop(COPIES))
     visits = F.when(slicing.is_cut(), F.expr("array(0, 1)")).otherwise(F.expr("array(0)"))
     overlapping = labelled.withColumn("_guest", F.explode(visits)).withColumn(SLICE, F.expr(f"{SLICE} + _guest"))
@@ -89,12 +96,15 @@ def with_running(
     return _across_slices(at_seams, slicing.distribute(labelled), group, order, before, total or {})
 
 
-def with_totals(sliced: DataFrame, group: Sequence[str], total: Mapping[str, Reduction]) -> DataFrame:
+def with_totals(
+    sliced: DataFrame, group: Sequence[str], total: Mapping[str, Reduction], at_seams: DataFrame | None = None
+) -> DataFrame:
     """Add aggregates over the whole group to a result of this module, in the slices it already has.
 
-    ``group`` must be leading columns of the order that the rows were sliced in.
+    ``group`` must be leading columns of the order that the rows were sliced in. ``at_seams`` is a cheaper way
+    to the rows of the groups that lie in several slices; without it, ``sliced`` is computed twice.
     """
-    return _across_slices(sliced, sliced, group, [], {}, total)
+    return _across_slices(sliced if at_seams is None else at_seams, sliced, group, [], {}, total)
 
 
 def with_mean_rank(rows: DataFrame, group: Sequence[str], value: str, ids: Sequence[str], name: str) -> DataFrame:

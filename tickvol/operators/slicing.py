@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType
 
+from tickvol.workspace import small_table
+
 SLICE = "_slice"
 COPIES = "copies"
 
@@ -28,6 +30,9 @@ DEFAULT_ROWS_PER_SLICE = 4_000_000
 # Together these bound the sample, and every per-slice table that is collected or broadcast.
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 64
+# The first pass samples about this many of a partition's first rows, and thins out after this many partitions.
+_HEAD_ROWS = 1024
+_FULL_RATE_PARTITIONS = 8192
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
@@ -84,12 +89,9 @@ class Slicing:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Slicing:
-        """Count and sample the key columns. ``rows`` is read twice, so it should be a stored table."""
+        """Count and sample the key columns. That reads ``rows``, so it should be a stored table."""
         keyed = rows.select(*keys)
-        n_rows = keyed.count()
-        n_tasks = task_count(rows.sparkSession, n_rows)
-        fraction = min(1.0, n_tasks * SAMPLES_PER_SLICE / max(n_rows, 1))
-        sample = keyed.sample(fraction, seed=0).withColumn("_hash", F.xxhash64(*keys)).toArrow()
+        n_rows, n_tasks, sample = _count_and_sample(keyed)
 
         hashes, counts = np.unique(sample["_hash"].to_numpy(), return_counts=True)
         heavy = counts >= SAMPLES_PER_SLICE
@@ -126,6 +128,26 @@ class Slicing:
                 rows = rows.where(is_among(name, (cut[name] for cut in self.cuts)))
         return rows
 
+    def around_seams(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The rows of the groups that lie in several slices, and of the group just before each.
+
+        ``group`` must be leading integer keys. There are at most four such groups per slice.
+        """
+        spanning = {tuple(cut[name] for name in group) for cut in self.cuts}
+        if self.crowded:
+            spanning |= set(map(tuple, rows.where(self.is_crowded()).select(*group).distinct().collect()))
+        bounds, own = [dict(zip(group, key)) for key in sorted(spanning)], F.struct(*group)
+        same_lead = rows.select(*group).where(is_among(group[0], (key[0] for key in spanning)))
+        placed = with_count_below(same_lead.distinct(), "_next", own, bounds)
+        is_before = own < F.get(array_literal(bounds, same_lead.schema), "_next")
+        previous = placed.where(is_before).groupBy("_next").agg(F.max(own)).collect()
+        wanted = spanning | {tuple(key) for _, key in previous}
+
+        listed = small_table(rows.sparkSession, wanted, same_lead.schema)
+        for position, name in enumerate(group):
+            rows = rows.where(is_among(name, (key[position] for key in wanted)))
+        return rows.join(F.broadcast(listed), list(group), "left_semi").select(*rows.columns)
+
     def crowds(self, rows: DataFrame) -> DataFrame:
         """The distinct rows with a crowded key, each with its number of ``COPIES``."""
         return rows.where(self.is_crowded()).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
@@ -142,3 +164,28 @@ class Slicing:
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Shuffle every slice to a task of its own."""
         return labelled.repartitionById(self.n_slices, SLICE)
+
+
+def _count_and_sample(keyed: DataFrame) -> tuple[int, int, pa.Table]:
+    """The number of rows, the tasks that they call for, and an even sample of the keys with their ``_hash``.
+
+    The right rate is known only with the count. So the counting pass samples at the rate for large tables, and
+    early rows more densely, and the surplus is dropped afterwards. Only if too few are left is there a second pass.
+    """
+    spark, keys = keyed.sparkSession, keyed.columns
+    base = SAMPLES_PER_SLICE / int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    partition, place = "(shiftright(_id, 33) + 1)", f"((_id & {2**33 - 1}) + 1)"
+    rate = f"greatest({base}D * least(1, {_FULL_RATE_PARTITIONS} / {partition}), {_HEAD_ROWS} / {partition} / {place})"
+    numbered = keyed.selectExpr("*", "rand(0) AS _draw", "monotonically_increasing_id() AS _id")
+    drawn = numbered.withColumn("_rate", F.expr(rate))
+    # All rows outside the sample fall into one group of nulls.
+    tallies = drawn.groupBy(*(F.expr(f"if(_draw < _rate, {name}, NULL) AS {name}") for name in [*keys, "_draw"]))
+    found = tallies.agg(F.count("*").alias("_n"), F.min("_rate").alias("_rate")).withColumn("_hash", F.xxhash64(*keys))
+    found = found.toArrow()
+
+    n_rows = int(found["_n"].to_numpy().sum())
+    n_tasks = task_count(spark, n_rows)
+    fraction = min(1.0, n_tasks * SAMPLES_PER_SLICE / max(n_rows, 1))
+    if found["_rate"].to_numpy().min(initial=1) < 0.9 * fraction:
+        return n_rows, n_tasks, keyed.sample(fraction, seed=0).withColumn("_hash", F.xxhash64(*keys)).toArrow()
+    return n_rows, n_tasks, found.filter(pa.array(found["_draw"].to_numpy() < fraction))

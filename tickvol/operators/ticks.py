@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickvol.functions.prices import level_wap, log_return
 from tickvol.operators.ordered import sum_of, with_previous, with_totals
-from tickvol.operators.slicing import SLICE
+from tickvol.operators.slicing import SLICE, Slicing
 from tickvol.sources.schemas import BUCKET, QUOTE_COLUMNS
 
 # "stock" measures a bucket's first return from the last tick of the bucket before; "bucket" does not.
@@ -42,7 +42,9 @@ def best_level_prices(book: DataFrame) -> DataFrame:
     return book.select(*TICK_KEY, level_wap(1).alias("wap1")).where(f"{IS_PLACED} AND wap1 IS NOT NULL")
 
 
-def with_log_returns(prices: DataFrame, scope: Scope = "stock", *, keep_copies: bool = False) -> DataFrame:
+def with_log_returns(
+    prices: DataFrame, scope: Scope = "stock", *, keep_copies: bool = False, slicing: Slicing | None = None
+) -> DataFrame:
     """Add ``log_return1``, ``log_return2`` and ``opens_bucket`` to ticks that have their WAPs.
 
     A return is null for the first tick and wherever either price is missing: a gap blanks two returns
@@ -51,7 +53,7 @@ def with_log_returns(prices: DataFrame, scope: Scope = "stock", *, keep_copies:
     if scope not in ("stock", "bucket"):
         raise ValueError(f"scope must be 'stock' or 'bucket', got {scope!r}")
     group, order = (BUCKET, ORDER_IN_BUCKET) if scope == "bucket" else (["stock_id"], ["time_id", *ORDER_IN_BUCKET])
-    linked = with_previous(prices, group, order, ["time_id", "wap1", "wap2"], keep_copies=keep_copies)
+    linked = with_previous(prices, group, order, ["time_id", "wap1", "wap2"], keep_copies=keep_copies, slicing=slicing)
     returns = {f"log_return{level}": log_return(f"wap{level}", f"prev_wap{level}") for level in VOLATILITY_OF_LEVEL}
     opens_bucket = F.expr("prev_time_id IS DISTINCT FROM time_id")
     return linked.withColumns({**returns, "opens_bucket": opens_bucket}).drop("prev_time_id", "prev_wap1", "prev_wap2")
@@ -64,8 +66,11 @@ def tick_log_returns(book: DataFrame, scope: Scope = "stock") -> DataFrame:
 
 def ticks_with_volatility(book: DataFrame, scope: Scope = "stock") -> DataFrame:
     """Every tick with its prices, its returns and its bucket's volatility; missing values become zero."""
-    ticks = with_log_returns(with_wap(book.where(IS_PLACED)), scope, keep_copies=True)
+    prices = with_wap(book.where(IS_PLACED))
+    slicing = Slicing.measure(prices, [*BUCKET, *ORDER_IN_BUCKET])
+    ticks = with_log_returns(prices, scope, keep_copies=True, slicing=slicing)
+    at_seams = with_log_returns(slicing.around_seams(prices, BUCKET), scope, keep_copies=True, slicing=slicing)
     filled = ticks.fillna(0, [*QUOTE_COLUMNS, "wap1", "wap2", "log_return1", "log_return2"])
     variances = {name: sum_of(F.pow(f"log_return{level}", 2)) for level, name in VOLATILITY_OF_LEVEL.items()}
-    summed = with_totals(filled.drop("opens_bucket"), BUCKET, variances)
+    summed = with_totals(filled.drop("opens_bucket"), BUCKET, variances, at_seams)
     return summed.withColumns({name: F.sqrt(name) for name in variances}).drop(SLICE)
