@@ -22,6 +22,7 @@ SCHEMAS = {
     "book_train": schemas.BOOK,
     "book_test": schemas.BOOK,
     "trade_train": schemas.TRADES,
+    "trade_test": schemas.TRADES,
     "train_targets": schemas.TARGETS,
     "target_lines": schemas.TARGET_LINES,
     "past_forecasts": schemas.FORECASTS,
@@ -59,6 +60,7 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
         "model_runs": _model_runs(),
         "model_nodes": _model_nodes(rng),
         "book_listing": _listing(),
+        "trade_test": _trades(random.Random(0), unseen[::2]),
     }
     for rows in tables.values():
         rng.shuffle(rows)

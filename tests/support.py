@@ -64,8 +64,10 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> SimpleNames
     action()
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    stages = [*map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})]
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    stages = [status.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     counters = {"read": "inputRecords", "shuffled": "shuffleWriteRecords", "written": "outputRecords"}
     return SimpleNamespace(**{name: sum(getattr(stage, of)() for stage in stages) for name, of in counters.items()})
 

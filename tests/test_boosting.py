@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import mse, rmspe, stated
-from tickvol.models import scoring, store
+from tickvol.models import cells, scoring, store
 from tickvol.models.grid_boosting import GridBooster, fit_on_grid
 from tickvol.models.params import BoostingParams
+from tickvol.models.row_boosting import RowBooster, fit_on_rows
 from tickvol.models.trees import Node, TreeModel, walk
-from tickvol.models.wide_boosting import fit_wide
+from tickvol.models.validation import CrossValidation
 from tickvol.operators.distributions import quantile_edges
 from tickvol.operators.splits import shuffle_split
 from tickvol.plans import boosted as queries
@@ -65,7 +66,7 @@ def split(spark, medium):
 
 @pytest.fixture(scope="module")
 def booster(split):
-    return GridBooster(split, FEATURES, 1, seed=0)
+    return GridBooster(split, FEATURES, 1, seed=0, samples_rows=True)
 
 
 @pytest.mark.parametrize("data", ["small", "messy"])
@@ -77,7 +78,7 @@ def test_stumps_on_the_grid_equal_stumps_on_the_rows(spark, request, data):
     assert np.allclose([row[2:] for row in actual], [row[2:] for row in expected], rtol=1e-7, atol=1e-15)
 
 
-@pytest.mark.parametrize("fit", [fit_on_grid, fit_wide])
+@pytest.mark.parametrize("fit", [fit_on_grid, fit_on_rows])
 @pytest.mark.parametrize(
     ("params", "expected"),
     [
@@ -103,7 +104,7 @@ def test_penalties_shrink_or_prevent_a_split(spark, penalty, step):
     assert model.predict({"vol": np.array([0, 1]), "vol2": np.zeros(2)}) == pytest.approx([4 - step, 4 + step])
 
 
-@pytest.mark.parametrize("fit", [fit_on_grid, fit_wide])
+@pytest.mark.parametrize("fit", [fit_on_grid, fit_on_rows])
 @pytest.mark.parametrize(("keep", "expected"), [("best", [1, 5]), ("refit", [2, 6])])
 def test_a_refit_learns_from_the_validation_side_too(spark, fit, keep, expected):
     rows = small_table(spark, CORNERS, ROWS).selectExpr("*", "int(vol) AS stock_id", "int(vol2) AS time_id")
@@ -142,9 +143,50 @@ def test_trials_side_by_side_equal_trials_alone(booster):
     assert booster.fit(trials)[17] == booster.fit([trials[17]])[0]
 
 
-def test_wide_boosting_waits_out_its_patience(split):
+@pytest.mark.parametrize("rows_per_block", [100_000, 700])
+def test_boosting_on_rows_equals_boosting_on_the_grid(split, monkeypatch, rows_per_block):
+    monkeypatch.setattr("tickvol.models.row_boosting._SUMS_PER_TASK", 2)
+    monkeypatch.setattr("tickvol.models.row_boosting._PASSES_PER_UPDATE", 3)
+    trials = [
+        BoostingParams(max_depth=4, num_leaves=7, n_estimators=4, learning_rate=0.5, min_data_in_leaf=99),
+        BoostingParams(n_estimators=14, colsample_bytree=0.5, reg_alpha=0.1, reg_lambda=9.0, min_child_samples=30),
+    ]
+    on_rows = RowBooster(split, FEATURES, 1, 0, "rmse", rows_per_block).fit(trials)
+    rows = split.toPandas()
+    for [fit], [expected] in zip(on_rows, GridBooster(split, FEATURES, 1, 0, "rmse").fit(trials)):
+        assert [node[:4] for node in fit.model.nodes()] == [node[:4] for node in expected.model.nodes()]
+        assert fit.scores == pytest.approx(expected.test_rmse) and fit.test_rmspe == pytest.approx(expected.test_rmspe)
+        errors = abs(fit.model.predict(columns(rows)) - rows.target)
+        assert fit.test_mae[fit.best_round - 1] == pytest.approx(np.average(errors, weights=rows.weight * rows.is_test))
+    assert len(on_rows[0][0].model.trees[1]) == 2 * 7 - 1
+
+
+def test_sampling_chooses_among_the_buckets_of_a_crowded_cell(spark):
+    # Four cells of 5,000 buckets. In each, a tenth lies far above the mean and a tenth as far below it.
+    target = "10D + CASE id div 4 % 10 WHEN 0 THEN 5 WHEN 1 THEN -5 ELSE 0 END AS target"
+    keys = ["id AS stock_id", "0 AS time_id", "0 AS split_no", "false AS is_test"]
+    rows = spark.range(20_000).selectExpr(*keys, "id % 2 AS vol", "id div 2 % 2 AS vol2", target, "1 AS weight")
+    parts = cells.Cells(GridBooster(rows, FEATURES, 1, seed=0, samples_rows=True).grid.toPandas(), FEATURES)
+    residual, rng = parts.mean - 10, np.random.default_rng(0)
+
+    bagged = cells.sample_parts(parts, residual, BoostingParams(neg_bagging_fraction=0.5), rng) > 0
+    cell = (2 * parts.columns["vol"] + parts.columns["vol2"]).astype(int)
+    assert (abs(np.bincount(cell, parts.buckets * bagged) - 2750) < 2000).all() and bagged[residual > 0].all()
+    always_seen = cells.sample_parts(parts, residual, BoostingParams(boosting="goss"), rng) == 1
+    assert (always_seen == (abs(residual) == 5)).all() and parts.buckets[always_seen].sum() == 4000
+
+
+def test_a_tree_that_would_grow_too_deep_is_not_cut_short_in_silence(spark, monkeypatch):
+    monkeypatch.setattr("tickvol.models.growth.DEEPEST_TREE", 3)
+    rows = small_table(spark, [(n, 0, 9.0**n, 1) for n in range(5)], ROWS)
+    assert len(fit_all(rows.limit(4), BoostingParams(max_depth=99, n_estimators=1), fit_on_rows).model.trees[1]) == 7
+    with pytest.raises(ValueError, match="deeper than 3"):
+        fit_all(rows, BoostingParams(max_depth=99, n_estimators=1), fit_on_rows)
+
+
+def test_boosting_on_rows_waits_out_its_patience(split):
     gappy = split.withColumn("vol2", F.when(F.col("weight") > 1, F.col("vol2")))
-    fit = fit_wide(gappy, F.col("is_test"), FEATURES, BoostingParams(max_depth=2, patience=4), seed=0)
+    fit = fit_on_rows(gappy, F.col("is_test"), FEATURES, BoostingParams(max_depth=2, patience=4), seed=0)
     rows = gappy.where("is_test").toPandas()
     assert len(fit.model.trees) == fit.best_round == len(fit.test_rmspe) - 4
     assert fit.best_rmspe == pytest.approx(rmspe(rows, fit.model.predict(columns(rows))))
@@ -152,8 +194,14 @@ def test_wide_boosting_waits_out_its_patience(split):
 
 
 def test_settings_that_cannot_work_are_refused(split):
-    with pytest.raises(ValueError, match="reg_lambda"):
-        fit_wide(split, F.col("is_test"), FEATURES, BoostingParams(reg_lambda=1.0), seed=0)
+    with pytest.raises(ValueError, match="dart"):
+        fit_on_rows(split, F.col("is_test"), FEATURES, BoostingParams(boosting="dart"), seed=0)
+    with pytest.raises(ValueError, match="samples_rows"):
+        GridBooster(split, FEATURES, 1, seed=0).fit([BoostingParams(boosting="goss")])
+    unknown = [{"features": ["luck"]}, {"splitter": "luck"}, {"metric": "luck"}, {"learner": "luck"}]
+    for choice in [*unknown, {"metric": "mae"}, {"features": ["vol", "vol2", "local_vol"]}]:
+        with pytest.raises(ValueError, match="luck" if choice in unknown else "learner rows"):
+            CrossValidation(**choice)
     with pytest.raises(ValueError, match="cells"):
         GridBooster(split, ["a", "b", "c"], 1, seed=0)
     invalid = {"max_depth": 0, "num_leaves": 2.5, "learning_rate": 2, "boosting": "rf", "reg_alpha": -1}

@@ -51,3 +51,10 @@ def test_a_mistyped_input_does_not_use_up_the_output_folder(spark, tmp_path, cap
     with pytest.raises(SystemExit, match="1"):
         main(["tune", f"--weighted-table={tmp_path}/absent", f"--output={tmp_path}/run"])
     assert "absent does not exist" in capsys.readouterr().err and not (tmp_path / "run").exists()
+
+
+def test_a_missing_column_does_not_use_up_the_output_folder(spark, small, tmp_path, capsys):
+    inputs = {"book": "trade_train", "trades": "trade_train", "targets": "train_targets"}
+    with pytest.raises(SystemExit, match="1"):
+        main(["tune", *(f"--{key}={small}/{name}.parquet" for key, name in inputs.items()), f"--output={tmp_path}/run"])
+    assert "lacks the required column" in capsys.readouterr().err and not (tmp_path / "run").exists()

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, flat_book
+from tests.support import assert_same_rows, flat_book, rows_moved
 from tickvol.jobs import prepare
 from tickvol.jobs.refresh import FeatureStore
 from tickvol.operators import compaction
@@ -101,6 +101,25 @@ def test_a_late_tick_rewrites_only_its_bucket_and_the_next(spark, tmp_path):
         assert_same_rows(store.features.read().drop("n_ticks"), book_features(flat_book(spark, [*HISTORY, LATE_TICK])))
 
 
+def test_a_merge_costs_the_same_however_long_the_history(spark, tmp_path):
+    store, book = FeatureStore(spark, str(tmp_path)), []
+
+    def merge(*keys):
+        ticks = [(len(book) + n, *key, 1 + (len(book) + n) % 7 / 100) for n, key in enumerate(keys)]
+        book.extend(ticks)
+        return rows_moved(spark, lambda: store.merge(flat_book(spark, ticks)))
+
+    batches = [[(stock, 10 * (5 * n + k), 0) for stock in range(4) for k in range(5)] for n in range(20)]
+    costs = [merge(*batch) for batch in [[*batches[0], (9, 0, 0)], *batches[1:]]]
+    assert all((cost.read, cost.written) == (costs[4].read, costs[4].written) for cost in costs[4:])
+    late = merge((2, 300, 5), (2, 1000, 0))
+    assert late.read < costs[4].read and late.written < costs[4].written
+    # A stock that was halted since the first batch finds its last price, and one that is new finds none.
+    merge((9, 500, 0), (8, 500, 0))
+    merge((9, 250, 0))
+    assert_same_rows(store.features.read().drop("n_ticks"), book_features(flat_book(spark, book)))
+
+
 def test_merges_stay_small_after_compaction(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
     store.merge(flat_book(spark, HISTORY * 2))

@@ -2,11 +2,13 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import design, mse, rmspe, stated, weighted_fit
+from tests.support import assert_same_rows, design, mse, rmspe, stated, weighted_fit
 from tickvol.jobs import linear as jobs
 from tickvol.models import linear
 from tickvol.models.store import load_model
+from tickvol.operators.training import WIDE_FEATURES
 from tickvol.plans import linear as queries
 from tickvol.plans.dataset import Dataset
 from tickvol.workspace import small_table
@@ -100,3 +102,61 @@ def test_epochs_approach_the_optimum_and_stop_on_time(spark, request, data):
     assert history.train_mse[best] == pytest.approx(mse(train, design(train) @ kept), rel=1e-9)
     assert history.validation_mse[best] == pytest.approx(mse(validation, design(validation) @ kept), rel=1e-9)
     assert min(history.train_mse) <= mse(train, design(train) @ weighted_fit(train)) + 0.05 * train.target.var(ddof=0)
+
+
+@pytest.mark.parametrize("validation_level", [0.002, 0.012])
+def test_epochs_near_the_optimum_however_unlike_the_validation_side_is(spark, validation_level):
+    rows = spark.range(8000).selectExpr("id >= 5600 AS is_validation", "rand(1) / 200 AS vol", "rand(2) / 200 AS vol2")
+    target = F.expr(f"if(is_validation, {validation_level}D, 0.005D) + vol / 5 + randn(3) / 5000")
+    labelled = rows.withColumns({"target": target, "weight": F.lit(1)})
+    sides = sorted(labelled.groupBy("is_validation").agg(*linear.moments(FEATURES)).collect())
+    history = linear.train_by_epochs(*sides, FEATURES, max_epochs=300, patience=20, learning_rate=0.1)
+    train = labelled.where("NOT is_validation").toPandas()
+    assert min(history.train_mse) <= mse(train, design(train) @ weighted_fit(train)) + 0.05 * train.target.var(ddof=0)
+
+
+def test_a_fit_to_millions_of_rows_is_the_same_in_any_layout(spark):
+    uniform = "pmod(xxhash64(id, {}), 1000003) / 1e8".format
+    values = [f"{uniform(1)} AS vol", f"{uniform(2)} AS vol2", f"{uniform(1)} + {uniform(3)} AS target"]
+    layouts = (spark.range(0, 2_000_000, 1, n).selectExpr(*values, "1 + id % 20 AS weight") for n in (1, 5, 16))
+    assert len({linear.fit_linear(rows, FEATURES) for rows in layouts}) == 1
+
+
+@pytest.mark.parametrize("data", ["small", "messy"])
+def test_the_backtest_equals_a_refit_before_every_time_id(spark, request, data):
+    folder = request.getfixturevalue(data)
+    rows, expected = stated(folder, "weighted_training_set").assign(prediction=np.nan), []
+    for time_id, now in rows.groupby("time_id"):
+        past, error = rows[rows.time_id < time_id], None
+        if len(past) >= 10:
+            rows.loc[now.index, "prediction"] = prediction = design(now) @ weighted_fit(past)
+            error = rmspe(now, prediction)
+        so_far = rmspe(rows.dropna(), rows.dropna().prediction) if error else None
+        expected.append((time_id, len(past), len(now), error, rmspe(now, now.vol), so_far))
+    assert_same_rows(queries.walk_forward_backtest(spark, folder), expected)
+
+
+def test_forward_selection_equals_a_refit_of_every_candidate(spark, small, tmp_path):
+    rows = stated(small, "wide_training_set").fillna(0)
+    rows = rows.assign(mean_depth=7.0, local_vol=2 * rows.vol + 1)
+    rows.to_parquet(tmp_path / "wide.parquet")
+    fold = 5 * (rows.time_id.rank(method="dense") - 1) // rows.time_id.nunique()
+
+    def scores(features):
+        inputs, root = rows[features].assign(one=1).to_numpy(float), np.sqrt(rows.weight.to_numpy(float))
+        inputs = inputs / abs(inputs).max(axis=0)
+        for test in (fold == k for k in range(5)):
+            fitted = np.linalg.lstsq((inputs * root[:, None])[~test], (rows.target * root)[~test], rcond=0)[0]
+            yield rmspe(rows[test], inputs[test] @ fitted)
+
+    expected, left = [], [name for name in WIDE_FEATURES if name not in ("mean_depth", "local_vol")]
+    while left:
+        tried = {name: list(scores([*(step[1] for step in expected), name])) for name in left}
+        left.remove(best := min(tried, key=lambda name: np.median(tried[name])))
+        expected.append((len(expected) + 1, best, tried[best], np.median(tried[best])))
+    n_selected = min(expected, key=lambda step: step[-1])[0]
+    inputs = jobs.TrainingInputs(weighted_table=str(tmp_path / "wide.parquet"))
+    steps = jobs.select_features(spark, inputs, str(tmp_path / "run"))
+    assert_same_rows(steps, [(*step, step[0] <= n_selected) for step in expected], tolerance=1e-7)
+    saved = jobs.CrossValidation().updated_from(spark, str(tmp_path / "run/features.json"))
+    assert saved.features == [step[1] for step in expected[:n_selected]]

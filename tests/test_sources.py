@@ -1,5 +1,6 @@
 import json
 import math
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -7,10 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_moved
 from tickvol import workspace
+from tickvol.jobs import prepare
 from tickvol.operators.features import book_features
+from tickvol.operators.quality import book_quality_report
+from tickvol.plans.dataset import Dataset
 from tickvol.sources import files, schemas, stored_table
+from tickvol.sources.id_ranges import MAX_RANGES, IdRanges
 from tickvol.sources.readers import read_book, read_stock_folders, read_targets
 from tickvol.sources.schemas import SchemaError
 from tickvol.sources.stored_table import StoredTable
@@ -46,6 +51,21 @@ def test_chosen_folders_are_read_as_often_as_listed(spark, raw_folders):
         read_stock_folders(spark, [raw_folders])
 
 
+def test_a_folder_that_is_listed_twice_gives_its_features_twice(spark, raw_folders, tmp_path):
+    folders = [f"{raw_folders}/stock_id={stock_id}" for stock_id in (8, 3, 8)]
+    features = prepare.build_folder_features(spark, folders, str(tmp_path / "features"))
+    assert_same_rows(features.select("row_id", "vol"), [("3-5", math.sqrt(5) * math.log(2)), *[("8-5", 0.0)] * 2])
+
+
+@pytest.mark.parametrize("name", ["book", "other place é", "third"])
+def test_a_sorted_stock_in_several_files_has_no_late_ticks(spark, tmp_path, name):
+    (tmp_path / name / "stock_id=1").mkdir(parents=True)
+    for part in range(4):
+        columns = {"time_id": [part] * 9, "seconds_in_bucket": range(9), **dict.fromkeys(schemas.QUOTE_COLUMNS, [1] * 9)}
+        pq.write_table(pa.table(columns), tmp_path / name / f"stock_id=1/part-{part}.parquet")
+    assert book_quality_report(read_book(spark, str(tmp_path / name))).first().n_late == 0
+
+
 @pytest.mark.parametrize(
     ("damage", "complaint"),
     [
@@ -66,6 +86,13 @@ def test_csv_labels_are_matched_by_column_name(spark, tmp_path):
     assert_same_rows(read_targets(spark, str(tmp_path)), expected)
 
 
+def test_csv_files_in_one_folder_may_order_their_columns_differently(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("stock_id,time_id,target\n1,5,0.1\n")
+    (tmp_path / "b b.csv").write_text("target,time_id,stock_id\n0.2,6,2\n")
+    (tmp_path / "empty.csv").write_text("")
+    assert_same_rows(read_targets(spark, str(tmp_path)), [(1, 5, 0.1), (2, 6, 0.2)])
+
+
 def test_csv_labels_need_their_columns(spark, tmp_path):
     (tmp_path / "labels.csv").write_text("stock_id,time_id\n1,5\n")
     with pytest.raises(SchemaError, match="target"):
@@ -98,6 +125,20 @@ def test_upserts_replace_by_key_and_leave_earlier_reads_alone(spark, tmp_path, m
     assert_same_rows(first, [(1, "a"), (2, "a")])
 
 
+def test_upserts_never_rewrite_more_than_a_multiple_of_their_own_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 2)
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    written = [rows_moved(spark, lambda: table.upsert(spark.range(10 * n, 10 * n + 10))).written for n in range(12)]
+    assert max(written) == 40 and table.read().count() == 120
+
+
+def test_one_far_off_id_does_not_widen_the_range_of_very_many(spark):
+    ids = spark.range(10**9, 10**9 + 30_000).union(spark.range(1))
+    ranges = IdRanges.of(ids, "id")
+    assert len(ranges.bounds) <= MAX_RANGES and ids.where(ranges.holds("id")).count() == 30_001
+    assert not ranges.overlaps(IdRanges([(1, 10**9 - 1)]))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["id"])
     table.replace(pairs(spark, (1, "a")))
@@ -126,6 +167,13 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_job_leaves_no_scratch_tables(spark, small, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    assert prepare.build_wide_training_set(spark, Dataset(spark, small).inputs, str(tmp_path / "wide")).count()
+    assert set(shared.rglob("*.parquet")) <= before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

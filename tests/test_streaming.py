@@ -90,6 +90,14 @@ def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path):
     assert_same_rows(StoredTable(spark, f"{output}/features").read().select("row_id", "vol"), [("7-10", math.log(2))])
 
 
+def test_a_stream_reads_the_wide_integers_that_a_batch_reads(spark, tmp_path):
+    ticks = flat_book(spark, [(1, 7, 10, 0, 1.0), (2, 7, 10, 1, 2.0)])
+    wide = ticks.withColumns({name: ticks[name].cast("bigint") for name, kind in ticks.dtypes if kind == "int"})
+    wide.write.parquet(str(tmp_path / "inbox"))
+    book.stream_features(spark, str(tmp_path / "inbox"), str(tmp_path / "output")).awaitTermination()
+    assert StoredTable(spark, f"{tmp_path}/output/features").read().first().vol == pytest.approx(math.log(2))
+
+
 def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
     flat_book(spark, [(1, 7, 10, 0, 1.0)]).drop("tick_id").write.parquet(str(tmp_path / "inbox"))
     with pytest.raises(SchemaError, match="tick_id"):

@@ -90,9 +90,9 @@ def test_tuning_saves_its_winner_for_the_fold_models(spark, medium, tmp_path):
     [winner] = [trial for trial in trials if trial.is_best]
     rows = stated(medium, "weighted_training_set")
 
-    assert trials == queries.tune_job(spark, medium).collect()
+    assert [(*trial[:6], trial.scores, *trial[-4:]) for trial in trials] == queries.tune_job(spark, medium).collect()
     assert winner == min(trials, key=lambda trial: np.median(trial.scores))
-    assert winner.median_rmspe < rmspe(rows, np.average(rows.target, weights=rows.weight))
+    assert winner.median_score < rmspe(rows, np.average(rows.target, weights=rows.weight))
     for name, dimension in tuning.tree_shape_space(2).items():
         assert all(dimension.low <= trial[name] <= dimension.high for trial in trials)
         assert getattr(store.parse_tuned_params((tmp_path / "params.json").read_text()), name) == winner[name]

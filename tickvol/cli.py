@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tickvol.jobs import boosted, evaluate, folds, linear, predict, prepare, refresh, search
+from tickvol.jobs import boosted, evaluate, folds, linear, predict, prepare, promotion, refresh, search
 from tickvol.plans.catalog import describe_queries, run_query
 from tickvol.session import get_session
 from tickvol.streaming import book, closing, totals
@@ -38,6 +38,8 @@ JOBS = {
     "fit-linear": linear.fit_on_all,
     "train-linear": linear.train_linear,
     "train-linear-epochs": linear.train_linear_by_epochs,
+    "backtest": linear.walk_forward,
+    "select-features": linear.select_features,
     "train-boosted": boosted.train_boosted,
     "train-wide": boosted.train_wide_boosted,
     "fit-stumps": boosted.fit_stumps,
@@ -45,7 +47,10 @@ JOBS = {
     "tune": search.tune,
     "tune-adaptive": search.tune_adaptively,
     "kfold": folds.train_folds,
+    "kfold-nodes": folds.publish_fold_models,
+    "retrain-promote": promotion.retrain_and_promote,
     "score": predict.score,
+    "explain": predict.explain,
     "tune-kfold-score": predict.tune_train_and_score,
     "forecast-metrics": evaluate.measure_forecasts,
     "cv-summary": evaluate.summarize_folds,
@@ -122,10 +127,10 @@ def _add_option(command, name: str, kind: type, default: object, text: str = "")
         kind = typing.get_args(kind)[0]
     if typing.get_origin(kind) is typing.Literal:
         form = {"choices": typing.get_args(kind)}
-    elif typing.get_origin(kind) is list:
+    elif typing.get_origin(kind) in (list, Sequence):
         form = {"nargs": "+", "type": typing.get_args(kind)[0]}
     elif kind is bool:
-        form = {"action": "store_true"}
+        form = {"action": argparse.BooleanOptionalAction}
     else:
         form = {"type": kind}
     required = default is inspect.Parameter.empty

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from tickvol.functions import metrics
 from tickvol.jobs.runs import RunFolder, TrainingInputs, has_enough_buckets
-from tickvol.models.grid_boosting import fit_on_grid, grid_fits
+from tickvol.models.grid_boosting import fit_on_grid
 from tickvol.models.params import BoostedFit, BoostingParams, default_depth
+from tickvol.models.row_boosting import fit_on_rows
 from tickvol.models.scoring import predict
 from tickvol.models.store import save_model
-from tickvol.models.wide_boosting import fit_wide
 from tickvol.operators.features import BOOK_FEATURES
 from tickvol.operators.splits import DEFAULT_SEED, nested_holdout_split
 from tickvol.operators.training import WIDE_FEATURES
 from tickvol.sources.schemas import BUCKET
 from tickvol.sources.writers import write_table
-from tickvol.workspace import small_table
+from tickvol.workspace import frees_scratch, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -40,14 +40,16 @@ class Holdout:
 
     Attributes:
         test_share: the share of the buckets that only measures the finished model.
-        validation_share: the share of the other buckets that decides the number of trees. The model
-            is then fitted again, with that many, on all buckets outside the test side.
+        validation_share: the share of the other buckets that decides the number of trees.
+        refit: whether the model is then fitted again, with that many, on all buckets outside the test side.
     """
 
     test_share: float = 0.3
     validation_share: float = 0.2
+    refit: bool = True
 
 
+@frees_scratch
 def train_boosted(
     spark: SparkSession,
     inputs: TrainingInputs,
@@ -58,22 +60,24 @@ def train_boosted(
 ) -> DataFrame:
     """Train one boosted model on the book's volatility, measure it on held-out buckets and save it."""
     run = RunFolder(spark, output, "train-boosted", inputs, params=params, holdout=holdout, seed=seed)
-    return _train_on_holdout(run, inputs.stored_weighted(spark), BOOK_FEATURES, params, holdout, seed)
+    return _train_on_holdout(run, inputs.stored_weighted(spark), BOOK_FEATURES, fit_on_grid, params, holdout, seed)
 
 
+@frees_scratch
 def train_wide_boosted(
     spark: SparkSession,
     inputs: TrainingInputs,
     output: str,
     params: BoostingParams = WIDE_FIT,
-    holdout: Holdout = Holdout(),
+    holdout: Holdout = Holdout(refit=False),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train one boosted model on book, trade, liquidity and market features, measure it and save it."""
-    run = RunFolder(spark, output, "train-wide", inputs, params=params, holdout=holdout, seed=seed)
-    return _train_on_holdout(run, inputs.stored_wide(spark), WIDE_FEATURES, params, holdout, seed)
+    run = RunFolder(spark, output, "train-wide", inputs, WIDE_FEATURES, params=params, holdout=holdout, seed=seed)
+    return _train_on_holdout(run, inputs.stored(spark, WIDE_FEATURES), WIDE_FEATURES, fit_on_rows, params, holdout, seed)
 
 
+@frees_scratch
 def fit_stumps(
     spark: SparkSession,
     inputs: TrainingInputs,
@@ -93,26 +97,32 @@ def fit_stumps(
 
 
 def _train_on_holdout(
-    run: RunFolder, training: DataFrame, features: Sequence[str], params: BoostingParams, holdout: Holdout, seed: int
+    run: RunFolder,
+    training: DataFrame,
+    features: Sequence[str],
+    learner: Callable[..., BoostedFit],
+    params: BoostingParams,
+    holdout: Holdout,
+    seed: int,
 ) -> DataFrame:
     """Also writes ``curve.json``, ``metrics.json`` and every bucket's ``predictions``."""
     if not has_enough_buckets(training):
         return small_table(run.spark, [], _HOLDOUT_SCHEMA)
     split = nested_holdout_split(training, holdout.test_share, holdout.validation_share, seed)
-    fit_trees = fit_on_grid if grid_fits(len(features)) else fit_wide
-    fit = fit_trees(split.where("NOT is_test"), F.col("is_validation"), features, params, seed, keep="refit")
+    keep = "refit" if holdout.refit else "best"
+    fit = learner(split.where("NOT is_test"), F.col("is_validation"), features, params, seed, keep)
     save_model(run.spark, fit.model, run / "model.json")
     curve = {"train_rmse": fit.train_rmse, "validation_rmse": fit.test_rmse, "validation_rmspe": fit.test_rmspe}
     run.write_json("curve.json", {"best_round": fit.best_round, **curve})
 
-    scored = split.select(*BUCKET, "target", "weight", "is_test", predict(fit.model).alias("prediction"))
+    scored = split.select(*BUCKET, *features, "target", "weight", "is_test", predict(fit.model).alias("prediction"))
     predictions = write_table(scored, run / "predictions")
     measures = metrics.measures(["mae", "mse", "r2", "rmspe"], "target", "prediction", "weight")
     errors = predictions.where("is_test").agg(*measures).first().asDict()
     run.write_json("metrics.json", errors)
     logger.info("Kept %d trees; test errors: %s", fit.best_round, errors)
     repeated = {name: F.lit(value).cast("double") for name, value in errors.items()}
-    return predictions.withColumns({"rounds": F.lit(fit.best_round), **repeated})
+    return predictions.drop(*features).withColumns({"rounds": F.lit(fit.best_round), **repeated})
 
 
 def _stump_rows(fit: BoostedFit) -> list[tuple]:

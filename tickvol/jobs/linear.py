@@ -1,8 +1,9 @@
-"""Jobs that train the linear model. Each leaves ``settings.json``, ``model.json`` and ``metrics.json``."""
+"""Jobs around the linear model. Those that train one leave ``settings.json``, ``model.json`` and ``metrics.json``."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from tickvol.functions import metrics
 from tickvol.functions.numeric import is_finite
 from tickvol.jobs.runs import RunFolder, TrainingInputs
-from tickvol.models import linear
+from tickvol.models import backtest, linear, selection
 from tickvol.models.store import save_model
+from tickvol.models.validation import CrossValidation
 from tickvol.operators.features import BOOK_FEATURES
-from tickvol.operators.splits import weighted_tail_split
-from tickvol.workspace import materialize, small_table
+from tickvol.operators.splits import DEFAULT_SEED, weighted_tail_split
+from tickvol.operators.training import WIDE_FEATURES
+from tickvol.sources.writers import write_table
+from tickvol.workspace import frees_scratch, materialize, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +31,7 @@ def labelled_rows(spark: SparkSession, inputs: TrainingInputs) -> DataFrame:
     return materialize(inputs.distinct_rows(spark).where(is_finite("target")), "training-rows")
 
 
+@frees_scratch
 def fit_on_all(spark: SparkSession, inputs: TrainingInputs, output: str) -> DataFrame:
     """Fit the linear model to all labelled data and save it."""
     schema = f"n_buckets bigint, total_weight bigint, {_COEFFICIENTS}, mse double, r2 double, rmspe double"
@@ -47,6 +52,7 @@ def fit_on_all(spark: SparkSession, inputs: TrainingInputs, output: str) -> Data
     return small_table(spark, [(n_buckets, total_weight, *model.coefficients().values(), *errors)], schema)
 
 
+@frees_scratch
 def train_linear(spark: SparkSession, inputs: TrainingInputs, output: str, validation_share: float = 0.3) -> DataFrame:
     """Train the linear model with the last rows held out, report both sides' errors and save it."""
     schema = f"side string, n_rows bigint, {_COEFFICIENTS}, mse double, mae double, mape double, r2 double"
@@ -72,6 +78,7 @@ def train_linear(spark: SparkSession, inputs: TrainingInputs, output: str, valid
     return small_table(spark, [(*row[:2], *model.coefficients().values(), *row[2:]) for row in sorted(errors)], schema)
 
 
+@frees_scratch
 def train_linear_by_epochs(
     spark: SparkSession,
     inputs: TrainingInputs,
@@ -99,3 +106,34 @@ def train_linear_by_epochs(
     run.write_json("metrics.json", course)
     row = (*(side.n_rows for side in sides), *course.values(), *history.model.coefficients().values())
     return small_table(spark, [row], schema)
+
+
+@frees_scratch
+def select_features(
+    spark: SparkSession, inputs: TrainingInputs, output: str, features: Sequence[str] = WIDE_FEATURES, n_folds: int = 5
+) -> DataFrame:
+    """Choose features one by one by cross-validated RMSPE, and write the list for the tuning and k-fold jobs.
+
+    Folds are runs of consecutive time ids. ``features.json`` lists the features through the best step.
+    """
+    schema = "step_no int, feature string, scores array<double>, median_rmspe double, is_selected boolean"
+    splits = CrossValidation(n_folds, splitter="time_blocks", features=features, learner="rows")
+    run = RunFolder(spark, output, "select-features", inputs, features, candidates=features, n_folds=n_folds)
+    folds = splits.folds(inputs.stored(spark, features), DEFAULT_SEED)
+    steps = selection.forward_selection(folds, features) if folds.select("fold").distinct().count() == n_folds else []
+    if not steps:
+        logger.warning("There are too few time ids or no usable features, so none were selected")
+        return small_table(spark, [], schema)
+
+    n_selected = selection.first_lowest(steps) + 1
+    run.write_json("features.json", {"features": [step.feature for step in steps[:n_selected]], "learner": "rows"})
+    rows = [(step_no, *step, step.median, step_no <= n_selected) for step_no, step in enumerate(steps, 1)]
+    return small_table(spark, rows, schema)
+
+
+@frees_scratch
+def walk_forward(spark: SparkSession, inputs: TrainingInputs, output: str) -> DataFrame:
+    """Replay history: forecast each time id with a fit to the earlier ones, and write ``forecasts`` and ``errors``."""
+    run = RunFolder(spark, output, "backtest", inputs)
+    forecasts = backtest.walk_forward_forecasts(inputs.stored(spark, BOOK_FEATURES), BOOK_FEATURES)
+    return write_table(backtest.walk_forward_errors(write_table(forecasts, run / "forecasts")), run / "errors")

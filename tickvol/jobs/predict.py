@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +12,24 @@ from tickvol.functions.prices import row_id
 from tickvol.jobs.folds import train_folds
 from tickvol.jobs.prepare import build_weighted_training_set
 from tickvol.jobs.runs import RunFolder, TrainingInputs, has_enough_buckets
-from tickvol.jobs.search import CrossValidation, tune
-from tickvol.models import store
+from tickvol.jobs.search import tune
+from tickvol.models import explaining, store
 from tickvol.models.scoring import Model, ensemble_predictions
+from tickvol.models.trees import TreeModel
+from tickvol.models.validation import CrossValidation
 from tickvol.operators.features import BOOK_FEATURES, book_features
 from tickvol.operators.splits import DEFAULT_SEED
-from tickvol.operators.training import wide_features
+from tickvol.operators.training import WIDE_FEATURES, wide_features
 from tickvol.sources import files, schemas
 from tickvol.sources.readers import read_book, read_table, read_trades
 from tickvol.sources.writers import write_predictions_csv, write_table
-from tickvol.workspace import small_table
+from tickvol.workspace import frees_scratch, small_table
 
 logger = logging.getLogger(__name__)
 
 _SCORES_SCHEMA = "row_id string, vol double, vol2 double, fold_predictions array<double>, target double"
+_PARTS_SCHEMA = """row_id string, vol double, vol2 double, prediction double, base_value double, vol_part double,
+    vol2_part double"""
 
 
 @dataclass(frozen=True)
@@ -37,23 +41,34 @@ class ModelSource:
         runs: in place of ``model``, a table of earlier runs. The latest one that left a model is used.
         nodes: the table with the tree nodes of those runs.
         kind: the kind of run to look for in ``runs``.
+        registry: in place of ``model``, a folder that the retraining job publishes to. Its current model is used.
     """
 
     model: str | None = None
     runs: str | None = None
     nodes: str | None = None
     kind: Literal["single", "kfold"] = "single"
+    registry: str | None = None
 
     def load(self, spark: SparkSession) -> list[Model]:
         """The models; none if no run of the wanted kind has left one."""
         if self.model:
             return store.load_models(spark, self.model)
+        if self.registry:
+            return store.current_models(spark, self.registry)
+        return store.latest_models(*self._tables(spark), self.kind)
+
+    def run_id(self, spark: SparkSession) -> int | None:
+        """The run in ``runs`` that the models come from, if they come from one."""
+        return None if self.model or self.registry else store.latest_run_id(*self._tables(spark), self.kind)
+
+    def _tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         if not (self.runs and self.nodes):
-            raise ValueError("give either a model path, or the tables of runs and nodes")
-        runs = read_table(spark, self.runs, schemas.MODEL_RUNS)
-        return store.latest_models(runs, read_table(spark, self.nodes, schemas.MODEL_NODES), self.kind)
+            raise ValueError("give a model path, a registry, or the tables of runs and nodes")
+        return read_table(spark, self.runs, schemas.MODEL_RUNS), read_table(spark, self.nodes, schemas.MODEL_NODES)
 
 
+@frees_scratch
 def score(spark: SparkSession, book: str, models: ModelSource, output: str, trades: str | None = None) -> DataFrame:
     """Score every bucket of a book with saved models and write ``row_id,target`` as CSV.
 
@@ -66,18 +81,38 @@ def score(spark: SparkSession, book: str, models: ModelSource, output: str, trad
         logger.warning("No run of kind %s has left a model, so nothing was scored", models.kind)
         return small_table(spark, [], _SCORES_SCHEMA)
 
-    if all(name in BOOK_FEATURES for model in loaded for name in model.features):
+    used = tuple(dict.fromkeys([*BOOK_FEATURES, *(name for model in loaded for name in model.features)]))
+    if absent := [name for name in used if name not in WIDE_FEATURES]:
+        raise ValueError(f"the saved model uses features that cannot be computed: {', '.join(absent)}")
+    if used == BOOK_FEATURES:
         features = book_features(rows)
     elif trades:
         features = wide_features(rows, read_trades(spark, trades)).withColumn("row_id", row_id())
     else:
         raise ValueError("this model uses trade features; give the path of the trades that go with the book")
-    predicted = ensemble_predictions(features, loaded).select("row_id", *BOOK_FEATURES, "fold_predictions", "target")
+    predicted = ensemble_predictions(features, loaded).select("row_id", *used, "fold_predictions", "target")
     scores = write_table(predicted, files.join(output, "scores"))
     write_predictions_csv(scores, files.join(output, "predictions"))
     return scores
 
 
+@frees_scratch
+def explain(
+    spark: SparkSession, inputs: TrainingInputs, unseen_book: str, models: ModelSource, output: str
+) -> DataFrame:
+    """Split each forecast of saved tree models into the mean over the training data and the part of each feature."""
+    files.require_absent(spark, output)
+    loaded, background = models.load(spark), inputs.stored_weighted(spark)
+    if not all(isinstance(model, TreeModel) and set(model.features) <= set(BOOK_FEATURES) for model in loaded):
+        raise ValueError(f"only tree models of {' and '.join(BOOK_FEATURES)} can be explained")
+    if not loaded or background.isEmpty():
+        logger.warning("There are no models or no training data, so nothing was explained")
+        return small_table(spark, [], _PARTS_SCHEMA)
+    unseen = book_features(read_book(spark, unseen_book)).select("row_id", *BOOK_FEATURES)
+    return write_table(explaining.prediction_contributions(unseen, background, loaded), output)
+
+
+@frees_scratch
 def tune_train_and_score(
     spark: SparkSession,
     inputs: TrainingInputs,
@@ -89,6 +124,8 @@ def tune_train_and_score(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune, train fold models with the winner and score an unseen book. Run it again to resume after a stop."""
+    if not set(splits.features) <= set(BOOK_FEATURES):
+        raise ValueError("this job takes book features only; run tune, kfold and score one by one for others")
     # An unfit book should stop the run now, not after the tuning.
     read_book(spark, unseen_book)
     settings = {"n_trials": n_trials, "splits": splits, "n_folds": n_folds, "seed": seed}
@@ -101,7 +138,8 @@ def tune_train_and_score(
 
     tuned = run.stage("tuning", lambda folder: tune(spark, shared, folder, n_trials, splits, seed=seed))
     winner = files.join(tuned, "params.json")
-    trained = run.stage("kfold", lambda folder: train_folds(spark, shared, folder, winner, n_folds=n_folds, seed=seed))
+    folds = replace(splits, n_splits=n_folds, splitter=splits.splitter if splits.is_by_time else "kfold")
+    trained = run.stage("kfold", lambda folder: train_folds(spark, shared, folder, winner, splits=folds, seed=seed))
     models = ModelSource(files.join(trained, "models"))
     scored = run.stage("scoring", lambda folder: score(spark, unseen_book, models, folder))
     return spark.read.schema(_SCORES_SCHEMA).parquet(files.join(scored, "scores"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections import Counter, defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,11 @@ from tickvol.operators.slicing import task_count
 from tickvol.operators.ticks import Scope
 from tickvol.operators.training import training_set
 from tickvol.sources import files, schemas
+from tickvol.sources.id_ranges import IdRanges
 from tickvol.sources.readers import read_book, read_stock_folders, read_table, read_targets
 from tickvol.sources.stored_table import StoredTable
 from tickvol.sources.writers import write_table
-from tickvol.workspace import materialize, small_table
+from tickvol.workspace import frees_scratch, materialize, small_table
 
 
 def load_book(spark: SparkSession, book: str, table: str) -> DataFrame:
@@ -33,6 +37,7 @@ def load_book(spark: SparkSession, book: str, table: str) -> DataFrame:
     return stored.read().groupBy(folder, "stock_id").agg(*counts, *extremes)
 
 
+@frees_scratch
 def check_book(spark: SparkSession, book: str, output: str) -> DataFrame:
     """Count a book's faults per stock, and quarantine the rows that cannot be placed in time."""
     rows = read_book(spark, book)
@@ -60,12 +65,14 @@ def load_labels(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Parse delivered label lines into a typed table, and quarantine the bad ones with their reason."""
     is_bad, values = "startswith(status, 'bad_')", schemas.TARGETS.names
     parsed = labels.parse_target_lines(read_table(spark, lines, schemas.TARGET_LINES))
-    parsed = materialize(parsed.withColumn("line_text", F.expr(f"if({is_bad}, line_text, NULL)")), "parsed-lines")
+    shortened = parsed.withColumn("line_text", F.expr(f"if({is_bad}, line_text, NULL)"))
+    parsed = write_table(shortened, files.join(output, "lines"))
     write_table(parsed.where("status = 'ok'").select(*values, "line_id", "file_name"), files.join(output, "labels"))
     write_table(parsed.where(is_bad).drop(*values), files.join(output, "quarantine"))
     return parsed.drop("line_text")
 
 
+@frees_scratch
 def upsert_labels(spark: SparkSession, lines: str, table: str, targets: str | None = None) -> DataFrame:
     """Merge delivered label lines into a stored label table. A new table starts from ``targets``."""
     stored = StoredTable(spark, table, schemas.BUCKET)
@@ -73,7 +80,8 @@ def upsert_labels(spark: SparkSession, lines: str, table: str, targets: str | No
         start = read_targets(spark, targets) if targets else small_table(spark, [], schemas.TARGETS)
         stored.replace(labels.starting_labels(start))
     parsed = labels.parse_target_lines(read_table(spark, lines, schemas.TARGET_LINES))
-    stored.upsert(labels.label_changes(stored.read(), parsed))
+    parsed = materialize(parsed.select(*schemas.TARGETS.names, "line_id"), "parsed-lines")
+    stored.upsert(labels.label_changes(stored.read(within=IdRanges.of(parsed, "time_id")), parsed))
     return labels.with_change_kind(stored.read())
 
 
@@ -84,23 +92,38 @@ def build_features(spark: SparkSession, book: str, output: str, scope: Scope = "
 
 
 def build_folder_features(spark: SparkSession, folders: list[str], output: str, scope: Scope = "stock") -> DataFrame:
-    """Write the realized volatility of every bucket in a chosen list of stock folders."""
-    files.require_absent(spark, output)
-    return write_table(book_features(read_stock_folders(spark, folders), scope), output)
-
+    """Write the realized volatility of every bucket in a chosen list of stock folders.
 
+    Each folder is computed once and apart from the others, and its rows appear as often as it is listed.
+    """
+    files.require_absent(spark, output)
+    alike = defaultdict(list)
+    for folder, times in Counter(folders).items():
+        alike[folder.rpartition("/")[0], times].append(folder)
+    if not alike:
+        raise ValueError("list at least one folder that ends in stock_id=N")
+    tables = (
+        book_features(read_stock_folders(spark, paths), scope).selectExpr("*", f"explode(sequence(1, {times})) AS copy")
+        for (_, times), paths in alike.items()
+    )
+    return write_table(functools.reduce(DataFrame.unionByName, tables).drop("copy"), output)
+
+
+@frees_scratch
 def build_training_set(spark: SparkSession, inputs: TrainingInputs, output: str) -> DataFrame:
     """Write the labelled training table, with each bucket repeated once per trade."""
     files.require_absent(spark, output)
     return write_table(training_set(*inputs.read(spark)), output)
 
 
+@frees_scratch
 def build_weighted_training_set(spark: SparkSession, inputs: TrainingInputs, output: str) -> DataFrame:
     """Write the training table with one row per bucket and its repeats as a weight."""
     files.require_absent(spark, output)
     return write_table(inputs.weighted(spark), output)
 
 
+@frees_scratch
 def build_wide_training_set(spark: SparkSession, inputs: TrainingInputs, output: str) -> DataFrame:
     """Write the weighted training table with book, trade, liquidity and market features."""
     files.require_absent(spark, output)

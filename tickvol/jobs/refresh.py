@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 from tickvol.operators.features import bucket_volatility, prune_to_ids
 from tickvol.operators.ordered import with_previous
 from tickvol.operators.skew import salted_join
+from tickvol.operators.slicing import with_count_below
 from tickvol.operators.ticks import tick_prices
 from tickvol.sources import files
+from tickvol.sources.id_ranges import IdRanges
 from tickvol.sources.readers import read_book
 from tickvol.sources.schemas import BUCKET
 from tickvol.sources.stored_table import StoredTable
-from tickvol.workspace import materialize
+from tickvol.workspace import frees_scratch, materialize
+
+# A new tick's neighbouring buckets are first looked for within this many usual steps between time ids.
+NEARBY_STEPS = 8
 
 
 class FeatureStore:
     """A stored feature table, and beside it the prices of all ticks that went into it.
 
     A late tick can fall between any two earlier ones, so its bucket must be computed again from the
-    ticks. It can also change the first return of the stock's next bucket. No other row is rewritten.
+    ticks. It can also change the first return of the stock's next bucket. No other row is rewritten, and only
+    the time ids around the new ticks are read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -30,15 +36,15 @@ class FeatureStore:
     def merge(self, delivery: DataFrame, batch_id: int | None = None) -> None:
         """Take in book rows. Repeating a delivery changes no feature, and a stopped merge is made up for."""
         if batch_id is None or batch_id > self.ticks.position:
-            self.ticks.append(tick_prices(delivery).sortWithinPartitions("time_id"), batch_id)
+            self.ticks.append(tick_prices(delivery), batch_id)
         self._catch_up()
 
     def compact(self) -> None:
-        """Rewrite both tables as one part each, with the ticks laid out by time so that merges read little."""
+        """Rewrite both tables as one part each, laid out by time so that merges read little."""
         self._catch_up()
         ticks = self.ticks.read().distinct().repartitionByRange("time_id", "stock_id", "tick_id")
-        self.ticks.replace(ticks.sortWithinPartitions("time_id"))
-        self.features.replace(self.features.read(), self.ticks.version)
+        self.ticks.replace(ticks)
+        self.features.replace(self.features.read().repartitionByRange("time_id", "stock_id"), self.ticks.version)
 
     def _catch_up(self) -> None:
         """The feature table records which version of the ticks it reflects, and goes on from there."""
@@ -48,13 +54,14 @@ class FeatureStore:
             self.features.replace(bucket_volatility(self.ticks.read()), self.ticks.version)
             return
 
-        needed = _buckets_to_read(self.ticks.read(since_version=self.features.position), self.features.read())
-        candidates = prune_to_ids(self.ticks.read(), needed, "time_id")
+        needed = _buckets_to_read(self.ticks.read(since_version=self.features.position), self.features)
+        candidates = self.ticks.read(within=IdRanges.of(needed, "time_id"))
         ticks = materialize(salted_join(candidates, needed.select(*BUCKET), BUCKET, "left_semi"), "ticks")
         revised = bucket_volatility(ticks).join(needed.where("is_affected"), BUCKET, "left_semi")
         self.features.upsert(revised, self.ticks.version)
 
 
+@frees_scratch
 def refresh_features(spark: SparkSession, book: str, store: str) -> DataFrame:
     """Merge a delivery of new and late ticks into a feature store, creating the store if need be."""
     feature_store = FeatureStore(spark, store)
@@ -62,6 +69,7 @@ def refresh_features(spark: SparkSession, book: str, store: str) -> DataFrame:
     return feature_store.features.read()
 
 
+@frees_scratch
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
     """Fold the many small parts that deliveries leave in a feature store. Stop its stream first."""
     feature_store = FeatureStore(spark, store)
@@ -69,9 +77,9 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     return feature_store.features.read()
 
 
-def _buckets_to_read(new_ticks: DataFrame, features: DataFrame) -> DataFrame:
+def _buckets_to_read(new_ticks: DataFrame, features: StoredTable) -> DataFrame:
     """The buckets that new ticks can affect, and the bucket before each, which supplies an opening price."""
-    buckets = materialize(_buckets_around(new_ticks, features), "buckets")
+    buckets = _buckets_around(materialize(new_ticks.select(*BUCKET).distinct(), "touched"), features)
     needed = (
         with_previous(buckets, ["stock_id"], ["time_id"], ["time_id", "is_touched"])
         .where("is_touched OR prev_is_touched")
@@ -83,19 +91,28 @@ def _buckets_to_read(new_ticks: DataFrame, features: DataFrame) -> DataFrame:
     return materialize(needed, "needed-buckets")
 
 
-def _buckets_around(new_ticks: DataFrame, features: DataFrame) -> DataFrame:
-    """The buckets in the time span of the new ticks, and each stock's nearest one on either side of it.
+def _buckets_around(touched: DataFrame, features: StoredTable) -> DataFrame:
+    """The touched buckets, and stored ones that include each one's neighbours on either side.
 
-    The rest of the history collapses into those two before the shuffle.
+    Only a stock that has no neighbour nearby, such as a new or halted one, has its whole history looked through.
     """
-    first, last = new_ticks.agg(F.min("time_id"), F.max("time_id")).first()
-    touched = new_ticks.select(*BUCKET).withColumn("is_touched", F.lit(True))
-    stored = features.select(*BUCKET).withColumn("is_touched", F.lit(False))
-    time_id = F.col("time_id")
-    return (
-        touched.unionByName(stored)
-        .withColumns({"is_before": time_id < first, "inside": F.when(time_id.between(first, last), time_id)})
-        .groupBy("stock_id", "is_before", "inside")
-        .agg(F.expr("if(is_before, max(time_id), min(time_id)) AS time_id"), F.expr("max(is_touched) AS is_touched"))
-        .select(*BUCKET, "is_touched")
+
+    def together(stored: DataFrame) -> DataFrame:
+        both = touched.selectExpr(*BUCKET, "true AS is_touched").union(stored.selectExpr(*BUCKET, "false"))
+        return materialize(both.groupBy(*BUCKET).agg(F.expr("max(is_touched) AS is_touched")), "buckets")
+
+    new, known = IdRanges.of(touched, "time_id"), features.time_ranges
+    spacing = min((times.spacing for times in [new, *known] if times.spacing), default=1)
+    windows = new.widened(NEARBY_STEPS * spacing)
+    nearby = together(features.read(within=windows))
+
+    ends = [end for times in known for bounds in times.bounds for end in bounds]
+    in_windows = with_count_below(nearby, "window", F.col("time_id"), [last for _, last in windows.bounds])
+    edges = in_windows.groupBy("stock_id", "window").agg(
+        F.expr(f"min_by(is_touched, time_id) AND min(time_id) > {min(ends, default=0)}L AS opens"),
+        F.expr(f"max_by(is_touched, time_id) AND max(time_id) < {max(ends, default=0)}L AS closes"),
     )
+    isolated = edges.where("opens OR closes")
+    if isolated.isEmpty():
+        return nearby
+    return together(prune_to_ids(features.read(), isolated, "stock_id").select(*BUCKET).union(nearby.select(*BUCKET)))

@@ -6,13 +6,14 @@ import dataclasses
 import itertools
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvol import __version__
+from tickvol.models.validation import CrossValidation
 from tickvol.operators import training
 from tickvol.operators.features import BOOK_FEATURES, book_features
 from tickvol.sources import files, schemas
@@ -41,9 +42,22 @@ class TrainingInputs:
     targets: str | None = None
     weighted_table: str | None = None
 
-    def require_present(self, spark: SparkSession) -> None:
-        for path in [self.weighted_table] if self.weighted_table else self._raw_paths():
-            files.require_present(spark, path)
+    def check(self, spark: SparkSession, features: Sequence[str]) -> None:
+        """Fail if a table is absent, or lacks a column that these features need."""
+        if self.weighted_table:
+            self.stored(spark, features)
+            return
+        book, trades, targets = self._raw_paths()
+        read_book(spark, book)
+        (read_trade_keys if set(features) <= set(BOOK_FEATURES) else read_trades)(spark, trades)
+        read_targets(spark, targets)
+
+    def stored(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
+        """A training set with at least these features, computed once."""
+        if self.weighted_table:
+            return read_table(spark, self.weighted_table, schemas.weighted_training_set(features))
+        rows = self.weighted(spark) if set(features) <= set(BOOK_FEATURES) else self.wide(spark)
+        return materialize(rows.select(*schemas.weighted_training_set(features).names), "training-set")
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The book's features, the trades' keys and the targets."""
@@ -75,11 +89,6 @@ class TrainingInputs:
         traded, labels = read_trades(spark, trades), read_targets(spark, targets)
         return training.weighted_training_set(training.wide_features(read_book(spark, book), traded), traded, labels)
 
-    def stored_wide(self, spark: SparkSession) -> DataFrame:
-        """The wide training set, computed once."""
-        rows = self.wide(spark)
-        return rows if self.weighted_table else materialize(rows, "wide-training-set")
-
     def _raw_paths(self) -> tuple[str, str, str]:
         if not (self.book and self.trades and self.targets):
             raise ValueError("this job needs the paths of the book, the trades and the targets")
@@ -94,6 +103,14 @@ def has_enough_buckets(training_set: DataFrame, n_folds: int = 0) -> bool:
     return n_buckets >= needed
 
 
+def can_validate(training_set: DataFrame, splits: CrossValidation) -> bool:
+    """Whether every split gets rows on both of its sides; logs a warning if not."""
+    if splits.is_by_time and training_set.select("time_id").distinct().limit(splits.n_splits).count() < splits.n_splits:
+        logger.warning("There are too few time ids for %d folds", splits.n_splits)
+        return False
+    return has_enough_buckets(training_set, 0 if splits.splitter == "shuffle" else splits.n_splits)
+
+
 class RunFolder:
     """The output folder of one run. Opening it records the run's settings in ``settings.json``.
 
@@ -101,10 +118,18 @@ class RunFolder:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, job: str, inputs: TrainingInputs, *, resume: bool = False, **settings: Any
+        self,
+        spark: SparkSession,
+        path: str,
+        job: str,
+        inputs: TrainingInputs,
+        features: Sequence[str] = BOOK_FEATURES,
+        *,
+        resume: bool = False,
+        **settings: Any,
     ):
-        # A mistyped input path must not use up the output folder.
-        inputs.require_present(spark)
+        # A mistyped path or a missing column must not use up the output folder.
+        inputs.check(spark, features)
         self.spark, self.path = spark, path
         settings = {"job": job, "version": __version__, "inputs": inputs, **settings}
         recorded = json.loads(json.dumps(settings, default=dataclasses.asdict))

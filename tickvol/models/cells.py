@@ -1,29 +1,25 @@
 """The part of grid boosting that runs inside a task: growing trees on aggregated cells.
 
 All rows of a cell share their bins, so every tree gives them the same output. A cell's weighted mean
-and scatter therefore yield the same splits, leaf values and errors as its rows would.
+and scatter therefore yield the same splits, leaf values and errors as its rows would. For bagging and GOSS the
+cells are subdivided, so that a draw takes some of a cell's buckets and sees how they differ in their residuals.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import replace
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from tickvol.models.params import DEEPEST_TREE, BoostedFit, BoostingParams
-from tickvol.models.trees import Node, Tree, TreeModel, rescale, walk
-
-# Gains this close to the best are a tie, which goes to the earlier feature and then the lower threshold.
-GAIN_TIE = 1e-9
-# A split must gain this share of the starting error; anything less is rounding noise.
-GAIN_FLOOR = 1e-12
+from tickvol.models.growth import GAIN_FLOOR, TreeGrower, node_histograms, offered_features, summands
+from tickvol.models.params import BoostedFit, BoostingParams, Metric
+from tickvol.models.trees import Tree, TreeModel, rescale, walk
 
 # DART: the chance that a round hides no tree, else the chance for each tree, and the most trees hidden.
 DART_SKIP, DART_DROP, DART_MAX_DROP = 0.5, 0.1, 50
-# GOSS: the share of the cells kept for their large residuals, and the share sampled from the others.
+# GOSS: the share of the buckets kept for their large residuals, and the share sampled from the others.
 GOSS_TOP, GOSS_REST = 0.2, 0.1
 
 
@@ -31,7 +27,7 @@ class Cells:
     """One side of a split, from the rows that ``GridBooster`` aggregates."""
 
     def __init__(self, frame: pd.DataFrame, features: tuple[str, ...]):
-        frame = frame.sort_values([*features, "is_test"])
+        frame = frame.sort_values([*features, "is_test", "part"])
         self.columns = {name: frame[name].to_numpy() for name in features}
         self.bins = {name: np.unique(values, return_inverse=True) for name, values in self.columns.items()}
         self.buckets, self.weight, self.mean, self.relative_weight, self.relative_mean = (
@@ -47,32 +43,32 @@ class Cells:
         between = (self.relative_weight * (prediction - self.relative_mean) ** 2).sum()
         return math.sqrt((self.relative_scatter + between) / self.total_weight)
 
-
-class _Split(NamedTuple):
-    gain: float
-    feature: str
-    threshold: float
-    left_totals: np.ndarray
-    right_totals: np.ndarray
+    def grow(self, features: list[str], sums: np.ndarray, params: BoostingParams, starting_error: float) -> Tree:
+        edges, bins = zip(*(self.bins[name] for name in features))
+        grower = TreeGrower(dict(zip(features, edges)), params, starting_error)
+        while grower.wanted:
+            grower.take(node_histograms(grower.tree, grower.wanted, self.columns, bins, sums, max(map(len, edges))))
+        return grower.tree
 
 
-def boost(train: Cells, test: Cells, params: BoostingParams, rng: np.random.Generator, keep_all: bool) -> BoostedFit:
-    """Boost until the test RMSPE stalls. Keep the trees through the best round, or with ``keep_all`` all."""
+def boost(
+    train: Cells, test: Cells, params: BoostingParams, rng: np.random.Generator, keep_all: bool, metric: Metric
+) -> BoostedFit:
+    """Boost until the test error stalls. Keep the trees through the best round, or with ``keep_all`` all."""
     features = tuple(train.columns)
     start = float((train.weight * train.mean).sum() / train.total_weight)
     fitted, tested = np.full(len(train.mean), start), np.full(len(test.mean), start)
     starting_error = train.total_weight * max(train.rmse(fitted) ** 2, GAIN_FLOOR * start**2)
-    least_gain = max(params.min_split_gain, GAIN_FLOOR * starting_error)
-    n_offered = max(1, math.floor(params.colsample_bytree * len(features) + 0.5))
 
     trees, kept, train_rmse, test_rmse, test_rmspe = [], [], [], [], []
+    scores = {"rmse": test_rmse, "rmspe": test_rmspe}[metric]
     while len(trees) < min(params.n_estimators, len(kept) + params.patience):
         hidden = _hidden_trees(len(trees), rng) if params.boosting == "dart" else []
         residual = train.mean - fitted + sum(walk(trees[number], train.columns) for number in hidden)
-        offered = [features[number] for number in sorted(rng.choice(len(features), n_offered, replace=False))]
-        emphasis = _sample_cells(residual, params, rng)
-        tree = _TreeGrower(train, residual, emphasis, params).grow(offered, least_gain)
-        saw_everything = params.boosting == "gbdt" and n_offered == len(features) and emphasis.all()
+        offered, emphasis = offered_features(features, params, rng), sample_parts(train, residual, params, rng)
+        sums = summands(residual, emphasis, train.weight, train.buckets, params)
+        tree = train.grow(offered, sums, params, starting_error)
+        saw_everything = params.boosting == "gbdt" and len(offered) == len(features) and emphasis.all()
         if trees and len(tree) == 1 and saw_everything:
             break
 
@@ -87,18 +83,18 @@ def boost(train: Cells, test: Cells, params: BoostingParams, rng: np.random.Gene
         train_rmse.append(train.rmse(fitted))
         test_rmse.append(test.rmse(tested))
         test_rmspe.append(test.rmspe(tested))
-        if not kept or test_rmspe[-1] < test_rmspe[len(kept) - 1]:
+        if not kept or scores[-1] < scores[len(kept) - 1]:
             kept = list(trees)
 
     first, *others = trees if keep_all else kept
     model = TreeModel(features, dict(enumerate([rescale(first, 1, start), *others], 1)))
-    return BoostedFit(train.n_buckets, test.n_buckets, start, train_rmse, test_rmse, test_rmspe, model)
+    return BoostedFit(train.n_buckets, test.n_buckets, start, train_rmse, test_rmse, test_rmspe, model, [], metric)
 
 
 def refit(stopped: BoostedFit, both_sides: Cells, params: BoostingParams, rng: np.random.Generator) -> BoostedFit:
     """The same curves, with a model of the best number of rounds that has learnt from both sides."""
     fixed_length = replace(params, n_estimators=stopped.best_round, patience=stopped.best_round)
-    again = boost(both_sides, both_sides, fixed_length, rng, keep_all=True)
+    again = boost(both_sides, both_sides, fixed_length, rng, keep_all=True, metric=stopped.metric)
     return replace(stopped, start=again.start, model=again.model)
 
 
@@ -108,75 +104,14 @@ def _hidden_trees(n_trees: int, rng: np.random.Generator) -> list[int]:
     return np.flatnonzero(rng.random(n_trees) < min(DART_DROP, DART_MAX_DROP / max(n_trees, 1))).tolist()
 
 
-def _sample_cells(residual: np.ndarray, params: BoostingParams, rng: np.random.Generator) -> np.ndarray:
-    """A factor on each cell's weight: 0 if the tree doesn't see it, else 1 over its chance to be seen."""
+def sample_parts(cells: Cells, residual: np.ndarray, params: BoostingParams, rng: np.random.Generator) -> np.ndarray:
+    """A factor on the weight of each part of a cell: 0 if the tree doesn't see it, else 1 over its chance to."""
+    if not params.samples_rows:
+        return np.ones(len(residual))
     if params.boosting == "goss":
         size = np.abs(residual)
-        chance = np.where(size >= np.quantile(size, 1 - GOSS_TOP), 1.0, GOSS_REST / (1 - GOSS_TOP))
-    elif params.pos_bagging_fraction == params.neg_bagging_fraction == 1:
-        return np.ones(len(residual))
+        least_kept = -np.quantile(-size, GOSS_TOP, weights=cells.buckets, method="inverted_cdf")
+        chance = np.where(size >= least_kept, 1.0, GOSS_REST / (1 - GOSS_TOP))
     else:
         chance = np.where(residual > 0, params.pos_bagging_fraction, params.neg_bagging_fraction)
     return (rng.random(len(residual)) < chance) / chance
-
-
-class _TreeGrower:
-    """Grows one tree on the residuals, always splitting the leaf that gains most.
-
-    It works on sums per cell: the weighted residual, the weight, and whatever else has a minimum per leaf.
-    """
-
-    def __init__(self, cells: Cells, residual: np.ndarray, emphasis: np.ndarray, params: BoostingParams):
-        self.cells, self.params, self.seen = cells, params, np.flatnonzero(emphasis)
-        weight = cells.weight * emphasis
-        limits = [(cells.weight, params.min_data_in_leaf), (cells.buckets, params.min_child_samples)]
-        limited = [(weight, params.min_child_weight), *(limit for limit in limits if limit[1] > 1)]
-        self.sums = np.stack([weight * residual, *(values for values, _ in limited)])
-        self.minimums = np.array([[minimum] for _, minimum in limited], float)
-
-    def grow(self, features: list[str], least_gain: float) -> Tree:
-        tree = {1: Node(leaf_value=float(self._leaf_value(self.sums.sum(axis=1))))}
-        unexamined, splittable = {1: self.seen}, {}
-        while (len(tree) + 1) // 2 < self.params.num_leaves:
-            for number, members in unexamined.items():
-                if split := self._best_split(members, features, least_gain):
-                    splittable[number] = (split, members)
-            if not splittable:
-                break
-            number = max(splittable, key=lambda leaf: splittable[leaf][0].gain)
-            split, members = splittable.pop(number)
-            tree[number] = Node(split.feature, split.threshold)
-            tree[2 * number] = Node(leaf_value=float(self._leaf_value(split.left_totals)))
-            tree[2 * number + 1] = Node(leaf_value=float(self._leaf_value(split.right_totals)))
-            unexamined = {}
-            if number.bit_length() < min(self.params.max_depth, DEEPEST_TREE):
-                goes_right = self.cells.columns[split.feature][members] > split.threshold
-                unexamined = {2 * number: members[~goes_right], 2 * number + 1: members[goes_right]}
-        return tree
-
-    def _best_split(self, members: np.ndarray, features: list[str], least_gain: float) -> _Split | None:
-        member_sums, candidates = self.sums.take(members, axis=1), {}
-        for name in features:
-            edges, bins = self.cells.bins[name]
-            member_bins = bins[members]
-            left = np.cumsum([np.bincount(member_bins, values, len(edges)) for values in member_sums], axis=1)
-            right = left[:, -1:] - left
-            smaller = np.minimum(left[1:], right[1:])
-            allowed = (smaller[0] > 0) & (smaller >= self.minimums).all(axis=0)
-            gains = np.where(allowed, self._merit(left) + self._merit(right) - self._merit(left[:, -1]), 0)
-            candidates[name] = (gains, edges, left, right)
-
-        best = max(gains.max() for gains, *_ in candidates.values())
-        for name, (gains, edges, left, right) in candidates.items():
-            tied = np.flatnonzero(gains >= best * (1 - GAIN_TIE))
-            if best > least_gain and len(tied):
-                return _Split(best, name, float(edges[tied[0]]), left[:, tied[0]], right[:, tied[0]])
-        return None
-
-    def _leaf_value(self, totals: np.ndarray) -> np.ndarray:
-        pull = np.sign(totals[0]) * np.maximum(np.abs(totals[0]) - self.params.reg_alpha, 0)
-        return pull / np.where(totals[1] > 0, totals[1] + self.params.reg_lambda, np.inf)
-
-    def _merit(self, totals: np.ndarray) -> np.ndarray:
-        """How far a leaf with these totals lowers the penalized squared error."""
-        return self._leaf_value(totals) ** 2 * (totals[1] + self.params.reg_lambda)

@@ -4,12 +4,16 @@ Histogram boosting sees a feature only through its bin. With two features of 255
 65,025 combinations, whatever the number of rows. Spark finds the exact bin edges and aggregates all rows
 into that grid, once for all splits. Every (trial, split) fit then runs in a task on its grid, all of them
 side by side. Fifty fits of up to 2,000 rounds cost no further pass over the data.
+
+Bagging and GOSS must choose among the buckets of a cell, and by their residuals. For them the grid has fewer
+bins, and every cell is divided into parts: by how far a bucket's target lies from the cell's mean, and at random.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -17,15 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tickvol.functions.metrics import weighted_mean, weighted_variance
 from tickvol.functions.numeric import stable_sum
 from tickvol.models import cells
-from tickvol.models.params import BoostedFit, BoostingParams, Keep
+from tickvol.models.params import N_BINS, BoostedFit, BoostingParams, Keep, Metric
 from tickvol.models.trees import TreeModel
 from tickvol.operators.distributions import quantile_edges
 from tickvol.operators.slicing import array_literal, with_count_below
-from tickvol.workspace import materialize, ship_with_tasks
+from tickvol.sources.schemas import BUCKET
+from tickvol.workspace import materialize, ship_library
 
-N_BINS = 255
+# The grid for bagging and GOSS: bins per feature, bands of the target per cell, and random shards per band.
+SAMPLING_BINS, N_BANDS, N_SHARDS = 63, 8, 8
 
 # The largest grid that a task may be handed. It is known from the settings before any data is read.
 MAX_CELLS = 1 << 18
@@ -35,28 +42,44 @@ _FIT_SCHEMA = """trial_no int, split_no int, n_train bigint, n_test bigint, star
     nodes array<struct<tree_no: int, node_no: int, feature: string, threshold: double, leaf_value: double>>"""
 
 
-def grid_fits(n_features: int, n_bins: int = N_BINS) -> bool:
-    """Whether this many features can be boosted on a grid."""
-    return n_bins**n_features <= MAX_CELLS
+def check_grid(n_features: int, metric: Metric) -> None:
+    """Refuse what cannot be boosted on a grid."""
+    if N_BINS**n_features > MAX_CELLS:
+        raise ValueError(f"{n_features} features give more than {MAX_CELLS} cells; choose the learner rows")
+    if metric == "mae":
+        raise ValueError("cells do not tell absolute errors; choose the learner rows")
 
 
 class GridBooster:
     """Aggregates split training rows once, then fits any number of parameter sets to them.
 
     ``splits`` has the ``features``, a ``target`` above zero, a ``weight``, ``split_no`` and ``is_test``.
-    Every split holds the same rows. A missing feature value falls into the lowest bin.
+    Every split holds the same rows. A missing feature value falls into the lowest bin. Fits with bagging or GOSS
+    need ``samples_rows``, and the bucket keys in ``splits``.
     """
 
-    def __init__(self, splits: DataFrame, features: Sequence[str], n_splits: int, seed: int, n_bins: int = N_BINS):
-        if not grid_fits(len(features), n_bins):
-            raise ValueError(f"{len(features)} features of {n_bins} bins give more than {MAX_CELLS} cells")
+    def __init__(
+        self,
+        splits: DataFrame,
+        features: Sequence[str],
+        n_splits: int,
+        seed: int,
+        metric: Metric = "rmspe",
+        samples_rows: bool = False,
+    ):
+        check_grid(len(features), metric)
         self.features, self.n_splits, self.seed = tuple(features), n_splits, seed
-        edges = quantile_edges(splits.where("split_no = 0"), features, n_bins)
-        self.grid = materialize(_aggregate(_snap_to_edges(splits, edges), self.features), "grid")
+        self.metric, self.samples_rows = metric, samples_rows
+        edges = quantile_edges(splits.where("split_no = 0"), features, SAMPLING_BINS if samples_rows else N_BINS)
+        snapped = _snap_to_edges(splits, edges)
+        divided = _with_parts(snapped, self.features, seed) if samples_rows else snapped.withColumn("part", F.lit(0))
+        self.grid = materialize(_aggregate(divided, self.features), "grid")
 
     def fit(self, trials: Sequence[BoostingParams], keep: Keep = "best") -> list[list[BoostedFit]]:
         """Fit every trial on every split, as ``result[trial_no][split_no]``."""
-        features, seed, n_splits = self.features, self.seed, self.n_splits
+        if not self.samples_rows and any(params.samples_rows for params in trials):
+            raise ValueError("bagging and GOSS need a grid that was built with samples_rows")
+        features, seed, n_splits, metric = self.features, self.seed, self.n_splits, self.metric
         # A split's grid is sent to just enough tasks to keep the cores busy. They share out the trials.
         n_lanes = min(len(trials), math.ceil(2 * self.grid.sparkSession.sparkContext.defaultParallelism / n_splits))
 
@@ -68,7 +91,7 @@ class GridBooster:
             rows = []
             for trial_no in range(lane, len(trials), n_lanes):
                 rng = np.random.default_rng([seed, split_no])
-                fit = cells.boost(train, test, trials[trial_no], rng, keep_all=keep == "all")
+                fit = cells.boost(train, test, trials[trial_no], rng, keep == "all", metric)
                 if keep == "refit":
                     fit = cells.refit(fit, cells.Cells(grid, features), trials[trial_no], rng)
                 nodes = [] if keep == "none" else fit.model.nodes()
@@ -76,7 +99,7 @@ class GridBooster:
                 rows.append((trial_no, split_no, fit.n_train, fit.n_test, fit.start, *curves, nodes))
             return pd.DataFrame(rows)
 
-        ship_with_tasks(cells.__name__, BoostingParams.__module__, TreeModel.__module__)
+        ship_library(self.grid.sparkSession)
         results = (
             self.grid.withColumn("lane", F.expr(f"explode(sequence(0, {n_lanes - 1}))"))
             .withColumn("task_no", F.expr(f"lane * {n_splits} + split_no"))
@@ -85,7 +108,7 @@ class GridBooster:
             .applyInPandas(fit_lane, _FIT_SCHEMA)
         )
         fits = {
-            (trial_no, split_no): BoostedFit(*figures, TreeModel.from_nodes(features, nodes))
+            (trial_no, split_no): BoostedFit(*figures, TreeModel.from_nodes(features, nodes), metric=metric)
             for trial_no, split_no, *figures, nodes in results.collect()
         }
         return [[fits[trial_no, split_no] for split_no in range(n_splits)] for trial_no in range(len(trials))]
@@ -96,7 +119,7 @@ def fit_on_grid(
 ) -> BoostedFit:
     """One fit on the rows that are not ``is_test``, until the RMSPE of those that are stalls."""
     split = rows.withColumns({"split_no": F.lit(0), "is_test": is_test})
-    return GridBooster(split, features, 1, seed).fit([params], keep)[0][0]
+    return GridBooster(split, features, 1, seed, samples_rows=params.samples_rows).fit([params], keep)[0][0]
 
 
 def _snap_to_edges(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
@@ -107,6 +130,19 @@ def _snap_to_edges(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
     return rows
 
 
+def _with_parts(rows: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+    """Add ``part``. All buckets of a cell get one prediction, so a band of targets is a band of residuals."""
+    spread = weighted_mean("target").alias("_mean"), F.sqrt(weighted_variance("target")).alias("_deviation")
+    keys = ["split_no", *features]
+    # There are at most SAMPLING_BINS ** 2 cells per split.
+    per_cell = F.broadcast(rows.where("NOT is_test").groupBy(*keys).agg(*spread))
+    cuts = (NormalDist().inv_cdf(band / N_BANDS) for band in range(1, N_BANDS))
+    band = " + ".join(f"int(target > _mean + {cut}D * _deviation)" for cut in cuts)
+    shard = f"pmod(hash({int(seed)}, {', '.join(BUCKET)}), {N_SHARDS})"
+    part = F.expr(f"if(is_test, 0, ({band}) * {N_SHARDS} + {shard})")
+    return rows.join(per_cell, keys, "left").withColumn("part", part)
+
+
 def _aggregate(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per cell: the weight, mean and scatter of the targets, and the same with weights divided by target**2.
 
@@ -118,7 +154,7 @@ def _aggregate(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         "relative_weight": "weight / (target * target)",
         "relative_sum": "weight / target",
     }
-    keys = ["split_no", "is_test", *features]
+    keys = ["split_no", "is_test", *features, "part"]
     summed = rows.groupBy(*keys).agg(
         F.expr("count(*) AS buckets"),
         F.expr("double(sum(weight)) AS weight"),

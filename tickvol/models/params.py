@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal
 
 from tickvol.models.trees import TreeModel
@@ -12,8 +12,13 @@ from tickvol.models.trees import TreeModel
 # sides, so that no data is spent on stopping alone; "all" that were grown; or "none", where only scores matter.
 Keep = Literal["best", "refit", "all", "none"]
 
+Metric = Literal["rmspe", "rmse", "mae"]
+
 BOOSTING_MODES = ("gbdt", "dart", "goss")
 
+# Trees see a feature through this many bins of equal size.
+N_BINS = 255
+
 # Node numbers are 32-bit integers, which limits how deep a tree can grow.
 DEEPEST_TREE = 30
 
@@ -31,7 +36,7 @@ class BoostingParams:
         max_depth: the depth limit of a tree.
         num_leaves: the leaf limit. A tree always splits the leaf that gains most.
         n_estimators: the most boosting rounds to run.
-        patience: stop after this many rounds in a row without a new lowest validation RMSPE.
+        patience: stop after this many rounds in a row without a new lowest validation error.
         learning_rate: the share of each tree's correction that is applied.
         boosting: ``gbdt``; ``dart``, which hides random earlier trees from each new one (Rashmi and
             Gilad-Bachrach, 2015); or ``goss``, which fits large residuals and a sample of the small
@@ -78,13 +83,19 @@ class BoostingParams:
                 if not is_valid(getattr(self, name)):
                     raise ValueError(f"{name} must be {requirement}, got {getattr(self, name)!r}")
 
+    @property
+    def samples_rows(self) -> bool:
+        """Whether a tree sees only some of the training rows."""
+        return self.boosting == "goss" or min(self.pos_bagging_fraction, self.neg_bagging_fraction) < 1
+
 
 @dataclass(frozen=True)
 class BoostedFit:
     """One fit's errors after every boosting round, and its model.
 
     ``n_train`` and ``n_test`` count buckets. Without a test side, the training side stands in for it.
-    ``start`` is the constant that boosting began with; the model's first tree includes it.
+    ``start`` is the constant that boosting began with; the model's first tree includes it. ``metric`` names the
+    test error that the fit stopped on. Only a fit on rows measures ``test_mae``.
     """
 
     n_train: int
@@ -94,12 +105,23 @@ class BoostedFit:
     test_rmse: list[float]
     test_rmspe: list[float]
     model: TreeModel
+    test_mae: list[float] = field(default_factory=list)
+    metric: Metric = "rmspe"
 
     @property
-    def best_rmspe(self) -> float:
-        return min(self.test_rmspe)
+    def scores(self) -> list[float]:
+        return getattr(self, f"test_{self.metric}")
+
+    @property
+    def best_score(self) -> float:
+        return min(self.scores)
 
     @property
     def best_round(self) -> int:
-        """The earliest boosting round with the lowest test RMSPE, counted from 1."""
-        return self.test_rmspe.index(self.best_rmspe) + 1
+        """The earliest boosting round with the lowest score, counted from 1."""
+        return self.scores.index(self.best_score) + 1
+
+    @property
+    def best_rmspe(self) -> float:
+        """The test RMSPE after the best round."""
+        return self.test_rmspe[self.best_round - 1]

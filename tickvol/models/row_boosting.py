@@ -1,148 +1,265 @@
-"""Gradient boosting on many features, where no grid of bounded size exists, with MLlib's distributed trees.
+"""Gradient boosting on any number of features, with histograms that Spark sums over all rows.
 
-MLlib has no patience and cannot stop on RMSPE. So trees are grown in stretches: each stretch fits the
-residuals of those before it, and is just long enough to reach the point where patience would run out.
+The rows are binned and laid out in blocks once. A pass over the blocks then serves every trial and split at the
+same time: it measures each fit's newest tree, and sums the histograms for the next level of the tree that it is
+growing. A block carries its rows' running predictions, so a pass costs the same however long the fits have run.
+
+The blocks are an RDD, as in MLlib, because hundreds of short passes over cached arrays gain nothing from planning.
+MLlib's own trees cannot be used: they have no leaf limit, penalties or patience, and fit one model at a time.
 """
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickvol.functions.metrics import weighted_mean
-from tickvol.models.grid_boosting import N_BINS
-from tickvol.models.params import DEEPEST_TREE, BoostedFit, BoostingParams, Keep
-from tickvol.models.scoring import error_curve, predict
-from tickvol.models.trees import Node, Tree, TreeModel, rescale
-from tickvol.sources import files
+from tickvol.functions.metrics import weighted_mean, weighted_variance
+from tickvol.models import growth
+from tickvol.models.params import N_BINS, BoostedFit, BoostingParams, Keep, Metric
+from tickvol.models.trees import Tree, TreeModel, rescale, walk
+from tickvol.operators.distributions import quantile_edges
 from tickvol.sources.schemas import BUCKET
-from tickvol.workspace import scratch_path, shared_folder
+from tickvol.workspace import shared_folder, ship_library
 
-# MLlib rejects missing values. This stand-in is below every threshold, so they go left, as in scoring.
-_MISSING = -1e300
+ROWS_PER_BLOCK = 250_000
 
-_LEAST_TASKS = 8
-_ROWS_PER_TASK = 500_000
+# Finished trees travel with the passes, and are added to the stored predictions this often.
+_PASSES_PER_UPDATE = 16
+_UPDATES_PER_CHECKPOINT = 4
+_SUMS_PER_TASK = 32
 
-_SUPPORTED = {
-    "max_depth",
-    "num_leaves",
-    "n_estimators",
-    "patience",
-    "learning_rate",
-    "colsample_bytree",
-    "min_data_in_leaf",
-    "min_child_samples",
-}
+# A fit's trial_no and split_no.
+_Key = tuple[int, int]
 
 
-def fit_wide(
-    rows: DataFrame, is_test: Column, features: Sequence[str], params: BoostingParams, seed: int, keep: Keep = "best"
-) -> BoostedFit:
-    """One fit on the rows that are not ``is_test``, until the RMSPE of those that are stalls.
+class _Request(NamedTuple):
+    """What a fit needs from a pass: histograms of ``features`` for the ``nodes`` of its unfinished ``tree``."""
+
+    params: BoostingParams
+    start: float
+    new_trees: list[Tree]
+    tree: Tree
+    nodes: list[int]
+    features: list[str]
+
 
-    ``rows`` is a stored table of buckets with the ``features``, ``target`` and ``weight``. MLlib grows trees
-    level by level, so ``num_leaves`` acts as a limit on depth, and features are sampled per node.
+@dataclass(frozen=True)
+class _Block:
+    """Some rows of one split. ``fitted`` holds, per trial, the sum of the trees that have been added so far."""
+
+    split_no: int
+    bins: dict[str, np.ndarray]
+    target: np.ndarray
+    weight: np.ndarray
+    is_test: np.ndarray
+    fitted: dict[int, np.ndarray]
+
+
+class RowBooster:
+    """Lays out split training rows, then fits any number of parameter sets to them side by side.
+
+    ``splits`` has the bucket keys, the ``features``, a ``target`` above zero, a ``weight``, ``split_no`` and
+    ``is_test``. Every split holds the same rows. A missing feature value falls into the lowest bin.
     """
-    changed = {name for name, value in dataclasses.asdict(params).items() if value != getattr(BoostingParams, name)}
-    if changed - _SUPPORTED:
-        raise ValueError(f"boosting on many features does not support {', '.join(sorted(changed - _SUPPORTED))}")
-    train, test = rows.where(~is_test), rows.where(is_test)
-    ensemble = _Ensemble(train, tuple(features), params, seed)
-    n_train, best_round = ensemble.n_rows, 1
-    while ensemble.grow_to(min(params.n_estimators, best_round + params.patience)):
-        test_rmse, test_rmspe = _curves(test, ensemble.model())
-        best_round = test_rmspe.index(min(test_rmspe)) + 1
-    train_rmse, _ = _curves(train, ensemble.model())
-
-    if keep == "refit":
-        ensemble = _Ensemble(rows, tuple(features), params, seed)
-        ensemble.grow_to(best_round)
-    kept = ensemble.model({"all": None, "none": 0}.get(keep, best_round))
-    return BoostedFit(n_train, test.count(), ensemble.start, train_rmse, test_rmse, test_rmspe, kept)
-
-
-class _Ensemble:
-    """The trees boosted on ``rows`` so far."""
-
-    def __init__(self, rows: DataFrame, features: tuple[str, ...], params: BoostingParams, seed: int):
-        context = rows.sparkSession.sparkContext
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(shared_folder(rows.sparkSession))
-        totals = rows.agg(F.count("*"), F.sum("weight"), weighted_mean("target", "weight"))
-        self.n_rows, total_weight, self.start = totals.first()
-        self.rows, self.features, self.params = rows, features, params
-        self.estimator = _estimator(params, total_weight, seed)
-        self.trees: list[Tree] = []
 
-    def model(self, n_trees: int | None = None) -> TreeModel:
-        return TreeModel(self.features, dict(enumerate(self.trees[:n_trees], 1)))
-
-    def grow_to(self, n_trees: int) -> bool:
-        """Add trees up to this number, or until no split helps. Tell whether any were added."""
-        n_before, rate = len(self.trees), self.params.learning_rate
-        while len(self.trees) < n_trees and not self._is_exhausted():
-            # MLlib never shrinks the first tree of a fit, so a smaller rate is applied here, one tree at a time.
-            n_more = n_trees - len(self.trees) if rate == 1 else 1
-            stretch = self.estimator.fit(self._residuals(), {self.estimator.maxIter: n_more})
-            for tree in _read_trees(self.rows.sparkSession, stretch, self.features):
-                self.trees.append(rescale(tree, rate, 0.0 if self.trees else self.start))
-        return len(self.trees) > n_before
-
-    def _is_exhausted(self) -> bool:
-        return bool(self.trees) and len(self.trees[-1]) == 1 and self.params.colsample_bytree == 1
-
-    def _residuals(self) -> DataFrame:
-        """MLlib's input. It samples bin edges partition by partition, so a repeatable fit needs a fixed layout."""
-        fitted = predict(self.model()) if self.trees else F.lit(self.start)
-        filled = [F.expr(f"coalesce(nanvl(double({name}), NULL), {_MISSING}D) AS {name}") for name in self.features]
-        place = F.xxhash64(*BUCKET).alias("place")
+    def __init__(
+        self,
+        splits: DataFrame,
+        features: Sequence[str],
+        n_splits: int,
+        seed: int,
+        metric: Metric = "rmspe",
+        rows_per_block: int = ROWS_PER_BLOCK,
+    ):
+        self.splits, self.n_splits, self.seed, self.metric = splits, n_splits, seed, metric
+        found = quantile_edges(splits.where("split_no = 0"), features, N_BINS)
+        self.edges = {name: np.append(edges, math.inf) for name, edges in found.items()}
+        sides = splits.groupBy("split_no", "is_test").agg(
+            F.count("*").alias("n_buckets"),
+            F.sum("weight").alias("weight"),
+            weighted_mean("target", "weight").alias("mean"),
+            weighted_variance("target", "weight").alias("variance"),
+        )
+        self.sides = {(side.split_no, side.is_test): side for side in sides.collect()}
+        self.n_parts = math.ceil(sum(side.n_buckets for side in self.sides.values()) / n_splits / rows_per_block)
+
+    def fit(self, trials: Sequence[BoostingParams], keep: Keep = "best") -> list[list[BoostedFit]]:
+        """Fit every trial on every split, as ``result[trial_no][split_no]``."""
+        if any(params.boosting != "gbdt" or params.samples_rows for params in trials):
+            raise ValueError("boosting on rows supports neither dart, goss nor bagging; boost on a grid for those")
+        fits = {
+            (trial_no, split_no): _Fit(self, params, split_no)
+            for (trial_no, params), split_no in itertools.product(enumerate(trials), range(self.n_splits))
+        }
+        cached = [self._lay_out().persist(StorageLevel.MEMORY_AND_DISK)]
+        try:
+            self._run(fits, cached)
+        finally:
+            for blocks in cached:
+                blocks.unpersist()
+        return [[fits[trial, split].result(keep) for split in range(self.n_splits)] for trial in range(len(trials))]
+
+    def _run(self, fits: Mapping[_Key, _Fit], cached: list[RDD]) -> None:
+        n_passes = 0
+        while running := {key: fit for key, fit in fits.items() if not fit.is_done}:
+            n_passes += 1
+            if n_passes % _PASSES_PER_UPDATE == 0:
+                finished = {key: fit.hand_over_trees() for key, fit in running.items()}
+                updated = cached[-1].map(partial(_with_trees, trees=finished, edges=self.edges))
+                cached.append(updated.persist(StorageLevel.MEMORY_AND_DISK))
+                if n_passes % (_PASSES_PER_UPDATE * _UPDATES_PER_CHECKPOINT) == 0:
+                    updated.checkpoint()
+            requests = {key: fit.request() for key, fit in running.items()}
+            parts = cached[-1].mapPartitionsWithIndex(partial(_block_sums, requests=requests, edges=self.edges))
+            for key, sums in _total(parts, self.n_parts * self.n_splits).items():
+                running[key].take(*sums)
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+
+    def _lay_out(self) -> RDD:
+        """Blocks depend on the rows' keys alone and are summed in order, so a fit repeats to the last bit."""
+        spark, edges = self.splits.sparkSession, self.edges
+        ship_library(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+        def pack(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by([(name, "ascending") for name in [*BUCKET, "target"]])
+            bins = [np.searchsorted(edges[name], rows[name].fill_null(-math.inf).to_numpy()) for name in edges]
+            numbers = [rows[name].to_numpy() for name in ("target", "weight", "is_test")]
+            packed = {"bins": [np.array(bins, np.uint8).tobytes()], "numbers": [np.array(numbers, float).tobytes()]}
+            return pa.table({"split_no": rows["split_no"][:1], **packed})
+
+        def unpack(block: Row) -> _Block:
+            target, weight, is_test = np.frombuffer(block.numbers).reshape(3, -1)
+            bins = np.frombuffer(block.bins, np.uint8).reshape(len(edges), -1)
+            return _Block(block.split_no, dict(zip(edges, bins)), target, weight, is_test > 0, {})
+
+        block_no = f"int(split_no * {self.n_parts} + pmod(xxhash64({', '.join(BUCKET)}), {self.n_parts})) AS block_no"
+        features = [f"nanvl(double({name}), NULL) AS {name}" for name in edges]
         return (
-            self.rows.select(place, *filled, "weight", (F.col("target") - fitted).alias("label"))
-            .repartition(max(_LEAST_TASKS, self.n_rows // _ROWS_PER_TASK), "place")
-            .sortWithinPartitions("place")
-            .select(array_to_vector(F.array(*self.features)).alias("features"), "label", "weight")
+            self.splits.selectExpr(block_no, *BUCKET, *features, "split_no", "is_test", "target", "weight")
+            .repartitionById(self.n_parts * self.n_splits, "block_no")
+            .groupBy("block_no")
+            .applyInArrow(pack, "split_no int, bins binary, numbers binary")
+            .rdd.map(unpack)
         )
 
 
-def _estimator(params: BoostingParams, total_weight: int, seed: int) -> GBTRegressor:
-    can_split = 2 * params.min_data_in_leaf <= total_weight
-    return GBTRegressor(
-        weightCol="weight",
-        maxDepth=min(params.max_depth, params.num_leaves.bit_length() - 1, DEEPEST_TREE) if can_split else 0,
-        maxBins=N_BINS,
-        minInstancesPerNode=params.min_child_samples,
-        minWeightFractionPerNode=(params.min_data_in_leaf - 0.5) / total_weight if can_split else 0.0,
-        featureSubsetStrategy="all" if params.colsample_bytree == 1 else str(params.colsample_bytree),
-        # MLlib's squared-error gradient is twice the residual, so a step of one half corrects it fully.
-        stepSize=0.5,
-        checkpointInterval=25,
-        seed=seed,
-    )
-
-
-def _curves(rows: DataFrame, model: TreeModel) -> tuple[list[float], list[float]]:
-    points = sorted(error_curve(rows, model).collect())
-    return [point.rmse for point in points], [point.rmspe for point in points]
-
-
-def _read_trees(spark: SparkSession, fitted: GBTRegressionModel, features: tuple[str, ...]) -> list[Tree]:
-    """Convert an MLlib model by way of its saved node table, the only view of its trees that Python has."""
-    path = scratch_path(spark, "stretch")
-    fitted.save(path)
-    nodes = spark.read.parquet(files.join(path, "data")).collect()
-    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in nodes}
-
-    def subtree(tree_id: int, node_id: int, number: int) -> Tree:
-        node = saved[tree_id, node_id]
-        if node.leftChild < 0:
-            return {number: Node(leaf_value=node.prediction)}
-        inner = {number: Node(features[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0])}
-        return inner | subtree(tree_id, node.leftChild, 2 * number) | subtree(tree_id, node.rightChild, 2 * number + 1)
-
-    return [rescale(subtree(tree_id, 0, 1), weight) for tree_id, weight in enumerate(fitted.treeWeights)]
+def fit_on_rows(
+    rows: DataFrame, is_test: Column, features: Sequence[str], params: BoostingParams, seed: int, keep: Keep = "best"
+) -> BoostedFit:
+    """One fit on the rows that are not ``is_test``, until the RMSPE of those that are stalls."""
+    split = rows.withColumns({"split_no": F.lit(0), "is_test": is_test})
+    [[fit]] = RowBooster(split, features, 1, seed).fit([params], keep)
+    if keep != "refit":
+        return fit
+    fixed_length = replace(params, n_estimators=fit.best_round, patience=fit.best_round)
+    again = fit_on_rows(rows, F.lit(False), features, fixed_length, seed, keep="all")
+    return replace(fit, start=again.start, model=again.model)
+
+
+class _Fit:
+    """The trees and errors of one fit so far."""
+
+    def __init__(self, booster: RowBooster, params: BoostingParams, split_no: int):
+        self.params, self.edges, self.rng = params, booster.edges, np.random.default_rng([booster.seed, split_no])
+        self.train = booster.sides[split_no, False]
+        self.test = booster.sides.get((split_no, True), self.train)
+        sizes = self.train.n_buckets, self.test.n_buckets
+        self.curves = BoostedFit(*sizes, self.train.mean, [], [], [], None, [], booster.metric)
+        self.trees: list[Tree] = []
+        self.n_handed_over, self.is_done, self.grower = 0, False, self._new_grower()
+
+    def request(self) -> _Request:
+        new_trees, grower = self.trees[self.n_handed_over :], self.grower
+        return _Request(self.params, self.train.mean, new_trees, grower.tree, grower.wanted, list(grower.edges))
+
+    def hand_over_trees(self) -> list[Tree]:
+        new_trees, self.n_handed_over = self.trees[self.n_handed_over :], len(self.trees)
+        return new_trees
+
+    def take(self, errors: np.ndarray, histograms: np.ndarray) -> None:
+        if len(self.curves.scores) < len(self.trees):
+            self._record(errors)
+            if len(self.trees) >= min(self.params.n_estimators, self.curves.best_round + self.params.patience):
+                self.is_done = True
+                return
+        self.grower.take(histograms)
+        if not self.grower.wanted:
+            no_split_helps = len(self.grower.tree) == 1 and len(self.grower.edges) == len(self.edges)
+            self.is_done = bool(self.trees) and no_split_helps
+            if not self.is_done:
+                self.trees.append(rescale(self.grower.tree, self.params.learning_rate))
+                self.grower = self._new_grower()
+
+    def result(self, keep: Keep) -> BoostedFit:
+        trees = [rescale(self.trees[0], 1, self.train.mean), *self.trees[1:]]
+        kept = trees[: {"all": None, "none": 0}.get(keep, self.curves.best_round)]
+        return replace(self.curves, model=TreeModel(tuple(self.edges), dict(enumerate(kept, 1))))
+
+    def _record(self, errors: np.ndarray) -> None:
+        squared, relative, absolute = errors[int(self.test.is_test)] / self.test.weight
+        self.curves.train_rmse.append(math.sqrt(errors[0, 0] / self.train.weight))
+        self.curves.test_rmse.append(math.sqrt(squared))
+        self.curves.test_rmspe.append(math.sqrt(relative))
+        self.curves.test_mae.append(float(absolute))
+
+    def _new_grower(self) -> growth.TreeGrower:
+        offered = growth.offered_features(list(self.edges), self.params, self.rng)
+        starting_error = self.train.weight * max(self.train.variance, growth.GAIN_FLOOR * self.train.mean**2)
+        return growth.TreeGrower({name: self.edges[name] for name in offered}, self.params, starting_error)
+
+
+def _with_trees(block: _Block, trees: Mapping[_Key, list[Tree]], edges: Mapping[str, np.ndarray]) -> _Block:
+    columns, nothing = {name: edges[name][bins] for name, bins in block.bins.items()}, np.zeros(len(block.target))
+    fitted = {
+        trial_no: sum((walk(tree, columns) for tree in new), block.fitted.get(trial_no, nothing))
+        for (trial_no, split_no), new in trees.items()
+        if split_no == block.split_no
+    }
+    return replace(block, fitted=fitted)
+
+
+def _block_sums(
+    block_no: int, blocks: Iterable[_Block], requests: Mapping[_Key, _Request], edges: Mapping[str, np.ndarray]
+) -> Iterator[tuple[int, dict]]:
+    """Per fit: each side's squared, relative squared and absolute errors, and the requested histograms."""
+    for block in blocks:
+        columns, sums = {name: edges[name][bins] for name, bins in block.bins.items()}, {}
+        current = _with_trees(block, {key: request.new_trees for key, request in requests.items()}, edges)
+        for trial_no, fitted in current.fitted.items():
+            params, start, _, tree, nodes, features = requests[trial_no, block.split_no]
+            residual = block.target - start - fitted
+            losses = residual**2, (residual / block.target) ** 2, np.abs(residual)
+            errors = np.column_stack([np.bincount(block.is_test, block.weight * loss, 2) for loss in losses])
+            summands = growth.summands(residual, ~block.is_test, block.weight, np.ones(len(residual)), params)
+            bins = [block.bins[name] for name in features]
+            sums[trial_no, block.split_no] = errors, growth.node_histograms(tree, nodes, columns, bins, summands, N_BINS)
+        yield block_no, sums
+
+
+def _total(parts: RDD, n_parts: int) -> dict:
+    """Add up numbered parts in a tree of fixed shape."""
+    while n_parts > _SUMS_PER_TASK:
+        n_parts = math.ceil(n_parts / _SUMS_PER_TASK)
+        parts = parts.groupBy(lambda part: part[0] // _SUMS_PER_TASK, n_parts, int).mapValues(_added_in_order)
+    return _added_in_order(parts.collect())
+
+
+def _added_in_order(parts: Iterable[tuple[int, dict]]) -> dict:
+    totals = {}
+    for _, sums in sorted(parts, key=lambda part: part[0]):
+        for key, arrays in sums.items():
+            totals[key] = tuple(map(np.add, totals[key], arrays)) if key in totals else arrays
+    return totals

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import itertools
 import json
+import math
+import sys
+import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +28,43 @@ MAX_LOADED_NODES = 5_000_000
 
 REQUIRED_TUNED_PARAMS = ("max_depth", "num_leaves", "min_data_in_leaf")
 
+# The further settings that are taken from a stored run, and the most that each may be.
+OPTIONAL_TUNED_PARAMS = {
+    "n_estimators": BoostingParams.n_estimators,
+    "colsample_bytree": 1.0,
+    **dict.fromkeys(("min_child_weight", "reg_alpha", "reg_lambda", "min_split_gain"), sys.float_info.max),
+}
+
 _NODE_FIELDS = ["tree_no", "node_no", "feature", "threshold", "leaf_value"]
 
 
+@dataclass(frozen=True)
+class TuningRun:
+    """An earlier tuning run, and its intact parameter file."""
+
+    run_id: int
+    tree_shape: BoostingParams
+    stored: dict
+
+    def all_settings(self) -> tuple[BoostingParams, dict[str, str]]:
+        """The tree shape with the optional settings that are positive numbers, and what became of each stored one."""
+        taken = {
+            name: min(self.stored[name], most)
+            for name, most in OPTIONAL_TUNED_PARAMS.items()
+            if type(self.stored.get(name)) in (int, float) and self.stored[name] > 0
+        }
+        if "n_estimators" in taken:
+            taken["n_estimators"] = max(1, math.floor(taken["n_estimators"]))
+        params = replace(self.tree_shape, **taken)
+
+        def outcome(name: str) -> str:
+            if name not in BoostingParams.__dataclass_fields__:
+                return "without effect"
+            return "applied" if getattr(params, name) == self.stored[name] else "overridden"
+
+        return params, {name: outcome(name) for name in self.stored}
+
+
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Write a model, with its feature list, as one JSON file. Numbers survive exactly."""
     if isinstance(model, LinearModel):
@@ -57,15 +95,39 @@ def load_models(spark: SparkSession, path: str) -> list[Model]:
     return [load_model(spark, files.join(path, name)) for name in names]
 
 
-def latest_models(runs: DataFrame, nodes: DataFrame, kind: str) -> list[TreeModel]:
-    """The models, in fold order, of the latest run of this kind that left any. Crashed runs are passed over.
+def save_models(spark: SparkSession, models: Sequence[Model], folder: str) -> None:
+    """Write a folder that ``load_models`` reads back in this order."""
+    for fold, model in enumerate(models):
+        save_model(spark, model, files.join(folder, f"fold_{fold:03d}.json"))
+
 
-    A ``single`` run's model is its fold 0.
-    """
-    nodes = nodes.where("fold = 0") if kind == "single" else nodes
-    finished = runs.where(F.col("kind") == kind).join(nodes.select("run_id").distinct(), "run_id")
+def publish_models(spark: SparkSession, models: Sequence[Model], registry: str) -> None:
+    """Make these the registry's current models. They take over only once all are written; earlier ones stay."""
+    folder, releases = f"models/{uuid.uuid4().hex}", files.join(registry, "releases")
+    save_models(spark, models, files.join(registry, folder))
+    number = len(files.list_names(spark, releases)) + 1
+    files.write_json(spark, files.join(releases, f"{number:010d}.json"), {"folder": folder})
+
+
+def current_models(spark: SparkSession, registry: str) -> list[Model]:
+    """The models that were published last; none in a new registry."""
+    if not (releases := files.list_names(spark, files.join(registry, "releases"))):
+        return []
+    release = files.read_json(spark, files.join(registry, "releases", releases[-1]))
+    return load_models(spark, files.join(registry, release["folder"]))
+
+
+def latest_run_id(runs: DataFrame, nodes: DataFrame, kind: str) -> int | None:
+    """The latest run of this kind that left a model. Crashed runs are passed over."""
+    finished = runs.where(F.col("kind") == kind).join(_of_kind(nodes, kind).select("run_id").distinct(), "run_id")
     latest = finished.orderBy(F.desc("started_at"), F.desc("run_id")).select("run_id").first()
-    return [] if latest is None else list(_load(nodes.where(F.col("run_id") == latest.run_id)).values())
+    return None if latest is None else latest.run_id
+
+
+def latest_models(runs: DataFrame, nodes: DataFrame, kind: str) -> list[TreeModel]:
+    """The models of that run, in fold order."""
+    run_id = latest_run_id(runs, nodes, kind)
+    return [] if run_id is None else list(_load(_of_kind(nodes, kind).where(F.col("run_id") == run_id)).values())
 
 
 def models_in_batches(nodes: DataFrame, max_nodes: int = MAX_LOADED_NODES) -> Iterator[dict[ModelKey, TreeModel]]:
@@ -91,17 +153,22 @@ def parse_tuned_params(text: str, names: Sequence[str] | None = None) -> Boostin
     return BoostingParams(**{name: value for name, value in document.items() if name in known})
 
 
-def latest_tuned_params(runs: DataFrame) -> tuple[int, BoostingParams] | None:
-    """The id and the tree shape of the latest tuning run whose parameter file is intact."""
+def latest_tuning_run(runs: DataFrame) -> TuningRun | None:
+    """The latest tuning run whose parameter file is intact."""
     tunings = runs.where("kind = 'tuning' AND params_json IS NOT NULL").orderBy(F.desc("started_at"), F.desc("run_id"))
     for run_id, text in tunings.select("run_id", "params_json").toLocalIterator():
         try:
-            return run_id, parse_tuned_params(text, REQUIRED_TUNED_PARAMS)
+            return TuningRun(run_id, parse_tuned_params(text, REQUIRED_TUNED_PARAMS), json.loads(text))
         except (ValueError, RecursionError):
             continue
     return None
 
 
+def _of_kind(nodes: DataFrame, kind: str) -> DataFrame:
+    """A ``single`` run's model is its fold 0."""
+    return nodes.where("fold = 0") if kind == "single" else nodes
+
+
 def _number(saved: float | str | None) -> float | None:
     """JSON files hold infinite numbers and NaN as strings."""
     return None if saved is None else float(saved)

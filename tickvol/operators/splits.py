@@ -105,6 +105,13 @@ def grouped_kfold_split(rows: DataFrame, group: str, n_folds: int = 5, seed: int
     return salted_join(rows, kfold_split(groups, n_folds, seed, [group]), [group]).select(*rows.columns, "fold")
 
 
+def blocked_kfold_split(rows: DataFrame, group: str, n_folds: int = 5) -> DataFrame:
+    """Add ``fold`` by cutting the groups, in ascending order, into runs of equal length."""
+    groups, n_groups = with_offsets(materialize(rows.select(group).distinct(), "groups"), [group], F.lit(1))
+    folds = groups.selectExpr(group, f"int({int(n_folds)} * offset div {max(n_groups, 1)}L) AS fold")
+    return salted_join(rows, folds, [group]).select(*rows.columns, "fold")
+
+
 def folds_as_splits(rows: DataFrame, n_folds: int) -> DataFrame:
     """Turn ``fold`` into the shape of ``shuffle_split``: split ``k`` tests fold ``k``."""
     return rows.withColumn("split_no", _numbers(n_folds)).withColumn("is_test", F.expr("fold = split_no"))

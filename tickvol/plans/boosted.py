@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvol.jobs import boosted, folds, predict, search
+from tickvol.jobs import boosted, folds, predict, promotion, search
+from tickvol.models.validation import CrossValidation
+from tickvol.operators.training import WIDE_FEATURES
 from tickvol.plans.dataset import Dataset
 from tickvol.workspace import scratch_path
 
+_WIDE_SCORES = """row_id string, vol double, vol2 double, local_vol double, vol_from_300 double, trade_vol double,
+    total_shares bigint, mean_spread double, mean_depth double, mean_imbalance double, market_vol double,
+    target double"""
+
 
 def train_boosted_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every bucket's prediction from boosted stumps trained on 70% of them, with the test errors."""
@@ -22,18 +28,58 @@ def train_wide_boosted(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ten random tree shapes and their cross-validated scores."""
-    return search.tune(spark, Dataset(spark, folder).inputs, scratch_path(spark, "tuning"))
+    return _by_rmspe(search.tune(spark, Dataset(spark, folder).inputs, scratch_path(spark, "tuning")))
 
 
 def adaptive_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Sixty trials over all boosting parameters, the last forty steered by the scores before them."""
-    return search.tune_adaptively(spark, Dataset(spark, folder).inputs, scratch_path(spark, "tuning"))
+    return _by_rmspe(search.tune_adaptively(spark, Dataset(spark, folder).inputs, scratch_path(spark, "tuning")))
 
 
 def kfold_job(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold predictions of five models with the latest tuned parameters."""
     data = Dataset(spark, folder)
-    return folds.train_folds(spark, data.inputs, scratch_path(spark, "kfold"), runs=data.path("model_runs"))
+    trained = folds.train_folds(spark, data.inputs, scratch_path(spark, "kfold"), runs=data.path("model_runs"))
+    return trained.drop("rounds", "fold_score")
+
+
+def wide_tune_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten random tree shapes for ten features, and their cross-validated RMSE."""
+    splits = CrossValidation(features=WIDE_FEATURES, learner="rows", metric="rmse")
+    return search.tune(spark, Dataset(spark, folder).inputs, scratch_path(spark, "tuning"), splits=splits)
+
+
+def wide_grouped_kfold_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold predictions on ten features, with whole time ids held out and stopping on MAE."""
+    data, output = Dataset(spark, folder), scratch_path(spark, "kfold")
+    splits = CrossValidation(splitter="time_grouped", features=WIDE_FEATURES, learner="rows", metric="mae")
+    trained = folds.train_folds(spark, data.inputs, output, runs=data.path("model_runs"), splits=splits)
+    return trained.withColumnRenamed("fold_score", "fold_mae")
+
+
+def tuned_fold_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes of five fold models with all settings of the latest tuning run, and the data in each node."""
+    data = Dataset(spark, folder)
+    return folds.publish_fold_models(spark, data.inputs, data.path("model_runs"), scratch_path(spark, "kfold"))
+
+
+def retrain_promote_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A model retrained on corrected labels next to the saved one, and whether it replaces that."""
+    data = Dataset(spark, folder)
+    lines, champion = data.path("target_lines"), data.latest_models("single")
+    output, registry = scratch_path(spark, "retraining"), scratch_path(spark, "registry")
+    return promotion.retrain_and_promote(spark, data.inputs, lines, champion, output, registry)
+
+
+def wide_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The unseen book and trades, scored by the ten-feature model after it was trained, saved and loaded again."""
+    return Dataset(spark, folder).train_and_score(boosted.train_wide_boosted, _WIDE_SCORES)
+
+
+def prediction_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unseen forecast of the saved fold models, as a base value plus the part of either feature."""
+    data, output = Dataset(spark, folder), scratch_path(spark, "contributions")
+    return predict.explain(spark, data.inputs, data.path("book_test"), data.latest_models("kfold"), output)
 
 
 def tune_kfold_score_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +119,11 @@ def boosted_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     return search.cross_validate(spark, Dataset(spark, folder).inputs, scratch_path(spark, "validation"))
 
 
+def _by_rmspe(trials: DataFrame) -> DataFrame:
+    names = {f"{summary}_score": f"{summary}_rmspe" for summary in ("mean", "median", "std")}
+    return trials.drop("metric", "best_rounds").withColumnsRenamed(names)
+
+
 def _score_unseen(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     data = Dataset(spark, folder)
     return predict.score(spark, data.path("book_test"), data.latest_models(kind), scratch_path(spark, "scoring"))

@@ -15,6 +15,7 @@ from tickvol.sources.readers import read_book, read_table, read_targets, read_tr
 from tickvol.workspace import materialize, scratch_path, small_table
 
 _READERS = {"book_train": read_book, "book_test": read_book, "trade_train": read_trades, "train_targets": read_targets}
+_PREDICTIONS = "row_id string, target double"
 _SCHEMAS = {
     "past_forecasts": schemas.FORECASTS,
     "round_logs": schemas.ROUND_LOGS,
@@ -52,12 +53,12 @@ class Dataset:
     def latest_models(self, kind: str) -> ModelSource:
         return ModelSource(runs=self.path("model_runs"), nodes=self.path("model_nodes"), kind=kind)
 
-    def train_and_score(self, train: Callable[[SparkSession, TrainingInputs, str], DataFrame]) -> DataFrame:
-        """Run a training job, then score the unseen book with the model file that it left, if any."""
-        run = scratch_path(self.spark, "run")
+    def train_and_score(self, train: Callable[..., DataFrame], schema: str = _PREDICTIONS) -> DataFrame:
+        """Run a training job, then score the unseen tables with the model file that it left, if any."""
+        run, no_rows = scratch_path(self.spark, "run"), small_table(self.spark, [], schema)
         train(self.spark, self.inputs, run)
         model = files.join(run, "model.json")
         if not files.exists(self.spark, model):
-            return small_table(self.spark, [], "row_id string, target double")
-        scores = score(self.spark, self.path("book_test"), ModelSource(model), files.join(run, "scoring"))
-        return scores.select("row_id", "target")
+            return no_rows
+        book, trades = self.path("book_test"), self.path("trade_test")
+        return score(self.spark, book, ModelSource(model), files.join(run, "scoring"), trades).select(no_rows.columns)

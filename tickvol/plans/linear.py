@@ -64,6 +64,16 @@ def time_grouped_kfold(spark: SparkSession, folder: str) -> DataFrame:
     return _out_of_fold(folds)
 
 
+def forward_feature_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten features in the order in which they help the linear model most, and where to stop."""
+    return jobs.select_features(spark, Dataset(spark, folder).inputs, scratch_path(spark, "selection"))
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The linear model's error at every time id when fitted to the past alone, next to the naive forecast's."""
+    return jobs.walk_forward(spark, Dataset(spark, folder).inputs, scratch_path(spark, "backtest"))
+
+
 def _out_of_fold(folds: DataFrame) -> DataFrame:
     tested = linear_validation.cross_validate(splits.folds_as_splits(folds, N_FOLDS), BOOK_FEATURES).where("is_test")
     return tested.selectExpr(*BUCKET, "fold", "target", "weight", "prediction", "split_rmspe AS fold_rmspe")

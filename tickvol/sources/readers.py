@@ -6,26 +6,30 @@ import functools
 import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegralType, LongType, StructField, StructType
 
 from tickvol.sources import files, schemas
 from tickvol.sources.stored_table import StoredTable
+from tickvol.workspace import small_table
 
 _STOCK_FOLDER = re.compile(r"/stock_id=-?[0-9]+\Z")
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2", ".csv.zst")
 
-# A row's place in its file. The high bits, taken from the file's path, keep different files apart.
-_ROW_POSITION = "shiftleft(pmod(xxhash64(_metadata.file_path), 134217728), 36) + _metadata.row_index"
+# A stand-in id is a file's number followed by this many bits for the row's place in it.
+_ROW_BITS = 36
+# The files' numbers are broadcast.
+MAX_NUMBERED_FILES = 2_000_000
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, id_column: str | None = None) -> DataFrame:
     """Read a Parquet file, a folder of them (partitioned or not) or a stored table as ``schema``.
 
-    If the files lack ``id_column``, the order of the rows in each file stands in for it.
+    If the files lack ``id_column``, the order of the files by path and of the rows in each stands in for it.
     """
     files.require_present(spark, path)
     stored = StoredTable(spark, path)
@@ -33,7 +37,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, id_column: st
         return _read_parquet(spark, [path], schema, id_column)
     rows = stored.read()
     schemas.check_schema(rows.schema, schema, path)
-    return _cast(rows, schema)
+    return cast_to(rows, schema)
 
 
 def read_book(spark: SparkSession, path: str) -> DataFrame:
@@ -74,10 +78,41 @@ def read_targets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Labels from CSV with a header. Columns are matched by name, and a field that is no number is missing."""
-    text = spark.read.csv(
-        path, header=True, enforceSchema=False, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
-    )
+    """Labels from CSV with a header. Columns are matched by name, and a field that is no number is missing.
+
+    Files with different headers are read apart.
+    """
+    files.require_present(spark, path)
+    lines = spark.read.text(path)
+    by_header = defaultdict(list)
+    if len(names := _file_names(lines)) > 1:
+        headers = lines.where(F.col("value").contains("stock_id")).groupBy("_metadata.file_path").agg(F.first("value"))
+        header_of = dict(headers.collect())
+        for name in names:
+            by_header[header_of.get(name)].append(unquote(name))
+    groups = by_header.values() if len(by_header) > 1 else [[path]]
+    options = {"enforceSchema": False, "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+    tables = [spark.read.csv(paths, header=True, **options) for paths in groups]
+    with_content = [text for text in tables if text.columns] or tables
+    return functools.reduce(DataFrame.unionByName, (_typed_targets(text, path) for text in with_content))
+
+
+def scan_schema(found: StructType, declared: StructType) -> StructType:
+    """How to read files for ``cast_to``: the Parquet reader widens numbers by itself, but does not narrow them."""
+
+    def scanned(field: StructField) -> StructField:
+        if isinstance(stored := found[field.name].dataType, (LongType, DecimalType)):
+            return StructField(field.name, stored)
+        return StructField(field.name, LongType() if isinstance(field.dataType, IntegralType) else field.dataType)
+
+    return StructType([scanned(field) for field in declared])
+
+
+def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+
+
+def _typed_targets(text: DataFrame, path: str) -> DataFrame:
     schemas.check_columns(text.columns, schemas.TARGETS.names, path)
     # Tools without nullable integers write the id 7 as 7.0 once a column has a gap.
     keys = [F.regexp_replace(key, r"\.0*$", "").try_cast("bigint").alias(key) for key in schemas.BUCKET]
@@ -98,15 +133,21 @@ def _read_parquet(
     required = StructType([field for field in schema if not (numbered and field.name == id_column)])
     schemas.check_schema(found, required, paths[0])
 
-    fields = [StructField(field.name, _scan_type(found[field.name].dataType, field.dataType)) for field in required]
-    rows = spark.read.options(**options).schema(StructType(fields)).parquet(*paths)
-    return _cast(rows.withColumn(id_column, F.expr(_ROW_POSITION)) if numbered else rows, schema)
+    rows = spark.read.options(**options).schema(scan_schema(found, required)).parquet(*paths)
+    return cast_to(_numbered(rows, id_column) if numbered else rows, schema)
 
 
-def _scan_type(found: DataType, declared: DataType) -> DataType:
-    """The Parquet reader widens small numbers by itself; large ones are read as stored and then cast."""
-    return found if isinstance(found, (LongType, DecimalType)) else declared
+def _numbered(rows: DataFrame, id_column: str) -> DataFrame:
+    names = _file_names(rows)
+    if len(names) > MAX_NUMBERED_FILES:
+        raise ValueError(f"a table of more than {MAX_NUMBERED_FILES} files needs a column {id_column} of its own")
+    numbers = small_table(rows.sparkSession, enumerate(names), "_file_no bigint, _file string")
+    located = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row_no")
+    file_no = "coalesce(_file_no, raise_error(concat('this file was not listed: ', _file)))"
+    position = F.expr(f"shiftleft({file_no}, {_ROW_BITS}) + _row_no")
+    return located.join(F.broadcast(numbers), "_file", "left").withColumn(id_column, position)
 
 
-def _cast(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+def _file_names(rows: DataFrame) -> list[str]:
+    """The files of a scan in order, spelled as in ``_metadata.file_path``."""
+    return sorted(name.replace(":///", ":/", 1) for name in rows.inputFiles())

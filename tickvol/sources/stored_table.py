@@ -3,11 +3,14 @@
 Every write goes to a new folder under ``data/`` and then becomes visible through one small record under
 ``commits/``. A stopped write leaves the table as it was, and a DataFrame read earlier keeps its rows.
 Nothing is deleted. One job at a time may write to a table.
+
+The record tells which ranges of ``time_id`` each folder holds, so a job that needs some time ids reads only
+the folders that have them.
 """
 
 from __future__ import annotations
 
-import functools
+import dataclasses
 import uuid
 from collections.abc import Sequence
 
@@ -16,11 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickvol.sources import files
+from tickvol.sources.id_ranges import IdRanges
 from tickvol.workspace import small_table
 
-# Upserts are merged at read time. When this many have piled up, the next one folds them into one.
+TIME = "time_id"
+
+# Upserts are merged at read time. This many that overlap the newest, and are about its size, are folded into it.
 MAX_PENDING_UPSERTS = 8
 
+_VERSION = "_version"
+
 
 class StoredTable:
     """The table at ``path``. ``key`` is only needed to upsert into it.
@@ -53,19 +61,24 @@ class StoredTable:
         """The latest position that a write recorded, or -1."""
         return self._state["position"]
 
-    def read(self, since_version: int = 0) -> DataFrame:
-        """The current rows, or only those written after ``since_version``."""
+    @property
+    def time_ranges(self) -> list[IdRanges]:
+        """The time ids of each folder that has them recorded."""
+        return [times for entry in self._state["parts"] + self._state["upserts"] if (times := _times(entry))]
+
+    def read(self, since_version: int = 0, within: IdRanges | None = None) -> DataFrame:
+        """The current rows; only those written after ``since_version``, and with a time id ``within`` these."""
         if not self.exists:
             raise FileNotFoundError(f"there is no stored table at {self.path}")
         parts, upserts = (
-            [entry for entry in self._state[kind] if entry["version"] > since_version] for kind in ("parts", "upserts")
+            [entry for entry in self._state[kind] if entry["version"] > since_version and _may_hold(entry, within)]
+            for kind in ("parts", "upserts")
         )
         if not upserts:
-            return self._scan(parts)
-        changed = self._newest([self._scan([entry]) for entry in upserts])
-        if not parts:
-            return changed
-        return changed.unionByName(self._scan(parts).join(self._scan(upserts), self.key, "left_anti"))
+            return self._scan(parts, within)
+        changes = self._scan(upserts, within, versioned=True).where(F.col(_VERSION) > since_version)
+        changed = (self._newest(changes) if len(upserts) > 1 else changes).drop(_VERSION)
+        return changed.unionByName(self._scan(parts, within).join(changes, self.key, "left_anti")) if parts else changed
 
     def replace(self, rows: DataFrame, position: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's whole content."""
@@ -76,16 +89,22 @@ class StoredTable:
         self._commit(rows.schema, position, parts=[*self._state["parts"], self._write(rows)])
 
     def upsert(self, rows: DataFrame, position: int | None = None) -> None:
-        """Insert ``rows``, one per key, in place of the stored rows with those keys. Others aren't rewritten."""
+        """Insert ``rows``, one per key, in place of the stored rows with those keys.
+
+        The rows that this reads and writes are a bounded multiple of ``rows``, whatever the table's size.
+        """
         if not self.key:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
         if not self.exists:
             self.replace(rows, position)
             return
         pending = self._state["upserts"]
-        if len(pending) >= MAX_PENDING_UPSERTS:
-            rows, pending = self._newest([*(self._scan([entry]) for entry in pending), rows]), []
-        self._commit(rows.schema, position, upserts=[*pending, self._write(rows)])
+        newest = self._write(rows.withColumn(_VERSION, F.lit(self.version + 1).cast("bigint")))
+        alike = [old for old in pending if old["n_rows"] <= 2 * newest["n_rows"] and _may_hold(old, _times(newest))]
+        if len(folded := alike[-MAX_PENDING_UPSERTS:]) == MAX_PENDING_UPSERTS:
+            pending = [entry for entry in pending if entry not in folded]
+            newest = self._write(self._newest(self._scan([*folded, newest], versioned=True)))
+        self._commit(rows.schema, position, upserts=[*pending, newest] if newest["n_rows"] else pending)
 
     def compact(self) -> None:
         """Rewrite the current rows as one part, so that reads have nothing left to merge."""
@@ -93,27 +112,36 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for a retention job to expire."""
-        used = {entry["folder"] for entry in self._state["parts"] + self._state["upserts"]}
+        used = {entry["folder"].partition("/")[0] for entry in self._state["parts"] + self._state["upserts"]}
         names = files.list_names(self.spark, files.join(self.path, "data"))
         return [files.join(self.path, "data", name) for name in names if name not in used]
 
-    def _scan(self, entries: list[dict]) -> DataFrame:
+    def _scan(self, entries: list[dict], within: IdRanges | None = None, versioned: bool = False) -> DataFrame:
         schema = StructType.fromJson(self._state["schema"])
+        schema = schema.add(_VERSION, "long") if versioned else schema
         if not entries:
             return small_table(self.spark, [], schema)
         folders = [files.join(self.path, "data", entry["folder"]) for entry in entries]
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return rows.where(within.holds(TIME)) if within else rows
 
-    def _newest(self, generations: list[DataFrame]) -> DataFrame:
-        if len(generations) == 1:
-            return generations[0]
-        aged = (rows.withColumn("_generation", F.lit(number)) for number, rows in enumerate(generations))
-        newest = F.max_by(F.struct(*generations[0].columns), "_generation").alias("row")
-        return functools.reduce(DataFrame.unionByName, aged).groupBy(*self.key).agg(newest).select("row.*")
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in changes.columns if name not in self.key]
+        newest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), _VERSION).alias("row"))
+        return newest.select(*(name if name in self.key else f"row.{name}" for name in changes.columns))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
-        entry = {"version": self.version + 1, "folder": f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"}
-        rows.write.parquet(files.join(self.path, "data", entry["folder"]), partitionBy=list(partition_by) or None)
+        entry = {"version": self.version + 1, "folder": f"{self.version + 1:010d}/{uuid.uuid4().hex[:8]}"}
+        path = files.join(self.path, "data", entry["folder"])
+        # A row keeps its time id for good only if that is part of the key.
+        is_timed = TIME in (self.key or rows.columns) and not partition_by
+        laid_out = rows.sortWithinPartitions(TIME) if is_timed else rows
+        laid_out.write.parquet(path, partitionBy=list(partition_by) or None)
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        if is_timed:
+            entry["times"] = dataclasses.asdict(IdRanges.of(written, TIME))
+        if _VERSION in rows.columns:
+            entry["n_rows"] = written.count()
         return entry
 
     def _commit(self, schema: StructType, position: int | None, **content: list[dict]) -> None:
@@ -122,3 +150,11 @@ class StoredTable:
             state["position"] = position
         files.write_json(self.spark, files.join(self.path, "commits", f"{state['version']:010d}.json"), state)
         self._state = state
+
+
+def _times(entry: dict) -> IdRanges | None:
+    return IdRanges(**entry["times"]) if "times" in entry else None
+
+
+def _may_hold(entry: dict, wanted: IdRanges | None) -> bool:
+    return wanted is None or "times" not in entry or _times(entry).overlaps(wanted)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickvol.sources import files
+from tickvol.sources.readers import cast_to, scan_schema
 from tickvol.sources.schemas import check_schema
 from tickvol.sources.stored_table import StoredTable
 from tickvol.workspace import scratch_scope
@@ -36,12 +37,12 @@ class Pace:
 
 def read_stream(spark: SparkSession, inbox: str, schema: StructType, pace: Pace) -> DataFrame:
     """The files in ``inbox`` as a stream. Those that are there at the start are checked against ``schema``."""
-    if files.any_match(spark, files.join(inbox, "[^_.]*")):
-        check_schema(spark.read.parquet(inbox).schema, schema, inbox)
-    reader = spark.readStream.schema(schema)
+    found = spark.read.parquet(inbox).schema if files.any_match(spark, files.join(inbox, "[^_.]*")) else schema
+    check_schema(found, schema, inbox)
+    reader = spark.readStream.schema(scan_schema(found, schema))
     if pace.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
-    return reader.parquet(inbox)
+    return cast_to(reader.parquet(inbox), schema)
 
 
 def start_stream(
