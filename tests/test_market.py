@@ -42,10 +42,36 @@ def test_nearest_neighbours_are_exact_despite_a_crowd_of_equal_points(spark, n_p
         expected += [(query_id, rank, point, float(distances[point])) for rank, point in enumerate(nearest, 1)]
     schema = "id bigint, vector array<double>"
     tables = [small_table(spark, enumerate(side.tolist()), schema) for side in (queries, points)]
-    found = nearest_neighbours(*tables, count=5, tile_rows=40)
+    found = nearest_neighbours(*tables, count=5, recall=1.0, tile_rows=40)
     assert_same_rows(found.select("query_id", "rank_no", "id", "distance"), expected)
 
 
+@pytest.mark.parametrize("data", ["small", "medium", "large", "messy"])
+def test_similar_times_are_nearly_always_the_nearest(spark, request, data):
+    folder = request.getfixturevalue(data)
+    exact, found = stated(folder, "exact_similar_times"), market.similar_times(spark, folder).toPandas()
+    fifth = found.test_time_id.map(exact.groupby("test_time_id").distance.max())
+    assert len(found) == len(exact) and (found.distance <= fifth * (1 + 1e-9)).mean() >= 0.93
+    both = found.merge(exact, on=["test_time_id", "train_time_id"])
+    assert both.distance_x.to_numpy() == pytest.approx(both.distance_y.to_numpy(), rel=1e-9)
+
+
+def test_the_share_of_pairs_compared_falls_as_the_points_grow(spark, caplog):
+    rng, shares = np.random.default_rng(0), []
+    for n_points in (1000, 20_000):
+        # Made-up moments of 80 stocks: a market factor, four sector factors and noise.
+        factors = rng.normal(size=(n_points + 1000, 85))
+        vectors = np.exp(0.5 * factors[:, :1] + 0.25 * factors[:, 1:5].repeat(20, axis=1) + 0.25 * factors[:, 5:])
+        queries, points = vectors[:1000], vectors[1000:]
+        tables = [small_table(spark, enumerate(v.tolist()), "id bigint, vector array<double>") for v in (queries, points)]
+        with caplog.at_level("INFO", "tickvol"):
+            found = nearest_neighbours(*tables, count=5).toPandas()
+        squares = (queries**2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * queries @ points.T
+        assert (found.distance**2 <= np.partition(squares, 4)[found.query_id, 4] + 1e-9).mean() >= 0.93
+        shares.append(caplog.records[-1].args[0] / squares.size)
+    assert shares[1] < 0.6 * shares[0] and shares[1] < 0.1
+
+
 def leading_factor(features: pd.DataFrame) -> list[tuple]:
     vol = features.pivot(index="time_id", columns="stock_id", values="vol")
     vol = vol.loc[:, vol.nunique() > 1]

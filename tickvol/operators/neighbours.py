@@ -1,81 +1,127 @@
-"""Exact nearest neighbours between two tables of vectors, without comparing all pairs.
+"""Nearest neighbours between two tables of vectors, by an inverted file.
 
-The points are divided into Voronoi cells around sampled pivots (Lu, Shen, Chen and Ooi, 2012). A query
-first searches its own cell, which gives it a radius. It then visits only those other cells that geometry
-cannot rule out. A visit yields the best few points, so pairs never become rows. Large cells are split.
+The points are divided into k-means cells, and a query searches only the cells whose centres are nearest to it.
+How many that takes is measured: a bounded sample of the queries is searched exactly, and all queries then visit as
+many cells as hold the wanted share of that sample's true neighbours. Distances are always exact. A visit yields
+the best few points, so pairs never become rows, and large cells are split.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tickvol.operators.slicing import array_literal, task_count
-from tickvol.workspace import materialize, ship_with_tasks
+from tickvol.workspace import materialize, ship_library
+
+logger = logging.getLogger(__name__)
 
 # A tile holds about this many points at most, and as many queries.
 TILE_ROWS = 4096
 
-# Bounds the pivot matrix, which is collected and shipped with the tasks.
-MAX_PIVOT_NUMBERS = 8_000_000
+# Bounds each sample of vectors that is collected, and with it the centres that are shipped with the tasks.
+MAX_SAMPLE_NUMBERS = 16_000_000
+TRIAL_QUERIES = 256
 
-_LEAST_PIVOTS = 16
+_CELLS_PER_ROOT = 4
+_SAMPLES_PER_CELL = 32
+_KMEANS_STEPS = 8
 _DISTANCES_AT_A_TIME = 2_000_000
 # Sizes the tasks: this many distances cost about as much as one row of an ordinary shuffle.
 _DISTANCES_PER_ROW = 50
-
-# Widens every pruning test by more than the rounding error of the distances in it.
-_SLACK = 1e-6
+# Widens a shortlist by more than the rounding error of the squared distances behind it.
+_SLACK = 1e-12
 
 
-def nearest_neighbours(queries: DataFrame, points: DataFrame, count: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """For each query its ``count`` nearest points by Euclidean distance; ties go to the lower id.
+def nearest_neighbours(
+    queries: DataFrame, points: DataFrame, count: int, recall: float = 0.96, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """For each query ``count`` near points by Euclidean distance; ties go to the lower id.
 
-    Both inputs are stored tables of a unique ``id`` and a ``vector``. The result has ``query_id``,
-    ``rank_no``, ``id`` and ``distance``.
+    About the share ``recall`` of them are among its true nearest. Both inputs are stored tables of a unique ``id``
+    and a ``vector``. The result has ``query_id``, ``rank_no``, ``id`` and ``distance``.
     """
-    ship_with_tasks(__name__)
-    pivots = _choose_pivots(points, tile_rows)
+    ship_library(points.sparkSession)
+    n_points, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not n_points:
+        raise ValueError("there are no points to search")
+    most_vectors = max(1, MAX_SAMPLE_NUMBERS // width)
+    n_cells = math.ceil(min(_CELLS_PER_ROOT * math.sqrt(n_points), most_vectors / 8))
+    centres = _k_means(_sample(points, min(_SAMPLES_PER_CELL * n_cells, most_vectors)), n_cells)
+
+    points = materialize(points.withColumn("cell", _nearest_cells(centres, 1)[0]), "located")
+    sizes = _cell_sizes(points, len(centres))
+    n_probes = _probes_needed(_sample(queries, min(TRIAL_QUERIES, most_vectors)), points, centres, count, recall)
+    # Empty cells aside, any ``count`` cells hold enough points.
+    visited = F.explode(_nearest_cells(centres, max(n_probes, count + int((sizes == 0).sum()))))
+    visits = queries.select("id", "vector", visited.alias("cell"))
+    return _best(_visit(visits, points, sizes, count, tile_rows), count)
+
 
-    @F.pandas_udf("cell int, reach double")
-    def locate(vectors: pd.Series) -> pd.DataFrame:
-        matrix = np.stack(vectors)
-        cells = np.concatenate([squares.argmin(axis=1) for _, squares in _squared_distances(matrix, pivots)])
-        return pd.DataFrame({"cell": cells, "reach": np.linalg.norm(matrix - pivots[cells], axis=1)})
+def _sample(rows: DataFrame, size: int) -> np.ndarray:
+    """The vectors with the lowest hashes of their ids."""
+    hashed = rows.withColumn("draw", F.expr(f"shiftrightunsigned(xxhash64(id), 1) / {2**63}D"))
+    likely = hashed.where(F.col("draw") <= (2 * size + 32) / max(rows.count(), 1))
+    return np.array(likely.orderBy("draw").limit(size).toArrow()["vector"].to_numpy().tolist())
 
-    def located(rows: DataFrame) -> DataFrame:
-        return materialize(rows.withColumn("place", locate("vector")).select("id", "vector", "place.*"), "located")
 
-    queries, points = located(queries), located(points)
-    sizes, reaches = np.zeros(len(pivots), int), np.full(len(pivots), -np.inf)
-    for cell, size, reach in points.groupBy("cell").agg(F.count("*"), F.max("reach")).collect():
-        sizes[cell], reaches[cell] = size, reach
+def _k_means(sample: np.ndarray, n_cells: int) -> np.ndarray:
+    centres = np.unique(sample[:n_cells], axis=0)
+    for _ in range(_KMEANS_STEPS):
+        cells = np.concatenate([squares.argmin(axis=1) for _, squares in _squared_distances(sample, centres)])
+        centres = pd.DataFrame(sample).groupby(cells).mean().to_numpy()
+    return centres
 
+
+def _nearest_cells(centres: np.ndarray, n_cells: int) -> Column:
     @F.pandas_udf("array<int>")
-    def cells_in_range(vectors: pd.Series, homes: pd.Series, radii: pd.Series) -> pd.Series:
-        cells = _cells_in_range(np.stack(vectors), homes.to_numpy(), radii.fillna(np.inf).to_numpy(), pivots, reaches)
-        return pd.Series(list(cells), dtype=object)
+    def nearest(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(_cells_in_order(np.stack(vectors), centres, n_cells)), dtype=object)
+
+    return nearest("vector")
+
+
+def _cells_in_order(vectors: np.ndarray, centres: np.ndarray, n_cells: int) -> np.ndarray:
+    runs = (squares.argsort(axis=1, kind="stable") for _, squares in _squared_distances(vectors, centres))
+    return np.vstack([run[:, :n_cells].astype(np.int32) for run in runs])
+
+
+def _cell_sizes(rows: DataFrame, n_cells: int) -> np.ndarray:
+    cells, sizes = rows.groupBy("cell").count().toArrow().columns
+    return np.bincount(cells.to_numpy(), sizes.to_numpy(), n_cells).astype(np.int64)
 
-    near = materialize(_best(_visit(queries, points, sizes, count, tile_rows), count), "first-neighbours")
-    radii = near.where(F.col("rank_no") == count).selectExpr("query_id AS id", "distance AS radius")
-    routes = queries.join(radii, "id", "left").withColumn("cells", cells_in_range("vector", "cell", "radius"))
-    visits = materialize(routes, "routes").select("id", "vector", F.explode("cells").alias("cell"))
-    return _best(_visit(visits, points, sizes, count, tile_rows).unionByName(near.drop("rank_no")), count)
+
+def _probes_needed(trials: np.ndarray, points: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
+    """How many cells per query hold the share ``recall`` of the true neighbours of the ``trials``."""
+    if not len(trials):
+        return 1
+    asking = pd.DataFrame({"id": range(len(trials)), "vector": list(trials)})
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _search_tile(asking, batch, count).merge(batch[["id", "cell"]])
+
+    exact = _best(points.mapInPandas(search, "query_id bigint, id bigint, distance double, cell int"), count).toArrow()
+    places = _cells_in_order(trials, centres, len(centres)).argsort(axis=1)
+    needed = places[exact["query_id"].to_numpy(), exact["cell"].to_numpy()] + 1
+    return int(np.quantile(needed, recall, method="higher"))
 
 
 def _visit(visits: DataFrame, points: DataFrame, cell_sizes: np.ndarray, count: int, tile_rows: int) -> DataFrame:
     """Each visiting query's best points in a cell. A cell with many points or visitors is cut into tiles."""
-    n_visitors = np.zeros_like(cell_sizes)
-    for cell, size in visits.groupBy("cell").count().collect():
-        n_visitors[cell] = size
+    n_visitors = _cell_sizes(visits, len(cell_sizes))
+    n_pairs = int(n_visitors.astype(float) @ cell_sizes)
+    logger.info("Comparing %d pairs of vectors", n_pairs)
     n_pieces = {"query_piece": n_visitors // tile_rows + 1, "point_piece": cell_sizes // tile_rows + 1}
     in_cell = {name: F.get(array_literal(pieces.tolist(), IntegerType()), "cell") for name, pieces in n_pieces.items()}
-    n_tasks = task_count(points.sparkSession, int(n_visitors @ cell_sizes) // _DISTANCES_PER_ROW)
+    n_tasks = task_count(points.sparkSession, n_pairs // _DISTANCES_PER_ROW)
 
     def tiles(rows: DataFrame, own: str, other: str):
         """A row falls into one piece of its own side, and meets every piece of the other side."""
@@ -89,17 +135,6 @@ def _visit(visits: DataFrame, points: DataFrame, cell_sizes: np.ndarray, count:
     return met.applyInPandas(lambda asking, known: _search_tile(asking, known, count), schema)
 
 
-def _choose_pivots(points: DataFrame, tile_rows: int) -> np.ndarray:
-    """Random points, enough for a typical cell to fill a quarter of a tile."""
-    n_points, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not n_points:
-        raise ValueError("there are no points to search")
-    n_pivots = max(1, min(max(_LEAST_PIVOTS, 4 * n_points // tile_rows), MAX_PIVOT_NUMBERS // width))
-    hashed = points.withColumn("draw", F.expr(f"shiftrightunsigned(xxhash64(id), 1) / {2**63}D"))
-    likely = hashed.where(F.col("draw") <= 2 * (n_pivots + _LEAST_PIVOTS) / n_points)
-    return np.unique(np.array([row.vector for row in likely.orderBy("draw").limit(n_pivots).collect()]), axis=0)
-
-
 def _best(found: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     return found.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
@@ -116,24 +151,6 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[sl
         yield slice(start, start + step), np.maximum((run**2).sum(axis=1)[:, None] + lengths - 2 * run @ right.T, 0)
 
 
-def _cells_in_range(
-    vectors: np.ndarray, homes: np.ndarray, radii: np.ndarray, pivots: np.ndarray, reaches: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Per query, the cells other than its own that can hold a point within its radius.
-
-    Such a cell's ball must come within the radius, and so must the plane halfway between the two pivots.
-    """
-    for run, squares in _squared_distances(vectors, pivots):
-        home, rows = homes[run], np.arange(len(squares))
-        between = np.sqrt(np.vstack([block for _, block in _squared_distances(pivots[home], pivots)]))
-        slack = _SLACK * np.sqrt(squares.max(axis=1, keepdims=True))
-        radius = np.minimum(radii[run, None], np.sqrt(squares.max()) + reaches.max()) + slack
-        in_range = np.sqrt(squares) <= reaches + radius
-        in_range &= squares - squares[rows, home, None] <= 2 * (between + slack) * radius
-        in_range[rows, home] = False
-        yield from (np.flatnonzero(row).astype(np.int32) for row in in_range)
-
-
 def _search_tile(queries: pd.DataFrame, points: pd.DataFrame, count: int) -> pd.DataFrame:
     """The matrix product shortlists, with room for its rounding error; the shortlist is measured exactly."""
     if queries.empty or points.empty:
@@ -142,7 +159,7 @@ def _search_tile(queries: pd.DataFrame, points: pd.DataFrame, count: int) -> pd.
     ids, keep = points["id"].to_numpy(), min(count, len(points))
     found_ids, found_distances = [], []
     for run, squares in _squared_distances(asked, known):
-        limits = np.partition(squares, keep - 1, axis=1)[:, keep - 1] + _SLACK**2 * squares.max(axis=1)
+        limits = np.partition(squares, keep - 1, axis=1)[:, keep - 1] + _SLACK * squares.max(axis=1)
         for vector, shortlisted in zip(asked[run], squares <= limits[:, None]):
             distances = np.linalg.norm(known[shortlisted] - vector, axis=1)
             best = np.lexsort((ids[shortlisted], distances))[:keep]
