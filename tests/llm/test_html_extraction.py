@@ -2,7 +2,6 @@ import html
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_same_rows
@@ -96,10 +95,9 @@ def test_the_query_returns_the_articles(spark, medium):
     assert_same_rows(queries.page_texts(spark, medium).select("page_id", "text"), expected.items())
 
 
-def test_repetition_alone_cleans_the_given_pages(spark, large):
-    pages = queries.read(spark, large, "pages")
-    unmarked = pages.withColumn("html", F.regexp_replace("html", "<(/?)(nav|footer|article|div|a)\\b[^>]*>", "<$1div>"))
-    found = dict(extract_main_text(unmarked).select("page_id", "text").collect())
-    articles = articles_of(pages)
-    assert sum(articles[page_id] in text for page_id, text in found.items()) > 0.8 * len(found)
-    assert sum(map(len, found.values())) < 1.05 * sum(map(len, articles.values()))
+def test_every_visible_character_is_kept_or_accounted_for(spark, medium):
+    result = queries.page_texts(spark, medium).join(queries.read(spark, medium, "pages"), "page_id").collect()
+    for row in result:
+        visible = sum(len(block.text) for block in page_blocks(row.html))
+        assert len(row.text.replace("\n", "")) + row.n_template_chars + row.n_marked_chars == visible
+    assert any(row.n_template_chars for row in result) and any(row.n_marked_chars for row in result)

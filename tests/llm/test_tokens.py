@@ -117,7 +117,10 @@ def test_sequences_hold_all_pieces_without_gaps(spark):
 
     sequences = dict(assemble_sequences(layout).select("sequence_id", "ids").collect())
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in layout.collect())
-    assert max(map(len, sequences.values())) == 4 * 64 and len(sequences) <= sum(map(len, ids)) // 64 + 2
+    # No packing can beat this: a piece wastes the rest of its sequence if only pieces below ``least`` fit beside it.
+    lengths = np.array([piece[3] for piece in expected])
+    needed = max(np.where(lengths > 64 - least, 64, lengths)[lengths >= least].sum() for least in range(33))
+    assert max(map(len, sequences.values())) == 4 * 64 and len(sequences) == -(-needed // 64)
     assert layout.select("sequence_id", "offset").distinct().count() == len(expected)
 
 
