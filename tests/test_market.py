@@ -57,13 +57,13 @@ def test_similar_times_are_nearly_always_the_nearest(spark, request, data):
 
 
 def test_the_share_of_pairs_compared_falls_as_the_points_grow(spark, caplog):
-    rng, shares = np.random.default_rng(0), []
+    rng, shares, schema = np.random.default_rng(0), [], "id bigint, vector array<double>"
     for n_points in (1000, 20_000):
         # Made-up moments of 80 stocks: a market factor, four sector factors and noise.
         factors = rng.normal(size=(n_points + 1000, 85))
         vectors = np.exp(0.5 * factors[:, :1] + 0.25 * factors[:, 1:5].repeat(20, axis=1) + 0.25 * factors[:, 5:])
         queries, points = vectors[:1000], vectors[1000:]
-        tables = [small_table(spark, enumerate(v.tolist()), "id bigint, vector array<double>") for v in (queries, points)]
+        tables = [small_table(spark, enumerate(side.tolist()), schema) for side in (queries, points)]
         with caplog.at_level("INFO", "tickvol"):
             found = nearest_neighbours(*tables, count=5).toPandas()
         squares = (queries**2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * queries @ points.T

@@ -114,7 +114,8 @@ def test_a_challenger_is_promoted_only_if_it_wins_and_a_stop_harms_nothing(spark
 @pytest.mark.parametrize("data", ["small", "messy"])
 def test_contributions_equal_averages_over_the_background(spark, request, data):
     folder = request.getfixturevalue(data)
-    background, models = stated(folder, "weighted_training_set"), Dataset(spark, folder).latest_models("kfold").load(spark)
+    background = stated(folder, "weighted_training_set")
+    models = Dataset(spark, folder).latest_models("kfold").load(spark)
 
     def mean(**held):
         predictions = [model.predict(columns(background.assign(**held))) for model in models]

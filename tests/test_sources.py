@@ -61,7 +61,8 @@ def test_a_folder_that_is_listed_twice_gives_its_features_twice(spark, raw_folde
 def test_a_sorted_stock_in_several_files_has_no_late_ticks(spark, tmp_path, name):
     (tmp_path / name / "stock_id=1").mkdir(parents=True)
     for part in range(4):
-        columns = {"time_id": [part] * 9, "seconds_in_bucket": range(9), **dict.fromkeys(schemas.QUOTE_COLUMNS, [1] * 9)}
+        columns = {"time_id": [part] * 9, "seconds_in_bucket": range(9)}
+        columns |= dict.fromkeys(schemas.QUOTE_COLUMNS, [1] * 9)
         pq.write_table(pa.table(columns), tmp_path / name / f"stock_id=1/part-{part}.parquet")
     assert book_quality_report(read_book(spark, str(tmp_path / name))).first().n_late == 0
 

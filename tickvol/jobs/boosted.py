@@ -74,7 +74,8 @@ def train_wide_boosted(
 ) -> DataFrame:
     """Train one boosted model on book, trade, liquidity and market features, measure it and save it."""
     run = RunFolder(spark, output, "train-wide", inputs, WIDE_FEATURES, params=params, holdout=holdout, seed=seed)
-    return _train_on_holdout(run, inputs.stored(spark, WIDE_FEATURES), WIDE_FEATURES, fit_on_rows, params, holdout, seed)
+    training = inputs.stored(spark, WIDE_FEATURES)
+    return _train_on_holdout(run, training, WIDE_FEATURES, fit_on_rows, params, holdout, seed)
 
 
 @frees_scratch

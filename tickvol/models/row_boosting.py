@@ -245,7 +245,8 @@ def _block_sums(
             errors = np.column_stack([np.bincount(block.is_test, block.weight * loss, 2) for loss in losses])
             summands = growth.summands(residual, ~block.is_test, block.weight, np.ones(len(residual)), params)
             bins = [block.bins[name] for name in features]
-            sums[trial_no, block.split_no] = errors, growth.node_histograms(tree, nodes, columns, bins, summands, N_BINS)
+            histograms = growth.node_histograms(tree, nodes, columns, bins, summands, N_BINS)
+            sums[trial_no, block.split_no] = errors, histograms
         yield block_no, sums
 
 
