@@ -110,10 +110,12 @@ def test_a_merge_costs_the_same_however_long_the_history(spark, tmp_path):
         return rows_moved(spark, lambda: store.merge(flat_book(spark, ticks)))
 
     batches = [[(stock, 10 * (5 * n + k), 0) for stock in range(4) for k in range(5)] for n in range(20)]
-    costs = [merge(*batch) for batch in [[*batches[0], (9, 0, 0)], *batches[1:]]]
+    costs = [merge(*batch) for batch in [[*batches[0], (9, 0, 0)], *batches[1:10]]]
+    late_in_short_history = merge((2, 350, 5))
+    costs += [merge(*batch) for batch in batches[10:]]
     assert all((cost.read, cost.written) == (costs[4].read, costs[4].written) for cost in costs[4:])
-    late = merge((2, 300, 5), (2, 1000, 0))
-    assert late.read < costs[4].read and late.written < costs[4].written
+    late = merge((2, 150, 5))
+    assert (late.read, late.written) == (late_in_short_history.read, late_in_short_history.written)
     # A stock that was halted since the first batch finds its last price, and one that is new finds none.
     merge((9, 500, 0), (8, 500, 0))
     merge((9, 250, 0))
