@@ -47,7 +47,10 @@ def test_document_classes_equal_brute_force(spark, width, threshold, group_size)
     texts += [" ".join(f"{n}-{k}" for k in range(n + extra)) for n in range(3, 14) for extra in (0, 1)]
     random.Random(1).shuffle(texts)
     words = {doc_id: (text or "").encode().lower().split() for doc_id, text in enumerate(texts, -3)}
-    sets = {i: {tuple(own[k : k + width]) for k in range(max(len(own) - width, 0) + 1) if own} for i, own in words.items()}
+    sets = {
+        doc_id: {tuple(own[k : k + width]) for k in range(max(len(own) - width, 0) + 1) if own}
+        for doc_id, own in words.items()
+    }
     links = [
         (one, other)
         for (one, a), (other, b) in itertools.combinations(sets.items(), 2)

@@ -30,7 +30,7 @@ from tickvol.llm import arrays
 from tickvol.llm.arrays import binaries, bytes_of, first_in_row, lists, mix, offsets_of, sizes_of, starts_run, structs
 from tickvol.llm.components import LINKS, connected_components, with_component
 from tickvol.llm.shared_keys import Sharing, map_with_sharing
-from tickvol.llm.tasks import Columns, map_batches, readable, store, with_part
+from tickvol.llm.tasks import Columns, broadcast_if_small, map_batches, readable, store, with_part
 from tickvol.llm.token_groups import TokenGroup, read_sets
 from tickvol.llm.words import Words, hash_strings
 
@@ -98,13 +98,18 @@ def near_duplicate_classes(
     copy_links = linkable.join(originals, ["family", "digest", "size"]).select("doc_id", "first")
     parts = with_part(originals, "family", "first", _places(), group_size)
     grouped = parts.select(F.col("first").alias("doc_id"), F.xxhash64("family", "part").alias("group"))
-    members = store(sets.where("family IS NOT NULL").drop("family", "digest").join(grouped, "doc_id"), "members")
+    searched = sets.where("family IS NOT NULL").drop("family", "digest")
+    members = store(searched.join(broadcast_if_small(grouped, originals), "doc_id"), "members")
     groups = store(map_batches(_gather(members, "group"), partial(_build_groups, threshold=least), _GROUPS), "groups")
 
     def ask(questions: DataFrame) -> DataFrame:
-        batched = with_part(store(questions, "questions"), "group", "doc_id", _places(), group_size)
+        """Few documents ask and few groups are asked, so the others' tokens are left out before any shuffle."""
+        questions = store(questions, "questions")
+        batched = broadcast_if_small(with_part(questions, "group", "doc_id", _places(), group_size), questions)
         queries = _gather(batched.join(members.select("doc_id", "tokens"), "doc_id"), "group", "part")
-        return map_batches(queries.join(groups.drop("links"), "group"), partial(_open_groups, threshold=least), LINKS)
+        wanted = broadcast_if_small(questions.select("group").distinct(), questions)
+        asked = groups.drop("links").join(wanted, "group", "left_semi")
+        return map_batches(queries.join(asked, "group"), partial(_open_groups, threshold=least), LINKS)
 
     inner_links = groups.selectExpr("inline(links)")
     early = connected_components(inner_links.union(ask(_likeliest_group(members, least))))

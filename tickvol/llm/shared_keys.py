@@ -14,6 +14,7 @@ from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,8 @@ class Sharing(NamedTuple):
     Attributes:
         holders: at least the number of rows that have it, since keys are shortened for the journey and a few
             collide. If it is 1, no other row has the key.
-        first: for a shared key, a number that identifies the first of those rows.
+        first: for a shared key, a number that identifies the first of those rows; only its block, unless the
+            caller asks for ``first_rows``.
     """
 
     holders: np.ndarray
@@ -55,6 +57,7 @@ def map_with_sharing(
     find_keys: Callable[[pa.RecordBatch], K],
     compute: Callable[[pa.RecordBatch, K, Sharing], Columns],
     schema: str,
+    first_rows: bool = False,
 ) -> DataFrame:
     """Deal ``rows`` into blocks by ``row_id`` and the size of ``text``, and replace each block by ``compute`` of it."""
     block_bytes = int(rows.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
@@ -67,7 +70,7 @@ def map_with_sharing(
 
     def report(block: pa.RecordBatch) -> Columns:
         keys = find_keys(block)
-        return _block_report(shortened(keys), block["block"][0].as_py() << 32 | keys.row)
+        return _block_report(shortened(keys), keys.row, block["block"][0].as_py(), first_rows)
 
     def finish(texts: pa.Table, parcels: pa.Table) -> pa.Table:
         block = one_batch(texts)
@@ -88,14 +91,14 @@ def map_with_sharing(
     return together.applyInArrow(lambda texts, parcels: finish(texts.sort_by(order), parcels), schema)
 
 
-def _block_report(keys: np.ndarray, places: np.ndarray) -> Columns:
+def _block_report(keys: np.ndarray, rows: np.ndarray, block: int, first_rows: bool) -> Columns:
     """Send each of a block's keys, once, to the bucket that its top bits name."""
     order = np.argsort(keys)
-    keys, places = keys[order], places[order]
+    keys, rows = keys[order], rows[order]
     heads = np.flatnonzero(starts_run(keys))
-    first, last = np.minimum.reduceat(places, heads), np.maximum.reduceat(places, heads)
+    first, last = np.minimum.reduceat(rows, heads), np.maximum.reduceat(rows, heads)
     holders = np.where(first == last, 1, np.diff(heads, append=len(keys)))
-    return _parcels(keys[heads] >> 32, keys[heads], first, holders)
+    return _parcels(keys[heads] >> 32, keys[heads], block << 32 | first * first_rows, holders)
 
 
 def _answer(bucket: pa.RecordBatch) -> Columns:
@@ -112,13 +115,19 @@ def _answer(bucket: pa.RecordBatch) -> Columns:
     return _parcels(first[shared] >> 32, key[shared], earliest[slot[shared]], total[slot[shared]])
 
 
-def _parcels(receivers: np.ndarray, *fields: np.ndarray) -> Columns:
-    """One parcel of reports per run of ``receivers``. Like bytes lie together in it, where they compress well."""
-    heads = np.flatnonzero(starts_run(receivers))
-    planes = np.column_stack(fields).view(np.uint8).T
-    return receivers[heads], [planes[:, start:stop].tobytes() for start, stop in pairwise([*heads, len(receivers)])]
+def _parcels(receivers: np.ndarray, key: np.ndarray, first: np.ndarray, holders: np.ndarray) -> Columns:
+    """One compressed parcel per run of ``receivers``. Its keys go as differences, and like bytes lie together."""
+    heads, steps = np.flatnonzero(starts_run(receivers)), np.diff(key, prepend=0)
+    steps[heads] = key[heads]
+    planes, compress = np.column_stack([steps, first, holders]).view(np.uint8).T, zstandard.ZstdCompressor(1).compress
+    return receivers[heads], [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise([*heads, len(key)])]
 
 
 def _unpack(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    planes = (np.frombuffer(parcel.as_buffer(), np.uint8).reshape(_REPORT.itemsize, -1) for parcel in parcels)
-    return np.frombuffer(b"".join(plane.T.tobytes() for plane in planes), _REPORT)
+    decompress, parts = zstandard.ZstdDecompressor().decompress, [np.empty(0, np.int64)]
+    for parcel in parcels:
+        planes = np.frombuffer(decompress(parcel.as_py()), np.uint8).reshape(_REPORT.itemsize, -1)
+        reports = planes.T.copy().view(np.int64)
+        reports[:, 0] = reports[:, 0].cumsum()
+        parts.append(reports.ravel())
+    return np.concatenate(parts).view(_REPORT)

@@ -95,6 +95,7 @@ def _repeated_spans(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame
         partial(_anchor_runs, width=width),
         partial(_shared_passages, width=width),
         "owner bigint, doc_id bigint, text_hash bigint, start bigint, text binary",
+        first_rows=True,
     )
     by_owner = store(passages, "passages").repartitionByRange("owner", "doc_id", "start").sortWithinPartitions("owner")
     search = partial(_search_shards, width=width, shard_bytes=shard_bytes)

@@ -16,6 +16,7 @@ from tickvol.workspace import scratch_path, ship_library
 
 CHUNK_BYTES = 1 << 20
 MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 # Parquet is written and read a row group at a time, so tables of large values need small groups.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "2"}
@@ -38,6 +39,11 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(rows: DataFrame, bound: DataFrame) -> DataFrame:
+    """Mark ``rows`` of a few numbers for broadcast if the stored table ``bound``, which has no fewer, is small."""
+    return F.broadcast(rows) if bound.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def readable(text: ColumnOrName) -> Column:
     """A text as operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
