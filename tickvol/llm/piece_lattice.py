@@ -12,6 +12,7 @@ finds exactly the pieces that the ``sentencepiece`` library does.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from tickvol.workspace import small_table
 SPACE_MARK = "▁"
 MAX_PIECES = 1 << 20
 
+_WORD_BYTES_PER_TASK = 1 << 18
 _NEVER = 2**31 - 1
 _PIECES = "piece string, id int, score double, rank int, spines array<bigint>"
 
@@ -32,39 +34,42 @@ _PIECES = "piece string, id int, score double, rank int, spines array<bigint>"
 # A piece's ``spines`` tell, for each length that its last and its first symbol ever has, the rank at which that
 # symbol is made (high half) and at which it is merged away (low half). The neighbours are incompatible if an edge
 # across their border joins two such symbols that exist together, and has its turn before either is merged away.
-# Equal ranks go from left to right.
-_LEFT = "best[edge.start].spines[2 * (edge.start - merge.start) - 2]"
-_RIGHT = "edge.spines[2 * (merge.stop - edge.start) - 1]"
+# Equal ranks go from left to right. In the sorted ``edges``, those across the border lie between the neighbours.
+_LEFT = "edges[before].spines[2 * (border - merge.start) - 2]"
+_RIGHT = "edges[i].spines[2 * (merge.stop - border) - 1]"
 _INCOMPATIBLE = f"""
-    exists(merges, merge ->
-        merge.start < edge.start AND merge.stop > edge.start
-        AND merge.stop <= edge.stop AND merge.start >= best[edge.start].start
-        AND greatest(merge.rank, {_RIGHT} >> 32) < ({_LEFT} & {_NEVER})
-        AND greatest(merge.rank, {_LEFT} >> 32) <= ({_RIGHT} & {_NEVER}))
+    zip_with(array(edges[i].start), array(best[edges[i].start]), (border, before) ->
+        exists(slice(edges, before + 2, i - before - 1), merge ->
+            merge.start < border AND merge.stop > border AND merge.start >= edges[before].start
+            AND merge.rank < ({_LEFT} & {_NEVER}) AND merge.rank <= ({_RIGHT} & {_NEVER})
+            AND shiftright({_RIGHT}, 32) < ({_LEFT} & {_NEVER})
+            AND shiftright({_LEFT}, 32) <= ({_RIGHT} & {_NEVER})))[0]
 """
-# Of the edges to a position, the single character comes last. If all others were ruled out, it needs no check.
-_FORWARD = f"""
-    (best, edge) -> CASE
-        WHEN get(best, edge.stop).score >= best[edge.start].score + edge.score THEN best
-        WHEN edge.start > 0 AND edge.stop - edge.start > 1 AND {_INCOMPATIBLE} THEN best
-        ELSE array_append(
-            if(size(best) > edge.stop, slice(best, 1, edge.stop), best),
-            struct(best[edge.start].score + edge.score AS score, edge.start AS start, edge.id AS id,
-                   edge.spines AS spines))
-    END
-"""
-_ORIGIN = "array(struct(0D AS score, 0 AS start, 0 AS id, array(0L) AS spines))"
-_BYTE_IDS = """
-    transform(regexp_extract_all(hex(substr(word, path.stop, 1)), '..', 0), byte -> byte_id + int(conv(byte, 16, 10)))
+
+# Both forward folds give, for each position, the number of the last edge on the best path to it. Spark copies a
+# fold's state in every step, so it holds no more than that. Of the edges to a position, the single character comes
+# last; if all others were ruled out, it needs no check.
+_BY_COMPATIBILITY = f"""
+    aggregate(sequence(0, size(edges) - 1), array(0), (best, i) -> CASE
+        WHEN size(best) > edges[i].stop THEN best
+        WHEN edges[i].rank IS NOT NULL AND edges[i].start > 0 AND {_INCOMPATIBLE} THEN best
+        ELSE array_append(best, i) END)
 """
-_BACKWARD = f"""
-    best -> aggregate(
+_BY_SCORE = """
+    aggregate(sequence(0, size(edges) - 1), array(struct(0D AS score, 0 AS edge_no)), (best, i) -> if(
+        get(best, edges[i].stop).score >= best[edges[i].start].score + edges[i].score,
         best,
-        struct(size(best) - 1 AS stop, cast(array() AS array<int>) AS ids),
-        (path, unused) -> if(path.stop = 0, path, struct(
-            best[path.stop].start AS stop,
-            concat(if(best[path.stop].id IS NULL, {_BYTE_IDS}, array(best[path.stop].id)), path.ids) AS ids)),
-        path -> path.ids)
+        array_append(slice(best, 1, edges[i].stop),
+                     struct(best[edges[i].start].score + edges[i].score AS score, i AS edge_no)))).edge_no
+"""
+# Follows those edges back from the end of the word, and spells each as its id or as the ids of its bytes.
+_BACKWARD = """
+    flatten(transform(
+        aggregate(reverse(best), slice(best, -1, 1),
+                  (path, i) -> if(edges[i].stop = edges[path[0]].start, array_prepend(path, i), path)),
+        i -> if(edges[i].id IS NOT NULL, array(edges[i].id), transform(
+            regexp_extract_all(hex(substr(word, edges[i].stop, 1)), '..', 0),
+            byte -> byte_id + int(conv(byte, 16, 10))))))
 """
 
 
@@ -102,27 +107,42 @@ class PieceModel:
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids`` to distinct rows with a non-empty ``word``. Rows partitioned by word are not shuffled again."""
+    """Add ``ids`` to the rows of a stored table with a non-empty ``word``. The edges are never shuffled."""
     if len(model.pieces) > MAX_PIECES:
         raise ValueError(f"the piece table is broadcast, and may have at most {MAX_PIECES} rows")
-    pieces = F.broadcast(small_table(words.sparkSession, _piece_rows(model), _PIECES))
-    longest = max(map(len, model.pieces), default=1)
+    spark = words.sparkSession
+    pieces = F.broadcast(small_table(spark, _piece_rows(model), _PIECES))
+    # Few pieces are long, so a substring's length is bounded by the longest piece that ends like it.
+    longest = {piece[-3:]: len(piece) for piece in sorted(model.pieces, key=len)}
+    endings = F.broadcast(small_table(spark, longest.items(), "ending string, longest int"))
     edges = (
-        words.withColumn("start", F.expr("explode(sequence(0, length(word) - 1))"))
-        .withColumn("stop", F.expr(f"explode(sequence(start + 1, least(start + {longest}, length(word))))"))
-        .withColumn("piece", F.expr("substr(word, start + 1, stop - start)"))
-        .join(pieces, "piece", "left")
+        _numbered_and_spread(words)
+        .withColumn("stop", F.expr("explode(sequence(1, length(word)))"))
+        .join(endings, F.expr("ending = substr(word, greatest(stop - 2, 1), least(stop, 3))"), "left")
+        .withColumn("start", F.expr("explode(sequence(greatest(stop - coalesce(longest, 2), 0), stop - 1))"))
+        .join(pieces, F.expr("piece = substr(word, start + 1, stop - start)"), "left")
         .where("id IS NOT NULL OR stop - start = 1")
     )
     # As in the library, a character without a piece scores 10 below the worst piece.
     unknown = 0.0 if model.is_bpe else min((score for _, score in model.pieces.values()), default=0.0) - 10
-    edge = F.struct("stop", "start", "id", F.coalesce("score", F.lit(unknown)).alias("score"), "spines")
-    merge = F.when(F.col("rank").isNotNull(), F.struct("start", "stop", "rank"))
-    lattices = edges.groupBy(*words.columns).agg(
-        F.collect_list(edge).alias("edges"), F.collect_list(merge).alias("merges")
+    edge = F.struct("stop", "start", "id", F.coalesce("score", F.lit(unknown)).alias("score"), "rank", "spines")
+    lattices = edges.groupBy("word_no").agg(
+        *(F.first(name).alias(name) for name in words.columns), F.collect_list(edge).alias("lattice")
     )
-    ids = F.expr(f"aggregate(sort_array(edges), {_ORIGIN}, {_FORWARD}, {_BACKWARD})")
-    return lattices.withColumn("byte_id", F.lit(model.first_byte_id)).select(*words.columns, ids.alias("ids"))
+    # As arguments of lambdas, the sorted edges and the best edges are computed once and not at every use.
+    fold = f"transform(array({_BY_COMPATIBILITY if model.is_bpe else _BY_SCORE}), best -> {_BACKWARD})[0]"
+    ids = F.expr(f"transform(array(sort_array(lattice)), edges -> {fold})[0] AS ids")
+    return lattices.withColumn("byte_id", F.lit(model.first_byte_id)).select(*words.columns, ids)
+
+
+def _numbered_and_spread(words: DataFrame) -> DataFrame:
+    """Add ``word_no``, which is much quicker to group by than the word, and partition by it.
+
+    A lattice is a few hundred times the size of its word, so the tasks are sized here and not by Spark.
+    """
+    n_tasks = math.ceil((words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) / _WORD_BYTES_PER_TASK)
+    numbered = words.withColumn("word_no", F.monotonically_increasing_id())
+    return numbered.repartition(max(n_tasks, words.sparkSession.sparkContext.defaultParallelism), "word_no")
 
 
 def _piece_rows(model: PieceModel) -> Iterator[tuple]:
