@@ -8,8 +8,7 @@ would be hot join keys are thus never shuffled.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -29,29 +28,32 @@ MAX_WORD_BYTES = 1024
 MAX_BROADCAST_BYTES = 48 << 20
 
 _CHUNK_BYTES = 4 << 20
-_LATTICE_BYTES_PER_TASK = 1 << 18
 
 
-def encode_pieces(documents: DataFrame, model: PieceModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model: PieceModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, round_trip: bool = False
+) -> DataFrame:
     """``doc_id, ids`` for every input row, null ids and repeats included. Other columns are ignored.
 
     A null or empty text has no ids. A run of more than ``MAX_WORD_BYTES`` bytes without a cut, such as one letter
     over and over, is cut there anyway; it decodes to the same text, but the pieces at that cut may differ from the
-    library's.
+    library's. ``round_trip`` adds ``decoded``, what ``decode_pieces`` makes of the ids, without a further pass.
     """
     text = F.replace(readable("text"), F.lit(SPACE_MARK), F.lit(" "))
     lead = F.when(F.lit(model.leading_space) & (F.col("text") != ""), " ").otherwise("")
     # Two hashes identify a row, so that rows without an id or with the same id get their own words.
     keys = F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")
     texts = documents.select(F.col("doc_id").cast("bigint"), *keys, F.concat(lead, text).alias("text"))
-    split = partial(_split, joinable=_joinable_bytes(model))
+    split, decode = partial(_split, joinable=_joinable_bytes(model)), _decoder(model)
 
     def count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for _, words in split(batch["text"]):
-            yield words.distinct, np.bincount(words.code)
+        distinct, counts = zip(*((words.distinct, np.bincount(words.code)) for _, words in split(batch["text"])))
+        merged = pa.concat_arrays(distinct).dictionary_encode()
+        yield merged.dictionary, np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
 
     counted = map_batches(texts.select("text"), count_words, "word string, n bigint")
-    vocabulary = _segment_all(store(counted.groupBy("word").agg(F.sum("n").alias("n")), "words"), model)
+    all_words = store(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    vocabulary = store(segment_words(all_words, model), "vocabulary")
     is_frequent = F.col("n") >= _least_broadcast_count(vocabulary, max_broadcast_bytes)
     frequent = documents.sparkSession.sparkContext.broadcast(vocabulary.where(is_frequent).drop("n").toArrow())
 
@@ -71,16 +73,16 @@ def encode_pieces(documents: DataFrame, model: PieceModel, max_broadcast_bytes:
             rare_words, rare_ids = batch["rare"][rows].flatten().flatten()
             known_words, known_ids = (column.combine_chunks() for column in frequent_among(words).columns)
             place = pc.index_in(words.distinct, pa.concat_arrays([known_words, rare_words]))
-            ids = pa.concat_arrays([known_ids, rare_ids.cast(known_ids.type)]).take(place)
-            yield batch["doc_id"][rows], words.spelled_with(ids)
+            ids = words.spelled_with(pa.concat_arrays([known_ids, rare_ids.cast(known_ids.type)]).take(place))
+            yield batch["doc_id"][rows], ids, *([decode(ids)] if round_trip else [])
 
     uses = map_batches(texts.drop("doc_id"), list_rare, "id_hash bigint, text_hash bigint, word string")
     per_text = uses.join(vocabulary.where(~is_frequent), "word").groupBy("id_hash", "text_hash")
     rare_lists = store(per_text.agg(F.collect_list(F.struct("word", "ids")).alias("rare")), "rare-words")
     # The texts are most of what is shuffled, and shrink by a third more than under the shuffle's own codec.
-    compressed = texts.withColumn("text", chunked_udf(_compress, "binary")("text"))
+    compressed = map_batches(texts, _compress, "doc_id bigint, id_hash bigint, text_hash bigint, text binary")
     joined = compressed.join(rare_lists, ["id_hash", "text_hash"], "left").select("doc_id", "text", "rare")
-    return map_batches(joined, spell, "doc_id bigint, ids array<int>")
+    return map_batches(joined, spell, "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else ""))
 
 
 def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
@@ -89,6 +91,10 @@ def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
     A null or empty list is the empty text. Null, control and unknown ids spell nothing, and byte ids that are not
     UTF-8 give U+FFFD. As in the library, ``SPACE_MARK`` in an encoded text comes back as a space.
     """
+    return chunked_udf(_decoder(model), "string")(ids)
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
     spellings = {number: piece.encode() for piece, (number, _) in model.pieces.items()}
     spellings |= {model.first_byte_id + byte: bytes([byte]) for byte in range(256)}
     table = pa.array([spellings.get(number, b"") for number in range(-1, max(spellings) + 2)], pa.binary())
@@ -100,7 +106,7 @@ def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
         texts = np.split(data, offsets[offsets_of(sizes_of(lists))])[1:-1]
         return pa.array([text.tobytes().decode(errors="replace").removeprefix(lead) for text in texts], pa.string())
 
-    return chunked_udf(spell, "string", 1 << 18)(ids)
+    return spell
 
 
 def _joinable_bytes(model: PieceModel) -> np.ndarray:
@@ -127,13 +133,6 @@ def _split(texts: pa.Array, joinable: np.ndarray) -> Iterator[tuple[slice, Words
         yield rows, Words.cut(data, offsets, starts_word[:-1])
 
 
-def _segment_all(words: DataFrame, model: PieceModel) -> DataFrame:
-    """A lattice is a few hundred times the size of its word, so the tasks are sized here and not by Spark."""
-    n_tasks = math.ceil((words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) / _LATTICE_BYTES_PER_TASK)
-    spread = words.repartition(max(n_tasks, words.sparkSession.sparkContext.defaultParallelism), "word")
-    return store(segment_words(spread, model), "vocabulary")
-
-
 def _least_broadcast_count(vocabulary: DataFrame, max_bytes: int) -> int:
     """The least power of two such that the words which occur at least so often fit into ``max_bytes``."""
     size = F.expr("sum(octet_length(word) + 4 * size(ids) + 8)")
@@ -145,8 +144,11 @@ def _least_broadcast_count(vocabulary: DataFrame, max_bytes: int) -> int:
     return 1
 
 
-def _compress(texts: pa.Array) -> pa.Array:
-    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
+def _compress(batch: pa.RecordBatch) -> Iterator[Columns]:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for rows in chunks(sizes_of(batch["text"]), _CHUNK_BYTES):
+        *keys, texts = batch[rows].columns
+        yield *keys, [compress(text) for text in texts.cast(pa.binary()).to_pylist()]
 
 
 def _decompress(texts: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from tickvol.llm.html_extraction import extract_main_text
 from tickvol.llm.jaccard_join import near_duplicate_classes
 from tickvol.llm.language_id import identify_language, train_language_id
 from tickvol.llm.packing import document_pieces, pack_pieces
-from tickvol.llm.piece_coding import decode_pieces, encode_pieces
+from tickvol.llm.piece_coding import encode_pieces
 from tickvol.llm.piece_lattice import PieceModel
 from tickvol.llm.quality import assess_quality
 from tickvol.llm.substring_dedup import find_repeats
@@ -29,8 +29,8 @@ from tickvol.workspace import scratch_path
 def sentence_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, and decode the ids again."""
     model = PieceModel.load(spark, _tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    encoded = encode_pieces(read(spark, folder, "documents"), model)
-    return encoded.withColumns({"n_pieces": F.size("ids").cast("bigint"), "decoded": decode_pieces("ids", model)})
+    encoded = encode_pieces(read(spark, folder, "documents"), model, round_trip=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_pieces", "decoded")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
