@@ -1,12 +1,16 @@
 import random
 from functools import cache
 
+import pyarrow as pa
 import pytest
 import sentencepiece
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, given_texts, prose, tokenizer_file
 from tests.support import assert_same_rows
 from tickvol.llm import queries
+from tickvol.llm.parcels import pack_lists, pack_strings, unpack_lists, unpack_strings
 from tickvol.llm.piece_coding import decode_pieces, encode_pieces
 from tickvol.llm.piece_lattice import PieceModel, segment_words
 from tickvol.workspace import small_table
@@ -29,8 +33,7 @@ def test_ids_and_texts_equal_the_library(spark, model, library):
     jumbles = ["".join(chance.choices(list(model.pieces), k=30)) for _ in range(300)]
     runs = ["".join(chance.choice(" -=*.aes_/") * chance.randint(1, 40) for _ in range(9)) for _ in range(100)]
     rows = [*enumerate([*ODD_TEXTS, prose(1, 30_000), *jumbles, *runs]), (None, "no id"), (3, "one"), (3, "same id")]
-    # So little is broadcast that most words take the join.
-    encoded = encode_pieces(documents(spark, rows), model, max_broadcast_bytes=2000)
+    encoded = encode_pieces(documents(spark, rows), model, block_bytes=8_000, region_bytes=100_000)
     expected = [(doc_id, ids, library.decode(ids)) for doc_id, text in rows for ids in [library.encode(text or "")]]
     assert_same_rows(encoded.withColumn("text", decode_pieces("ids", model)), expected)
 
@@ -65,6 +68,26 @@ def test_odd_ids_decode_to_a_defined_text(spark, model, library):
     assert [text for (text,) in decoded.collect()] == ["", "", "word", "�"]
 
 
+def test_blocks_without_any_word(spark, model):
+    encoded = encode_pieces(documents(spark, [(1, None), (None, ""), (1, None)]), model, round_trip=True)
+    assert_same_rows(encoded, [(1, [], ""), (None, [], ""), (1, [], "")])
+
+
+def test_the_blocks_are_joined_where_they_lie(spark, model):
+    encoded = encode_pieces(documents(spark, [(i, prose(i, 200)) for i in range(20)]), model, block_bytes=4_000)
+    assert len(encoded.collect()) == 20
+    join = encoded._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")[2]
+    above_blocks, _, scan = join.partition("FileScan")
+    assert "Exchange" not in above_blocks and "codes" in scan.splitlines()[0]
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+@given(st.lists(st.text()), st.lists(st.lists(st.integers(-(2**31), 2**31 - 1))))
+def test_parcels_round_trip(strings, numbers):
+    assert unpack_strings(pack_strings(pa.array(["cut off", *strings])[1:])).to_pylist() == strings
+    assert unpack_lists(pack_lists(pa.array([[7], *numbers], pa.list_(pa.int32()))[1:])).to_pylist() == numbers
+
+
 def test_no_rows(spark, model):
     assert encode_pieces(documents(spark, []), model).collect() == []
 

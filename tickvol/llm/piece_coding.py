@@ -1,88 +1,72 @@
 """SentencePiece encoding and decoding of whole documents.
 
 A text is cut into *words* between any two characters that stand together in no piece, so no piece crosses a cut.
-Each distinct word of the corpus goes through the lattice of ``piece_lattice`` once. A bounded number of frequent
-words is then broadcast with their ids, and the rare ones are joined to the documents that have them. The words that
-would be hot join keys are thus never shuffled.
+The texts are read into *blocks*, which list each of their words once and refer to it by number. Blocks are stored
+where they are made and never shuffled. Only their word lists travel, in compressed parcels, to the shards of the
+vocabulary. Every distinct word goes through the lattice of ``piece_lattice``, and the parcels return with ids.
+
+No word is a hot key, since a block sends it once. A large corpus is dealt into *regions* with a vocabulary each,
+so that a shard holds a fixed share of a bounded amount of text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.functions.numeric import ColumnOrName
-from tickvol.llm.arrays import bytes_of, chunks, first_in_row, offsets_of, sizes_of
+from tickvol.llm.arrays import bytes_of, chunks, lists, offsets_of, sizes_of
+from tickvol.llm.parcels import pack_lists, pack_strings, unpack_lists, unpack_strings
 from tickvol.llm.piece_lattice import SPACE_MARK, PieceModel, segment_words
-from tickvol.llm.tasks import Columns, chunked_udf, map_batches, readable, store
-from tickvol.llm.words import Words
+from tickvol.llm.tasks import Columns, chunked_udf, map_batches, map_groups, readable, store, store_bucketed
+from tickvol.llm.words import Words, hash_strings
 
 MAX_WORD_BYTES = 1024
-MAX_BROADCAST_BYTES = 48 << 20
+BLOCK_BYTES = 16 << 20
+REGION_BYTES = 8 << 30
 
-_CHUNK_BYTES = 4 << 20
+_SHARDS_PER_REGION = 128
+_WORDS_PER_CHUNK = 1 << 18
+# ``codes`` are each text's words, as places in the block's word list. ``routes`` tell the parcel of each listed word.
+_BLOCKS = "doc_ids array<bigint>, codes binary, routes binary, parcels array<binary>"
 
 
 def encode_pieces(
-    documents: DataFrame, model: PieceModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, round_trip: bool = False
+    documents: DataFrame,
+    model: PieceModel,
+    round_trip: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+    region_bytes: int = REGION_BYTES,
 ) -> DataFrame:
     """``doc_id, ids`` for every input row, null ids and repeats included. Other columns are ignored.
 
     A null or empty text has no ids. A run of more than ``MAX_WORD_BYTES`` bytes without a cut, such as one letter
     over and over, is cut there anyway; it decodes to the same text, but the pieces at that cut may differ from the
     library's. ``round_trip`` adds ``decoded``, what ``decode_pieces`` makes of the ids, without a further pass.
+    The sizes of blocks and regions bound a task's memory and have no effect on the result.
     """
     text = F.replace(readable("text"), F.lit(SPACE_MARK), F.lit(" "))
     lead = F.when(F.lit(model.leading_space) & (F.col("text") != ""), " ").otherwise("")
-    # Two hashes identify a row, so that rows without an id or with the same id get their own words.
-    keys = F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")
-    texts = documents.select(F.col("doc_id").cast("bigint"), *keys, F.concat(lead, text).alias("text"))
-    split, decode = partial(_split, joinable=_joinable_bytes(model)), _decoder(model)
-
-    def count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
-        distinct, counts = zip(*((words.distinct, np.bincount(words.code)) for _, words in split(batch["text"])))
-        merged = pa.concat_arrays(distinct).dictionary_encode()
-        yield merged.dictionary, np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
-
-    counted = map_batches(texts.select("text"), count_words, "word string, n bigint")
-    all_words = store(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    vocabulary = store(segment_words(all_words, model), "vocabulary")
-    is_frequent = F.col("n") >= _least_broadcast_count(vocabulary, max_broadcast_bytes)
-    frequent = documents.sparkSession.sparkContext.broadcast(vocabulary.where(is_frequent).drop("n").toArrow())
-
-    def frequent_among(words: Words) -> pa.Table:
-        return frequent.value.filter(pc.is_in(frequent.value["word"], words.distinct))
-
-    def list_rare(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for rows, words in split(batch["text"]):
-            known = pc.is_in(words.distinct, frequent_among(words)["word"].combine_chunks())
-            rare = np.flatnonzero(~known.to_numpy(zero_copy_only=False)[words.code])
-            rare = rare[first_in_row(words.row[rare], words.code[rare].astype(np.uint64))]
-            row = rows.start + words.row[rare]
-            yield batch["id_hash"].take(row), batch["text_hash"].take(row), words.distinct.take(words.code[rare])
-
-    def spell(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for rows, words in split(_decompress(batch["text"])):
-            rare_words, rare_ids = batch["rare"][rows].flatten().flatten()
-            known_words, known_ids = (column.combine_chunks() for column in frequent_among(words).columns)
-            place = pc.index_in(words.distinct, pa.concat_arrays([known_words, rare_words]))
-            ids = words.spelled_with(pa.concat_arrays([known_ids, rare_ids.cast(known_ids.type)]).take(place))
-            yield batch["doc_id"][rows], ids, *([decode(ids)] if round_trip else [])
-
-    uses = map_batches(texts.drop("doc_id"), list_rare, "id_hash bigint, text_hash bigint, word string")
-    per_text = uses.join(vocabulary.where(~is_frequent), "word").groupBy("id_hash", "text_hash")
-    rare_lists = store(per_text.agg(F.collect_list(F.struct("word", "ids")).alias("rare")), "rare-words")
-    # The texts are most of what is shuffled, and shrink by a third more than under the shuffle's own codec.
-    compressed = map_batches(texts, _compress, "doc_id bigint, id_hash bigint, text_hash bigint, text binary")
-    joined = compressed.join(rare_lists, ["id_hash", "text_hash"], "left").select("doc_id", "text", "rare")
-    return map_batches(joined, spell, "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else ""))
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.concat(lead, text).alias("text"))
+    n_bytes = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 1
+
+    make_blocks = partial(_make_blocks, joinable=_joinable_bytes(model), block_bytes=block_bytes)
+    blocks = map_batches(texts, make_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    blocks = store_bucketed(blocks, "word-blocks", "block", math.ceil(n_bytes / block_bytes))
+    answers = _segment_parcels(blocks, model, math.ceil(n_bytes / region_bytes))
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "parcel")))["parcel"].alias("answers")
+    answered = blocks.drop("parcels").join(answers.groupBy("block").agg(in_order).hint("merge"), "block")
+
+    spell = partial(_spell_blocks, decode=_decoder(model) if round_trip else None)
+    return map_batches(answered, spell, "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else ""))
 
 
 def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
@@ -118,38 +102,65 @@ def _joinable_bytes(model: PieceModel) -> np.ndarray:
     return joinable.ravel()
 
 
-def _split(texts: pa.Array, joinable: np.ndarray) -> Iterator[tuple[slice, Words]]:
-    for rows in chunks(sizes_of(texts), _CHUNK_BYTES):
-        data, offsets = bytes_of(texts[rows])
-        starts_word = np.ones(len(data) + 1, bool)
-        starts_word[1:-1] = ~joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        starts_word[offsets] = True
-        cuts = np.flatnonzero(starts_word)
-        for long in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
-            forced = np.arange(cuts[long], cuts[long + 1], MAX_WORD_BYTES)
-            for _ in range(3):
-                forced -= data[forced] & 0xC0 == 0x80
-            starts_word[forced] = True
-        yield rows, Words.cut(data, offsets, starts_word[:-1])
-
-
-def _least_broadcast_count(vocabulary: DataFrame, max_bytes: int) -> int:
-    """The least power of two such that the words which occur at least so often fit into ``max_bytes``."""
-    size = F.expr("sum(octet_length(word) + 4 * size(ids) + 8)")
-    total = 0
-    for bits, n_bytes in sorted(vocabulary.groupBy(F.length(F.bin("n"))).agg(size).collect(), reverse=True):
-        total += n_bytes
-        if total > max_bytes:
-            return 1 << bits
-    return 1
-
-
-def _compress(batch: pa.RecordBatch) -> Iterator[Columns]:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for rows in chunks(sizes_of(batch["text"]), _CHUNK_BYTES):
-        *keys, texts = batch[rows].columns
-        yield *keys, [compress(text) for text in texts.cast(pa.binary()).to_pylist()]
-
-
-def _decompress(texts: pa.Array) -> pa.Array:
-    return pa.array(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()), pa.large_binary())
+def _split(texts: pa.Array, joinable: np.ndarray) -> Words:
+    data, offsets = bytes_of(texts)
+    starts_word = np.ones(len(data) + 1, bool)
+    starts_word[1:-1] = ~joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    starts_word[offsets] = True
+    cuts = np.flatnonzero(starts_word)
+    for long in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
+        forced = np.arange(cuts[long], cuts[long + 1], MAX_WORD_BYTES)
+        for _ in range(3):
+            forced -= data[forced] & 0xC0 == 0x80
+        starts_word[forced] = True
+    return Words.cut(data, offsets, starts_word[:-1])
+
+
+def _make_blocks(batch: pa.RecordBatch, joinable: np.ndarray, block_bytes: int) -> Iterator[Columns]:
+    """One row per block. Its words are listed by falling frequency, so most codes are small and compress well."""
+    for rows in chunks(sizes_of(batch["text"]), block_bytes):
+        words = _split(batch["text"][rows], joinable)
+        by_frequency = np.argsort(-np.bincount(words.code), kind="stable")
+        codes = lists(np.argsort(by_frequency).astype(np.int32)[words.code], words.offsets())
+        listed = words.distinct.take(by_frequency)
+
+        routes = (hash_strings(listed) % _SHARDS_PER_REGION).astype(np.uint8)
+        routed = listed.take(np.argsort(routes, kind="stable"))
+        bounds = pairwise(offsets_of(np.bincount(routes, minlength=1)))
+        parcels = [pack_strings(routed[start:stop]) for start, stop in bounds]
+        yield [batch["doc_id"][rows].to_pylist()], [pack_lists(codes)], [routes.tobytes()], [parcels]
+
+
+def _segment_parcels(blocks: DataFrame, model: PieceModel, n_regions: int) -> DataFrame:
+    """``block, shard, parcel``: every parcel of the blocks, with each word replaced by its ids."""
+    region = F.pmod(F.xxhash64("block"), F.lit(n_regions)).alias("region")
+    parcels = blocks.select("block", region, F.posexplode("parcels").alias("shard", "parcel"))
+    keys = ["region", "shard"]
+    words = store(map_groups(parcels, keys, _distinct_words, "region bigint, shard int, word string"), "words")
+    vocabulary = store(segment_words(words, model), "vocabulary")
+    together = parcels.groupBy(*keys).cogroup(vocabulary.groupBy(*keys))
+    return together.applyInArrow(_answer_parcels, "block bigint, shard int, parcel binary")
+
+
+def _distinct_words(shard: pa.RecordBatch) -> Columns:
+    words = pa.chunked_array(map(unpack_strings, shard["parcel"].to_pylist())).unique()
+    return pa.repeat(shard["region"][0], len(words)), pa.repeat(shard["shard"][0], len(words)), words
+
+
+def _answer_parcels(parcels: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    asked = [unpack_strings(parcel) for parcel in parcels["parcel"].to_pylist()]
+    places = pc.index_in(pa.concat_arrays(asked), vocabulary["word"].combine_chunks())
+    ids, bounds = vocabulary["ids"].combine_chunks(), pairwise(offsets_of([len(words) for words in asked]))
+    answers = pa.array([pack_lists(ids.take(places[start:stop])) for start, stop in bounds])
+    return parcels.select(["block", "shard"]).append_column("parcel", answers)
+
+
+def _spell_blocks(batch: pa.RecordBatch, decode: Callable[[pa.ListArray], pa.Array] | None) -> Iterator[Columns]:
+    for doc_ids, codes, routes, answers in zip(*batch.select(["doc_ids", "codes", "routes", "answers"]).columns):
+        sent_order = np.argsort(np.frombuffer(routes.as_py(), np.uint8), kind="stable")
+        word_ids = pa.concat_arrays([unpack_lists(parcel) for parcel in answers.as_py()]).take(np.argsort(sent_order))
+        texts = unpack_lists(codes.as_py())
+        for rows in chunks(sizes_of(texts), _WORDS_PER_CHUNK):
+            per_word = word_ids.take(texts[rows].flatten())
+            ids = lists(per_word.flatten(), offsets_of(sizes_of(per_word))[offsets_of(sizes_of(texts[rows]))])
+            yield doc_ids.values[rows], ids, *([decode(ids)] if decode else [])

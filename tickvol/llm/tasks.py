@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -39,6 +40,22 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_bucketed(rows: DataFrame, purpose: str, key: str, n_buckets: int) -> DataFrame:
+    """Like ``store``, but a later join on ``key`` shuffles only its other side.
+
+    A task writes one file for each bucket that it has rows of, so this suits few, large rows. Spark takes a
+    table's buckets from the catalog, where it is listed just long enough to be opened.
+    """
+    spark, name = rows.sparkSession, f"tickvol_scratch_{uuid.uuid4().hex}"
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.write.options(**SMALL_ROW_GROUPS).bucketBy(n_buckets, key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, purpose), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def broadcast_if_small(rows: DataFrame, bound: DataFrame) -> DataFrame:
     """Mark ``rows`` of a few numbers for broadcast if the stored table ``bound``, which has no fewer, is small."""
     return F.broadcast(rows) if bound.count() <= MAX_BROADCAST_ROWS else rows
