@@ -44,7 +44,7 @@ class FtrlParams:
     """How to learn.
 
     Attributes:
-        stem_chars: a word also counts by this many of its first characters, so that its forms share evidence.
+        stem_chars: a word also counts by its beginnings of these lengths, so that its forms share evidence.
         longest_ngram: the most adjacent words in a feature.
         longest_skip: the most words left out between the two words of a skip-gram.
         alpha, beta: a feature's learning rate is ``alpha / (beta + root of its summed squared gradients)``.
@@ -55,7 +55,7 @@ class FtrlParams:
         shard_bytes: the text that one task learns from.
     """
 
-    stem_chars: int = 5
+    stem_chars: tuple[int, ...] = (4, 6)
     longest_ngram: int = 2
     longest_skip: int = 2
     alpha: float = 1.0
@@ -136,7 +136,9 @@ def _features(texts: pa.Array, params: FtrlParams) -> Iterator[tuple[np.ndarray,
         return row[distance:][inside], hashes[inside], True
 
     yield row, word, False
-    yield row, mix(hash_strings(pc.utf8_slice_codeunits(spelling, 0, params.stem_chars)))[words.code], False
+    for length in params.stem_chars:
+        stems = hash_strings(pc.utf8_slice_codeunits(spelling, 0, length))
+        yield row, mix(stems + np.uint64(length))[words.code], False
     ngram, before_gap = word, mix(word)
     for distance in range(1, params.longest_ngram):
         ngram = extended(ngram, distance)
