@@ -33,6 +33,8 @@ MAX_WORD_BYTES = 1024
 BLOCK_BYTES = 16 << 20
 REGION_BYTES = 8 << 30
 
+# The most buckets that Spark allows a table. Beyond that, a bucket holds several blocks.
+_MAX_BUCKETS = 100_000
 _SHARDS_PER_REGION = 128
 _WORDS_PER_CHUNK = 1 << 18
 # ``codes`` are each text's words, as places in the block's word list. ``routes`` tell the parcel of each listed word.
@@ -60,8 +62,11 @@ def encode_pieces(
 
     make_blocks = partial(_make_blocks, joinable=_joinable_bytes(model), block_bytes=block_bytes)
     blocks = map_batches(texts, make_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks = store_bucketed(blocks, "word-blocks", "block", math.ceil(n_bytes / block_bytes))
-    answers = _segment_parcels(blocks, model, math.ceil(n_bytes / region_bytes))
+    n_buckets = min(math.ceil(n_bytes / block_bytes), _MAX_BUCKETS)
+    blocks = store_bucketed(blocks, "word-blocks", "block", n_buckets)
+
+    # Dealt like the buckets, the answers are gathered and joined with one shuffle.
+    answers = _segment_parcels(blocks, model, math.ceil(n_bytes / region_bytes)).repartition(n_buckets, "block")
     in_order = F.sort_array(F.collect_list(F.struct("shard", "parcel")))["parcel"].alias("answers")
     answered = blocks.drop("parcels").join(answers.groupBy("block").agg(in_order).hint("merge"), "block")
 

@@ -47,7 +47,6 @@ def store_bucketed(rows: DataFrame, purpose: str, key: str, n_buckets: int) -> D
     table's buckets from the catalog, where it is listed just long enough to be opened.
     """
     spark, name = rows.sparkSession, f"tickvol_scratch_{uuid.uuid4().hex}"
-    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     writer = rows.write.options(**SMALL_ROW_GROUPS).bucketBy(n_buckets, key)
     writer.saveAsTable(name, "parquet", path=scratch_path(spark, purpose), compression="zstd")
     try:
