@@ -55,7 +55,8 @@ def minimize_on_simplex(gram: np.ndarray) -> np.ndarray:
         if value <= 0 or slopes.min() >= value * (1 - 1e-12):
             return weights
         improved = _descend(gram, weights, np.union1d(np.flatnonzero(weights), [slopes.argmin()]))
-        if improved @ gram @ improved >= value:
+        # Rounded exactly like ``value``, or a step that changes nothing could pass for progress forever.
+        if improved @ (gram @ improved) >= value:
             return weights
         weights = improved
 
