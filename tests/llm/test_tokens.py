@@ -1,5 +1,6 @@
 import json
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -18,10 +19,10 @@ from tickvol.llm.tokenizing import CachingTokenizer
 from tickvol.workspace import small_table
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
+SPECIALS = ["<|endoftext|>", "<|startoftext|>", "<|STARTOFTEXT|>"]
 
 
 def plain_ids(tokenizer: Tokenizer, texts) -> list[list[int]]:
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
 
 
@@ -29,18 +30,21 @@ def packed(ids) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("specials_as_text", [False, True])
 @pytest.mark.parametrize("name, prefix_space", [(WORDS, False), (BYTES, False), (BYTES, True)])
-def test_cached_words_give_the_ids_of_whole_texts(name, prefix_space):
+def test_cached_words_give_the_ids_of_whole_texts(name, prefix_space, specials_as_text):
     definition = json.loads(Tokenizer.from_file(tokenizer_file(name)).to_str())
     if prefix_space:
         definition["pre_tokenizer"]["add_prefix_space"] = True
-    chance, alphabet = random.Random(1), [*"ab sS'tΣ.,!<|>1\n\t\r ̸́ \x1f\x85é中ไ😀", " ", "the"]
+    chance, alphabet = random.Random(1), [*"ab sS'tΣ.,!<|>1\n\t\r ̸́ \x1f\x85é中ไ😀", " ", "the", *SPECIALS]
     texts = [*ODD_TEXTS[1:], *("".join(chance.choices(alphabet, k=30)) for _ in range(2000))]
-    caching = CachingTokenizer(json.dumps(definition))
+    caching = CachingTokenizer(json.dumps(definition), specials_as_text)
+    plain = Tokenizer.from_str(json.dumps(definition))
+    plain.encode_special_tokens = specials_as_text
     for some in (texts[:1000], texts):
         [(_, ids, offsets)] = caching.documents(pa.array(some), 0)
         found = [document.tolist() for document in np.split(ids, offsets[1:-1])]
-        assert found == plain_ids(Tokenizer.from_str(json.dumps(definition)), some)
+        assert found == plain_ids(plain, some)
 
 
 @settings(deadline=None)
@@ -136,3 +140,16 @@ def test_the_queries_account_for_every_token(spark, small):
     layout = queries.packed_sequences(spark, small).toPandas()
     assert layout["length"].sum() == sum(map(len, plain_ids(Tokenizer.from_file(tokenizer_file(WORDS)), texts)))
     assert layout["sequence_id"].nunique() <= layout["length"].sum() // 2048 + 2
+
+
+def test_the_queries_give_special_tokens_their_own_ids(spark, tmp_path):
+    texts = [f"a {special} b{special}." for special in SPECIALS] + ["plain"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    by_bytes, by_words = (plain_ids(Tokenizer.from_file(tokenizer_file(name)), texts) for name in (BYTES, WORDS))
+    assert 50256 in by_bytes[0] and 49406 in by_words[1]
+
+    starts = np.cumsum([0, *map(len, by_bytes)]).tolist()
+    expected = [(i, starts[i], len(ids), zlib.crc32(packed(ids))) for i, ids in enumerate(by_bytes)]
+    assert_same_rows(queries.stored_tokens(spark, str(tmp_path)), expected)
+    layout = queries.packed_sequences(spark, str(tmp_path)).select("doc_id", "start", "length", "ids_crc32")
+    assert_same_rows(layout, [(i, 0, len(ids), zlib.crc32(packed(ids))) for i, ids in enumerate(by_words)])

@@ -31,15 +31,19 @@ _SLOTS = "length bigint, first_rank bigint, n_slots bigint, times bigint, first_
 
 
 def document_pieces(
-    documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_path: str,
+    capacity: int = SEQUENCE_LENGTH,
+    end_id: int = 0,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut what exceeds ``capacity`` into pieces of that length.
 
     Returns ``doc_id, piece, start, length, ids``; the ids are little-endian unsigned 32-bit integers. A null or
     empty text is the end id alone. Every input row is a document, null ids and repeats included. Other columns
-    are ignored.
+    are ignored. With ``specials_as_text``, a string that spells a special token does not get that token's id.
     """
-    tokenizer = CachingTokenizer.broadcast(documents.sparkSession, tokenizer_path)
+    tokenizer = CachingTokenizer.broadcast(documents.sparkSession, tokenizer_path, specials_as_text)
 
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows, ids, offsets in tokenizer.value.documents(batch["text"], end_id):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+import operator
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -13,15 +16,18 @@ from pyspark.sql.types import StructType
 
 from tickvol.functions.numeric import ColumnOrName
 from tickvol.llm.arrays import chunks, sizes_of
-from tickvol.workspace import scratch_path, ship_library
+from tickvol.workspace import scratch_path, scratch_scope, ship_library
 
 CHUNK_BYTES = 1 << 20
+ROW_BYTES = 64
+TASK_BYTES = 16 << 20
 MAX_BROADCAST_KEYS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 # Parquet is written and read a row group at a time, so tables of large values need small groups.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "2"}
 
+_ROWS_PER_BATCH = 256
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[Sequence]
@@ -29,7 +35,18 @@ Columns = Sequence[Sequence]
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` into a compressed table in the shared folder, and let Spark free the shuffles behind it."""
-    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, purpose)
+    return _write(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``store`` what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, purpose)
+    with scratch_scope(spark):
+        return _write(compute(), path)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
@@ -55,6 +72,16 @@ def store_bucketed(rows: DataFrame, purpose: str, key: str, n_buckets: int) -> D
         spark.sql(f"DROP TABLE {name}")
 
 
+def text_bytes(rows: DataFrame, column: str = "text") -> int:
+    """About how much it takes to shuffle a column of texts with their ids. It reads the column."""
+    return rows.agg(F.sum(F.zeroifnull(F.octet_length(column)) + ROW_BYTES)).first()[0] or 0
+
+
+def tasks_for(spark: SparkSession, n_bytes: int | None) -> int:
+    """How many tasks should share this much data. Spark merges shuffle partitions by itself, but never adds any."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil((n_bytes or 0) / TASK_BYTES))
+
+
 def broadcast_if_small(rows: DataFrame, bound: DataFrame) -> DataFrame:
     """Mark ``rows`` of a few numbers for broadcast if the stored table ``bound``, which has no fewer, is small."""
     return F.broadcast(rows) if bound.count() <= MAX_BROADCAST_ROWS else rows
@@ -110,6 +137,26 @@ def map_groups(
     return fold_groups(rows, keys, lambda batches: [compute(one_batch(pa.Table.from_batches(batches)))], schema)
 
 
+def scan_groups(
+    rows: DataFrame, n_keys: int, compute: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Replace each run of rows that agree in their first ``n_keys`` columns by the rows that ``compute`` yields.
+
+    ``rows`` must be partitioned and sorted by those columns. A run is handed over row by row, so it may be of any
+    length, and very many short ones cost no more than a few long ones.
+    """
+    ship_library(rows.sparkSession)
+    as_batch, key = batch_maker(schema), operator.itemgetter(slice(n_keys))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        results = (row for _, group in itertools.groupby(given, key) for row in compute(group))
+        while some := list(itertools.islice(results, _ROWS_PER_BATCH)):
+            yield as_batch(zip(*some))
+
+    return rows.mapInArrow(run, schema)
+
+
 def one_batch(table: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([column.combine_chunks() for column in table.columns], schema=table.schema)
 

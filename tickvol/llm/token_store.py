@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType
 
 from tickvol.llm import pfor
 from tickvol.llm.arrays import binaries, chunks, offsets_of
-from tickvol.llm.tasks import SMALL_ROW_GROUPS, Columns, batch_maker, map_batches, readable
+from tickvol.llm.tasks import SMALL_ROW_GROUPS, Columns, batch_maker, map_batches, readable, tasks_for, text_bytes
 from tickvol.llm.tokenizing import CachingTokenizer
 from tickvol.operators.slicing import array_literal
 from tickvol.sources import files
@@ -35,17 +35,24 @@ _SEGMENTS = "shard int, start bigint, n_tokens bigint, doc_ids array<bigint>, le
 
 
 def write_token_store(
-    documents: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, percentile: float = 90.0
+    documents: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int = 0,
+    percentile: float = 90.0,
+    specials_as_text: bool = False,
 ) -> None:
     """Tokenize each ``text``, append ``end_id``, and write the ids in ascending order of ``doc_id`` to a new folder.
 
     A null or empty text is the end id alone. Every input row is a document: null ids come first, and rows with
-    one id follow in the order of their texts. Other columns are ignored. No rows give a store without tokens.
+    one id follow in the order of their texts. Other columns are ignored. No rows give a store without tokens. A
+    text of any length is stored whole, in one segment. With ``specials_as_text``, a string that spells a special
+    token does not get that token's id.
     """
     spark = documents.sparkSession
     files.require_absent(spark, path)
     ship_library(spark)
-    tokenizer, as_batch = CachingTokenizer.broadcast(spark, tokenizer_path), batch_maker(_SEGMENTS)
+    tokenizer, as_batch = CachingTokenizer.broadcast(spark, tokenizer_path, specials_as_text), batch_maker(_SEGMENTS)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
@@ -59,7 +66,8 @@ def write_token_store(
                     start += len(values)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    n_shards = tasks_for(spark, text_bytes(documents))
+    ordered = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
     writer = ordered.mapInArrow(write_shard, _SEGMENTS).write.options(**SMALL_ROW_GROUPS)
     writer.parquet(files.join(path, "shards"), compression="none")
 

@@ -30,18 +30,18 @@ class CachingTokenizer:
     """Gives the ids that the library gives for whole texts, without added special tokens.
 
     Texts are cut where pre-tokenizers cut anyway: between a word and the white space or mark after it. A tokenizer
-    that treats a probe text differently when it is cut gets whole texts. Strings that spell a special token are
-    ordinary text.
+    that treats a probe text differently when it is cut gets whole texts. As in the library, a string that spells a
+    special token gets that token's id, unless ``specials_as_text`` makes it ordinary text.
     """
 
-    def __init__(self, definition: str):
-        self._definition = definition
+    def __init__(self, definition: str, specials_as_text: bool = False):
+        self._definition, self._specials_as_text = definition, specials_as_text
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))})
 
     @classmethod
-    def broadcast(cls, spark: SparkSession, path: str) -> Broadcast[CachingTokenizer]:
+    def broadcast(cls, spark: SparkSession, path: str, specials_as_text: bool = False) -> Broadcast[CachingTokenizer]:
         """Load a tokenizer file for use in tasks. A worker keeps its copy, and what that remembers, between tasks."""
-        return spark.sparkContext.broadcast(cls(files.read_text(spark, path)))
+        return spark.sparkContext.broadcast(cls(files.read_text(spark, path), specials_as_text))
 
     def documents(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For some non-null texts at a time: their rows, their ids with ``end_id`` after each text, and the offsets."""
@@ -53,14 +53,16 @@ class CachingTokenizer:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._specials_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
     def _can_cut(self) -> bool:
-        return self._by_words(pa.array([_PROBE])).equals(self._by_library(pa.array([_PROBE])))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([_PROBE, *(f"a{token}. b {token} c\n{token}\n" for token in added)])
+        return self._by_words(probes).equals(self._by_library(probes))
 
     def _by_library(self, texts: pa.Array) -> pa.ListArray:
         strings, encode = texts.to_numpy(zero_copy_only=False).tolist(), self._tokenizer.encode_batch_fast
