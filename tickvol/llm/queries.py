@@ -1,4 +1,4 @@
-"""Ready-made queries over a data folder that holds ``documents``, ``labels``, ``pages`` and ``embeddings``.
+"""Ready-made queries over a data folder with ``documents``, ``labels``, ``pages``, ``embeddings``, ``conversations``.
 
 Each applies one operator to a whole table. Long outputs are reported by their checksums. Tokenizer files are
 taken from the folder that the environment variable ``TOKENIZER_DIR`` names, unless another is given.
@@ -11,11 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvol.llm.chat_windows import conversation_checksums, format_conversations
 from tickvol.llm.embedding_dedup import near_duplicate_vectors
+from tickvol.llm.filter_audit import audit_filters, basic_filters
 from tickvol.llm.html_extraction import extract_main_text
 from tickvol.llm.jaccard_join import near_duplicate_classes
 from tickvol.llm.language_id import identify_language, train_language_id
 from tickvol.llm.packing import document_pieces, pack_pieces
+from tickvol.llm.periodic_runs import find_runs, strongest_run
 from tickvol.llm.piece_coding import encode_pieces
 from tickvol.llm.piece_lattice import PieceModel
 from tickvol.llm.quality import assess_quality
@@ -91,6 +94,13 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(read(spark, folder, "embeddings"), min_cosine=0.93)
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what five basic filters remove in each of their 120 orders, and which labels go with it."""
+    labels = read(spark, folder, "labels")
+    losses = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    return audit_filters(read(spark, folder, "documents"), basic_filters(), F.col("lang"), losses)
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{table}.parquet"))
 
@@ -106,6 +116,29 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def chat_report(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format conversations in windows of 2,048 tokens, and report each as it is read back from them."""
+    windows = format_conversations(conversations, _tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return conversation_checksums(windows)
+
+
+def periodicity_report(documents: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the one with the most periods, and checksums of all and of what is left."""
+    listed = "array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n'), '')"
+    return (
+        find_runs(documents)
+        .withColumn("strongest", strongest_run(F.col("runs")))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "strongest.*",
+            "1000 * strongest.length div strongest.period AS exponent_milli",
+            f"sha2({listed}, 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
 def _held_out(n_folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
