@@ -101,7 +101,9 @@ def test_a_late_tick_rewrites_only_its_bucket_and_the_next(spark, tmp_path):
         assert_same_rows(store.features.read().drop("n_ticks"), book_features(flat_book(spark, [*HISTORY, LATE_TICK])))
 
 
-def test_a_merge_costs_the_same_however_long_the_history(spark, tmp_path):
+def test_a_merge_costs_the_same_however_long_the_history(spark, tmp_path, monkeypatch):
+    # What the folding of folders costs is tested with the stored tables.
+    monkeypatch.setattr("tickvol.sources.stored_table.FOLDERS_PER_TIER", 100)
     store, book = FeatureStore(spark, str(tmp_path)), []
 
     def merge(*keys):
@@ -122,6 +124,16 @@ def test_a_merge_costs_the_same_however_long_the_history(spark, tmp_path):
     assert_same_rows(store.features.read().drop("n_ticks"), book_features(flat_book(spark, book)))
 
 
+def test_merges_are_right_while_their_folders_are_folded_and_expired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickvol.sources.stored_table.FOLDERS_PER_TIER", 2)
+    store = FeatureStore(spark, str(tmp_path), keep_versions=1)
+    book = [(n, 7, time_id, n, 1 + n / 100) for n, time_id in enumerate([10, 20, 30, 10, 25, 40])]
+    for tick in book:
+        store.merge(flat_book(spark, [tick]))
+    assert_same_rows(store.features.read().drop("n_ticks"), book_features(flat_book(spark, book)))
+    assert len(store.ticks.time_ranges) == 2 and store.ticks.unused_folders() == store.features.unused_folders() == []
+
+
 def test_merges_stay_small_after_compaction(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
     store.merge(flat_book(spark, HISTORY * 2))

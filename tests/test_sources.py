@@ -109,7 +109,7 @@ def test_json_files_are_strict_and_never_replaced(spark, tmp_path):
 
 
 def test_upserts_replace_by_key_and_leave_earlier_reads_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_TIER", 3)
     table = StoredTable(spark, str(tmp_path), ["id"])
     table.upsert(pairs(spark, (1, "a"), (2, "a")))
     first = table.read()
@@ -122,15 +122,48 @@ def test_upserts_replace_by_key_and_leave_earlier_reads_alone(spark, tmp_path, m
     assert_same_rows(reopened.read(since_version=4), [(2, None)])
     reopened.compact()
     assert_same_rows(reopened.read(), expected)
-    assert len(reopened.unused_folders()) == 5
+    assert len(reopened.unused_folders()) == 5 + 1
     assert_same_rows(first, [(1, "a"), (2, "a")])
 
 
-def test_upserts_never_rewrite_more_than_a_multiple_of_their_own_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 2)
-    table = StoredTable(spark, str(tmp_path), ["id"])
-    written = [rows_moved(spark, lambda: table.upsert(spark.range(10 * n, 10 * n + 10))).written for n in range(12)]
-    assert max(written) == 40 and table.read().count() == 120
+@pytest.mark.parametrize("key", [[], ["time_id"]], ids=["append", "upsert"])
+def test_batches_that_move_forward_leave_few_folders_and_rarely_rewrite_a_row(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_TIER", 3)
+    table, n_folders, written = StoredTable(spark, str(tmp_path), key), [], 0
+    for batch in range(28):
+        rows = spark.range(10 * batch, 10 * batch + 10, 1, 1).toDF("time_id")
+        written += rows_moved(spark, lambda: (table.upsert if key else table.append)(rows)).written
+        n_folders.append(len(table.time_ranges))
+    assert max(n_folders) <= 1 + 2 * 3 and n_folders[-1] == 2 and written <= 280 * (1 + 3)
+    assert_same_rows(table.read(), spark.range(280))
+    assert_same_rows(table.read(since_version=5), spark.range(50, 280))
+
+
+def test_a_few_time_ids_are_read_from_a_folded_folder_without_the_rest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_TIER", 2)
+    table = StoredTable(spark, str(tmp_path))
+    for first in (0, 500_000):
+        table.append(spark.range(first, first + 500_000).toDF("time_id"))
+    wanted = table.read(within=IdRanges([(700_001, 700_009)]))
+    assert len(table.time_ranges) == 1 and rows_moved(spark, wanted.collect).read <= 50_000 and wanted.count() == 9
+
+
+def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_TIER", 2)
+    StoredTable(spark, str(tmp_path)).append(pairs(spark, (0, "earlier run")))
+    earlier, table = set(tmp_path.glob("*/0*")), StoredTable(spark, str(tmp_path), keep_versions=2)
+    table.append(pairs(spark, (1, "a")))
+    overtaken = StoredTable(spark, str(tmp_path))
+    for number in range(2, 9):
+        before = table.read()
+        table.append(pairs(spark, (number, "a")))
+        assert before.count() == number
+
+    own = [path.parent.name for path in set(tmp_path.glob("*/0*")) - earlier]
+    assert sorted(own) == ["commits"] * 2 + ["data"] * 2 and all(path.exists() for path in earlier)
+    assert StoredTable(spark, str(tmp_path)).read().count() == 9
+    with pytest.raises(FileExistsError):
+        overtaken.append(pairs(spark, (9, "b")))
 
 
 def test_one_far_off_id_does_not_widen_the_range_of_very_many(spark):

@@ -29,9 +29,9 @@ class FeatureStore:
     the time ids around the new ticks are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.ticks = StoredTable(spark, files.join(path, "ticks"))
-        self.features = StoredTable(spark, files.join(path, "features"), BUCKET)
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
+        self.ticks = StoredTable(spark, files.join(path, "ticks"), keep_versions=keep_versions)
+        self.features = StoredTable(spark, files.join(path, "features"), BUCKET, keep_versions)
 
     def merge(self, delivery: DataFrame, batch_id: int | None = None) -> None:
         """Take in book rows. Repeating a delivery changes no feature, and a stopped merge is made up for."""
@@ -71,7 +71,7 @@ def refresh_features(spark: SparkSession, book: str, store: str) -> DataFrame:
 
 @frees_scratch
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
-    """Fold the many small parts that deliveries leave in a feature store. Stop its stream first."""
+    """Rewrite a feature store as one part per table, without repeated ticks. Stop its stream first."""
     feature_store = FeatureStore(spark, store)
     feature_store.compact()
     return feature_store.features.read()

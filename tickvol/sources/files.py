@@ -15,6 +15,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The same path, absolute and with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -46,17 +52,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-class TemporaryFolder:
+class NewPath:
+    """A path that is free now and that the caller goes on to write. So ``remove`` takes only the caller's own work."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.path = join(folder, name)
+        require_absent(spark, self.path)
+        self._file_system, self._location = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
+class TemporaryFolder(NewPath):
     """A new, uniquely named folder under ``parent``. It alone is removed, at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-        self._file_system, self._location = _resolve(spark, self.path)
+        super().__init__(spark, parent, f"{prefix}-{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        self._file_system.delete(self._location, True)
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._location)
 
 

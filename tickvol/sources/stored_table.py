@@ -2,17 +2,20 @@
 
 Every write goes to a new folder under ``data/`` and then becomes visible through one small record under
 ``commits/``. A stopped write leaves the table as it was, and a DataFrame read earlier keeps its rows.
-Nothing is deleted. One job at a time may write to a table.
+One job at a time may write to a table.
 
 The record tells which ranges of ``time_id`` each folder holds, so a job that needs some time ids reads only
-the folders that have them.
+the folders that have them. Folders of about equal size are folded into one as they pile up. So the folders, and with
+them the record, grow with the logarithm of the number of writes, and a row is rewritten as rarely.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import math
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +27,10 @@ from tickvol.workspace import small_table
 
 TIME = "time_id"
 
-# Upserts are merged at read time. This many that overlap the newest, and are about its size, are folded into it.
-MAX_PENDING_UPSERTS = 8
+# A size tier spans this factor in rows. This many folders of one tier are folded into one.
+FOLDERS_PER_TIER = 8
 
+_ROWS_PER_FILE = 4_000_000
 _VERSION = "_version"
 
 
@@ -35,11 +39,17 @@ class StoredTable:
 
     A write can record a ``position``: how far its job has got in its source, such as a streaming batch
     id. A restarted job compares with it to skip what is already stored.
+
+    By default nothing is ever removed. With ``keep_versions``, the records and folders that this very object wrote are
+    removed once none of that many latest versions needs them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), keep_versions: int | None = None):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError(f"the current version must be kept, got keep_versions={keep_versions}")
+        self.spark, self.path, self.keep_versions = spark, path, keep_versions
+        self._own_folders: dict[str, files.NewPath] = {}
+        self._last_needed_by: dict[int, list[files.NewPath]] = defaultdict(list)
         commits = files.list_names(spark, files.join(path, "commits"))
         if commits:
             self._state = files.read_json(spark, files.join(path, "commits", commits[-1]))
@@ -74,11 +84,12 @@ class StoredTable:
             [entry for entry in self._state[kind] if entry["version"] > since_version and _may_hold(entry, within)]
             for kind in ("parts", "upserts")
         )
+        stored = self._scan(parts, within, since_version).drop(_VERSION) if since_version else self._scan(parts, within)
         if not upserts:
-            return self._scan(parts, within)
-        changes = self._scan(upserts, within, versioned=True).where(F.col(_VERSION) > since_version)
+            return stored
+        changes = self._scan(upserts, within, since_version)
         changed = (self._newest(changes) if len(upserts) > 1 else changes).drop(_VERSION)
-        return changed.unionByName(self._scan(parts, within).join(changes, self.key, "left_anti")) if parts else changed
+        return changed.unionByName(stored.join(changes, self.key, "left_anti")) if parts else changed
 
     def replace(self, rows: DataFrame, position: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's whole content."""
@@ -86,25 +97,16 @@ class StoredTable:
 
     def append(self, rows: DataFrame, position: int | None = None) -> None:
         """Add ``rows`` to a table without a key."""
-        self._commit(rows.schema, position, parts=[*self._state["parts"], self._write(rows)])
+        self._commit(rows.schema, position, parts=self._added(self._state["parts"], rows, lambda folded: folded))
 
     def upsert(self, rows: DataFrame, position: int | None = None) -> None:
-        """Insert ``rows``, one per key, in place of the stored rows with those keys.
-
-        The rows that this reads and writes are a bounded multiple of ``rows``, whatever the table's size.
-        """
+        """Insert ``rows``, one per key, in place of the stored rows with those keys. Reads do the merging."""
         if not self.key:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
         if not self.exists:
             self.replace(rows, position)
             return
-        pending = self._state["upserts"]
-        newest = self._write(rows.withColumn(_VERSION, F.lit(self.version + 1).cast("bigint")))
-        alike = [old for old in pending if old["n_rows"] <= 2 * newest["n_rows"] and _may_hold(old, _times(newest))]
-        if len(folded := alike[-MAX_PENDING_UPSERTS:]) == MAX_PENDING_UPSERTS:
-            pending = [entry for entry in pending if entry not in folded]
-            newest = self._write(self._newest(self._scan([*folded, newest], versioned=True)))
-        self._commit(rows.schema, position, upserts=[*pending, newest] if newest["n_rows"] else pending)
+        self._commit(rows.schema, position, upserts=self._added(self._state["upserts"], rows, self._newest))
 
     def compact(self) -> None:
         """Rewrite the current rows as one part, so that reads have nothing left to merge."""
@@ -116,13 +118,28 @@ class StoredTable:
         names = files.list_names(self.spark, files.join(self.path, "data"))
         return [files.join(self.path, "data", name) for name in names if name not in used]
 
-    def _scan(self, entries: list[dict], within: IdRanges | None = None, versioned: bool = False) -> DataFrame:
+    def _added(self, entries: list[dict], rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[dict]:
+        """The entries with one for ``rows``, and full tiers folded. Rows carry their version, so any may be folded."""
+        newest = self._write(rows.withColumn(_VERSION, F.lit(self.version + 1).cast("bigint")))
+        while newest["n_rows"]:
+            alike = [*(entry for entry in entries if _tier(entry) == _tier(newest)), newest]
+            if len(alike) < FOLDERS_PER_TIER:
+                return [*entries, newest]
+            entries = [entry for entry in entries if entry not in alike]
+            n_files = math.ceil(sum(entry["n_rows"] for entry in alike) / _ROWS_PER_FILE)
+            newest = self._write(merge(self._scan(alike, since_version=0)).coalesce(n_files))
+        return entries
+
+    def _scan(self, entries: list[dict], within: IdRanges | None = None, since_version: int | None = None) -> DataFrame:
+        """With ``since_version``, only the later rows, and their ``_VERSION``. A replacement's rows carry none."""
         schema = StructType.fromJson(self._state["schema"])
-        schema = schema.add(_VERSION, "long") if versioned else schema
+        schema = schema if since_version is None else schema.add(_VERSION, "long")
         if not entries:
             return small_table(self.spark, [], schema)
         folders = [files.join(self.path, "data", entry["folder"]) for entry in entries]
         rows = self.spark.read.schema(schema).parquet(*folders)
+        if since_version:
+            rows = rows.where(f"{_VERSION} IS NULL OR {_VERSION} > {since_version}")
         return rows.where(within.holds(TIME)) if within else rows
 
     def _newest(self, changes: DataFrame) -> DataFrame:
@@ -131,13 +148,15 @@ class StoredTable:
         return newest.select(*(name if name in self.key else f"row.{name}" for name in changes.columns))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
-        entry = {"version": self.version + 1, "folder": f"{self.version + 1:010d}/{uuid.uuid4().hex[:8]}"}
-        path = files.join(self.path, "data", entry["folder"])
+        entry = {"version": self.version + 1, "folder": f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"}
+        folder = files.NewPath(self.spark, files.join(self.path, "data"), entry["folder"])
+        if self.keep_versions:
+            self._own_folders[entry["folder"]] = folder
         # A row keeps its time id for good only if that is part of the key.
         is_timed = TIME in (self.key or rows.columns) and not partition_by
         laid_out = rows.sortWithinPartitions(TIME) if is_timed else rows
-        laid_out.write.parquet(path, partitionBy=list(partition_by) or None)
-        written = self.spark.read.schema(rows.schema).parquet(path)
+        laid_out.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        written = self.spark.read.schema(rows.schema).parquet(folder.path)
         if is_timed:
             entry["times"] = dataclasses.asdict(IdRanges.of(written, TIME))
         if _VERSION in rows.columns:
@@ -148,8 +167,25 @@ class StoredTable:
         state = {**self._state, **content, "version": self.version + 1, "key": self.key, "schema": schema.jsonValue()}
         if position is not None:
             state["position"] = position
-        files.write_json(self.spark, files.join(self.path, "commits", f"{state['version']:010d}.json"), state)
+        commits = files.join(self.path, "commits")
+        record = files.NewPath(self.spark, commits, f"{state['version']:010d}.json")
+        if self.exists and not files.exists(self.spark, files.join(commits, f"{self.version:010d}.json")):
+            raise FileExistsError(f"another writer has moved {self.path} far past version {self.version}")
+        files.write_json(self.spark, record.path, state)
         self._state = state
+        if self.keep_versions:
+            self._expire(record)
+
+    def _expire(self, record: files.NewPath) -> None:
+        self._last_needed_by[self.version].append(record)
+        used = {entry["folder"] for entry in self._state["parts"] + self._state["upserts"]}
+        self._last_needed_by[self.version - 1] += map(self._own_folders.pop, self._own_folders.keys() - used)
+        for expired in self._last_needed_by.pop(self.version - self.keep_versions, []):
+            expired.remove()
+
+
+def _tier(entry: dict) -> int | None:
+    return int(math.log(entry["n_rows"], FOLDERS_PER_TIER)) if "n_rows" in entry else None
 
 
 def _times(entry: dict) -> IdRanges | None:

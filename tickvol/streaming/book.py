@@ -16,7 +16,8 @@ from tickvol.streaming.runner import Pace, read_stream, start_stream
 
 def stream_features(spark: SparkSession, inbox: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the table ``features`` current as ticks arrive, revising buckets when late ticks come."""
-    return start_stream(read_stream(spark, inbox, schemas.BOOK, pace), output, FeatureStore(spark, output).merge, pace)
+    store = FeatureStore(spark, output, pace.keep_versions)
+    return start_stream(read_stream(spark, inbox, schemas.BOOK, pace), output, store.merge, pace)
 
 
 def stream_predictions(
@@ -26,8 +27,8 @@ def stream_predictions(
     loaded = models.load(spark)
     if not loaded:
         raise ValueError(f"no run of kind {models.kind} has left a model")
-    store = FeatureStore(spark, output)
-    predictions = StoredTable(spark, files.join(output, "predictions"), ["row_id"])
+    store = FeatureStore(spark, output, pace.keep_versions)
+    predictions = StoredTable(spark, files.join(output, "predictions"), ["row_id"], pace.keep_versions)
 
     def take_batch(ticks: DataFrame, batch_id: int) -> None:
         store.merge(ticks, batch_id)

@@ -30,10 +30,9 @@ _EARLIER_BATCH = -(2**63)
 class BucketCloser:
     """The tables ``closed``, ``late`` and ``open`` in one folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.closed = StoredTable(spark, files.join(path, "closed"))
-        self.late = StoredTable(spark, files.join(path, "late"))
-        self.open = StoredTable(spark, files.join(path, "open"))
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
+        paths = (files.join(path, name) for name in ("closed", "late", "open"))
+        self.closed, self.late, self.open = (StoredTable(spark, own, keep_versions=keep_versions) for own in paths)
 
     def take_batch(self, book: DataFrame, batch_id: int) -> None:
         """The state is committed last. If the job stops before, the batch gives the same rows again."""
@@ -60,7 +59,7 @@ class BucketCloser:
 
 def stream_closed_buckets(spark: SparkSession, inbox: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append each bucket to the table ``closed`` once it is over, and ticks that come after that to ``late``."""
-    closer = BucketCloser(spark, output)
+    closer = BucketCloser(spark, output, pace.keep_versions)
     return start_stream(read_stream(spark, inbox, schemas.BOOK, pace), output, closer.take_batch, pace)
 
 

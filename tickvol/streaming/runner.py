@@ -23,16 +23,19 @@ from tickvol.workspace import scratch_scope
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes in files.
+    """How a stream takes in files, and how much it keeps of its tables' past.
 
     Attributes:
         every_seconds: keep running and look for new files this often. By default the job takes in what
             is there and stops.
         max_files_per_batch: the most files in one batch. By default there is no limit.
+        keep_versions: how many of a table's latest versions stay readable. What this run wrote for earlier ones is
+            removed.
     """
 
     every_seconds: int | None = None
     max_files_per_batch: int | None = None
+    keep_versions: int = 100
 
 
 def read_stream(spark: SparkSession, inbox: str, schema: StructType, pace: Pace) -> DataFrame:

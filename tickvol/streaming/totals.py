@@ -44,8 +44,9 @@ def stream_labelled_buckets(
         .withColumn("weight", F.expr("n_trades * n_targets"))
         .where("weight > 0")
     )
+    table = StoredTable(spark, files.join(output, "buckets"), BUCKET, pace.keep_versions)
     # A batch carries its buckets' totals, so storing it a second time changes nothing.
-    return start_stream(labelled, output, StoredTable(spark, files.join(output, "buckets"), BUCKET).upsert, pace)
+    return start_stream(labelled, output, table.upsert, pace)
 
 
 def stream_forecast_errors(
@@ -53,7 +54,7 @@ def stream_forecast_errors(
 ) -> StreamingQuery:
     """Keep each run's bias, MAE and RMSPE per stock current in the table ``errors`` as forecasts arrive."""
     key = ["run_id", "stock_id"]
-    table = StoredTable(spark, files.join(output, "errors"), key)
+    table = StoredTable(spark, files.join(output, "errors"), key, pace.keep_versions)
     labels = static_side(
         spark, files.join(output, "labels"), lambda: bucket_labels(read_targets(spark, targets)).where("target > 0")
     )
@@ -88,7 +89,7 @@ def stream_linear_fit(
     spark: SparkSession, inbox: str, book: str, trades: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Refit the linear model as labels arrive. The table ``fit`` holds the current one, ``models`` each batch's."""
-    table = StoredTable(spark, files.join(output, "fit"))
+    table = StoredTable(spark, files.join(output, "fit"), keep_versions=pace.keep_versions)
     traded = static_side(
         spark,
         files.join(output, "traded_buckets"),
