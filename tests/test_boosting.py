@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import mse, rmspe, stated
-from tickvol.models import cells, scoring, store
+from tickvol.models import scoring, store
 from tickvol.models.grid_boosting import GridBooster, fit_on_grid
 from tickvol.models.params import BoostingParams
 from tickvol.models.row_boosting import RowBooster, fit_on_rows
 from tickvol.models.trees import Node, TreeModel, walk
 from tickvol.models.validation import CrossValidation
 from tickvol.operators.distributions import quantile_edges
-from tickvol.operators.splits import shuffle_split
+from tickvol.operators.splits import shuffled
 from tickvol.plans import boosted as queries
 from tickvol.plans.dataset import Dataset
 from tickvol.workspace import small_table
@@ -60,13 +60,18 @@ def brute_force_stumps(rows: pd.DataFrame) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def split(spark, medium):
-    return shuffle_split(Dataset(spark, medium).training(), n_splits=1)
+def splits(spark, medium):
+    return shuffled(Dataset(spark, medium).training(), n_splits=1)
 
 
 @pytest.fixture(scope="module")
-def booster(split):
-    return GridBooster(split, FEATURES, 1, seed=0, samples_rows=True)
+def split(splits):
+    return splits.by_side()
+
+
+@pytest.fixture(scope="module")
+def boosters(splits):
+    return {"grid": GridBooster(splits, FEATURES, seed=0), "rows": RowBooster(splits, FEATURES, seed=0)}
 
 
 @pytest.mark.parametrize("data", ["small", "messy"])
@@ -117,63 +122,52 @@ def test_equal_targets_give_a_constant_model(spark):
     assert [len(tree) for tree in fit.model.trees.values()] == [1] and len(fit.test_rmspe) == 1
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [{}, {"boosting": "dart"}, {"boosting": "goss"}, {"pos_bagging_fraction": 0.5}, {"colsample_bytree": 0.1}],
-    ids=str,
-)
-def test_the_reported_errors_are_those_of_the_kept_model(split, booster, settings):
-    params = BoostingParams(max_depth=3, num_leaves=5, min_data_in_leaf=200, learning_rate=0.5, **settings)
-    [[fit]] = booster.fit([params])
+@pytest.mark.parametrize("learner", ["grid", "rows"])
+def test_the_reported_errors_are_those_of_the_kept_model(split, boosters, learner):
+    variants = [{}, {"colsample_bytree": 0.1}]
+    if learner == "rows":
+        variants += [{"boosting": "dart"}, {"boosting": "goss"}, {"pos_bagging_fraction": 0.5}]
+    shape = {"max_depth": 3, "num_leaves": 5, "min_data_in_leaf": 200, "learning_rate": 0.5}
     rows = split.toPandas()
     train, test = rows[~rows.is_test], rows[rows.is_test]
 
-    assert len(fit.model.trees) == fit.best_round == len(fit.test_rmspe) - 20
-    assert fit.best_rmspe == pytest.approx(rmspe(test, fit.model.predict(columns(test))), rel=1e-9)
-    train_rmse = math.sqrt(mse(train, fit.model.predict(columns(train))))
-    assert fit.train_rmse[fit.best_round - 1] == pytest.approx(train_rmse, rel=1e-9)
-    assert fit.best_rmspe < 0.6 * rmspe(test, np.average(train.target, weights=train.weight))
-    for tree in fit.model.trees.values():
-        leaf_weights = train.weight.groupby(walk(tree, columns(train)) + np.zeros(len(train))).sum()
-        assert max(tree) < 16 and len(leaf_weights) <= 5 and leaf_weights.min() >= 200
+    for [fit] in boosters[learner].fit([BoostingParams(**shape, **settings) for settings in variants]):
+        assert len(fit.model.trees) == fit.best_round == len(fit.test_rmspe) - 20
+        assert fit.best_rmspe == pytest.approx(rmspe(test, fit.model.predict(columns(test))), rel=1e-9)
+        train_rmse = math.sqrt(mse(train, fit.model.predict(columns(train))))
+        assert fit.train_rmse[fit.best_round - 1] == pytest.approx(train_rmse, rel=1e-9)
+        assert fit.best_rmspe < 0.6 * rmspe(test, np.average(train.target, weights=train.weight))
+        for tree in fit.model.trees.values():
+            leaf_weights = train.weight.groupby(walk(tree, columns(train)) + np.zeros(len(train))).sum()
+            assert max(tree) < 16 and len(leaf_weights) <= 5 and leaf_weights.min() >= 200
 
 
-def test_trials_side_by_side_equal_trials_alone(booster):
+@pytest.mark.parametrize("learner", ["grid", "rows"])
+def test_trials_side_by_side_equal_trials_alone(boosters, learner):
     trials = [BoostingParams(max_depth=1 + n % 3, colsample_bytree=0.5, n_estimators=5 + n) for n in range(20)]
-    assert booster.fit(trials)[17] == booster.fit([trials[17]])[0]
+    assert boosters[learner].fit(trials)[17] == boosters[learner].fit([trials[17]])[0]
 
 
-@pytest.mark.parametrize("rows_per_block", [100_000, 700])
-def test_boosting_on_rows_equals_boosting_on_the_grid(split, monkeypatch, rows_per_block):
-    monkeypatch.setattr("tickvol.models.row_boosting._SUMS_PER_TASK", 2)
+@pytest.mark.parametrize("block_bytes", [1 << 20, 40_000])
+def test_boosting_on_rows_equals_boosting_on_the_grid(spark, medium, monkeypatch, block_bytes):
+    monkeypatch.setattr("tickvol.models.row_blocks.UPDATES_PER_CHECKPOINT", 2)
     monkeypatch.setattr("tickvol.models.row_boosting._PASSES_PER_UPDATE", 3)
     trials = [
         BoostingParams(max_depth=4, num_leaves=7, n_estimators=4, learning_rate=0.5, min_data_in_leaf=99),
         BoostingParams(n_estimators=14, colsample_bytree=0.5, reg_alpha=0.1, reg_lambda=9.0, min_child_samples=30),
     ]
-    on_rows = RowBooster(split, FEATURES, 1, 0, "rmse", rows_per_block).fit(trials)
-    rows = split.toPandas()
-    for [fit], [expected] in zip(on_rows, GridBooster(split, FEATURES, 1, 0, "rmse").fit(trials)):
-        assert [node[:4] for node in fit.model.nodes()] == [node[:4] for node in expected.model.nodes()]
-        assert fit.scores == pytest.approx(expected.test_rmse) and fit.test_rmspe == pytest.approx(expected.test_rmspe)
-        errors = abs(fit.model.predict(columns(rows)) - rows.target)
-        assert fit.test_mae[fit.best_round - 1] == pytest.approx(np.average(errors, weights=rows.weight * rows.is_test))
-    assert len(on_rows[0][0].model.trees[1]) == 2 * 7 - 1
+    gappy = Dataset(spark, medium).training().withColumn("vol2", F.expr("if(target < 0.008, vol2, NULL)"))
+    splits = shuffled(gappy, n_splits=2)
+    on_rows = RowBooster(splits, FEATURES, 0, "rmse", block_bytes=block_bytes).fit(trials)
+    on_grid = GridBooster(splits, FEATURES, 0, "rmse").fit(trials)
 
+    def shape(fit):
+        return [(*node[:4], node[5]) for node in fit.model.nodes()]
 
-def test_sampling_chooses_among_the_buckets_of_a_crowded_cell(spark):
-    # Four cells of 5,000 buckets. In each, a tenth lies far above the mean and a tenth as far below it.
-    target = "10D + CASE id div 4 % 10 WHEN 0 THEN 5 WHEN 1 THEN -5 ELSE 0 END AS target"
-    keys = ["id AS stock_id", "0 AS time_id", "0 AS split_no", "false AS is_test"]
-    rows = spark.range(20_000).selectExpr(*keys, "id % 2 AS vol", "id div 2 % 2 AS vol2", target, "1 AS weight")
-    parts = cells.Cells(GridBooster(rows, FEATURES, 1, seed=0, samples_rows=True).grid.toPandas(), FEATURES)
-    residual, rng = parts.mean - 10, np.random.default_rng(0)
-
-    bagged = cells.sample_parts(parts, residual, BoostingParams(neg_bagging_fraction=0.5), rng) > 0
-    cell = (2 * parts.columns["vol"] + parts.columns["vol2"]).astype(int)
-    assert (abs(np.bincount(cell, parts.buckets * bagged) - 2750) < 2000).all() and bagged[residual > 0].all()
-    always_seen = cells.sample_parts(parts, residual, BoostingParams(boosting="goss"), rng) == 1
-    assert (always_seen == (abs(residual) == 5)).all() and parts.buckets[always_seen].sum() == 4000
+    for fit, expected in zip(sum(on_rows, []), sum(on_grid, []), strict=True):
+        assert shape(fit) == shape(expected) and fit.train_rmse == pytest.approx(expected.train_rmse)
+        assert fit.scores == pytest.approx(expected.test_rmse) and fit.test_rmspe == pytest.approx(expected.test_rmspe)
+    assert len(on_rows[0][0].model.trees[1]) == 2 * 7 - 1 and not on_rows[0][0].model.trees[1][1].default_left
 
 
 def test_a_tree_that_would_grow_too_deep_is_not_cut_short_in_silence(spark, monkeypatch):
@@ -193,17 +187,19 @@ def test_boosting_on_rows_waits_out_its_patience(split):
     assert (np.diff(fit.train_rmse) < 0).all()
 
 
-def test_settings_that_cannot_work_are_refused(split):
-    with pytest.raises(ValueError, match="dart"):
-        fit_on_rows(split, F.col("is_test"), FEATURES, BoostingParams(boosting="dart"), seed=0)
-    with pytest.raises(ValueError, match="samples_rows"):
-        GridBooster(split, FEATURES, 1, seed=0).fit([BoostingParams(boosting="goss")])
-    unknown = [{"features": ["luck"]}, {"splitter": "luck"}, {"metric": "luck"}, {"learner": "luck"}]
-    for choice in [*unknown, {"metric": "mae"}, {"features": ["vol", "vol2", "local_vol"]}]:
-        with pytest.raises(ValueError, match="luck" if choice in unknown else "learner rows"):
+def test_settings_that_cannot_work_are_refused(splits, boosters):
+    for settings in ({"boosting": "dart"}, {"boosting": "goss"}, {"bagging_fraction": 0.9}):
+        with pytest.raises(ValueError, match="learner rows"):
+            boosters["grid"].fit([BoostingParams(**settings)])
+    unknown = [{kind: name} for kind in ("splitter", "metric", "learner") for name in ("luck", "math:luck")]
+    beyond_grid = [{"metric": "mae"}, {"features": ["vol", "vol2", "local_vol"]}, {"categorical": ["vol"]}]
+    for choice in [*unknown, {"categorical": ["luck"]}, *beyond_grid]:
+        with pytest.raises(ValueError, match="learner rows" if choice in beyond_grid else "luck"):
             CrossValidation(**choice)
+    with pytest.raises(ValueError, match="target"):
+        CrossValidation(features=["vol", "target"])
     with pytest.raises(ValueError, match="cells"):
-        GridBooster(split, ["a", "b", "c"], 1, seed=0)
+        GridBooster(splits, ["a", "b", "c"], seed=0)
     invalid = {"max_depth": 0, "num_leaves": 2.5, "learning_rate": 2, "boosting": "rf", "reg_alpha": -1}
     for name, value in invalid.items():
         with pytest.raises(ValueError, match=name):
@@ -213,8 +209,10 @@ def test_settings_that_cannot_work_are_refused(split):
 def test_bin_edges_are_exact_even_with_a_crowd_of_equal_values(spark):
     values = np.concatenate([np.random.default_rng(0).normal(size=2000), np.zeros(1500)])
     rows = small_table(spark, [(value,) for value in [*values, None, math.nan]], "x double")
-    edges = quantile_edges(rows, ["x"], 255)
-    assert edges["x"] == sorted({np.sort(values)[-(-j * len(values) // 255) - 1] for j in range(1, 255)})
+    groups = quantile_edges(rows, ["x"], 255, mask="1 + if(x >= 0, 2, 0) + if(x > 2, 4, 0)", n_groups=4)
+    for edges, own in zip(groups, [values, values[values >= 0], values[values > 2]]):
+        assert edges["x"] == sorted({np.sort(own)[-(-j * len(own) // 255) - 1] for j in range(1, 255)})
+    assert groups[3] == {"x": []}
 
 
 def test_a_damaged_tree_yields_zero_and_a_missing_value_goes_left():

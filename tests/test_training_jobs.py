@@ -112,7 +112,7 @@ def test_steering_beats_random_search_on_a_known_bowl():
     class Bowl:
         def fit(self, trials, keep):
             losses = [(p.reg_alpha - 3) ** 2 + (p.reg_lambda - 15) ** 2 + 5 * (p.boosting != "dart") for p in trials]
-            return [[BoostedFit(1, 1, 0.0, [], [], [loss], None)] for loss in losses]
+            return [[BoostedFit(1, 1, 0.0, [], [], [loss], None, [loss])] for loss in losses]
 
     def mean_best(waves):
         space = tuning.full_space(n_features=2, target_variance=1.0)

@@ -17,7 +17,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tickvol.jobs import boosted, evaluate, folds, linear, predict, prepare, promotion, refresh, search
+from tickvol.jobs import (
+    boosted,
+    evaluate,
+    folds,
+    linear,
+    own_models,
+    pipelines,
+    predict,
+    prepare,
+    promotion,
+    refresh,
+    search,
+)
 from tickvol.plans.catalog import describe_queries, run_query
 from tickvol.session import get_session
 from tickvol.streaming import book, closing, totals
@@ -35,6 +47,8 @@ JOBS = {
     "training-set": prepare.build_training_set,
     "weighted-training-set": prepare.build_weighted_training_set,
     "wide-training-set": prepare.build_wide_training_set,
+    "training-store": prepare.build_training_store,
+    "relabel": prepare.relabel_training_store,
     "fit-linear": linear.fit_on_all,
     "train-linear": linear.train_linear,
     "train-linear-epochs": linear.train_linear_by_epochs,
@@ -42,6 +56,11 @@ JOBS = {
     "select-features": linear.select_features,
     "train-boosted": boosted.train_boosted,
     "train-wide": boosted.train_wide_boosted,
+    "train-bagged": boosted.train_bagged,
+    "train-categorical": own_models.train_with_categories,
+    "validate-score": own_models.validate_and_score,
+    "train-pipeline": pipelines.train_pipeline,
+    "score-pipeline": pipelines.score_with_pipeline,
     "fit-stumps": boosted.fit_stumps,
     "cross-validate": search.cross_validate,
     "tune": search.tune,
@@ -134,7 +153,7 @@ def _add_option(command, name: str, kind: type, default: object, text: str = "")
     else:
         form = {"type": kind}
     required = default is inspect.Parameter.empty
-    if not required and default is not None:
+    if not required and default not in (None, ()):
         text = f"{text} (default: {default})"
     command.add_argument(f"--{name.replace('_', '-')}", required=required, default=default, help=text.strip(), **form)
 

@@ -60,6 +60,14 @@ def rmspe(label: ColumnOrName, prediction: ColumnOrName, weight: ColumnOrName |
     return F.sqrt(weighted_mean(squared, weight))
 
 
+def pinball_loss(
+    label: ColumnOrName, prediction: ColumnOrName, weight: ColumnOrName | None = None, quantile: float = 0.9
+) -> Column:
+    """Mean loss of a forecast for this quantile: ``quantile`` per unit too low, and the rest of 1 per unit too high."""
+    error = _error(label, prediction)
+    return weighted_mean(F.greatest(-quantile * error, (1 - quantile) * error), weight)
+
+
 def r2(
     label: ColumnOrName, prediction: ColumnOrName, weight: ColumnOrName | None = None, smoothing: float = 0.0
 ) -> Column:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tickvol.functions import metrics
 from tickvol.jobs.runs import RunFolder, TrainingInputs, has_enough_buckets
+from tickvol.models.explaining import with_rounds_taken
 from tickvol.models.grid_boosting import fit_on_grid
 from tickvol.models.params import BoostedFit, BoostingParams, default_depth
 from tickvol.models.row_boosting import fit_on_rows
 from tickvol.models.scoring import predict
 from tickvol.models.store import save_model
 from tickvol.operators.features import BOOK_FEATURES
-from tickvol.operators.splits import DEFAULT_SEED, nested_holdout_split
+from tickvol.operators.splits import DEFAULT_SEED, holdout_split, nested_holdout_split
 from tickvol.operators.training import WIDE_FEATURES
 from tickvol.sources.schemas import BUCKET
 from tickvol.sources.writers import write_table
@@ -27,9 +28,13 @@ logger = logging.getLogger(__name__)
 
 SINGLE_FIT = BoostingParams(max_depth=default_depth(len(BOOK_FEATURES)), patience=100)
 WIDE_FIT = BoostingParams(max_depth=default_depth(len(WIDE_FEATURES)), patience=100)
+# A leaf that is fitted to a few drawn buckets would pass their noise on to all others, at the full learning rate.
+BAGGED_FIT = BoostingParams(max_depth=WIDE_FIT.max_depth, bagging_fraction=0.5, min_child_samples=20)
 
 _HOLDOUT_SCHEMA = """stock_id bigint, time_id bigint, target double, weight bigint, is_test boolean,
     prediction double, rounds int, mae double, mse double, r2 double, rmspe double"""
+_BAGGED_SCHEMA = """stock_id bigint, time_id bigint, target double, weight bigint, is_test boolean,
+    drawn array<boolean>, leaves array<int>, best_round int, prediction double"""
 _STUMPS_SCHEMA = """round_no int, feature string, threshold double, left_value double, right_value double,
     rmse double, rmspe double"""
 
@@ -78,6 +83,38 @@ def train_wide_boosted(
     return _train_on_holdout(run, training, WIDE_FEATURES, fit_on_rows, params, holdout, seed)
 
 
+@frees_scratch
+def train_bagged(
+    spark: SparkSession,
+    inputs: TrainingInputs,
+    output: str,
+    features: Sequence[str] = WIDE_FEATURES,
+    params: BoostingParams = BAGGED_FIT,
+    test_share: float = 0.2,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Boost on a fresh draw of single buckets in every round, and record which buckets shaped each tree.
+
+    The fit stops on the test side, and the model is saved through its best round. For every round made, the table
+    ``predictions`` tells whether a bucket was ``drawn`` and which of the ``leaves`` it reached.
+    """
+    if params.boosting != "gbdt":
+        raise ValueError(f"this job records the draws of bagging, which {params.boosting} does not allow")
+    run = RunFolder(spark, output, "train-bagged", inputs, features, params=params, test_share=test_share, seed=seed)
+    training, no_rows = inputs.stored(spark, features), small_table(spark, [], _BAGGED_SCHEMA)
+    if not has_enough_buckets(training):
+        return no_rows
+    split, is_test = holdout_split(training, test_share, seed), F.col("is_test")
+    fit = fit_on_rows(split, is_test, features, params, seed, keep="all")
+    model = fit.model.first(fit.best_round)
+    save_model(spark, model, run / "model.json")
+    run.write_json("curve.json", {"best_round": fit.best_round, "train_rmse": fit.train_rmse, "test_rmspe": fit.scores})
+
+    traced = with_rounds_taken(split, ~is_test, fit.model, fit.start, params, seed)
+    scored = traced.withColumns({"best_round": F.lit(fit.best_round), "prediction": predict(model)})
+    return write_table(scored.select(no_rows.columns), run / "predictions")
+
+
 @frees_scratch
 def fit_stumps(
     spark: SparkSession,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -10,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvol.functions.prices import row_id
 from tickvol.jobs.folds import train_folds
-from tickvol.jobs.prepare import build_weighted_training_set
-from tickvol.jobs.runs import RunFolder, TrainingInputs, has_enough_buckets
+from tickvol.jobs.runs import RunFolder, TrainingInputs, feature_sources, has_enough_buckets, usable_splits
 from tickvol.jobs.search import tune
 from tickvol.models import explaining, store
 from tickvol.models.scoring import Model, ensemble_predictions
 from tickvol.models.trees import TreeModel
 from tickvol.models.validation import CrossValidation
+from tickvol.operators.feature_sets import named_features
 from tickvol.operators.features import BOOK_FEATURES, book_features
 from tickvol.operators.splits import DEFAULT_SEED
-from tickvol.operators.training import WIDE_FEATURES, wide_features
 from tickvol.sources import files, schemas
-from tickvol.sources.readers import read_book, read_table, read_trades
+from tickvol.sources.readers import read_book, read_table
 from tickvol.sources.writers import write_predictions_csv, write_table
 from tickvol.workspace import frees_scratch, small_table
 
@@ -69,27 +69,29 @@ class ModelSource:
 
 
 @frees_scratch
-def score(spark: SparkSession, book: str, models: ModelSource, output: str, trades: str | None = None) -> DataFrame:
+def score(
+    spark: SparkSession,
+    book: str,
+    models: ModelSource,
+    output: str,
+    trades: str | None = None,
+    extra_columns: Sequence[str] = (),
+) -> DataFrame:
     """Score every bucket of a book with saved models and write ``row_id,target`` as CSV.
 
     The CSV files go to ``predictions`` in ``output``; ``scores`` also holds the features and every model's
-    own prediction. Only a model of the wide features needs ``trades``.
+    own prediction. Only a model of trade features needs ``trades``. A model that was trained with ``extra_columns``
+    needs the same definitions.
     """
     files.require_absent(spark, output)
-    rows, loaded = read_book(spark, book), models.load(spark)
-    if not loaded:
+    read_book(spark, book)
+    if not (loaded := models.load(spark)):
         logger.warning("No run of kind %s has left a model, so nothing was scored", models.kind)
         return small_table(spark, [], _SCORES_SCHEMA)
 
     used = tuple(dict.fromkeys([*BOOK_FEATURES, *(name for model in loaded for name in model.features)]))
-    if absent := [name for name in used if name not in WIDE_FEATURES]:
-        raise ValueError(f"the saved model uses features that cannot be computed: {', '.join(absent)}")
-    if used == BOOK_FEATURES:
-        features = book_features(rows)
-    elif trades:
-        features = wide_features(rows, read_trades(spark, trades)).withColumn("row_id", row_id())
-    else:
-        raise ValueError("this model uses trade features; give the path of the trades that go with the book")
+    sources = feature_sources(spark, book, trades, used, extra_columns)
+    features = named_features(*sources, used).withColumn("row_id", row_id())
     predicted = ensemble_predictions(features, loaded).select("row_id", *used, "fold_predictions", "target")
     scores = write_table(predicted, files.join(output, "scores"))
     write_predictions_csv(scores, files.join(output, "predictions"))
@@ -103,7 +105,8 @@ def explain(
     """Split each forecast of saved tree models into the mean over the training data and the part of each feature."""
     files.require_absent(spark, output)
     loaded, background = models.load(spark), inputs.stored_weighted(spark)
-    if not all(isinstance(model, TreeModel) and set(model.features) <= set(BOOK_FEATURES) for model in loaded):
+    of_numbers = all(isinstance(model, TreeModel) and not model.categorical for model in loaded)
+    if not of_numbers or not all(set(model.features) <= set(BOOK_FEATURES) for model in loaded):
         raise ValueError(f"only tree models of {' and '.join(BOOK_FEATURES)} can be explained")
     if not loaded or background.isEmpty():
         logger.warning("There are no models or no training data, so nothing was explained")
@@ -122,24 +125,26 @@ def tune_train_and_score(
     splits: CrossValidation = CrossValidation(),
     n_folds: int = 5,
     seed: int = DEFAULT_SEED,
+    unseen_trades: str | None = None,
 ) -> DataFrame:
     """Tune, train fold models with the winner and score an unseen book. Run it again to resume after a stop."""
-    if not set(splits.features) <= set(BOOK_FEATURES):
-        raise ValueError("this job takes book features only; run tune, kfold and score one by one for others")
+    features, categorical = splits.features, splits.categorical
     # An unfit book should stop the run now, not after the tuning.
-    read_book(spark, unseen_book)
-    settings = {"n_trials": n_trials, "splits": splits, "n_folds": n_folds, "seed": seed}
-    run = RunFolder(spark, output, "tune-kfold-score", inputs, resume=True, unseen_book=unseen_book, **settings)
+    feature_sources(spark, unseen_book, unseen_trades, features, inputs.extra_columns)
+    unseen = {"unseen_book": unseen_book, "unseen_trades": unseen_trades}
+    settings = {**unseen, "n_trials": n_trials, "splits": splits, "n_folds": n_folds, "seed": seed}
+    run = RunFolder(spark, output, "tune-kfold-score", inputs, features, categorical, resume=True, **settings)
 
-    table = run.stage("training_set", lambda folder: build_weighted_training_set(spark, inputs, folder))
+    table = run.stage("training_set", lambda folder: write_table(inputs.weighted(spark, features), folder))
     shared = TrainingInputs(weighted_table=table)
-    if not has_enough_buckets(shared.weighted(spark), n_folds):
+    training, own_splitter = shared.weighted(spark, features), not splits.has_built_in_splitter
+    if not has_enough_buckets(training, n_folds) or own_splitter and not usable_splits(training, splits, seed):
         return small_table(spark, [], _SCORES_SCHEMA)
 
     tuned = run.stage("tuning", lambda folder: tune(spark, shared, folder, n_trials, splits, seed=seed))
     winner = files.join(tuned, "params.json")
-    folds = replace(splits, n_splits=n_folds, splitter=splits.splitter if splits.is_by_time else "kfold")
+    folds = replace(splits, n_splits=n_folds, splitter="kfold" if splits.splitter == "shuffle" else splits.splitter)
     trained = run.stage("kfold", lambda folder: train_folds(spark, shared, folder, winner, splits=folds, seed=seed))
-    models = ModelSource(files.join(trained, "models"))
-    scored = run.stage("scoring", lambda folder: score(spark, unseen_book, models, folder))
-    return spark.read.schema(_SCORES_SCHEMA).parquet(files.join(scored, "scores"))
+    models, further = ModelSource(files.join(trained, "models")), (unseen_trades, inputs.extra_columns)
+    scored = run.stage("scoring", lambda folder: score(spark, unseen_book, models, folder, *further))
+    return spark.read.parquet(files.join(scored, "scores"))

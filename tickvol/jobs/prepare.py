@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import functools
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.jobs.runs import TrainingInputs
 from tickvol.operators import compaction, labels, quality
-from tickvol.operators.features import book_features
+from tickvol.operators.features import BOOK_FEATURES, book_features
 from tickvol.operators.slicing import task_count
 from tickvol.operators.ticks import Scope
-from tickvol.operators.training import training_set
+from tickvol.operators.training import WIDE_FEATURES, training_set
+from tickvol.operators.training_store import TrainingStore
 from tickvol.sources import files, schemas
 from tickvol.sources.id_ranges import IdRanges
 from tickvol.sources.readers import read_book, read_stock_folders, read_table, read_targets
@@ -127,4 +129,20 @@ def build_weighted_training_set(spark: SparkSession, inputs: TrainingInputs, out
 def build_wide_training_set(spark: SparkSession, inputs: TrainingInputs, output: str) -> DataFrame:
     """Write the weighted training table with book, trade, liquidity and market features."""
     files.require_absent(spark, output)
-    return write_table(inputs.wide(spark), output)
+    return write_table(inputs.weighted(spark, WIDE_FEATURES), output)
+
+
+@frees_scratch
+def build_training_store(
+    spark: SparkSession, inputs: TrainingInputs, output: str, features: Sequence[str] = BOOK_FEATURES
+) -> DataFrame:
+    """Store features, trade counts and labels in matching shards, so that training jobs join them without a shuffle."""
+    files.require_absent(spark, output)
+    return TrainingStore.create(*inputs.tables(spark, features), output).weighted_training_set()
+
+
+def relabel_training_store(spark: SparkSession, store: str, targets: str) -> DataFrame:
+    """Give a training store other labels, such as the table that deliveries are merged into. No feature is touched."""
+    training_store = TrainingStore(spark, store)
+    training_store.relabel(read_targets(spark, targets))
+    return training_store.weighted_training_set()

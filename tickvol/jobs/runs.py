@@ -13,9 +13,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvol import __version__
+from tickvol.functions.prices import row_id
+from tickvol.models.hooks import name_of
 from tickvol.models.validation import CrossValidation
 from tickvol.operators import training
-from tickvol.operators.features import BOOK_FEATURES, book_features
+from tickvol.operators.feature_sets import check_features, named_features, needs_trades, with_extra_columns
+from tickvol.operators.features import BOOK_FEATURES
+from tickvol.operators.membership import Splits
+from tickvol.operators.training_store import TrainingStore
 from tickvol.sources import files, schemas
 from tickvol.sources.readers import read_book, read_table, read_targets, read_trade_keys, read_trades
 from tickvol.workspace import materialize
@@ -34,60 +39,78 @@ class TrainingInputs:
         book: the order book, as one Parquet table or one folder per stock.
         trades: the executed trades, likewise.
         targets: the labels, as Parquet or as CSV with a header.
-        weighted_table: a weighted or wide training set that was written earlier, to use in place of the three.
+        weighted_table: a training set that was written earlier, to use in place of the three. Any of its columns can
+            be a feature.
+        training_store: a store of sharded features, trade counts and labels, likewise.
+        extra_columns: further columns of the book, each as ``<SQL expression> AS <name>``. The feature
+            ``mean_<name>`` is its bucket mean.
     """
 
     book: str | None = None
     trades: str | None = None
     targets: str | None = None
     weighted_table: str | None = None
+    training_store: str | None = None
+    extra_columns: Sequence[str] = ()
 
-    def check(self, spark: SparkSession, features: Sequence[str]) -> None:
+    @property
+    def is_prepared(self) -> bool:
+        """Whether the features have been computed before."""
+        return bool(self.weighted_table or self.training_store)
+
+    def check(self, spark: SparkSession, features: Sequence[str], categorical: Sequence[str] = ()) -> None:
         """Fail if a table is absent, or lacks a column that these features need."""
-        if self.weighted_table:
-            self.stored(spark, features)
+        if self.is_prepared:
+            self._prepared(spark, features, categorical)
             return
         book, trades, targets = self._raw_paths()
-        read_book(spark, book)
-        (read_trade_keys if set(features) <= set(BOOK_FEATURES) else read_trades)(spark, trades)
+        feature_sources(spark, book, trades, features, self.extra_columns)
+        read_trade_keys(spark, trades)
         read_targets(spark, targets)
 
-    def stored(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
-        """A training set with at least these features, computed once."""
-        if self.weighted_table:
-            return read_table(spark, self.weighted_table, schemas.weighted_training_set(features))
-        rows = self.weighted(spark) if set(features) <= set(BOOK_FEATURES) else self.wide(spark)
-        return materialize(rows.select(*schemas.weighted_training_set(features).names), "training-set")
+    def stored(self, spark: SparkSession, features: Sequence[str], categorical: Sequence[str] = ()) -> DataFrame:
+        """The weighted training set with these features, computed once."""
+        if self.is_prepared:
+            return self._prepared(spark, features, categorical)
+        return materialize(self.weighted(spark, features), "training-set")
 
-    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The book's features, the trades' keys and the targets."""
+    def tables(self, spark: SparkSession, features: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """These features of the book's buckets, the trades' keys and the targets."""
         book, trades, targets = self._raw_paths()
         trade_keys, labels = read_trade_keys(spark, trades), read_targets(spark, targets)
-        return book_features(read_book(spark, book)), trade_keys, labels
+        sources = feature_sources(spark, book, trades, features, self.extra_columns)
+        return named_features(*sources, features), trade_keys, labels
 
-    def weighted(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The book's volatility with ``row_id``, the trades' keys and the targets."""
+        features, trade_keys, labels = self.tables(spark, BOOK_FEATURES)
+        return features.withColumn("row_id", row_id()), trade_keys, labels
+
+    def weighted(self, spark: SparkSession, features: Sequence[str] = BOOK_FEATURES) -> DataFrame:
         """The weighted training set."""
-        if self.weighted_table:
-            return read_table(spark, self.weighted_table, schemas.weighted_training_set(BOOK_FEATURES))
-        return training.weighted_training_set(*self.read(spark))
+        if self.is_prepared:
+            return self._prepared(spark, features)
+        return training.weighted_training_set(*self.tables(spark, features))
 
     def stored_weighted(self, spark: SparkSession) -> DataFrame:
         """The weighted training set, computed once for jobs that read it many times."""
-        rows = self.weighted(spark)
-        return rows if self.weighted_table else materialize(rows, "training-set")
+        return self.stored(spark, BOOK_FEATURES)
 
     def distinct_rows(self, spark: SparkSession) -> DataFrame:
         """The per-trade training rows, with identical ones counted in ``weight``."""
         features, trades, targets = self.read(spark)
         return training.distinct_training_rows(training.traded_buckets(features.drop("row_id"), trades), targets)
 
-    def wide(self, spark: SparkSession) -> DataFrame:
-        """The weighted training set with all ten features."""
+    def _prepared(self, spark: SparkSession, features: Sequence[str], categorical: Sequence[str] = ()) -> DataFrame:
+        path = self.weighted_table or self.training_store
+        schema = schemas.weighted_training_set([name for name in features if name not in categorical])
         if self.weighted_table:
-            return read_table(spark, self.weighted_table, schemas.weighted_training_set(training.WIDE_FEATURES))
-        book, trades, targets = self._raw_paths()
-        traded, labels = read_trades(spark, trades), read_targets(spark, targets)
-        return training.weighted_training_set(training.wide_features(read_book(spark, book), traded), traded, labels)
+            rows = read_table(spark, path, schema, also=lambda field: field.name in categorical)
+        else:
+            rows = TrainingStore(spark, path).weighted_training_set()
+        names = list(dict.fromkeys([*schemas.BUCKET, *features, "target", "weight"]))
+        schemas.check_columns(rows.columns, names, path)
+        return rows.select(*names)
 
     def _raw_paths(self) -> tuple[str, str, str]:
         if not (self.book and self.trades and self.targets):
@@ -95,6 +118,16 @@ class TrainingInputs:
         return self.book, self.trades, self.targets
 
 
+def feature_sources(
+    spark: SparkSession, book: str, trades: str | None, features: Sequence[str], extra_columns: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame | None]:
+    """A book with its extra columns, and its trades if they are needed. Fails if they cannot give these features."""
+    ticks = with_extra_columns(read_book(spark, book, with_extras=True), extra_columns)
+    traded = read_trades(spark, trades) if trades and needs_trades(features) else None
+    check_features(ticks, traded, features)
+    return ticks, traded
+
+
 def has_enough_buckets(training_set: DataFrame, n_folds: int = 0) -> bool:
     """Whether a training set can be split; logs a warning if not."""
     n_buckets, needed = training_set.count(), max(MIN_BUCKETS, n_folds)
@@ -103,12 +136,18 @@ def has_enough_buckets(training_set: DataFrame, n_folds: int = 0) -> bool:
     return n_buckets >= needed
 
 
-def can_validate(training_set: DataFrame, splits: CrossValidation) -> bool:
-    """Whether every split gets rows on both of its sides; logs a warning if not."""
-    if splits.is_by_time and training_set.select("time_id").distinct().limit(splits.n_splits).count() < splits.n_splits:
+def usable_splits(training_set: DataFrame, splits: CrossValidation, seed: int) -> Splits | None:
+    """The splits, if every one gets rows on both of its sides; logs a warning if not."""
+    times = training_set.select("time_id").distinct()
+    if not splits.has_built_in_splitter:
+        if not (made := splits.split(training_set, seed)).has_empty_side():
+            return made
+        logger.warning("The splitter %s leaves a split without training or test rows", name_of(splits.splitter))
+    elif splits.is_by_time and times.limit(splits.n_splits).count() < splits.n_splits:
         logger.warning("There are too few time ids for %d folds", splits.n_splits)
-        return False
-    return has_enough_buckets(training_set, 0 if splits.splitter == "shuffle" else splits.n_splits)
+    elif has_enough_buckets(training_set, 0 if splits.splitter == "shuffle" else splits.n_splits):
+        return splits.split(training_set, seed)
+    return None
 
 
 class RunFolder:
@@ -124,15 +163,16 @@ class RunFolder:
         job: str,
         inputs: TrainingInputs,
         features: Sequence[str] = BOOK_FEATURES,
+        categorical: Sequence[str] = (),
         *,
         resume: bool = False,
         **settings: Any,
     ):
         # A mistyped path or a missing column must not use up the output folder.
-        inputs.check(spark, features)
+        inputs.check(spark, features, categorical)
         self.spark, self.path = spark, path
-        settings = {"job": job, "version": __version__, "inputs": inputs, **settings}
-        recorded = json.loads(json.dumps(settings, default=dataclasses.asdict))
+        data = {"inputs": inputs, "features": features, "categorical": categorical}
+        recorded = json.loads(json.dumps({"job": job, "version": __version__, **data, **settings}, default=_as_json))
         if resume and files.exists(spark, self / "settings.json"):
             if self.read_json("settings.json") != recorded:
                 raise ValueError(f"{path} holds a run with other settings; choose a new output folder")
@@ -163,3 +203,9 @@ class RunFolder:
         work(self / folder)
         self.write_json(receipt, {"folder": folder})
         return self / folder
+
+
+def _as_json(setting: Any) -> Any:
+    if callable(setting):
+        return name_of(setting)
+    return {field.name: getattr(setting, field.name) for field in dataclasses.fields(setting)}

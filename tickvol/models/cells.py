@@ -1,35 +1,31 @@
 """The part of grid boosting that runs inside a task: growing trees on aggregated cells.
 
 All rows of a cell share their bins, so every tree gives them the same output. A cell's weighted mean
-and scatter therefore yield the same splits, leaf values and errors as its rows would. For bagging and GOSS the
-cells are subdivided, so that a draw takes some of a cell's buckets and sees how they differ in their residuals.
+and scatter therefore yield the same splits, leaf values and errors as its rows would.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 
-from tickvol.models.growth import GAIN_FLOOR, TreeGrower, node_histograms, offered_features, summands
-from tickvol.models.params import BoostedFit, BoostingParams, Metric
-from tickvol.models.trees import Tree, TreeModel, rescale, walk
-
-# DART: the chance that a round hides no tree, else the chance for each tree, and the most trees hidden.
-DART_SKIP, DART_DROP, DART_MAX_DROP = 0.5, 0.1, 50
-# GOSS: the share of the buckets kept for their large residuals, and the share sampled from the others.
-GOSS_TOP, GOSS_REST = 0.2, 0.1
+from tickvol.models.growth import TreeGrower, node_histograms, offered_features, starting_error, summands
+from tickvol.models.params import BoostedFit, BoostingParams
+from tickvol.models.trees import Coded, Tree, TreeModel, rescale, walk
 
 
 class Cells:
-    """One side of a split, from the rows that ``GridBooster`` aggregates."""
+    """One side of a split, from the rows that ``GridBooster`` aggregates. ``values`` tell what its bins stand for."""
 
-    def __init__(self, frame: pd.DataFrame, features: tuple[str, ...]):
-        frame = frame.sort_values([*features, "is_test", "part"])
-        self.columns = {name: frame[name].to_numpy() for name in features}
-        self.bins = {name: np.unique(values, return_inverse=True) for name, values in self.columns.items()}
+    def __init__(self, frame: pd.DataFrame, values: Mapping[str, np.ndarray]):
+        frame = frame.sort_values([*values, "is_test"])
+        self.values = values
+        self.bins = {name: Coded(frame[name].to_numpy(int), np.arange(len(own))) for name, own in values.items()}
+        self.columns = {name: values[name][bins.codes] for name, bins in self.bins.items()}
         self.buckets, self.weight, self.mean, self.relative_weight, self.relative_mean = (
             frame[name].to_numpy(float) for name in ("buckets", "weight", "mean", "relative_weight", "relative_mean")
         )
@@ -43,75 +39,46 @@ class Cells:
         between = (self.relative_weight * (prediction - self.relative_mean) ** 2).sum()
         return math.sqrt((self.relative_scatter + between) / self.total_weight)
 
-    def grow(self, features: list[str], sums: np.ndarray, params: BoostingParams, starting_error: float) -> Tree:
-        edges, bins = zip(*(self.bins[name] for name in features))
-        grower = TreeGrower(dict(zip(features, edges)), params, starting_error)
+    def grow(self, features: list[str], sums: np.ndarray, params: BoostingParams, first_error: float) -> Tree:
+        grower = TreeGrower({name: self.values[name] for name in features}, params, first_error)
+        bins = [self.bins[name] for name in features]
         while grower.wanted:
-            grower.take(node_histograms(grower.tree, grower.wanted, self.columns, bins, sums, max(map(len, edges))))
+            grower.take(node_histograms(grower.tree, grower.wanted, self.columns, bins, sums, grower.n_bins))
         return grower.tree
 
 
 def boost(
-    train: Cells, test: Cells, params: BoostingParams, rng: np.random.Generator, keep_all: bool, metric: Metric
+    train: Cells, test: Cells, params: BoostingParams, rng: np.random.Generator, keep_all: bool, metric: str
 ) -> BoostedFit:
     """Boost until the test error stalls. Keep the trees through the best round, or with ``keep_all`` all."""
     features = tuple(train.columns)
     start = float((train.weight * train.mean).sum() / train.total_weight)
     fitted, tested = np.full(len(train.mean), start), np.full(len(test.mean), start)
-    starting_error = train.total_weight * max(train.rmse(fitted) ** 2, GAIN_FLOOR * start**2)
+    first_error = starting_error(train.total_weight, start, train.rmse(fitted) ** 2)
 
-    trees, kept, train_rmse, test_rmse, test_rmspe = [], [], [], [], []
+    trees, best_round, train_rmse, test_rmse, test_rmspe = [], 0, [], [], []
     scores = {"rmse": test_rmse, "rmspe": test_rmspe}[metric]
-    while len(trees) < min(params.n_estimators, len(kept) + params.patience):
-        hidden = _hidden_trees(len(trees), rng) if params.boosting == "dart" else []
-        residual = train.mean - fitted + sum(walk(trees[number], train.columns) for number in hidden)
-        offered, emphasis = offered_features(features, params, rng), sample_parts(train, residual, params, rng)
-        sums = summands(residual, emphasis, train.weight, train.buckets, params)
-        tree = train.grow(offered, sums, params, starting_error)
-        saw_everything = params.boosting == "gbdt" and len(offered) == len(features) and emphasis.all()
-        if trees and len(tree) == 1 and saw_everything:
+    while len(trees) < min(params.n_estimators, best_round + params.patience):
+        offered = offered_features(features, params, rng)
+        sums = summands(train.mean - fitted, 1.0, train.weight, train.buckets, params)
+        tree = train.grow(offered, sums, params, first_error)
+        if trees and len(tree) == 1 and len(offered) == len(features):
             break
 
-        # The new tree and the k hidden ones were fitted to the same gap, so they share it 1 : k.
-        share = 1 / (len(hidden) + 1)
-        trees.append(rescale(tree, params.learning_rate * share))
-        for change in [trees[-1], *(rescale(trees[number], -share) for number in hidden)]:
-            fitted, tested = fitted + walk(change, train.columns), tested + walk(change, test.columns)
-        for number in hidden:
-            trees[number] = rescale(trees[number], 1 - share)
-
+        trees.append(rescale(tree, params.learning_rate))
+        fitted, tested = fitted + walk(trees[-1], train.columns), tested + walk(trees[-1], test.columns)
         train_rmse.append(train.rmse(fitted))
         test_rmse.append(test.rmse(tested))
         test_rmspe.append(test.rmspe(tested))
-        if not kept or scores[-1] < scores[len(kept) - 1]:
-            kept = list(trees)
+        if not best_round or scores[-1] < scores[best_round - 1]:
+            best_round = len(trees)
 
-    first, *others = trees if keep_all else kept
-    model = TreeModel(features, dict(enumerate([rescale(first, 1, start), *others], 1)))
-    return BoostedFit(train.n_buckets, test.n_buckets, start, train_rmse, test_rmse, test_rmspe, model, [], metric)
+    model = TreeModel.boosted(features, start, trees if keep_all else trees[:best_round])
+    return BoostedFit(train.n_buckets, test.n_buckets, start, train_rmse, test_rmse, test_rmspe, model, scores)
 
 
 def refit(stopped: BoostedFit, both_sides: Cells, params: BoostingParams, rng: np.random.Generator) -> BoostedFit:
     """The same curves, with a model of the best number of rounds that has learnt from both sides."""
     fixed_length = replace(params, n_estimators=stopped.best_round, patience=stopped.best_round)
-    again = boost(both_sides, both_sides, fixed_length, rng, keep_all=True, metric=stopped.metric)
+    again = boost(both_sides, both_sides, fixed_length, rng, keep_all=True, metric="rmse")
     return replace(stopped, start=again.start, model=again.model)
-
-
-def _hidden_trees(n_trees: int, rng: np.random.Generator) -> list[int]:
-    if rng.random() < DART_SKIP:
-        return []
-    return np.flatnonzero(rng.random(n_trees) < min(DART_DROP, DART_MAX_DROP / max(n_trees, 1))).tolist()
-
-
-def sample_parts(cells: Cells, residual: np.ndarray, params: BoostingParams, rng: np.random.Generator) -> np.ndarray:
-    """A factor on the weight of each part of a cell: 0 if the tree doesn't see it, else 1 over its chance to."""
-    if not params.samples_rows:
-        return np.ones(len(residual))
-    if params.boosting == "goss":
-        size = np.abs(residual)
-        least_kept = -np.quantile(-size, GOSS_TOP, weights=cells.buckets, method="inverted_cdf")
-        chance = np.where(size >= least_kept, 1.0, GOSS_REST / (1 - GOSS_TOP))
-    else:
-        chance = np.where(residual > 0, params.pos_bagging_fraction, params.neg_bagging_fraction)
-    return (rng.random(len(residual)) < chance) / chance

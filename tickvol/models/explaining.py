@@ -1,4 +1,4 @@
-"""What tree models have learnt: the data in each of their nodes, and each feature's part in a forecast."""
+"""What tree models have learnt: from which rows, the data in each node, and each feature's part in a forecast."""
 
 from __future__ import annotations
 
@@ -6,40 +6,76 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.functions.metrics import weighted_mean
 from tickvol.functions.numeric import stable_sum
-from tickvol.models.scoring import ensemble_predictions
-from tickvol.models.trees import Columns, Node, Tree, TreeModel, rescale, walk
+from tickvol.models.binning import feature_column
+from tickvol.models.params import BoostingParams
+from tickvol.models.sampling import Draw, row_key
+from tickvol.models.scoring import ensemble_predictions, feature_struct
+from tickvol.models.trees import Columns, Node, Tree, TreeModel, columns_of, rescale, walk
 from tickvol.operators.features import BOOK_FEATURES
+from tickvol.operators.membership import TRAIN_MASK, Splits
 from tickvol.operators.slicing import with_count_below
+from tickvol.sources.schemas import BUCKET
 from tickvol.workspace import ship_library, small_table
 
-_NODES = "fold int, tree_no int, node_no int, feature string, threshold double, leaf_value double"
+_NODES = """fold int, tree_no int, node_no int, feature string, threshold double, leaf_value double,
+    default_left boolean, categories array<string>"""
 
 
 def with_start_as_tree(model: TreeModel, start: float) -> TreeModel:
     """The same model, with the constant that boosting began with taken out of tree 1 as a tree 0 of one leaf."""
     first = rescale(model.trees[1], 1, -start)
-    return TreeModel(model.features, {0: {1: Node(leaf_value=start)}, **model.trees, 1: first})
+    return TreeModel(model.features, {0: {1: Node(leaf_value=start)}, **model.trees, 1: first}, model.categorical)
 
 
-def node_statistics(training: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
-    """Every node of the fold models, with the rows of the other folds that pass through it.
+def with_rounds_taken(
+    rows: DataFrame, is_training: Column, model: TreeModel, start: float, params: BoostingParams, seed: int
+) -> DataFrame:
+    """Add two lists with an entry per boosting round: whether bagging had ``drawn`` the bucket, and its ``leaves``.
+
+    ``model`` has all rounds of a fit from ``start``. Draws are hashes, so they are made again here and never stored.
+    """
+    if params.boosting != "gbdt":
+        raise ValueError(f"the rounds of {params.boosting} cannot be told from its finished model")
+    stages = with_start_as_tree(model, start)
+
+    @F.pandas_udf("drawn array<boolean>, leaves array<int>")
+    def retrace(features: pd.DataFrame, key: pd.Series, target: pd.Series, trains: pd.Series) -> pd.DataFrame:
+        columns, drawn = columns_of(features), []
+        for round_no, before in zip(model.trees, stages.staged_predictions(columns)):
+            emphasis = Draw(params, seed, round_no).emphasis(key.to_numpy(), target.to_numpy() - before)
+            drawn.append(trains.to_numpy() & (emphasis > 0))
+        return pd.DataFrame({"drawn": list(np.column_stack(drawn)), "leaves": list(model.leaves(columns))})
+
+    traced = rows.withColumn("_rounds", retrace(feature_struct([model]), row_key(BUCKET), "target", is_training))
+    return traced.select(*rows.columns, "_rounds.*")
+
+
+def node_statistics(splits: Splits, models: Sequence[TreeModel]) -> DataFrame:
+    """Every node of the splits' models, with the training rows that pass through it.
 
     ``node_weight`` is their weight, and ``residual_sum`` their weighted error before that tree. Every task sums
     its own rows, so only a row per node leaves it.
     """
-    spark = training.sparkSession
+    spark, first = splits.rows.sparkSession, models[0]
     ship_library(spark)
-    nodes = [(fold, *node) for fold, model in enumerate(models) for node in model.nodes()]
+    features = (feature_column(name, name in first.categorical) for name in first.features)
+    training = splits.rows.select(*features, "target", "weight", TRAIN_MASK)
+    nodes = [
+        (fold, *node, listed and sorted(listed, key=repr))
+        for fold, model in enumerate(models)
+        for *node, listed in model.nodes()
+    ]
 
     def sum_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((len(nodes), 2))
         for batch in batches:
-            sums += [pair for fold, model in enumerate(models) for pair in _node_sums(batch[batch.fold != fold], model)]
+            sides = (batch[(batch[TRAIN_MASK] & 1 << fold) > 0] for fold in range(len(models)))
+            sums += [pair for side, model in zip(sides, models) for pair in _node_sums(side, model)]
         yield pd.DataFrame([(*node[:3], *pair) for node, pair in zip(nodes, sums)])
 
     partials = training.mapInPandas(sum_nodes, "fold int, tree_no int, node_no int, weight double, residual double")
@@ -82,7 +118,7 @@ def prediction_contributions(unseen: DataFrame, background: DataFrame, models: S
 
 
 def _node_sums(rows: pd.DataFrame, model: TreeModel) -> Iterator[np.ndarray]:
-    columns = {name: rows[name].to_numpy(float) for name in model.features}
+    columns = columns_of(rows[list(model.features)])
     weight, residual = rows["weight"].to_numpy(float), rows["target"].to_numpy()
     for tree in model.trees.values():
         members, terms = {1: np.arange(len(rows))}, np.stack([weight, weight * residual])
@@ -90,7 +126,7 @@ def _node_sums(rows: pd.DataFrame, model: TreeModel) -> Iterator[np.ndarray]:
             own, node = members.pop(number), tree[number]
             yield terms[:, own].sum(axis=1)
             if node.feature:
-                goes_right = columns[node.feature][own] > node.threshold
+                goes_right = node.sends_right(columns[node.feature][own])
                 members |= {2 * number: own[~goes_right], 2 * number + 1: own[goes_right]}
         residual = residual - walk(tree, columns)
 

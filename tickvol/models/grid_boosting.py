@@ -1,101 +1,85 @@
 """Gradient boosting on few features, with a fixed number of passes over the data.
 
-Histogram boosting sees a feature only through its bin. With two features of 255 bins there are at most
-65,025 combinations, whatever the number of rows. Spark finds the exact bin edges and aggregates all rows
-into that grid, once for all splits. Every (trial, split) fit then runs in a task on its grid, all of them
-side by side. Fifty fits of up to 2,000 rounds cost no further pass over the data.
+Histogram boosting sees a feature only through its bin. With two features of 255 bins, and one more for missing
+values, there are at most 65,536 combinations, whatever the number of rows. Spark finds the exact bin edges and
+aggregates all rows into that grid, once for all splits. Every (trial, split) fit then runs in a task on its grid, all
+of them side by side. Fifty fits of up to 2,000 rounds cost no further pass over the data.
 
-Bagging and GOSS must choose among the buckets of a cell, and by their residuals. For them the grid has fewer
-bins, and every cell is divided into parts: by how far a bucket's target lies from the cell's mean, and at random.
+Cells do not know their single rows. Whatever needs those, such as bagging, is left to ``row_boosting``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from statistics import NormalDist
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, IntegerType
 
-from tickvol.functions.metrics import weighted_mean, weighted_variance
 from tickvol.functions.numeric import stable_sum
 from tickvol.models import cells
-from tickvol.models.params import N_BINS, BoostedFit, BoostingParams, Keep, Metric
+from tickvol.models.binning import Bins, feature_column, measure_bins
+from tickvol.models.hooks import Metric, is_built_in
+from tickvol.models.params import N_BINS, BoostedFit, BoostingParams, Keep
 from tickvol.models.trees import TreeModel
-from tickvol.operators.distributions import quantile_edges
+from tickvol.operators.membership import Splits
 from tickvol.operators.slicing import array_literal, with_count_below
-from tickvol.sources.schemas import BUCKET
 from tickvol.workspace import materialize, ship_library
 
-# The grid for bagging and GOSS: bins per feature, bands of the target per cell, and random shards per band.
-SAMPLING_BINS, N_BANDS, N_SHARDS = 63, 8, 8
-
 # The largest grid that a task may be handed. It is known from the settings before any data is read.
 MAX_CELLS = 1 << 18
 
 _FIT_SCHEMA = """trial_no int, split_no int, n_train bigint, n_test bigint, start double,
-    train_rmse array<double>, test_rmse array<double>, test_rmspe array<double>,
-    nodes array<struct<tree_no: int, node_no: int, feature: string, threshold: double, leaf_value: double>>"""
+    train_rmse array<double>, test_rmse array<double>, test_rmspe array<double>, scores array<double>,
+    nodes array<struct<
+        tree_no: int, node_no: int, feature: string, threshold: double, leaf_value: double, default_left: boolean>>"""
 
 
-def check_grid(n_features: int, metric: Metric) -> None:
+def check_grid(n_features: int, metric: str | Metric, categorical: Sequence[str] = ()) -> None:
     """Refuse what cannot be boosted on a grid."""
-    if N_BINS**n_features > MAX_CELLS:
-        raise ValueError(f"{n_features} features give more than {MAX_CELLS} cells; choose the learner rows")
-    if metric == "mae":
-        raise ValueError("cells do not tell absolute errors; choose the learner rows")
+    if (N_BINS + 1) ** n_features > MAX_CELLS or categorical:
+        raise ValueError(f"these features may give more than {MAX_CELLS} cells; choose the learner rows")
+    if not is_built_in(metric, ("rmspe", "rmse")):
+        raise ValueError("cells tell only RMSPE and RMSE; choose the learner rows")
 
 
 class GridBooster:
     """Aggregates split training rows once, then fits any number of parameter sets to them.
 
-    ``splits`` has the ``features``, a ``target`` above zero, a ``weight``, ``split_no`` and ``is_test``.
-    Every split holds the same rows. A missing feature value falls into the lowest bin. Fits with bagging or GOSS
-    need ``samples_rows``, and the bucket keys in ``splits``.
+    The rows have the ``features``, a ``target`` above zero and a ``weight``. The trees are those of ``RowBooster``.
     """
 
-    def __init__(
-        self,
-        splits: DataFrame,
-        features: Sequence[str],
-        n_splits: int,
-        seed: int,
-        metric: Metric = "rmspe",
-        samples_rows: bool = False,
-    ):
+    def __init__(self, splits: Splits, features: Sequence[str], seed: int, metric: str = "rmspe"):
         check_grid(len(features), metric)
-        self.features, self.n_splits, self.seed = tuple(features), n_splits, seed
-        self.metric, self.samples_rows = metric, samples_rows
-        edges = quantile_edges(splits.where("split_no = 0"), features, SAMPLING_BINS if samples_rows else N_BINS)
-        snapped = _snap_to_edges(splits, edges)
-        divided = _with_parts(snapped, self.features, seed) if samples_rows else snapped.withColumn("part", F.lit(0))
-        self.grid = materialize(_aggregate(divided, self.features), "grid")
+        self.n_splits, self.seed, self.metric = splits.n_splits, seed, metric
+        self.bins = measure_bins(splits, features)
+        self.grid = materialize(_aggregate(_binned_sides(splits, self.bins), features), "grid")
 
     def fit(self, trials: Sequence[BoostingParams], keep: Keep = "best") -> list[list[BoostedFit]]:
         """Fit every trial on every split, as ``result[trial_no][split_no]``."""
-        if not self.samples_rows and any(params.samples_rows for params in trials):
-            raise ValueError("bagging and GOSS need a grid that was built with samples_rows")
-        features, seed, n_splits, metric = self.features, self.seed, self.n_splits, self.metric
+        if not all(params.is_plain for params in trials):
+            raise ValueError("a grid serves neither bagging, goss nor dart; choose the learner rows")
+        bins, seed, n_splits, metric = self.bins, self.seed, self.n_splits, self.metric
         # A split's grid is sent to just enough tasks to keep the cores busy. They share out the trials.
         n_lanes = min(len(trials), math.ceil(2 * self.grid.sparkSession.sparkContext.defaultParallelism / n_splits))
 
         def fit_lane(key: tuple, grid: pd.DataFrame) -> pd.DataFrame:
             lane, split_no = divmod(int(key[0]), n_splits)
-            is_test = grid["is_test"].to_numpy()
-            train = cells.Cells(grid[~is_test], features)
-            test = cells.Cells(grid[is_test], features) if is_test.any() else train
+            is_test, values = grid["is_test"].to_numpy(), {name: own.of_split[split_no] for name, own in bins.items()}
+            train = cells.Cells(grid[~is_test], values)
+            test = cells.Cells(grid[is_test], values) if is_test.any() else train
             rows = []
             for trial_no in range(lane, len(trials), n_lanes):
                 rng = np.random.default_rng([seed, split_no])
                 fit = cells.boost(train, test, trials[trial_no], rng, keep == "all", metric)
                 if keep == "refit":
-                    fit = cells.refit(fit, cells.Cells(grid, features), trials[trial_no], rng)
+                    fit = cells.refit(fit, cells.Cells(grid, values), trials[trial_no], rng)
                 nodes = [] if keep == "none" else fit.model.nodes()
-                curves = (fit.train_rmse, fit.test_rmse, fit.test_rmspe)
+                curves = (fit.train_rmse, fit.test_rmse, fit.test_rmspe, fit.scores)
                 rows.append((trial_no, split_no, fit.n_train, fit.n_test, fit.start, *curves, nodes))
             return pd.DataFrame(rows)
 
@@ -108,39 +92,35 @@ class GridBooster:
             .applyInPandas(fit_lane, _FIT_SCHEMA)
         )
         fits = {
-            (trial_no, split_no): BoostedFit(*figures, TreeModel.from_nodes(features, nodes), metric=metric)
-            for trial_no, split_no, *figures, nodes in results.collect()
+            (trial_no, split_no): BoostedFit(*figures, TreeModel.from_nodes(list(bins), nodes), scores)
+            for trial_no, split_no, *figures, scores, nodes in results.collect()
         }
         return [[fits[trial_no, split_no] for split_no in range(n_splits)] for trial_no in range(len(trials))]
 
 
 def fit_on_grid(
-    rows: DataFrame, is_test: Column, features: Sequence[str], params: BoostingParams, seed: int, keep: Keep = "best"
+    rows: DataFrame,
+    is_test: Column,
+    features: Sequence[str],
+    params: BoostingParams,
+    seed: int,
+    keep: Keep = "best",
+    metric: str = "rmspe",
 ) -> BoostedFit:
-    """One fit on the rows that are not ``is_test``, until the RMSPE of those that are stalls."""
-    split = rows.withColumns({"split_no": F.lit(0), "is_test": is_test})
-    return GridBooster(split, features, 1, seed, samples_rows=params.samples_rows).fit([params], keep)[0][0]
-
-
-def _snap_to_edges(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
-    """Replace each feature value by the upper edge of its bin. No tree can tell the difference."""
-    for name, values in edges.items():
-        binned = with_count_below(rows, "_bin", F.expr(f"nanvl(double({name}), NULL)"), values)
-        rows = binned.withColumn(name, F.get(array_literal([*values, math.inf], DoubleType()), "_bin"))
-    return rows
+    """One fit on the rows that are not ``is_test``, until the error of those that are stalls."""
+    return GridBooster(Splits.holdout(rows, is_test), features, seed, metric).fit([params], keep)[0][0]
 
 
-def _with_parts(rows: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
-    """Add ``part``. All buckets of a cell get one prediction, so a band of targets is a band of residuals."""
-    spread = weighted_mean("target").alias("_mean"), F.sqrt(weighted_variance("target")).alias("_deviation")
-    keys = ["split_no", *features]
-    # There are at most SAMPLING_BINS ** 2 cells per split.
-    per_cell = F.broadcast(rows.where("NOT is_test").groupBy(*keys).agg(*spread))
-    cuts = (NormalDist().inv_cdf(band / N_BANDS) for band in range(1, N_BANDS))
-    band = " + ".join(f"int(target > _mean + {cut}D * _deviation)" for cut in cuts)
-    shard = f"pmod(hash({int(seed)}, {', '.join(BUCKET)}), {N_SHARDS})"
-    part = F.expr(f"if(is_test, 0, ({band}) * {N_SHARDS} + {shard})")
-    return rows.join(per_cell, keys, "left").withColumn("part", part)
+def _binned_sides(splits: Splits, bins: Mapping[str, Bins]) -> DataFrame:
+    """The rows by side, with each feature replaced by its bin in that split. No tree can tell the difference."""
+    rows = splits.rows
+    for name, own in bins.items():
+        value = feature_column(name, is_categorical=False)
+        counted = with_count_below(rows, "_below", value, own.values[1:-1].tolist())
+        rows = counted.withColumn(name, F.when(value.isNull(), 0).otherwise(F.col("_below") + 1))
+    tables = {name: array_literal(own.bin_of_code().tolist(), ArrayType(IntegerType())) for name, own in bins.items()}
+    own_bins = {name: F.get(F.get(table, "split_no"), name) for name, table in tables.items()}
+    return replace(splits, rows=rows).by_side().withColumns(own_bins)
 
 
 def _aggregate(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -154,7 +134,7 @@ def _aggregate(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         "relative_weight": "weight / (target * target)",
         "relative_sum": "weight / target",
     }
-    keys = ["split_no", "is_test", *features, "part"]
+    keys = ["split_no", "is_test", *features]
     summed = rows.groupBy(*keys).agg(
         F.expr("count(*) AS buckets"),
         F.expr("double(sum(weight)) AS weight"),

@@ -9,9 +9,9 @@ from typing import NamedTuple
 import numpy as np
 
 from tickvol.models.params import DEEPEST_TREE, BoostingParams
-from tickvol.models.trees import Columns, Node, Tree
+from tickvol.models.trees import Coded, Columns, Node, Tree
 
-# Gains this close to the best are a tie, which goes to the earlier feature and then the lower threshold.
+# Gains this close to the best are a tie. It goes to the earlier feature, the lower threshold, and missing values left.
 GAIN_TIE = 1e-9
 # A split must gain this share of the starting error; anything less is rounding noise.
 GAIN_FLOOR = 1e-12
@@ -19,36 +19,53 @@ GAIN_FLOOR = 1e-12
 
 class _Split(NamedTuple):
     gain: float
-    feature: str
-    threshold: float
+    node: Node
     left_totals: np.ndarray
     right_totals: np.ndarray
+    histogram: np.ndarray
 
 
 class TreeGrower:
     """Grows one tree, always splitting the leaf that gains most.
 
-    It asks for the histograms of the ``wanted`` nodes, a whole level at a time, until it wants no more.
+    It asks for the histograms of the ``wanted`` nodes, a whole level at a time, until it wants no more. Of two
+    siblings it wants only the lighter; the other has what is left of their parent's histogram.
+
+    ``values`` holds, for every feature, what each bin stands for: missing values in bin 0, and then upper edges or
+    categories. ``units`` is what a 1 in a histogram is worth, for each of the ``summands``.
     """
 
-    def __init__(self, edges: Mapping[str, np.ndarray], params: BoostingParams, starting_error: float):
-        self.edges, self.params = edges, params
+    def __init__(
+        self,
+        values: Mapping[str, np.ndarray],
+        params: BoostingParams,
+        starting_error: float,
+        units: np.ndarray | float = 1.0,
+    ):
+        self.values, self.params, self.units = values, params, units
+        self.n_bins = max(map(len, values.values()))
         self.tree: Tree = {}
         self.wanted = [1]
+        self._categorical = [feature for feature, own in enumerate(values.values()) if own.dtype == object]
         self._least_gain = max(params.min_split_gain, GAIN_FLOOR * starting_error)
         counted = [least for least in (params.min_data_in_leaf, params.min_child_samples) if least > 1]
-        self._minimums = np.array([params.min_child_weight, *counted], float)[:, None, None]
+        self._minimums = np.reshape([params.min_child_weight, *counted], (-1, 1, 1, 1))
         self._splits: dict[int, _Split | None] = {}
         self._root = Node()
 
     def take(self, histograms: Sequence[np.ndarray]) -> None:
         """Take in the ``node_histograms`` of the wanted nodes, and grow as far as all that is known allows."""
-        if not self.tree:
-            self._root = self._leaf(histograms[0][:, 0].sum(axis=1))
-        self._splits.update(zip(self.wanted, map(self._best_split, histograms), strict=True))
-        self.tree, self.wanted, splittable, fresh = {1: self._root}, [], {}, [1]
+        for number, histogram in zip(self.wanted, histograms, strict=True):
+            self._splits[number] = self._best_split(histogram)
+            if number == 1:
+                self._root = self._leaf(histogram[:, 0].sum(axis=1) * self.units)
+            else:
+                self._splits[number ^ 1] = self._best_split(self._splits[number // 2].histogram - histogram)
+
+        self.tree, self.wanted, splittable, fresh, lighter = {1: self._root}, [], {}, [1], 1
         while (len(self.tree) + 1) // 2 < self.params.num_leaves:
-            self.wanted += [number for number in fresh if number not in self._splits]
+            if fresh and lighter not in self._splits:
+                self.wanted.append(lighter)
             splittable |= {number: self._splits[number] for number in fresh if self._splits.get(number)}
             if not splittable:
                 break
@@ -56,32 +73,69 @@ class TreeGrower:
             if number.bit_length() > DEEPEST_TREE:
                 raise ValueError(f"a tree would grow deeper than {DEEPEST_TREE} levels; lower max_depth")
             split, children = splittable.pop(number), [2 * number, 2 * number + 1]
-            self.tree[number] = Node(split.feature, split.threshold)
+            self.tree[number] = split.node
             self.tree.update(zip(children, map(self._leaf, (split.left_totals, split.right_totals))))
             fresh = children if number.bit_length() < self.params.max_depth else []
+            lighter = children[int(split.right_totals[1] < split.left_totals[1])]
 
     def _best_split(self, histogram: np.ndarray) -> _Split | None:
-        left = histogram.cumsum(axis=2)
-        right = left[..., -1:] - left
+        """Try every cut of every feature's bins, with the missing values on either side.
+
+        Categories are first ordered by their mean residual. The best of all divisions into two sets is a cut of that
+        order (Fisher, "On grouping for maximum homogeneity", 1958).
+        """
+        orders = {feature: _by_mean_residual(histogram[:, feature]) for feature in self._categorical}
+        below = histogram.cumsum(axis=2)
+        for feature, order in orders.items():
+            below[:, feature] = histogram[:, feature, order].cumsum(axis=1)
+        missing = histogram[..., :1]
+        summed = np.stack([below, below - missing] if missing[1].any() else [below], axis=1)
+        units = np.reshape(self.units, (-1, 1, 1, 1))
+        left, right = summed * units, (below[:, None, :, -1:] - summed) * units
+
         smaller = np.minimum(left[1:], right[1:])
         allowed = (smaller[0] > 0) & (smaller >= self._minimums).all(axis=0)
-        gains = np.where(allowed, self._merit(left) + self._merit(right) - self._merit(left[..., -1:]), 0)
+        # The missing values alone are parted from the rest by the last cut, where they go right.
+        allowed[..., 0] = False
+        gains = np.where(allowed, self._merit(left) + self._merit(right) - self._merit(left[:, :1, :, -1:]), 0)
         if (best := gains.max()) <= self._least_gain:
             return None
-        feature, edge = divmod(int(np.argmax(gains >= best * (1 - GAIN_TIE))), gains.shape[1])
-        name = list(self.edges)[feature]
-        return _Split(best, name, float(self.edges[name][edge]), left[:, feature, edge], right[:, feature, edge])
+        is_best = np.moveaxis(gains >= best * (1 - GAIN_TIE), 0, -1)
+        feature, edge, missing_right = np.unravel_index(is_best.argmax(), is_best.shape)
+
+        name = list(self.values)[feature]
+        totals = [side[:, missing_right, feature, edge].copy() for side in (left, right)]
+        if feature not in orders:
+            node = Node(name, float(self.values[name][edge]), default_left=not missing_right)
+        else:
+            goes_left = np.isin(np.arange(self.n_bins), orders[feature][missing_right : edge + 1])
+            node = self._category_node(name, goes_left, histogram[1, feature] > 0, *totals)
+        return _Split(best, node, *totals, histogram)
+
+    def _category_node(
+        self, name: str, goes_left: np.ndarray, is_present: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> Node:
+        """A category without rows here follows the heavier set, and of two equal ones that which adds less."""
+        default_left = bool((left[1], -self._leaf_value(left)) >= (right[1], -self._leaf_value(right)))
+        leaving = np.flatnonzero(is_present & (goes_left != default_left))
+        return Node(name, default_left=default_left, categories=frozenset(self.values[name][leaving]))
 
     def _leaf(self, totals: np.ndarray) -> Node:
         return Node(leaf_value=float(self._leaf_value(totals)))
 
-    def _leaf_value(self, totals: np.ndarray) -> np.ndarray:
-        pull = np.sign(totals[0]) * np.maximum(np.abs(totals[0]) - self.params.reg_alpha, 0)
-        return pull / np.where(totals[1] > 0, totals[1] + self.params.reg_lambda, np.inf)
+    def _leaf_value(self, totals: np.ndarray) -> float:
+        pull = math.copysign(max(abs(totals[0]) - self.params.reg_alpha, 0), totals[0])
+        return pull / (totals[1] + self.params.reg_lambda) if totals[1] > 0 else 0.0
 
     def _merit(self, totals: np.ndarray) -> np.ndarray:
         """How far a leaf with these totals lowers the penalized squared error."""
-        return self._leaf_value(totals) ** 2 * (totals[1] + self.params.reg_lambda)
+        pull = np.maximum(np.abs(totals[0]) - self.params.reg_alpha, 0)
+        return pull**2 / np.where(totals[1] > 0, totals[1] + self.params.reg_lambda, np.inf)
+
+
+def starting_error(weight: float, mean: float, variance: float) -> float:
+    """The squared error of predicting the mean. If all targets are equal, it is that of rounding them."""
+    return weight * max(variance, GAIN_FLOOR * mean**2)
 
 
 def offered_features(features: Sequence[str], params: BoostingParams, rng: np.random.Generator) -> list[str]:
@@ -99,20 +153,29 @@ def summands(
 
 
 def node_histograms(
-    tree: Tree, nodes: Sequence[int], columns: Columns, bins: Sequence[np.ndarray], sums: np.ndarray, n_bins: int
+    tree: Tree, nodes: Sequence[int], columns: Columns, bins: Sequence[Coded], sums: np.ndarray, n_bins: int
 ) -> np.ndarray:
     """The totals of ``sums`` by node, summand, feature and bin. Rows without weight are left out."""
-    known = {1: np.flatnonzero(sums[1])}
+    known = {1: np.flatnonzero(sums[1] > 0)}
 
     def members(number: int) -> np.ndarray:
         if number not in known:
             rows, parent = members(number // 2), tree[number // 2]
-            goes_right = columns[parent.feature][rows] > parent.threshold
-            known[number & ~1], known[number | 1] = rows[~goes_right], rows[goes_right]
+            known[number] = rows.compress(parent.sends_right(columns[parent.feature][rows]) == bool(number & 1))
         return known[number]
 
-    def histogram(rows: np.ndarray) -> list[list[np.ndarray]]:
-        own_bins = [feature_bins[rows] for feature_bins in bins]
-        return [[np.bincount(own, values, n_bins) for own in own_bins] for values in sums.take(rows, axis=1)]
-
-    return np.array([histogram(members(number)) for number in nodes], float)
+    histograms = np.zeros((len(nodes), len(sums), len(bins), n_bins), sums.dtype)
+    for histogram, rows in zip(histograms, map(members, nodes)):
+        own_sums = sums.take(rows, axis=1)
+        for feature, coded in enumerate(bins):
+            own_bins = coded.values.take(coded.codes.take(rows))
+            for totals, terms in zip(histogram[:, feature], own_sums):
+                np.add.at(totals, own_bins, terms)
+    return histograms
+
+
+def _by_mean_residual(histogram: np.ndarray) -> np.ndarray:
+    """The bins of one feature: that of missing values, the others by mean residual, and empty ones last."""
+    means = np.divide(histogram[0], histogram[1], out=np.full(histogram.shape[1], np.inf), where=histogram[1] > 0)
+    means[0] = -np.inf
+    return np.argsort(means, kind="stable")

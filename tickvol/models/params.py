@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Literal
 
 from tickvol.models.trees import TreeModel
@@ -12,8 +12,6 @@ from tickvol.models.trees import TreeModel
 # sides, so that no data is spent on stopping alone; "all" that were grown; or "none", where only scores matter.
 Keep = Literal["best", "refit", "all", "none"]
 
-Metric = Literal["rmspe", "rmse", "mae"]
-
 BOOSTING_MODES = ("gbdt", "dart", "goss")
 
 # Trees see a feature through this many bins of equal size.
@@ -22,6 +20,8 @@ N_BINS = 255
 # Node numbers are 32-bit integers, which limits how deep a tree can grow.
 DEEPEST_TREE = 30
 
+_BAGGING_FRACTIONS = ("bagging_fraction", "pos_bagging_fraction", "neg_bagging_fraction")
+
 
 def default_depth(n_features: int) -> int:
     """Tree depth follows the number of features: the whole part of its square root."""
@@ -42,8 +42,9 @@ class BoostingParams:
             Gilad-Bachrach, 2015); or ``goss``, which fits large residuals and a sample of the small
             ones (Ke et al., 2017).
         colsample_bytree: the share of the features that a tree may use; at least one.
-        pos_bagging_fraction: the share of the underestimated data that a tree sees. Not used by ``goss``.
-        neg_bagging_fraction: the same for the overestimated data.
+        bagging_fraction: the chance that a tree sees a bucket. Every round draws anew. Not used by ``goss``.
+        pos_bagging_fraction: a factor on that chance for the underestimated buckets.
+        neg_bagging_fraction: the same for the overestimated ones.
         reg_alpha: L1 penalty on leaf values.
         reg_lambda: L2 penalty on leaf values.
         min_data_in_leaf: the least number of training rows in a leaf, counting weight.
@@ -59,6 +60,7 @@ class BoostingParams:
     learning_rate: float = 1.0
     boosting: str = "gbdt"
     colsample_bytree: float = 1.0
+    bagging_fraction: float = 1.0
     pos_bagging_fraction: float = 1.0
     neg_bagging_fraction: float = 1.0
     reg_alpha: float = 0.0
@@ -70,7 +72,7 @@ class BoostingParams:
 
     def __post_init__(self):
         counts = ("max_depth", "num_leaves", "n_estimators", "patience", "min_data_in_leaf", "min_child_samples")
-        shares = ("learning_rate", "colsample_bytree", "pos_bagging_fraction", "neg_bagging_fraction")
+        shares = ("learning_rate", "colsample_bytree", *_BAGGING_FRACTIONS)
         amounts = ("reg_alpha", "reg_lambda", "min_child_weight", "min_split_gain")
         rules = [
             (counts, "a positive integer", lambda value: type(value) is int and value > 0),
@@ -86,7 +88,12 @@ class BoostingParams:
     @property
     def samples_rows(self) -> bool:
         """Whether a tree sees only some of the training rows."""
-        return self.boosting == "goss" or min(self.pos_bagging_fraction, self.neg_bagging_fraction) < 1
+        return self.boosting == "goss" or any(getattr(self, name) < 1 for name in _BAGGING_FRACTIONS)
+
+    @property
+    def is_plain(self) -> bool:
+        """Whether a tree sees all training rows, and the residuals of all earlier trees."""
+        return self.boosting == "gbdt" and not self.samples_rows
 
 
 @dataclass(frozen=True)
@@ -94,8 +101,8 @@ class BoostedFit:
     """One fit's errors after every boosting round, and its model.
 
     ``n_train`` and ``n_test`` count buckets. Without a test side, the training side stands in for it.
-    ``start`` is the constant that boosting began with; the model's first tree includes it. ``metric`` names the
-    test error that the fit stopped on. Only a fit on rows measures ``test_mae``.
+    ``start`` is the constant that boosting began with; the model's first tree includes it. ``scores`` are the
+    test errors by the metric that the fit stopped on.
     """
 
     n_train: int
@@ -105,12 +112,7 @@ class BoostedFit:
     test_rmse: list[float]
     test_rmspe: list[float]
     model: TreeModel
-    test_mae: list[float] = field(default_factory=list)
-    metric: Metric = "rmspe"
-
-    @property
-    def scores(self) -> list[float]:
-        return getattr(self, f"test_{self.metric}")
+    scores: list[float]
 
     @property
     def best_score(self) -> float:
@@ -121,6 +123,11 @@ class BoostedFit:
         """The earliest boosting round with the lowest score, counted from 1."""
         return self.scores.index(self.best_score) + 1
 
+    @property
+    def rounds_learnt(self) -> int:
+        """The best round; but 0 if the model is just the constant that boosting began with, since no split helped."""
+        return self.best_round if any(len(tree) > 1 for tree in self.model.trees.values()) else 0
+
     @property
     def best_rmspe(self) -> float:
         """The test RMSPE after the best round."""

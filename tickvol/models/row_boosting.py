@@ -1,266 +1,252 @@
-"""Gradient boosting on any number of features, with histograms that Spark sums over all rows.
+"""Gradient boosting on any features, splits and metric, with histograms that Spark sums over all rows.
 
-The rows are binned and laid out in blocks once. A pass over the blocks then serves every trial and split at the
-same time: it measures each fit's newest tree, and sums the histograms for the next level of the tree that it is
-growing. A block carries its rows' running predictions, so a pass costs the same however long the fits have run.
+A pass over the ``row_blocks`` serves every trial and split at the same time: it draws each fit's rows and sums the
+histograms for the next level of its tree. A block carries its rows' running predictions, so a pass costs the same
+however long the fits have run.
 
-The blocks are an RDD, as in MLlib, because hundreds of short passes over cached arrays gain nothing from planning.
-MLlib's own trees cannot be used: they have no leaf limit, penalties or patience, and fit one model at a time.
+The metric is a Spark aggregate over the test rows' predictions after each round. A fit cannot stop before its
+patience has run out, so it grows that far unscored, and one aggregation then scores all those rounds of all fits.
+
+MLlib's own trees cannot be used: they have no leaf limit, penalties, patience or missing values, and fit one model at
+a time.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickvol.functions.metrics import weighted_mean, weighted_variance
-from tickvol.models import growth
-from tickvol.models.params import N_BINS, BoostedFit, BoostingParams, Keep, Metric
-from tickvol.models.trees import Tree, TreeModel, rescale, walk
-from tickvol.operators.distributions import quantile_edges
+from tickvol.functions import metrics
+from tickvol.models import growth, sampling
+from tickvol.models.binning import measure_bins
+from tickvol.models.hooks import Metric, metric_function
+from tickvol.models.params import BoostedFit, BoostingParams, Keep
+from tickvol.models.row_blocks import Blocks, Progress, Request, Rounds, unit_for
+from tickvol.models.trees import Tree, TreeModel, rescale
+from tickvol.operators.membership import Splits
 from tickvol.sources.schemas import BUCKET
-from tickvol.workspace import shared_folder, ship_library
 
-ROWS_PER_BLOCK = 250_000
+BLOCK_BYTES = 32 << 20
+
+# DART: the chance that a round hides no tree, else the chance for each tree, and the most trees hidden.
+DART_SKIP, DART_DROP, DART_MAX_DROP = 0.5, 0.1, 50
 
 # Finished trees travel with the passes, and are added to the stored predictions this often.
 _PASSES_PER_UPDATE = 16
-_UPDATES_PER_CHECKPOINT = 4
-_SUMS_PER_TASK = 32
-
-# A fit's trial_no and split_no.
-_Key = tuple[int, int]
-
-
-class _Request(NamedTuple):
-    """What a fit needs from a pass: histograms of ``features`` for the ``nodes`` of its unfinished ``tree``."""
-
-    params: BoostingParams
-    start: float
-    new_trees: list[Tree]
-    tree: Tree
-    nodes: list[int]
-    features: list[str]
-
-
-@dataclass(frozen=True)
-class _Block:
-    """Some rows of one split. ``fitted`` holds, per trial, the sum of the trees that have been added so far."""
-
-    split_no: int
-    bins: dict[str, np.ndarray]
-    target: np.ndarray
-    weight: np.ndarray
-    is_test: np.ndarray
-    fitted: dict[int, np.ndarray]
+# A block of fewer rows spends its time on the histograms' bins rather than on the rows.
+_LEAST_ROWS_PER_BLOCK = 20_000
 
 
 class RowBooster:
-    """Lays out split training rows, then fits any number of parameter sets to them side by side.
+    """Bins split training rows, then fits any number of parameter sets to them side by side.
 
-    ``splits`` has the bucket keys, the ``features``, a ``target`` above zero, a ``weight``, ``split_no`` and
-    ``is_test``. Every split holds the same rows. A missing feature value falls into the lowest bin.
+    The rows have the ``features``, a finite ``target``, a ``weight`` above zero, and the ``keys`` that they are drawn
+    by. Every node learns which side suits the missing values of its feature. ``metric`` names one of the library's
+    errors or is a function of the caller; lower is better. A split without test rows is scored on its training rows.
     """
 
     def __init__(
         self,
-        splits: DataFrame,
+        splits: Splits,
         features: Sequence[str],
-        n_splits: int,
         seed: int,
-        metric: Metric = "rmspe",
-        rows_per_block: int = ROWS_PER_BLOCK,
+        metric: str | Metric = "rmspe",
+        categorical: Sequence[str] = (),
+        keys: Sequence[str] = tuple(BUCKET),
+        block_bytes: int = BLOCK_BYTES,
     ):
-        self.splits, self.n_splits, self.seed, self.metric = splits, n_splits, seed, metric
-        found = quantile_edges(splits.where("split_no = 0"), features, N_BINS)
-        self.edges = {name: np.append(edges, math.inf) for name, edges in found.items()}
-        sides = splits.groupBy("split_no", "is_test").agg(
-            F.count("*").alias("n_buckets"),
-            F.sum("weight").alias("weight"),
-            weighted_mean("target", "weight").alias("mean"),
-            weighted_variance("target", "weight").alias("variance"),
+        self.seed, self.categorical, self.keys, self.block_bytes = seed, tuple(categorical), keys, block_bytes
+        scored = F.col("target"), F.col("prediction"), F.col("weight")
+        score = metric_function(metric)(*scored).cast("double").alias("score")
+        self.measures = [score, *metrics.measures(["rmse", "rmspe"], *scored)]
+
+        sides = splits.by_side().groupBy("split_no", "is_test").agg(
+            *map(F.expr, ["count(*) AS n_rows", "double(sum(weight)) AS weight"]),
+            *map(F.expr, ["double(min(target)) AS least", "double(max(target)) AS most"]),
+            metrics.weighted_mean("target", "weight").alias("mean"),
+            metrics.weighted_variance("target", "weight").alias("variance"),
         )
         self.sides = {(side.split_no, side.is_test): side for side in sides.collect()}
-        self.n_parts = math.ceil(sum(side.n_buckets for side in self.sides.values()) / n_splits / rows_per_block)
+        if untrained := [number for number in range(splits.n_splits) if (number, False) not in self.sides]:
+            raise ValueError(f"split {untrained[0]} has no training rows")
+        self.splits = splits.testing_on_training(set(range(splits.n_splits)) - {n for n, test in self.sides if test})
+        self.bins = measure_bins(splits, features, categorical)
+        self.n_rows = splits.members().count()
 
     def fit(self, trials: Sequence[BoostingParams], keep: Keep = "best") -> list[list[BoostedFit]]:
         """Fit every trial on every split, as ``result[trial_no][split_no]``."""
-        if any(params.boosting != "gbdt" or params.samples_rows for params in trials):
-            raise ValueError("boosting on rows supports neither dart, goss nor bagging; boost on a grid for those")
-        fits = {
-            (trial_no, split_no): _Fit(self, params, split_no)
-            for (trial_no, params), split_no in itertools.product(enumerate(trials), range(self.n_splits))
-        }
-        cached = [self._lay_out().persist(StorageLevel.MEMORY_AND_DISK)]
-        try:
-            self._run(fits, cached)
-        finally:
-            for blocks in cached:
-                blocks.unpersist()
-        return [[fits[trial, split].result(keep) for split in range(self.n_splits)] for trial in range(len(trials))]
-
-    def _run(self, fits: Mapping[_Key, _Fit], cached: list[RDD]) -> None:
-        n_passes = 0
-        while running := {key: fit for key, fit in fits.items() if not fit.is_done}:
-            n_passes += 1
-            if n_passes % _PASSES_PER_UPDATE == 0:
-                finished = {key: fit.hand_over_trees() for key, fit in running.items()}
-                updated = cached[-1].map(partial(_with_trees, trees=finished, edges=self.edges))
-                cached.append(updated.persist(StorageLevel.MEMORY_AND_DISK))
-                if n_passes % (_PASSES_PER_UPDATE * _UPDATES_PER_CHECKPOINT) == 0:
-                    updated.checkpoint()
-            requests = {key: fit.request() for key, fit in running.items()}
-            parts = cached[-1].mapPartitionsWithIndex(partial(_block_sums, requests=requests, edges=self.edges))
-            for key, sums in _total(parts, self.n_parts * self.n_splits).items():
-                running[key].take(*sums)
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-
-    def _lay_out(self) -> RDD:
-        """Blocks depend on the rows' keys alone and are summed in order, so a fit repeats to the last bit."""
-        spark, edges = self.splits.sparkSession, self.edges
-        ship_library(spark)
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-        def pack(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by([(name, "ascending") for name in [*BUCKET, "target"]])
-            bins = [np.searchsorted(edges[name], rows[name].fill_null(-math.inf).to_numpy()) for name in edges]
-            numbers = [rows[name].to_numpy() for name in ("target", "weight", "is_test")]
-            packed = {"bins": [np.array(bins, np.uint8).tobytes()], "numbers": [np.array(numbers, float).tobytes()]}
-            return pa.table({"split_no": rows["split_no"][:1], **packed})
-
-        def unpack(block: Row) -> _Block:
-            target, weight, is_test = np.frombuffer(block.numbers).reshape(3, -1)
-            bins = np.frombuffer(block.bins, np.uint8).reshape(len(edges), -1)
-            return _Block(block.split_no, dict(zip(edges, bins)), target, weight, is_test > 0, {})
-
-        block_no = f"int(split_no * {self.n_parts} + pmod(xxhash64({', '.join(BUCKET)}), {self.n_parts})) AS block_no"
-        features = [f"nanvl(double({name}), NULL) AS {name}" for name in edges]
-        return (
-            self.splits.selectExpr(block_no, *BUCKET, *features, "split_no", "is_test", "target", "weight")
-            .repartitionById(self.n_parts * self.n_splits, "block_no")
-            .groupBy("block_no")
-            .applyInArrow(pack, "split_no int, bins binary, numbers binary")
-            .rdd.map(unpack)
-        )
+        fits = [[_Fit(self, params, split_no) for split_no in range(self.splits.n_splits)] for params in trials]
+        numbered = dict(enumerate(itertools.chain(*fits)))
+        with Blocks(self.splits, self.bins, self.keys, self._block_count(len(numbered))) as blocks:
+            self._run(numbered, blocks)
+        return [[fit.result(keep) for fit in of_trial] for of_trial in fits]
+
+    def _run(self, running: Mapping[int, _Fit], blocks: Blocks) -> None:
+        while True:
+            for _ in range(_PASSES_PER_UPDATE):
+                if not (requests := {number: fit.request() for number, fit in running.items() if fit.can_grow}):
+                    self._score(running, blocks)
+                    break
+                for number, sums in blocks.sums(requests).items():
+                    running[number].take_sums(*sums)
+            if not (running := {number: fit for number, fit in running.items() if fit.can_grow or fit.unscored}):
+                return
+            blocks.update({number: fit.hand_over() for number, fit in running.items()})
+
+    def _score(self, running: Mapping[int, _Fit], blocks: Blocks) -> None:
+        predictions = blocks.predictions({number: fit.unscored_rounds() for number, fit in running.items()})
+        for errors in sorted(predictions.groupBy("fit_no", "round_no").agg(*self.measures).collect()):
+            running[errors.fit_no].take_errors(errors)
+
+    def _block_count(self, n_fits: int) -> int:
+        row_bytes = 2 * len(self.bins) + 8 * (5 + n_fits)
+        n_cores = self.splits.rows.sparkSession.sparkContext.defaultParallelism
+        to_fit_memory = math.ceil(self.n_rows * row_bytes / self.block_bytes)
+        return max(to_fit_memory, min(n_cores, self.n_rows // _LEAST_ROWS_PER_BLOCK))
 
 
 def fit_on_rows(
-    rows: DataFrame, is_test: Column, features: Sequence[str], params: BoostingParams, seed: int, keep: Keep = "best"
+    rows: DataFrame,
+    is_test: Column,
+    features: Sequence[str],
+    params: BoostingParams,
+    seed: int,
+    keep: Keep = "best",
+    **settings,
 ) -> BoostedFit:
-    """One fit on the rows that are not ``is_test``, until the RMSPE of those that are stalls."""
-    split = rows.withColumns({"split_no": F.lit(0), "is_test": is_test})
-    [[fit]] = RowBooster(split, features, 1, seed).fit([params], keep)
+    """One fit on the rows that are not ``is_test``, until the error of those that are stalls.
+
+    ``settings`` are further arguments of ``RowBooster``.
+    """
+    [[fit]] = RowBooster(Splits.holdout(rows, is_test), features, seed, **settings).fit([params], keep)
     if keep != "refit":
         return fit
     fixed_length = replace(params, n_estimators=fit.best_round, patience=fit.best_round)
-    again = fit_on_rows(rows, F.lit(False), features, fixed_length, seed, keep="all")
+    again = fit_on_rows(rows, F.lit(False), features, fixed_length, seed, keep="all", **settings)
     return replace(fit, start=again.start, model=again.model)
 
 
+class _Round(NamedTuple):
+    """What a boosting round adds to the predictions, and all trees after it."""
+
+    changes: list[Tree]
+    trees: list[Tree]
+
+
 class _Fit:
     """The trees and errors of one fit so far."""
 
     def __init__(self, booster: RowBooster, params: BoostingParams, split_no: int):
-        self.params, self.edges, self.rng = params, booster.edges, np.random.default_rng([booster.seed, split_no])
+        self.booster, self.params, self.split_no = booster, params, split_no
+        self.rng = np.random.default_rng([booster.seed, split_no])
         self.train = booster.sides[split_no, False]
-        self.test = booster.sides.get((split_no, True), self.train)
-        sizes = self.train.n_buckets, self.test.n_buckets
-        self.curves = BoostedFit(*sizes, self.train.mean, [], [], [], None, [], booster.metric)
+        n_test = booster.sides.get((split_no, True), self.train).n_rows
+        self.curves = BoostedFit(self.train.n_rows, n_test, self.train.mean, [], [], [], None, [])
+        self.reach = max(self.train.most - self.train.mean, self.train.mean - self.train.least)
         self.trees: list[Tree] = []
-        self.n_handed_over, self.is_done, self.grower = 0, False, self._new_grower()
-
-    def request(self) -> _Request:
-        new_trees, grower = self.trees[self.n_handed_over :], self.grower
-        return _Request(self.params, self.train.mean, new_trees, grower.tree, grower.wanted, list(grower.edges))
-
-    def hand_over_trees(self) -> list[Tree]:
-        new_trees, self.n_handed_over = self.trees[self.n_handed_over :], len(self.trees)
-        return new_trees
-
-    def take(self, errors: np.ndarray, histograms: np.ndarray) -> None:
-        if len(self.curves.scores) < len(self.trees):
-            self._record(errors)
-            if len(self.trees) >= min(self.params.n_estimators, self.curves.best_round + self.params.patience):
-                self.is_done = True
-                return
+        self.best_trees: list[Tree] = []
+        self.unscored: list[_Round] = []
+        self.progress = Progress(split_no, [], [])
+        self.is_exhausted = False
+        self._begin_round()
+
+    @property
+    def can_grow(self) -> bool:
+        """Whether it can use a pass before its rounds are scored. The pass after a tree tells its training error."""
+        return len(self.curves.train_rmse) < len(self.trees) or self._needs_another_round
+
+    def request(self) -> Request:
+        grower, hidden = self.grower, [self.trees[number] for number in self.hidden]
+        residuals = self.split_no, self.train.mean, self.progress.grown, hidden, self.draw
+        scales = self.reach, grower.units, self._error_unit
+        nodes = [] if self._needs_sizes else grower.wanted
+        return Request(*residuals, *scales, grower.tree, nodes, list(grower.values), grower.n_bins)
+
+    def take_sums(self, squared_error: int, histograms: np.ndarray) -> None:
+        if len(self.curves.train_rmse) < len(self.trees):
+            self.curves.train_rmse.append(math.sqrt(squared_error * self._error_unit / self.train.weight))
+        if not self._needs_another_round:
+            return
+        if self._needs_sizes:
+            self.draw = self.draw._replace(least_large=sampling.least_large(histograms, self.reach))
+            return
         self.grower.take(histograms)
         if not self.grower.wanted:
-            no_split_helps = len(self.grower.tree) == 1 and len(self.grower.edges) == len(self.edges)
-            self.is_done = bool(self.trees) and no_split_helps
-            if not self.is_done:
-                self.trees.append(rescale(self.grower.tree, self.params.learning_rate))
-                self.grower = self._new_grower()
+            self._end_round()
+
+    def unscored_rounds(self) -> Rounds:
+        changes = [made.changes for made in self.unscored]
+        return Rounds(self.split_no, self.train.mean, len(self.curves.scores) + 1, changes)
+
+    def take_errors(self, errors: Row) -> None:
+        """Record the test errors of the oldest unscored round. A null or NaN score is the worst."""
+        self.curves.scores.append(math.inf if errors.score is None or math.isnan(errors.score) else errors.score)
+        self.curves.test_rmse.append(errors.rmse)
+        self.curves.test_rmspe.append(errors.rmspe)
+        made = self.unscored.pop(0)
+        self.progress.scored.extend(made.changes)
+        if self.curves.best_round == len(made.trees):
+            self.best_trees = made.trees
+
+    def hand_over(self) -> Progress:
+        progress, self.progress = self.progress, Progress(self.split_no, [], [])
+        return progress
 
     def result(self, keep: Keep) -> BoostedFit:
-        trees = [rescale(self.trees[0], 1, self.train.mean), *self.trees[1:]]
-        kept = trees[: {"all": None, "none": 0}.get(keep, self.curves.best_round)]
-        return replace(self.curves, model=TreeModel(tuple(self.edges), dict(enumerate(kept, 1))))
-
-    def _record(self, errors: np.ndarray) -> None:
-        squared, relative, absolute = errors[int(self.test.is_test)] / self.test.weight
-        self.curves.train_rmse.append(math.sqrt(errors[0, 0] / self.train.weight))
-        self.curves.test_rmse.append(math.sqrt(squared))
-        self.curves.test_rmspe.append(math.sqrt(relative))
-        self.curves.test_mae.append(float(absolute))
-
-    def _new_grower(self) -> growth.TreeGrower:
-        offered = growth.offered_features(list(self.edges), self.params, self.rng)
-        starting_error = self.train.weight * max(self.train.variance, growth.GAIN_FLOOR * self.train.mean**2)
-        return growth.TreeGrower({name: self.edges[name] for name in offered}, self.params, starting_error)
-
-
-def _with_trees(block: _Block, trees: Mapping[_Key, list[Tree]], edges: Mapping[str, np.ndarray]) -> _Block:
-    columns, nothing = {name: edges[name][bins] for name, bins in block.bins.items()}, np.zeros(len(block.target))
-    fitted = {
-        trial_no: sum((walk(tree, columns) for tree in new), block.fitted.get(trial_no, nothing))
-        for (trial_no, split_no), new in trees.items()
-        if split_no == block.split_no
-    }
-    return replace(block, fitted=fitted)
-
-
-def _block_sums(
-    block_no: int, blocks: Iterable[_Block], requests: Mapping[_Key, _Request], edges: Mapping[str, np.ndarray]
-) -> Iterator[tuple[int, dict]]:
-    """Per fit: each side's squared, relative squared and absolute errors, and the requested histograms."""
-    for block in blocks:
-        columns, sums = {name: edges[name][bins] for name, bins in block.bins.items()}, {}
-        current = _with_trees(block, {key: request.new_trees for key, request in requests.items()}, edges)
-        for trial_no, fitted in current.fitted.items():
-            params, start, _, tree, nodes, features = requests[trial_no, block.split_no]
-            residual = block.target - start - fitted
-            losses = residual**2, (residual / block.target) ** 2, np.abs(residual)
-            errors = np.column_stack([np.bincount(block.is_test, block.weight * loss, 2) for loss in losses])
-            summands = growth.summands(residual, ~block.is_test, block.weight, np.ones(len(residual)), params)
-            bins = [block.bins[name] for name in features]
-            histograms = growth.node_histograms(tree, nodes, columns, bins, summands, N_BINS)
-            sums[trial_no, block.split_no] = errors, histograms
-        yield block_no, sums
-
-
-def _total(parts: RDD, n_parts: int) -> dict:
-    """Add up numbered parts in a tree of fixed shape."""
-    while n_parts > _SUMS_PER_TASK:
-        n_parts = math.ceil(n_parts / _SUMS_PER_TASK)
-        parts = parts.groupBy(lambda part: part[0] // _SUMS_PER_TASK, n_parts, int).mapValues(_added_in_order)
-    return _added_in_order(parts.collect())
-
-
-def _added_in_order(parts: Iterable[tuple[int, dict]]) -> dict:
-    totals = {}
-    for _, sums in sorted(parts, key=lambda part: part[0]):
-        for key, arrays in sums.items():
-            totals[key] = tuple(map(np.add, totals[key], arrays)) if key in totals else arrays
-    return totals
+        kept = {"all": self.trees, "none": []}.get(keep, self.best_trees)
+        model = TreeModel.boosted(list(self.booster.bins), self.train.mean, kept, self.booster.categorical)
+        return replace(self.curves, model=model)
+
+    @property
+    def _needs_another_round(self) -> bool:
+        last_round = min(self.params.n_estimators, max(len(self.best_trees), 1) + self.params.patience)
+        return len(self.trees) < last_round and not self.is_exhausted
+
+    @property
+    def _needs_sizes(self) -> bool:
+        return self.params.boosting == "goss" and self.draw.least_large == math.inf
+
+    @property
+    def _error_unit(self) -> float:
+        return float(unit_for(self.train.weight * self.reach**2))
+
+    def _begin_round(self) -> None:
+        params, train, bins = self.params, self.train, self.booster.bins
+        self.hidden = _hidden_trees(len(self.trees), self.rng) if params.boosting == "dart" else []
+        self.draw = sampling.Draw(params, self.booster.seed, len(self.trees) + 1)
+        offered = growth.offered_features(list(bins), params, self.rng)
+        largest_sums = growth.summands(self.reach, 1 / self.draw.least_chance, train.weight, train.n_rows, params)
+        error = growth.starting_error(train.weight, train.mean, train.variance)
+        values = {name: bins[name].of_split[self.split_no] for name in offered}
+        self.grower = growth.TreeGrower(values, params, error, unit_for(largest_sums))
+
+    def _end_round(self) -> None:
+        saw_everything = self.params.is_plain and len(self.grower.values) == len(self.booster.bins)
+        if self.trees and len(self.grower.tree) == 1 and saw_everything:
+            self.is_exhausted = True
+            return
+        # The new tree and the k hidden ones were fitted to the same gap, so they share it 1 : k.
+        share = 1 / (len(self.hidden) + 1)
+        tree = rescale(self.grower.tree, self.params.learning_rate * share)
+        changes = [tree, *(rescale(self.trees[number], -share) for number in self.hidden)]
+        self.trees = [*self.trees, tree]
+        for number in self.hidden:
+            self.trees[number] = rescale(self.trees[number], 1 - share)
+
+        self.unscored.append(_Round(changes, self.trees))
+        self.progress.grown.extend(changes)
+        self.reach += max(abs(node.leaf_value or 0.0) for node in tree.values())
+        self._begin_round()
+
+
+def _hidden_trees(n_trees: int, rng: np.random.Generator) -> list[int]:
+    if rng.random() < DART_SKIP:
+        return []
+    return np.flatnonzero(rng.random(n_trees) < min(DART_DROP, DART_MAX_DROP / max(n_trees, 1))).tolist()

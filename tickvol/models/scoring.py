@@ -10,50 +10,50 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.functions import metrics
 from tickvol.functions.numeric import ColumnOrName, stable_sum
-from tickvol.models import trees
+from tickvol.models.binning import feature_column
 from tickvol.models.linear import LinearModel
-from tickvol.models.trees import TreeModel
-from tickvol.workspace import ship_with_tasks
+from tickvol.models.trees import TreeModel, columns_of
+from tickvol.workspace import ship_library
 
 Model = LinearModel | TreeModel
 
 
-def predict(model: TreeModel) -> Column:
-    """A model's prediction from the row's feature columns."""
-    return predict_with_chosen([model], F.lit(0))
+def predict(model: TreeModel, features: Column | None = None) -> Column:
+    """A model's prediction from the row's feature columns, or from a struct of ``features``."""
+    ship_library(SparkSession.active())
+    walk_trees = F.pandas_udf(lambda batch: pd.Series(model.predict(columns_of(batch))), "double")
+    return walk_trees(feature_struct([model]) if features is None else features)
 
 
 def predict_with_chosen(models: Sequence[TreeModel], model_no: ColumnOrName) -> Column:
     """The prediction of the one model that each row names, such as the model of its fold."""
-    ship_with_tasks(trees.__name__)
 
     @F.pandas_udf("double")
     def walk_trees(features: pd.DataFrame, chosen: pd.Series) -> pd.Series:
         predictions = np.full(len(chosen), np.nan)
         for number, rows in chosen.groupby(chosen).indices.items():
-            predictions[rows] = models[number].predict({name: features[name].to_numpy()[rows] for name in features})
+            predictions[rows] = models[number].predict(columns_of(features.iloc[rows]))
         return pd.Series(predictions)
 
-    return walk_trees(_feature_struct(models), model_no)
+    return walk_trees(feature_struct(models), model_no)
 
 
 def predict_with_all(models: Sequence[Model]) -> Column:
     """An array with every model's prediction."""
     if any(isinstance(model, LinearModel) for model in models):
         return F.array(*(model.prediction() if isinstance(model, LinearModel) else predict(model) for model in models))
-    ship_with_tasks(trees.__name__)
 
     @F.pandas_udf("array<double>")
     def walk_trees(features: pd.DataFrame) -> pd.Series:
-        columns = {name: features[name].to_numpy() for name in features}
+        columns = columns_of(features)
         return pd.Series(list(np.column_stack([model.predict(columns) for model in models])))
 
-    return walk_trees(_feature_struct(models))
+    return walk_trees(feature_struct(models))
 
 
 def ensemble_predictions(features: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -75,26 +75,31 @@ def error_curve(training: DataFrame, model: TreeModel) -> DataFrame:
 
     Every task sums its own rows' errors per boosting round, so only those sums are shuffled.
     """
-    ship_with_tasks(trees.__name__)
+    ship_library(training.sparkSession)
 
     def sum_errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums, total_weight = np.zeros((len(model.trees), 2)), 0.0
         for batch in batches:
             target, weight = batch["target"].to_numpy(), batch["weight"].to_numpy(float)
             weights = np.stack([weight, weight / target**2])
-            stages = model.staged_predictions({name: batch[name].to_numpy(float) for name in model.features})
+            stages = model.staged_predictions(columns_of(batch[list(model.features)]))
             sums += [(weights * (prediction - target) ** 2).sum(axis=1) for prediction in stages]
             total_weight += weight.sum()
         if total_weight:
             yield pd.DataFrame(sums, columns=["rmse", "rmspe"]).assign(round_no=list(model.trees), weight=total_weight)
 
-    partials = training.select(*model.features, "target", "weight").mapInPandas(
+    features = (feature_column(name, name in model.categorical) for name in model.features)
+    partials = training.select(*features, "target", "weight").mapInPandas(
         sum_errors, "round_no int, rmse double, rmspe double, weight double"
     )
     roots = [F.sqrt(stable_sum(name) / F.sum("weight")).alias(name) for name in ("rmse", "rmspe")]
     return partials.groupBy("round_no").agg(*roots)
 
 
-def _feature_struct(models: Sequence[TreeModel]) -> Column:
-    names = dict.fromkeys(name for model in models for name in model.features)
-    return F.expr(f"struct({', '.join(f'double({name}) AS {name}' for name in names)})")
+def feature_struct(models: Sequence[TreeModel]) -> Column:
+    """The features of these models as one column, for a function that walks their trees in a task."""
+    ship_library(SparkSession.active())
+    kinds = dict.fromkeys((name, name in model.categorical) for model in models for name in model.features)
+    if len(kinds) > len(dict(list(kinds))):
+        raise ValueError("models that read one feature as a number and as a category cannot be applied together")
+    return F.struct(*(feature_column(*kind) for kind in kinds))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickvol.models.linear import LinearModel
 from tickvol.models.params import BoostingParams
 from tickvol.models.scoring import Model
-from tickvol.models.trees import TreeModel
+from tickvol.models.trees import Node, TreeModel
 from tickvol.operators.features import BOOK_FEATURES
 from tickvol.sources import files
 
@@ -70,7 +70,9 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     if isinstance(model, LinearModel):
         content = {"kind": "linear", "weights": model.weights, "intercept": model.intercept}
     else:
-        content = {"kind": "trees", "node_fields": _NODE_FIELDS, "nodes": model.nodes()}
+        nodes = [(*node, listed and sorted(listed, key=repr)) for *node, listed in model.nodes()]
+        fields = ["tree_no", "node_no", *Node._fields]
+        content = {"kind": "trees", "categorical": model.categorical, "node_fields": fields, "nodes": nodes}
     files.write_json(spark, path, {"features": model.features, **content})
 
 
@@ -80,8 +82,8 @@ def load_model(spark: SparkSession, path: str) -> Model:
     if saved.get("kind") == "linear":
         return LinearModel(tuple(saved["features"]), tuple(saved["weights"]), saved["intercept"])
     if saved.get("kind") == "trees":
-        nodes = ((*place, _number(threshold), _number(value)) for *place, threshold, value in saved["nodes"])
-        return TreeModel.from_nodes(saved["features"], nodes)
+        nodes = ((tree_no, node_no, *_saved_node(Node(*node))) for tree_no, node_no, *node in saved["nodes"])
+        return TreeModel.from_nodes(saved["features"], nodes, saved.get("categorical", ()))
     raise ValueError(f"{path} is not a saved model")
 
 
@@ -169,9 +171,11 @@ def _of_kind(nodes: DataFrame, kind: str) -> DataFrame:
     return nodes.where("fold = 0") if kind == "single" else nodes
 
 
-def _number(saved: float | str | None) -> float | None:
-    """JSON files hold infinite numbers and NaN as strings."""
-    return None if saved is None else float(saved)
+def _saved_node(saved: Node) -> Node:
+    """JSON files hold infinite numbers and NaN as strings, and sets as lists."""
+    threshold, value = (None if number is None else float(number) for number in (saved.threshold, saved.leaf_value))
+    categories = None if saved.categories is None else frozenset(saved.categories)
+    return saved._replace(threshold=threshold, leaf_value=value, categories=categories)
 
 
 def _reject_constant(name: str):

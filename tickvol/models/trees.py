@@ -2,26 +2,74 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+
+
+@dataclass(frozen=True)
+class Coded:
+    """A column as ``codes`` into a short array of ``values``, so that a node tests each value only once."""
+
+    codes: np.ndarray
+    values: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.codes)
+
+    def __getitem__(self, rows: np.ndarray) -> Coded:
+        return Coded(self.codes[rows], self.values)
 
 
 class Node(NamedTuple):
-    """An inner node has a feature and a threshold; a leaf has a value."""
+    """A leaf has a value. An inner node has a feature, and either a threshold or a set of categories.
+
+    Attributes:
+        default_left: the side of a missing number, and of every category outside the set, unknown ones included.
+        categories: those that leave the default side, as text. Null is a category of its own.
+    """
 
     feature: str | None = None
     threshold: float | None = None
     leaf_value: float | None = None
+    default_left: bool = True
+    categories: frozenset[str | None] | None = None
+
+    @property
+    def can_decide(self) -> bool:
+        """An infinite threshold is sound only where it parts the missing numbers from all others."""
+        parts_missing = self.threshold == math.inf and not self.default_left
+        return self.categories is not None or parts_missing or _is_finite(self.threshold)
 
+    def sends_right(self, column: np.ndarray | Coded) -> np.ndarray:
+        if isinstance(column, Coded):
+            return self.sends_right(column.values).take(column.codes)
+        if self.categories is not None:
+            return np.fromiter(map(self.categories.__contains__, column), bool, len(column)) == self.default_left
+        return column > self.threshold if self.default_left else ~(column <= self.threshold)
 
-# Node 1 is the root. Node n has the children 2n (value at most the threshold, or missing) and 2n + 1.
+
+# Node 1 is the root. Node n has the left child 2n, for values of at most its threshold, and the right child 2n + 1.
 Tree = dict[int, Node]
-Columns = Mapping[str, np.ndarray]
+Columns = Mapping[str, np.ndarray | Coded]
+
+
+def columns_of(features: pd.DataFrame) -> Columns:
+    """A batch of features as trees read it: numbers with NaN for null, and texts as categories."""
+
+    def column(values: pd.Series) -> np.ndarray | Coded:
+        if pd.api.types.is_numeric_dtype(values):
+            return values.to_numpy(float)
+        codes, categories = pd.factorize(values)
+        return Coded(codes + 1, np.array([None, *categories], object))
+
+    return {name: column(values) for name, values in features.items()}
 
 
 def walk(tree: Tree, columns: Columns, node_no: int = 1) -> np.ndarray | float:
@@ -29,10 +77,15 @@ def walk(tree: Tree, columns: Columns, node_no: int = 1) -> np.ndarray | float:
     node = tree.get(node_no, Node())
     if node.feature not in columns:
         return node.leaf_value if _is_finite(node.leaf_value) else 0.0
-    if not _is_finite(node.threshold):
+    if not node.can_decide:
         return 0.0
     left, right = walk(tree, columns, 2 * node_no), walk(tree, columns, 2 * node_no + 1)
-    return np.where(columns[node.feature] > node.threshold, right, left)
+    return np.where(node.sends_right(columns[node.feature]), right, left)
+
+
+def add_trees(predictions: np.ndarray, trees: Iterable[Tree], columns: Columns) -> np.ndarray:
+    """The predictions after these further trees."""
+    return sum((walk(tree, columns) for tree in trees), predictions)
 
 
 def rescale(tree: Tree, factor: float, shift: float = 0.0) -> Tree:
@@ -45,33 +98,56 @@ def rescale(tree: Tree, factor: float, shift: float = 0.0) -> Tree:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Trees by their ``tree_no``, and the feature columns that they read."""
+    """Trees by their ``tree_no``, the feature columns that they read, and which of those are ``categorical``."""
 
     features: tuple[str, ...]
     trees: dict[int, Tree]
+    categorical: tuple[str, ...] = ()
 
     @classmethod
-    def from_nodes(cls, features: Sequence[str], nodes: Iterable[Sequence]) -> TreeModel:
-        """Build a model from rows of ``tree_no, node_no, feature, threshold, leaf_value``."""
+    def from_nodes(
+        cls, features: Sequence[str], nodes: Iterable[Sequence], categorical: Sequence[str] = ()
+    ) -> TreeModel:
+        """Build a model from rows of ``tree_no``, ``node_no`` and the fields of a ``Node``."""
         trees = defaultdict(dict)
         for tree_no, node_no, *node in nodes:
             trees[tree_no][node_no] = Node(*node)
-        return cls(tuple(features), dict(sorted(trees.items())))
+        return cls(tuple(features), dict(sorted(trees.items())), tuple(categorical))
+
+    @classmethod
+    def boosted(
+        cls, features: Sequence[str], start: float, trees: Sequence[Tree], categorical: Sequence[str] = ()
+    ) -> TreeModel:
+        """The model of these rounds. Its first tree takes in the constant that boosting began with."""
+        with_start = [*(rescale(tree, 1, start) for tree in trees[:1]), *trees[1:]]
+        return cls(tuple(features), dict(enumerate(with_start, 1)), tuple(categorical))
 
     def nodes(self) -> list[tuple]:
         """The inverse of ``from_nodes``."""
         return [(tree_no, number, *tree[number]) for tree_no, tree in self.trees.items() for number in sorted(tree)]
 
+    def first(self, n_trees: int) -> TreeModel:
+        return replace(self, trees=dict(itertools.islice(self.trees.items(), n_trees)))
+
     def staged_predictions(self, columns: Columns) -> Iterator[np.ndarray]:
         """The predictions after the first tree, after the second, and so on."""
-        total = np.zeros(len(columns[self.features[0]]))
+        total = self._zeros(columns)
         for tree in self.trees.values():
             total = total + walk(tree, columns)
             yield total
 
     def predict(self, columns: Columns) -> np.ndarray:
-        outputs = (walk(tree, columns) for tree in self.trees.values())
-        return sum(outputs, np.zeros(len(columns[self.features[0]])))
+        return add_trees(self._zeros(columns), self.trees.values(), columns)
+
+    def leaves(self, columns: Columns) -> np.ndarray:
+        """The ``node_no`` at which each row ends in each tree, with a column per tree."""
+        numbered = (
+            {number: node._replace(leaf_value=number) for number, node in tree.items()} for tree in self.trees.values()
+        )
+        return np.column_stack([(self._zeros(columns) + walk(tree, columns)).astype(np.int32) for tree in numbered])
+
+    def _zeros(self, columns: Columns) -> np.ndarray:
+        return np.zeros(len(columns[self.features[0]]))
 
 
 def _is_finite(value: float | None) -> bool:

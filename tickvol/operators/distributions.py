@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +32,30 @@ def return_quantiles(returns: DataFrame, percentiles: Sequence[int] = RETURN_PER
     )
 
 
-def quantile_edges(rows: DataFrame, features: Sequence[str], n_bins: int) -> dict[str, list[float]]:
-    """Per feature, the exact values at the ascending positions ceil(j*n/n_bins) for 0 < j < n_bins."""
-    values = _one_row_per_feature(rows, [], features).dropna()
-    ranked = with_running(values, ["feature"], ["value"], {"n_below": sum_of(COPIES)}, {"n": sum_of(COPIES)})
-    passes_edge = f"least({n_bins - 1}, (n_below + {COPIES}) * {n_bins} div n) > n_below * {n_bins} div n"
-    edges = ranked.where(passes_edge).select("feature", "value").collect()
-    return {name: sorted({value for feature, value in edges if feature == name}) for name in features}
+def quantile_edges(
+    rows: DataFrame, features: Sequence[str], n_bins: int, mask: str = "1L", n_groups: int = 1
+) -> list[dict[str, list[float]]]:
+    """Per group and feature, the exact values at the ascending positions ceil(j*n/n_bins) for 0 < j < n_bins.
+
+    Bit g of the expression ``mask`` puts a row into group g. Groups may overlap; one sort serves them all. Missing
+    values do not count.
+    """
+    members = rows.withColumn("_mask", F.expr(mask)).where("_mask != 0")
+    values = _one_row_per_feature(members, ["_mask"], features).dropna()
+    counts = {group: sum_of(F.expr(f"{COPIES} * getbit(_mask, {group})")) for group in range(n_groups)}
+    before, total = ({f"{name}_{group}": count for group, count in counts.items()} for name in ("below", "n"))
+    passes_edge = (
+        f"""if(getbit(_mask, {group}) = 0, false, below_{group} * {n_bins} div n_{group}
+            < least({n_bins - 1}, (below_{group} + {COPIES}) * {n_bins} div n_{group}))"""
+        for group in counts
+    )
+    ranked = with_running(values, ["feature"], ["value", "_mask"], before, total)
+    marked = ranked.selectExpr("feature", "value", f"array({', '.join(passes_edge)}) AS is_edge")
+    edges = [{name: set() for name in features} for _ in counts]
+    for feature, value, is_edge in marked.where("array_contains(is_edge, true)").collect():
+        for of_group in itertools.compress(edges, is_edge):
+            of_group[feature].add(value)
+    return [{name: sorted(found) for name, found in of_group.items()} for of_group in edges]
 
 
 def feature_screening(training: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -79,7 +97,7 @@ def feature_drift(train: DataFrame, test: DataFrame, features: Sequence[str]) ->
 
 
 def _one_row_per_feature(rows: DataFrame, kept: Sequence[str], features: Sequence[str]) -> DataFrame:
-    doubles = rows.selectExpr(*kept, *(f"nanvl(double({name}), NULL) AS {name}" for name in features))
+    doubles = rows.selectExpr(*kept, *(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in features))
     return doubles.unpivot(list(kept), list(features), "feature", "value")
 
 

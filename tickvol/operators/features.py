@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvol.functions.numeric import stable_mean
 from tickvol.functions.prices import realized_volatility, row_id, stock_id_from_path
 from tickvol.operators.skew import repeat_rows, salted_join
 from tickvol.operators.slicing import COPIES, is_among
@@ -60,10 +61,14 @@ def volatility_breakdown(book: DataFrame, window_starts: Sequence[int] = CLOSING
     return with_log_returns(tick_prices(book)).groupBy(*BUCKET).agg(*parts)
 
 
-def bucket_means(book: DataFrame, columns: Sequence[str] = tuple(QUOTE_COLUMNS)) -> DataFrame:
-    """``n_ticks`` and ``mean_<column>`` per bucket, with missing values counted as zero."""
+def bucket_means(book: DataFrame, columns: Sequence[str] = tuple(QUOTE_COLUMNS), stable: bool = False) -> DataFrame:
+    """``n_ticks`` and ``mean_<column>`` per bucket, with missing values counted as zero.
+
+    ``stable`` means cost more, but repeat to the last bit, as the features of trees must.
+    """
+    mean = (lambda name: stable_mean(F.col(name).cast("double"))) if stable else F.avg
     filled = book.where(IS_PLACED).fillna(0, list(columns))
-    means = [F.avg(name).alias(f"mean_{name}") for name in columns]
+    means = [mean(name).alias(f"mean_{name}") for name in columns]
     return filled.groupBy(*BUCKET).agg(F.count("*").alias("n_ticks"), *means)
 
 

@@ -18,9 +18,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvol.operators.membership import Splits
 from tickvol.operators.ordered import with_offsets
 from tickvol.operators.skew import repeat_rows, salted_join
-from tickvol.operators.slicing import task_count, with_count_below
+from tickvol.operators.slicing import array_literal, task_count, with_count_below
 from tickvol.sources.schemas import BUCKET
 from tickvol.workspace import materialize
 
@@ -39,9 +40,7 @@ def deal(
     ``sizes`` maps the row count to the exact sizes of parts 0, 1, ...; one more part takes the rest.
     """
     n_rows = rows.count()
-    ticket = F.struct("split_no", F.xxhash64(F.lit(seed), "split_no", *keys).alias("hash"), *keys)
-    drawn = rows.withColumn("split_no", _numbers(n_splits)).withColumn("_ticket", ticket)
-
+    drawn = _with_tickets(rows, keys, seed, n_splits)
     ends = list(itertools.accumulate(sizes(n_rows)))
     positions = [end for end in ends if end > 0]
     dealt = with_count_below(drawn, "part", F.col("_ticket"), _tickets_at(drawn, positions, n_rows))
@@ -69,6 +68,36 @@ def shuffle_split(
     return dealt.withColumn("is_test", F.expr("part = 0")).drop("part")
 
 
+def shuffled(
+    rows: DataFrame,
+    n_splits: int = 5,
+    test_share: float = 0.2,
+    seed: int = DEFAULT_SEED,
+    keys: Sequence[str] = tuple(BUCKET),
+) -> Splits:
+    """The splits of ``shuffle_split``, with every row once."""
+    n_rows, drawn = rows.count(), _with_tickets(rows, keys, seed, n_splits)
+    last_tested = _tickets_at(drawn, [share_of(n_rows, test_share)] if n_rows else [], n_rows)
+    cuts = array_literal(last_tested, drawn.schema["_ticket"].dataType)
+    return Splits.holdout(rows, *(_ticket(str(n), keys, seed) <= F.get(cuts, n) for n in range(n_splits)))
+
+
+def expanding_windows(rows: DataFrame, n_blocks: int = 7, gap: int = 1, order: str = "time_id") -> Splits:
+    """Cut the values of ``order`` into blocks. Split s trains on blocks 0 to s, skips ``gap`` and tests the next."""
+    if gap < 0:
+        raise ValueError(f"a gap cannot be negative, got {gap}")
+    blocks, block = blocked_kfold_split(rows, order, n_blocks).withColumnRenamed("fold", "block"), F.col("block")
+    return Splits.where(blocks, [(block <= last, block == last + gap + 1) for last in range(n_blocks - gap - 1)])
+
+
+def latest_held_out(rows: DataFrame, test_share: float = 0.2, order: str = "time_id") -> Splits:
+    """One split that tests the rows with the highest values of ``order``: that share of the values, rounded up."""
+    groups, n_groups = with_offsets(materialize(rows.select(order).distinct(), "groups"), [order], F.lit(1))
+    tested = groups.where(F.col("offset") >= n_groups - share_of(n_groups, test_share))
+    [first_tested] = tested.agg(F.min(order)).first()
+    return Splits.holdout(rows, F.col(order) >= F.lit(first_tested))
+
+
 def holdout_split(
     rows: DataFrame, test_share: float = 0.3, seed: int = DEFAULT_SEED, keys: Sequence[str] = tuple(BUCKET)
 ) -> DataFrame:
@@ -144,6 +173,16 @@ def _numbers(count: int) -> Column:
     return F.expr(f"explode(sequence(0, {count - 1}))")
 
 
+def _ticket(split_no: str, keys: Sequence[str], seed: int) -> Column:
+    """A row's place in the random order of a split."""
+    listed = ", ".join(keys)
+    return F.expr(f"struct({split_no} AS split_no, xxhash64({int(seed)}, {split_no}, {listed}) AS hash, {listed})")
+
+
+def _with_tickets(rows: DataFrame, keys: Sequence[str], seed: int, n_splits: int) -> DataFrame:
+    return rows.withColumn("split_no", _numbers(n_splits)).withColumn("_ticket", _ticket("split_no", keys, seed))
+
+
 def _tickets_at(drawn: DataFrame, positions: Sequence[int], n_rows: int) -> list[dict]:
     """Split after split, the tickets at these positions (from 1) of its order.
 

@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.functions.numeric import is_finite, stable_mean
-from tickvol.operators.features import volatility_breakdown
 from tickvol.operators.labels import usable_targets
-from tickvol.operators.microstructure import liquidity_features, trade_features
 from tickvol.operators.skew import many_to_many_join, repeat_rows, salted_join
 from tickvol.operators.ticks import IS_PLACED
 from tickvol.sources.schemas import BUCKET
-from tickvol.workspace import materialize
 
 WIDE_FEATURES = (
     "vol",
@@ -44,9 +41,20 @@ def book_buckets(book: DataFrame) -> DataFrame:
     return book.where(IS_PLACED).select(*BUCKET).distinct()
 
 
+def trade_counts(trades: DataFrame) -> DataFrame:
+    """``n_trades``, the number of trade rows, per bucket."""
+    return trades.dropna(subset=BUCKET).groupBy(*BUCKET).agg(F.count("*").alias("n_trades"))
+
+
+def mean_labels(targets: DataFrame) -> DataFrame:
+    """The mean ``target`` and the number ``n_targets`` of the usable labels, per bucket that has any."""
+    summary = stable_mean("target").alias("target"), F.count("*").alias("n_targets")
+    return usable_targets(targets).groupBy(*BUCKET).agg(*summary)
+
+
 def traded_buckets(features: DataFrame, trades: DataFrame) -> DataFrame:
     """The feature rows of the buckets that have trades, with their number of trade rows in ``n_trades``."""
-    return features.join(trades.groupBy(*BUCKET).agg(F.count("*").alias("n_trades")), BUCKET)
+    return features.join(trade_counts(trades), BUCKET)
 
 
 def distinct_training_rows(traded: DataFrame, targets: DataFrame) -> DataFrame:
@@ -63,12 +71,7 @@ def training_set(features: DataFrame, trades: DataFrame, targets: DataFrame) ->
 
 def with_label_and_weight(traded: DataFrame, targets: DataFrame) -> DataFrame:
     """The traded buckets that have usable targets, with their mean ``target``, ``n_targets`` and ``weight``."""
-    labels = (
-        usable_targets(targets)
-        .groupBy(*BUCKET)
-        .agg(stable_mean("target").alias("target"), F.count("*").alias("n_targets"))
-    )
-    return traded.join(labels, BUCKET).withColumn("weight", F.expr("n_trades * n_targets"))
+    return _with_weight(traded.join(mean_labels(targets), BUCKET))
 
 
 def weighted_training_set(features: DataFrame, trades: DataFrame, targets: DataFrame) -> DataFrame:
@@ -76,21 +79,12 @@ def weighted_training_set(features: DataFrame, trades: DataFrame, targets: DataF
 
     A weighted least-squares fit on this table equals the plain fit on the repeated rows.
     """
-    labelled = with_label_and_weight(traded_buckets(features, trades), targets)
-    return labelled.drop("row_id", "n_trades", "n_targets")
+    return joined_training_set(features, trade_counts(trades), mean_labels(targets))
 
 
-def wide_features(book: DataFrame, trades: DataFrame) -> DataFrame:
-    """The ``WIDE_FEATURES`` of every bucket of the book; null where a bucket has no valid trade or quote."""
-    breakdown = volatility_breakdown(book, [300]).select(*BUCKET, "vol", "vol2", "local_vol", "vol_from_300")
-    volatility = materialize(breakdown, "volatility")
-    market = volatility.groupBy("time_id").agg(stable_mean("vol").alias("market_vol"))
-    return (
-        salted_join(volatility, market, ["time_id"])
-        .join(trade_features(trades), BUCKET, "left")
-        .join(liquidity_features(book), BUCKET, "left")
-        .select(*BUCKET, *WIDE_FEATURES)
-    )
+def joined_training_set(features: DataFrame, counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``weighted_training_set`` from tables with one row per bucket: ``trade_counts`` and ``mean_labels``."""
+    return _with_weight(features.join(counts, BUCKET).join(labels, BUCKET)).drop("row_id", "n_trades", "n_targets")
 
 
 def bucket_coverage(book: DataFrame, trades: DataFrame, targets: DataFrame) -> DataFrame:
@@ -116,3 +110,7 @@ def bucket_coverage(book: DataFrame, trades: DataFrame, targets: DataFrame) -> D
                     ELSE 'ok' END AS status""",
         )
     )
+
+
+def _with_weight(labelled: DataFrame) -> DataFrame:
+    return labelled.withColumn("weight", F.expr("n_trades * n_targets"))

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvol.jobs import boosted, folds, predict, promotion, search
+from tickvol.functions.metrics import pinball_loss
+from tickvol.jobs import boosted, folds, own_models, pipelines, predict, promotion, search
 from tickvol.models.validation import CrossValidation
+from tickvol.operators.splits import expanding_windows
 from tickvol.operators.training import WIDE_FEATURES
 from tickvol.plans.dataset import Dataset
-from tickvol.workspace import scratch_path
+from tickvol.sources import files
+from tickvol.workspace import scratch_path, small_table
 
+_SPREAD2 = """if(least(bid_price2, ask_price2) > 0 AND greatest(bid_price2, ask_price2) < double('infinity'),
+    ask_price2 - bid_price2, NULL) AS spread2"""
 _WIDE_SCORES = """row_id string, vol double, vol2 double, local_vol double, vol_from_300 double, trade_vol double,
     total_shares bigint, mean_spread double, mean_depth double, mean_imbalance double, market_vol double,
     target double"""
@@ -60,7 +68,8 @@ def wide_grouped_kfold_job(spark: SparkSession, folder: str) -> DataFrame:
 def tuned_fold_models(spark: SparkSession, folder: str) -> DataFrame:
     """The nodes of five fold models with all settings of the latest tuning run, and the data in each node."""
     data = Dataset(spark, folder)
-    return folds.publish_fold_models(spark, data.inputs, data.path("model_runs"), scratch_path(spark, "kfold"))
+    nodes = folds.publish_fold_models(spark, data.inputs, data.path("model_runs"), scratch_path(spark, "kfold"))
+    return nodes.drop("default_left", "categories")
 
 
 def retrain_promote_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +128,42 @@ def boosted_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     return search.cross_validate(spark, Dataset(spark, folder).inputs, scratch_path(spark, "validation"))
 
 
+def custom_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stumps that also see the level-2 spread, validated by pinball loss on expanding windows with a gap."""
+    data, output = Dataset(spark, folder), scratch_path(spark, "custom")
+    splits = CrossValidation(
+        splitter=partial(expanding_windows, n_blocks=7, gap=1),
+        features=("vol", "vol2", "mean_spread2"),
+        learner="rows",
+        metric=partial(pinball_loss, quantile=0.9),
+    )
+    inputs, unseen_book = replace(data.inputs, extra_columns=[_SPREAD2]), data.path("book_test")
+    scored = own_models.validate_and_score(spark, inputs, unseen_book, output, splits=splits, carry_extras=False)
+    return scored.drop("vol", "vol2")
+
+
+def categorical_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The unseen book, scored by stumps that split on sets of stocks and learn where missing trade volatility goes."""
+    data, output = Dataset(spark, folder), scratch_path(spark, "categorical")
+    book, trades = data.path("book_test"), data.path("trade_test")
+    scored = own_models.train_with_categories(spark, data.inputs, book, output, trades)
+    return scored.drop("stock_id").withColumnsRenamed({"measured_trade_vol": "trade_vol", "best_loss": "best_rmspe"})
+
+
+def bagged_boosting_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bucket's draws, leaves and prediction under trees that each learn from a random half of the buckets."""
+    return boosted.train_bagged(spark, Dataset(spark, folder).inputs, scratch_path(spark, "bagged"))
+
+
+def pipeline_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The unseen book, scored by a Spark ML pipeline after it was fitted, saved and loaded again."""
+    data, run = Dataset(spark, folder), scratch_path(spark, "run")
+    if pipelines.train_pipeline(spark, data.inputs, run).isEmpty():
+        return small_table(spark, [], "row_id string, target double")
+    saved, output = files.join(run, "pipeline"), files.join(run, "scoring")
+    return pipelines.score_with_pipeline(spark, data.path("book_test"), saved, output)
+
+
 def _by_rmspe(trials: DataFrame) -> DataFrame:
     names = {f"{summary}_score": f"{summary}_rmspe" for summary in ("mean", "median", "std")}
     return trials.drop("metric", "best_rounds").withColumnsRenamed(names)

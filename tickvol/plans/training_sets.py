@@ -33,6 +33,19 @@ def wide_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.build_wide_training_set(spark, Dataset(spark, folder).inputs, scratch_path(spark, "training"))
 
 
+def sharded_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted training set, joined without a shuffle from tables that were stored in matching shards."""
+    return prepare.build_training_store(spark, Dataset(spark, folder).inputs, scratch_path(spark, "store"))
+
+
+def relabelled_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted training set after later label deliveries, with the stored features left where they lie."""
+    data, store, labels = Dataset(spark, folder), scratch_path(spark, "store"), scratch_path(spark, "labels")
+    prepare.build_training_store(spark, data.inputs, store)
+    prepare.upsert_labels(spark, data.path("target_lines"), labels, data.inputs.targets)
+    return prepare.relabel_training_store(spark, store, labels)
+
+
 def bucket_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which buckets the training joins lose or multiply, and why."""
     data = Dataset(spark, folder)

@@ -5,13 +5,13 @@ from __future__ import annotations
 import functools
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegralType, LongType, NumericType, StructField, StructType
 
 from tickvol.sources import files, schemas
 from tickvol.sources.stored_table import StoredTable
@@ -25,24 +25,32 @@ _ROW_BITS = 36
 # The files' numbers are broadcast.
 MAX_NUMBERED_FILES = 2_000_000
 
+FieldTest = Callable[[StructField], bool]
 
-def read_table(spark: SparkSession, path: str, schema: StructType, id_column: str | None = None) -> DataFrame:
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, id_column: str | None = None, also: FieldTest | None = None
+) -> DataFrame:
     """Read a Parquet file, a folder of them (partitioned or not) or a stored table as ``schema``.
 
-    If the files lack ``id_column``, the order of the files by path and of the rows in each stands in for it.
+    If the files lack ``id_column``, the order of the files by path and of the rows in each stands in for it. ``also``
+    picks further columns, which keep their stored types.
     """
     files.require_present(spark, path)
     stored = StoredTable(spark, path)
     if not stored.exists:
-        return _read_parquet(spark, [path], schema, id_column)
+        return _read_parquet(spark, [path], schema, id_column, also)
     rows = stored.read()
     schemas.check_schema(rows.schema, schema, path)
-    return cast_to(rows, schema)
+    return cast_to(rows, _with_further(schema, rows.schema, also))
 
 
-def read_book(spark: SparkSession, path: str) -> DataFrame:
-    """Order-book snapshots, from one table or from one ``stock_id=N`` folder per stock."""
-    return read_table(spark, path, schemas.BOOK, "tick_id")
+def read_book(spark: SparkSession, path: str, with_extras: bool = False) -> DataFrame:
+    """Order-book snapshots, from one table or from one ``stock_id=N`` folder per stock.
+
+    ``with_extras`` also keeps the numeric columns that it has beyond the standard ones.
+    """
+    return read_table(spark, path, schemas.BOOK, "tick_id", _is_plain_number if with_extras else None)
 
 
 def read_stock_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -109,7 +117,7 @@ def scan_schema(found: StructType, declared: StructType) -> StructType:
 
 
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+    return rows.selectExpr(*(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
 def _typed_targets(text: DataFrame, path: str) -> DataFrame:
@@ -119,8 +127,22 @@ def _typed_targets(text: DataFrame, path: str) -> DataFrame:
     return text.select(*keys, F.col("target").try_cast("double").alias("target"))
 
 
+def _is_plain_number(field: StructField) -> bool:
+    return field.name.isidentifier() and isinstance(field.dataType, NumericType)
+
+
+def _with_further(declared: StructType, found: StructType, also: FieldTest | None) -> StructType:
+    further = (field for field in found if also and field.name not in declared.names and also(field))
+    return StructType([*declared, *further])
+
+
 def _read_parquet(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, id_column: str | None, **options: str
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    id_column: str | None,
+    also: FieldTest | None = None,
+    **options: str,
 ) -> DataFrame:
     try:
         found = spark.read.options(**options).parquet(*paths).schema
@@ -129,6 +151,7 @@ def _read_parquet(
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not files.exists(spark, f"{paths[0]}/_SUCCESS"):
             raise
         found = schema
+    schema = _with_further(schema, found, also)
     numbered = id_column is not None and id_column not in found.names
     required = StructType([field for field in schema if not (numbered and field.name == id_column)])
     schemas.check_schema(found, required, paths[0])

@@ -58,7 +58,8 @@ BOOK_LISTING = _table(list_name=_STRING, folder_path=_STRING)
 
 def weighted_training_set(features: Sequence[str]) -> StructType:
     """A written training table, as the training jobs read it back."""
-    return _table(stock_id=_LONG, time_id=_LONG, **dict.fromkeys(features, _DOUBLE), target=_DOUBLE, weight=_LONG)
+    numbers = {name: _DOUBLE for name in features if name not in BUCKET}
+    return _table(stock_id=_LONG, time_id=_LONG, **numbers, target=_DOUBLE, weight=_LONG)
 
 
 class SchemaError(ValueError):
