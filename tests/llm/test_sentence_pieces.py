@@ -38,13 +38,24 @@ def test_ids_and_texts_equal_the_library(spark, model, library):
     assert_same_rows(encoded.withColumn("text", decode_pieces("ids", model)), expected)
 
 
-def test_a_run_without_any_cut_still_round_trips(spark, model):
-    rows = [(1, "a" * 300_000), (2, "ée" * 5000)]
+def test_long_runs_without_any_cut_equal_the_library_and_round_trip(spark, model, library):
+    gene = "".join(random.Random(3).choices("acgt", k=50_000))
+    rows = [*enumerate(["=" * 2000, "a" * 3000, "a" * 300_000, "ée" * 5000, gene, f"x{' ' * 4001}{gene[:5000]}."])]
     encoded = encode_pieces(documents(spark, rows), model)
-    assert_same_rows(encoded.select("doc_id", decode_pieces("ids", model)), rows)
+    expected = [(doc_id, library.encode(text), text) for doc_id, text in rows]
+    assert_same_rows(encoded.withColumn("text", decode_pieces("ids", model)), expected)
+
+
+def test_the_carried_fold_equals_the_library_on_any_text(spark, model, library):
+    chance = random.Random(4)
+    texts = [*ODD_TEXTS[2:9], *("".join(chance.choices(list(model.pieces), k=30)) for _ in range(300))]
+    table = small_table(spark, [(f" {text}",) for text in texts], "word string")
+    expected = [(f" {text}", library.encode(text)) for text in texts]
+    assert_same_rows(segment_words(table, model, longest_in_row=0), expected)
 
 
-def test_a_unigram_model_takes_the_highest_score(spark):
+@pytest.mark.parametrize("longest_in_row", [0, 100])
+def test_a_unigram_model_takes_the_highest_score(spark, longest_in_row):
     chance = random.Random(2)
     spellings = {"".join(chance.choices("abc", k=chance.randint(2, 4))) for _ in range(40)} | set("abc")
     pieces = {piece: (300 + number, -chance.uniform(1, 9)) for number, piece in enumerate(sorted(spellings))}
@@ -56,7 +67,7 @@ def test_a_unigram_model_takes_the_highest_score(spark):
 
     words = {("".join(chance.choices("abc", k=chance.randint(1, 14))),) for _ in range(200)}
     table = small_table(spark, [*words, ("aé",)], "word string")
-    found = dict(segment_words(table, PieceModel(pieces, first_byte_id=3, is_bpe=False)).collect())
+    found = dict(segment_words(table, PieceModel(pieces, first_byte_id=3, is_bpe=False), longest_in_row).collect())
     assert found.pop("aé") == [pieces["a"][0], 3 + 0xC3, 3 + 0xA9]
     assert all(sum(map(scores.get, ids)) == pytest.approx(best(word)) for word, ids in found.items())
 

@@ -29,7 +29,6 @@ from tickvol.llm.piece_lattice import SPACE_MARK, PieceModel, segment_words
 from tickvol.llm.tasks import Columns, chunked_udf, map_batches, map_groups, readable, store, store_bucketed
 from tickvol.llm.words import Words, hash_strings
 
-MAX_WORD_BYTES = 1024
 BLOCK_BYTES = 16 << 20
 REGION_BYTES = 8 << 30
 
@@ -50,10 +49,9 @@ def encode_pieces(
 ) -> DataFrame:
     """``doc_id, ids`` for every input row, null ids and repeats included. Other columns are ignored.
 
-    A null or empty text has no ids. A run of more than ``MAX_WORD_BYTES`` bytes without a cut, such as one letter
-    over and over, is cut there anyway; it decodes to the same text, but the pieces at that cut may differ from the
-    library's. ``round_trip`` adds ``decoded``, what ``decode_pieces`` makes of the ids, without a further pass.
-    The sizes of blocks and regions bound a task's memory and have no effect on the result.
+    The ids are those of the ``sentencepiece`` library, for texts and words of any length. A null or empty text has no
+    ids, and an empty table gives no rows. ``round_trip`` adds ``decoded``, what ``decode_pieces`` makes of the ids,
+    without a further pass. The sizes of blocks and regions bound a task's memory and have no effect on the result.
     """
     text = F.replace(readable("text"), F.lit(SPACE_MARK), F.lit(" "))
     lead = F.when(F.lit(model.leading_space) & (F.col("text") != ""), " ").otherwise("")
@@ -109,16 +107,9 @@ def _joinable_bytes(model: PieceModel) -> np.ndarray:
 
 def _split(texts: pa.Array, joinable: np.ndarray) -> Words:
     data, offsets = bytes_of(texts)
-    starts_word = np.ones(len(data) + 1, bool)
-    starts_word[1:-1] = ~joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
-    starts_word[offsets] = True
-    cuts = np.flatnonzero(starts_word)
-    for long in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
-        forced = np.arange(cuts[long], cuts[long + 1], MAX_WORD_BYTES)
-        for _ in range(3):
-            forced -= data[forced] & 0xC0 == 0x80
-        starts_word[forced] = True
-    return Words.cut(data, offsets, starts_word[:-1])
+    starts_word = np.ones(len(data), bool)
+    starts_word[1:] = ~joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    return Words.cut(data, offsets, starts_word)
 
 
 def _make_blocks(batch: pa.RecordBatch, joinable: np.ndarray, block_bytes: int) -> Iterator[Columns]:

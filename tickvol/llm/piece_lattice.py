@@ -1,4 +1,4 @@
-"""Split words into SentencePiece pieces with a relational lattice. All of it runs as Spark SQL.
+"""Split words into SentencePiece pieces with a relational lattice, in Spark SQL.
 
 A word's substrings, up to the length of the longest piece, are joined to the piece table. The matches are the
 edges of the word's lattice. They are grouped by word, and a fold over them in order of their ends keeps the best
@@ -8,23 +8,31 @@ For a unigram model, the best path has the highest sum of scores. The scores of
 their sum means nothing. There the result of merging is the one path on which every two neighbours are
 *compatible*: merging their joined text gives just those two. So the fold rules out every other transition, and
 finds exactly the pieces that the ``sentencepiece`` library does.
+
+A lattice is a few hundred times the size of its word. That of a very long word, such as a gene, would not fit into a
+row. The same fold is then carried along the word in a task, and takes in each position's edges as it gets there.
 """
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvol.llm.tasks import chunked_udf
 from tickvol.sources import files
 from tickvol.workspace import small_table
 
 SPACE_MARK = "▁"
 MAX_PIECES = 1 << 20
+LONGEST_LATTICE_ROW = 1024
 
 _WORD_BYTES_PER_TASK = 1 << 18
 _NEVER = 2**31 - 1
@@ -105,11 +113,26 @@ class PieceModel:
         is_bpe = all(score.is_integer() for _, score in pieces.values())
         return cls(pieces, model.piece_to_id("<0x00>"), is_bpe, probe.startswith(" "))
 
+    @property
+    def unknown_score(self) -> float:
+        """As in the library, a character without a piece scores 10 below the worst piece."""
+        return 0.0 if self.is_bpe else min((score for _, score in self.pieces.values()), default=0.0) - 10
+
+
+def segment_words(words: DataFrame, model: PieceModel, longest_in_row: int = LONGEST_LATTICE_ROW) -> DataFrame:
+    """Add ``ids`` to the rows of a stored table with a non-empty ``word``. The edges are never shuffled.
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids`` to the rows of a stored table with a non-empty ``word``. The edges are never shuffled."""
+    ``longest_in_row`` is the most bytes of a word whose lattice is held in a row. It has no effect on the result.
+    """
     if len(model.pieces) > MAX_PIECES:
         raise ValueError(f"the piece table is broadcast, and may have at most {MAX_PIECES} rows")
+    carried = words.sparkSession.sparkContext.broadcast(_CarriedFold(model))
+    is_long = F.octet_length("word") > longest_in_row
+    fold_along = chunked_udf(lambda long: carried.value.ids(long), "array<int>")
+    return _fold_in_rows(words.where(~is_long), model).union(words.where(is_long).select("*", fold_along("word")))
+
+
+def _fold_in_rows(words: DataFrame, model: PieceModel) -> DataFrame:
     spark = words.sparkSession
     pieces = F.broadcast(small_table(spark, _piece_rows(model), _PIECES))
     # Few pieces are long, so a substring's length is bounded by the longest piece that ends like it.
@@ -123,9 +146,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .join(pieces, F.expr("piece = substr(word, start + 1, stop - start)"), "left")
         .where("id IS NOT NULL OR stop - start = 1")
     )
-    # As in the library, a character without a piece scores 10 below the worst piece.
-    unknown = 0.0 if model.is_bpe else min((score for _, score in model.pieces.values()), default=0.0) - 10
-    edge = F.struct("stop", "start", "id", F.coalesce("score", F.lit(unknown)).alias("score"), "rank", "spines")
+    score = F.coalesce("score", F.lit(model.unknown_score)).alias("score")
+    edge = F.struct("stop", "start", "id", score, "rank", "spines")
     lattices = edges.groupBy("word_no").agg(
         *(F.first(name).alias(name) for name in words.columns), F.collect_list(edge).alias("lattice")
     )
@@ -145,10 +167,78 @@ def _numbered_and_spread(words: DataFrame) -> DataFrame:
     return numbered.repartition(max(n_tasks, words.sparkSession.sparkContext.defaultParallelism), "word_no")
 
 
-def _piece_rows(model: PieceModel) -> Iterator[tuple]:
+class _CarriedFold:
+    """The folds of the lattice, with no more state than where the best last edge to each position starts."""
+
+    def __init__(self, model: PieceModel):
+        self.model, self.unknown_score = model, model.unknown_score
+
+    def ids(self, words: pa.Array) -> pa.ListArray:
+        best_starts = self._by_compatibility if self.model.is_bpe else self._by_score
+        return pa.array([self._spell(word, best_starts(word)) for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    def _edges(self, word: str) -> Iterator[tuple[int, list[int]]]:
+        """For each position, the starts of the edges to it. The single character comes last."""
+        pieces, longest = self.model.pieces, self._longest
+        for stop in range(1, len(word) + 1):
+            yield stop, [*(at for at in range(max(stop - longest, 0), stop - 1) if word[at:stop] in pieces), stop - 1]
+
+    def _by_compatibility(self, word: str) -> array:
+        best = array("q", [0])
+        for stop, starts in self._edges(word):
+            sound = (at for at in starts[:-1] if self._stay_apart(word[best[at] : at], word[at:stop]))
+            best.append(next(sound, stop - 1))
+        return best
+
+    def _by_score(self, word: str) -> array:
+        best, scores, unknown = array("q", [0]), array("d", [0]), (None, self.unknown_score)
+        for stop, starts in self._edges(word):
+            totals = {at: scores[at] + self.model.pieces.get(word[at:stop], unknown)[1] for at in starts}
+            best.append(max(totals, key=totals.get))
+            scores.append(totals[best[-1]])
+        return best
+
+    def _spell(self, word: str, best: array) -> list[int]:
+        backwards, stop, model = [], len(word), self.model
+        while stop:
+            piece, stop = word[best[stop] : stop], best[stop]
+            as_bytes = (model.first_byte_id + byte for byte in reversed(piece.encode()))
+            backwards += [model.pieces[piece][0]] if piece in model.pieces else as_bytes
+        return backwards[::-1]
+
+    @functools.cached_property
+    def _longest(self) -> int:
+        return max(map(len, self.model.pieces), default=1)
+
+    @functools.cached_property
+    def _stay_apart(self) -> Callable[[str, str], bool]:
+        """Whether merging the joined text of two neighbours, of which the first may be empty, gives just those."""
+        ranks = _merge_ranks(self.model)
+
+        @functools.lru_cache(1 << 16)
+        def stay_apart(left: str, right: str) -> bool:
+            symbols = list(left + right)
+            while (merge := _next_merge(symbols, ranks))[0] != _NEVER:
+                symbols[merge[1]] += symbols.pop(merge[1] + 1)
+            return symbols == [*filter(None, (left, right))]
+
+        return stay_apart
+
+
+def _merge_ranks(model: PieceModel) -> dict[str, int]:
     scores = sorted({score for _, score in model.pieces.values()}, reverse=True)
     rank_of_score = {score: rank for rank, score in enumerate(scores, 1)}
-    ranks = {piece: rank_of_score[score] for piece, (_, score) in model.pieces.items() if len(piece) > 1}
+    return {piece: rank_of_score[score] for piece, (_, score) in model.pieces.items() if len(piece) > 1}
+
+
+def _next_merge(symbols: Sequence[str], ranks: Mapping[str, int]) -> tuple[int, int]:
+    """The rank and the place of the two neighbours that are merged next."""
+    pairs = ((ranks.get(left + right, _NEVER), i) for i, (left, right) in enumerate(zip(symbols, symbols[1:])))
+    return min(pairs, default=(_NEVER, 0))
+
+
+def _piece_rows(model: PieceModel) -> Iterator[tuple]:
+    ranks = _merge_ranks(model)
     for piece, (number, score) in model.pieces.items():
         if not model.is_bpe:
             yield piece, number, score, None, None
@@ -161,8 +251,7 @@ def _spines(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
     symbols, made, now = list(piece), [0] * len(piece), 0
     spines = [0] * (2 * len(piece))
     while True:
-        pairs = ((ranks.get(left + right, _NEVER), i) for i, (left, right) in enumerate(zip(symbols, symbols[1:])))
-        rank, at = min(pairs, default=(_NEVER, 0))
+        rank, at = _next_merge(symbols, ranks)
         now = max(now, rank)
         spines[2 * len(symbols[-1]) - 2] = made[-1] << 32 | now
         spines[2 * len(symbols[0]) - 1] = made[0] << 32 | now
