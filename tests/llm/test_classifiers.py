@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +21,63 @@ def test_the_sample_is_bounded_and_keeps_rare_classes(spark):
     labels = table.selectExpr("doc_id", "if(doc_id < 10, 'rare', if(doc_id < 20, NULL, 'common')) AS label")
     counts = dict(training_sample(table, labels, 100, 200).groupBy("label").count().collect())
     assert counts == {"rare": 10, "common": 90}
+    texts = training_sample(table, labels, 2000, 200, max_bytes=4000).toPandas()["text"]
+    assert texts.str.len().sum() == pytest.approx(4000, rel=0.2)
+
+
+def plain_features(text: str) -> dict[tuple, float]:
+    """Words, stems, pairs and skip-grams as tuples, with the value that each has if only toxic texts have it."""
+    words = [word.lower().strip(".,!") for word in text.split()]
+    stems = {(length, word[:length]): 4.0 for word in words for length in (None, 4, 6)}
+    return stems | {(gap, *pair): 1.2 for gap in (1, 2, 3) for pair in zip(words, words[gap:])}
+
+
+def plain_ftrl(shards: list[list], params: FtrlParams):
+    """The scoring function of FTRL-proximal as published, an example and a feature at a time."""
+    examples = [row for shard in shards for row in shard]
+    n_texts = Counter(feature for row in examples for feature in plain_features(row.text).items())
+    n_toxic = Counter(feature for row in examples if row.label for feature in plain_features(row.text).items())
+    shared = [feature for feature, count in n_texts.items() if count > 1]
+    average = sum(n_toxic[feature] for feature in shared) / (sum(n_texts[feature] for feature in shared) + 1)
+    leans = {key: (n_toxic[key] - average * n_texts[key]) / (n_texts[key] + 4) / (1 - average) for key in shared}
+    values = {"intercept": 1.0} | {name: full * lean**2 for (name, full), lean in leans.items() if lean > 0}
+
+    def weight(z, n):
+        rate = params.alpha / (params.beta + math.sqrt(n))
+        return 0.0 if abs(z) <= params.l1 else (math.copysign(params.l1, z) - z) / (1 / rate + params.l2)
+
+    def score(text, state):
+        present = [name for name in ["intercept", *plain_features(text)] if name in values]
+        return present, 1 / (1 + math.exp(3 - sum(weight(*state[name]) * values[name] for name in present)))
+
+    def learn(shard, state):
+        for row in shard * params.epochs:
+            present, probability = score(row.text, state)
+            for name in present:
+                (z, n), gradient = state[name], (probability - row.label) * values[name]
+                sigma = (math.sqrt(n + gradient**2) - math.sqrt(n)) / params.alpha
+                state[name] = z + gradient - sigma * weight(z, n), n + gradient**2
+        return state
+
+    mixed = dict.fromkeys(values, (0.0, 0.0))
+    for _ in range(params.mixes):
+        states = [learn(shard, dict(mixed)) for shard in shards]
+        mixed = {name: tuple(np.mean([state[name] for state in states], axis=0)) for name in values}
+    return lambda text: score(text, mixed)[1]
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 5000])
+def test_toxicity_equals_plain_ftrl_on_all_features_of_the_whole_sample(spark, shard_bytes):
+    # Made-up toxicity: each of thirty phrases stands in just two texts, mostly of different shards.
+    rows = [(i, prose(i, 15) + f" so x{i // 4} you!" * (i % 2)) for i in range(120)]
+    table, params = documents(spark, rows), FtrlParams(l1=0.02, shard_bytes=shard_bytes)
+    labels = table.selectExpr("doc_id", "int(doc_id % 2) AS toxic", "int(doc_id % 2) AS label")
+    sample = training_sample(table, labels, 999, shard_bytes).orderBy("draw").collect()
+    score = plain_ftrl([[row for row in sample if row.shard == own] for own in {row.shard for row in sample}], params)
+
+    rows += [(200 + i, f"{prose(200 + i, 15)} x{i}") for i in range(20)]
+    scored = score_toxicity(documents(spark, rows), train_toxicity(table, labels, params))
+    assert_same_rows(scored.drop("predicted"), [(doc_id, score(text)) for doc_id, text in rows], tolerance=1e-5)
 
 
 @pytest.fixture(scope="module")

@@ -6,14 +6,15 @@ so they can be hashed to 64 bits, where they do not collide, and the model is st
 
 A few words make a text toxic, among thousands that say nothing. A feature's value is therefore not 1 but how
 far it leans towards toxic texts, much as in Wang and Manning, "Baselines and bigrams" (2012). Shards of the
-training sample then learn side by side from a common state, and their states are averaged.
+training sample then learn side by side from a common state, and their states are averaged. Leans are counted over
+the whole sample, and nothing but the penalty limits the number of weights.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.functions.numeric import ColumnOrName
-from tickvol.llm.arrays import HASH_BASE, find_sorted, first_in_row, lists, mix, starts_run
+from tickvol.llm.arrays import HASH_BASE, binaries, bytes_of, find_sorted, first_in_row, lists, mix, starts_run
 from tickvol.llm.tasks import Columns, chunked_udf, map_groups, readable, store
 from tickvol.llm.training_sample import training_sample
 from tickvol.llm.words import Words, hash_strings
@@ -37,6 +38,10 @@ _PRIOR_MARGIN = -3.0
 _PRIOR_TEXTS = 4
 # The value of a word, and of a feature of several words, that only toxic texts have.
 _WORD_VALUE, _PHRASE_VALUE = 4.0, 1.2
+# The low bits of a feature's hash: one tells whether it spans words, and one is left for the label of its text.
+_IS_PHRASE, _IS_TOXIC = np.uint64(2), np.uint64(1)
+# Changes of the state are whole multiples of this, so that they add up alike in any order.
+_STATE_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -50,8 +55,7 @@ class FtrlParams:
         alpha, beta: a feature's learning rate is ``alpha / (beta + root of its summed squared gradients)``.
         l1, l2: the penalties.
         mixes, epochs: the shards' states are averaged ``mixes`` times, each after ``epochs`` passes.
-        max_rows: the most labelled documents that are learnt from.
-        max_features: the most features that may get a weight.
+        max_rows, max_bytes: the most labelled documents that are learnt from, and about the most text in them.
         shard_bytes: the text that one task learns from.
     """
 
@@ -65,7 +69,7 @@ class FtrlParams:
     mixes: int = 4
     epochs: int = 3
     max_rows: int = 20_000
-    max_features: int = 50_000
+    max_bytes: int = 256 << 20
     shard_bytes: int = 4 << 20
 
 
@@ -95,8 +99,10 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, params: FtrlParams =
     gives every text the same low score.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
-    sample = training_sample(documents, marks, params.max_rows, params.shard_bytes)
-    features, values = _leaning_features(sample, params)
+    sample = training_sample(documents, marks, params.max_rows, params.shard_bytes, params.max_bytes)
+    shards = [shard for (shard,) in sample.select("shard").distinct().collect()]
+    n_tasks = max(shards, default=0) + 1
+    features, values = _leaning_features(sample, params, n_tasks)
     listed = chunked_udf(partial(_coordinates, features=features, params=params), "array<bigint>")
     examples = store(sample.withColumn("coordinates", listed("text")).drop("text"), "examples")
 
@@ -105,8 +111,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, params: FtrlParams =
     state = np.zeros((2, len(values)))
     for _ in range(params.mixes):
         learn = partial(_learn_shard, state=state, values=values, params=params)
-        learnt = sorted(map_groups(examples, ["shard"], learn, "shard bigint, state binary").collect())
-        state = np.mean([np.frombuffer(shard.state).reshape(2, -1) for shard in learnt] or [state], axis=0)
+        changes = _map_shards(examples, n_tasks, learn, "coordinate bigint, z bigint, n bigint")
+        changed, *totals = changes.groupBy("coordinate").sum("z", "n").toArrow().columns
+        state[:, changed.to_numpy()] += np.stack(totals) * _STATE_UNIT / max(len(shards), 1)
     intercept, weights = np.split(_weights(*state, params) * values, [1])
     return ToxicityModel(params, _PRIOR_MARGIN + intercept.item(), features[weights != 0], weights[weights != 0])
 
@@ -122,23 +129,23 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.score("text") < threshold)
 
 
-def _features(texts: pa.Array, params: FtrlParams) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """For one kind of feature after the other: the rows, the hashes, and whether they span several words."""
+def _features(texts: pa.Array, params: FtrlParams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one kind of feature after the other, the rows and the hashes."""
     words = Words.split(texts)
     spelling = pc.utf8_trim(pc.utf8_lower(words.distinct), _PUNCTUATION)
-    row, word = words.row, hash_strings(spelling)[words.code]
+    row, word, high_bits = words.row, hash_strings(spelling)[words.code], ~(_IS_PHRASE | _IS_TOXIC)
 
     def extended(heads: np.ndarray, distance: int) -> np.ndarray:
         return heads[: len(word[distance:])] * HASH_BASE + word[distance:]
 
-    def within_texts(hashes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    def within_texts(hashes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
         inside = row[distance:] == row[: len(hashes)]
-        return row[distance:][inside], hashes[inside], True
+        return row[distance:][inside], hashes[inside] & high_bits | _IS_PHRASE
 
-    yield row, word, False
+    yield row, word & high_bits
     for length in params.stem_chars:
         stems = hash_strings(pc.utf8_slice_codeunits(spelling, 0, length))
-        yield row, mix(stems + np.uint64(length))[words.code], False
+        yield row, (mix(stems + np.uint64(length)) & high_bits)[words.code]
     ngram, before_gap = word, mix(word)
     for distance in range(1, params.longest_ngram):
         ngram = extended(ngram, distance)
@@ -150,11 +157,11 @@ def _features(texts: pa.Array, params: FtrlParams) -> Iterator[tuple[np.ndarray,
 def _present(texts: pa.Array, features: np.ndarray, params: FtrlParams) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs, in order, of a text's row and the place of one of the sorted ``features`` that it has."""
     # Nearly all of a text's features are not among them; their top bits tell so without a search.
-    shift = np.uint64(44)
-    may_count = np.zeros(1 << 20, bool)
+    shift = np.uint64(42)
+    may_count = np.zeros(1 << 22, bool)
     may_count[features >> shift] = True
     hits = []
-    for row, hashes, _ in _features(texts, params):
+    for row, hashes in _features(texts, params):
         likely = np.flatnonzero(may_count[(hashes >> shift).view(np.int64)])
         found, place = find_sorted(features, hashes[likely])
         hits.append(row[likely[found]] << 32 | place[found])
@@ -167,32 +174,43 @@ def _coordinates(texts: pa.Array, features: np.ndarray, params: FtrlParams) -> p
     return lists(place + 1, np.searchsorted(row, np.arange(len(texts) + 1)))
 
 
-def _leaning_features(sample: DataFrame, params: FtrlParams) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that lean most surely towards toxic texts, and their values."""
-    schema = "feature bigint, full_value double, n_toxic bigint, n_texts bigint"
-    per_shard = map_groups(sample, ["shard"], partial(_count_features, params=params), schema)
-    sums = F.sum("n_toxic").alias("n_toxic"), F.sum("n_texts").alias("n_texts")
-    counts = store(per_shard.groupBy("feature", "full_value").agg(*sums).where("n_texts > 1"), "feature-counts")
-    average = counts.agg(F.sum("n_toxic") / (F.sum("n_texts") + 1)).first()[0] or 0.0
+def _map_shards(rows: DataFrame, n_tasks: int, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    dealt = rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(n_tasks, "shard")
+    return map_groups(dealt, ["shard"], compute, schema)
 
-    lean = (F.col("n_toxic") - average * F.col("n_texts")) / (F.col("n_texts") + _PRIOR_TEXTS) / (1 - average)
-    valued = counts.where(lean > 0).withColumn("value", F.col("full_value") * lean**2)
-    surest = valued.orderBy(-F.col("value") * F.sqrt("n_texts"), "feature").limit(params.max_features).toArrow()
-    features = surest["feature"].to_numpy().view(np.uint64)
-    return np.sort(features), surest["value"].to_numpy()[np.argsort(features)]
 
+def _leaning_features(sample: DataFrame, params: FtrlParams, n_tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that several texts have and that lean towards toxic ones, and their values.
 
-def _count_features(shard: pa.RecordBatch, params: FtrlParams) -> Columns:
-    """How many of a shard's texts have each feature. Most phrases occur in just one text, and those are left out."""
-    labels, kinds = shard["label"].to_numpy(), []
-    for row, hashes, is_phrase in _features(shard["text"], params):
-        once = first_in_row(row, hashes)
-        features, slot, n_texts = np.unique(hashes[once], return_inverse=True, return_counts=True)
-        n_toxic = np.bincount(slot, labels[row[once]]).astype(np.int64)
-        full_value = np.full(len(features), _PHRASE_VALUE if is_phrase else _WORD_VALUE)
-        reported = n_texts >= (2 if is_phrase else 1)
-        kinds.append([column[reported] for column in (features.view(np.int64), full_value, n_toxic, n_texts)])
-    return [np.concatenate(column) for column in zip(*kinds)]
+    All others have the value 0. The number of features is bounded by the bytes of the sample.
+    """
+    send = partial(_send_features, params=params, n_ranges=n_tasks)
+    ranges = _map_shards(sample, n_tasks, send, "shard int, marked binary")
+    counts = _map_shards(ranges, n_tasks, _count_features, "feature bigint, n_toxic int, n_texts int").toArrow()
+    features, n_toxic, n_texts = (column.to_numpy() for column in counts.columns)
+    features, average = features.view(np.uint64), n_toxic.sum() / (n_texts.sum() + 1)
+
+    lean = (n_toxic - average * n_texts) / (n_texts + _PRIOR_TEXTS) / (1 - average)
+    values = np.where(features & _IS_PHRASE, _PHRASE_VALUE, _WORD_VALUE) * lean**2
+    leaning = np.flatnonzero(lean > 0)
+    in_order = leaning[np.argsort(features[leaning])]
+    return features[in_order], values[in_order]
+
+
+def _send_features(shard: pa.RecordBatch, params: FtrlParams, n_ranges: int) -> Columns:
+    """Every feature once for each text that has it, marked with that text's label and packed by ranges of the hash."""
+    labels, kinds = shard["label"].to_numpy().astype(np.uint64), _features(shard["text"], params)
+    marked = np.sort(np.concatenate([(hashes | labels[row])[first_in_row(row, hashes)] for row, hashes in kinds]))
+    ranges = (marked >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+    return np.arange(n_ranges), binaries(marked, np.searchsorted(ranges, np.arange(n_ranges + 1, dtype=np.uint64)))
+
+
+def _count_features(sent: pa.RecordBatch) -> Columns:
+    marked = np.sort(bytes_of(sent["marked"])[0].view(np.uint64))
+    features = marked & ~_IS_TOXIC
+    heads = np.flatnonzero(starts_run(features))
+    n_toxic, n_texts = np.add.reduceat(marked & _IS_TOXIC, heads), np.diff(heads, append=len(marked))
+    return [column[n_texts > 1] for column in (features[heads].view(np.int64), n_toxic, n_texts)]
 
 
 def _weights(z: np.ndarray, n: np.ndarray, params: FtrlParams) -> np.ndarray:
@@ -200,14 +218,16 @@ def _weights(z: np.ndarray, n: np.ndarray, params: FtrlParams) -> np.ndarray:
 
 
 def _learn_shard(shard: pa.RecordBatch, state: np.ndarray, values: np.ndarray, params: FtrlParams) -> Columns:
-    """Run FTRL over one shard, an example at a time, starting from ``state``."""
+    """Run FTRL over one shard, an example at a time, starting from ``state``. Return what that changes."""
     shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
     examples = [np.append(0, listed.values.to_numpy()) for listed in shard["coordinates"]]
-    z, n = state = state.copy()
+    z, n = learnt = state.copy()
     for present, label in list(zip(examples, shard["label"].to_pylist())) * params.epochs:
         squares, inputs = n[present], values[present]
         weights = _weights(z[present], squares, params)
         gradient = (0.5 + 0.5 * math.tanh((_PRIOR_MARGIN + (weights * inputs).sum()) / 2) - label) * inputs
         n[present] = grown = squares + gradient**2
         z[present] += gradient - (np.sqrt(grown) - np.sqrt(squares)) / params.alpha * weights
-    return shard["shard"][:1], [state.tobytes()]
+    changes = np.rint((learnt - state) / _STATE_UNIT).astype(np.int64)
+    changed = np.flatnonzero(changes.any(axis=0))
+    return changed, *changes[:, changed]

@@ -13,12 +13,15 @@ from tickvol.workspace import small_table
 MAX_CLASSES = 1000
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, shard_bytes: int) -> DataFrame:
+def training_sample(
+    documents: DataFrame, labels: DataFrame, max_rows: int, shard_bytes: int, max_bytes: float = math.inf
+) -> DataFrame:
     """Distinct ``text, label`` pairs for at most ``max_rows`` of the ``doc_id, label`` rows in ``labels``.
 
     Every class gets an equal share, as far as it has rows, so a rare class is not crowded out. Null labels, null
     ids and empty texts are skipped. ``draw`` orders the pairs at random and ``shard`` deals them into shards of
-    about ``shard_bytes``; both depend on the text alone. Only the chosen texts are shuffled.
+    about ``shard_bytes``; both depend on the text alone. Only the chosen texts are shuffled. If they exceed
+    ``max_bytes``, a random share of them is kept that holds about that much; no text is ever cut.
     """
     labels = labels.select("doc_id", "label").dropna()
     counted = labels.groupBy("label").count()
@@ -34,4 +37,6 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, shar
     sample = store(texts.select(readable("text").alias("text"), "label").distinct(), "training-sample")
     n_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     draw = F.xxhash64("text")
+    if n_bytes > max_bytes:
+        sample, n_bytes = sample.where(draw / 2.0**64 + 0.5 < max_bytes / n_bytes), max_bytes
     return sample.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(math.ceil(n_bytes / shard_bytes)))})
