@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -57,6 +59,57 @@ def test_a_template_is_found_without_any_marked_element(spark, shard_bytes):
     assert_same_rows(result.select("page_id", "text", "n_marked_chars"), expected)
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 22, 30_000, 5_000])
+def test_the_cover_equals_a_count_of_all_windows_of_the_host_at_any_shard_size(spark, shard_bytes):
+    # Passage k stands on k of a host's 100 pages, alone or with a few words more. The limit is 5 pages.
+    chance, pages = random.Random(1), [[paragraph(100 + i, 60)] for i in range(103)]
+    for k in range(2, 12):
+        for i in chance.sample(range(100), k):
+            pages[i].append(f"{paragraph(k, 12)} {paragraph(1000 * k + i, chance.choice([0, 3, 9]))}".strip())
+    pages[100] += [paragraph(11, 12)]
+    hosts = ["large"] * 100 + ["small"] * 3
+    streams = [[(n, token) for n, block in enumerate(page) for token in ["<div>", *block.split()]] for page in pages]
+    windows = [[tuple(token for _, token in own[at : at + 5]) for at in range(len(own) - 4)] for own in streams]
+    spread = Counter((host, window) for host, own in zip(hosts, windows) for window in set(own))
+
+    def kept(host, page, stream, own):
+        starts = [at for at, window in enumerate(own) if spread[host, window] >= {"large": 5, "small": 2}[host]]
+        covered = {at + ahead for at in starts for ahead in range(5)}
+        n_covered = Counter(stream[at][0] for at in covered if stream[at][1] != "<div>")
+        return "\n".join(block for number, block in enumerate(page) if n_covered[number] < 0.7 * len(block.split()))
+
+    rows = [(i, hosts[i], "".join(f"<div>{block}</div>" for block in page)) for i, page in enumerate(pages)]
+    result = extracted(spark, rows, TemplateRules(shard_bytes=shard_bytes))
+    expected = [*map(kept, hosts, pages, streams, windows)]
+    assert sorted((row.page_id, row.text) for row in result.collect()) == [*enumerate(expected)]
+    assert sum(paragraph(4, 12) in text for text in expected) == 4 > sum(paragraph(5, 12) in text for text in expected)
+    assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 2
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<p>Log in<div class='content-sidebar-wrap'><article>{}</article><div class='left-sidebar'>More</div></div>",
+        "<article class='post comments-open'>{}<div class='comments-area'><article>First!</article></div></article>",
+        "<form id='aspnetForm'><nav>Home</nav><article>{}<form>Your name</form></article></form>",
+        "<form id='aspnetForm'><a href=/>Home</a><div>{}</div><div class='cookie-banner'>We use cookies</div></form>",
+        "<div>{}</div><div id='comments'><article><h1>Me</h1><p>" + "I have more to say. " * 9 + "</article></div>",
+    ],
+    ids=range(5),
+)
+def test_what_wraps_the_main_text_is_no_furniture(page):
+    blocks = [block for block in page_blocks(page.format("<h2>Title</h2><p>The text.")) if not block.only_links]
+    surest = max(block.region for block in blocks)
+    assert [block.text for block in blocks if block.region == surest > Region.FURNITURE] == ["Title", "The text."]
+
+
+def test_names_inside_an_article_cost_none_of_its_text():
+    page = """<article><h2 id="related-work">Related work</h2><section id="social-history"><p>Long ago.</section>
+        <h2 id="navigation">Navigation</h2><p>See <a class="related">this study</a> now.<div class="ad">Buy</div>"""
+    texts = [block.text for block in page_blocks(page) if block.region == Region.ARTICLE]
+    assert texts == ["Related work", "Long ago.", "Navigation", "See this study now."]
+
+
 def test_markup_decides_what_repetition_cannot(spark):
     def page(number, body):
         return (

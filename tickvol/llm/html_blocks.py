@@ -1,16 +1,22 @@
-"""Split a web page into blocks of visible text, and note what its markup says about each."""
+"""Split a web page into blocks of visible text, and note what its markup says about each.
+
+Some marks are sure, such as ``<nav>`` or the class ``comments``. Others only raise a *doubt*: a class such as
+``content-sidebar-wrap``, or a form, may as well stand around the whole page. An element in doubt is furniture unless
+it is or wraps the page's main text, and inside an article it is part of that article.
+"""
 
 from __future__ import annotations
 
 import html
+import itertools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from enum import IntEnum
 from typing import NamedTuple
 
 # Element names, by what they mean for the text.
 PROSE = frozenset("article blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li main p pre td th".split())
-_FURNITURE = frozenset("aside button canvas dialog footer form menu nav object select svg template video".split())
+_FURNITURE = frozenset("aside button canvas dialog footer menu nav object select svg template video".split())
 _BLOCKS = PROSE | frozenset(
     "address aside body caption center details dialog div dl fieldset figure footer form header hgroup hr html "
     "legend menu nav ol section summary table tbody tfoot thead tr ul".split()
@@ -20,12 +26,15 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "tr": {"tr"}}
 
 # Words in a class, id or role that name a part of the page around the article.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
+_FURNITURE_WORD = (
     r"(?:ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog|footer"
     r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sidebar|social"
-    r"|sponsor[a-z]*|subscribe)(?![a-z])"
+    r"|sponsor[a-z]*|subscribe)"
 )
+# Words that only say what kind of container such a part is.
+_CONTAINER_WORD = r"(?:area|bar|block|body|box|buttons|container|form|links|list|posts|section|slot|widget|[0-9]+)"
+_SURE_NAME = re.compile(rf"(?<!\S){_FURNITURE_WORD}(?:[-_]+(?:{_FURNITURE_WORD}|{_CONTAINER_WORD}))*(?!\S)")
+_DOUBTFUL_NAME = re.compile(rf"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-){_FURNITURE_WORD}(?![a-z])")
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 
 # Every alternative may end at the end of the page, so a failed match never makes the search start over.
@@ -37,6 +46,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_DEEPEST_DOUBTS = 32
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,}")
 
 
@@ -59,6 +69,8 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     region: Region
+    # The numbers of the doubtful elements that it is or lies in.
+    doubts: tuple[int, ...]
     block_depth: int
 
 
@@ -75,21 +87,37 @@ def page_blocks(page: str) -> list[Block]:
             reader.open(tag.lower(), attributes)
     reader.add_text(page[position:])
     reader.end_block()
-    return reader.blocks
+    main = _doubts_around_main_text(reader.blocks)
+    return [
+        block if doubts == main[: len(doubts)] else block._replace(region=Region.FURNITURE)
+        for block, doubts in reader.blocks
+    ]
+
+
+def _doubts_around_main_text(blocks: list[tuple[Block, tuple[int, ...]]]) -> tuple[int, ...]:
+    """The main text is a marked one with a title, else the longest that is marked or beyond doubt, else the longest."""
+    ranks = defaultdict(lambda: (False, 0, 0))
+    for block, doubts in blocks:
+        if block.region > Region.FURNITURE and not block.only_links:
+            is_marked, (has_title, n_likely, n_chars) = block.region > Region.UNMARKED, ranks[doubts]
+            n_likely += len(block.text) * (is_marked or not doubts)
+            ranks[doubts] = has_title or is_marked and block.tag == "h1", n_likely, n_chars + len(block.text)
+    return max(ranks, key=ranks.get, default=())
 
 
 class _Reader:
     """Keeps track of the open elements. Missing and stray end tags are tolerated."""
 
     def __init__(self):
-        self.blocks: list[Block] = []
-        self._stack = [_Element("", Region.UNMARKED, 0)]
+        self.blocks: list[tuple[Block, tuple[int, ...]]] = []
+        self._stack = [_Element("", Region.UNMARKED, (), 0)]
+        self._numbers = itertools.count()
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._only_links = True
 
     def add_text(self, text: str) -> None:
-        if text and self._stack[-1].region >= self._block.region:
+        if text and self._stack[-1].region >= self._block.region and self._stack[-1].doubts == self._block.doubts:
             self._texts.append(html.unescape(_OVERLONG_NUMBER.sub("&#xFFFD", text)) if "&" in text else text)
             self._only_links &= self._n_open["a"] > 0 or text.isspace()
 
@@ -103,7 +131,12 @@ class _Reader:
         if tag not in _VOID and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
             outer = self._stack[-1]
             block_depth = len(self._stack) if tag in _BLOCKS else outer.block_depth
-            self._stack.append(_Element(tag, _region(tag, attributes, outer.region), block_depth))
+            in_sentence = tag not in _BLOCKS and self._block.tag in PROSE
+            region, is_doubtful = _region(tag, attributes, outer.region, in_sentence)
+            doubts = () if region == Region.MAIN > outer.region else outer.doubts
+            if is_doubtful:
+                doubts = (*doubts[: _DEEPEST_DOUBTS - 1], next(self._numbers))
+            self._stack.append(_Element(tag, region, doubts, block_depth))
             self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -120,7 +153,7 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(self._block.tag, self._block.region, self._only_links, text))
+            self.blocks.append((Block(self._block.tag, self._block.region, self._only_links, text), self._block.doubts))
         self._texts, self._only_links = [], True
 
     @property
@@ -128,15 +161,22 @@ class _Reader:
         return self._stack[self._stack[-1].block_depth]
 
 
-def _region(tag: str, attributes: str, outer: Region) -> Region:
+def _region(tag: str, attributes: str, outer: Region, in_sentence: bool) -> tuple[Region, bool]:
+    """Where an element lies by the sure marks, and whether it raises a doubt."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     if tag == "main" or values.get("role") == "main":
-        return max(outer, Region.MAIN)
+        return max(outer, Region.MAIN), False
     if tag in ("html", "body"):
-        return outer
-    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+        return outer, False
+    in_article = outer == Region.ARTICLE
+    # In an article, names inside a sentence only style its words, and the id of a heading repeats its text.
+    naming = ("class", "role") if in_article and tag in PROSE else ("class", "id", "role")
+    names = "" if in_article and in_sentence else " ".join(values[name] for name in naming if name in values)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    page_header = outer == Region.UNMARKED and (tag == "header" or _HEADER_NAME.search(names))
-    if outer == Region.FURNITURE or tag in _FURNITURE or hidden or page_header or _FURNITURE_NAME.search(names):
-        return Region.FURNITURE
-    return Region.ARTICLE if tag == "article" or values.get("itemprop") == "articlebody" else outer
+    page_header = outer == Region.UNMARKED and (tag == "header" or "header" in names.split())
+    by_tag = tag in _FURNITURE or in_article and tag == "form"
+    if outer == Region.FURNITURE or by_tag or hidden or page_header or _SURE_NAME.search(names):
+        return Region.FURNITURE, False
+    by_name = _DOUBTFUL_NAME.search(names) or outer == Region.UNMARKED and _HEADER_NAME.search(names)
+    region = Region.ARTICLE if tag == "article" or values.get("itemprop") == "articlebody" else outer
+    return region, not in_article and (tag == "form" or bool(by_name))

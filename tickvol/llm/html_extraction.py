@@ -8,29 +8,52 @@ Repetition cannot tell everything. An advert or a reader's comment is unique, a
 article may be published twice. So where a page has markup that says what is what, that is checked as well: marked
 furniture and everything outside a marked article go, and the paragraphs of a marked article always stay.
 
-A large host is dealt at random into shards, each with its own suffix array. The limit is a share of the pages, so
-a template is found in a shard as it would be in the whole host. The pages are shuffled once.
+The pages are parsed and shuffled once, into *shards*. Small hosts share a shard, and a large host is dealt over many.
+Each shard's suffix array nominates the substrings that are widespread in it, so leniently that none is missed which
+is widespread in its whole host. All shards then count the nominees, and one limit applies to the host's totals. So
+the shards have no effect on the result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.llm.arrays import offsets_of, starts_run
+from tickvol.llm.arrays import HASH_BASE, chunks, find_sorted, first_in_row, lists, mix, offsets_of, sizes_of, structs
 from tickvol.llm.html_blocks import PROSE, Block, Region, page_blocks
 from tickvol.llm.suffix_arrays import equal_windows
-from tickvol.llm.tasks import Columns, map_groups, readable, with_part
-from tickvol.llm.words import Words
-
+from tickvol.llm.tasks import (
+    CHUNK_BYTES,
+    ROW_BYTES,
+    Columns,
+    map_batches,
+    map_cogroups,
+    map_groups,
+    readable,
+    text_bytes,
+    with_part_count,
+)
+from tickvol.llm.words import Words, hash_strings
+
+# A shard nominates what reaches this share of the limit in it. What all shards pass over is less than this share of
+# the host's limit, so a template is nominated on more than the rest. That bounds the nominees by a multiple of the
+# length of a mean page.
+_LENIENCY = 0.75
+
+_PARSED = """shard int, page_id bigint, url string, host bigint, first_shard int, n_parts int, n_pages bigint,
+    blocks array<struct<tag: string, region: tinyint, only_links: boolean, text: string>>"""
+_BLOCK_TYPES = pa.string(), pa.int8(), pa.bool_(), pa.string()
+_COUNTS = "host bigint, first_shard int, n_parts int, least bigint, window bigint, spread bigint"
+_TEXTS = "page_id bigint, url string, text string, n_chars bigint, n_template_chars bigint, n_marked_chars bigint"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -48,7 +71,7 @@ class TemplateRules:
     min_tokens: int = 5
     min_page_share: float = 0.05
     min_cover: float = 0.7
-    shard_bytes: int = 4 << 20
+    shard_bytes: int = 8 << 20
 
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -57,19 +80,111 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     ``text`` has one kept block per line. The last two columns count the characters removed as repeated template,
     and those removed by their markup alone. Null or empty HTML gives an empty text. Pages without a host in their
     URL count as one host. Null ids and repeated rows are extracted like any other; a page that differs in nothing
-    from its copies is not taken for template. Other columns are ignored.
+    from its copies is not taken for template. A page of any length is read whole. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    host = F.regexp_extract(F.lower(readable("url")), _HOST, 1).alias("host")
+    host = F.xxhash64(F.regexp_extract(F.lower(readable("url")), _HOST, 1)).alias("host")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", readable("html").alias("html"), host)
-    shards = with_part(rows, "host", F.struct("page_id", "url"), F.octet_length("html") + 64, rules.shard_bytes)
-    schema = "page_id bigint, url string, text string, n_chars bigint, n_template_chars bigint, n_marked_chars bigint"
-    return map_groups(shards, ["host", "part"], partial(_extract_shard, rules=rules), schema)
+    n_shards = math.ceil(text_bytes(pages, "html") / rules.shard_bytes) or 1
+    size, n_pages = F.octet_length("html") + ROW_BYTES, F.count("*").alias("n_pages")
+    placed = with_part_count(rows, "host", size, rules.shard_bytes, n_pages).selectExpr(
+        f"int((pmod(host, {n_shards}) + pmod(xxhash64(page_id, url), n_parts)) % {n_shards}) AS shard",
+        *("page_id", "url", "host", f"int(pmod(host, {n_shards})) AS first_shard", "int(n_parts)", "n_pages", "html"),
+    )
+    shards = map_batches(placed, _parse, _PARSED).repartitionById(n_shards, "shard")
+
+    def to_shards_of_host(counts: DataFrame, share_of_limit: float) -> DataFrame:
+        hosts = ["host", "first_shard", "n_parts", "least"]
+        totals = counts.groupBy(*hosts, "window").agg(F.sum("spread").alias("spread"))
+        widespread = totals.where(F.col("spread") >= share_of_limit * F.col("least"))
+        listed = widespread.groupBy(*hosts).agg(F.collect_list(F.struct("window", "spread")).alias("windows"))
+        own_shards = f"explode(transform(sequence(0, n_parts - 1), part -> (first_shard + part) % {n_shards}))"
+        return listed.selectExpr(f"{own_shards} AS shard", "windows").repartitionById(n_shards, "shard")
+
+    nominees = to_shards_of_host(map_groups(shards, ["shard"], partial(_nominate, rules=rules), _COUNTS), 1 - _LENIENCY)
+    template = to_shards_of_host(map_cogroups(shards, nominees, "shard", partial(_count, rules=rules), _COUNTS), 1)
+    return map_cogroups(shards, template, "shard", partial(_extract, rules=rules), _TEXTS)
+
+
+def _parse(pages: pa.RecordBatch) -> Iterator[Columns]:
+    for rows in chunks(sizes_of(pages["html"]), CHUNK_BYTES):
+        parsed = [page_blocks(page) for page in pages["html"][rows].to_pylist()]
+        fields = {
+            name: pa.array([getattr(block, name) for block in chain(*parsed)], kind)
+            for name, kind in zip(Block._fields, _BLOCK_TYPES)
+        }
+        yield *pages[rows].drop_columns("html").columns, lists(structs(**fields), offsets_of([*map(len, parsed)]))
+
+
+class _Streams:
+    """The token streams of a shard's pages, end to end.
 
+    Attributes:
+        page: the page of each token.
+        window: a hash of the host and of the ``min_tokens`` tokens from each token on, or 0 if its page ends first.
+        n_here, least: for each page, how many pages its host has in this shard, and the limit for the whole host.
+    """
 
-def _extract_shard(shard: pa.RecordBatch, rules: TemplateRules) -> Columns:
-    pages = [page_blocks(page) for page in shard["html"].to_pylist()]
-    repeated = np.split(_repeated_blocks(pages, rules), np.cumsum([len(page) for page in pages]))
-    return shard["page_id"], shard["url"], *zip(*map(_main_text, pages, repeated))
+    def __init__(self, shard: pa.RecordBatch, rules: TemplateRules):
+        self.shard, self.blocks = shard, shard["blocks"].flatten()
+        tag, _, _, text = self.blocks.flatten()
+        tokens = Words.split(pc.binary_join_element_wise("<", tag, "> ", text, ""))
+        self.codes, self.block_starts = tokens.code, tokens.offsets()
+        self.first_blocks = offsets_of(sizes_of(shard["blocks"]))
+        self.page_starts = self.block_starts[self.first_blocks]
+        self.page = np.repeat(np.arange(len(shard)), np.diff(self.page_starts))
+
+        hosts = shard["host"].to_numpy()
+        hashes = np.append(hash_strings(tokens.distinct)[tokens.code], np.zeros(rules.min_tokens, np.uint64))
+        self.window = mix(hosts)[self.page]
+        for ahead in range(rules.min_tokens):
+            self.window = self.window * HASH_BASE + hashes[ahead : ahead + len(self.page)]
+        self.window[self.page_starts[self.page + 1] - np.arange(len(self.page)) < rules.min_tokens] = 0
+
+        _, self.host_no, n_here = np.unique(hosts, return_inverse=True, return_counts=True)
+        self.n_here = n_here[self.host_no]
+        self.n_pages = np.maximum(shard["n_pages"].fill_null(0).to_numpy(), self.n_here)
+        self.least = np.maximum(2, np.ceil(rules.min_page_share * self.n_pages).astype(np.int64))
+
+    def counts(self, places: np.ndarray, groups: np.ndarray, least_here: np.ndarray) -> Columns:
+        """On how many pages each group of equal windows stands, if that reaches ``least_here`` of those pages."""
+        once = first_in_row(self.page[places], mix(groups) * HASH_BASE)
+        _, first, spread = np.unique(groups[once], return_index=True, return_counts=True)
+        enough = spread >= least_here[self.page[places[once][first]]]
+        place = places[once][first[enough]]
+        page = self.page[place]
+        hosts = self.shard.select(["host", "first_shard", "n_parts"]).take(page).columns
+        return *hosts, self.least[page], self.window[place].view(np.int64), spread[enough]
+
+    def spread_in(self, listed: pa.RecordBatch) -> np.ndarray:
+        """The listed ``spread`` of the window at each token; 0 if it is not listed."""
+        windows, spreads = (field.to_numpy() for field in listed["windows"].flatten().flatten())
+        order = np.argsort(windows)
+        found, place = find_sorted(windows[order], self.window.view(np.int64))
+        return np.append(spreads[order], 0)[np.where(found, place, -1)]
+
+
+def _nominate(shard: pa.RecordBatch, rules: TemplateRules) -> Columns:
+    streams = _Streams(shard, rules)
+    places, groups = equal_windows(streams.codes, streams.page_starts, rules.min_tokens)
+    share = np.where(streams.n_here < streams.n_pages, _LENIENCY * streams.n_here / streams.n_pages, 1)
+    least_here, pages = share * streams.least, streams.page[places]
+    often = np.bincount(groups)[groups] >= least_here[pages]
+    return streams.counts(places[often], (groups * len(shard) + streams.host_no[pages])[often], least_here)
+
+
+def _count(shard: pa.RecordBatch, nominees: pa.RecordBatch, rules: TemplateRules) -> Iterator[Columns]:
+    streams = _Streams(shard, rules)
+    places = np.flatnonzero(streams.spread_in(nominees))
+    yield streams.counts(places, streams.window[places], np.ones(len(shard)))
+
+
+def _extract(shard: pa.RecordBatch, template: pa.RecordBatch, rules: TemplateRules) -> Iterator[Columns]:
+    streams = _Streams(shard, rules)
+    repeated = _repeated_blocks(streams, streams.spread_in(template), rules).tolist()
+    blocks = list(map(Block._make, zip(*(field.to_pandas().tolist() for field in streams.blocks.flatten()))))
+    texts = (_main_text(blocks[start:stop], repeated[start:stop]) for start, stop in pairwise(streams.first_blocks))
+    yield shard["page_id"], shard["url"], *zip(*texts)
 
 
 def _main_text(blocks: Sequence[Block], repeated: Sequence[bool]) -> tuple[str, int, int, int]:
@@ -87,25 +202,15 @@ def _main_text(blocks: Sequence[Block], repeated: Sequence[bool]) -> tuple[str,
     return text, len(text), n_template, n_marked
 
 
-def _repeated_blocks(pages: Sequence[Sequence[Block]], rules: TemplateRules) -> np.ndarray:
+def _repeated_blocks(streams: _Streams, window_spread: np.ndarray, rules: TemplateRules) -> np.ndarray:
     """For all blocks in order, whether substrings that are widespread among the pages cover them."""
-    tokens = Words.split(pa.array([f"<{block.tag}> {block.text}" for block in chain(*pages)], pa.string()))
-    block_starts = tokens.offsets()
-    page_starts = block_starts[offsets_of([len(page) for page in pages])]
-    page = np.repeat(np.arange(len(pages)), np.diff(page_starts))
-
     # A token's spread is the most pages that have any of the windows which cover it.
-    place, group = equal_windows(tokens.code, page_starts, rules.min_tokens)
-    holders = np.sort(group * len(pages) + page[place])
-    window_spread = np.ones(len(page), np.int64)
-    window_spread[place] = np.bincount(holders[starts_run(holders)] // len(pages))[group]
-    spread = window_spread.copy()
+    spread, block_starts = window_spread.copy(), streams.block_starts
     for behind in range(1, rules.min_tokens):
         np.maximum(spread[behind:], window_spread[:-behind], out=spread[behind:])
 
-    least = max(2, math.ceil(rules.min_page_share * len(pages)))
-    needed = [max(least, _copies(own, len(pages)) + 1) for own in np.split(spread, page_starts[1:-1])]
-    covered_before = offsets_of(spread >= np.array(needed)[page])
+    copies = np.array([*map(_copies, np.split(spread, streams.page_starts[1:-1]), streams.n_pages)])
+    covered_before = offsets_of(spread > copies[streams.page])
     covered_words = covered_before[block_starts[1:]] - covered_before[block_starts[:-1] + 1]
     return covered_words >= rules.min_cover * (np.diff(block_starts) - 1)
 

@@ -137,6 +137,20 @@ def map_groups(
     return fold_groups(rows, keys, lambda batches: [compute(one_batch(pa.Table.from_batches(batches)))], schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, compute: Callable[..., Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Give ``compute`` the rows of both tables for each key that ``left`` has. The groups must be bounded."""
+    ship_library(left.sparkSession)
+    as_batch, arrow_schema = batch_maker(schema), to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(own: pa.Table, other: pa.Table) -> pa.Table:
+        results = compute(one_batch(own), one_batch(other)) if len(own) else []
+        return pa.Table.from_batches(map(as_batch, results), arrow_schema)
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
+
+
 def scan_groups(
     rows: DataFrame, n_keys: int, compute: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -166,12 +180,13 @@ def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     return lambda columns: pa.record_batch(list(columns), schema=arrow_schema)
 
 
-def with_part_count(rows: DataFrame, key: str, weight: Column, capacity: int) -> DataFrame:
+def with_part_count(rows: DataFrame, key: str, weight: Column, capacity: int, *further: Column) -> DataFrame:
     """Add ``n_parts``: into how many parts of about ``capacity`` in weight the rows of each key must be split.
 
     ``rows`` is read once beforehand. Only keys that need several parts are joined back, by broadcast if they are few.
+    They also get the ``further`` aggregates, which are null for the other keys.
     """
-    heavy = rows.groupBy(key).agg(F.ceil(F.sum(weight) / capacity).alias("n_parts")).where("n_parts > 1")
+    heavy = rows.groupBy(key).agg(F.ceil(F.sum(weight) / capacity).alias("n_parts"), *further).where("n_parts > 1")
     listed = heavy.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if len(listed) <= MAX_BROADCAST_KEYS:
         heavy = F.broadcast(rows.sparkSession.createDataFrame(listed, heavy.schema))
