@@ -1,4 +1,5 @@
 import re
+from pathlib import Path
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -12,13 +13,14 @@ def test_every_stage_takes_effect(spark, medium):
     clean, passage = prose(1, 300), prose(2, 60)
     rows = [(20, clean), (21, f"{prose(3, 200)} {passage}"), (22, f"{prose(4, 200)}#{passage}"), (None, prose(5, 99))]
     rows += [(20, clean), (30, toxic), (31, "spam " * 99), (32, edited(clean, 1, 2)), *enumerate(ODD_TEXTS)]
+    rows += [(33, f"A scrap:{passage}")]
 
     results = [documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")]
     for name, stage in corpus_pipeline.STAGES:
         results.append(store(stage(spark, results[-1], medium), name))
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     ids = [{row.doc_id for row in result.collect()} for result in results]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{30}, {31, *range(11)}, {32}, set(), set()]
+    assert [before - after for before, after in zip(ids, ids[1:])] == [{30}, {31, *range(11)}, {32}, {33}, set()]
     cut = results[-2].collect()
     assert {row.doc_id: row.text for row in cut} == {**dict(rows[:4]), 22: f"{prose(4, 200)}#"}
     assert len(cut) == 4 and all(row.n_chars == len(row.text) for row in cut)
@@ -33,6 +35,11 @@ def test_no_documents(spark, small):
 
 def test_a_whole_run_packs_most_documents_and_no_copies(spark, small):
     given = dict(queries.read(spark, small, "documents").select("doc_id", "text").collect())
-    texts = [given[row.doc_id] for row in corpus_pipeline.run(spark, small).where("piece = 0").collect()]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*/_SUCCESS"))
+    firsts = corpus_pipeline.run(spark, small).where("piece = 0").collect()
+    assert len(set(shared.glob("*/*/_SUCCESS")) - before) == len(corpus_pipeline.STAGES)
+    assert min(row.length for row in firsts) > corpus_pipeline.MIN_WORDS_AFTER_CUT
+    texts = [given[row.doc_id] for row in firsts]
     assert len(given) / 2 < len(texts) == len(set(texts))
     assert min(len(re.findall(r"\S+", text)) for text in texts) >= 50

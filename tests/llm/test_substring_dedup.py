@@ -44,7 +44,11 @@ def test_suffixes_are_sorted_and_their_prefixes_measured(text, times, depth, wid
 
 
 @pytest.mark.parametrize("width, shard_bytes", [(50, 1 << 19), (50, 3000), (13, 1500)])
-def test_removed_bytes_equal_brute_force(spark, width, shard_bytes):
+def test_removed_bytes_equal_brute_force(spark, monkeypatch, width, shard_bytes):
+    if shard_bytes == 3000:
+        # The plan of a very large corpus: nothing is broadcast, and parcels pass through relays.
+        monkeypatch.setattr("tickvol.llm.tasks.MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr("tickvol.llm.shared_keys.MAX_FAN_OUT", 3)
     chance, passage, long = random.Random(1), prose(1, 60), prose(2, 6000)
     texts = [*ODD_TEXTS * 2, long, edited(long, 1, 30), *(edited(passage, i, i % 4) for i in range(150))]
     texts += [f"{prose(i, 20)}{passage[: chance.randint(40, 60)]}{prose(i + 99, 9)}" for i in range(3, 60)]
@@ -71,6 +75,13 @@ def test_cut_texts_hold_whole_characters(spark):
     assert_same_rows(cut, documents(spark, [(1, f"é{passage}é"), (2, "a  b"), (3, None)]))
 
 
+def test_very_long_texts_and_the_scraps_that_cutting_leaves(spark):
+    long = " ".join(f"w{number}" for number in range(300_000))
+    rows = [(1, long), (2, f"a b {long[5000:]}!c"), (3, f"a!{long[-999:]} b"), (4, "short"), (5, None), (6, long)]
+    expected = documents(spark, [(1, long), (2, "a b !c"), (4, "short"), (5, None)])
+    assert_same_rows(remove_repeats(documents(spark, rows), min_words_left=3), expected)
+
+
 def test_no_rows(spark):
     assert find_repeats(documents(spark, [])).collect() == []
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.llm.tasks import Columns, map_groups, store
+from tickvol.llm.tasks import Columns, map_groups, store, store_result
 
 LINKS = "high bigint, low bigint"
 LINKS_PER_TASK = 500_000
@@ -22,6 +22,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     is done by the large-star and small-star steps of Kiveris et al., "Connected components in MapReduce and
     beyond" (2014). Those are aggregates and joins, so no node's neighbours are ever gathered in one place.
     """
+    return store_result(links.sparkSession, lambda: _contracted(links, links_per_task), "components")
+
+
+def _contracted(links: DataFrame, links_per_task: int) -> DataFrame:
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     links = store(links.select(*ends).where("high != low"), "links")
     part = F.pmod(F.xxhash64("high", "low"), F.lit(math.ceil(links.count() / links_per_task) or 1))

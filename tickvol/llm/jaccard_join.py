@@ -33,6 +33,7 @@ from tickvol.llm.shared_keys import Sharing, map_with_sharing
 from tickvol.llm.tasks import Columns, broadcast_if_small, map_batches, readable, store, with_part
 from tickvol.llm.token_groups import TokenGroup, read_sets
 from tickvol.llm.words import Words, hash_strings
+from tickvol.operators.skew import salted_join
 
 GROUP_SIZE = 256
 
@@ -82,8 +83,8 @@ def near_duplicate_classes(
     Words are the runs between ASCII white space, with A to Z in lower case. A document's set is its distinct
     runs of ``shingle_words`` words, compared by 64-bit hash; a shorter text is one shingle. Two documents link
     when their Jaccard similarity is at least ``threshold``. A text that is null or has no word links with nothing.
-    Rows with a null id are left out. Rows with one id are one document, with the least of their texts. Columns
-    besides ``doc_id`` and ``text`` are ignored.
+    Rows with a null id are left out. Rows with one id are one document, with the least of their texts. A text of
+    any length counts whole. Columns besides ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
@@ -219,7 +220,8 @@ def _likeliest_group(members: DataFrame, threshold: Fraction) -> DataFrame:
     typical = F.max_by("group", F.struct("reach", "group")).alias("likeliest")
     best = store(_prefix_tokens(members, threshold).groupBy("token").agg(typical), "likeliest")
     asking = members.select("doc_id", "size", "group", F.element_at("prefix", -1).alias("token"))
-    return asking.join(best, "token").where("group != likeliest").selectExpr("doc_id", "size", "likeliest AS group")
+    elsewhere = salted_join(asking, best, ["token"]).where("group != likeliest")
+    return elsewhere.selectExpr("doc_id", "size", "likeliest AS group")
 
 
 def _groups_of_other_classes(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -231,7 +233,8 @@ def _groups_of_other_classes(members: DataFrame, threshold: Fraction) -> DataFra
     classes = held.groupBy("token", "component_id").count().groupBy("token")
     commonest = F.max_by("component_id", F.struct("count", "component_id")).alias("commonest")
     mixed = store(classes.agg(commonest, F.count("*").alias("n")).where("n > 1").drop("n"), "mixed-tokens")
-    held = held.join(mixed, "token").withColumn("in_commonest", F.expr("component_id = commonest"))
+    held = salted_join(held, mixed, ["token"]).withColumn("in_commonest", F.expr("component_id = commonest"))
+    held = store(held, "mixed-prefixes")
 
     matrix = (
         held.where("reach >= size")
@@ -244,7 +247,7 @@ def _groups_of_other_classes(members: DataFrame, threshold: Fraction) -> DataFra
     )
     probes = held.withColumn("side", F.expr("explode(if(in_commonest, array(false), array(false, true)))"))
     return (
-        probes.join(matrix, ["token", "side"])
+        salted_join(probes, matrix, ["token", "side"])
         .where("group != other_group AND component_id IS DISTINCT FROM only_class")
         .where("least_size <= least(size, reach) AND size <= most_reach")
         .selectExpr("doc_id", "size", "other_group AS group")

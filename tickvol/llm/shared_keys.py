@@ -3,12 +3,17 @@
 A text has about as many keys as words, and a shuffled row per key would be many times the size of the text. So
 texts are dealt into blocks, a block reports each of its keys once however many of its texts have it, and the
 reports travel packed, a few bytes per key. Only keys that are shared are answered.
+
+There are as many buckets of keys as blocks. If every block wrote to every bucket, the parcels would grow in number
+with the square of the corpus, and shrink to a few keys each. So a large corpus passes them through relays, one digit
+of the address at a time, and nobody ever writes more than ``MAX_FAN_OUT`` parcels.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, Protocol, TypeVar
 
@@ -19,12 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.llm.arrays import find_sorted, mix, starts_run
-from tickvol.llm.tasks import Columns, batch_maker, map_groups, one_batch
+from tickvol.llm.tasks import Columns, map_cogroups, map_groups, tasks_for
 
 BLOCK_BYTES_SETTING = "spark.tickvol.textBlockBytes"
 DEFAULT_BLOCK_BYTES = 4 << 20
+MAX_FAN_OUT = 512
 
-_REPORT = np.dtype([("key", "<i8"), ("first", "<i8"), ("holders", "<i8")])
+# A parcel holds reports or answers of three numbers: a key, its ``first`` and its ``holders``. On the way to a relay,
+# each also carries its address.
+_PARCELS, _N_FIELDS = "node int, parcel binary", 3
 
 
 class Keys(Protocol):
@@ -62,72 +70,93 @@ def map_with_sharing(
     """Deal ``rows`` into blocks by ``row_id`` and the size of ``text``, and replace each block by ``compute`` of it."""
     block_bytes = int(rows.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
     n_blocks = math.ceil((rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / block_bytes)
-    as_batch = batch_maker(schema)
+    n_tasks, strides = min(tasks_for(rows.sparkSession, n_blocks * block_bytes), n_blocks), _strides(n_blocks)
+    # A block is put in order first, so that a retried task numbers its rows as before.
+    order = [(name, "ascending") for name in [*row_id, "text"]]
 
     def shortened(keys: Keys) -> np.ndarray:
         """The number of one of as many buckets as there are blocks, followed by 32 bits of hash."""
         return (mix(keys.hashes) % np.uint64(n_blocks << 32)).view(np.int64)
 
     def report(block: pa.RecordBatch) -> Columns:
-        keys = find_keys(block)
-        return _block_report(shortened(keys), keys.row, block["block"][0].as_py(), first_rows)
-
-    def finish(texts: pa.Table, parcels: pa.Table) -> pa.Table:
-        block = one_batch(texts)
-        keys, answers = find_keys(block), _unpack(parcels["parcel"])
-        answers = answers[np.argsort(answers["key"])]
-        shared, place = find_sorted(answers["key"].copy(), shortened(keys))
-        sharing = Sharing(np.ones(len(shared), np.int64), np.full(len(shared), -1))
-        for name, values in sharing._asdict().items():
-            values[shared] = answers[name][place[shared]]
-        return pa.Table.from_batches([as_batch(compute(block, keys, sharing))])
+        keys = find_keys(block.sort_by(order))
+        return _block_report(shortened(keys), keys.row, block["node"][0].as_py(), first_rows, strides[0])
 
-    # A block is put in order first, so that a retried task numbers its rows as before.
-    order = [(name, "ascending") for name in [*row_id, "text"]]
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64(*row_id), F.lit(n_blocks)))
-    reports = map_groups(blocks, ["block"], lambda block: report(block.sort_by(order)), "bucket bigint, parcel binary")
-    answered = map_groups(reports, ["bucket"], _answer, "block bigint, parcel binary")
-    together = blocks.groupBy("block").cogroup(answered.groupBy("block"))
-    return together.applyInArrow(lambda texts, parcels: finish(texts.sort_by(order), parcels), schema)
+    def finish(texts: pa.RecordBatch, parcels: pa.RecordBatch) -> Iterator[Columns]:
+        block = texts.sort_by(order)
+        keys, (answered, first, holders) = find_keys(block), _unpack(parcels["parcel"], _N_FIELDS)
+        shared, place = find_sorted(answered, shortened(keys))
+        place[~shared] = len(answered)
+        yield compute(block, keys, Sharing(np.append(holders, 1)[place], np.append(first, -1)[place]))
+
+    def delivered(parcels: DataFrame) -> DataFrame:
+        for stride in strides[1:]:
+            at_relays = parcels.repartitionById(n_tasks, "node")
+            parcels = map_groups(at_relays, ["node"], partial(_relay, stride=stride), _PARCELS)
+        return parcels.repartitionById(n_tasks, "node")
+
+    block_no = F.pmod(F.xxhash64(*row_id), F.lit(n_blocks)).cast("int")
+    blocks = rows.withColumn("node", block_no).repartitionById(n_tasks, "node")
+    reports = delivered(map_groups(blocks, ["node"], report, _PARCELS))
+    answers = delivered(map_groups(reports, ["node"], partial(_answer, stride=strides[0]), _PARCELS))
+    return map_cogroups(blocks, answers, "node", finish, schema)
 
 
-def _block_report(keys: np.ndarray, rows: np.ndarray, block: int, first_rows: bool) -> Columns:
+def _strides(n_blocks: int) -> list[int]:
+    """For each hop, the place value of the digit of the address that it settles."""
+    n_hops = max(1, math.ceil(math.log(n_blocks, MAX_FAN_OUT)))
+    base = math.ceil(n_blocks ** (1 / n_hops))
+    return [base**digit for digit in reversed(range(n_hops))]
+
+
+def _block_report(keys: np.ndarray, rows: np.ndarray, block: int, first_rows: bool, stride: int) -> Columns:
     """Send each of a block's keys, once, to the bucket that its top bits name."""
     order = np.argsort(keys)
     keys, rows = keys[order], rows[order]
     heads = np.flatnonzero(starts_run(keys))
     first, last = np.minimum.reduceat(rows, heads), np.maximum.reduceat(rows, heads)
     holders = np.where(first == last, 1, np.diff(heads, append=len(keys)))
-    return _parcels(keys[heads] >> 32, keys[heads], block << 32 | first * first_rows, holders)
+    return _parcels(block, stride, keys[heads] >> 32, [keys[heads], block << 32 | first * first_rows, holders])
 
 
-def _answer(bucket: pa.RecordBatch) -> Columns:
+def _answer(bucket: pa.RecordBatch, stride: int) -> Columns:
     """Total one bucket's reports, and return the totals of shared keys to the blocks that reported them."""
-    reports = _unpack(bucket["parcel"])
-    order = np.argsort(reports["key"])
-    key, first, holders = (reports[name][order] for name in _REPORT.names)
+    key, first, holders = _unpack(bucket["parcel"], _N_FIELDS)
     heads = np.flatnonzero(starts_run(key))
     slot = np.cumsum(starts_run(key)) - 1
     total, earliest = np.add.reduceat(holders, heads), np.minimum.reduceat(first, heads)
 
     shared = np.flatnonzero(total[slot] > 1)
-    shared = shared[np.argsort(first[shared] >> 32, kind="stable")]
-    return _parcels(first[shared] >> 32, key[shared], earliest[slot[shared]], total[slot[shared]])
+    answers = [key[shared], earliest[slot[shared]], total[slot[shared]]]
+    return _parcels(bucket["node"][0].as_py(), stride, first[shared] >> 32, answers)
+
 
+def _relay(arrived: pa.RecordBatch, stride: int) -> Columns:
+    *fields, addresses = _unpack(arrived["parcel"], _N_FIELDS + 1)
+    return _parcels(arrived["node"][0].as_py(), stride, addresses, fields)
 
-def _parcels(receivers: np.ndarray, key: np.ndarray, first: np.ndarray, holders: np.ndarray) -> Columns:
-    """One compressed parcel per run of ``receivers``. Its keys go as differences, and like bytes lie together."""
+
+def _parcels(sender: int, stride: int, addresses: np.ndarray, fields: Sequence[np.ndarray]) -> Columns:
+    """One compressed parcel per next node: that with the high digits of the address and the low ones of the sender.
+
+    The fields are sorted by key. Keys go as differences, and like bytes lie together.
+    """
+    order = np.argsort(addresses // stride, kind="stable")
+    receivers = addresses[order] // stride * stride + sender % stride
+    key, *others = (field[order] for field in [*fields, *[addresses] * (stride > 1)])
     heads, steps = np.flatnonzero(starts_run(receivers)), np.diff(key, prepend=0)
     steps[heads] = key[heads]
-    planes, compress = np.column_stack([steps, first, holders]).view(np.uint8).T, zstandard.ZstdCompressor(1).compress
+    planes, compress = np.column_stack([steps, *others]).view(np.uint8).T, zstandard.ZstdCompressor(1).compress
     return receivers[heads], [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise([*heads, len(key)])]
 
 
-def _unpack(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    decompress, parts = zstandard.ZstdDecompressor().decompress, [np.empty(0, np.int64)]
+def _unpack(parcels: pa.Array, n_fields: int) -> list[np.ndarray]:
+    """The fields of all these parcels, sorted by key."""
+    decompress, parts = zstandard.ZstdDecompressor().decompress, [np.empty((0, n_fields), np.int64)]
     for parcel in parcels:
-        planes = np.frombuffer(decompress(parcel.as_py()), np.uint8).reshape(_REPORT.itemsize, -1)
-        reports = planes.T.copy().view(np.int64)
-        reports[:, 0] = reports[:, 0].cumsum()
-        parts.append(reports.ravel())
-    return np.concatenate(parts).view(_REPORT)
+        planes = np.frombuffer(decompress(parcel.as_py()), np.uint8).reshape(8 * n_fields, -1)
+        parts.append(planes.T.copy().view(np.int64))
+        parts[-1][:, 0] = parts[-1][:, 0].cumsum()
+    records = np.concatenate(parts)
+    order = np.argsort(records[:, 0])
+    return [field[order] for field in records.T]

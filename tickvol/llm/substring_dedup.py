@@ -27,7 +27,16 @@ from tickvol.llm import arrays
 from tickvol.llm.arrays import HASH_BASE, bytes_of, chunks, find_sorted, offsets_of, sizes_of, starts_run
 from tickvol.llm.shared_keys import Sharing, map_with_sharing
 from tickvol.llm.suffix_arrays import equal_windows
-from tickvol.llm.tasks import Columns, chunked_udf, fold_groups, map_batches, store, with_part_count
+from tickvol.llm.tasks import (
+    Columns,
+    chunked_udf,
+    fold_groups,
+    map_batches,
+    store,
+    tasks_for,
+    text_bytes,
+    with_part_count,
+)
 from tickvol.llm.words import hash_strings
 
 MIN_BYTES = 50
@@ -54,18 +63,26 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes:
 
     Windows are judged on the input, never on what is left, and repeats within one document stay. A null text is
     empty. Rows with one id are not earlier than each other. A row with a null id has no place in the order: it
-    loses nothing and removes nothing. Columns besides ``doc_id`` and ``text`` are ignored.
+    loses nothing and removes nothing. A text of any length is searched whole, in overlapping pieces. Columns besides
+    ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
     """
     return _with_cuts(documents, min_bytes, shard_bytes).select("row.doc_id", "cut.*")
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """All rows and columns of ``documents``, with each ``text`` cut as by ``find_repeats``.
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, min_words_left: int = 0
+) -> DataFrame:
+    """The rows and columns of ``documents``, with each ``text`` cut as by ``find_repeats``.
 
-    A character that loses any of its bytes goes entirely. A null text stays null; a copy becomes empty.
+    A character that loses any of its bytes goes entirely. A null text stays null; a copy becomes empty. A row goes
+    only if its text is cut and has fewer than ``min_words_left`` words left.
     """
-    cut = _with_cuts(documents, min_bytes, shard_bytes, whole_characters=True)
-    text = F.when(F.col("row.text").isNotNull(), F.col("cut.kept").cast("string"))
+    cut, kept = _with_cuts(documents, min_bytes, shard_bytes, whole_characters=True), F.col("cut.kept").cast("string")
+    if min_words_left:
+        has_enough_words = kept.rlike(rf"\A(?:\s*+\S++){{{int(min_words_left)}}}")
+        # The filter cannot be pushed through a generator, where it would have the texts cut a second time.
+        cut = cut.withColumn("cut", F.explode(F.array("cut"))).where((F.size("cut.spans") == 0) | has_enough_words)
+    text = F.when(F.col("row.text").isNotNull(), kept)
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -76,6 +93,8 @@ def _with_cuts(documents: DataFrame, width: int, shard_bytes: int, whole_charact
     rows = documents.select(*keys, F.struct("*").alias("row"))
     text = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
     spans = _repeated_spans(rows.select("doc_id", "text_hash", text.alias("text")), width, shard_bytes)
+    n_tasks = tasks_for(documents.sparkSession, text_bytes(documents))
+    rows, spans = (table.repartition(n_tasks, "doc_id", "text_hash") for table in (rows, spans))
     listed = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     cut_type = "n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
     cut = chunked_udf(partial(_cut, whole_characters=whole_characters), cut_type)
@@ -97,13 +116,16 @@ def _repeated_spans(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame
         "owner bigint, doc_id bigint, text_hash bigint, start bigint, text binary",
         first_rows=True,
     )
-    by_owner = store(passages, "passages").repartitionByRange("owner", "doc_id", "start").sortWithinPartitions("owner")
+    passages = store(passages, "passages")
+    n_tasks = tasks_for(texts.sparkSession, text_bytes(passages))
+    by_owner = passages.repartitionByRange(n_tasks, "owner", "doc_id", "start").sortWithinPartitions("owner")
     search = partial(_search_shards, width=width, shard_bytes=shard_bytes)
     found = store(map_batches(by_owner, search, f"{_SPANS}, owner bigint, run binary"), "shard-results")
 
     runs = with_part_count(found.select("owner", "run").dropna(), "owner", F.length("run"), 16 * shard_bytes)
     parts = map_batches(runs, partial(_split_runs, width=width), "owner bigint, part bigint, run binary")
-    across = fold_groups(parts, ["owner", "part"], partial(_merge_runs, width=width), _SPANS)
+    dealt = parts.repartition(n_tasks, "owner", "part")
+    across = fold_groups(dealt, ["owner", "part"], partial(_merge_runs, width=width), _SPANS)
     return found.drop("owner", "run").dropna().unionByName(across)
 
 
