@@ -2,11 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
 before it kept. All but the last return the columns of ``docs``, whatever those are. The stages' results are
-written to the folder that ``spark.checkpoint.dir`` names, so a lost executor never costs more than one stage.
+written to the folder that ``spark.checkpoint.dir`` names, so a lost executor never costs more than one stage. What else
+a stage wrote there is removed when it ends. Every stage reads texts of any length whole, and gives no rows for none.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,12 @@ from tickvol.llm import queries
 from tickvol.llm.jaccard_join import drop_near_duplicates
 from tickvol.llm.quality import drop_low_quality
 from tickvol.llm.substring_dedup import remove_repeats
-from tickvol.llm.tasks import store
+from tickvol.llm.tasks import store_result
 from tickvol.llm.toxicity import drop_toxic
 
+# What is left of a text after its repeated passages are cut must still have the words that the quality rules ask for.
+MIN_WORDS_AFTER_CUT = 50
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents calls toxic. Null texts are scored as empty ones."""
@@ -37,8 +43,11 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats 50 bytes of an earlier document, and update ``n_chars``. Every row stays."""
-    cut = remove_repeats(docs)
+    """Cut out what repeats 50 bytes of an earlier document, and update ``n_chars``.
+
+    A text that loses so much that fewer than ``MIN_WORDS_AFTER_CUT`` words are left goes. All other rows stay.
+    """
+    cut = remove_repeats(docs, min_words_left=MIN_WORDS_AFTER_CUT)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
 
@@ -60,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return where each piece of what is left was packed."""
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
