@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, setting, with_clashes
 from tests.support import assert_matches_sql, assert_same_rows
-from tickvol.llm import queries
+from tickvol.llm import queries, shared_keys
 from tickvol.llm.cap_filters import design_code, unit_rows
 from tickvol.llm.components import connected_components
 from tickvol.llm.embedding_dedup import near_duplicate_vectors
@@ -39,7 +39,12 @@ def test_components_of_chains_and_hubs_across_tasks(spark):
 
 
 @pytest.mark.parametrize("width, threshold, group_size", [(3, "0.9", 256), (5, "0.8", 3), (1, "0.6", 1)])
-def test_document_classes_equal_brute_force(spark, width, threshold, group_size):
+def test_document_classes_equal_brute_force(spark, monkeypatch, width, threshold, group_size):
+    if group_size == 3:
+        # The plan of a very large corpus: nothing is broadcast, and parcels pass through relays.
+        for limit in ("MAX_BROADCAST_ROWS", "MAX_BROADCAST_KEYS"):
+            monkeypatch.setattr(f"tickvol.llm.tasks.{limit}", 0)
+        monkeypatch.setattr("tickvol.llm.shared_keys.MAX_FAN_OUT", 2)
     texts = [*ODD_TEXTS * 2, "TWO Words", "É", "é", prose(1, 20_000), edited(prose(1, 20_000), 1, 99)]
     texts += [edited(prose(i % 4, 40 + 30 * (i % 4)), i, i % 9) for i in range(300)]
     # Windows that slide along a text form a chain, and pairs that lie exactly at a threshold or just below it.
@@ -62,6 +67,14 @@ def test_document_classes_equal_brute_force(spark, width, threshold, group_size)
     assert_same_rows(found, [(i, len(sets[i]), least) for i, least in smallest_reachable(sets, links).items()])
 
 
+@pytest.mark.parametrize("corpus_bytes", [2**29, 2**40, 100 * 2**40])
+def test_a_block_writes_few_parcels_and_few_bytes_in_a_corpus_of_any_size(corpus_bytes):
+    n_blocks = corpus_bytes // shared_keys.DEFAULT_BLOCK_BYTES
+    keys, [stride, *_] = np.random.default_rng(1).integers(n_blocks << 32, size=600_000), shared_keys._strides(n_blocks)
+    _, parcels = shared_keys._block_report(keys, np.arange(len(keys)) // 300, n_blocks - 1, False, stride)
+    assert len(parcels) <= shared_keys.MAX_FAN_OUT and sum(map(len, parcels)) < 8 * len(keys)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 300)
     staying = [(2, text), (3, None), (4, ""), (5, prose(2, 300)), (None, text)]
@@ -98,10 +111,31 @@ def test_filters_join_close_pairs_and_few_others(n_vectors):
     assert n_vectors * (len(filters) / 500) ** 2 / code.books.shape[1] ** len(code.books) < 100
 
 
-@pytest.mark.parametrize("dimension, tile_vectors", [(64, 512), (3, 8)])
-def test_vector_links_against_brute_force(spark, dimension, tile_vectors):
+def sharing_a_direction(n_vectors: int, dimension: int, mean_cosine: float, chance) -> np.ndarray:
+    own = unit_rows(chance.standard_normal((n_vectors, dimension)))
+    return unit_rows(mean_cosine**0.5 * np.eye(dimension)[0] + (1 - mean_cosine) ** 0.5 * own)
+
+
+@pytest.mark.parametrize("dimension", [64, 768])
+def test_vectors_that_share_a_direction_meet_ever_fewer_others(dimension):
+    chance, shares = np.random.default_rng(1), []
+    sample, first, towards = (sharing_a_direction(n, dimension, 0.7, chance) for n in (2048, 500, 500))
+    aside = unit_rows(towards - first * (towards * first).sum(axis=1, keepdims=True))
+    for n_vectors in (30, 2000):
+        code = design_code(dimension, n_vectors, 0.93, 0.995, 1, sample)
+        (rows, filters), (other_rows, others) = map(code.decode, (first, 0.93 * first + (1 - 0.93**2) ** 0.5 * aside))
+        assert len(set(np.intersect1d(filters * 500 + rows, others * 500 + other_rows) % 500)) > 485
+        holders = np.unique(filters, return_counts=True)[1]
+        shares.append(holders @ (holders - 1) / (500 * 499))
+    assert shares[1] < min(0.1, shares[0] / 2)
+
+
+@pytest.mark.parametrize(
+    "dimension, tile_vectors, mean_cosine", [(64, 512, 0), (3, 8, 0), (768, 512, 0.7), (16, 16, 0.7)]
+)
+def test_vector_links_against_brute_force(spark, dimension, tile_vectors, mean_cosine):
     chance = np.random.default_rng(1)
-    centres = unit_rows(chance.standard_normal((150, dimension)))[[*range(150)] * 3 + [0] * 200 + [1] * 50]
+    centres = sharing_a_direction(150, dimension, mean_cosine, chance)[[*range(150)] * 3 + [0] * 200 + [1] * 50]
     noise = np.concatenate([np.full(450, 0.26), np.full(200, 0.02), np.zeros(50)])[:, None]
     points = centres + noise * unit_rows(chance.standard_normal(centres.shape))
     labels = (chance.random(len(points)) < 0.2).astype(int)

@@ -4,6 +4,9 @@ A filter is a direction, and a unit vector passes it if their inner product reac
 all concatenations of one word from each of a few random books, so there are very many of them, yet those that a
 vector passes can be listed without looking at the others (Becker, Ducas, Gama and Laarhoven, "New directions in
 nearest neighbor searching with applications to lattice sieving", 2016).
+
+Real embeddings share a direction, and would all pass the few filters that lie near it. A code therefore looks at them
+from their centre, from where they spread in all directions.
 """
 
 from __future__ import annotations
@@ -13,17 +16,22 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tickvol.llm.arrays import places_in_runs
+from tickvol.llm.arrays import equal_values, places_in_runs
 
 # The codes to choose from, as the number of books and of words in each; every one is more selective than the last.
 _SHAPES = ((2, 8), (2, 32), (2, 128), (2, 512), (2, 2048), (2, 8192), (2, 32768), (3, 2048), (3, 8192))
 # The code is broadcast, which limits the numbers in its books.
 MAX_CODE_NUMBERS = 1 << 23
-_TRIAL_PAIRS = 2048
+TRIAL_PAIRS = 2048
+_FIRST_LOOK, _COSTED_VECTORS = 8, 256
+# A pair's best common filter is looked for among this many words of each book.
+_LIKELY_WORDS = 16
 _VECTORS_PER_STEP = 64
 # What checking a chance candidate and scoring a word cost, counted in listed filters.
 _CANDIDATE_COST, _WORD_COST = 5, 0.005
 _MOST_LISTED = 2000
+# Vectors whose centre lies nearer to the origin than this count as evenly spread.
+_LEAST_OFFSET = 0.25
 
 
 @dataclass(frozen=True)
@@ -32,10 +40,16 @@ class ProductCode:
 
     books: np.ndarray
     level: float
+    centre: np.ndarray | float = 0.0
+
+    def scores(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """Per book, the inner products of its words with the directions from the centre to these unit vectors."""
+        directions = unit_rows(vectors - self.centre)
+        return [directions @ book.T for book in self.books]
 
     def best(self, vectors: np.ndarray) -> np.ndarray:
         """The number of the filter nearest to each unit vector."""
-        words = [(vectors @ book.T).argmax(axis=1) for book in self.books]
+        words = [score.argmax(axis=1) for score in self.scores(vectors)]
         return np.ravel_multi_index(words, (self.books.shape[1],) * len(words))
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +61,7 @@ class ProductCode:
 
     def _decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Extend partial filters book by book, with just the words whose loss against the best they can afford."""
-        scores = [vectors @ book.T for book in self.books]
+        scores = self.scores(vectors)
         tops = [score.max(axis=1) for score in scores]
         slack = all_slack = np.maximum(sum(tops) - self.level, 0)
         row, filters = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
@@ -64,27 +78,39 @@ class ProductCode:
         return row, filters
 
 
-def design_code(dimension: int, n_vectors: int, min_cosine: float, recall: float, seed: int) -> ProductCode:
+def design_code(
+    dimension: int, n_vectors: int, min_cosine: float, recall: float, seed: int, sample: np.ndarray | None = None
+) -> ProductCode:
     """The cheapest code for ``n_vectors`` in which a pair at exactly ``min_cosine`` meets with chance ``recall``.
 
-    The code is randomly rotated, so that chance depends on a pair's angle alone and is measured on random pairs.
-    A larger code lists more filters per vector, but brings fewer unrelated vectors together.
+    A larger code lists more filters per vector, but brings fewer unrelated vectors together; both are measured on the
+    unit vectors of ``sample``, or else on random ones. Around the origin, a randomly rotated code gives every pair at
+    one angle the same chance. Around the sample's centre, the chance is that of the sampled vectors, each turned
+    towards another of them. That is about the way in which a pair looks farthest apart from there.
     """
     random = np.random.default_rng([seed, dimension])
-    first, aside = unit_rows(random.standard_normal((2 * _TRIAL_PAIRS, dimension))).reshape(2, _TRIAL_PAIRS, -1)
-    aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True)) if dimension > 1 else first
-    second = unit_rows(min_cosine * first + math.sqrt(1 - min_cosine**2) * aside)
+    first, towards = unit_rows(random.standard_normal((2 * TRIAL_PAIRS, dimension))).reshape(2, TRIAL_PAIRS, -1)
+    costed, centre = first, 0.0
+    if sample is not None and len(sample) >= _COSTED_VECTORS:
+        # The median pays little heed to a crowd of near copies. The centre must stay inside the sphere.
+        costed, median = sample, np.median(sample, axis=0)
+        if (offset := np.linalg.norm(median)) >= _LEAST_OFFSET:
+            first, others = (random.choice(sample, TRIAL_PAIRS) for _ in range(2))
+            centre, towards = median / max(1, 1.01 * offset), others + 1e-6 * towards
+    second = _turned(first, towards, min_cosine)
 
     cheapest, least_cost = None, math.inf
     shapes = [shape for shape in _SHAPES if 2 * shape[0] <= dimension <= MAX_CODE_NUMBERS // math.prod(shape)]
     for n_books, n_words in shapes or [(1, 32)]:
-        code = _calibrated(_random_books(random, dimension, n_books, n_words), first, second, recall)
-        listed = len(code.decode(first[:_VECTORS_PER_STEP])[0]) / _VECTORS_PER_STEP
-        own_cost = listed + _WORD_COST * n_books * n_words
-        cost = own_cost + _CANDIDATE_COST * n_vectors * listed**2 / n_words**n_books
+        code = ProductCode(_random_books(random, dimension, n_books, n_words), 1.0, centre)
+        code = replace(code, level=float(np.quantile(_meeting_levels(code, first, second), 1 - recall)))
+        if _listed(code, costed[:_FIRST_LOOK]) > _MOST_LISTED:
+            break
+        own_cost = _listed(code, costed[:_COSTED_VECTORS]) + _WORD_COST * n_books * n_words
+        cost = own_cost + _CANDIDATE_COST * n_vectors * _meetings(code, costed[:_COSTED_VECTORS])
         if cost < least_cost:
             cheapest, least_cost = code, cost
-        if 1.5 * own_cost > least_cost or listed > _MOST_LISTED:
+        if 1.5 * own_cost > least_cost:
             break
     return cheapest
 
@@ -101,12 +127,35 @@ def _random_books(random: np.random.Generator, dimension: int, n_books: int, n_w
     return np.array(books) / math.sqrt(n_books)
 
 
-def _calibrated(books: np.ndarray, first: np.ndarray, second: np.ndarray, recall: float) -> ProductCode:
-    """Lower the level from that of a typical nearest filter until enough of the pairs share a filter."""
-    code = ProductCode(books, float(np.median(sum((first @ book.T).max(axis=1) for book in books))))
-    apart = np.arange(len(first))
-    while len(apart) > (1 - recall) * len(first):
-        code = replace(code, level=code.level - 0.05 / math.sqrt(books.shape[2]))
-        passed = [filters * len(apart) + row for row, filters in map(code.decode, (first[apart], second[apart]))]
-        apart = np.delete(apart, np.intersect1d(*passed, assume_unique=True) % len(apart))
-    return code
+def _turned(units: np.ndarray, towards: np.ndarray, cosine: float) -> np.ndarray:
+    """Each unit vector, turned towards another vector until it has this cosine with itself."""
+    if units.shape[1] == 1:
+        return units
+    aside = unit_rows(towards - units * (towards * units).sum(axis=1, keepdims=True))
+    return unit_rows(cosine * units + math.sqrt(1 - cosine**2) * aside)
+
+
+def _meeting_levels(code: ProductCode, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each pair, a level at which both pass one filter. It is the highest such level, or a little below."""
+    levels, n_likely = [], min(_LIKELY_WORDS, code.books.shape[1])
+    for start in range(0, len(first), _VECTORS_PER_STEP):
+        pairs = [side[start : start + _VECTORS_PER_STEP] for side in (first, second)]
+        totals = np.zeros((2, len(pairs[0]), 1))
+        for one, other in zip(*map(code.scores, pairs)):
+            likely = np.argpartition(one + other, -n_likely)[:, -n_likely:]
+            scores = np.array([np.take_along_axis(side, likely, axis=1) for side in (one, other)])
+            totals = (totals[..., None] + scores[:, :, None]).reshape(2, len(one), -1)
+        levels.append(totals.min(axis=0).max(axis=1))
+    return np.concatenate(levels)
+
+
+def _listed(code: ProductCode, units: np.ndarray) -> float:
+    """How many filters a vector passes."""
+    return len(code.decode(units)[0]) / len(units)
+
+
+def _meetings(code: ProductCode, units: np.ndarray) -> float:
+    """How many filters two vectors share. The median leaves crowds out, which enter a join as a few cells."""
+    row, filters = code.decode(units)
+    if_evenly_spread = (len(row) / len(units)) ** 2 / code.books.shape[1] ** len(code.books)
+    return max(np.median(np.bincount(row, equal_values(filters)[1] - 1)) / (len(units) - 1), if_evenly_spread)

@@ -6,6 +6,9 @@ same nearest filter form a *cell* that enters the join once, with all the filter
 
 A cell lies in a ball around its first vector. Two balls are often enough to verify a pair of cells: all their
 vectors link, or none do. Only the other pairs are multiplied out, in tiles of bounded size.
+
+Where vectors are dense, a filter has too many cells to be joined with itself. Its cells are dealt into tiles too,
+and their balls are compared by matrix products, so that only the pairs which may link ever become rows.
 """
 
 from __future__ import annotations
@@ -21,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.llm.arrays import chunks, first_in_row, lists, mix, offsets_of, sizes_of, structs
-from tickvol.llm.cap_filters import ProductCode, design_code, unit_rows
+from tickvol.llm.cap_filters import TRIAL_PAIRS, ProductCode, design_code, unit_rows
 from tickvol.llm.components import connected_components, star_links, with_component
-from tickvol.llm.tasks import Columns, chunked_udf, map_batches, store
+from tickvol.llm.tasks import Columns, broadcast_if_small, chunked_udf, map_batches, store, tasks_for
 
 MAX_DIMENSIONS = 64
 TILE_VECTORS = 512
+MAX_JOINED_CELLS = 16
 
 _NUMBERS_PER_CHUNK = 1 << 16
 # Balls decide only by more than this angle, which is far above the rounding error of an arc cosine.
@@ -52,7 +56,9 @@ def near_duplicate_vectors(
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null or non-finite
     component. Rows with a null id are left out. Rows with one id are one vector: the greatest by label and
-    components. Other columns are ignored.
+    components. Other columns are ignored, and an empty table gives no rows.
+
+    The filters are fitted to a sample of ``TRIAL_PAIRS`` vectors of each length. Every vector is then indexed.
     """
     if not (0 < min_cosine <= 1 and 0 < recall <= 1):
         raise ValueError("min_cosine and recall must be above 0 and at most 1")
@@ -65,7 +71,9 @@ def near_duplicate_vectors(
     placed = chunked_udf(partial(_place, codes=codes), "unit array<double>, nearest bigint", _NUMBERS_PER_CHUNK)
     distinct = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("weight"))
     points, cells = _cells(store(distinct.withColumn("place", placed("vector")), "distinct"), tile_vectors)
-    pairs = store(_compare_balls(_cells_sharing_a_filter(points, codes), cells, math.acos(min_cosine)), "cell-pairs")
+    widest = math.acos(min_cosine)
+    candidates = _cells_sharing_a_filter(_filters_passed(points, codes), cells, widest, tile_vectors)
+    pairs = store(_compare_balls(candidates, cells, widest), "cell-pairs")
     found = _whole_links(pairs.where("all_link"), points).union(
         _tiled_links(pairs.where("NOT all_link"), points, min_cosine)
     )
@@ -82,11 +90,16 @@ def near_duplicate_vectors(
 
 def _design_codes(usable: DataFrame, min_cosine: float, recall: float, seed: int) -> Broadcast:
     """One code per vector length, sized for the label that has the most vectors."""
-    sizes = usable.groupBy("label", F.size("vector").alias("dimension")).count().groupBy("dimension").max("count")
-    listed = sizes.limit(MAX_DIMENSIONS + 1).collect()
+    of_label = usable.groupBy("label", F.size("vector").alias("dimension")).count()
+    listed = of_label.groupBy("dimension").agg(F.max("count"), F.sum("count")).limit(MAX_DIMENSIONS + 1).collect()
     if len(listed) > MAX_DIMENSIONS:
         raise ValueError(f"the vectors have more than {MAX_DIMENSIONS} different lengths")
-    codes = {dimension: design_code(dimension, count, min_cosine, recall, seed) for dimension, count in listed}
+    codes, draw = {}, F.xxhash64("vec_id") / 2.0**64 + 0.5
+    for dimension, most, n_vectors in listed:
+        near_front = usable.where((F.size("vector") == dimension) & (draw < 2 * TRIAL_PAIRS / n_vectors))
+        drawn = near_front.orderBy(draw, "vec_id").limit(TRIAL_PAIRS).toArrow()["vector"].combine_chunks()
+        sample = unit_rows(drawn.flatten().to_numpy().reshape(-1, dimension))
+        codes[dimension] = design_code(dimension, most, min_cosine, recall, seed, sample)
     return usable.sparkSession.sparkContext.broadcast(codes)
 
 
@@ -130,7 +143,7 @@ def _cells(distinct: DataFrame, tile_vectors: int) -> tuple[DataFrame, DataFrame
     return points, store(centres.drop("nearest").join(radii, "cell"), "cells")
 
 
-def _cells_sharing_a_filter(points: DataFrame, codes: Broadcast[Mapping[int, ProductCode]]) -> DataFrame:
+def _filters_passed(points: DataFrame, codes: Broadcast[Mapping[int, ProductCode]]) -> DataFrame:
     def list_filters(batch: pa.RecordBatch) -> Iterator[Columns]:
         for some in chunks(sizes_of(batch["unit"]), _NUMBERS_PER_CHUNK):
             space, cell = (batch[name][some].to_numpy() for name in ("space", "cell"))
@@ -141,9 +154,38 @@ def _cells_sharing_a_filter(points: DataFrame, codes: Broadcast[Mapping[int, Pro
                 yield keys[once].view(np.int64), cell[rows[row]][once]
 
     rows = points.select(F.xxhash64("label", "dimension").alias("space"), "cell", "unit")
-    passed = store(map_batches(rows, list_filters, "filter bigint, cell bigint").distinct(), "filters")
-    met = passed.join(passed.withColumnRenamed("cell", "other_cell"), "filter").where("cell < other_cell")
-    return met.select("cell", "other_cell").distinct()
+    return store(map_batches(rows, list_filters, "filter bigint, cell bigint").distinct(), "filters")
+
+
+def _cells_sharing_a_filter(passed: DataFrame, cells: DataFrame, widest: float, tile_vectors: int) -> DataFrame:
+    """The pairs of cells that have a filter in common. Of a crowded filter, only those whose balls may link."""
+    crowded = store(passed.groupBy("filter").count().where(F.col("count") > MAX_JOINED_CELLS), "crowded-filters")
+    sparse = passed.join(broadcast_if_small(crowded, crowded), "filter", "left_anti")
+    met = sparse.join(sparse.toDF("filter", "other_cell"), "filter").where("cell < other_cell").drop("filter")
+    sized = crowded.withColumn("n_tiles", F.ceil(F.col("count") / tile_vectors))
+    if not (n_copies := sized.agg(F.expr("sum(count * n_tiles)")).first()[0]):
+        return met.distinct()
+
+    balls = cells.select("cell", F.struct("cell", "radius", "centre").alias("ball"))
+    dealt = (
+        passed.join(broadcast_if_small(sized, crowded), "filter")
+        .join(balls, "cell")
+        .selectExpr("*", "pmod(xxhash64(cell), n_tiles) AS tile", "explode(sequence(0L, n_tiles - 1)) AS partner")
+        .selectExpr("filter", "least(tile, partner) AS low", "greatest(tile, partner) AS high", "ball")
+    )
+    n_tasks = tasks_for(cells.sparkSession, 8 * n_copies * cells.agg(F.max("dimension")).first()[0])
+    grid = ["filter", "low", "high"]
+    tiles = dealt.repartition(n_tasks, *grid).groupBy(*grid).agg(F.collect_list("ball").alias("balls"))
+    return met.union(map_batches(tiles, partial(_near_balls, widest=widest), "cell bigint, other bigint")).distinct()
+
+
+def _near_balls(batch: pa.RecordBatch, widest: float) -> Iterator[Columns]:
+    for balls in batch["balls"]:
+        cell, radius, centres = balls.values.flatten()
+        for rows, matrix in _by_length(centres):
+            own, reach = cell.to_numpy()[rows], radius.to_numpy()[rows] + widest / 2 + _MARGIN
+            is_near = matrix @ matrix.T >= np.cos(np.minimum(reach[:, None] + reach, np.pi)) - _MARGIN
+            yield [own[side] for side in np.nonzero(is_near & (own[:, None] < own))]
 
 
 def _compare_balls(candidates: DataFrame, cells: DataFrame, widest: float) -> DataFrame:
