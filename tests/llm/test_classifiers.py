@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows
 from tickvol.llm import queries
-from tickvol.llm.language_id import KernelParams, identify_language, train_language_id
+from tickvol.llm.language_id import KernelParams, LanguageModel, identify_language, train_language_id
 from tickvol.llm.toxicity import FtrlParams, drop_toxic, score_toxicity, train_toxicity
 from tickvol.llm.training_sample import training_sample
 from tickvol.workspace import small_table
@@ -116,6 +116,12 @@ def test_classifiers_without_examples(spark):
     assert identify_language(nothing, languages).collect() == []
 
 
+def test_a_tie_goes_to_the_first_language(spark):
+    params = KernelParams(hash_bits=8)
+    model = LanguageModel(params, ["aa", "bb", "cc"], np.tile(np.float32([0.01, 0.02, 0.02]), (256, 1)))
+    assert identify_language(documents(spark, [(1, "word")]), model).first().lang_pred == "bb"
+
+
 def test_held_out_toxicity(spark, large):
     scored = queries.toxicity_scores(spark, large).join(queries.read(spark, large, "labels"), "doc_id")
     flagged = scored.where("held_out").toPandas().groupby("toxic")["predicted"].mean()

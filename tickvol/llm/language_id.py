@@ -99,7 +99,8 @@ def train_language_id(documents: DataFrame, params: KernelParams = KernelParams(
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for every input row, null ids and repeats included. Other columns are ignored.
 
-    A text that is null or has no letter is ``und`` with score 0. A tie goes to the first language by name.
+    A text that is null or has no letter is ``und`` with score 0. A tie goes to the first language by name. A text of
+    any length is read whole, and an empty table gives no rows.
     """
     return documents.select("doc_id", model.predict("text").alias("found")).select("doc_id", "found.*")
 

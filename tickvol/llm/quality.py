@@ -74,7 +74,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     """One row per input row: ``doc_id``, the counts, ``base_failed``, ``kept``, and the names of ``failed_rules``.
 
     A null text is empty: its counts are 0 and it fails ``min_words``. Null ids and repeated rows are assessed
-    like any other, and columns besides ``doc_id`` and ``text`` are ignored.
+    like any other, and a text of any length whole. Columns besides ``doc_id`` and ``text`` are ignored, and an empty
+    table gives no rows.
     """
     measured = documents.select("doc_id", _counts(rules).alias("counts"))
     failures = _failures(F.col("counts"), rules)
