@@ -29,6 +29,13 @@ def stated(folder: str, name: str) -> pd.DataFrame:
     return duck(folder).sql(sql.statement(name)).df()
 
 
+def as_training_folder(folder: str, tmp_path: Path) -> str:
+    """The unseen tables under the names of the training tables, so that the same SQL states their features."""
+    for table in ("book_train", "book_test", "trade_train"):
+        duck(folder).sql(f"COPY {table.replace('train', 'test')} TO '{tmp_path}/{table}.parquet'")
+    return str(tmp_path)
+
+
 def flat_book(spark: SparkSession, ticks: Iterable[Sequence]) -> DataFrame:
     """A book from ``(tick_id, stock_id, time_id, second, price)``. Level 1 has that WAP; level 2 is constant."""
     rows = [(*key, price, price, 1.0, 1.0, 1, 1, 1, 1) for *key, price in ticks]

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, mse, r2, rmspe, stated
+from tests.support import as_training_folder, assert_same_rows, design, mse, r2, rmspe, stated, weighted_fit
 from tickvol.jobs import folds, predict, promotion, search
 from tickvol.jobs.predict import ModelSource
 from tickvol.jobs.runs import TrainingInputs
@@ -31,16 +31,35 @@ def wide_linear_fit(rows: pd.DataFrame) -> np.ndarray:
     return inputs @ np.linalg.lstsq(inputs * root[:, None], rows.target * root, rcond=None)[0]
 
 
-def test_ten_feature_folds_hold_out_whole_time_ids(spark, medium):
-    result = queries.wide_grouped_kfold_job(spark, medium).drop("target", "weight").toPandas()
-    rows = stated(medium, "wide_training_set").merge(result, "outer", KEY, validate="1:1")
+@pytest.mark.parametrize(("data", "margin"), [("medium", 0.25), ("large", 0.1)])
+def test_ten_feature_folds_hold_out_whole_time_ids(spark, request, data, margin):
+    folder = request.getfixturevalue(data)
+    result = queries.wide_grouped_kfold_job(spark, folder).drop("target", "weight").toPandas()
+    rows = stated(folder, "wide_training_set").merge(result, "outer", KEY, validate="1:1")
     assert rows.groupby("time_id").fold.nunique().eq(1).all() and rows.fold.nunique() == 5
-    assert r2(rows, rows.prediction) > r2(rows, wide_linear_fit(rows)) - 0.25
+    assert r2(rows, rows.prediction) > r2(rows, wide_linear_fit(rows)) - margin
     for _, fold in rows.groupby("fold"):
         errors = np.average(abs(fold.prediction - fold.target), weights=fold.weight), rmspe(fold, fold.prediction)
         assert (fold.fold_mae.unique().item(), fold.fold_rmspe.unique().item()) == pytest.approx(errors)
 
 
+def test_the_best_ten_feature_trial_is_nearly_as_good_as_least_squares(spark, large):
+    rows, best = stated(large, "wide_training_set"), queries.wide_tune_job(spark, large).where("is_best").first()
+    variance = mse(rows, np.average(rows.target, weights=rows.weight))
+    assert best.median_score**2 <= mse(rows, wide_linear_fit(rows)) + 0.1 * variance
+
+
+def test_the_unseen_tables_get_features_of_their_own_and_sound_scores(spark, large, tmp_path):
+    scores, unseen = queries.wide_score_job(spark, large), as_training_folder(large, tmp_path)
+    expected = stated(unseen, "book_features").merge(stated(unseen, "trade_features"), "left", KEY)
+    expected = expected.assign(market_vol=expected.groupby("time_id").vol.transform("mean"))
+    compared = ["row_id", "vol", "trade_vol", "market_vol"]
+    assert_same_rows(scores.select(compared), expected[compared].replace(np.nan, None).to_numpy().tolist())
+    scores = scores.toPandas()
+    linear = pd.Series(design(scores) @ weighted_fit(stated(large, "weighted_training_set")))
+    assert np.isfinite(scores.target).all() and scores.target.rank().corr(linear.rank()) >= 0.65
+
+
 def test_the_fold_job_takes_over_the_features_and_metric_of_a_search(spark, small, tmp_path):
     stated(small, "wide_training_set").to_parquet(tmp_path / "wide.parquet")
     inputs = TrainingInputs(weighted_table=str(tmp_path / "wide.parquet"))

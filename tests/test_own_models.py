@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plain_boosting import boost_stumps, pinball
-from tests.support import assert_same_rows, duck, rmspe, rows_moved, stated
+from tests.support import as_training_folder, assert_same_rows, duck, rmspe, rows_moved, stated
 from tickvol.cli import main
 from tickvol.functions.metrics import pinball_loss
 from tickvol.jobs import own_models, predict, search
@@ -41,13 +41,6 @@ def odd_stocks_apart(rows):
     return Splits.where(rows, [(F.expr("stock_id % 2 = 0"), F.expr(f"stock_id % 4 = {rest}")) for rest in (1, 3)])
 
 
-def as_training_folder(folder, tmp_path) -> str:
-    """The unseen tables under the names of the training tables, so that the same SQL states their features."""
-    for table in ("book_train", "book_test", "trade_train"):
-        duck(folder).sql(f"COPY {table.replace('train', 'test')} TO '{tmp_path}/{table}.parquet'")
-    return str(tmp_path)
-
-
 def made_up_table(spark, n_rows=600):
     """Made-up buckets, with a category whose effect has no order."""
     x, noise = (f"(hash(id, {salt}) / pow(2, 31))" for salt in range(2))

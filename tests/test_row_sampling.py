@@ -106,9 +106,11 @@ def test_bagging_by_the_sign_of_the_residual_can_be_retraced(spark):
     assert shares == [pytest.approx(0.25, abs=0.04), 1]
 
 
-def test_the_bagged_job_records_the_buckets_that_shaped_each_tree(spark, medium, tmp_path):
-    result = boosted.train_bagged(spark, Dataset(spark, medium).inputs, str(tmp_path)).toPandas()
-    rows = result.merge(stated(medium, "wide_training_set")[[*KEY, *WIDE_FEATURES]], "outer", KEY, validate="1:1")
+@pytest.mark.parametrize("data", ["medium", "large"])
+def test_the_bagged_job_records_the_buckets_that_shaped_each_tree(spark, request, tmp_path, data):
+    folder = request.getfixturevalue(data)
+    result = boosted.train_bagged(spark, Dataset(spark, folder).inputs, str(tmp_path)).toPandas()
+    rows = result.merge(stated(folder, "wide_training_set")[[*KEY, *WIDE_FEATURES]], "outer", KEY, validate="1:1")
     drawn, test, stages = np.stack(rows.drawn), rows.is_test.to_numpy(), replayed(rows)
 
     assert test.sum() == -(-len(rows) // 5) and not drawn[test].any() and np.stack(rows.leaves).max() < 16
