@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from tickvol.functions.numeric import ColumnOrName
 from tickvol.llm.arrays import HASH_BASE, binaries, bytes_of, find_sorted, first_in_row, lists, mix, starts_run
-from tickvol.llm.tasks import Columns, chunked_udf, map_groups, readable, store
+from tickvol.llm.parcels import pack_lists, unpack_lists
+from tickvol.llm.tasks import Columns, chunked_udf, map_batches, map_groups, readable, store
 from tickvol.llm.training_sample import training_sample
 from tickvol.llm.words import Words, hash_strings
+from tickvol.workspace import scratch_scope
 
 # What is trimmed from both ends of a word.
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
@@ -99,23 +101,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, params: FtrlParams =
     gives every text the same low score.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
-    sample = training_sample(documents, marks, params.max_rows, params.shard_bytes, params.max_bytes)
-    shards = [shard for (shard,) in sample.select("shard").distinct().collect()]
-    n_tasks = max(shards, default=0) + 1
-    features, values = _leaning_features(sample, params, n_tasks)
-    listed = chunked_udf(partial(_coordinates, features=features, params=params), "array<bigint>")
-    examples = store(sample.withColumn("coordinates", listed("text")).drop("text"), "examples")
-
-    # Coordinate 0 is the intercept. The state's rows are FTRL's z and n.
-    values = np.append(1.0, values)
-    state = np.zeros((2, len(values)))
-    for _ in range(params.mixes):
-        learn = partial(_learn_shard, state=state, values=values, params=params)
-        changes = _map_shards(examples, n_tasks, learn, "coordinate bigint, z bigint, n bigint")
-        changed, *totals = changes.groupBy("coordinate").sum("z", "n").toArrow().columns
-        state[:, changed.to_numpy()] += np.stack(totals) * _STATE_UNIT / max(len(shards), 1)
-    intercept, weights = np.split(_weights(*state, params) * values, [1])
-    return ToxicityModel(params, _PRIOR_MARGIN + intercept.item(), features[weights != 0], weights[weights != 0])
+    with scratch_scope(documents.sparkSession):
+        return _train(training_sample(documents, marks, params.max_rows, params.shard_bytes, params.max_bytes), params)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -129,6 +116,25 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.score("text") < threshold)
 
 
+def _train(sample: DataFrame, params: FtrlParams) -> ToxicityModel:
+    shards = [shard for (shard,) in sample.select("shard").distinct().collect()]
+    n_tasks, n_shards = max(shards, default=0) + 1, max(len(shards), 1)
+    features, values = _leaning_features(sample, params, n_tasks, n_shards)
+    as_examples = partial(_examples, features=features, params=params)
+    examples = store(_map_shards(sample, n_tasks, as_examples, "labels array<int>, coordinates binary"), "examples")
+
+    # Coordinate 0 is the intercept. The state's rows are FTRL's z and n.
+    values = np.append(1.0, values)
+    state = np.zeros((2, len(values)))
+    for _ in range(params.mixes):
+        learn = partial(_learn_shards, state=state, values=values, params=params)
+        changes = map_batches(examples, learn, "coordinate bigint, z bigint, n bigint").groupBy("coordinate")
+        changed, *totals = store(changes.agg(F.sum("z").alias("z"), F.sum("n").alias("n")), "changes").toArrow().columns
+        state[:, changed.to_numpy()] += np.stack(totals) * _STATE_UNIT / n_shards
+    intercept, weights = np.split(_weights(*state, params) * values, [1])
+    return ToxicityModel(params, _PRIOR_MARGIN + intercept.item(), features[weights != 0], weights[weights != 0])
+
+
 def _features(texts: pa.Array, params: FtrlParams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For one kind of feature after the other, the rows and the hashes."""
     words = Words.split(texts)
@@ -169,9 +175,11 @@ def _present(texts: pa.Array, features: np.ndarray, params: FtrlParams) -> tuple
     return np.divmod(pairs[starts_run(pairs)], 1 << 32)
 
 
-def _coordinates(texts: pa.Array, features: np.ndarray, params: FtrlParams) -> pa.ListArray:
-    row, place = _present(texts, features, params)
-    return lists(place + 1, np.searchsorted(row, np.arange(len(texts) + 1)))
+def _examples(shard: pa.RecordBatch, features: np.ndarray, params: FtrlParams) -> Columns:
+    """A shard as one row: the labels and the coordinates of its texts, in the order in which they are learnt."""
+    shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
+    row, place = _present(shard["text"], features, params)
+    return [shard["label"].to_pylist()], [pack_lists(lists(place + 1, np.searchsorted(row, np.arange(len(shard) + 1))))]
 
 
 def _map_shards(rows: DataFrame, n_tasks: int, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -179,22 +187,24 @@ def _map_shards(rows: DataFrame, n_tasks: int, compute: Callable[[pa.RecordBatch
     return map_groups(dealt, ["shard"], compute, schema)
 
 
-def _leaning_features(sample: DataFrame, params: FtrlParams, n_tasks: int) -> tuple[np.ndarray, np.ndarray]:
+def _leaning_features(sample: DataFrame, params: FtrlParams, n_tasks: int, n_shards: int) -> list[np.ndarray]:
     """The sorted features that several texts have and that lean towards toxic ones, and their values.
 
-    All others have the value 0. The number of features is bounded by the bytes of the sample.
+    All others have the value 0. Left out too are those that the penalty is certain to hold at zero, because all their
+    gradients together could not reach it. The number of features is bounded by the bytes of the sample.
     """
     send = partial(_send_features, params=params, n_ranges=n_tasks)
     ranges = _map_shards(sample, n_tasks, send, "shard int, marked binary")
-    counts = _map_shards(ranges, n_tasks, _count_features, "feature bigint, n_toxic int, n_texts int").toArrow()
-    features, n_toxic, n_texts = (column.to_numpy() for column in counts.columns)
-    features, average = features.view(np.uint64), n_toxic.sum() / (n_texts.sum() + 1)
+    counts = store(_map_shards(ranges, n_tasks, _count_features, "feature bigint, n_toxic int, n_texts int"), "counts")
+    average = counts.agg(F.sum("n_toxic") / (F.sum("n_texts") + 1)).first()[0] or 0.0
 
-    lean = (n_toxic - average * n_texts) / (n_texts + _PRIOR_TEXTS) / (1 - average)
-    values = np.where(features & _IS_PHRASE, _PHRASE_VALUE, _WORD_VALUE) * lean**2
-    leaning = np.flatnonzero(lean > 0)
-    in_order = leaning[np.argsort(features[leaning])]
-    return features[in_order], values[in_order]
+    lean = (F.col("n_toxic") - average * F.col("n_texts")) / (F.col("n_texts") + _PRIOR_TEXTS) / (1 - average)
+    value = F.when(F.col("feature").bitwiseAND(int(_IS_PHRASE)) > 0, _PHRASE_VALUE).otherwise(_WORD_VALUE) * lean**2
+    # A gradient is at most the value. Those of earlier mixes have been averaged over the shards.
+    n_gradients = F.expr("greatest(n_toxic, n_texts - n_toxic)") * params.epochs * (1 + (params.mixes - 1) / n_shards)
+    able = counts.where((lean > 0) & (value * n_gradients > params.l1)).select("feature", value).toArrow()
+    features = able[0].to_numpy().view(np.uint64)
+    return [column[np.argsort(features)] for column in (features, able[1].to_numpy())]
 
 
 def _send_features(shard: pa.RecordBatch, params: FtrlParams, n_ranges: int) -> Columns:
@@ -217,12 +227,18 @@ def _weights(z: np.ndarray, n: np.ndarray, params: FtrlParams) -> np.ndarray:
     return (np.clip(z, -params.l1, params.l1) - z) / ((params.beta + np.sqrt(n)) / params.alpha + params.l2)
 
 
-def _learn_shard(shard: pa.RecordBatch, state: np.ndarray, values: np.ndarray, params: FtrlParams) -> Columns:
+def _learn_shards(
+    shards: pa.RecordBatch, state: np.ndarray, values: np.ndarray, params: FtrlParams
+) -> Iterator[Columns]:
+    for labels, coordinates in zip(*shards.to_pydict().values()):
+        examples = [np.append(0, listed.values.to_numpy()) for listed in unpack_lists(coordinates)]
+        yield _learn(list(zip(examples, labels)), state, values, params)
+
+
+def _learn(examples: list[tuple], state: np.ndarray, values: np.ndarray, params: FtrlParams) -> Columns:
     """Run FTRL over one shard, an example at a time, starting from ``state``. Return what that changes."""
-    shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
-    examples = [np.append(0, listed.values.to_numpy()) for listed in shard["coordinates"]]
     z, n = learnt = state.copy()
-    for present, label in list(zip(examples, shard["label"].to_pylist())) * params.epochs:
+    for present, label in examples * params.epochs:
         squares, inputs = n[present], values[present]
         weights = _weights(z[present], squares, params)
         gradient = (0.5 + 0.5 * math.tanh((_PRIOR_MARGIN + (weights * inputs).sum()) / 2) - label) * inputs
