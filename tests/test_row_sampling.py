@@ -62,7 +62,9 @@ def test_many_blocks_are_summed_in_stages(spark):
 def test_lost_caches_change_nothing_and_a_finished_fit_leaves_nothing(spark, monkeypatch):
     shared, on_disk = Path(spark.conf.get("spark.checkpoint.dir")), []
     booster = RowBooster(Splits.holdout(made_up_rows(spark), F.col("is_test")), FEATURES, 7, block_bytes=150_000)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     undisturbed, sums = booster.fit(SAMPLED), row_blocks.Blocks.sums
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
     def lose_caches_first(blocks, requests):
         on_disk.append(len(list(shared.glob("*/blocks"))))
@@ -70,7 +72,6 @@ def test_lost_caches_change_nothing_and_a_finished_fit_leaves_nothing(spark, mon
             cached.unpersist(True)
         return sums(blocks, requests)
 
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
     monkeypatch.setattr(row_blocks.Blocks, "sums", lose_caches_first)
     monkeypatch.setattr(row_blocks, "UPDATES_PER_CHECKPOINT", 2)
     monkeypatch.setattr("tickvol.models.row_boosting._PASSES_PER_UPDATE", 2)
