@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, setting, with_clashes
 from tests.support import assert_matches_sql, assert_same_rows
-from tickvol.llm import queries, shared_keys
+from tickvol.llm import jaccard_join, prefix_paths, queries, shared_keys
 from tickvol.llm.cap_filters import design_code, unit_rows
 from tickvol.llm.components import connected_components
 from tickvol.llm.embedding_dedup import near_duplicate_vectors
@@ -25,6 +25,41 @@ def smallest_reachable(nodes, links) -> dict:
     return {node: min(members) for node, members in classes.items()}
 
 
+def classes_of_all_pairs(texts: dict, width: int, threshold: str) -> list[tuple]:
+    words = {doc_id: (text or "").encode().lower().split() for doc_id, text in texts.items()}
+    sets = {
+        doc_id: {tuple(own[k : k + width]) for k in range(max(len(own) - width, 0) + 1) if own}
+        for doc_id, own in words.items()
+    }
+    links = [
+        (one, other)
+        for (one, a), (other, b) in itertools.combinations(sets.items(), 2)
+        if a and len(a & b) >= Fraction(threshold) * (len(a) + len(b) - len(a & b))
+    ]
+    return [(i, len(sets[i]), least) for i, least in smallest_reachable(sets, links).items()]
+
+
+def filled_template(values, words_per_slot: int) -> str:
+    """A made-up form letter, with each of the values in the middle of a stretch of fixed words."""
+    return " ".join(
+        f"value{slot}-{value}" if place == words_per_slot // 2 else f"fixed{slot}-{place}"
+        for slot, value in enumerate(values)
+        for place in range(words_per_slot)
+    )
+
+
+def results_of(monkeypatch, module, name: str) -> list:
+    """A list that gets whatever this function of the module returns from now on."""
+    results, function = [], getattr(module, name)
+
+    def recording(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
 def vectors(spark, rows):
     return with_clashes(small_table(spark, rows, "vec_id bigint, embedding array<double>, label int"))
 
@@ -51,20 +86,38 @@ def test_document_classes_equal_brute_force(spark, monkeypatch, width, threshold
     texts += [" ".join(f"w{k}" for k in range(3 * i, 3 * i + 59)) for i in range(20)]
     texts += [" ".join(f"{n}-{k}" for k in range(n + extra)) for n in range(3, 14) for extra in (0, 1)]
     random.Random(1).shuffle(texts)
-    words = {doc_id: (text or "").encode().lower().split() for doc_id, text in enumerate(texts, -3)}
-    sets = {
-        doc_id: {tuple(own[k : k + width]) for k in range(max(len(own) - width, 0) + 1) if own}
-        for doc_id, own in words.items()
-    }
-    links = [
-        (one, other)
-        for (one, a), (other, b) in itertools.combinations(sets.items(), 2)
-        if a and len(a & b) >= Fraction(threshold) * (len(a) + len(b) - len(a & b))
-    ]
     table = documents(spark, [*enumerate(texts, -3), (None, texts[0]), (0, texts[3])])
     with setting(spark, BLOCK_BYTES_SETTING, 100_000):
         found = near_duplicate_classes(table, width, float(threshold), group_size)
-    assert_same_rows(found, [(i, len(sets[i]), least) for i, least in smallest_reachable(sets, links).items()])
+    assert_same_rows(found, classes_of_all_pairs(dict(enumerate(texts, -3)), width, threshold))
+
+
+@pytest.mark.parametrize("width, threshold, max_sketched", [(3, "0.9", 256), (5, "0.8", 4), (1, "0.6", 256)])
+def test_crowds_of_close_documents_equal_brute_force(spark, monkeypatch, width, threshold, max_sketched):
+    monkeypatch.setattr(prefix_paths, "MAX_OUTSIDERS", 2)
+    monkeypatch.setattr(prefix_paths, "MAX_SKETCHED_HOLDERS", max_sketched)
+    chance = random.Random(1)
+    texts = [filled_template(values, 12) for values in np.random.default_rng(1).integers(4, size=(300, 10))]
+    # Unequal sizes, slots side by side, and small sets that have nothing left after the tokens that they share.
+    texts = [" ".join(text.split()[: 120 - chance.randrange(4)]) for text in texts]
+    texts += [prose(1, 40) + "".join(f" v{slot}-{chance.randrange(3)}" for slot in range(9)) for _ in range(150)]
+    texts += [" ".join(chance.sample("abcdefghijklmnopqrst", chance.randint(2, 6))) for _ in range(250)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), width, float(threshold), group_size=2)
+    assert_same_rows(found, classes_of_all_pairs(dict(enumerate(texts)), width, threshold))
+
+
+@pytest.mark.parametrize("n_documents", [1000, 16_000])
+def test_templated_documents_meet_few_others_however_many_there_are(spark, monkeypatch, n_documents):
+    places = results_of(monkeypatch, jaccard_join, "_meeting_places")
+    questions = results_of(monkeypatch, jaccard_join, "_groups_of_other_classes")
+    values = np.random.default_rng(1).integers(8, size=(n_documents, 10), dtype=np.int8)
+    found = near_duplicate_classes(documents(spark, enumerate(filled_template(own, 20) for own in values)), 3, 0.9)
+
+    # A slot is in 3 of the 198 shingles, so documents link if they differ in three slots at most.
+    links = [(i, j) for i, own in enumerate(values) for j in np.flatnonzero((values[:i] != own).sum(axis=1) <= 3)]
+    assert_same_rows(found, [(i, 198, least) for i, least in smallest_reachable(range(n_documents), links).items()])
+    [n_meetings] = places[0].groupBy("token").count().selectExpr("sum(count * (count - 1))").first()
+    assert n_meetings < 300 * n_documents and questions[0].count() < 2 * n_documents
 
 
 @pytest.mark.parametrize("corpus_bytes", [2**29, 2**40, 100 * 2**40])

@@ -11,6 +11,9 @@ are joined to find the groups to ask.
 A crowd of near copies would still ask all of its own groups. Hence there are two passes. In the first, every
 document asks one group, which joins most of a crowd into one class. In the second it asks all the groups that
 could link it with another class. No link that would change a class is missed.
+
+Texts that are close without linking, like those filled into one template, share their rarest tokens with very many
+classes. For them the rows of the matrix are paths of several tokens, which few of them share: see ``prefix_paths``.
 """
 
 from __future__ import annotations
@@ -29,8 +32,9 @@ from pyspark.sql import functions as F
 from tickvol.llm import arrays
 from tickvol.llm.arrays import binaries, bytes_of, first_in_row, lists, mix, offsets_of, sizes_of, starts_run, structs
 from tickvol.llm.components import LINKS, connected_components, with_component
+from tickvol.llm.prefix_paths import mixed_tokens, reach, separating_paths, sketched_overlap
 from tickvol.llm.shared_keys import Sharing, map_with_sharing
-from tickvol.llm.tasks import Columns, broadcast_if_small, map_batches, readable, store, with_part
+from tickvol.llm.tasks import Columns, broadcast_if_small, map_batches, readable, store, store_result, with_part
 from tickvol.llm.token_groups import TokenGroup, read_sets
 from tickvol.llm.words import Words, hash_strings
 from tickvol.operators.skew import salted_join
@@ -209,10 +213,9 @@ def _open_groups(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[Columns
 
 def _prefix_tokens(members: DataFrame, threshold: Fraction) -> DataFrame:
     """A row per prefix token. ``reach`` is the largest set that could link if this were the first common token."""
-    later_tokens = "(length(tokens) div 8 - place)"
-    reach = f"{later_tokens} * {threshold.numerator + threshold.denominator} div {threshold.numerator} - size"
     exploded = members.select("*", F.posexplode("prefix").alias("place", "token"))
-    return exploded.withColumn("reach", F.expr(reach)).drop("tokens", "prefix", "place")
+    reaching = exploded.withColumn("reach", reach("length(tokens) div 8 - place", threshold))
+    return reaching.drop("tokens", "prefix", "place")
 
 
 def _likeliest_group(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -224,21 +227,30 @@ def _likeliest_group(members: DataFrame, threshold: Fraction) -> DataFrame:
     return elsewhere.selectExpr("doc_id", "size", "likeliest AS group")
 
 
+def _meeting_places(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The prefix rows whose tokens several classes hold. Paths stand in for the tokens that very many hold."""
+    held = store(_prefix_tokens(members, threshold), "prefixes")
+    mixed = store(mixed_tokens(held).select("token", "commonest", "crowded"), "mixed-tokens")
+    held = salted_join(held, mixed, ["token"]).withColumn("in_commonest", F.expr("component_id = commonest"))
+    held = store(held.drop("commonest"), "mixed-prefixes")
+    sparse = held.where("NOT crowded").drop("crowded").withColumn("sketch", F.lit(None).cast("array<bigint>"))
+    if mixed.where("crowded").isEmpty():
+        return sparse
+    in_crowds = store(held.where("crowded").select("doc_id").distinct(), "crowd-ids")
+    crowd = members.join(broadcast_if_small(in_crowds, in_crowds), "doc_id", "left_semi")
+    return sparse.unionByName(store_result(members.sparkSession, partial(separating_paths, crowd, threshold), "paths"))
+
+
 def _groups_of_other_classes(members: DataFrame, threshold: Fraction) -> DataFrame:
     """For each document, every other group with a member of another class that could link with it and is no larger.
 
     The holders of a token from its commonest class are never paired with each other, not even to be filtered out.
     """
-    held = store(_prefix_tokens(members, threshold), "prefixes")
-    classes = held.groupBy("token", "component_id").count().groupBy("token")
-    commonest = F.max_by("component_id", F.struct("count", "component_id")).alias("commonest")
-    mixed = store(classes.agg(commonest, F.count("*").alias("n")).where("n > 1").drop("n"), "mixed-tokens")
-    held = salted_join(held, mixed, ["token"]).withColumn("in_commonest", F.expr("component_id = commonest"))
-    held = store(held, "mixed-prefixes")
-
+    held = _meeting_places(members, threshold)
     matrix = (
         held.where("reach >= size")
-        .groupBy("token", F.col("in_commonest").alias("side"), F.col("group").alias("other_group"))
+        .withColumnsRenamed({"in_commonest": "side", "group": "other_group", "sketch": "other_sketch"})
+        .groupBy("token", "side", "other_group", "other_sketch")
         .agg(
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
@@ -250,6 +262,8 @@ def _groups_of_other_classes(members: DataFrame, threshold: Fraction) -> DataFra
         salted_join(probes, matrix, ["token", "side"])
         .where("group != other_group AND component_id IS DISTINCT FROM only_class")
         .where("least_size <= least(size, reach) AND size <= most_reach")
+        .withColumn("most_common", sketched_overlap("sketch", "other_sketch"))
+        .where(F.isnull("sketch") | (F.col("least_size") <= reach("most_common", threshold)))
         .selectExpr("doc_id", "size", "other_group AS group")
         .distinct()
     )
