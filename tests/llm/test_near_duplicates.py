@@ -117,7 +117,7 @@ def test_templated_documents_meet_few_others_however_many_there_are(spark, monke
     links = [(i, j) for i, own in enumerate(values) for j in np.flatnonzero((values[:i] != own).sum(axis=1) <= 3)]
     assert_same_rows(found, [(i, 198, least) for i, least in smallest_reachable(range(n_documents), links).items()])
     [n_meetings] = places[0].groupBy("token").count().selectExpr("sum(count * (count - 1))").first()
-    assert n_meetings < 300 * n_documents and questions[0].count() < 2 * n_documents
+    assert n_meetings < 300 * n_documents and questions[0].count() < min(2 * n_documents, 3 * len(links))
 
 
 @pytest.mark.parametrize("corpus_bytes", [2**29, 2**40, 100 * 2**40])

@@ -245,6 +245,7 @@ def _groups_of_other_classes(members: DataFrame, threshold: Fraction) -> DataFra
     """For each document, every other group with a member of another class that could link with it and is no larger.
 
     The holders of a token from its commonest class are never paired with each other, not even to be filtered out.
+    Of two documents of one size, only that in the higher group asks.
     """
     held = _meeting_places(members, threshold)
     matrix = (
@@ -262,6 +263,7 @@ def _groups_of_other_classes(members: DataFrame, threshold: Fraction) -> DataFra
         salted_join(probes, matrix, ["token", "side"])
         .where("group != other_group AND component_id IS DISTINCT FROM only_class")
         .where("least_size <= least(size, reach) AND size <= most_reach")
+        .where("least_size < size OR other_group < group")
         .withColumn("most_common", sketched_overlap("sketch", "other_sketch"))
         .where(F.isnull("sketch") | (F.col("least_size") <= reach("most_common", threshold)))
         .selectExpr("doc_id", "size", "other_group AS group")

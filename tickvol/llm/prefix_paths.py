@@ -34,6 +34,8 @@ _SKETCH_WORDS = 8
 # A step is tried if a holder has few ways to go on, for the size of its crowd, and is kept if it parts enough pairs.
 _FEW_BRANCHES = "branches <= holders * (16 + outsiders / 64)"
 _MOST_PAIRS_LEFT = 0.75
+# Holders that have little left to skip go on even from a small crowd, since their step adds hardly any rows.
+_CHEAP_STEP = "4 * branches < pairs"
 
 _SETS = "doc_id bigint, size bigint, group bigint, component_id bigint, tokens array<bigint>, sketch array<bigint>"
 
@@ -123,7 +125,8 @@ def _final_paths(sets: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
 def _chains(sets: DataFrame) -> DataFrame:
     """Each set's shared bundles, rarest first, and then an empty one, at which sets with no other left can meet.
 
-    A bundle has a ``weight`` in tokens. ``later`` bundles follow it, which hold ``rest`` tokens.
+    A bundle has a ``weight`` in tokens. ``later`` bundles follow it, which hold ``rest`` tokens, and none of
+    which but the empty one has fewer than ``lightest``.
     """
     held = sets.select("doc_id", F.explode("tokens").alias("token"))
     tokens = held.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("bundle"))
@@ -131,10 +134,14 @@ def _chains(sets: DataFrame) -> DataFrame:
     bundles = alike.agg(F.min("token").alias("token"), F.count("*").alias("weight"))
     commoner = Window.partitionBy("doc_id").orderBy(F.desc("n"), "bundle")
     placed = salted_join(held, store(bundles, "bundles"), ["token"]).withColumns(
-        {"later": F.row_number().over(commoner), "rest": F.sum("weight").over(commoner) - F.col("weight")}
+        {
+            "later": F.row_number().over(commoner),
+            "rest": F.sum("weight").over(commoner) - F.col("weight"),
+            "lightest": F.min("weight").over(commoner),
+        }
     )
-    chain = F.sort_array(F.collect_list(F.struct("later", "rest", "weight", "bundle")), asc=False)
-    end = F.expr("struct(0 AS later, 0L AS rest, 0L AS weight, 0L AS bundle)")
+    chain = F.sort_array(F.collect_list(F.struct("later", "rest", "lightest", "weight", "bundle")), asc=False)
+    end = F.expr("struct(0 AS later, 0L AS rest, 1L AS lightest, 0L AS weight, 0L AS bundle)")
     return placed.groupBy("doc_id").agg(F.array_append(chain, end).alias("chain"))
 
 
@@ -148,8 +155,8 @@ def _next_steps(paths: DataFrame, threshold: Fraction) -> DataFrame:
     needed = F.expr(
         f"greatest((size * {top} - 1) div {bottom}, ((size + least_size) * {top} - 1) div {top + bottom}) + 1"
     )
-    spare = F.col("most_common") - needed
-    return steps.where(spare >= 0).select(
+    possible = steps.withColumn("spare", F.col("most_common") - needed).where("spare >= 0")
+    return possible.select(
         "doc_id",
         "size",
         "component_id",
@@ -159,19 +166,16 @@ def _next_steps(paths: DataFrame, threshold: Fraction) -> DataFrame:
         F.expr("common + weight AS common"),
         "most_common",
         "later",
-        F.least("later", spare + 1).alias("fan_out"),
+        F.expr("least(later, spare div lightest + 1) AS fan_out"),
     )
 
 
 def _tallies(steps: DataFrame) -> DataFrame:
     """Per path of several classes, also its ``least_size`` and the ``pairs`` that it would bring together."""
     measured = steps.withColumns({"least_size": F.col("size"), "branches": F.col("fan_out")})
-    return mixed_tokens(measured, "parent", "parent_pairs", least_size="min", branches="sum").withColumns(
-        {
-            "pairs": F.expr("outsiders * (holders - outsiders / 2)"),
-            "crowded": F.expr(f"crowded AND branches > 0 AND {_FEW_BRANCHES}"),
-        }
-    )
+    tallies = mixed_tokens(measured, "parent", "parent_pairs", least_size="min", branches="sum")
+    crowded = F.expr(f"(crowded OR {_CHEAP_STEP}) AND branches > 0 AND {_FEW_BRANCHES}")
+    return tallies.withColumn("pairs", F.expr("outsiders * (holders - outsiders / 2)")).withColumn("crowded", crowded)
 
 
 def _with_tallies(steps: DataFrame, tallies: DataFrame) -> DataFrame:
