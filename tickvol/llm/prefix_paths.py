@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvol.llm.arrays import bytes_of, lists, mix
-from tickvol.llm.tasks import Columns, map_batches, store
+from tickvol.llm.tasks import Columns, broadcast_if_small, map_batches, store
 from tickvol.operators.skew import salted_join
 
 # A token or a path is crowded if it has more holders than this outside their commonest class.
@@ -37,6 +37,7 @@ _MOST_PAIRS_LEFT = 0.75
 # Holders that have little left to skip go on even from a small crowd, since their step adds hardly any rows.
 _CHEAP_STEP = "4 * branches < pairs"
 
+_HOLDER = ("doc_id", "size", "component_id")
 _SETS = "doc_id bigint, size bigint, group bigint, component_id bigint, tokens array<bigint>, sketch array<bigint>"
 
 
@@ -105,8 +106,7 @@ def _sketched(members: pa.RecordBatch) -> Iterator[Columns]:
 def _final_paths(sets: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
     """Length by length, the paths that are not crowded, and those that a further step would not thin out."""
     chains = store(_chains(sets), "chains")
-    own = ["doc_id", "size", "component_id"]
-    empty_paths = sets.select(*own, *(F.lit(0).alias(name) for name in ("token", "pairs", "least_size", "common")))
+    empty_paths = sets.select(*_HOLDER, *(F.lit(0).alias(name) for name in ("token", "pairs", "least_size", "common")))
     first = store(_next_steps(empty_paths.join(chains, "doc_id"), threshold), "steps")
     paths = _with_tallies(first, store(_tallies(first), "tallies"))
     while not (crowded := paths.where("crowded")).isEmpty():
@@ -123,17 +123,18 @@ def _final_paths(sets: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
 
 
 def _chains(sets: DataFrame) -> DataFrame:
-    """Each set's shared bundles, rarest first, and then an empty one, at which sets with no other left can meet.
+    """Each set's bundles, rarest first, and then an empty one, at which sets with no other left can meet.
 
     A bundle has a ``weight`` in tokens. ``later`` bundles follow it, which hold ``rest`` tokens, and none of
-    which but the empty one has fewer than ``lightest``.
+    which but the empty one has fewer than ``lightest``. Tokens that most of the sets hold would part few pairs. They
+    are only counted, as ``unlisted``, and are taken to be common to any two sets.
     """
     held = sets.select("doc_id", F.explode("tokens").alias("token"))
     tokens = held.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("bundle"))
-    alike = tokens.where("n > 1").groupBy("n", "bundle")
-    bundles = alike.agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+    alike = tokens.where(2 * F.col("n") <= sets.count()).groupBy("n", "bundle")
+    bundles = store(alike.agg(F.min("token").alias("token"), F.count("*").alias("weight")), "bundles")
     commoner = Window.partitionBy("doc_id").orderBy(F.desc("n"), "bundle")
-    placed = salted_join(held, store(bundles, "bundles"), ["token"]).withColumns(
+    placed = salted_join(held, broadcast_if_small(bundles, bundles), ["token"]).withColumns(
         {
             "later": F.row_number().over(commoner),
             "rest": F.sum("weight").over(commoner) - F.col("weight"),
@@ -142,14 +143,17 @@ def _chains(sets: DataFrame) -> DataFrame:
     )
     chain = F.sort_array(F.collect_list(F.struct("later", "rest", "lightest", "weight", "bundle")), asc=False)
     end = F.expr("struct(0 AS later, 0L AS rest, 1L AS lightest, 0L AS weight, 0L AS bundle)")
-    return placed.groupBy("doc_id").agg(F.array_append(chain, end).alias("chain"))
+    listed = placed.groupBy("doc_id").agg(F.array_append(chain, end).alias("chain"), F.sum("weight").alias("n_listed"))
+    every = sets.select("doc_id", F.size("tokens").alias("n_tokens")).join(listed, "doc_id", "left")
+    unlisted = F.expr("n_tokens - zeroifnull(n_listed) AS unlisted")
+    return every.select("doc_id", F.coalesce("chain", F.array(end)).alias("chain"), unlisted)
 
 
 def _next_steps(paths: DataFrame, threshold: Fraction) -> DataFrame:
     """Lengthen each path by every bundle of ``chain`` that could be the next in common with a linked set on it."""
     steps = paths.selectExpr(
-        "doc_id", "size", "component_id", "common", "least_size", "token AS parent", "pairs", "inline(chain)"
-    ).withColumn("most_common", F.expr("common + weight + rest"))
+        *_HOLDER, "common", "least_size", "token AS parent", "pairs", "unlisted", "inline(chain)"
+    ).withColumn("most_common", F.expr("common + weight + rest + unlisted"))
     # The overlap that a link takes is least with the smallest set on the path, and never under the threshold's share.
     top, bottom = threshold.numerator, threshold.denominator
     needed = F.expr(
