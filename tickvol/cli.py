@@ -59,7 +59,9 @@ JOBS = {
     "train-bagged": boosted.train_bagged,
     "train-categorical": own_models.train_with_categories,
     "validate-score": own_models.validate_and_score,
+    "validate-linear": own_models.validate_linear,
     "train-pipeline": pipelines.train_pipeline,
+    "select-pipeline": pipelines.select_pipeline,
     "score-pipeline": pipelines.score_with_pipeline,
     "fit-stumps": boosted.fit_stumps,
     "cross-validate": search.cross_validate,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tickvol.jobs.predict import ModelSource, score
 from tickvol.jobs.runs import RunFolder, TrainingInputs, feature_sources, usable_splits
 from tickvol.models import store
-from tickvol.models.hooks import Metric, name_of
+from tickvol.models.hooks import Metric, metric_function, name_of
+from tickvol.models.linear_validation import Objective, check_objective, fit_splits
 from tickvol.models.params import BoostedFit, BoostingParams
-from tickvol.models.scoring import predict_with_all, predict_with_chosen
+from tickvol.models.scoring import Model, predict_with_all, predict_with_chosen
 from tickvol.models.tuning import score_summary
 from tickvol.models.validation import CrossValidation
 from tickvol.operators.feature_sets import extra_features, named_features
@@ -44,9 +45,7 @@ def validate_and_score(
     their summary in ``metrics.json``, and the table ``predictions``. If a split lacks training or test rows, nothing
     is trained.
     """
-    if carry_extras and inputs.book:
-        extras = extra_features(feature_sources(spark, inputs.book, None, (), inputs.extra_columns)[0])
-        splits = replace(splits, features=list(dict.fromkeys([*splits.features, *extras])))
+    splits = _with_extra_features(spark, inputs, splits) if carry_extras else splits
     # An unfit book should stop the run now, not after the training.
     unseen = feature_sources(spark, unseen_book, unseen_trades, splits.features, inputs.extra_columns)
     settings = {"unseen_book": unseen_book, "unseen_trades": unseen_trades, "params": params, "splits": splits}
@@ -60,17 +59,49 @@ def validate_and_score(
     fits = _fit_and_record(run, made, params, splits, seed)
     store.save_models(spark, [fit.model for fit in fits], run / "models")
     models = store.load_models(spark, run / "models")
-    tested = made.by_side().where("is_test").withColumn("prediction", predict_with_chosen(models, "split_no"))
-    by_all = F.posexplode(predict_with_all(models)).alias("split_no", "prediction")
-    sides = {"test": tested, "unseen": named_features(*unseen, splits.features).select("*", by_all)}
-
     of_split = {"best_round": [fit.rounds_learnt for fit in fits], "best_loss": [fit.best_score for fit in fits]}
-    outcome = [F.get(F.lit(values), "split_no").alias(name) for name, values in of_split.items()]
-    one, other = (
-        rows.select("split_no", F.lit(side).alias("side"), *shown.names, *outcome, "prediction")
-        for side, rows in sides.items()
-    )
-    return write_table(one.union(other), run / "predictions")
+    predictions = _predictions(made, named_features(*unseen, splits.features), models, of_split)
+    return write_table(predictions, run / "predictions")
+
+
+@frees_scratch
+def validate_linear(
+    spark: SparkSession,
+    inputs: TrainingInputs,
+    unseen_book: str,
+    output: str,
+    unseen_trades: str | None = None,
+    objective: Objective = "mse",
+    splits: CrossValidation = CrossValidation(learner="rows"),
+    carry_extras: bool = True,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit a linear model per split, save them all, and score each split's test side and an unseen book with them.
+
+    It takes the same columns, metric and splitter as ``validate_and_score``, so it gives boosted models a baseline on
+    their very splits. The ``objective`` is what a fit makes least, and the metric gives the split's ``loss``. Missing
+    values count as zero, and the learner plays no part. The run leaves ``models``, ``metrics.json`` and the table
+    ``predictions``. If a split lacks training or test rows, nothing is trained.
+    """
+    check_objective(objective)
+    if splits.categorical:
+        raise ValueError(f"a linear model takes numbers, not the categories of {', '.join(splits.categorical)}")
+    splits = _with_extra_features(spark, inputs, replace(splits, learner="rows")) if carry_extras else splits
+    unseen = feature_sources(spark, unseen_book, unseen_trades, splits.features, inputs.extra_columns)
+    settings = {"unseen_book": unseen_book, "unseen_trades": unseen_trades, "objective": objective, "splits": splits}
+    run = RunFolder(spark, output, "validate-linear", inputs, splits.features, **settings, seed=seed)
+    training = inputs.stored(spark, splits.features)
+    if not (made := usable_splits(training, splits, seed)):
+        shown = training.select(*dict.fromkeys([*BUCKET, *splits.features])).schema.toDDL()
+        return small_table(spark, [], f"split_no int, side string, {shown}, loss double, prediction double")
+
+    store.save_models(spark, fit_splits(made, {name: name for name in splits.features}, objective), run / "models")
+    models = store.load_models(spark, run / "models")
+    metric = metric_function(splits.metric)(*map(F.col, ("target", "prediction", "weight"))).cast("double")
+    losses = [loss for _, loss in sorted(_tested(made, models).groupBy("split_no").agg(metric).collect())]
+    run.write_json("metrics.json", score_summary(losses))
+    predictions = _predictions(made, named_features(*unseen, splits.features), models, {"loss": losses})
+    return write_table(predictions, run / "predictions")
 
 
 @frees_scratch
@@ -110,6 +141,29 @@ def train_with_categories(
     return scores.select("row_id", *features, *outcome, "target")
 
 
+def _with_extra_features(spark: SparkSession, inputs: TrainingInputs, splits: CrossValidation) -> CrossValidation:
+    if not inputs.book:
+        return splits
+    extras = extra_features(feature_sources(spark, inputs.book, None, (), inputs.extra_columns)[0])
+    return replace(splits, features=list(dict.fromkeys([*splits.features, *extras])))
+
+
+def _tested(made: Splits, models: Sequence[Model]) -> DataFrame:
+    return made.by_side().where("is_test").withColumn("prediction", predict_with_chosen(models, "split_no"))
+
+
+def _predictions(made: Splits, unseen: DataFrame, models: Sequence[Model], of_split: Mapping[str, list]) -> DataFrame:
+    """Every split's predictions for its test side and the ``unseen`` features, with its value of each ``of_split``."""
+    by_all = F.posexplode(predict_with_all(models)).alias("split_no", "prediction")
+    sides = {"test": _tested(made, models), "unseen": unseen.select("*", by_all)}
+    outcome = [F.get(F.lit(values), "split_no").alias(name) for name, values in of_split.items()]
+    one, other = (
+        rows.select("split_no", F.lit(side).alias("side"), *unseen.columns, *outcome, "prediction")
+        for side, rows in sides.items()
+    )
+    return one.union(other)
+
+
 def _fit_and_record(
     run: RunFolder, made: Splits, params: BoostingParams, splits: CrossValidation, seed: int
 ) -> list[BoostedFit]:

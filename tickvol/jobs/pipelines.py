@@ -1,4 +1,4 @@
-"""Jobs that train a Spark ML pipeline, and apply it to a book with nothing but what was saved in it."""
+"""Jobs that train or choose a Spark ML pipeline, and apply it to a book with nothing but what was saved in it."""
 
 from __future__ import annotations
 
@@ -7,25 +7,27 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvol.functions import metrics
 from tickvol.functions.prices import row_id
 from tickvol.jobs.boosted import SINGLE_FIT, Holdout
-from tickvol.jobs.runs import RunFolder, TrainingInputs, has_enough_buckets
+from tickvol.jobs.runs import RunFolder, TrainingInputs, has_enough_buckets, usable_splits
 from tickvol.models.hooks import Metric
 from tickvol.models.params import BoostingParams
-from tickvol.models.stages import BookFeatures, BoostedTrees, FeatureAssembler
-from tickvol.models.validation import Learner, check_learner
+from tickvol.models.stages import BookFeatures, BoostedTrees, FeatureAssembler, ForecastEvaluator, LeastSquares
+from tickvol.models.validation import CrossValidation, Learner, check_learner
 from tickvol.operators.feature_sets import needs_trades
 from tickvol.operators.features import BOOK_FEATURES
-from tickvol.operators.splits import DEFAULT_SEED, nested_holdout_split
+from tickvol.operators.splits import DEFAULT_SEED, holdout_split, nested_holdout_split
 from tickvol.sources import files
 from tickvol.sources.readers import read_book
 from tickvol.sources.writers import write_predictions_csv, write_table
 from tickvol.workspace import frees_scratch, small_table
 
 _ERRORS = ["mae", "mse", "r2", "rmspe"]
+_CANDIDATES = "model string, mean_score double, std_score double, is_best boolean"
 
 
 @frees_scratch
@@ -46,8 +48,7 @@ def train_pipeline(
     The saved ``PipelineModel`` goes from a raw book to predictions, so its features must come from the book alone.
     """
     check_learner(learner, features, metric, categorical)
-    if needs_trades(features):
-        raise ValueError("a pipeline has one input, the book; use train-wide or train-categorical for trade features")
+    from_book = _book_stage(features, inputs)
     settings = {"learner": learner, "metric": metric, "params": params, "holdout": holdout, "seed": seed}
     run = RunFolder(spark, output, "train-pipeline", inputs, features, categorical, **settings)
     training, schema = inputs.stored(spark, features, categorical), ", ".join(f"{name} double" for name in _ERRORS)
@@ -64,7 +65,6 @@ def train_pipeline(
     ]
     split = nested_holdout_split(training, holdout.test_share, holdout.validation_share, seed)
     fitted = Pipeline(stages=stages).fit(split.where("NOT is_test"))
-    from_book = BookFeatures(features=list(features), extra_columns=list(inputs.extra_columns))
     PipelineModel([from_book, *fitted.stages]).save(run / "pipeline")
 
     tested = fitted.transform(split.where("is_test"))
@@ -73,6 +73,58 @@ def train_pipeline(
     return small_table(spark, [errors], schema)
 
 
+@frees_scratch
+def select_pipeline(
+    spark: SparkSession,
+    inputs: TrainingInputs,
+    output: str,
+    features: Sequence[str] = BOOK_FEATURES,
+    learner: Learner = "grid",
+    metric: str | Metric = "rmspe",
+    params: BoostingParams = SINGLE_FIT,
+    n_folds: int = 3,
+    validation_share: float = 0.2,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Choose between two linear models and a boosted one by cross-validation, and save the winner as ``pipeline``.
+
+    Folds are runs of consecutive time ids. The number of trees comes from ``validation_share`` of each training side,
+    so no model sees the fold that scores it. The lowest mean ``metric`` wins, a linear model in a tie, and is fitted
+    again to all buckets. The candidates' scores are returned, and written to ``candidates.json``.
+    """
+    splits = CrossValidation(n_folds, splitter="time_blocks", features=features, learner=learner, metric=metric)
+    from_book = _book_stage(features, inputs)
+    settings = {"splits": splits, "params": params, "validation_share": validation_share, "seed": seed}
+    run = RunFolder(spark, output, "select-pipeline", inputs, features, **settings)
+    if not (made := usable_splits(inputs.stored(spark, features), splits, seed)):
+        return small_table(spark, [], _CANDIDATES)
+
+    boosting = {"learner": learner, "metric": metric, "refit": True, "seed": seed, **dataclasses.asdict(params)}
+    candidates = {
+        "linear_mse": LeastSquares(weightCol="weight", objective="mse"),
+        "linear_rmspe": LeastSquares(weightCol="weight", objective="rmspe"),
+        "boosted": BoostedTrees(weightCol="weight", validationIndicatorCol="is_validation", **boosting),
+    }
+    pipeline, assembler = Pipeline(stages=[]), FeatureAssembler(inputCols=list(features))
+    validator = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=[{pipeline.stages: [assembler, stage]} for stage in candidates.values()],
+        evaluator=ForecastEvaluator(weightCol="weight", metric=metric),
+        numFolds=n_folds,
+        foldCol="fold",
+        parallelism=len(candidates),
+    )
+    folds = holdout_split(made.rows, validation_share, seed).withColumnRenamed("is_test", "is_validation")
+    chosen = validator.fit(folds)
+    PipelineModel([from_book, *chosen.bestModel.stages]).save(run / "pipeline")
+
+    scores = list(zip(candidates, chosen.avgMetrics, chosen.stdMetrics))
+    best = min(scores, key=lambda score: score[1])
+    ranking = small_table(spark, [(*score, score is best) for score in scores], _CANDIDATES)
+    run.write_json("candidates.json", [row.asDict() for row in ranking.collect()])
+    return ranking
+
+
 @frees_scratch
 def score_with_pipeline(spark: SparkSession, book: str, pipeline: str, output: str) -> DataFrame:
     """Score every bucket of a book with a saved pipeline, and write ``row_id,target`` as CSV to ``predictions``."""
@@ -83,3 +135,9 @@ def score_with_pipeline(spark: SparkSession, book: str, pipeline: str, output: s
     scores = write_table(scores, files.join(output, "scores"))
     write_predictions_csv(scores, files.join(output, "predictions"))
     return scores
+
+
+def _book_stage(features: Sequence[str], inputs: TrainingInputs) -> BookFeatures:
+    if needs_trades(features):
+        raise ValueError("a pipeline has one input, the book; use train-wide or train-categorical for trade features")
+    return BookFeatures(features=list(features), extra_columns=list(inputs.extra_columns))

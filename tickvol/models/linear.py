@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickvol.functions.numeric import stable_sum
+from tickvol.functions.numeric import ColumnOrName, as_column, is_finite, stable_sum
 
 # What is left of a sum of squares counts as zero below this share of the numbers it was computed from.
 _RANK_TOLERANCE = 1e-14
@@ -36,11 +36,29 @@ class LinearModel:
             return None
         return cls(tuple(features), tuple(fit[f"w_{name}"] for name in features), fit["intercept"])
 
+    @classmethod
+    def from_moments(cls, summed: Row, features: Sequence[str]) -> LinearModel:
+        """The fit to one row of ``moments``. A feature that is constant, or follows from those before it, weighs 0."""
+        reduced = _mean_products(summed, len(features) + 2)
+        sizes, pivots = np.sqrt(reduced.diagonal()), []
+        for pivot in range(len(features) + 1):
+            if reduced[pivot, pivot] > _RANK_TOLERANCE * sizes[pivot] ** 2:
+                factors = reduced[pivot + 1 :, pivot] / reduced[pivot, pivot]
+                reduced[pivot + 1 :] -= np.outer(factors, reduced[pivot])
+                sizes[pivot + 1 :] += np.abs(factors) * sizes[pivot]
+                pivots.append(pivot)
+        solution = np.zeros(len(features) + 1)
+        for pivot in reversed(pivots):
+            solution[pivot] = (reduced[pivot, -1] - reduced[pivot, :-1] @ solution) / reduced[pivot, pivot]
+        return cls(tuple(features), tuple(solution[1:].tolist()), float(solution[0]))
+
     def coefficients(self) -> dict[str, float]:
         return dict(zip(coefficient_names(self.features), [*self.weights, self.intercept]))
 
-    def prediction(self) -> Column:
-        return sum(F.col(name) * weight for name, weight in zip(self.features, self.weights)) + self.intercept
+    def prediction(self, values: Sequence[Column] | None = None) -> Column:
+        """The prediction from the row's feature columns, or from these ``values`` of the features."""
+        terms = (feature_value(value) * weight for value, weight in zip(values or self.features, self.weights))
+        return sum(terms) + self.intercept
 
 
 @dataclass(frozen=True)
@@ -53,6 +71,12 @@ class EpochHistory:
     model: LinearModel
 
 
+def feature_value(value: ColumnOrName) -> Column:
+    """A feature as a linear model reads it: zero where it is missing or not finite."""
+    number = as_column(value).cast("double")
+    return F.when(is_finite(number), number).otherwise(0.0)
+
+
 def coefficient_names(features: Sequence[str]) -> list[str]:
     return [*(f"w_{name}" for name in features), "intercept"]
 

@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import typing
+from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.functions import metrics
-from tickvol.models.linear import coefficient_names, fit_by_group, fit_linear, fitted_value, moments, solve
+from tickvol.functions.numeric import ColumnOrName, is_finite, is_positive, stable_sum
+from tickvol.models.linear import (
+    LinearModel,
+    coefficient_names,
+    feature_value,
+    fit_by_group,
+    fit_linear,
+    fitted_value,
+    moment_names,
+    moments,
+    solve,
+)
+from tickvol.operators.membership import TRAIN_MASK, Splits
 from tickvol.operators.skew import salted_join
 from tickvol.workspace import small_table
 
+# What a fit makes least: the squared errors, or the squared errors relative to the target.
+Objective = Literal["mse", "rmspe"]
+
 # A stock gets a model of its own with this many buckets, if its features are this far from collinear.
 MIN_STOCK_BUCKETS = 10
 MIN_INDEPENDENCE = 1e-6
@@ -29,6 +46,36 @@ def cross_validate(splits: DataFrame, features: Sequence[str]) -> DataFrame:
     return predicted.join(_per_split(predicted.where("is_test").groupBy("split_no").agg(score)), "split_no", "left")
 
 
+def fit_splits(made: Splits, features: Mapping[str, ColumnOrName], objective: Objective = "mse") -> list[LinearModel]:
+    """Fit the training side of every split, all in one pass. ``features`` gives the value of each by its name.
+
+    Rows that train the same splits are summed together first, so a row is multiplied out once however many splits it
+    is in. Rows without a finite ``target`` or a positive ``weight`` are skipped, and for RMSPE those whose target is 0.
+    """
+    check_objective(objective)
+    emphasis = F.expr("try_divide(weight, pow(target, 2))" if objective == "rmspe" else "weight").alias("weight")
+    inputs = [f"x{number}" for number in range(len(features))]
+    values = (feature_value(value).alias(name) for name, value in zip(inputs, features.values()))
+    rows = made.rows.select(TRAIN_MASK, "target", emphasis, *values).where(is_finite("target") & is_positive("weight"))
+    summed = (
+        rows.groupBy(TRAIN_MASK)
+        .agg(*moments(inputs))
+        .withColumn("split_no", F.expr(f"explode(sequence(0, {made.n_splits - 1}))"))
+        .where(f"getbit({TRAIN_MASK}, split_no) = 1")
+        .groupBy("split_no")
+        .agg(*(stable_sum(name).alias(name) for name in moment_names(inputs)))
+        .collect()
+    )
+    if len(summed) < made.n_splits:
+        raise ValueError("a fit has no training row with a usable target and a positive weight")
+    return [LinearModel.from_moments(row, list(features)) for row in sorted(summed)]
+
+
+def check_objective(objective: Objective) -> None:
+    if objective not in typing.get_args(Objective):
+        raise ValueError(f"there is no objective {objective!r}; choose from {', '.join(typing.get_args(Objective))}")
+
+
 def compare_objectives(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fit once to squared error and once to squared relative error, and measure both fits both ways.
 

@@ -30,8 +30,10 @@ def predict(model: TreeModel, features: Column | None = None) -> Column:
     return walk_trees(feature_struct([model]) if features is None else features)
 
 
-def predict_with_chosen(models: Sequence[TreeModel], model_no: ColumnOrName) -> Column:
+def predict_with_chosen(models: Sequence[Model], model_no: ColumnOrName) -> Column:
     """The prediction of the one model that each row names, such as the model of its fold."""
+    if any(isinstance(model, LinearModel) for model in models):
+        return F.get(predict_with_all(models), model_no)
 
     @F.pandas_udf("double")
     def walk_trees(features: pd.DataFrame, chosen: pd.Series) -> pd.Series:

@@ -1,4 +1,4 @@
-"""The library's features and boosted trees as Spark ML stages, for a caller's own ``Pipeline``.
+"""The library's features, models and metrics as Spark ML stages, for a caller's own ``Pipeline``.
 
 They mix with Spark's stages, are tuned by its ``ParamGridBuilder`` and validators, and are saved and loaded with the
 ``PipelineModel``. Settings are given to a stage as keyword arguments.
@@ -7,8 +7,11 @@ They mix with Spark's stages, are tuned by its ``ParamGridBuilder`` and validato
 from __future__ import annotations
 
 import dataclasses
+import math
+from collections.abc import Collection
 
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
     HasFeaturesCol,
@@ -21,13 +24,15 @@ from pyspark.ml.param.shared import (
     HasWeightCol,
 )
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.functions.numeric import is_finite, is_positive
 from tickvol.models.design_matrix import assemble_features, feature_slots
 from tickvol.models.grid_boosting import fit_on_grid
 from tickvol.models.hooks import metric_function, name_of
+from tickvol.models.linear import LinearModel
+from tickvol.models.linear_validation import fit_splits
 from tickvol.models.params import BoostedFit, BoostingParams
 from tickvol.models.row_boosting import fit_on_rows
 from tickvol.models.scoring import predict
@@ -36,9 +41,11 @@ from tickvol.models.trees import TreeModel
 from tickvol.models.validation import check_learner
 from tickvol.operators.feature_sets import named_features, with_extra_columns
 from tickvol.operators.features import BOOK_FEATURES
+from tickvol.operators.membership import Splits
 from tickvol.operators.splits import DEFAULT_SEED
 from tickvol.sources import files
 from tickvol.sources.schemas import BOOK, BUCKET, SchemaError, check_columns, check_schema
+from tickvol.workspace import scratch_scope
 
 _CONVERTERS = {int: TypeConverters.toInt, float: TypeConverters.toFloat, str: TypeConverters.toString}
 
@@ -53,6 +60,26 @@ def _with_boosting_params(stage: type) -> type:
     return stage
 
 
+class _HasMetric(Params, DefaultParamsReadable, DefaultParamsWritable):
+    metric = _param("metric", "the error to go by: a name, or an aggregate of label, prediction and weight")
+
+    def write(self) -> DefaultParamsWriter:
+        """A metric is saved by its name, so it must be one that can be imported again."""
+        name = name_of(self.getOrDefault(self.metric))
+        metric_function(name)
+        return DefaultParamsWriter(self.copy({self.metric: name}))
+
+
+class _HasWeightedLabel(HasLabelCol, HasWeightCol):
+    def _labelled(self, dataset: DataFrame, **further: str) -> DataFrame:
+        """The ``target``, the ``weight``, and the ``further`` columns under the names of their keywords."""
+        weighted = {"weight": self.getWeightCol()} if self.isDefined(self.weightCol) else {}
+        given = {"target": self.getLabelCol(), **weighted, **further}
+        check_columns(dataset.columns, list(given.values()), "the labelled table")
+        columns = {"weight": F.lit(1)} | {role: dataset[name] for role, name in given.items()}
+        return dataset.select(*(column.alias(role) for role, column in columns.items())).where(is_positive("weight"))
+
+
 class BookFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Turns a stored order book into one row per bucket, with its keys and the wanted features.
 
@@ -87,15 +114,7 @@ class FeatureAssembler(Transformer, HasInputCols, HasOutputCol, DefaultParamsRea
 
 @_with_boosting_params
 class BoostedTrees(
-    Estimator,
-    HasFeaturesCol,
-    HasLabelCol,
-    HasWeightCol,
-    HasValidationIndicatorCol,
-    HasPredictionCol,
-    HasSeed,
-    DefaultParamsReadable,
-    DefaultParamsWritable,
+    Estimator, HasFeaturesCol, _HasWeightedLabel, HasValidationIndicatorCol, HasPredictionCol, HasSeed, _HasMetric
 ):
     """Fits boosted trees to a design matrix. Every field of ``BoostingParams`` is a parameter of the same name.
 
@@ -105,7 +124,6 @@ class BoostedTrees(
     """
 
     learner = _param("learner", "rows, or grid for at most two numeric features", TypeConverters.toString)
-    metric = _param("metric", "the error that stops the fit: a name, or an aggregate of label, prediction and weight")
     refit = _param("refit", "whether to fit the chosen number of trees again on all rows", TypeConverters.toBoolean)
     keyCols = _param("keyCols", "the columns that bagging draws a row by", TypeConverters.toListString)
 
@@ -115,73 +133,132 @@ class BoostedTrees(
         self._setDefault(learner="rows", metric="rmspe", refit=False, keyCols=BUCKET)
         self._set(**settings)
 
-    def write(self) -> DefaultParamsWriter:
-        """A metric is saved by its name, so it must be one that can be imported again."""
-        name = name_of(self.getOrDefault(self.metric))
-        metric_function(name)
-        return DefaultParamsWriter(self.copy({self.metric: name}))
-
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        setting, slots = self.getOrDefault, feature_slots(dataset, self.getFeaturesCol())
+        setting, vector = self.getOrDefault, self.getFeaturesCol()
         params = BoostingParams(**{field.name: setting(field.name) for field in dataclasses.fields(BoostingParams)})
+        keys = {f"_key_{number}": name for number, name in enumerate(setting(self.keyCols)) if params.samples_rows}
+        marked = {"_validates": self.getValidationIndicatorCol()} if self.isDefined(self.validationIndicatorCol) else {}
+        rows = self._labelled(dataset, **keys, **marked, **{vector: vector})
+        slots = feature_slots(rows, vector)
         categorical = [name for name, slot in slots.items() if slot.is_categorical]
         check_learner(setting(self.learner), list(slots), setting(self.metric), categorical)
-
-        keys = {f"_key_{number}": name for number, name in enumerate(setting(self.keyCols)) if params.samples_rows}
-        roles = {"target": self.labelCol, "weight": self.weightCol, "_validates": self.validationIndicatorCol}
-        given = keys | {role: setting(param) for role, param in roles.items() if self.isDefined(param)}
-        check_columns(dataset.columns, list(given.values()), "the training table")
-        columns = {"weight": F.lit(1), "_validates": F.lit(False)}
-        columns |= {role: dataset[name] for role, name in given.items()}
-        columns |= {name: slot.value for name, slot in slots.items()}
-        rows = dataset.select(*(column.alias(name) for name, column in columns.items())).where(is_positive("weight"))
+        rows = rows.select(*rows.drop(vector).columns, *(slot.value.alias(name) for name, slot in slots.items()))
 
         keep = "refit" if setting(self.refit) else "best"
-        common = F.expr("_validates IS TRUE"), list(slots), params, self.getSeed(), keep
-        if setting(self.learner) == "grid":
-            fit = fit_on_grid(rows.where(is_positive("target")), *common, metric=setting(self.metric))
-        else:
-            own = {"metric": setting(self.metric), "categorical": categorical, "keys": list(keys) or ["target"]}
-            fit = fit_on_rows(rows.where(is_finite("target")), *common, **own)
+        common = F.expr("_validates IS TRUE" if marked else "false"), list(slots), params, self.getSeed(), keep
+        with scratch_scope(dataset.sparkSession):
+            if setting(self.learner) == "grid":
+                fit = fit_on_grid(rows.where(is_positive("target")), *common, metric=setting(self.metric))
+            else:
+                own = {"metric": setting(self.metric), "categorical": categorical, "keys": list(keys) or ["target"]}
+                fit = fit_on_rows(rows.where(is_finite("target")), *common, **own)
         return self._copyValues(BoostedTreesModel(fit.model, fit))
 
 
-class BoostedTreesModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the prediction of ``trees``. It finds its features in the design matrix by name, wherever they stand.
+class LeastSquares(
+    Estimator, HasFeaturesCol, _HasWeightedLabel, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable
+):
+    """Fits a linear model to a design matrix in one pass. Its sums grow with the square of the number of features.
 
-    The trees are saved as ``model.json`` in the stage's folder, which the scoring job reads too. ``summary`` has the
-    learning curves; as in Spark's own models, it is not saved.
+    Unlike Spark's ``LinearRegression``, it can fit relative errors, counts missing values as zero, and finds its
+    features by name. Rows without a finite label or a positive weight are skipped. A feature that is constant, or
+    follows from those before it, weighs 0. Categories must go through a ``OneHotEncoder`` first.
     """
 
-    def __init__(self, trees: TreeModel | None = None, summary: BoostedFit | None = None, **settings):
+    objective = _param("objective", "the error that the fit makes least: mse or rmspe", TypeConverters.toString)
+
+    def __init__(self, **settings):
         super().__init__()
-        self.trees, self.summary = trees, summary
+        self._setDefault(labelCol="target", objective="mse")
+        self._set(**settings)
+
+    def _fit(self, dataset: DataFrame) -> LeastSquaresModel:
+        rows = self._labelled(dataset, **{self.getFeaturesCol(): self.getFeaturesCol()})
+        slots = feature_slots(rows, self.getFeaturesCol())
+        if categorical := [name for name, slot in slots.items() if slot.is_categorical]:
+            raise SchemaError(f"a linear model takes numbers; put {', '.join(categorical)} through a OneHotEncoder")
+        values = {name: slot.value for name, slot in slots.items()}
+        [model] = fit_splits(Splits.holdout(rows, F.lit(False)), values, self.getOrDefault(self.objective))
+        return self._copyValues(LeastSquaresModel(model))
+
+
+class ForecastEvaluator(Evaluator, _HasWeightedLabel, HasPredictionCol, _HasMetric):
+    """Lets Spark's validators choose by RMSPE, by another of the library's errors, or by a caller's own.
+
+    A row of weight ``w`` counts like ``w`` copies. Rows without a finite label or a positive weight are skipped. Lower
+    is better, and an error that cannot be computed is infinite, so it never wins.
+    """
+
+    def __init__(self, **settings):
+        super().__init__()
+        self._setDefault(labelCol="target", metric="rmspe")
+        self._set(**settings)
+
+    def isLargerBetter(self) -> bool:
+        return False
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        rows = self._labelled(dataset, prediction=self.getPredictionCol()).where(is_finite("target"))
+        metric = metric_function(self.getOrDefault(self.metric))
+        [error] = rows.agg(metric(rows["target"], rows["prediction"], rows["weight"])).first()
+        return math.inf if error is None or math.isnan(error) else float(error)
+
+
+class _FittedStage(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Its ``model`` is saved as ``model.json`` in the stage's folder, which the scoring job reads too."""
+
+    def __init__(self, model: LinearModel | TreeModel | None = None, **settings):
+        super().__init__()
+        self.model = model
         self._set(**settings)
 
     def write(self) -> DefaultParamsWriter:
-        return _TreesWriter(self)
+        return _ModelWriter(self)
 
     @classmethod
     def read(cls) -> DefaultParamsReader:
-        return _TreesReader(cls)
+        return _ModelReader(cls)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        slots, names = feature_slots(dataset, self.getFeaturesCol()), self.trees.features
+    def _feature_values(self, dataset: DataFrame, categorical: Collection[str] = ()) -> list[Column]:
+        """The model's features, found in the design matrix by name, wherever they stand."""
+        slots, names = feature_slots(dataset, self.getFeaturesCol()), self.model.features
         check_columns(list(slots), list(names), f"the vector {self.getFeaturesCol()}")
-        if unlike := [name for name in names if slots[name].is_categorical != (name in self.trees.categorical)]:
+        if unlike := [name for name in names if slots[name].is_categorical != (name in categorical)]:
             raise SchemaError(f"{', '.join(unlike)} must be categorical just where it was in training")
-        features = F.struct(*(slots[name].value.alias(name) for name in names))
+        return [slots[name].value.alias(name) for name in names]
+
+
+class BoostedTreesModel(_FittedStage):
+    """Adds the prediction of ``trees``. ``summary`` has the learning curves; as in Spark's models, it is not saved."""
+
+    def __init__(self, trees: TreeModel | None = None, summary: BoostedFit | None = None, **settings):
+        super().__init__(trees, **settings)
+        self.summary = summary
+
+    @property
+    def trees(self) -> TreeModel:
+        return self.model
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        features = F.struct(*self._feature_values(dataset, self.trees.categorical))
         return dataset.withColumn(self.getPredictionCol(), predict(self.trees, features))
 
 
-class _TreesWriter(DefaultParamsWriter):
+class LeastSquaresModel(_FittedStage):
+    """Adds the prediction of a linear ``model``, without leaving the JVM."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getPredictionCol(), self.model.prediction(self._feature_values(dataset)))
+
+
+class _ModelWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        save_model(self.sparkSession, self.instance.trees, files.join(path, "model.json"))
+        save_model(self.sparkSession, self.instance.model, files.join(path, "model.json"))
 
 
-class _TreesReader(DefaultParamsReader):
-    def load(self, path: str) -> BoostedTreesModel:
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> _FittedStage:
         stage = super().load(path)
-        stage.trees = load_model(self.sparkSession, files.join(path, "model.json"))
+        stage.model = load_model(self.sparkSession, files.join(path, "model.json"))
         return stage

@@ -6,6 +6,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvol.functions.metrics import pinball_loss
 from tickvol.jobs import boosted, folds, own_models, pipelines, predict, promotion, search
@@ -16,8 +17,16 @@ from tickvol.plans.dataset import Dataset
 from tickvol.sources import files
 from tickvol.workspace import scratch_path, small_table
 
-_SPREAD2 = """if(least(bid_price2, ask_price2) > 0 AND greatest(bid_price2, ask_price2) < double('infinity'),
+# An example of a caller's own column, and of a validation with the caller's splitter and metric.
+SPREAD2 = """if(least(bid_price2, ask_price2) > 0 AND greatest(bid_price2, ask_price2) < double('infinity'),
     ask_price2 - bid_price2, NULL) AS spread2"""
+PINBALL_ON_WINDOWS = CrossValidation(
+    splitter=partial(expanding_windows, n_blocks=7, gap=1),
+    features=("vol", "vol2", "mean_spread2"),
+    learner="rows",
+    metric=partial(pinball_loss, quantile=0.9),
+)
+
 _WIDE_SCORES = """row_id string, vol double, vol2 double, local_vol double, vol_from_300 double, trade_vol double,
     total_shares bigint, mean_spread double, mean_depth double, mean_imbalance double, market_vol double,
     target double"""
@@ -131,14 +140,8 @@ def boosted_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
 def custom_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stumps that also see the level-2 spread, validated by pinball loss on expanding windows with a gap."""
     data, output = Dataset(spark, folder), scratch_path(spark, "custom")
-    splits = CrossValidation(
-        splitter=partial(expanding_windows, n_blocks=7, gap=1),
-        features=("vol", "vol2", "mean_spread2"),
-        learner="rows",
-        metric=partial(pinball_loss, quantile=0.9),
-    )
-    inputs, unseen_book = replace(data.inputs, extra_columns=[_SPREAD2]), data.path("book_test")
-    scored = own_models.validate_and_score(spark, inputs, unseen_book, output, splits=splits, carry_extras=False)
+    inputs, book = replace(data.inputs, extra_columns=[SPREAD2]), data.path("book_test")
+    scored = own_models.validate_and_score(spark, inputs, book, output, splits=PINBALL_ON_WINDOWS, carry_extras=False)
     return scored.drop("vol", "vol2")
 
 
@@ -164,6 +167,16 @@ def pipeline_score_job(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.score_with_pipeline(spark, data.path("book_test"), saved, output)
 
 
+def selected_model_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The unseen book, scored by the linear or boosted pipeline that has the lowest RMSPE on held-out time ids."""
+    data, run = Dataset(spark, folder), scratch_path(spark, "run")
+    if not (best := pipelines.select_pipeline(spark, data.inputs, run).where("is_best").first()):
+        return small_table(spark, [], "row_id string, target double, model string")
+    saved, output = files.join(run, "pipeline"), files.join(run, "scoring")
+    scores = pipelines.score_with_pipeline(spark, data.path("book_test"), saved, output)
+    return scores.withColumn("model", F.lit(best.model))
+
+
 def _by_rmspe(trials: DataFrame) -> DataFrame:
     names = {f"{summary}_score": f"{summary}_rmspe" for summary in ("mean", "median", "std")}
     return trials.drop("metric", "best_rounds").withColumnsRenamed(names)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvol.jobs import linear as jobs
+from tickvol.jobs.own_models import validate_linear
 from tickvol.models import linear_validation
 from tickvol.operators import splits
 from tickvol.operators.features import BOOK_FEATURES
+from tickvol.plans.boosted import PINBALL_ON_WINDOWS, SPREAD2
 from tickvol.plans.dataset import Dataset
 from tickvol.sources.schemas import BUCKET
 from tickvol.workspace import materialize, scratch_path
@@ -74,6 +78,14 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.walk_forward(spark, Dataset(spark, folder).inputs, scratch_path(spark, "backtest"))
 
 
+def custom_linear_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The linear baseline of ``custom_model_job``, with the same column, pinball loss and expanding windows."""
+    data, output = Dataset(spark, folder), scratch_path(spark, "custom")
+    inputs, book = replace(data.inputs, extra_columns=[SPREAD2]), data.path("book_test")
+    scored = validate_linear(spark, inputs, book, output, splits=PINBALL_ON_WINDOWS, carry_extras=False)
+    return scored.drop("vol", "vol2")
+
+
 def _out_of_fold(folds: DataFrame) -> DataFrame:
     tested = linear_validation.cross_validate(splits.folds_as_splits(folds, N_FOLDS), BOOK_FEATURES).where("is_test")
     return tested.selectExpr(*BUCKET, "fold", "target", "weight", "prediction", "split_rmspe AS fold_rmspe")
