@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, prose, tokenizer_file, with_clashes
 from tests.support import assert_matches_sql, assert_same_rows, largest_task_share
 from tickvol.llm import queries
+from tickvol.llm.chat_labels import IGNORED, with_token_labels
 from tickvol.llm.chat_template import ChatTemplate
 from tickvol.llm.chat_windows import (
     CHECKSUMS_SQL,
@@ -106,6 +107,32 @@ def test_windows_fit_the_budget_and_teach_every_answer_once(spark):
             assert window.n_tokens == len(tokenizer.encode(window.text).ids) <= SHORT.max_tokens
 
 
+@pytest.mark.parametrize("name, template", [(TOKENIZER, ChatTemplate()), ("word_bpe_49k.json", HEADERS)])
+def test_labels_cover_every_answer_and_its_closing_marker_once(spark, name, template):
+    rows = chat(1, 40) + [(2, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, prose(1, 20_000)])]
+    rows += [(3, 0, "user", "No answer follows."), rows[-2]]
+    path, tokenizer = tokenizer_file(name), Tokenizer.from_file(tokenizer_file(name))
+    windows = format_conversations(turns_table(spark, rows), path, SHORT, template).withColumn("labels", F.lit("other"))
+
+    n_stretches = 0
+    for window in with_token_labels(windows, path, template).collect():
+        learnt = {at for start, n in window.loss_spans for at in range(start, start + n + len(template.closing))}
+        tokens = tokenizer.encode(window.text, add_special_tokens=False)
+        masked = [learnt.isdisjoint(range(*places)) for places in tokens.offsets]
+        assert window.input_ids == tokens.ids and len(tokens.ids) == window.n_tokens
+        assert window.labels == [IGNORED if is_masked else token for token, is_masked in zip(tokens.ids, masked)]
+        n_stretches += sum(before and not own for before, own in zip(masked, masked[1:]))
+    assert n_stretches == sum(role == "assistant" for _, _, role, _ in rows)
+
+
+def test_windows_without_text_or_spans_teach_nothing(spark):
+    schema = "text string, loss_spans array<struct<start: int, length: int>>"
+    windows = small_table(spark, [(None, None), ("", []), ("a", None)], schema)
+    labelled = with_token_labels(windows, tokenizer_file(TOKENIZER)).select("input_ids", "labels")
+    assert [tuple(row) for row in labelled.collect()] == [([], []), ([], []), ([64], [IGNORED])]
+    assert with_token_labels(windows.limit(0), tokenizer_file(TOKENIZER)).collect() == []
+
+
 def test_a_turn_beyond_the_budget_stays_whole(spark):
     rows = [(1, 0, "system", "Be brief."), (1, 1, "assistant", prose(1, 300_000)), (1, 2, "user", "Oh.")]
     windows = windows_of(spark, rows).orderBy("first_turn").collect()

@@ -50,6 +50,11 @@ class CachingTokenizer:
             ends = offsets_of(sizes_of(encoded))
             yield rows, np.insert(encoded.flatten().to_numpy(), ends[1:], end_id), ends + np.arange(len(ends))
 
+    def with_places(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of one text, and the code points at which each token starts and stops."""
+        encoded = self._tokenizer.encode(text, add_special_tokens=False)
+        return np.array(encoded.ids, np.int32), *np.array(encoded.offsets, np.int64).reshape(-1, 2).T
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
