@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -81,6 +82,22 @@ def test_only_texts_with_a_run_are_rewritten(spark):
     assert find_runs(documents(spark, [])).collect() == []
 
 
+def test_the_layout_around_dropped_words_can_be_kept(spark):
+    chance, gaps = random.Random(1), [" ", "\n", "\t ", "\r\n\n  "]
+    spaced = (re.sub(" |^|$", lambda _: chance.choice(gaps), nested_repeats(seed)) for seed in range(40))
+    texts = [*ODD_TEXTS, *(text.replace("b", "é\xa0") for text in spaced), *["é " * 30 + "é"] * 2, "la\n" * 3000]
+
+    def cut(text):
+        runs = plain_runs(text.encode().split(), RunRules())
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        pieces = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        return "".join(piece for place, piece in enumerate(pieces) if place not in dropped)
+
+    collapsed = collapse_runs(documents(spark, enumerate(texts)), keep_layout=True)
+    assert_same_rows(collapsed, documents(spark, enumerate(text and cut(text) for text in texts)))
+    assert cut("Title\n\n" + "ha " * 30 + "\n\n  End") == "Title\n\nha \n\n  End"
+
+
 def test_the_report_names_the_first_run_with_most_periods(spark):
     rows = [(1, "a b c " * 9 + "x y " * 25 + "z " * 25), (2, None)]
 

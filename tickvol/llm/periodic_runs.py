@@ -19,12 +19,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.llm.arrays import chunks, lists, places_in_runs, sizes_of, starts_run, structs
+from tickvol.llm.arrays import (
+    binaries,
+    bytes_of,
+    chunks,
+    lists,
+    offsets_of,
+    places_in_runs,
+    sizes_of,
+    starts_run,
+    structs,
+)
 from tickvol.llm.difference_cover import ExtensionIndex
 from tickvol.llm.tasks import CHUNK_BYTES, Columns, chunked_udf, map_batches, readable
 from tickvol.llm.words import Words
 
 _POINTS_PER_CHUNK = 1 << 18
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _FOUND = """doc_id bigint, n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>,
     collapsed string"""
 
@@ -90,12 +101,15 @@ def find_runs(documents: DataFrame, rules: RunRules = RunRules()) -> DataFrame:
     return map_batches(documents.select(F.col("doc_id").cast("bigint"), readable("text").alias("text")), search, _FOUND)
 
 
-def collapse_runs(documents: DataFrame, rules: RunRules = RunRules()) -> DataFrame:
-    """All rows and columns, with every ``text`` that has a run replaced by its ``collapsed`` words."""
+def collapse_runs(documents: DataFrame, rules: RunRules = RunRules(), keep_layout: bool = False) -> DataFrame:
+    """All rows and columns, with every ``text`` that has a run replaced by its ``collapsed`` words.
+
+    With ``keep_layout``, lines and indents stay as they are: a dropped word takes only the white space before it along.
+    """
 
     def rewritten(texts: pa.Array) -> pa.Array:
-        _, runs, collapsed = _search_texts(texts, rules)
-        return pc.if_else(sizes_of(runs) > 0, collapsed, None)
+        n_words, runs, collapsed = _search_texts(texts, rules)
+        return pc.if_else(sizes_of(runs) > 0, _cut_out(texts, n_words, runs) if keep_layout else collapsed, None)
 
     return documents.withColumn("text", F.coalesce(chunked_udf(rewritten, "string")(readable("text")), "text"))
 
@@ -125,6 +139,20 @@ def _search_texts(texts: pa.Array, rules: RunRules) -> Columns:
     return np.diff(offsets), lists(runs, run_offsets), collapsed
 
 
+def _cut_out(texts: pa.Array, n_words: np.ndarray, runs: pa.ListArray) -> pa.Array:
+    """The texts without the bytes from the end of each run's first period to the end of the run."""
+    data, offsets = bytes_of(texts)
+    is_break = np.append(_IS_SPACE[data], True)
+    is_break[offsets] = True
+    word_ends = np.flatnonzero(~_IS_SPACE[data] & is_break[1:]) + 1
+
+    start, length, period = (field.to_numpy() for field in runs.flatten().flatten())
+    first = start + np.repeat(offsets_of(n_words)[:-1], sizes_of(runs))
+    opened, closed = (np.bincount(word_ends[first + n - 1], minlength=len(data) + 1) for n in (period, length))
+    kept = np.cumsum(opened - closed)[:-1] == 0
+    return binaries(data[kept], offsets_of(kept)[offsets]).view(pa.string())
+
+
 def _runs(symbols: np.ndarray, firsts: np.ndarray, rules: RunRules) -> np.ndarray:
     """The starts, stops and periods of all runs, by start and then period."""
     index, found = ExtensionIndex(symbols), [np.zeros((3, 0), np.int64)]
