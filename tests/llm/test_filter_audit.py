@@ -3,12 +3,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_matches_sql, assert_same_rows, rows_moved
 from tickvol.llm import queries
-from tickvol.llm.filter_audit import BASIC_AUDIT_SQL, LaterCopy, audit_filters, basic_filters
+from tickvol.llm.filter_audit import BASIC_AUDIT_SQL, LaterCopy, audit_filters, basic_filters, order_costs
 from tickvol.workspace import small_table
 
 
@@ -82,6 +83,24 @@ def test_prefixes_are_never_shuffled_even_in_a_crowd_of_copies(spark):
     assert {row.kept for row in audit if row.step == 5} == {30_000 - 9_999 - 3} and moved.shuffled < 8 * 30_000
 
 
+def test_the_cheapest_order_takes_the_overlap_of_filters_into_account(spark):
+    # By removals per cost alone, B would come second. But A leaves it nothing to remove.
+    divisors, costs = {"A": 2, "B": 4, "C": 5}, {"A": 1, "B": 1.5, "C": 2}
+    filters = {name: F.col("doc_id") % divisor == 0 for name, divisor in divisors.items()}
+    audit = audit_filters(ids(spark, range(100)), filters, F.expr("doc_id % 3"))
+
+    def cost(order, doc_id):
+        passed = len(list(itertools.takewhile(lambda name: doc_id % divisors[name], order)))
+        return sum(map(costs.get, order[: passed + 1]))
+
+    totals = [(sum(cost(order, i) for i in range(100)), "".join(order)) for order in itertools.permutations(costs)]
+    ranked = [(row.cost, row.filter_order) for row in order_costs(audit, costs).collect()]
+    assert ranked == sorted(totals) and ranked[0] == (260, "ACB")
+    assert order_costs(audit.limit(0), costs).collect() == []
+    with pytest.raises(SparkRuntimeException, match="no cost is given for the filter C"):
+        order_costs(audit, {"A": 1, "B": 1}).collect()
+
+
 def test_no_documents_and_too_many_filters(spark):
     assert audit_filters(documents(spark, []), basic_filters(), F.lit("all")).collect() == []
     with pytest.raises(ValueError, match="filters"):

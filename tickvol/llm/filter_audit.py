@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickvol.functions.numeric import stable_sum
 from tickvol.llm.tasks import readable, store
 from tickvol.operators.skew import salted_join
 from tickvol.operators.slicing import array_literal, task_count
@@ -132,6 +133,18 @@ def audit_filters(
     return _report(store(entering, "survivors"), store(removed, "removals"), list(filters), list(losses), separator)
 
 
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """What each ``filter_order`` of an audit would ``cost`` over all its parts, cheapest first and then by name.
+
+    Every order keeps the same documents, but a filter is paid only for those that reach it. ``costs`` gives its price
+    per document, in any unit, and a filter without one is an error. An empty audit gives no rows.
+    """
+    prices = F.create_map(*(F.lit(entry) for name, cost in costs.items() for entry in (name, float(cost))))
+    unpriced = F.raise_error(F.format_string("no cost is given for the filter %s", "filter"))
+    spent = F.coalesce(prices[F.col("filter")], unpriced) * (F.col("kept") + F.col("removed"))
+    return audit.groupBy("filter_order").agg(stable_sum(spent).alias("cost")).orderBy("cost", "filter_order")
+
+
 def _failing_ids(
     documents: DataFrame, filters: Sequence[Filter], part: Column, losses: Sequence[DataFrame]
 ) -> tuple[DataFrame, list[DataFrame]]:
