@@ -106,11 +106,14 @@ def _sketched(members: pa.RecordBatch) -> Iterator[Columns]:
 def _final_paths(sets: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
     """Length by length, the paths that are not crowded, and those that a further step would not thin out."""
     chains = store(_chains(sets), "chains")
-    empty_paths = sets.select(*_HOLDER, *(F.lit(0).alias(name) for name in ("token", "pairs", "least_size", "common")))
-    first = store(_next_steps(empty_paths.join(chains, "doc_id"), threshold), "steps")
+    empty_paths = chains.withColumns(dict.fromkeys(("token", "pairs", "least_size", "common"), F.lit(0)))
+    first = store(_next_steps(empty_paths, threshold), "steps")
+    # Chains compress so well that Spark would take a large table of them for one that it can broadcast.
+    chains = chains.select("doc_id", "chain", "unlisted").hint("merge")
     paths = _with_tallies(first, store(_tallies(first), "tallies"))
     while not (crowded := paths.where("crowded")).isEmpty():
-        ahead = crowded.join(chains, "doc_id").withColumn("chain", F.expr("slice(chain, -later, int(fan_out))"))
+        chained = broadcast_if_small(crowded, crowded).join(chains, "doc_id")
+        ahead = chained.withColumn("chain", F.expr("slice(chain, -later, int(fan_out))"))
         longer = store(_next_steps(ahead, threshold), "steps")
         tallies = store(_tallies(longer), "tallies")
         outcomes = tallies.groupBy("parent").agg((F.sum("pairs") / F.max("parent_pairs")).alias("pairs_left"))
@@ -144,9 +147,9 @@ def _chains(sets: DataFrame) -> DataFrame:
     chain = F.sort_array(F.collect_list(F.struct("later", "rest", "lightest", "weight", "bundle")), asc=False)
     end = F.expr("struct(0 AS later, 0L AS rest, 1L AS lightest, 0L AS weight, 0L AS bundle)")
     listed = placed.groupBy("doc_id").agg(F.array_append(chain, end).alias("chain"), F.sum("weight").alias("n_listed"))
-    every = sets.select("doc_id", F.size("tokens").alias("n_tokens")).join(listed, "doc_id", "left")
+    every = sets.select(*_HOLDER, F.size("tokens").alias("n_tokens")).join(listed, "doc_id", "left")
     unlisted = F.expr("n_tokens - zeroifnull(n_listed) AS unlisted")
-    return every.select("doc_id", F.coalesce("chain", F.array(end)).alias("chain"), unlisted)
+    return every.select(*_HOLDER, F.coalesce("chain", F.array(end)).alias("chain"), unlisted)
 
 
 def _next_steps(paths: DataFrame, threshold: Fraction) -> DataFrame:
