@@ -68,3 +68,32 @@ def test_a_coded_tree_gives_the_outputs_of_the_tree():
     codes = {name: rng.integers(len(own.values), size=5000, dtype=np.uint16) for name, own in bins.items()}
     coded, expected = CodedTree.of(tree, bins), walk(tree, {n: Coded(codes[n], bins[n].values) for n in bins})
     assert coded.walk(codes).tolist() == expected.tolist() and coded.decoded(tree) == tree
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """For every pass, how many finished trees it had to walk."""
+    walked, sums = [], Blocks.sums
+
+    def counted(blocks, requests):
+        walked.append(sum(len(request.recent) for request in requests.values()))
+        return sums(blocks, requests)
+
+    monkeypatch.setattr(Blocks, "sums", counted)
+    return walked
+
+
+def test_a_tree_on_one_feature_takes_one_pass(booster, passes):
+    [fits] = booster.fit([BoostingParams(max_depth=4, n_estimators=3, colsample_bytree=0.1)], keep="all")
+    assert all(max(tree) >= 16 for fit in fits for tree in fit.model.trees.values())
+    assert len(passes) == 3 + 1
+
+
+def test_the_trees_that_dart_changes_do_not_pile_up(booster, passes, monkeypatch):
+    monkeypatch.setattr("tickvol.models.row_boosting.DART_SKIP", 0.0)
+    monkeypatch.setattr("tickvol.models.row_boosting.DART_DROP", 1.0)
+    trials = [BoostingParams(boosting="dart", n_estimators=10)]
+    expected = booster.fit(trials)
+    passes.clear()
+    monkeypatch.setattr("tickvol.models.row_boosting._WALKS_PER_UPDATE", 50)
+    assert booster.fit(trials) == expected and max(passes) <= 50
