@@ -1,9 +1,11 @@
 """What a boosting pass costs and sends, and that saving on it leaves the fits as they are."""
 
 import math
+import pickle
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from tickvol.functions import metrics
 from tickvol.models.binning import Bins
@@ -97,3 +99,34 @@ def test_the_trees_that_dart_changes_do_not_pile_up(booster, passes, monkeypatch
     passes.clear()
     monkeypatch.setattr("tickvol.models.row_boosting._WALKS_PER_UPDATE", 50)
     assert booster.fit(trials) == expected and max(passes) <= 50
+
+
+# Half of one node's histogram: two summands, ten features and 256 bins of eight bytes.
+FEW_BYTES = 20_480
+
+
+@pytest.fixture
+def collected(monkeypatch):
+    """The bytes that each pass returns to the application."""
+    sizes, collect = [], RDD.collect
+
+    def weighed(rdd):
+        sizes.append(len(pickle.dumps(found := collect(rdd))))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", weighed)
+    return sizes
+
+
+def test_fold_fits_return_splits_rather_than_histograms(booster, collected):
+    [fits] = booster.fit([BoostingParams(max_depth=3, n_estimators=2, min_data_in_leaf=20)])
+    assert [len(fit.model.trees[1]) for fit in fits] == [15] * 3 and max(collected) < FEW_BYTES
+
+
+def test_merging_in_lanes_and_stages_changes_no_fit(booster, monkeypatch):
+    trials = [BoostingParams(max_depth=2, n_estimators=1)]
+    expected = booster.fit(trials)
+    monkeypatch.setattr(booster, "block_bytes", 35_000)
+    monkeypatch.setattr("tickvol.models.row_blocks._FAN_IN", 2)
+    monkeypatch.setattr("tickvol.models.row_blocks._HISTOGRAMS_PER_TASK", 1)
+    assert booster.fit(trials) == expected
