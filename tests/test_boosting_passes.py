@@ -2,12 +2,15 @@
 
 import math
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark import RDD
 
 from tickvol.functions import metrics
+from tickvol.jobs import boosted
+from tickvol.jobs.runs import TrainingInputs
 from tickvol.models.binning import Bins
 from tickvol.models.coded_trees import CodedTree
 from tickvol.models.error_sums import error_sums, errors_from
@@ -130,3 +133,9 @@ def test_merging_in_lanes_and_stages_changes_no_fit(booster, monkeypatch):
     monkeypatch.setattr("tickvol.models.row_blocks._FAN_IN", 2)
     monkeypatch.setattr("tickvol.models.row_blocks._HISTOGRAMS_PER_TASK", 1)
     assert booster.fit(trials) == expected
+
+
+def test_the_wide_model_is_trained_without_collecting_histograms(spark, table, tmp_path, collected):
+    params = replace(boosted.WIDE_FIT, n_estimators=2)
+    trained = boosted.train_wide_boosted(spark, TrainingInputs(weighted_table=table), str(tmp_path), params)
+    assert trained.count() == 2000 and trained.first().r2 > 0.5 and max(collected) < FEW_BYTES
