@@ -3,6 +3,7 @@
 import math
 import pickle
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from tickvol.models.row_boosting import RowBooster
 from tickvol.models.trees import Coded, Node, walk
 from tickvol.operators.membership import Splits
 from tickvol.operators.training import WIDE_FEATURES
+from tickvol.plans.dataset import Dataset
 from tickvol.workspace import small_table
 
 
@@ -139,3 +141,9 @@ def test_the_wide_model_is_trained_without_collecting_histograms(spark, table, t
     params = replace(boosted.WIDE_FIT, n_estimators=2)
     trained = boosted.train_wide_boosted(spark, TrainingInputs(weighted_table=table), str(tmp_path), params)
     assert trained.count() == 2000 and trained.first().r2 > 0.5 and max(collected) < FEW_BYTES
+
+
+def test_a_book_is_scored_by_a_new_wide_model_without_collecting_histograms(spark, messy, collected):
+    train = partial(boosted.train_wide_boosted, params=replace(boosted.WIDE_FIT, n_estimators=2))
+    scores = Dataset(spark, messy).train_and_score(train).toPandas()
+    assert scores.target.nunique() > 1 and np.isfinite(scores.target).all() and max(collected) < FEW_BYTES / 4
