@@ -166,3 +166,9 @@ def test_a_callers_metric_gets_every_prediction_without_a_second_python_worker(f
     [[fit]] = RowBooster(Splits.holdout(rows, is_test), ["vol"], 7, total).fit([BoostingParams(n_estimators=3)])
     assert fit.n_test > 10_000 and fit.scores == [rows.where(is_test).agg(F.sum("weight")).first()[0]] * 3
     assert tables and not any("MapInArrow" in str(own._jdf.queryExecution().executedPlan()) for own in tables)
+
+
+def test_the_bagged_model_is_trained_without_collecting_histograms(spark, table, tmp_path, collected):
+    params = replace(boosted.BAGGED_FIT, n_estimators=2)
+    trained = boosted.train_bagged(spark, TrainingInputs(weighted_table=table), str(tmp_path), params=params)
+    assert trained.where("size(drawn) = 2 AND size(leaves) = 2").count() == 2000 and max(collected) < FEW_BYTES
