@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -57,6 +58,8 @@ class CachingTokenizer:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core. The library would start a thread for each of the machine's, each with a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = self._specials_as_text
         tokenizer.no_truncation()
