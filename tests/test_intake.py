@@ -7,7 +7,8 @@ from tests.support import assert_same_rows, flat_book, rows_moved
 from tickvol.jobs import prepare
 from tickvol.jobs.refresh import FeatureStore
 from tickvol.operators import compaction
-from tickvol.operators.features import book_features
+from tickvol.operators.features import book_features, bucket_volatility
+from tickvol.operators.ticks import tick_prices
 from tickvol.plans import intake
 from tickvol.sources.readers import read_book
 from tickvol.sources.stored_table import StoredTable
@@ -124,6 +125,27 @@ def test_a_merge_costs_the_same_however_long_the_history(spark, tmp_path, monkey
     assert_same_rows(store.features.read().drop("n_ticks"), book_features(flat_book(spark, book)))
 
 
+def test_a_merge_writes_the_new_ticks_once(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.merge(flat_book(spark, HISTORY))
+    delivery = [LATE_TICK, *((100 + n, 1, 6 + n // 500, n % 500, 1 + n % 7 / 100) for n in range(2000))]
+    moved = rows_moved(spark, lambda: store.merge(flat_book(spark, delivery)))
+    assert moved.written < 1.1 * len(delivery)
+    assert_same_rows(store.features.read().drop("n_ticks"), book_features(flat_book(spark, [*HISTORY, *delivery])))
+
+
+def test_a_merge_skips_unplaced_ticks_and_counts_repeated_ones_once(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.merge(flat_book(spark, HISTORY))
+    unplaced = [(100, 1, None, 0, 2.0), (101, 1, 2, None, 2.0)]
+    placed = [LATE_TICK, (98, 2, 4, 20, None)]
+    store.merge(flat_book(spark, [*unplaced, *placed, *placed, HISTORY[2]]))
+    expected = bucket_volatility(tick_prices(flat_book(spark, [*HISTORY, *placed])))
+    assert_same_rows(store.features.read(), expected)
+    store.merge(flat_book(spark, [(102, None, 0, 0, 2.0), (103, None, 5, 0, 2.0)]))
+    assert_same_rows(store.features.read(), expected)
+
+
 def test_merges_are_right_while_their_folders_are_folded_and_expired(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tickvol.sources.stored_table.FOLDERS_PER_TIER", 2)
     store = FeatureStore(spark, str(tmp_path), keep_versions=1)

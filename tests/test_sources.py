@@ -1,5 +1,6 @@
 import json
 import math
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -148,6 +149,31 @@ def test_a_few_time_ids_are_read_from_a_folded_folder_without_the_rest(spark, tm
     assert len(table.time_ranges) == 1 and rows_moved(spark, wanted.collect).read <= 50_000 and wanted.count() == 9
 
 
+def test_a_version_parts_the_rows_even_inside_a_folded_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_TIER", 2)
+    table, rows = StoredTable(spark, str(tmp_path), ["id"]), [(number, "a") for number in range(4)]
+    table.replace(pairs(spark, rows[0]))
+    for row in rows[1:]:
+        table.append(pairs(spark, row))
+    for version in range(5):
+        assert_same_rows(table.read(until_version=version), rows[:version])
+        assert_same_rows(table.read(since_version=version), rows[version:])
+    table.upsert(pairs(spark, (0, "b")))
+    with pytest.raises(ValueError, match="upserts"):
+        table.read(until_version=1)
+
+
+def test_a_filter_of_many_ranges_is_short_enough_for_the_jvm_to_compile(spark, tmp_path):
+    ids = spark.range(0, 10 * MAX_RANGES).union(small_table(spark, [(None,)], "id bigint"))
+    ids.write.parquet(str(tmp_path / "ids"))
+    ranges = IdRanges([(10 * number, 10 * number + 4) for number in range(MAX_RANGES)])
+    held = spark.read.parquet(str(tmp_path / "ids")).where(ranges.holds("id"))
+    plan = held.select(F.xxhash64("id"), F.rand(0))._jdf.queryExecution().executedPlan()
+    generated = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(plan)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
+    assert held.count() == 5 * MAX_RANGES
+
+
 def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "FOLDERS_PER_TIER", 2)
     StoredTable(spark, str(tmp_path)).append(pairs(spark, (0, "earlier run")))

stream_book_features: search only earlier ticks when merging a batch

Symptom: Every merge sampled, joined and copied the batch's own ticks along with the history, and that search was the costliest step of the stream.
Evidence: On 0.08 GB the two sampling passes read 8.3M rows in 40 CPU s, of 99 in all. Their filter of 64 time ranges generated a method too long for the JVM to compile, and the joins rewrote 4.7M ticks, 3.4M of them just stored.
Fix: New ticks are used where they lie, and only earlier ones are searched, through StoredTable.read(until_version=...). The range filter rules out nulls once, so it compiles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1760 -> 1257 s, shuffle 2.04 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.10 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 405 -> 437 MB; at 6 GB of input CPU 8360 -> 3640 s, shuffle 25.14 -> 20.02 GB, spill 0.45 -> 0.38 GB, read 35.16 -> 30.66 GB, longest task 129 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1698 -> 1157 s, shuffle 2.20 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 5.29 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -54,9 +54,12 @@ class FeatureStore:
             self.features.replace(bucket_volatility(self.ticks.read()), self.ticks.version)
             return
 
-        needed = _buckets_to_read(self.ticks.read(since_version=self.features.position), self.features)
-        candidates = self.ticks.read(within=IdRanges.of(needed, "time_id"))
-        ticks = materialize(salted_join(candidates, needed.select(*BUCKET), BUCKET, "left_semi"), "ticks")
+        new_ticks = self.ticks.read(since_version=self.features.position)
+        needed = _buckets_to_read(new_ticks, self.features)
+        # Every new tick of a known stock is needed, and stored already. Only earlier ticks have to be picked out.
+        candidates = self.ticks.read(within=IdRanges.of(needed, "time_id"), until_version=self.features.position)
+        earlier = materialize(salted_join(candidates, needed.select(*BUCKET), BUCKET, "left_semi"), "earlier-ticks")
+        ticks = new_ticks.dropna(subset="stock_id").unionByName(earlier)
         revised = bucket_volatility(ticks).join(needed.where("is_affected"), BUCKET, "left_semi")
         self.features.upsert(revised, self.ticks.version)
 

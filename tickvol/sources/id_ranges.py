@@ -55,4 +55,5 @@ class IdRanges:
     def holds(self, column: str) -> Column:
         """Whether a row's id is in a range, as a filter that reaches the scan."""
         tests = (f"{column} >= {first}L AND {column} <= {last}L" for first, last in self.bounds)
-        return F.expr(" OR ".join(tests) or "false")
+        # Ruling out nulls once halves the generated code, which otherwise grows too long for the JVM to compile.
+        return F.col(column).isNotNull() & F.expr(" OR ".join(tests) or "false")

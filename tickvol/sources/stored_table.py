@@ -76,14 +76,24 @@ class StoredTable:
         """The time ids of each folder that has them recorded."""
         return [times for entry in self._state["parts"] + self._state["upserts"] if (times := _times(entry))]
 
-    def read(self, since_version: int = 0, within: IdRanges | None = None) -> DataFrame:
-        """The current rows; only those written after ``since_version``, and with a time id ``within`` these."""
+    def read(
+        self, since_version: int = 0, within: IdRanges | None = None, until_version: int | None = None
+    ) -> DataFrame:
+        """The current rows; only those written after ``since_version``, and with a time id ``within`` these.
+
+        In a table without upserts, ``until_version`` leaves out the rows written after that version.
+        """
         if not self.exists:
             raise FileNotFoundError(f"there is no stored table at {self.path}")
         parts, upserts = (
             [entry for entry in self._state[kind] if entry["version"] > since_version and _may_hold(entry, within)]
             for kind in ("parts", "upserts")
         )
+        if until_version is not None:
+            if self._state["upserts"]:
+                raise ValueError(f"the table at {self.path} has upserts, so it cannot be read up to a version")
+            earlier = self._scan([part for part in parts if _oldest(part) <= until_version], within, since_version)
+            return earlier.where(f"{_VERSION} IS NULL OR {_VERSION} <= {until_version}").drop(_VERSION)
         stored = self._scan(parts, within, since_version).drop(_VERSION) if since_version else self._scan(parts, within)
         if not upserts:
             return stored
@@ -128,6 +138,7 @@ class StoredTable:
             entries = [entry for entry in entries if entry not in alike]
             n_files = math.ceil(sum(entry["n_rows"] for entry in alike) / _ROWS_PER_FILE)
             newest = self._write(merge(self._scan(alike, since_version=0)).coalesce(n_files))
+            newest["oldest_version"] = min(map(_oldest, alike))
         return entries
 
     def _scan(self, entries: list[dict], within: IdRanges | None = None, since_version: int | None = None) -> DataFrame:
@@ -148,7 +159,8 @@ class StoredTable:
         return newest.select(*(name if name in self.key else f"row.{name}" for name in changes.columns))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
-        entry = {"version": self.version + 1, "folder": f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"}
+        version = self.version + 1
+        entry = {"version": version, "oldest_version": version, "folder": f"{version:010d}-{uuid.uuid4().hex[:8]}"}
         folder = files.NewPath(self.spark, files.join(self.path, "data"), entry["folder"])
         if self.keep_versions:
             self._own_folders[entry["folder"]] = folder
@@ -188,6 +200,11 @@ def _tier(entry: dict) -> int | None:
     return int(math.log(entry["n_rows"], FOLDERS_PER_TIER)) if "n_rows" in entry else None
 
 
+def _oldest(entry: dict) -> int:
+    """No row in the folder was written before this version. A folded folder that does not say may hold any."""
+    return entry.get("oldest_version", 0 if "n_rows" in entry else entry["version"])
+
+
 def _times(entry: dict) -> IdRanges | None:
     return IdRanges(**entry["times"]) if "times" in entry else None
 
