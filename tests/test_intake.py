@@ -146,6 +146,16 @@ def test_a_merge_skips_unplaced_ticks_and_counts_repeated_ones_once(spark, tmp_p
     assert_same_rows(store.features.read(), expected)
 
 
+def test_a_merge_tells_what_each_bucket_gained_without_reading_the_ticks_again(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    assert_same_rows(store.merge(flat_book(spark, HISTORY), 0), [(*tick[1:3], 1) for tick in HISTORY])
+    delivery = flat_book(spark, [*[LATE_TICK] * 50, (98, 2, 6, 0, None), (97, 2, 6, None, 1.0), (96, 2, None, 0, 1.0)])
+    arrived = store.merge(delivery, 1)
+    assert_same_rows(arrived, [(1, 2, 50), (2, 6, 1)])
+    assert rows_moved(spark, arrived.toArrow).read == 2
+    assert store.merge(delivery, 1).isEmpty() and store.merge(flat_book(spark, []), 2).isEmpty()
+
+
 def test_merges_are_right_while_their_folders_are_folded_and_expired(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tickvol.sources.stored_table.FOLDERS_PER_TIER", 2)
     store = FeatureStore(spark, str(tmp_path), keep_versions=1)

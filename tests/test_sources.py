@@ -174,6 +174,19 @@ def test_a_filter_of_many_ranges_is_short_enough_for_the_jvm_to_compile(spark, t
     assert held.count() == 5 * MAX_RANGES
 
 
+def test_an_append_reads_its_rows_back_once(spark, tmp_path):
+    table, rows = StoredTable(spark, str(tmp_path)), [(None,), *[(5,), (7,)] * 50]
+    assert rows_moved(spark, lambda: table.append(small_table(spark, rows, "time_id bigint"))).read == len(rows)
+    assert table.time_ranges == [IdRanges([(5, 5), (7, 7)], spacing=2, n_rows=len(rows))]
+
+
+@pytest.mark.parametrize("n_ids", [0, 1, 10_000, 10_001, 30_000])
+def test_ranges_count_repeated_and_missing_ids_too(spark, n_ids):
+    ids = spark.range(n_ids).union(small_table(spark, [(None,)], "id bigint"))
+    ranges = IdRanges.of(ids.union(ids), "id")
+    assert ranges.n_rows == 2 * (n_ids + 1) and ranges.bounds == ([(0, n_ids - 1)] if n_ids else [])
+
+
 def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "FOLDERS_PER_TIER", 2)
     StoredTable(spark, str(tmp_path)).append(pairs(spark, (0, "earlier run")))

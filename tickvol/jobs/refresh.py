book_features_refresh: count a delivery in passes that already read it

Symptom: A delivery was scanned again just to be counted: once after each write to a stored table, and once more from the source book for new_ticks.
Evidence: On 0.08 GB the three counts after writes read 5.1M rows and the new_ticks scan 2.8M, of 49.5M in all. Each repeated a pass that had just grouped the same rows.
Fix: The pass that finds a folder's time ranges also counts its rows. FeatureStore.merge counts ticks while it lists the touched buckets and returns that table, which the query joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1304 -> 774 s, shuffle 1.84 -> 1.82 GB, spill 0.01 -> 0.00 GB, read 3.93 -> 3.30 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 640 -> 642 MB; at 6 GB of input CPU 5158 -> 2373 s, shuffle 18.91 -> 15.04 GB, spill 0.46 -> 0.37 GB, read 23.88 -> 19.94 GB, longest task 76 -> 12 s, peak JVM execution memory of a task 612 -> 604 MB; with hot keys, at 1 GB of input CPU 1274 -> 834 s, shuffle 1.91 -> 1.89 GB, spill 0.00 -> 0.01 GB, read 4.03 -> 3.38 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 608 -> 642 MB.

@@ -33,11 +33,14 @@ class FeatureStore:
         self.ticks = StoredTable(spark, files.join(path, "ticks"), keep_versions=keep_versions)
         self.features = StoredTable(spark, files.join(path, "features"), BUCKET, keep_versions)
 
-    def merge(self, delivery: DataFrame, batch_id: int | None = None) -> None:
-        """Take in book rows. Repeating a delivery changes no feature, and a stopped merge is made up for."""
+    def merge(self, delivery: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Take in book rows. Repeating a delivery changes no feature, and a stopped merge is made up for.
+
+        Return ``new_ticks`` per bucket: how many ticks this merge took in, repeats counted. It may be a scratch table.
+        """
         if batch_id is None or batch_id > self.ticks.position:
             self.ticks.append(tick_prices(delivery), batch_id)
-        self._catch_up()
+        return self._catch_up()
 
     def compact(self) -> None:
         """Rewrite both tables as one part each, laid out by time so that merges read little."""
@@ -46,22 +49,25 @@ class FeatureStore:
         self.ticks.replace(ticks)
         self.features.replace(self.features.read().repartitionByRange("time_id", "stock_id"), self.ticks.version)
 
-    def _catch_up(self) -> None:
+    def _catch_up(self) -> DataFrame:
         """The feature table records which version of the ticks it reflects, and goes on from there."""
+        new_ticks = self.ticks.read(since_version=self.features.position)
+        arrivals = new_ticks.groupBy(*BUCKET).agg(F.count("*").alias("new_ticks"))
         if self.features.position == self.ticks.version:
-            return
+            return arrivals
         if not self.features.exists:
             self.features.replace(bucket_volatility(self.ticks.read()), self.ticks.version)
-            return
+            return arrivals
 
-        new_ticks = self.ticks.read(since_version=self.features.position)
-        needed = _buckets_to_read(new_ticks, self.features)
+        touched = materialize(arrivals, "touched")
+        needed = _buckets_to_read(touched, self.features)
         # Every new tick of a known stock is needed, and stored already. Only earlier ticks have to be picked out.
         candidates = self.ticks.read(within=IdRanges.of(needed, "time_id"), until_version=self.features.position)
         earlier = materialize(salted_join(candidates, needed.select(*BUCKET), BUCKET, "left_semi"), "earlier-ticks")
         ticks = new_ticks.dropna(subset="stock_id").unionByName(earlier)
         revised = bucket_volatility(ticks).join(needed.where("is_affected"), BUCKET, "left_semi")
         self.features.upsert(revised, self.ticks.version)
+        return touched
 
 
 @frees_scratch
@@ -80,9 +86,9 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     return feature_store.features.read()
 
 
-def _buckets_to_read(new_ticks: DataFrame, features: StoredTable) -> DataFrame:
+def _buckets_to_read(touched: DataFrame, features: StoredTable) -> DataFrame:
     """The buckets that new ticks can affect, and the bucket before each, which supplies an opening price."""
-    buckets = _buckets_around(materialize(new_ticks.select(*BUCKET).distinct(), "touched"), features)
+    buckets = _buckets_around(touched, features)
     needed = (
         with_previous(buckets, ["stock_id"], ["time_id"], ["time_id", "is_touched"])
         .where("is_touched OR prev_is_touched")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickvol.jobs import prepare
 from tickvol.jobs.refresh import FeatureStore
@@ -25,8 +24,7 @@ def book_features_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = FeatureStore(spark, scratch_path(spark, "feature-store"))
     store.merge(first)
     before = store.features.read().selectExpr(*BUCKET, "vol AS old_vol", "vol2 AS old_vol2")
-    store.merge(second)
-    arrived = second.where(ticks.IS_PLACED).groupBy(*BUCKET).agg(F.count("*").alias("new_ticks"))
+    arrived = store.merge(second)
     after = store.features.read().select(*BUCKET, "vol", "vol2")
     return after.join(before, BUCKET, "left").join(arrived, BUCKET, "left").fillna(0, "new_ticks")
 

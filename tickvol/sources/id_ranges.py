@@ -18,27 +18,33 @@ _SMALLEST, _LARGEST = -(2**63), 2**63 - 1
 
 @dataclass(frozen=True)
 class IdRanges:
-    """``bounds`` are pairs of a first and a last id, in order. ``spacing`` is the usual distance between two ids."""
+    """``bounds`` are pairs of a first and a last id, in order. ``spacing`` is the usual distance between two ids.
+
+    ``n_rows`` is how many rows the ids were taken from, those without an id included.
+    """
 
     bounds: Sequence[Sequence[int]]
     spacing: int = 0
+    n_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> IdRanges:
         """Cover the non-null ids, leaving out the widest gaps. So one far-off id does not widen the range."""
-        ids = rows.select(F.col(column).alias("id")).dropna()
-        cells = ids.distinct().selectExpr("id AS low", "id AS high").limit(MAX_LISTED_IDS + 1).toArrow()
-        if len(cells) > MAX_LISTED_IDS:
+        ids, count = rows.select(F.col(column).alias("id")), F.count("*").alias("n_rows")
+        listed = ids.groupBy("id").agg(count).selectExpr("id AS low", "id AS high", "n_rows")
+        # Rows without an id make one more cell.
+        cells = listed.limit(MAX_LISTED_IDS + 2).toArrow()
+        if len(cells.drop_null()) > MAX_LISTED_IDS:
             least, most = ids.agg(F.min("id"), F.max("id")).first()
             cell = F.expr(f"id div {(most - least) // MAX_LISTED_IDS + 1}L")
-            cells = ids.groupBy(cell).agg(F.min("id").alias("low"), F.max("id").alias("high")).toArrow()
-        lows, highs = (np.sort(cells[end].to_numpy()) for end in ("low", "high"))
+            cells = ids.groupBy(cell).agg(F.min("id").alias("low"), F.max("id").alias("high"), count).toArrow()
+        lows, highs = (np.sort(cells[end].drop_null().to_numpy()) for end in ("low", "high"))
         gaps = (lows[1:] - highs[:-1]).view(np.uint64)
         spacing = int(np.sort(gaps)[(len(gaps) - 1) // 2]) if len(gaps) else 0
         widest = np.sort(np.argsort(gaps, kind="stable")[1 - MAX_RANGES :])
         breaks = widest[gaps[widest] > 1]
         firsts, lasts = np.append(lows[:1], lows[breaks + 1]), np.append(highs[breaks], highs[-1:])
-        return cls(list(zip(firsts.tolist(), lasts.tolist())), spacing)
+        return cls(list(zip(firsts.tolist(), lasts.tolist())), spacing, int(cells["n_rows"].to_numpy().sum()))
 
     def widened(self, margin: int) -> IdRanges:
         """Ranges that reach ``margin`` further to either side. Those that then meet are joined."""
@@ -47,7 +53,7 @@ class IdRanges:
             if not bounds or first - margin > bounds[-1][1]:
                 bounds.append([max(first - margin, _SMALLEST), last])
             bounds[-1][1] = min(last + margin, _LARGEST)
-        return IdRanges(bounds, self.spacing)
+        return IdRanges(bounds, self.spacing, self.n_rows)
 
     def overlaps(self, other: IdRanges) -> bool:
         return any(first <= high and low <= last for first, last in self.bounds for low, high in other.bounds)

@@ -172,7 +172,7 @@ class StoredTable:
         if is_timed:
             entry["times"] = dataclasses.asdict(IdRanges.of(written, TIME))
         if _VERSION in rows.columns:
-            entry["n_rows"] = written.count()
+            entry["n_rows"] = entry["times"]["n_rows"] if is_timed else written.count()
         return entry
 
     def _commit(self, schema: StructType, position: int | None, **content: list[dict]) -> None:
