@@ -3,14 +3,45 @@ import itertools
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, rows_moved, stated
 from tickvol.models.blending import minimize_on_simplex
+from tickvol.operators.distributions import feature_screening
 from tickvol.operators.market import market_factor, stock_clusters
 from tickvol.operators.neighbours import nearest_neighbours
 from tickvol.operators.pairs import pair_statistics
 from tickvol.plans import evaluation, market
-from tickvol.workspace import small_table
+from tickvol.workspace import materialize, small_table
+
+
+def test_screening_ranks_each_feature_among_the_buckets_that_have_it(spark):
+    rng = np.random.default_rng(0)
+    target = np.where(rng.random(600) < 0.3, 0.5, rng.random(600).round(2))
+    noisy = (target + rng.normal(size=600)).round(1)
+    features = {"whole": noisy, "gappy": np.where(target < 0.4, np.nan, noisy), "flat": 1.0, "absent": np.nan}
+    table = pd.DataFrame({"stock_id": np.arange(600) % 7, "time_id": np.arange(600), "target": target, **features})
+    table = pd.concat([table, table[:50]], ignore_index=True).assign(lone=pd.Series([1.0]))
+    names = [*features, "lone"]
+    schema = f"stock_id bigint, time_id bigint, target double, {', '.join(f'{name} double' for name in names)}"
+    rows = small_table(spark, table.itertuples(index=False), schema).withColumn("lone", F.expr("nanvl(lone, NULL)"))
+
+    expected = []
+    for name in names:
+        pairs = table[[name, "target"]].dropna()
+        varies = pairs[name].nunique() > 1
+        correlations = [float(pairs.corr(method).iloc[0, 1]) if varies else None for method in ("pearson", "spearman")]
+        expected.append((name, len(pairs), len(table) - len(pairs), *correlations))
+    assert_same_rows(feature_screening(rows, names), expected)
+    assert feature_screening(rows.limit(0), names).isEmpty()
+
+
+def test_screening_stores_one_row_per_bucket_and_shuffles_each_value_once(spark):
+    names = [f"x{number}" for number in range(10)]
+    values = (F.rand(100 * seed).alias(name) for seed, name in enumerate(["target", *names]))
+    rows = materialize(spark.range(20_000).selectExpr("id % 7 AS stock_id", "id AS time_id").select("*", *values), "x")
+    moved = rows_moved(spark, lambda: feature_screening(rows, names).collect())
+    assert moved.written == 20_000 and moved.read <= 7 * 20_000 and moved.shuffled < 1.5 * len(names) * 20_000
 
 
 def test_pair_statistics_do_not_depend_on_the_tiling(spark):

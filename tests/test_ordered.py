@@ -15,6 +15,7 @@ from tickvol.operators.ordered import (
     min_of,
     sum_of,
     with_mean_rank,
+    with_mean_ranks,
     with_offsets,
     with_previous,
     with_running,
@@ -106,6 +107,24 @@ def test_tied_rows_share_their_mean_rank_across_slices(distinct_rows):
     assert ranked["rank"].tolist() == ranked.groupby("name")["value"].rank().tolist()
 
 
+@pytest.mark.parametrize("value", ["1D", "double(id % 3)", "if(id % 2 = 0, 0D, -0D)", "double(id) / (id % 2 + 1)"])
+def test_ranks_hold_where_ties_fill_whole_slices_and_rows_repeat(distinct_rows, value):
+    rows = distinct_rows.union(distinct_rows.where("id % 5 = 0")).withColumn("value", F.expr(value))
+    result = with_mean_rank(rows, ["name"], "value", ["id"], "rank")
+    ranked = result.toPandas()
+    assert ranked["rank"].tolist() == ranked.groupby("name")["value"].rank().tolist()
+    assert len(ranked) == 4800 and largest_task_share(result) < 0.2
+
+
+def test_each_rank_counts_only_its_own_rows_across_slices(distinct_rows):
+    rows = distinct_rows.withColumn("value", F.zeroifnull(F.round("value", 2)))
+    among = {"hot_rank": F.expr("name = 'hot'"), "odd_rank": F.expr("nullif(id % 2, 0) = 1"), "no_rank": F.lit(False)}
+    ranked = with_mean_ranks(rows, [], "value", ["id"], among).toPandas()
+    assert ranked["hot_rank"].equals(ranked["value"].where(ranked["name"] == "hot").rank())
+    assert ranked["odd_rank"].equals(ranked["value"].where(ranked["id"] % 2 == 1).rank())
+    assert ranked["no_rank"].isna().all()
+
+
 def test_offsets_run_over_the_whole_table(distinct_rows):
     placed, total = with_offsets(distinct_rows, ["id"], "id")
     assert total == sum(range(4000))

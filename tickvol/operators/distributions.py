@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.operators.ordered import max_of, sum_of, with_mean_rank, with_running
-from tickvol.operators.slicing import COPIES
+from tickvol.operators.ordered import max_of, sum_of, with_mean_rank, with_mean_ranks, with_running
+from tickvol.operators.slicing import COPIES, Slicing
 from tickvol.sources.schemas import BUCKET
-from tickvol.workspace import materialize
+from tickvol.workspace import materialize, small_table
 
 RETURN_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -63,17 +63,31 @@ def feature_screening(training: DataFrame, features: Sequence[str]) -> DataFrame
 
     ``training`` is a stored table with one row per bucket. Ranks are exact.
     """
-    values = _one_row_per_feature(training, [*BUCKET, "target"], features)
-    half_ranked = with_mean_rank(values.dropna(subset="value"), ["feature"], "value", BUCKET, "value_rank")
+    keys, rank_of = ["target", *BUCKET], {name: f"target_rank_{number}" for number, name in enumerate(features)}
+    # The target's order is the same for all features, so it is ranked before the buckets are split by feature.
+    # Those rows are wide, so their slices are sized by the number of values in them.
+    slicing = Slicing.measure(_one_row_per_feature(training, keys, features), keys)
+    buckets = training.select(*keys, *(f"`{name}`" for name in features))
+    having = {rank: F.expr(f"nanvl(double(`{name}`), NULL) IS NOT NULL") for name, rank in rank_of.items()}
+    ranked = materialize(with_mean_ranks(buckets, [], "target", BUCKET, having, slicing), "target-ranks")
+
+    values = _one_row_per_feature(ranked, [*keys, *having], features).dropna(subset="value")
+    own_rank = F.coalesce(*(F.when(F.col("feature") == name, F.col(rank)) for name, rank in rank_of.items()))
+    half_ranked = values.select(*keys, "feature", "value", own_rank.alias("target_rank"))
     correlations = (
-        with_mean_rank(materialize(half_ranked, "feature-ranks"), ["feature"], "target", BUCKET, "target_rank")
+        with_mean_rank(half_ranked, ["feature"], "value", BUCKET, "value_rank")
         .groupBy("feature")
-        .agg(_pearson("value", "target").alias("pearson"), _pearson("value_rank", "target_rank").alias("spearman"))
+        .agg(
+            F.count("*").alias("n_buckets"),
+            _pearson("value", "target").alias("pearson"),
+            _pearson("value_rank", "target_rank").alias("spearman"),
+        )
     )
-    counts = values.groupBy("feature").agg(
-        F.expr("count(value) AS n_buckets"), F.expr("count_if(value IS NULL) AS n_missing")
-    )
-    return counts.join(correlations, "feature", "left")
+
+    n_rows = slicing.n_rows // len(features)
+    listed = small_table(training.sparkSession, [(name,) for name in features] if n_rows else [], "feature string")
+    screened = listed.join(correlations, "feature", "left").fillna(0, "n_buckets")
+    return screened.selectExpr("feature", "n_buckets", f"{n_rows}L - n_buckets AS n_missing", "pearson", "spearman")
 
 
 def feature_drift(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
